@@ -1,0 +1,50 @@
+"""A stored table with one current row per key, kept up to date by merging batches."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from linkvox.operators.ordering import latest_per_key
+from linkvox.storage.commits import CommitLog
+
+FOLD_EVERY = 8
+
+
+def _span(number: int) -> int:
+    """How many merges commit `number` stands for: the largest power of FOLD_EVERY that divides it."""
+    return FOLD_EVERY * _span(number // FOLD_EVERY) if number % FOLD_EVERY == 0 else 1
+
+
+def _covering(last: int, after: int = 0) -> list[int]:
+    """The fewest commits that together hold the merges `after` + 1 to `last`."""
+    return [last, *_covering(last - _span(last), after)] if last > after else []
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Per key, the row that is greatest in the `precedence` columns is the current one.
+
+    That rule does not depend on arrival order, so late, repeated and replayed batches are harmless.
+    A merge writes only its own batch and reading picks the winners. Every 8th merge folds the last
+    8 into one commit, every 64th the last 64, and so on: readers open few folders, and a row is
+    rewritten only a logarithmic number of times.
+    """
+
+    log: CommitLog
+    schema: str
+    keys: Sequence[str]
+    precedence: Sequence[str]
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert `batch`. Until this has finished, readers see the table as it was."""
+        number = self.log.last_number() + 1
+        folded = self.log.read(self.schema, numbers=_covering(number - 1, after=number - _span(number)))
+        rows = folded.unionByName(batch.select(folded.columns))
+        self.log.write(number, latest_per_key(rows, self.keys, self.precedence))
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        numbers = _covering(self.log.last_number())
+        rows = self.log.read(self.schema, numbers=numbers)
+        return latest_per_key(rows, self.keys, self.precedence) if len(numbers) > 1 else rows
