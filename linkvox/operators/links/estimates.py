@@ -34,10 +34,11 @@ def frequent_targets(link_list: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(dst, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty input, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    items = merged.where(F.col("total_rows") > 0).select(
+    items = merged.select(
         "total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))
     )
     frequent = items.where(F.col("count") >= 0.9 * share * F.col("total_rows"))

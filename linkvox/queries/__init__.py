@@ -3,3 +3,20 @@
 Whatever a query writes goes to a new folder under `spark.checkpoint.dir`. A query whose job reads files
 first exports its table in that file format. The `*_sql` modules state results a second time, in DuckDB's SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkvox.queries import dumps, graphs, link_steps, models, ranks, streams, training, volumes, voxel_steps
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (dumps, ranks, graphs, training, volumes, models, streams, link_steps, voxel_steps)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -97,10 +97,10 @@ candidates AS (
         AND y BETWEEN {y // 2} AND max(y) OVER volume - {y // 2}
         AND z BETWEEN {z // 2} AND max(z) OVER volume - {z // 2}
 ),
-reached AS NOT MATERIALIZED (
-    SELECT c.*, o.*, n.value AS neighbour
-    FROM candidates c, offsets o, image n
-    WHERE n.volume_id = c.volume_id AND n.x = c.x + dx AND n.y = c.y + dy AND n.z = c.z + dz
+wanted AS MATERIALIZED (SELECT *, x + dx AS at_x, y + dy AS at_y, z + dz AS at_z FROM candidates, offsets),
+reached AS MATERIALIZED (
+    FROM wanted JOIN (SELECT volume_id, x AS at_x, y AS at_y, z AS at_z, value AS neighbour FROM image)
+    USING (volume_id, at_x, at_y, at_z)
 ),
 complete AS MATERIALIZED (SELECT volume_id, x, y, z FROM reached GROUP BY ALL HAVING count(*) = {x * y * z}),
 boxes AS (FROM reached JOIN complete USING (volume_id, x, y, z))"""

@@ -46,7 +46,7 @@ WHERE topic IS NOT NULL"""
 PAGERANK_BY_TOPIC = f"WITH {CRAWL}, {DEGREES}, {ranking(start=_TOPIC_START)} SELECT surfer AS topic, page, rank FROM ranks"
 
 _DAMPING_START = """
-SELECT hundredths, page, hundredths / 100, 1 / (SELECT count(*) FROM nodes) AS teleport, teleport
+SELECT hundredths, page, hundredths / 100, 1 / count(*) OVER (PARTITION BY hundredths) AS teleport, teleport
 FROM nodes, (VALUES (50), (70), (85), (95)) dampings(hundredths)"""
 
 PAGERANK_DAMPING_SWEEP = f"""

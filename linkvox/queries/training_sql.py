@@ -5,16 +5,13 @@ from linkvox.queries.common_sql import READINGS, VOXELS, boxes, records
 TRAINING_SET_FROM_VOXELS = f"WITH {VOXELS}, {records(5, 5, 3)} FROM records"
 
 TRAINING_SET_ROTATED = f"""
-WITH {VOXELS}, {boxes(21, 21, 7)},
-turns AS (
-    SELECT 0 AS rotation, place AS turned_place, dx, dy, dz FROM offsets
-    UNION ALL SELECT 90, place, dy, -dx, dz FROM offsets
-    UNION ALL SELECT 180, place, -dx, -dy, dz FROM offsets
-    UNION ALL SELECT 270, place, -dy, dx, dz FROM offsets
-)
-SELECT volume_id, x, y, z, rotation, label, sum(turned_place * neighbour)::BIGINT AS checksum
-FROM boxes JOIN turns USING (dx, dy, dz) JOIN distances USING (volume_id, x, y, z)
-WHERE label IS NOT NULL GROUP BY ALL"""
+WITH {VOXELS}, {boxes(21, 21, 7)}
+SELECT volume_id, x, y, z, label, unnest([0, 90, 180, 270]) AS rotation,
+       unnest([
+           sum((1544 + 147 * dx + 7 * dy + dz) * neighbour), sum((1544 - 147 * dy + 7 * dx + dz) * neighbour),
+           sum((1544 - 147 * dx - 7 * dy + dz) * neighbour), sum((1544 + 147 * dy - 7 * dx + dz) * neighbour)
+       ]::BIGINT[]) AS checksum
+FROM boxes JOIN distances USING (volume_id, x, y, z) WHERE label IS NOT NULL GROUP BY volume_id, x, y, z, label"""
 
 TRAINING_TEXT_EXPORT = f"""
 WITH {VOXELS}, {records(3, 3, 3)}

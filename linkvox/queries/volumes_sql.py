@@ -77,10 +77,10 @@ steps AS (
     SELECT angle, step * step_x AS dx, step * step_y AS dy
     FROM (VALUES (0, 1, 0), (45, 1, 1), (90, 0, 1), (135, -1, 1)) a(angle, step_x, step_y), range(-3, 4) b(step)
 ),
+wanted AS MATERIALIZED (SELECT *, x + dx AS at_x, y + dy AS at_y FROM image, steps),
 lines AS MATERIALIZED (
     SELECT c.volume_id, c.x, c.y, c.z, angle, sum(n.value)::INT AS line_sum
-    FROM image c, steps, image n
-    WHERE n.volume_id = c.volume_id AND n.x = c.x + dx AND n.y = c.y + dy AND n.z = c.z
+    FROM wanted c JOIN image n ON n.volume_id = c.volume_id AND n.x = at_x AND n.y = at_y AND n.z = c.z
     GROUP BY ALL HAVING count(*) = 7
 )
 SELECT volume_id, x, y, z, a.angle, a.line_sum, b.line_sum AS cross_sum
