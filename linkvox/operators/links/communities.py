@@ -1,5 +1,7 @@
 """Topic communities by the Louvain method (Blondel et al., 2008), with all nodes moving at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,16 @@ SETTLED_SHARE = 0.05
 GAIN_DECIMALS = 12
 
 
-def find_communities(graph: IndexedGraph, levels: int = 2, max_sweeps: int = 15) -> DataFrame:
+def find_communities(graph: IndexedGraph, sweeps_per_level: Sequence[int] = (12, 4)) -> DataFrame:
     """`(id, community)` for every page with a link, chosen to raise modularity. Link direction is ignored.
 
-    On each level nodes join the neighbouring community that suits them best, until few still move. The
-    communities then become the nodes of the next level.
+    On each level nodes join the neighbouring community that suits them best, for so many sweeps or until
+    few still want to move. The communities then become the nodes of the next level.
     """
     ties = graph.links.union(reverse(graph.links)).groupBy("src", "dst").agg(F.count("*").alias("weight"))
     ties, measured = store_measuring(ties, ties=F.count("*"))
-    membership = joined = _local_moves(ties, measured["ties"], max_sweeps)
-    for _ in range(levels - 1):
+    membership = joined = _local_moves(ties, measured["ties"], sweeps_per_level[0])
+    for max_sweeps in sweeps_per_level[1:]:
         between = lookup_ends(ties, joined).groupBy("src_community", "dst_community").agg(F.sum("weight"))
         ties, measured = store_measuring(between.toDF("src", "dst", "weight"), ties=F.count("*"))
         joined = _local_moves(ties, measured["ties"], max_sweeps)

@@ -57,7 +57,7 @@ def estimate_reach(graph: IndexedGraph, clicks: int = 3, precision: int = 10) ->
     sketches = one_click.groupBy("id").agg(F.hll_sketch_agg("ahead", precision).alias("sketch"))
     with graph.backward() as fanout:
         for _ in range(clicks - 1):
-            sketches = fanout.relay(sketches, F.lit(True)).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
+            sketches = fanout.relay(sketches).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
         reach = checkpoint(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")))
     return graph.nodes.join(reach, "id").drop("id")
 

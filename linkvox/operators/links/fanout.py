@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
@@ -52,19 +52,19 @@ class Fanout:
     def send(self, values: DataFrame) -> DataFrame:
         """One message per link: the source's row of `values`, with the target as `id` and any link `weight`."""
         payload = [name for name in values.columns if name != "id"]
-        target = F.inline("targets") if self.weighted else F.explode("targets").alias("id")
-        return self._lists.join(self._per_shard(values), self._keys).select(target, *payload)
+        target = "inline(targets)" if self.weighted else "explode(targets) AS id"
+        return self._lists.join(self._per_shard(values), self._keys).selectExpr(target, *payload)
 
-    def relay(self, values: DataFrame, active: Column) -> DataFrame:
-        """Like `send` over unweighted links for the `active` rows, while every row also stays at its own node.
+    def relay(self, values: DataFrame, active: str = "true") -> DataFrame:
+        """Like `send` over unweighted links where the SQL condition `active` holds, while every row also stays put.
 
         `sent` tells the two apart. `values` is read only once, so several steps can form a single plan.
         """
         payload = [name for name in values.columns if name != "id"]
-        receivers = F.concat(F.array("id"), F.coalesce(F.when(active, F.col("targets")), F.array()))
+        receivers = f"concat(array(id), if({active} AND targets IS NOT NULL, targets, array()))"
         joined = self._lists.join(self._per_shard(values), self._keys, "right")
-        messages = joined.select(F.posexplode(receivers).alias("index", "id"), *payload)
-        return messages.select("id", *payload, (F.col("index") > 0).alias("sent"))
+        messages = joined.selectExpr(f"posexplode({receivers}) AS (index, id)", *payload)
+        return messages.selectExpr("id", *payload, "index > 0 AS sent")
 
     def _per_shard(self, values: DataFrame) -> DataFrame:
         if self._wide is not None:
@@ -94,6 +94,6 @@ def spread_minimum(fanout: Fanout, labels: DataFrame, hops: int, step: int = 0)
     best = [F.min(F.when(sent, label + step)).alias("offered"), F.min(F.when(~sent, label)).alias("held")]
     outcome = [F.least(offered, held).alias("label"), F.coalesce(offered < held, held.isNull()).alias("fresh")]
     for _ in range(hops):
-        labels = fanout.relay(labels, F.col("fresh")).groupBy("id").agg(*best).select("id", *outcome)
+        labels = fanout.relay(labels, "fresh").groupBy("id").agg(*best).select("id", *outcome)
     labels, measured = checkpoint_measuring(labels, moving=F.max("fresh"))
     return labels, bool(measured["moving"])

@@ -1,10 +1,9 @@
 """PageRank with other starts, other teleports, other dampings and other stopping rules."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.operators.links.indexed_graph import IndexedGraph
@@ -24,34 +23,44 @@ from linkvox.operators.skew import lookup
 from linkvox.session import in_session
 from linkvox.storage.workspace import cached, checkpoint, checkpoint_measuring
 
-ITERATIONS_PER_CHECK = 6
+PERIOD = 6
 TOPICS_PER_PASS = 16
 
 
 def converged_pagerank(graph: IndexedGraph, tolerance: float = 0.001, damping: float = DAMPING) -> DataFrame:
     """`(page, rank, iterations)`, with every single rank provably within the relative `tolerance` of its limit.
 
-    The limit is proportional to the visits that surfers pay who start once from every page and stop
-    instead of jumping. Counting those needs no dangling mass, so several iterations run as one job.
-    If the latest step added at most e visits to every page, all later steps together add at most the
-    share e of any page's total. That holds in closed rings and at the end of long chains too, where a
-    test on the summed change would stop too early.
+    The limit is proportional to the visits of surfers who start once from every page and stop instead of
+    jumping. Counting those needs no dangling mass, so a whole period of iterations runs as one job. Visits
+    are linear in those of the period before. So once a period brings no page more than the share e of its
+    visits in the first period, all later periods together bring it at most the share e of its total. That
+    also holds in closed rings and at the end of chains, where a test on the summed change stops too early.
     """
     if not (tolerance > 0 and 0 <= damping < 1):
         raise ValueError("convergence needs a positive tolerance and a damping below 1")
-    columns = ["visits", "latest"]
-    step = {"visits": 1 + damping * F.col("visits"), "latest": damping * F.col("latest")}
-    iterations, measured = 0, {"latest": math.inf}
-    with cached(in_session(graph.session, graph.nodes.drop("page"))) as nodes, graph.forward() as fanout:
-        state = nodes.withColumns(dict.fromkeys(columns, F.lit(1.0)))
-        while (measured["latest"] or 0) > tolerance / (1 + tolerance):
-            for _ in range(ITERATIONS_PER_CHECK):
-                incoming = complete_contributions(nodes, sum_contributions(fanout, state, columns), columns)
-                state = incoming.withColumns(step)
-            state, measured = checkpoint_measuring(state, latest=F.max("latest"), visits=F.sum("visits"))
-            iterations += ITERATIONS_PER_CHECK
-    rank = F.col("visits") / (measured["visits"] or 1.0)
-    return graph.named(state).select("page", rank.alias("rank"), F.lit(iterations).alias("iterations"))
+    followed = damping * F.col("visits")
+    with graph.forward() as fanout:
+
+        def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column) -> DataFrame:
+            for _ in range(steps):
+                incoming = complete_contributions(nodes, sum_contributions(fanout, state, ["visits"]), ["visits"])
+                state = incoming.withColumn("visits", visits)
+            return state
+
+        nodes = in_session(graph.session, graph.nodes.drop("page"))
+        periods = [checkpoint(walk(nodes, nodes.withColumn("visits", F.lit(1.0)), PERIOD - 1, 1 + followed))]
+        with cached(periods[0].withColumnRenamed("visits", "first")) as nodes:
+            largest_share = 1.0
+            while largest_share > tolerance / (1 + tolerance):
+                period = walk(nodes, periods[-1], PERIOD, followed)
+                period, measured = checkpoint_measuring(period, share=F.max(F.col("visits") / F.col("first")))
+                periods.append(period.drop("first"))
+                largest_share = measured["share"] or 0.0
+
+    visits = reduce(DataFrame.unionByName, periods).groupBy("id").agg(F.sum("visits").alias("visits"))
+    visits, measured = checkpoint_measuring(visits, total=F.sum("visits"))
+    rank = F.col("visits") / (measured["total"] or 1.0)
+    return graph.named(visits).select("page", rank.alias("rank"), F.lit(len(periods) * PERIOD - 1).alias("iterations"))
 
 
 def warm_pagerank(graph: IndexedGraph, listing: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

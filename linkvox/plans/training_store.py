@@ -50,7 +50,7 @@ class TrainingStore:
 
     def records(self) -> DataFrame:
         """The voxel key, `label` and packed `features` of the records of all finished volumes."""
-        return self._log.read(_RECORDS, "records")
+        return self._log.read(_RECORDS, "records", divided=True)
 
     def volumes(self) -> DataFrame:
         """`volume_id` of each finished volume, and `built_in`, the number of the start that built it."""

@@ -5,13 +5,13 @@ from linkvox.queries.common_sql import VOXELS, boxes
 _EXTENTS = "extents AS (SELECT volume_id, max(x) + 1 AS nx, max(y) + 1 AS ny, max(z) + 1 AS nz FROM image GROUP BY ALL)"
 
 PACK_VOXEL_PLANES = f"""
-WITH {VOXELS}, {_EXTENTS},
-places AS (SELECT *, unnest(range(nx * ny)) AS place FROM (SELECT DISTINCT volume_id, z FROM image) JOIN extents USING (volume_id))
+WITH {VOXELS},
+sized AS (SELECT *, max(x) OVER volume + 1 AS nx, max(y) OVER volume + 1 AS ny FROM image WINDOW volume AS (PARTITION BY volume_id)),
+planes AS (SELECT volume_id, z, nx, ny, map(list(y * nx + x), list(value)) AS present FROM sized GROUP BY ALL)
 SELECT volume_id, z, nx, ny, z::BIGINT * nx * ny AS first_offset,
-       unhex(string_agg(printf('%02x', coalesce(value, 0)), '' ORDER BY place)) AS pixels,
-       count(*) - count(value) AS missing
-FROM (SELECT *, place % nx AS x, place // nx AS y FROM places) LEFT JOIN image USING (volume_id, x, y, z)
-GROUP BY volume_id, z, nx, ny"""
+       unhex(array_to_string([printf('%02x', coalesce(present[place], 0)) FOR place IN range(nx * ny)], '')) AS pixels,
+       (nx * ny - cardinality(present))::BIGINT AS missing
+FROM planes"""
 
 VOXEL_COVERAGE = f"""
 WITH {VOXELS}, {_EXTENTS},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -31,33 +32,38 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that a job never changes its caller's configuration."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
+    for key, value in {**changed, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def iteration_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A sibling of `spark` for loops that join the same keys again and again.
+    """A session for loops that join on the same keys again and again.
 
     Adaptive execution hides the partitioning of a checkpoint, so every iteration would shuffle its
-    state anew. Here all shuffles have `partitions` partitions and checkpoints remember that. The
-    caller's own settings stay untouched.
+    state anew. Here all shuffles have `partitions` partitions and checkpoints remember that.
     """
-    session = spark.newSession()
-    defaults = session.conf.getAll
-    changed = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
-    fixed = {
+    settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
+        # Equal steps within one plan then share their generated code, which is compiled only once.
+        "spark.sql.codegen.useIdInClassName": "false",
     }
-    for key, value in {**changed, **fixed}.items():
-        session.conf.set(key, value)
-    return session
+    return sibling_session(spark, settings)
 
 
 def in_session(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The rows of `frame`, planned under the settings of `session`.
 
-    A union belongs to the session of its first input, and the optimizer drops that input if it is empty.
+    A join belongs to the session of its left side, and the optimizer removes an outer join with nothing.
     """
     if frame.sparkSession is session:
         return frame
-    header = [F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema]
-    return session.range(1).select(header).limit(0).union(frame)
+    return session.range(1).select().limit(0).join(frame, F.lit(False), "right")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkvox.storage.files import child_names, create_marker
+from linkvox.storage.workspace import read_divided
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,14 @@ class CommitLog:
         with self.attempt(number) as name:
             rows.write.parquet(self.path(name))
 
-    def read(self, schema: str, table: str = "rows", numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of `table` in the given commits, by default in all finished ones."""
+    def read(
+        self, schema: str, table: str = "rows", numbers: Iterable[int] | None = None, divided: bool = False
+    ) -> DataFrame:
+        """The rows of `table` in the given commits, by default in all. It may be `divided` into partition folders."""
         commits = self.commits()
         paths = [self.path(commits[number], table) for number in (commits if numbers is None else numbers)]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*paths).select(StructType.fromDDL(schema).names)
+        if divided:
+            return read_divided(self.spark, StructType.fromDDL(schema), f"{self.folder}/{table}", paths)
+        return self.spark.read.schema(schema).parquet(*paths)

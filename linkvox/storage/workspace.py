@@ -3,11 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
+
+from linkvox.session import in_session, sibling_session, task_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -73,4 +76,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def write_table(frame: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return its stored rows. An existing table is never replaced."""
     frame.write.parquet(path, partitionBy=divided_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    if divided_by:
+        return read_divided(frame.sparkSession, frame.schema, path, [path])
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def read_divided(spark: SparkSession, schema: StructType, root: str, paths: Sequence[str]) -> DataFrame:
+    """Read `paths` of a Parquet table with many folders, without spending a task on listing each of them."""
+    lister = sibling_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+    return in_session(spark, lister.read.schema(schema).option("basePath", root).parquet(*paths)).select(schema.names)
