@@ -99,10 +99,12 @@ def class_means(tiles: Tiles, box: Box, labels: LabelRule = STANDARD_LABELS) ->
     _require_margin(tiles, box)
 
     def sums(tile: Tile) -> Iterator[Columns]:
-        label = np.where(centres(tile, box), _labels(tile, labels), MISSING)
+        label, known = _labels(tile, labels)
+        labelled = centres(tile, box) & known
         for value in (labels.foreground_label, labels.background_label):
-            if records := np.count_nonzero(label == value):
-                total = sum(vectors.sum(axis=0, dtype=np.int64) for _, vectors in _vectors(tile, box, label == value))
+            wanted = labelled & (label == value)
+            if records := np.count_nonzero(wanted):
+                total = sum(vectors.sum(axis=0, dtype=np.int64) for _, vectors in _vectors(tile, box, wanted))
                 yield {"label": [value], "records": [records], "sums": pa.array([total])}
 
     totals = (
@@ -125,10 +127,10 @@ def _extract(
     orders = {angle: box.turned(angle) for angle in turns}
 
     def records(tile: Tile) -> Iterator[Columns]:
-        label = _labels(tile, labels) if labels else np.full(tile.values.shape, MISSING)
-        wanted = centres(tile, box) & (label != MISSING) if labelled_only else centres(tile, box)
+        label, known = _labels(tile, labels)
+        wanted = centres(tile, box) & known if labelled_only else centres(tile, box)
         for index, vectors in _vectors(tile, box, wanted):
-            shared = {**tile.locate(index), "label": pa.array(label[index], pa.int32(), mask=label[index] == MISSING)}
+            shared = {**tile.locate(index), "label": pa.array(label[index], pa.int32(), mask=~known[index])}
             for angle, order in orders.items():
                 features = to_arrow(vectors.take(order, axis=1) if angle else vectors, packed)
                 yield {**shared, "rotation": np.full(len(vectors), angle), "features": features}
@@ -147,10 +149,13 @@ def _require_margin(tiles: Tiles, box: Box) -> None:
         raise ValueError(f"a {box} box needs tiles with a margin of {box.radius}, not {tiles.margin}")
 
 
-def _labels(tile: Tile, rule: LabelRule) -> np.ndarray:
-    distance = tile.overlay
-    cases = [distance == MISSING, distance <= rule.foreground_max, distance >= rule.background_min]
-    return np.select(cases, [MISSING, rule.foreground_label, rule.background_label], MISSING)
+def _labels(tile: Tile, rule: LabelRule | None) -> tuple[np.ndarray, np.ndarray]:
+    """The label of each position, and whether it has one."""
+    if rule is None:
+        return np.zeros_like(tile.values), np.zeros_like(tile.owns)
+    foreground = (tile.overlay != MISSING) & (tile.overlay <= rule.foreground_max)
+    known = foreground | (tile.overlay >= rule.background_min)
+    return np.where(foreground, np.int32(rule.foreground_label), np.int32(rule.background_label)), known
 
 
 def _vectors(tile: Tile, box: Box, wanted: np.ndarray) -> Iterator[tuple[tuple[np.ndarray, ...], np.ndarray]]:

@@ -55,8 +55,9 @@ def extract_neighborhoods(image: DataFrame, output_folder: str, box: Box = FULL_
 
 
 def export_text(records: DataFrame, output_folder: str) -> DataFrame:
-    """Write records with vectors in array form to the folder `text`, by volume and coordinates."""
-    return write_training_text(records, f"{output_folder}/text", VOXEL_KEY)
+    """Write records with vectors in array form to the folder `text`, by volume, coordinates and any rotation."""
+    order = [*VOXEL_KEY, "rotation"] if "rotation" in records.columns else VOXEL_KEY
+    return write_training_text(records, f"{output_folder}/text", order)
 
 
 def export_legacy_text(voxel_lines: DataFrame, output_folder: str, box: Box = SMALL_BOX) -> DataFrame:

@@ -7,7 +7,7 @@ from linkvox.functions.ranks import best_first
 from linkvox.functions.times import utc_day
 from linkvox.operators.links.graph import clean_link_list, distinct_links, to_link_list
 from linkvox.operators.links.indexed_graph import index_graph
-from linkvox.operators.links.pagerank import TOP_COUNT, pagerank, top_pages
+from linkvox.operators.links.pagerank import ITERATIONS, TOP_COUNT, pagerank, top_pages
 from linkvox.operators.links.pages import page_outlinks
 from linkvox.operators.links.updates import parse_updates
 from linkvox.operators.ordering import top_rows
@@ -68,14 +68,16 @@ def count_daily_sources(sightings: DataFrame, folder: str, count: int = 10) -> S
     return keep_current(sources, ["day", "page"], folder).reporting(best_of_each_day)
 
 
-def refresh_top_pages(sightings: DataFrame, folder: str, count: int = TOP_COUNT) -> StreamJob:
+def refresh_top_pages(
+    sightings: DataFrame, folder: str, count: int = TOP_COUNT, iterations: int = ITERATIONS
+) -> StreamJob:
     """Add each batch's new pages and links to the stored `graph`, rank it all and commit a new entry of `listings`."""
     spark = sightings.sparkSession
     graph, listings = CommitLog(spark, f"{folder}/graph"), CommitLog(spark, f"{folder}/listings")
 
     def republish(new_links: DataFrame, batch_id: int) -> None:
         graph.write(batch_id, new_links)
-        listings.write(batch_id, top_pages(pagerank(index_graph(graph.read(_LINK_LIST))), count))
+        listings.write(batch_id, top_pages(pagerank(index_graph(graph.read(_LINK_LIST)), iterations), count))
 
     writer = clean_link_list(sightings).writeStream.foreachBatch(republish)
     return StreamJob(writer, folder, lambda: listings.read(_TOP_PAGES, numbers=list(listings.commits())[-1:]))

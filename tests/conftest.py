@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from linkvox.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from linkvox.sources.tables import SCHEMAS
+from tests.support.built_tables import arrow_table
 
 
 def pytest_addoption(parser):
@@ -36,6 +37,24 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Makes a DataFrame of rows, given the name of an input table or a schema."""
+
+    def make(schema: str, rows) -> DataFrame:
+        return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+
+    return make
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging the partitions of small shuffles."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Lowers the size limits, so that a few rows take the paths meant for very large and skewed data."""

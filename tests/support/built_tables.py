@@ -17,12 +17,15 @@ from tests.support.tiffs import write_tiff
 ODD_NAMES = ["", " ", "a", "A", "a ", "007", "x, y", "(p)", "é", "é", "～", "\U0001d538", "l s"]
 
 
+def arrow_table(ddl: str, rows) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> None:
     """Write all input tables; those that `rows` lacks are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, rows.get(name, [])), folder / f"{name}.parquet")
 
 
 def at(day: int, seconds: float = 0) -> datetime:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +32,13 @@ def text_parts(folder: Path) -> list[list[str]]:
     return [part.read_text(encoding="utf-8").split("\n")[:-1] for part in sorted(folder.glob("part-*"))]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def snapshot(folder: Path) -> dict[Path, int]:
     """When each file below a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
