@@ -11,6 +11,9 @@ AXES = ("x", "y", "z")
 EXTENTS = ("nx", "ny", "nz")
 VOXEL_KEY = ["volume_id", *AXES]
 
+# What a volume's two sets of values are called: brightness, and distance to the expert's marks.
+KINDS = ("image", "dist")
+
 
 @dataclass(frozen=True)
 class LabelRule:

@@ -11,7 +11,6 @@ from linkvox.operators.skew import lookup
 
 # A page as of one edit. A dump's pages have no edit time, so that every edit takes precedence over them.
 PAGE_VERSION = "page string, edited_at timestamp, update_id long, deleted boolean, links array<string>"
-VERSION_PRECEDENCE = ("edited_at", "update_id")
 
 
 def parse_updates(updates: DataFrame) -> DataFrame:
@@ -33,9 +32,14 @@ def edited_versions(updates: DataFrame) -> DataFrame:
     return parse_updates(updates).where("usable").select("page", "edited_at", "update_id", "deleted", "links")
 
 
-def winning_edits(updates: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame) -> DataFrame:
     """Per page, the version with the latest edit time, ties to the greater update id."""
-    return latest_per_key(edited_versions(updates), ["page"], VERSION_PRECEDENCE)
+    return latest_per_key(versions, ["page"], ["edited_at", "update_id"])
+
+
+def winning_edits(updates: DataFrame) -> DataFrame:
+    """The latest version of each page that has a usable update."""
+    return latest_versions(edited_versions(updates))
 
 
 def dump_versions(lines: DataFrame) -> DataFrame:

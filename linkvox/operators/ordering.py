@@ -10,6 +10,9 @@ from linkvox.storage.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# Up to this length, Spark applies a limit per group ahead of the shuffle.
+SHORT_LIST_ROWS = 1_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the `precedence` columns, where null is least."""
@@ -21,8 +24,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def top_rows(rows: DataFrame, order: Order, count: int, within: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows in `order`, overall or per group, with their `position` from 1.
 
-    Every task cuts its own rows down to `count` per group before anything is shuffled.
+    For a short list, every task cuts its own rows down to `count` per group before anything is shuffled.
     """
+    if count > SHORT_LIST_ROWS:
+        return with_position(rows, order, within).where(F.col("position") <= count)
     if not within:
         rows = rows.orderBy(*order).limit(count)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))

@@ -18,6 +18,9 @@ from linkvox.storage.workspace import checkpoint
 
 SECTION_HOPS = 3
 
+# The last section of a branch must have at least this share of the weight of the section before it.
+MIN_END_WEIGHT = 0.15
+
 
 def trace_centerlines(image: DataFrame, min_excess: int = 13, min_length: float = 10.0) -> DataFrame:
     """One row per point of a centre line.
@@ -81,10 +84,13 @@ def _sections(voxels: DataFrame) -> DataFrame:
 
 
 def _prune_spurs(sections: DataFrame) -> DataFrame:
-    """Drop side branches of a single section, which are bumps on the surface rather than forks."""
+    """Drop last sections that are only a bump beside a stronger sibling, or the blur beyond an axon's end."""
     sections = checkpoint(sections)
     continued = sections.select(F.col("parent").alias("section"), F.lit(True).alias("continues")).distinct()
+    parents = sections.select(F.col("section").alias("parent"), F.col("weight").alias("parent_weight"))
     sections = sections.join(continued, "section", "left").fillna(False, "continues")
+
     standing = F.struct("continues", "weight", "entry")
-    main_children = sections.groupBy("parent").agg(F.max(standing).alias("main"))
-    return sections.join(main_children, "parent").where(F.col("continues") | (standing == F.col("main"))).drop("main")
+    families = sections.groupBy("parent").agg(F.max(standing).alias("main")).join(parents, "parent", "left")
+    is_true_end = (standing == F.col("main")) & (F.col("weight") >= MIN_END_WEIGHT * F.col("parent_weight"))
+    return sections.join(families, "parent").where(F.col("continues") | is_true_end).select(sections.columns)

@@ -9,12 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.functions.voxels import EXTENTS
+from linkvox.functions.voxels import EXTENTS, KINDS
 from linkvox.operators.voxels.tiles import TILE_SHAPE, Columns, Kernel, Tile, Triple, kernel_runner, owned_mask
 from linkvox.session import task_count
 from linkvox.sources.stacks import FileAccess, inspect_files, stack_files
 from linkvox.sources.tiff import Page, read_pages
-from linkvox.sources.voxel_text import KINDS
 
 
 def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:

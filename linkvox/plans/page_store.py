@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkvox.operators.links.updates import PAGE_VERSION, VERSION_PRECEDENCE, dump_versions, edited_versions
+from linkvox.operators.links.updates import PAGE_VERSION, dump_versions, edited_versions, latest_versions
 from linkvox.storage.commits import CommitLog
-from linkvox.storage.keyed_table import KeyedTable
+from linkvox.storage.merged_table import MergedTable
 
 
 class PageStore:
     """The latest version of each page. Deletions are stored too, so that no older edit can revive a page."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(CommitLog(spark, folder), PAGE_VERSION, ["page"], VERSION_PRECEDENCE)
+        self._table = MergedTable(CommitLog(spark, folder), PAGE_VERSION, latest_versions)
 
     def load_dump(self, lines: DataFrame) -> None:
         """Store the accepted pages of the wiki's dump. Any edit takes precedence over them."""

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkvox.sources.tables import SCHEMAS
-from linkvox.sources.voxel_text import READING, READING_KEY, READING_PRECEDENCE, invalid_lines, parse_readings
+from linkvox.sources.voxel_text import READING, current_readings, invalid_lines, parse_readings
 from linkvox.storage.commits import CommitLog
-from linkvox.storage.keyed_table import KeyedTable
+from linkvox.storage.merged_table import MergedTable
+
+_INVALID_LINE = f"{SCHEMAS['voxel_lines']}, reason string"
 
 
 class VoxelStore:
     """The latest value of each voxel, and every distinct invalid row with the reason for setting it aside."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._voxels = KeyedTable(CommitLog(spark, f"{folder}/voxels"), READING, READING_KEY, READING_PRECEDENCE)
-        self._quarantine = KeyedTable(
-            CommitLog(spark, f"{folder}/quarantine"),
-            schema=f"{SCHEMAS['voxel_lines']}, reason string",
-            keys=["volume_id", "kind", "sent_at", "line"],
-            precedence=["reason"],
-        )
+        self._voxels = MergedTable(CommitLog(spark, f"{folder}/voxels"), READING, current_readings)
+        self._quarantine = MergedTable(CommitLog(spark, f"{folder}/quarantine"), _INVALID_LINE, DataFrame.distinct)
 
     def merge_lines(self, lines: DataFrame) -> None:
         """Apply a batch of `(volume_id, kind, sent_at, line)`, which may be late, repeated or out of order."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkvox.plans.training_store import summarize_volumes
-from linkvox.sources.tables import read_table
+from linkvox.sources.tables import SCHEMAS, table_path
 from linkvox.storage.workspace import work_folder
 from linkvox.streaming import links, scans
-from linkvox.streaming.jobs import replay
+from linkvox.streaming.feeds import replay_table
 
 
 def stream_link_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_rank_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_stack_pairing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each volume's second file came in time, late or not at all."""
-    arrivals = replay(read_table(spark, sf_dir, "stack_files").drop("content"), work_folder(spark, "feed"))
+    arrivals = replay_table(spark, table_path(sf_dir, "stack_files"), "file_name string, modified_at timestamp")
     return scans.pair_arrivals(arrivals, work_folder(spark, "pairing")).catch_up()
 
 
@@ -52,4 +52,4 @@ def stream_labeled_voxels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return replay(read_table(spark, sf_dir, table), work_folder(spark, "feed"))
+    return replay_table(spark, table_path(sf_dir, table), SCHEMAS[table])

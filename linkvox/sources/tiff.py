@@ -5,6 +5,7 @@ Spark's own image source reads only the first page of a file.
 
 import struct
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ class Page:
     strip_offsets: tuple[int, ...]
 
     def read_rows(self, file: pa.NativeFile, start: int, stop: int) -> np.ndarray:
-        """The rows `start` to `stop` - 1, indexed `[y, x]`. Strips that follow each other are fetched at once."""
-        strip, row = np.divmod(np.arange(start, min(stop, self.height)), self.rows_per_strip)
-        offsets = np.array(self.strip_offsets)[strip] + row * self.width
-        stretches = np.split(offsets, np.flatnonzero(np.diff(offsets) != self.width) + 1)
-        data = b"".join(file.read_at(len(rows) * self.width, rows[0]) for rows in stretches)
-        return np.frombuffer(data, np.uint8).reshape(-1, self.width)
+        """Those of the rows `start` to `stop` - 1 that the page has, indexed `[y, x]`."""
+        parts, row, stop = [], start, min(stop, self.height)
+        while row < stop:
+            strip, skipped = divmod(row, self.rows_per_strip)
+            rows = min(self.rows_per_strip - skipped, stop - row)
+            parts.append(file.read_at(rows * self.width, self.strip_offsets[strip] + skipped * self.width))
+            row += rows
+        return np.frombuffer(b"".join(parts), np.uint8).reshape(-1, self.width)
 
 
 def read_pages(file: pa.NativeFile) -> list[Page]:
@@ -101,4 +104,7 @@ def _page(tags: dict[int, tuple[int, ...]], file_size: int) -> Page:
     if len(lengths) != len(needed) or any(length < need for length, need in zip(lengths, needed)):
         raise UnreadableStack("the strips do not make up a page")
     _require_within(max(offset + length for offset, length in zip(offsets, lengths)), file_size)
+    if offsets == tuple(accumulate(needed[:-1], initial=offsets[0])):
+        # Strips that follow each other without gaps can be fetched like a single one.
+        return Page(width, height, height, offsets[:1])
     return Page(width, height, rows_per_strip, offsets)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.functions.voxels import AXES, VOXEL_KEY
+from linkvox.functions.voxels import AXES, KINDS, VOXEL_KEY
 from linkvox.operators.ordering import latest_per_key
 
 READING = "volume_id long, kind string, x int, y int, z int, sent_at timestamp, value smallint"
-READING_KEY = ("volume_id", "kind", *AXES)
-READING_PRECEDENCE = ("sent_at", "value")
+_PRECEDENCE = ("sent_at", "value")
 
-KINDS = ("image", "dist")
 MAX_VALUE = 255
 _VOXEL_LINE = r"\A[0-9]{1,9},[0-9]{1,9},[0-9]{1,9}:[0-9]{1,9}\z"
 
@@ -43,11 +41,11 @@ def parse_readings(lines: DataFrame) -> DataFrame:
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """Per volume, kind and voxel the reading sent last, ties to the greater value."""
-    return latest_per_key(readings, READING_KEY, READING_PRECEDENCE)
+    return latest_per_key(readings, [*VOXEL_KEY, "kind"], _PRECEDENCE)
 
 
 def current_pairs(readings: DataFrame) -> DataFrame:
     """Per voxel its current `brightness` and `distance`, each null until it is sent. Works on streams too."""
-    reading = F.struct(*READING_PRECEDENCE)
+    reading = F.struct(*_PRECEDENCE)
     brightness, distance = (F.max(F.when(F.col("kind") == kind, reading))["value"] for kind in KINDS)
     return readings.groupBy(VOXEL_KEY).agg(brightness.alias("brightness"), distance.alias("distance"))

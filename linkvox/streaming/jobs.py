@@ -1,45 +1,35 @@
-"""Feeds, and the frame that all streaming jobs share."""
+"""The frame that all streaming jobs share."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
+from linkvox.operators.ordering import latest_per_key
 from linkvox.storage.commits import CommitLog
-from linkvox.storage.keyed_table import KeyedTable
-
-
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that arrive in `folder`, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of so many batches, for backfills. Its rows are dealt out to files in `folder`."""
-    files_per_batch = max(math.ceil(table.rdd.getNumPartitions() / batches), 1)
-    table.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(table.sparkSession, folder, table.schema, files_per_batch)
+from linkvox.storage.merged_table import MergedTable
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the stored table that it maintains below `folder`.
+    """A `stream` whose batches, numbered from 1, are handed to `store`, and the `result` that is stored so far.
 
-    Spark's progress and state are kept in the same folder, and every sink takes a replayed batch without
+    Spark's progress and state are kept in `folder`, and every `store` takes a replayed batch without
     doubling anything. So a job that is defined again with the same folder resumes where it stopped.
     """
 
-    writer: DataStreamWriter
+    stream: DataFrame
     folder: str
+    store: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background with a trigger of Spark's, such as `processingTime="5 minutes"`."""
-        return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        writer = self.stream.writeStream.foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
+        return writer.trigger(**trigger).start(outputMode="update", checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, batch by batch, then stop and return the result."""
@@ -51,13 +41,48 @@ class StreamJob:
         return replace(self, result=lambda: report(self.result()))
 
 
+def keep_distinct(rows: DataFrame, folder: str) -> StreamJob:
+    """Append each distinct row of a stream to a stored table, in the batch in which it first comes."""
+    table = _table_for(rows, folder, combine=lambda stored: stored)
+    return StreamJob(_first_sightings(rows), folder, table.merge, table.read)
+
+
+def keep_counts(rows: DataFrame, keys: Sequence[str], counts: dict[str, Column], folder: str) -> StreamJob:
+    """Keep a stored table of how many distinct rows per key meet each condition in `counts`."""
+
+    def add_up(stored: DataFrame) -> DataFrame:
+        return stored.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    ones = _first_sightings(rows).select(*keys, *(holds.cast("long").alias(name) for name, holds in counts.items()))
+    table = _table_for(ones, folder, add_up)
+    return StreamJob(ones, folder, table.merge, table.read)
+
+
 def keep_current(aggregates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    """Mirror a streaming aggregation in a stored table. Each batch writes only the groups that it changed."""
-    schema = f"{aggregates.schema.toDDL()}, batch_id long"
-    table = KeyedTable(CommitLog(aggregates.sparkSession, f"{folder}/table"), schema, keys, ["batch_id"])
+    """Mirror a streaming aggregation in a stored table. Each batch writes only the groups that it touched."""
+
+    def versioned(rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumn("batch", F.lit(number).cast("long"))
+
+    table = _table_for(versioned(aggregates, 0), folder, partial(latest_per_key, keys=keys, precedence=["batch"]))
+    return StreamJob(
+        aggregates,
+        folder,
+        store=lambda changes, number: table.merge(versioned(changes, number), number),
+        result=lambda: table.read().drop("batch"),
+    )
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        table.merge(changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(writer, folder, lambda: table.read().drop("batch_id"))
+def _table_for(rows: DataFrame, folder: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+    return MergedTable(CommitLog(rows.sparkSession, f"{folder}/table"), rows.schema.toDDL(), combine)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. Unlike `dropDuplicates` on a stream, this merges copies before it shuffles them.
+
+    In a stream, the current time is that of the batch and stays the same if the batch is replayed. So a
+    row is new if all its sightings have the same time.
+    """
+    sightings = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(rows.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")

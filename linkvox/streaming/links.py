@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
 from linkvox.functions.times import utc_day
-from linkvox.operators.links.graph import clean_link_list, distinct_links, to_link_list
+from linkvox.operators.links.graph import drop_self_links, to_link_list
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.pagerank import ITERATIONS, TOP_COUNT, pagerank, top_pages
 from linkvox.operators.links.pages import page_outlinks
@@ -13,23 +13,20 @@ from linkvox.operators.links.updates import parse_updates
 from linkvox.operators.ordering import top_rows
 from linkvox.plans.page_store import PageStore
 from linkvox.storage.commits import CommitLog
-from linkvox.streaming.jobs import StreamJob, keep_current
+from linkvox.streaming.jobs import StreamJob, keep_counts, keep_distinct
 
-_LINK_LIST = "src string, dst string"
 _TOP_PAGES = "position int, page string, rank double"
 
 
 def collect_links(lines: DataFrame, folder: str) -> StreamJob:
-    """Append each link of arriving dump lines to the Parquet table `links`, the first time it is seen."""
-    links = distinct_links(to_link_list(page_outlinks(lines)))
-    writer = links.writeStream.format("parquet").option("path", f"{folder}/links")
-    return StreamJob(writer, folder, lambda: lines.sparkSession.read.schema(_LINK_LIST).parquet(f"{folder}/links"))
+    """Append each link `(src, dst)` of arriving dump lines to a stored table, the first time it is seen."""
+    return keep_distinct(to_link_list(page_outlinks(lines)).dropna(), folder)
 
 
 def follow_edits(updates: DataFrame, folder: str) -> StreamJob:
     """Upsert arriving edits into the `PageStore` in `pages`; the result is the latest version of each page."""
     store = PageStore(updates.sparkSession, f"{folder}/pages")
-    return StreamJob(updates.writeStream.foreachBatch(lambda batch, _: store.merge_updates(batch)), folder, store.versions)
+    return StreamJob(updates, folder, lambda batch, _: store.merge_updates(batch), store.versions)
 
 
 def watch_edit_feed(updates: DataFrame, folder: str, late_after_seconds: int = 3600) -> StreamJob:
@@ -43,41 +40,33 @@ def watch_edit_feed(updates: DataFrame, folder: str, late_after_seconds: int = 3
         deleted,
         (delay_micros > late_after_seconds * 10**6).alias("is_late"),
     )
-    daily = (
-        facts.dropDuplicates(["update_id"])
-        .groupBy("day")
-        .agg(
-            F.count_if(usable & ~deleted).alias("edits"),
-            F.count_if(usable & deleted).alias("deletions"),
-            F.count_if(~usable).alias("rejected"),
-            F.count_if("is_late").alias("late"),
-        )
-    )
-    return keep_current(daily, ["day"], folder)
+    counts = {"edits": usable & ~deleted, "deletions": usable & deleted, "rejected": ~usable, "late": F.col("is_late")}
+    return keep_counts(facts, ["day"], counts, folder)
 
 
 def count_daily_sources(sightings: DataFrame, folder: str, count: int = 10) -> StreamJob:
     """Count the distinct `sources` of each target `page` per UTC `day`; the result is each day's first `count`."""
     links = sightings.where((F.col("src") != F.col("dst")) & F.col("seen_at").isNotNull())
-    daily_links = links.select(utc_day(F.col("seen_at")).alias("day"), "src", F.col("dst").alias("page")).distinct()
-    sources = daily_links.groupBy("day", "page").agg(F.count("*").alias("sources"))
+    daily_links = links.select(utc_day(F.col("seen_at")).alias("day"), "src", F.col("dst").alias("page"))
 
     def best_of_each_day(counts: DataFrame) -> DataFrame:
         return top_rows(counts, best_first("sources"), count, ["day"]).select("day", "position", "page", "sources")
 
-    return keep_current(sources, ["day", "page"], folder).reporting(best_of_each_day)
+    return keep_counts(daily_links, ["day", "page"], {"sources": F.lit(True)}, folder).reporting(best_of_each_day)
 
 
 def refresh_top_pages(
     sightings: DataFrame, folder: str, count: int = TOP_COUNT, iterations: int = ITERATIONS
 ) -> StreamJob:
-    """Add each batch's new pages and links to the stored `graph`, rank it all and commit a new entry of `listings`."""
-    spark = sightings.sparkSession
-    graph, listings = CommitLog(spark, f"{folder}/graph"), CommitLog(spark, f"{folder}/listings")
+    """Add each batch's new pages and links to a stored graph, rank it all and commit the top list to `listings`."""
+    graph = keep_distinct(drop_self_links(sightings), folder)
+    listings = CommitLog(sightings.sparkSession, f"{folder}/listings")
+
+    def republish(new_links: DataFrame, number: int) -> None:
+        graph.store(new_links, number)
+        listings.write(number, top_pages(pagerank(index_graph(graph.result()), iterations), count))
 
-    def republish(new_links: DataFrame, batch_id: int) -> None:
-        graph.write(batch_id, new_links)
-        listings.write(batch_id, top_pages(pagerank(index_graph(graph.read(_LINK_LIST)), iterations), count))
+    def last_listing() -> DataFrame:
+        return listings.read(_TOP_PAGES, numbers=list(listings.commits())[-1:])
 
-    writer = clean_link_list(sightings).writeStream.foreachBatch(republish)
-    return StreamJob(writer, folder, lambda: listings.read(_TOP_PAGES, numbers=list(listings.commits())[-1:]))
+    return StreamJob(graph.stream, folder, republish, last_listing)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from linkvox.box import FULL_BOX, Box
 from linkvox.functions.times import SECONDS_PER_DAY
-from linkvox.functions.voxels import STANDARD_LABELS, VOXEL_KEY, LabelRule
+from linkvox.functions.voxels import KINDS, STANDARD_LABELS, VOXEL_KEY, LabelRule
 from linkvox.operators.voxels.stacks import catalog_volumes
 from linkvox.plans.training_store import TrainingStore
 from linkvox.sources.stacks import place_files, stack_files
-from linkvox.sources.voxel_text import KINDS, current_pairs, parse_readings
+from linkvox.sources.voxel_text import current_pairs, parse_readings
 from linkvox.streaming.jobs import StreamJob, keep_current
 
 
@@ -33,8 +33,7 @@ def extend_training_set(files: DataFrame, folder: str, box: Box = FULL_BOX) -> S
     """
     store = TrainingStore(files.sparkSession, f"{folder}/training_set", box)
     catalog = catalog_volumes(place_files(stack_files(files), f"{folder}/stacks"))
-    writer = catalog.writeStream.outputMode("update").foreachBatch(lambda changed, _: store.add_volumes(changed))
-    return StreamJob(writer, folder, store.records)
+    return StreamJob(catalog, folder, lambda changed, _: store.add_volumes(changed), store.records)
 
 
 def label_arriving_voxels(lines: DataFrame, folder: str, rule: LabelRule = STANDARD_LABELS) -> StreamJob:

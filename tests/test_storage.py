@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from linkvox.operators.ordering import latest_per_key
 from linkvox.plans.page_store import PageStore
 from linkvox.plans.voxel_store import VoxelStore
 from linkvox.session import sibling_session
-from linkvox.storage import keyed_table
+from linkvox.storage import merged_table
 from linkvox.storage.commits import CommitLog
-from linkvox.storage.keyed_table import KeyedTable
+from linkvox.storage.merged_table import MergedTable
 from linkvox.storage.workspace import shared_folder, work_folder, write_table
 from tests.support.built_tables import at, page_line
 from tests.support.compare import assert_same_rows, rows_of
@@ -19,7 +20,7 @@ VERSIONS = "key int, version int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(CommitLog(spark, str(tmp_path)), VERSIONS, ["key"], ["version"])
+    return MergedTable(CommitLog(spark, str(tmp_path)), VERSIONS, lambda rows: latest_per_key(rows, ["key"], ["version"]))
 
 
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
@@ -53,7 +54,7 @@ def test_existing_tables_are_not_replaced(spark, tmp_path):
 
 
 def test_folding_keeps_the_winners_and_few_commits_are_read(table, frame, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 3)
+    monkeypatch.setattr(merged_table, "FOLD_EVERY", 3)
     expected = {}
     for number in range(1, 14):
         batch = [(number % 4, number * 5 % 13, f"v{number}"), (100 + number, None, "once")]
@@ -64,6 +65,14 @@ def test_folding_keeps_the_winners_and_few_commits_are_read(table, frame, monkey
     assert {int(path.split("commit=")[1][:10]) for path in table.read().inputFiles()} == {9, 12, 13}
 
 
+def test_a_numbered_batch_counts_once_even_if_it_folds_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "FOLD_EVERY", 2)
+    appended = MergedTable(CommitLog(spark, str(tmp_path)), "id long", lambda rows: rows)
+    for number in (1, 1, 2, 2, 3):
+        appended.merge(spark.range(number, number + 1), number)
+    assert_same_rows(appended.read(), [(1,), (2,), (3,)])
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(table, frame):
     table.merge(frame(VERSIONS, [(1, 1, "old")]))
     update = frame(VERSIONS, [(1, 2, "new")])

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from linkvox.sources.tables import SCHEMAS
 from linkvox.streaming import links, scans
-from linkvox.streaming.jobs import read_feed, replay
+from linkvox.streaming.feeds import read_feed, replay_table
 from tests.support.built_tables import arrow_table, awkward_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stop_at_commit
@@ -56,9 +56,11 @@ def test_links_that_come_again_after_a_restart_are_not_appended(feed, tmp_path):
     assert_same_rows(links.collect_links(feed("dump_lines", 1), f"{tmp_path}/job").catch_up(), [*first, ("A", "Z")])
 
 
-def test_a_replay_delivers_all_rows_in_several_batches(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_delivers_all_rows_in_several_batches(spark, tmp_path, files):
+    spark.range(100, numPartitions=files).write.parquet(f"{tmp_path}/table")
     batches = []
-    stream = replay(spark.range(100), f"{tmp_path}/feed", batches=4)
+    stream = replay_table(spark, f"{tmp_path}/table", "id long", batches=4)
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
     assert len(batches) == 4 and sorted(sum(batches, [])) == list(zip(range(100)))
