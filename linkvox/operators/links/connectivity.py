@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from linkvox.operators.components import connected_components
 from linkvox.operators.links.fanout import Fanout, graph_session, spread_minimum
+from linkvox.operators.links.fringe import PIECE_LINKS, Fringe, split_fringe
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.skew import lookup, lookup_ends
-from linkvox.storage.workspace import checkpoint, store_measuring
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
-HOPS_PER_PASS = 6
-TAIL_LINKS = 200_000
+# Merging is tried again if the step before left at most this share of its links.
+WORTHWHILE_REMAINDER = 0.9
 
 
 def islands(graph: IndexedGraph) -> DataFrame:
@@ -23,12 +24,12 @@ def islands(graph: IndexedGraph) -> DataFrame:
     return lookup(members, summary, "component").select("page", "island", "island_size")
 
 
-def strongly_connected(graph: IndexedGraph, tail_links: int = TAIL_LINKS) -> DataFrame:
+def strongly_connected(graph: IndexedGraph, piece_links: int = PIECE_LINKS) -> DataFrame:
     """`(page, component, component_size, is_trap)`. The pages of a component can all reach each other.
 
     Its smallest page names it. A trap has several pages and no link that leaves it, so rank piles up there.
     """
-    members = _members(graph, _strong_components(graph, tail_links))
+    members = _members(graph, _strong_components(graph, piece_links))
     exits = (
         lookup_ends(graph.links, members.select("id", "component"))
         .where(F.col("src_component") != F.col("dst_component"))
@@ -47,35 +48,53 @@ def _members(graph: IndexedGraph, components: DataFrame) -> DataFrame:
     return checkpoint(graph.named(components).withColumn("component", F.coalesce("component", "id")))
 
 
-def _strong_components(graph: IndexedGraph, tail_links: int) -> DataFrame:
-    """`(id, component)`, in the three steps of Slota, Rajamanickam and Madduri (2014).
+def _strong_components(graph: IndexedGraph, piece_links: int) -> DataFrame:
+    """`(id, component)` for the nodes on a cycle, by the steps of Slota, Rajamanickam and Madduri (2014).
 
-    First, all that lies within a few hops of the best-connected page in both directions is merged into
-    that page, which removes most of a wiki. Then labels from all nodes split the rest again and again.
-    Once at most `tail_links` links are left, one task finishes them.
+    As long as that pays, the dense middle of the graph is merged into one page. Otherwise labels from all
+    pages split it. Either way, the small pieces that fall off are finished by single tasks. All steps
+    yield pairs of pages that reach each other, and in the end these pairs are joined up.
     """
-    best_connected = F.desc(F.least("in_degree", "out_degree"))
-    pivot = graph.in_degrees().orderBy(best_connected, "id").limit(1)
-    with Fanout(graph.session, _with_mirror(graph.links), graph.node_count) as fanout:
-        near, _ = spread_minimum(fanout, _seeds(pivot), HOPS_PER_PASS)
-    core = _settled(_both_labels(near))
+    links, count, merging_pays = graph.links.select("src", "dst"), graph.link_count, True
+    mutual = links.limit(0)
+    while count:
+        fanout = Fanout(graph_session(links.sparkSession, 2 * count), _with_mirror(links), graph.node_count)
+        settled, fringe = (_merge_middle if merging_pays else _split_by_labels)(links, fanout, piece_links)
+        mutual = mutual.union(settled).union(fringe.small.applyInArrow(_search_pieces, "id long, component long"))
+        merging_pays = fringe.large_count < WORTHWHILE_REMAINDER * count
+        links, count = fringe.large, fringe.large_count
+    return connected_components(mutual.where(F.col("src") != F.col("dst")))
+
+
+def _merge_middle(links: DataFrame, fanout: Fanout, piece_links: int) -> tuple[DataFrame, Fringe]:
+    """Merge into the best-connected page all that lies within a few hops of it in both directions."""
+    pivot = _through_pages(links).orderBy(F.desc("paths"), "id").limit(1)
+    pivot, measured = checkpoint_measuring(pivot, id=F.max("id"))
+    middle = _settled(_both_labels(spread_minimum(fanout, _seeds(pivot))[0]))
 
     ends = [F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]
-    links = lookup_ends(graph.links, core, "left").select(*ends).where(F.col("src") != F.col("dst")).distinct()
-    found = core.limit(0)
-    while True:
-        links, left = store_measuring(links, links=F.count("*"))
-        if left["links"] <= tail_links:
-            break
-        labels = _final_labels(links, left["links"])
-        found = found.union(_settled(labels))
-        # The pages of a component share both labels, so no other link can lie on a cycle.
-        undecided = lookup_ends(links, labels.where(F.col("ancestor") != F.col("descendant")))
-        links = undecided.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").select("src", "dst")
-
-    found = checkpoint(links.groupBy().applyInArrow(_tail_components, "id long, component long").union(found))
-    merged = lookup(core.where(F.col("id") != F.col("component")), found.toDF("component", "whole"), "component", "left")
-    return found.union(merged.select("id", F.coalesce("whole", "component")))
+    src, dst, merged = F.col("src"), F.col("dst"), F.lit(measured["id"])
+    rest = lookup_ends(links, middle, "left").select(*ends).where(src != dst).distinct()
+    outer_ends = F.when(src == merged, dst).otherwise(src), F.when(dst == merged, src).otherwise(dst)
+    return middle, split_fringe(rest, *outer_ends, piece_links)
+
+
+def _split_by_labels(links: DataFrame, fanout: Fanout, piece_links: int) -> tuple[DataFrame, Fringe]:
+    """Spread labels until they rest. The pages of a component then agree in both, so other links can go."""
+    labels, moving = _seeds(_through_pages(links)), True
+    while moving:
+        labels, moving = spread_minimum(fanout, labels)
+    labels = _both_labels(labels)
+    undecided = lookup_ends(links, labels.where(F.col("ancestor") != F.col("descendant")))
+    rest = undecided.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").select("src", "dst")
+    return _settled(labels), split_fringe(rest, F.col("src"), F.col("dst"), piece_links)
+
+
+def _through_pages(links: DataFrame) -> DataFrame:
+    """The nodes with links in and out, which alone can lie on a cycle, and the two-link `paths` through each."""
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+    paths = F.count_if(F.col("end") == 0).cast("double") * F.count_if(F.col("end") == 1)
+    return ends.groupBy("id").agg(paths.alias("paths")).where(F.col("paths") > 0)
 
 
 def _with_mirror(links: DataFrame) -> DataFrame:
@@ -101,17 +120,8 @@ def _settled(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("ancestor") == F.col("descendant")).select("id", F.col("ancestor").alias("component"))
 
 
-def _final_labels(links: DataFrame, link_count: int) -> DataFrame:
-    """Both labels once they have stopped moving. Only a node with links in and out can be on a cycle, and be a seed."""
-    labels, moving = _seeds(links.select(F.col("src").alias("id")).intersect(links.select("dst"))), True
-    with Fanout(graph_session(links.sparkSession, 2 * link_count), _with_mirror(links), link_count) as fanout:
-        while moving:
-            labels, moving = spread_minimum(fanout, labels, HOPS_PER_PASS)
-    return _both_labels(labels)
-
-
-def _tail_components(links: pa.Table) -> pa.Table:
-    """Kosaraju's two searches over the few links that are left."""
+def _search_pieces(links: pa.Table) -> pa.Table:
+    """Kosaraju's two searches over whole small pieces."""
     targets, sources = defaultdict(list), defaultdict(list)
     for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
         targets[src].append(dst)

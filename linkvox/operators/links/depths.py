@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
 from linkvox.operators.links.fanout import Fanout, graph_session, spread_minimum
+from linkvox.operators.links.fringe import PIECE_LINKS, split_fringe
 from linkvox.operators.links.indexed_graph import IndexedGraph
-from linkvox.operators.skew import lookup
-from linkvox.storage.workspace import checkpoint_measuring
+from linkvox.operators.skew import lookup, lookup_ends
 
-HOPS_PER_PASS = 6
-TAIL_LINKS = 200_000
 
-
-def click_paths(graph: IndexedGraph, start: str | None = None, tail_links: int = TAIL_LINKS) -> DataFrame:
+def click_paths(graph: IndexedGraph, start: str | None = None, piece_links: int = PIECE_LINKS) -> DataFrame:
     """`(page, depth, via)`: the fewest clicks from `start`, by default the page with the most inlinks.
 
     `via` is the largest name among the pages one click nearer that link to the page. Both are null for
@@ -26,7 +23,7 @@ def click_paths(graph: IndexedGraph, start: str | None = None, tail_links: int =
         origin = graph.in_degrees().orderBy(*best_first("in_degree")).limit(1)
     else:
         origin = graph.nodes.where(F.col("page") == start)
-    depths = graph.named(_depths(graph, origin, tail_links))
+    depths = graph.named(_depths(graph, origin, piece_links))
 
     sources = depths.dropna().select(F.col("id").alias("src"), (-F.col("depth")).alias("nearness"), "page")
     arrivals = lookup(graph.links, sources, "src").groupBy(F.col("dst").alias("id"))
@@ -35,46 +32,41 @@ def click_paths(graph: IndexedGraph, start: str | None = None, tail_links: int =
     return depths.join(nearest, "id", "left").select("page", "depth", via)
 
 
-def _depths(graph: IndexedGraph, origin: DataFrame, tail_links: int) -> DataFrame:
+def _depths(graph: IndexedGraph, origin: DataFrame, piece_links: int) -> DataFrame:
     """Breadth-first search, giving `(id, depth)` for the nodes in reach.
 
-    A few hops reach nearly all of a wiki, while its thin chains take hundreds more. So after each pass
-    only links into unreached pages are kept, and once at most `tail_links` are left one task follows
-    them to the end, instead of the cluster running a job per hop.
+    After each pass of a few hops, the search goes on only in the large pieces of what is still unreached.
     """
     links, fanout = graph.links, graph.forward()
     frontier = origin.select("id", F.lit(0).alias("label"), F.lit(True).alias("fresh"))
-    found, depth = frontier.limit(0), 0
+    found = frontier.drop("fresh").limit(0)
     while True:
-        with fanout:
-            reached, moving = spread_minimum(fanout, frontier, HOPS_PER_PASS, step=1)
-        found, depth = found.union(reached), depth + HOPS_PER_PASS
+        reached, moving = spread_minimum(fanout, frontier, step=1)
+        frontier, reached = reached.where("fresh"), reached.drop("fresh")
+        found = found.union(reached)
         if not moving:
             break
-        frontier = reached.where("fresh")
-        unreached = lookup(links, reached.select(F.col("id").alias("dst")), "dst", "left_anti")
-        links, left = checkpoint_measuring(unreached, links=F.count("*"))
-        if left["links"] <= tail_links:
-            tail = lookup(links, frontier.select(F.col("id").alias("src"), "fresh"), "src", "left")
-            found = found.union(tail.groupBy().applyInArrow(_tail_search(depth), found.schema))
+        onward = lookup_ends(links.select("src", "dst"), reached, "left").where(F.col("dst_label").isNull())
+        other_end = F.when(F.col("src_label").isNull(), F.col("src")).otherwise(F.col("dst"))
+        fringe = split_fringe(onward, F.col("dst"), other_end, piece_links)
+        found = found.union(fringe.small.applyInArrow(_search_pieces, "id long, label int"))
+        if not fringe.large_count:
             break
-        fanout = Fanout(graph_session(links.sparkSession, left["links"]), links, graph.max_out_degree)
+        links = fringe.large.select("src", "dst")
+        fanout = Fanout(graph_session(links.sparkSession, fringe.large_count), links, graph.max_out_degree)
     return found.groupBy("id").agg(F.min("label").alias("depth"))
 
 
-def _tail_search(frontier_depth: int):
-    def search(links: pa.Table) -> pa.Table:
-        targets, level = defaultdict(list), set()
-        for link in links.to_pylist():
-            targets[link["src"]].append(link["dst"])
-            if link["fresh"]:
-                level.add(link["src"])
-        depths, depth = {}, frontier_depth
-        while level:
-            depth += 1
-            level = {target for node in level for target in targets[node] if target not in depths}
-            depths.update(dict.fromkeys(level, depth))
-        columns = {"id": list(depths), "label": list(depths.values()), "fresh": [False] * len(depths)}
-        return pa.table(columns, schema=pa.schema({"id": pa.int64(), "label": pa.int32(), "fresh": pa.bool_()}))
-
-    return search
+def _search_pieces(links: pa.Table) -> pa.Table:
+    """Continue the search from the frontier, whose links are those with a `src_label`."""
+    targets, depths = defaultdict(list), {}
+    for src, dst, src_depth in zip(*(links[name].to_pylist() for name in ("src", "dst", "src_label"))):
+        targets[src].append(dst)
+        if src_depth is not None:
+            depths[dst] = src_depth + 1
+    queue = list(depths)
+    for node in queue:
+        unseen = [target for target in targets[node] if target not in depths]
+        depths.update(dict.fromkeys(unseen, depths[node] + 1))
+        queue += unseen
+    return pa.table({"id": pa.array(depths.keys(), pa.int64()), "label": pa.array(depths.values(), pa.int32())})

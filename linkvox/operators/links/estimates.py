@@ -55,10 +55,10 @@ def estimate_reach(graph: IndexedGraph, clicks: int = 3, precision: int = 10) ->
         raise ValueError("reach needs at least one click")
     one_click = graph.nodes.select("id", F.col("id").alias("ahead")).union(graph.links.select("src", "dst"))
     sketches = one_click.groupBy("id").agg(F.hll_sketch_agg("ahead", precision).alias("sketch"))
-    with graph.backward() as fanout:
-        for _ in range(clicks - 1):
-            sketches = fanout.relay(sketches).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
-        reach = checkpoint(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")))
+    backward = graph.backward()
+    for _ in range(clicks - 1):
+        sketches = backward.relay(sketches).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
+    reach = checkpoint(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")))
     return graph.nodes.join(reach, "id").drop("id")
 
 

@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
 from linkvox.session import in_session, iteration_session
-from linkvox.storage.workspace import checkpoint_measuring
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 LINKS_PER_LIST = 100_000
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 4_000_000
+HOPS_PER_PASS = 6
 
 
 def graph_session(spark: SparkSession, rows: int) -> SparkSession:
-    """An iteration session for a graph of so many nodes and links: all cores if it is worth it, more if needed."""
+    """An iteration session for a graph of so many rows: all cores if that is worth it, more partitions if needed."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
     return iteration_session(spark, max(2, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS)))
 
 
 class Fanout:
-    """Distinct links `(src, dst[, weight])`, gathered by source and cached for the length of a `with` block.
+    """Distinct links `(src, dst[, weight])`, shuffled once and stored as compact lists by source.
 
     Node values that are partitioned by `id` meet their lists without a shuffle. A source with very many
-    links is cut into shards that go to different tasks, and many links to one target need no special care,
+    links is cut into shards that go to different tasks. Many links to one target need no special care,
     as messages are aggregated before they are shuffled. `max_degree` is any upper bound of the links per
     source, and saves the search for such sources if it is low.
     """
 
     def __init__(self, session: SparkSession, links: DataFrame, max_degree: int):
-        self.session = session
         self.weighted = "weight" in links.columns
         links = in_session(session, links).withColumnRenamed("src", "id")
         self._wide = _wide_sources(links) if max_degree > LINKS_PER_LIST else None
@@ -40,14 +40,8 @@ class Fanout:
             links = lookup(links, self._wide, "id", "left").withColumn("shard", shard)
             self._keys.append("shard")
         entry = F.struct(F.col("dst").alias("id"), "weight") if self.weighted else F.col("dst")
-        self._lists = links.repartition(*self._keys).groupBy(*self._keys).agg(F.collect_list(entry).alias("targets"))
-
-    def __enter__(self) -> "Fanout":
-        self._lists.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._lists.unpersist()
+        by_source = links.repartition(*self._keys).groupBy(*self._keys)
+        self._lists = checkpoint(by_source.agg(F.collect_list(entry).alias("targets")))
 
     def send(self, values: DataFrame) -> DataFrame:
         """One message per link: the source's row of `values`, with the target as `id` and any link `weight`."""
@@ -68,8 +62,8 @@ class Fanout:
 
     def _per_shard(self, values: DataFrame) -> DataFrame:
         if self._wide is not None:
-            shards = F.sequence(F.lit(0).cast("long"), F.coalesce("shards", F.lit(1)) - 1)
-            values = values.join(self._wide.hint("shuffle_hash"), "id", "left").withColumn("shard", F.explode(shards))
+            shard = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("shards", F.lit(1)) - 1))
+            values = values.join(self._wide.hint("shuffle_hash"), "id", "left").withColumn("shard", shard)
         return values.hint("shuffle_hash")
 
 
@@ -85,15 +79,16 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
-def spread_minimum(fanout: Fanout, labels: DataFrame, hops: int, step: int = 0) -> tuple[DataFrame, bool]:
-    """Let `(id, label, fresh)` travel for `hops` links, growing by `step` per link; each node keeps its least.
+def spread_minimum(fanout: Fanout, labels: DataFrame, step: int = 0) -> tuple[DataFrame, bool]:
+    """Let `(id, label, fresh)` travel for HOPS_PER_PASS links in one job; each node keeps the least label.
 
-    Only fresh labels are passed on. Returns the new labels, and whether any is still fresh.
+    A label grows by `step` per link, and only fresh ones are passed on. Returns the new labels, and
+    whether any is still fresh.
     """
     sent, label, offered, held = F.col("sent"), F.col("label"), F.col("offered"), F.col("held")
     best = [F.min(F.when(sent, label + step)).alias("offered"), F.min(F.when(~sent, label)).alias("held")]
     outcome = [F.least(offered, held).alias("label"), F.coalesce(offered < held, held.isNull()).alias("fresh")]
-    for _ in range(hops):
+    for _ in range(HOPS_PER_PASS):
         labels = fanout.relay(labels, "fresh").groupBy("id").agg(*best).select("id", *outcome)
     labels, measured = checkpoint_measuring(labels, moving=F.max("fresh"))
     return labels, bool(measured["moving"])

@@ -1,0 +1,44 @@
+"""What a search leaves over once it has crossed the dense middle of a graph.
+
+A few hops cover nearly all of a wiki, while its chains and rings would take a Spark job for each further
+link. But without the middle they fall apart into small pieces, and a task can finish a piece in one go.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from linkvox.operators.components import connected_components
+from linkvox.operators.skew import lookup
+from linkvox.storage.workspace import checkpoint, store_measuring
+
+PIECE_LINKS = 200_000
+
+
+@dataclass(frozen=True)
+class Fringe:
+    """Groups of whole `small` pieces, each group of bounded size, and the `large_count` links of the `large` ones."""
+
+    small: GroupedData
+    large: DataFrame
+    large_count: int
+
+
+def split_fringe(links: DataFrame, one_end: Column, other_end: Column, piece_links: int) -> Fringe:
+    """Sort `links` into connected pieces of at most `piece_links` links, and the rest.
+
+    A link connects `one_end` with `other_end`. For a link to or from the middle, both are its outer end.
+    """
+    links, measured = store_measuring(links, links=F.count("*"))
+    if measured["links"] <= piece_links:
+        return Fringe(links.groupBy(), links.limit(0), 0)
+
+    pieces = connected_components(links.select(one_end.alias("src"), other_end.alias("dst")))
+    placed = checkpoint(lookup(links.withColumn("id", one_end), pieces, "id"))
+    large_pieces = placed.groupBy("component").count().where(F.col("count") > piece_links)
+    placed, large = store_measuring(lookup(placed, large_pieces, "component", "left"), links=F.count("count"))
+    groups = (measured["links"] - large["links"]) // max(piece_links, 1) + 1
+    small = placed.where(F.col("count").isNull()).withColumn("group", F.pmod(F.xxhash64("component"), F.lit(groups)))
+    rest = placed.where(F.col("count").isNotNull()).select(links.columns)
+    return Fringe(small.repartition(groups, "group").groupBy("group"), rest, large["links"])

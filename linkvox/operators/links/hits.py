@@ -16,11 +16,11 @@ def hub_and_authority_scores(graph: IndexedGraph, iterations: int = 10) -> DataF
     if iterations < 1:
         raise ValueError("hub and authority scores need at least one iteration")
     hubs = graph.nodes.select("id", F.lit(1.0).alias("score"))
-    with graph.forward() as forward, graph.backward() as backward:
-        for _ in range(iterations - 1):
-            hubs = _scaled(_received(backward, _received(forward, hubs)))
-        authorities = _scaled(_received(forward, hubs))
-        hubs = _scaled(_received(backward, authorities))
+    forward, backward = graph.forward(), graph.backward()
+    for _ in range(iterations - 1):
+        hubs = _scaled(_received(backward, _received(forward, hubs)))
+    authorities = _scaled(_received(forward, hubs))
+    hubs = _scaled(_received(backward, authorities))
     scores = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
     return graph.named(scores).fillna(0.0, ["hub", "authority"]).drop("id")
 

@@ -26,15 +26,15 @@ class IndexedGraph:
     links: DataFrame
     session: SparkSession
     node_count: int
-    dangling_count: int
+    link_count: int
     max_out_degree: int
 
     def forward(self) -> Fanout:
-        """Passes values from each page to its targets."""
+        """Prepare for passing values from each page to its targets."""
         return Fanout(self.session, self.links, self.max_out_degree)
 
     def backward(self) -> Fanout:
-        """Passes values from each page to the pages that link to it."""
+        """Prepare for passing values from each page to the pages that link to it."""
         return Fanout(self.session, reverse(self.links), self.node_count)
 
     def in_degrees(self) -> DataFrame:
@@ -113,7 +113,6 @@ def _assemble(names: DataFrame, links: DataFrame, rows: int) -> tuple[IndexedGra
     nodes, measured = checkpoint_measuring(
         in_session(session, names).withColumn("clash", is_clash).join(degrees, "id", "left").fillna(0, "out_degree"),
         nodes=F.count("*"),
-        dangling=F.count(F.when(F.col("out_degree") == 0, 1)),
         max_out_degree=F.coalesce(F.max("out_degree"), F.lit(0)),
         any_clash=F.max("clash"),
     )
@@ -123,7 +122,7 @@ def _assemble(names: DataFrame, links: DataFrame, rows: int) -> tuple[IndexedGra
         links=links,
         session=session,
         node_count=measured["nodes"],
-        dangling_count=measured["dangling"],
+        link_count=rows - measured["nodes"],
         max_out_degree=measured["max_out_degree"],
     )
     return graph, [row["page"] for row in clashing]

@@ -16,7 +16,7 @@ from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.ordering import top_rows
 from linkvox.session import in_session
-from linkvox.storage.workspace import cached, checkpoint_measuring
+from linkvox.storage.workspace import checkpoint_measuring
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -61,9 +61,8 @@ def uniform_share(graph: IndexedGraph) -> float:
 
 def uniform_ranking(graph: IndexedGraph, surfers: Sequence[Surfer] = (Surfer(),)) -> Ranking:
     """The usual start, at which all nodes have the same rank."""
-    share = uniform_share(graph)
-    ranks = graph.nodes.select("id", "out_degree", *(F.lit(share).alias(surfer.rank) for surfer in surfers))
-    return Ranking(surfers, ranks, {surfer.rank: graph.dangling_count * share for surfer in surfers})
+    equal = {surfer.rank: F.lit(uniform_share(graph)) for surfer in surfers}
+    return stored_ranking(graph, graph.nodes.drop("page").withColumns(equal), surfers)
 
 
 def stored_ranking(graph: IndexedGraph, ranks: DataFrame, surfers: Sequence[Surfer] = (Surfer(),)) -> Ranking:
@@ -94,18 +93,20 @@ def power_iterations(graph: IndexedGraph, start: Ranking, iterations: int) -> It
     """Yield the ranking after each of `iterations` simultaneous updates."""
     if iterations < 0:
         raise ValueError(f"the number of iterations must not be negative, not {iterations}")
+    if iterations == 0:
+        return
     surfers, ranking = start.surfers, start
     columns = [surfer.rank for surfer in surfers]
     teleports = [F.col(surfer.teleport) if surfer.teleport else uniform_share(graph) for surfer in surfers]
-    with cached(in_session(graph.session, start.ranks.drop(*columns))) as nodes, graph.forward() as fanout:
-        for _ in range(iterations):
-            incoming = complete_contributions(nodes, sum_contributions(fanout, ranking.ranks, columns), columns)
-            updated = {
-                surfer.rank: rank_update(F.col(surfer.rank), ranking.dangling[surfer.rank], teleport, surfer.damping)
-                for surfer, teleport in zip(surfers, teleports)
-            }
-            ranking = stored_ranking(graph, incoming.withColumns(updated), surfers)
-            yield ranking
+    nodes, fanout = start.ranks.drop(*columns), graph.forward()
+    for _ in range(iterations):
+        incoming = complete_contributions(nodes, sum_contributions(fanout, ranking.ranks, columns), columns)
+        updated = {
+            surfer.rank: rank_update(F.col(surfer.rank), ranking.dangling[surfer.rank], teleport, surfer.damping)
+            for surfer, teleport in zip(surfers, teleports)
+        }
+        ranking = stored_ranking(graph, incoming.withColumns(updated), surfers)
+        yield ranking
 
 
 def iterate(graph: IndexedGraph, start: Ranking, iterations: int = ITERATIONS) -> DataFrame:

@@ -21,7 +21,7 @@ from linkvox.operators.links.pagerank import (
 from linkvox.operators.ordering import with_position
 from linkvox.operators.skew import lookup
 from linkvox.session import in_session
-from linkvox.storage.workspace import cached, checkpoint, checkpoint_measuring
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 PERIOD = 6
 TOPICS_PER_PASS = 16
@@ -38,24 +38,22 @@ def converged_pagerank(graph: IndexedGraph, tolerance: float = 0.001, damping: f
     """
     if not (tolerance > 0 and 0 <= damping < 1):
         raise ValueError("convergence needs a positive tolerance and a damping below 1")
-    followed = damping * F.col("visits")
-    with graph.forward() as fanout:
-
-        def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column) -> DataFrame:
-            for _ in range(steps):
-                incoming = complete_contributions(nodes, sum_contributions(fanout, state, ["visits"]), ["visits"])
-                state = incoming.withColumn("visits", visits)
-            return state
-
-        nodes = in_session(graph.session, graph.nodes.drop("page"))
-        periods = [checkpoint(walk(nodes, nodes.withColumn("visits", F.lit(1.0)), PERIOD - 1, 1 + followed))]
-        with cached(periods[0].withColumnRenamed("visits", "first")) as nodes:
-            largest_share = 1.0
-            while largest_share > tolerance / (1 + tolerance):
-                period = walk(nodes, periods[-1], PERIOD, followed)
-                period, measured = checkpoint_measuring(period, share=F.max(F.col("visits") / F.col("first")))
-                periods.append(period.drop("first"))
-                largest_share = measured["share"] or 0.0
+    fanout, followed = graph.forward(), damping * F.col("visits")
+
+    def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column) -> DataFrame:
+        for _ in range(steps):
+            incoming = complete_contributions(nodes, sum_contributions(fanout, state, ["visits"]), ["visits"])
+            state = incoming.withColumn("visits", visits)
+        return state
+
+    nodes = in_session(graph.session, graph.nodes.drop("page"))
+    periods = [checkpoint(walk(nodes, nodes.withColumn("visits", F.lit(1.0)), PERIOD - 1, 1 + followed))]
+    nodes, largest_share = periods[0].withColumnRenamed("visits", "first"), 1.0
+    while largest_share > tolerance / (1 + tolerance):
+        period = walk(nodes, periods[-1], PERIOD, followed)
+        period, measured = checkpoint_measuring(period, share=F.max(F.col("visits") / F.col("first")))
+        periods.append(period.drop("first"))
+        largest_share = measured["share"] or 0.0
 
     visits = reduce(DataFrame.unionByName, periods).groupBy("id").agg(F.sum("visits").alias("visits"))
     visits, measured = checkpoint_measuring(visits, total=F.sum("visits"))

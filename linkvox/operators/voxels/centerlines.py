@@ -5,7 +5,7 @@ sections form a tree that follows bends and forks (the level-set skeleton of Ver
 No step gathers an axon in one task, so axons may be of any length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.box import SMALL_BOX
@@ -30,22 +30,19 @@ def trace_centerlines(image: DataFrame, min_excess: int = 13, min_length: float
     `is_branch_point` marks the forks. `length`, in voxels, and `branch_points` describe the whole axon.
     Voxels count from `min_excess` above the local ground; regions shorter than `min_length` are blots or noise.
     """
-    points = checkpoint(_prune_spurs(_sections(_hops_from_an_end(above_ground(image, min_excess)))))
-    points = checkpoint(with_position(points, ["level", "entry"], within=["region"]))
-
-    parents = points.select(F.col("section").alias("parent"), F.struct("position", *AXES).alias("previous"))
-    forks = points.groupBy(F.col("parent").alias("section")).agg((F.count("*") > 1).alias("is_branch_point"))
+    sections = _sections(_hops_from_an_end(above_ground(image, min_excess)))
+    points = with_position(_move_forks_back(_prune_spurs(sections)), ["level", "entry"], within=["region"])
     step = F.sqrt(sum((F.col(axis) - F.col("previous")[axis]) ** 2 for axis in AXES))
-    linked = points.join(parents, "parent", "left").join(forks, "section", "left")
-    linked = checkpoint(linked.fillna(False, "is_branch_point").withColumn("step", step))
-    axons = linked.groupBy("region").agg(
-        F.max(F.when(F.col("level") == 0, F.concat_ws(",", *(f"entry.{axis}" for axis in AXES)))).alias("axon"),
-        F.sum("step").alias("length"),
-        F.count_if("is_branch_point").alias("branch_points"),
+    linked = {"step": step, "parent_position": F.col("previous.position"), "is_branch_point": F.col("children") > 1}
+    points = checkpoint(_with_relatives(points).withColumns(linked))
+
+    start = F.when(F.col("level") == 0, F.concat_ws(",", *(f"entry.{axis}" for axis in AXES)))
+    axons = points.groupBy("region").agg(
+        F.max(start).alias("axon"), F.sum("step").alias("length"), F.count_if("is_branch_point").alias("branch_points")
+    )
+    return lookup(points, axons.where(F.col("length") >= min_length), "region").select(
+        "volume_id", "axon", "position", "parent_position", *AXES, "is_branch_point", "length", "branch_points"
     )
-    traced = lookup(linked, axons.where(F.col("length") >= min_length), "region")
-    parent_position = F.col("previous.position").alias("parent_position")
-    return traced.select("volume_id", "axon", "position", parent_position, *AXES, "is_branch_point", "length", "branch_points")
 
 
 def _hops_from_an_end(bright: DataFrame) -> DataFrame:
@@ -83,14 +80,26 @@ def _sections(voxels: DataFrame) -> DataFrame:
     return centres.join(parents, "section", "left").withColumn("parent", F.coalesce("parent", F.bitwise_not("section")))
 
 
+def _with_relatives(sections: DataFrame) -> DataFrame:
+    """Add the parent's row as `previous`, and the number of `children`."""
+    sections = checkpoint(sections)
+    parents = sections.select(F.col("section").alias("parent"), F.struct("*").alias("previous"))
+    children = sections.groupBy(F.col("parent").alias("section")).agg(F.count("*").alias("children"))
+    return sections.join(parents, "parent", "left").join(children, "section", "left").fillna(0, "children")
+
+
 def _prune_spurs(sections: DataFrame) -> DataFrame:
     """Drop last sections that are only a bump beside a stronger sibling, or the blur beyond an axon's end."""
-    sections = checkpoint(sections)
-    continued = sections.select(F.col("parent").alias("section"), F.lit(True).alias("continues")).distinct()
-    parents = sections.select(F.col("section").alias("parent"), F.col("weight").alias("parent_weight"))
-    sections = sections.join(continued, "section", "left").fillna(False, "continues")
-
-    standing = F.struct("continues", "weight", "entry")
-    families = sections.groupBy("parent").agg(F.max(standing).alias("main")).join(parents, "parent", "left")
-    is_true_end = (standing == F.col("main")) & (F.col("weight") >= MIN_END_WEIGHT * F.col("parent_weight"))
-    return sections.join(families, "parent").where(F.col("continues") | is_true_end).select(sections.columns)
+    continues = F.col("children") > 0
+    siblings = Window.partitionBy("parent").orderBy(F.desc(continues), F.desc("weight"), "entry")
+    is_end = (F.row_number().over(siblings) == 1) & (F.col("weight") >= MIN_END_WEIGHT * F.col("previous.weight"))
+    kept = _with_relatives(sections).withColumn("is_end", is_end).where(continues | F.col("is_end"))
+    return kept.select(sections.columns)
+
+
+def _move_forks_back(sections: DataFrame) -> DataFrame:
+    """Thick branches touch for a while after they part, so a forking section lies beyond the true fork."""
+    is_fork = (F.col("children") > 1) & F.col("previous").isNotNull()
+    halfway = {axis: (F.col(axis) + F.col("previous")[axis]) / 2 for axis in AXES}
+    moved = {axis: F.when(is_fork, halfway[axis]).otherwise(F.col(axis)) for axis in AXES}
+    return _with_relatives(sections).withColumns(moved).select(sections.columns)

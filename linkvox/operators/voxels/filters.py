@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from linkvox.box import FULL_BOX, SMALL_BOX, Box
 from linkvox.functions.voxels import STANDARD_LABELS, LabelRule
-from linkvox.operators.voxels.tiles import MISSING, Columns, Tile, tile_voxels
+from linkvox.operators.voxels.runs import MISSING
+from linkvox.operators.voxels.tiles import Columns, Tile, tile_voxels
 from linkvox.operators.voxels.windows import along, box_maxima, box_sums, centres, shifted
 
 # The (x, y) step of a line at each angle. Lines two entries apart cross at right angles.

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from linkvox.box import QUARTER_TURNS, Box
 from linkvox.functions.vectors import to_arrow
 from linkvox.functions.voxels import STANDARD_LABELS, VOXEL_KEY, LabelRule
+from linkvox.operators.voxels.runs import MISSING
 from linkvox.operators.voxels.stacks import pair_tiles
-from linkvox.operators.voxels.tiles import MISSING, TILE_SHAPE, Columns, Tile, Tiles, Triple, VoxelTiles, tile_voxels
+from linkvox.operators.voxels.tiles import TILE_SHAPE, Columns, Tile, Tiles, Triple, VoxelTiles, tile_voxels
 from linkvox.operators.voxels.windows import centres
 
 VALUES_PER_BATCH = 4 << 20

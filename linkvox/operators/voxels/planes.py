@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from linkvox.functions.vectors import to_arrow
 from linkvox.functions.voxels import storage_offset
 from linkvox.operators.skew import lookup
-from linkvox.operators.voxels.tiles import MISSING, Columns, Tile, tile_voxels
+from linkvox.operators.voxels.runs import MISSING
+from linkvox.operators.voxels.tiles import Columns, Tile, tile_voxels
 from linkvox.storage.workspace import checkpoint
 
 PATCH_SHAPE = (128, 128, 8)

@@ -15,11 +15,12 @@ from linkvox.box import SMALL_BOX
 from linkvox.functions.voxels import AXES, STANDARD_LABELS, VOXEL_KEY, LabelRule
 from linkvox.operators.components import component_roots, connected_components
 from linkvox.operators.skew import lookup
-from linkvox.operators.voxels.tiles import MISSING, TILE_SHAPE, Columns, Tile, Triple, tile_voxels
-from linkvox.operators.voxels.volumes import present_voxels
+from linkvox.operators.voxels.runs import INTEGER_RUNS, MISSING
+from linkvox.operators.voxels.tiles import TILE_SHAPE, Columns, Tile, Triple, tile_voxels
+from linkvox.operators.voxels.volumes import align_voxels
 from linkvox.storage.workspace import checkpoint_measuring
 
-UNREACHED = 2**31 - 2
+UNREACHED = INTEGER_RUNS.max_value
 
 
 def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple = TILE_SHAPE) -> DataFrame:
@@ -41,7 +42,7 @@ def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple
         yield {"members": pa.ListArray.from_arrays(starts, members.take(order).to_struct_array())}
 
     columns = "members array<struct<x int, y int, z int, value int, owned boolean>>"
-    pieces = tile_voxels(voxels, SMALL_BOX.radius, shape=shape, max_value=UNREACHED).map(pieces_of, columns)
+    pieces = tile_voxels(voxels, SMALL_BOX.radius, shape=shape, packing=INTEGER_RUNS).map(pieces_of, columns)
     numbered = pieces.withColumn("id", F.monotonically_increasing_id()).select("volume_id", "id", F.inline("members"))
     members, measured = checkpoint_measuring(numbered, crossing=F.max(~F.col("owned")))
     owned = members.where("owned")
@@ -65,7 +66,7 @@ def count_hops(voxels: DataFrame, is_seed: Column, shape: Triple = TILE_SHAPE) -
     columns = "x int, y int, z int, value smallint, hops int, unsettled boolean"
     while True:
         hops = state.withColumn("value", F.col("hops"))
-        tiles = tile_voxels(hops, SMALL_BOX.radius, overlay=state, shape=shape, max_value=UNREACHED)
+        tiles = tile_voxels(hops, SMALL_BOX.radius, overlay=state, shape=shape, packing=INTEGER_RUNS)
         state, measured = checkpoint_measuring(tiles.map(_shorten, columns), unsettled=F.max("unsettled"))
         if not measured["unsettled"]:
             return state.where(F.col("hops") < UNREACHED).drop("unsettled")
@@ -89,16 +90,16 @@ def sort_out_bright_regions(
 
     It is an `axon` if any of it is foreground, a `blot` if all of it is background, and otherwise `unsure`.
     """
-    regions = label_regions(image.where(F.col("value") >= min_brightness))
-    classed = present_voxels(distances).withColumnRenamed("value", "distance")
+    bright = image.where(F.col("value") >= min_brightness)
+    classed = align_voxels(bright, distances).where(F.col("brightness").isNotNull())
     voxel_class = rule.voxel_class(F.col("distance"))
     verdict = (
         F.when(F.bool_or(voxel_class == "foreground"), "axon")
         .when(F.bool_and(voxel_class == "background"), "blot")
         .otherwise("unsure")
     )
-    peak = F.max("value").cast("smallint")
-    return _summarize(regions.join(classed, VOXEL_KEY, "left"), peak.alias("peak"), verdict.alias("verdict"))
+    peak = F.max("brightness")
+    return _summarize(label_regions(bright).join(classed, VOXEL_KEY), peak.alias("peak"), verdict.alias("verdict"))
 
 
 def _summarize(regions: DataFrame, *measures: Column) -> DataFrame:

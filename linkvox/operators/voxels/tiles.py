@@ -17,10 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkvox.functions.voxels import AXES
+from linkvox.operators.voxels.runs import BYTE_RUNS, MISSING, Packing
 from linkvox.session import task_count
 from linkvox.storage.workspace import checkpoint
 
-MISSING = -1
 TILE_SHAPE = (64, 64, 16)
 
 Triple = tuple[int, int, int]
@@ -31,8 +31,7 @@ Columns = dict[str, np.ndarray | pa.Array]
 class Tile:
     """Dense arrays indexed `[x, y, z]` that begin at `origin` and hold MISSING where there is no voxel.
 
-    `values` includes the margin. `overlay` is a second value, which is only sure to be there for the
-    voxels that the tile `owns`.
+    They include the margin; `owns` marks the rest. `overlay` holds a second value for the voxels of `values`.
     """
 
     volume_id: int
@@ -85,7 +84,7 @@ class VoxelTiles:
     runs: DataFrame
     margin: Triple
     shape: Triple
-    bits: int
+    packing: Packing
 
     def checkpointed(self) -> "VoxelTiles":
         """The same tiles, for several passes that should not each scan the source."""
@@ -93,7 +92,7 @@ class VoxelTiles:
 
     def map(self, kernel: Kernel, columns: str) -> DataFrame:
         run, schema = kernel_runner(kernel, columns)
-        layout = self.margin, self.shape, self.bits
+        layout = self.margin, self.shape, self.packing
 
         def per_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             volume_id, *index = (part.as_py() for part in key)
@@ -101,11 +100,9 @@ class VoxelTiles:
                 yield from run(tile)
 
         copies = self.runs
-        for axis, margin, side, length in zip(AXES, self.margin, self.shape, (_run_length(self.bits), 1, 1)):
-            reach = F.when(F.col("overlay"), 0).otherwise(margin)
-            first = _divide(F.greatest(F.col(axis) - reach, F.lit(0)), side)
-            last = _divide(F.col(axis).cast("long") + (length - 1) + reach, side)
-            copies = copies.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+        for axis, margin, side, length in zip(AXES, self.margin, self.shape, (self.packing.length, 1, 1)):
+            first, last = f"greatest({axis} - {margin}, 0)", f"bigint({axis}) + {length - 1 + margin}"
+            copies = copies.selectExpr("*", f"explode(sequence({first} div {side}, ({last}) div {side})) AS tile_{axis}")
         key = ["volume_id", *(f"tile_{axis}" for axis in AXES)]
         return copies.repartition(task_count(copies.sparkSession), *key).groupBy(key).applyInArrow(per_tile, schema)
 
@@ -115,59 +112,31 @@ def tile_voxels(
     margin: Triple,
     overlay: DataFrame | None = None,
     shape: Triple = TILE_SHAPE,
-    max_value: int = 255,
+    packing: Packing = BYTE_RUNS,
 ) -> VoxelTiles:
-    """Cut a voxel table into tiles, optionally with a second voxel table laid over it.
-
-    Before the shuffle, runs of voxels along x are combined into one long each, with a bitwise or. That
-    shrinks 8-bit data sevenfold and makes copies of a voxel vanish, however many there are.
-    """
-    bits = (max_value + 1).bit_length()
-    length = _run_length(bits)
-    layers = voxels.select("volume_id", *AXES, "value", F.lit(False).alias("overlay"))
-    if overlay is not None:
-        layers = layers.union(overlay.select("volume_id", *AXES, "value", F.lit(True)))
-    lane = F.col("x") % length
-    shifted = F.call_function("shiftleft", F.col("value").cast("long") + 1, lane * bits)
-    runs = (
-        layers.where(F.col("value").isNotNull())
-        .groupBy("volume_id", "overlay", (F.col("x") - lane).alias("x"), "y", "z")
-        .agg(F.bit_or(shifted).alias("run"))
-    )
-    return VoxelTiles(runs, margin, shape, bits)
-
-
-def _run_length(bits: int) -> int:
-    return 63 // bits
-
-
-def _divide(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value, F.lit(divisor))
+    """Cut a voxel table into tiles, optionally with a second voxel table laid over it."""
+    layers = {"base": voxels} if overlay is None else {"base": voxels, "overlay": overlay}
+    return VoxelTiles(packing.pack(**layers), margin, shape, packing)
 
 
 def _unpack_tile(
-    volume_id: int, index: list[int], runs: pa.Table, margin: Triple, shape: Triple, bits: int
+    volume_id: int, index: list[int], runs: pa.Table, margin: Triple, shape: Triple, packing: Packing
 ) -> Tile | None:
     """The smallest arrays that hold a tile's voxels, or None if it has none."""
-    lanes = np.arange(_run_length(bits))
-    values = (runs["run"].to_numpy()[:, None] >> (lanes * bits) & ((1 << bits) - 1)) - 1
-    run, lane = np.nonzero(values != MISSING)
-    values, is_overlay = values[run, lane], runs["overlay"].to_numpy()[run]
+    run, lane = np.nonzero(packing.values(runs["base"].to_numpy()) != MISSING)
     places = np.stack([runs["x"].to_numpy()[run] + lane, runs["y"].to_numpy()[run], runs["z"].to_numpy()[run]])
-
-    def within(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return ((places >= start[:, None]) & (places < stop[:, None])).all(axis=0)
-
-    corner = np.array(index) * shape
-    seen = ~is_overlay & within(corner - margin, corner + shape + margin)
+    corner = np.multiply(index, shape)
+    seen = ((places >= (corner - margin)[:, None]) & (places < (corner + shape + margin)[:, None])).all(axis=0)
     if not seen.any():
         return None
-    origin, end = places[:, seen].min(axis=1), places[:, seen].max(axis=1) + 1
+    run, lane, places = run[seen], lane[seen], places.compress(seen, axis=1)
+    origin = places.min(axis=1)
+    extent = places.max(axis=1) + 1 - origin
 
-    def dense(chosen: np.ndarray) -> np.ndarray:
-        array = np.full(end - origin, MISSING, np.int32)
-        array[tuple(places[:, chosen] - origin[:, None])] = values[chosen]
+    def dense(layer: str) -> np.ndarray:
+        array = np.full(extent, MISSING, np.int32)
+        array[tuple(places - origin[:, None])] = packing.values(runs[layer].to_numpy())[run, lane]
         return array
 
-    owns = owned_mask(end - origin, corner - origin, shape)
-    return Tile(volume_id, origin, dense(seen), dense(is_overlay & within(origin, end)), owns)
+    overlay = dense("overlay") if "overlay" in runs.column_names else None
+    return Tile(volume_id, origin, dense("base"), overlay, owned_mask(extent, corner - origin, shape))

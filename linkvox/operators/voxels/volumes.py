@@ -1,5 +1,6 @@
 """Labels, extents and per-volume reports of voxel tables."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from linkvox.box import Box
 from linkvox.functions.voxels import AXES, EXTENTS, STANDARD_LABELS, VOXEL_KEY, LabelRule, is_interior
 from linkvox.operators.skew import lookup
+from linkvox.operators.voxels.runs import BYTE_RUNS
 
 CLASSES = ("foreground", "unknown", "background", "unlabeled")
 
 
 def present_voxels(voxels: DataFrame) -> DataFrame:
     """Each voxel that has a value, once."""
-    return voxels.select(*VOXEL_KEY, "value").where(F.col("value").isNotNull()).distinct()
+    return _side_by_side(value=voxels)
 
 
 def known_voxels(distances: DataFrame, rule: LabelRule = STANDARD_LABELS) -> DataFrame:
@@ -28,29 +30,19 @@ def labelled_voxels(distances: DataFrame, rule: LabelRule = STANDARD_LABELS) ->
 
 
 def align_voxels(image: DataFrame, distances: DataFrame) -> DataFrame:
-    """One row per coordinate in either table: `brightness`, `distance` and how many rows each table has for it."""
-    is_image, value = F.col("is_image"), F.col("value")
-    both = image.select(*VOXEL_KEY, value, F.lit(True).alias("is_image"))
-    return (
-        both.union(distances.select(*VOXEL_KEY, value, F.lit(False)))
-        .groupBy(VOXEL_KEY)
-        .agg(
-            F.max(F.when(is_image, value)).alias("brightness"),
-            F.max(F.when(~is_image, value)).alias("distance"),
-            F.count_if(is_image).alias("image_rows"),
-            F.count_if(~is_image).alias("distance_rows"),
-        )
-    )
+    """`brightness` and `distance` of each voxel that is present in either table, null where it is missing."""
+    return _side_by_side(brightness=image, distance=distances)
 
 
-def _extents(present: Column) -> list[Column]:
-    return [(F.max(F.when(present, F.col(axis))) + 1).alias(extent) for axis, extent in zip(AXES, EXTENTS)]
+def _side_by_side(**tables: DataFrame) -> DataFrame:
+    voxels = BYTE_RUNS.unpack(BYTE_RUNS.pack(**tables))
+    return voxels.withColumns({name: F.col(name).cast("smallint") for name in tables})
 
 
 def volume_extents(voxels: DataFrame) -> DataFrame:
     """`(volume_id, nx, ny, nz)`, each one more than the greatest coordinate of a present voxel."""
-    present = F.col("value").isNotNull()
-    return voxels.where(present).groupBy("volume_id").agg(*_extents(present))
+    extents = [(F.max(axis) + 1).alias(extent) for axis, extent in zip(AXES, EXTENTS)]
+    return voxels.where(F.col("value").isNotNull()).groupBy("volume_id").agg(*extents)
 
 
 def interior(voxels: DataFrame, box: Box) -> DataFrame:
@@ -60,22 +52,42 @@ def interior(voxels: DataFrame, box: Box) -> DataFrame:
 
 
 def coverage(image: DataFrame, distances: DataFrame) -> DataFrame:
-    """Per volume: `matched`, `image_only` and `distance_only` voxels, `image_holes` and `surplus_rows`."""
-    in_image, in_distances = F.col("brightness").isNotNull(), F.col("distance").isNotNull()
-    copies = sum(F.greatest(F.col(rows) - 1, F.lit(0)) for rows in ("image_rows", "distance_rows"))
-    nx, ny, nz = _extents(in_image)
-    return (
-        align_voxels(image, distances)
-        .groupBy("volume_id")
+    """Per volume: `matched`, `image_only` and `distance_only` voxels, `image_holes` and `surplus_rows`.
+
+    Values do not matter here, so each stretch of 64 voxels along x is shuffled as a few bit masks.
+    """
+    is_image, has_value = F.col("is_image"), F.col("value").isNotNull()
+    sets = {
+        "image_rows": is_image,
+        "distance_rows": ~is_image,
+        "image": is_image & has_value,
+        "distances": ~is_image & has_value,
+    }
+    bit = F.expr("shiftleft(1L, x % 64)")
+    stretches = (
+        image.withColumn("is_image", F.lit(True))
+        .unionByName(distances.withColumn("is_image", F.lit(False)))
+        .groupBy("volume_id", F.expr("x div 64"), "y", "z")
         .agg(
-            F.count_if(in_image & in_distances).alias("matched"),
-            F.count_if(in_image & ~in_distances).alias("image_only"),
-            F.count_if(~in_image & in_distances).alias("distance_only"),
-            F.coalesce(nx.cast("long") * ny * nz - F.count_if(in_image), F.lit(0)).alias("image_holes"),
-            F.sum(copies).alias("surplus_rows"),
+            F.count("*").alias("rows"),
+            F.max(F.when(sets["image"], F.col("x"))).alias("x"),
+            *(F.bit_or(F.when(belongs, bit).otherwise(0)).alias(name) for name, belongs in sets.items()),
         )
     )
 
+    def size(mask: Column | str) -> Column:
+        return F.sum(F.bit_count(mask))
+
+    matched = size(F.col("image").bitwiseAND(F.col("distances")))
+    box_size = math.prod(F.max(F.when(F.col("image") != 0, F.col(axis))).cast("long") + 1 for axis in AXES)
+    return stretches.groupBy("volume_id").agg(
+        matched.alias("matched"),
+        (size("image") - matched).alias("image_only"),
+        (size("distances") - matched).alias("distance_only"),
+        F.coalesce(box_size - size("image"), F.lit(0)).alias("image_holes"),
+        (F.sum("rows") - size("image_rows") - size("distance_rows")).alias("surplus_rows"),
+    )
+
 
 def interior_counts(image: DataFrame, distances: DataFrame, boxes: Sequence[Box], rule: LabelRule = STANDARD_LABELS) -> DataFrame:
     """Per volume and `box`, the number of `interior` image voxels, in all and by class. All boxes share one pass."""

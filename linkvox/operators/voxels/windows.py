@@ -5,7 +5,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from linkvox.box import Box
-from linkvox.operators.voxels.tiles import MISSING, Tile
+from linkvox.operators.voxels.runs import MISSING
+from linkvox.operators.voxels.tiles import Tile
 
 
 def shifted(array: np.ndarray, offsets: Sequence[Sequence[int]], fill: int) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ from linkvox.sources.adjacency import format_adjacency_lines, parse_adjacency_li
 from linkvox.sources.dumps import read_page_dump
 from linkvox.sources.listings import read_listing, write_listing
 from linkvox.sources.tables import read_table
-from linkvox.storage.workspace import checkpoint, work_folder
+from linkvox.storage.workspace import work_folder
 
 
 def scan_page_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def init_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dangling_mass(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rank that lies on pages without outlinks before the first iteration."""
-    return pagerank.uniform_ranking(crawled_graph(spark, sf_dir)).ranks.agg(pagerank.dangling_mass().alias("mass"))
+    return pagerank.pagerank(crawled_graph(spark, sf_dir), iterations=0).agg(pagerank.dangling_mass().alias("mass"))
 
 
 def join_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -166,5 +166,4 @@ def write_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _first_sums(spark: SparkSession, sf_dir: str) -> tuple[IndexedGraph, DataFrame]:
     crawl = crawled_graph(spark, sf_dir)
-    with crawl.forward() as fanout:
-        return crawl, checkpoint(pagerank.sum_contributions(fanout, pagerank.uniform_ranking(crawl).ranks))
+    return crawl, pagerank.sum_contributions(crawl.forward(), pagerank.uniform_ranking(crawl).ranks)

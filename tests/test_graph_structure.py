@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,15 +34,16 @@ def test_components_over_several_levels_of_contraction(frame, as_if_huge):
     assert_same_rows(components, [row[:2] for row in Graph(edges).islands()])
 
 
-def test_strong_components_without_the_single_task_finish(frame):
+@pytest.mark.parametrize("piece_links", [0, 14])
+def test_strong_components_of_pieces_too_large_for_a_task(frame, piece_links):
     links = tangled_links(pages=20, chain=16)
-    found = strongly_connected(index_graph(frame("page_links", links)), tail_links=0)
+    found = strongly_connected(index_graph(frame("page_links", links)), piece_links)
     assert_same_rows(found, Graph(links).strong_components())
 
 
-def test_click_paths_without_the_single_task_finish(frame, as_if_huge):
+def test_click_paths_through_pieces_too_large_for_a_task(frame, as_if_huge):
     links = tangled_links(pages=20, chain=15)
-    found = click_paths(index_graph(frame("page_links", links)), start="list0", tail_links=0)
+    found = click_paths(index_graph(frame("page_links", links)), start="list0", piece_links=7)
     assert_same_rows(found, Graph(links).click_paths("list0"))
 
 

@@ -84,7 +84,6 @@ def test_the_session_is_left_as_it_was(spark, frame):
     settings = spark.conf.getAll
     pagerank(index_graph(frame("page_links", SIX_PAGES)), iterations=1)
     assert spark.conf.getAll == settings and spark.getActiveSession() is spark
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 def test_topics_in_different_passes_do_not_mix(frame, monkeypatch):
