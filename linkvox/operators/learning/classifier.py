@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkvox.box import Box
 from linkvox.functions.vectors import per_vector
@@ -15,6 +16,8 @@ from linkvox.operators.learning.moments import Moments, moments_by_group
 # Added to every variance, in squared brightness steps, so that constant or redundant features do no harm.
 RIDGE = 0.01
 
+_SAVED = "box string, raw boolean, weights array<double>, intercept double"
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -52,13 +55,14 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier as a new Parquet table of one row."""
-        row = {"box": str(self.features.box), "raw": self.features.raw, "weights": self.weights, "intercept": self.intercept}
-        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+        values = str(self.features.box), self.features.raw, self.weights, self.intercept
+        row = pa.table([[value] for value in values], names=StructType.fromDDL(_SAVED).names)
+        spark.createDataFrame(row).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read a classifier that `save` wrote."""
-        row = spark.read.schema("box string, raw boolean, weights array<double>, intercept double").parquet(path).first()
+        row = spark.read.schema(_SAVED).parquet(path).first()
         return cls(FeatureSet(Box.parse(row["box"]), row["raw"]), np.array(row["weights"]), row["intercept"])
 
 

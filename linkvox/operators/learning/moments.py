@@ -31,7 +31,8 @@ def sum_arrays(records: DataFrame, group: Column, summand: Summand) -> dict[int,
         for key, total in totals.items():
             yield pa.record_batch({"key": np.full(len(total), int(key)), "index": np.arange(len(total)), "sum": total})
 
-    partial = records.select(group.alias("group"), "features").mapInArrow(partial_sums, "key long, index long, sum double")
+    grouped = records.select(group.alias("group"), "features")
+    partial = grouped.mapInArrow(partial_sums, "key long, index long, sum double")
     totals = partial.groupBy("key", "index").agg(F.sum("sum").alias("sum")).toArrow().sort_by("index")
     keys, sums = totals["key"].to_numpy(), totals["sum"].to_numpy()
     return {int(key): sums[keys == key] for key in np.unique(keys)}

@@ -62,7 +62,8 @@ def nearest_cluster(features: Column, means: np.ndarray) -> Column:
 
 def means_table(means: np.ndarray) -> pa.Table:
     """Cluster means as rows of `(cluster, mean)`."""
-    return pa.table({"cluster": np.arange(len(means), dtype=np.int32), "mean": pa.array(list(means), pa.list_(pa.float64()))})
+    schema = pa.schema({"cluster": pa.int32(), "mean": pa.list_(pa.float64())})
+    return pa.table([range(len(means)), list(means)], schema=schema)
 
 
 def _squared_distances(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -101,6 +102,7 @@ def _cluster_sums(means: np.ndarray, previous: np.ndarray):
         moved = nearest != _nearest(vectors, previous)
         for cluster in np.unique(nearest):
             members = nearest == cluster
-            yield cluster, np.concatenate([[members.sum(), moved[members].sum()], vectors[members].sum(axis=0, dtype=float)])
+            counts = [members.sum(), moved[members].sum()]
+            yield cluster, np.concatenate([counts, vectors[members].sum(axis=0, dtype=float)])
 
     return sums

@@ -50,7 +50,8 @@ def compare_boxes(records: DataFrame, box: Box, candidates: Sequence[Box], folds
             classes = [_total(each for key, each in others.items() if key % 2 == label) for label in (0, 1)]
             trials.append((Classifier.from_moments(features, *classes), crop))
             descriptions.append({"box": str(features.box), "fold": fold, "train_records": _count(classes)})
-    return _confusion(_try_all(records, trials, descriptions).where(F.col("fold") == fold_of_volume(folds)), "box", "fold")
+    in_own_fold = _try_all(records, trials, descriptions).where(F.col("fold") == fold_of_volume(folds))
+    return _confusion(in_own_fold, "box", "fold")
 
 
 def compare_augmentation(training: DataFrame, held_out: DataFrame, box: Box) -> DataFrame:
@@ -64,7 +65,8 @@ def compare_augmentation(training: DataFrame, held_out: DataFrame, box: Box) ->
     trials, descriptions = [], []
     for turns in ((0,), QUARTER_TURNS):
         classes = [
-            _total(moments[label].of_features(box.turned(angle)) for angle in turns if label in moments) for label in (0, 1)
+            _total(moments[label].of_features(box.turned(angle)) for angle in turns if label in moments)
+            for label in (0, 1)
         ]
         classifier = Classifier.from_moments(features, *classes)
         for angle in QUARTER_TURNS:
@@ -92,7 +94,8 @@ def _try_all(records: DataFrame, trials: list[tuple[Classifier, np.ndarray]], de
         found = np.column_stack([classifier.margins(vectors[:, shown]) >= 0 for classifier, shown in trials])
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(trials), found.ravel())
 
-    outcomes = F.posexplode(per_vector(verdicts, "array<boolean>", F.col("features"))).alias("trial", "finds_foreground")
+    per_trial = per_vector(verdicts, "array<boolean>", F.col("features"))
+    outcomes = F.posexplode(per_trial).alias("trial", "finds_foreground")
     described = {name: F.lit([each[name] for each in descriptions])[F.col("trial")] for name in descriptions[0]}
     return records.select("volume_id", "label", outcomes).withColumns(described)
 

@@ -79,7 +79,8 @@ def _through_huge_lists(graph: IndexedGraph, masks: DataFrame, count: int) -> Da
         .select(F.col("one").alias("mask"), "other", F.bit_count(common).cast("long").alias("shared"))
         .where(F.col("shared") >= MIN_SHARED)
     )
-    candidates = overlaps.join(kinds.select(F.col("mask").alias("other"), F.col("id").alias("partner"), "page"), "other")
+    delegates = kinds.select(F.col("mask").alias("other"), F.col("id").alias("partner"), "page")
+    candidates = overlaps.join(delegates, "other")
     best = top_rows(candidates, best_first("shared"), count + 1, ["mask"])
     partners = lookup(masks, best.select("mask", "partner", "shared"), "mask")
     return partners.where(F.col("id") != F.col("partner")).select("id", "partner", "shared")
@@ -101,7 +102,7 @@ def _list_mates(members: DataFrame, sizes: DataFrame) -> DataFrame:
     meeting = ["list", "first", "second"]
     ones = gathered.select("list", block, F.explode(F.sequence(block, blocks - 1)), "members")
     others = gathered.select("list", F.explode(F.sequence(F.lit(0), block)), block, "members")
-    tasks = task_count(members.sparkSession)
-    met = ones.toDF(*meeting, "ones").repartition(tasks, *meeting).join(others.toDF(*meeting, "others").hint("merge"), meeting)
+    ones = ones.toDF(*meeting, "ones").repartition(task_count(members.sparkSession), *meeting)
+    met = ones.join(others.toDF(*meeting, "others").hint("merge"), meeting)
     pairs = met.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
-    return pairs.where((F.col("first") < F.col("second")) | (F.col("one") < F.col("other"))).select("list", "one", "other")
+    return pairs.where("first < second OR one < other").select("list", "one", "other")

@@ -66,17 +66,17 @@ def _local_moves(ties: DataFrame, tie_count: int, max_sweeps: int) -> DataFrame:
     best = F.max(F.struct("gain", "community"))["community"].alias("best")
 
     state = degrees.withColumn("community", F.col("id"))
-    with Fanout(graph_session(ties.sparkSession, tie_count), pulls, measured["nodes"]) as fanout:
-        for sweep in range(max_sweeps):
-            members = lookup(state, state.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
-            offers = fanout.send(members.select("id", "community", "volume")).groupBy("id", "community").agg(gain)
-            resting = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(RESTING_EVERY)) == 0
-            outcome = {
-                "restless": F.col("best") != F.col("community"),
-                "community": F.when(resting, F.col("community")).otherwise(F.col("best")),
-            }
-            chosen = offers.groupBy("id").agg(best).join(state, "id").withColumns(outcome).drop("best")
-            state, swept = store_measuring(chosen, restless=F.avg(F.col("restless").cast("int")))
-            if (swept["restless"] or 0) <= SETTLED_SHARE:
-                break
+    fanout = Fanout(graph_session(ties.sparkSession, tie_count), pulls, measured["nodes"])
+    for sweep in range(max_sweeps):
+        members = lookup(state, state.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+        offers = fanout.send(members.select("id", "community", "volume")).groupBy("id", "community").agg(gain)
+        resting = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(RESTING_EVERY)) == 0
+        outcome = {
+            "restless": F.col("best") != F.col("community"),
+            "community": F.when(resting, F.col("community")).otherwise(F.col("best")),
+        }
+        chosen = offers.groupBy("id").agg(best).join(state, "id").withColumns(outcome).drop("best")
+        state, swept = store_measuring(chosen, restless=F.avg(F.col("restless").cast("int")))
+        if (swept["restless"] or 0) <= SETTLED_SHARE:
+            break
     return in_session(ties.sparkSession, state.select("id", "community"))

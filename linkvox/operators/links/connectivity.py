@@ -147,4 +147,5 @@ def _search_pieces(links: pa.Table) -> pa.Table:
             if node not in component:
                 component[node] = root
                 pending.extend(sources[node])
-    return pa.table({"id": pa.array(component.keys(), pa.int64()), "component": pa.array(component.values(), pa.int64())})
+    schema = pa.schema({"id": pa.int64(), "component": pa.int64()})
+    return pa.table([list(component), list(component.values())], schema=schema)

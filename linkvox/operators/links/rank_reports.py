@@ -86,8 +86,9 @@ def top_list_changes(listings: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     runs = placed.select("run_date").distinct()
     runs = runs.withColumns({"previous": F.lag("run_date").over(by_date), "next": F.lead("run_date").over(by_date)})
     compared_in = F.array(F.when(F.col("previous").isNotNull(), F.col("run_date")), "next")
-    sides = lookup(placed, runs, "run_date").select("page", "position", F.posexplode(compared_in).alias("age", "run_date"))
-    positions = sides.dropna().groupBy("run_date", "page").agg(
+    both_sides = F.posexplode(compared_in).alias("age", "run_date")
+    sides = lookup(placed, runs, "run_date").select("page", "position", both_sides).dropna()
+    positions = sides.groupBy("run_date", "page").agg(
         F.max(F.when(F.col("age") == 1, F.col("position"))).alias("old_position"),
         F.max(F.when(F.col("age") == 0, F.col("position"))).alias("new_position"),
     )

@@ -40,7 +40,10 @@ def lookup_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataF
     joined = links
     for end in ("src", "dst"):
         table = nodes.toDF(*(end if name == "id" else f"{end}_{name}" for name in nodes.columns))
-        joined = joined.join(F.broadcast(table), end, how) if is_small else _salted_join(joined, table, [end], how, links)
+        if is_small:
+            joined = joined.join(F.broadcast(table), end, how)
+        else:
+            joined = _salted_join(joined, table, [end], how, skewed_like=links)
     return joined
 
 

@@ -15,7 +15,9 @@ from linkvox.operators.voxels.volumes import align_voxels
 THRESHOLDS = 257
 
 
-def threshold_outcomes(image: DataFrame, distances: DataFrame, folds: int = 1, rule: LabelRule = STANDARD_LABELS) -> DataFrame:
+def threshold_outcomes(
+    image: DataFrame, distances: DataFrame, folds: int = 1, rule: LabelRule = STANDARD_LABELS
+) -> DataFrame:
     """Per `fold` of volumes and `threshold` from 0 to 256: the voxels of each class, and those predicted rightly.
 
     Foreground is predicted from the threshold upwards. A volume's fold is its id modulo `folds`.
@@ -70,7 +72,9 @@ def cross_validate_threshold(image: DataFrame, distances: DataFrame, folds: int
     return top_rows(rated, [F.desc("merit"), "threshold"], 1, within=["fold"]).drop("merit", "position")
 
 
-def class_quantiles(image: DataFrame, distances: DataFrame, percents: Sequence[int], rule: LabelRule = STANDARD_LABELS) -> DataFrame:
+def class_quantiles(
+    image: DataFrame, distances: DataFrame, percents: Sequence[int], rule: LabelRule = STANDARD_LABELS
+) -> DataFrame:
     """`(volume_id, voxel_class, percent, voxels, brightness)`: the least brightness that covers each percentage."""
     group = Window.partitionBy("volume_id", "voxel_class")
     covered = {"voxels": F.sum("count").over(group), "covered": F.sum("count").over(group.orderBy("brightness"))}

@@ -37,8 +37,8 @@ def local_contrast(image: DataFrame, box: Box = FULL_BOX, deviations: int = 3) -
             "stands_out": (scaled_excess > 0) & (scaled_excess**2 > deviations**2 * scaled_variance),
         }
 
-    columns = "x int, y int, z int, value smallint, box_mean double, box_std double, box_max smallint, stands_out boolean"
-    return tile_voxels(image, box.radius).map(measure, columns)
+    measures = "value smallint, box_mean double, box_std double, box_max smallint, stands_out boolean"
+    return tile_voxels(image, box.radius).map(measure, f"x int, y int, z int, {measures}")
 
 
 def brightest_lines(image: DataFrame, radius: int = 3) -> DataFrame:
@@ -57,14 +57,19 @@ def brightest_lines(image: DataFrame, radius: int = 3) -> DataFrame:
         sums = sums[index]
         voxel, best = np.arange(len(sums)), sums.argmax(axis=1)
         crossing = (best + 2) % len(lines)
-        yield {**tile.locate(index), "angle": angles[best], "line_sum": sums[voxel, best], "cross_sum": sums[voxel, crossing]}
+        yield {
+            **tile.locate(index),
+            "angle": angles[best],
+            "line_sum": sums[voxel, best],
+            "cross_sum": sums[voxel, crossing],
+        }
 
     columns = "x int, y int, z int, angle int, line_sum int, cross_sum int"
     return tile_voxels(image, (radius, radius, 0)).map(measure, columns)
 
 
 def above_ground(image: DataFrame, min_excess: int, spot: Box = SMALL_BOX, ground: Box = FULL_BOX) -> DataFrame:
-    """The voxels around which the mean over `spot` exceeds that over `ground` by `min_excess`, with the excess as `value`.
+    """The voxels whose mean over `spot` exceeds that over `ground` by `min_excess`, with the excess as `value`.
 
     The small mean evens out noise and hot pixels, the large one uneven illumination. Both are taken over
     the voxels that are present, so borders and holes lose nothing.
@@ -72,7 +77,8 @@ def above_ground(image: DataFrame, min_excess: int, spot: Box = SMALL_BOX, groun
 
     def measure(tile: Tile) -> Iterator[Columns]:
         present = tile.values != MISSING
-        near, far = (box_sums(tile.values * present, box) / np.maximum(box_sums(present, box), 1) for box in (spot, ground))
+        brightness = np.where(present, tile.values, 0)
+        near, far = (box_sums(brightness, box) / np.maximum(box_sums(present, box), 1) for box in (spot, ground))
         index = np.nonzero(tile.owns & present & (near - far >= min_excess))
         yield {**tile.locate(index), "value": np.rint(near - far)[index].astype(np.int16)}
 
@@ -92,7 +98,8 @@ def contradicted_distances(distances: DataFrame, rule: LabelRule = STANDARD_LABE
         squared = np.where(tile.values == 0, 0, far).astype(np.int32)
         for axis in range(3):
             steps = along(axis, reach)
-            squared = np.minimum.reduce([found + int(step @ step) for step, found in zip(steps, shifted(squared, steps, far))])
+            further = [found + int(step @ step) for step, found in zip(steps, shifted(squared, steps, far))]
+            squared = np.minimum.reduce(further)
         expected = np.rint(np.sqrt(squared)).astype(np.int16)
         differs = np.digitize(expected, class_limits) != np.digitize(tile.values, class_limits)
         index = np.nonzero(tile.owns & (tile.values != MISSING) & differs)

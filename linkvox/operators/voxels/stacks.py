@@ -34,10 +34,13 @@ def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(differs["nx"] | differs["ny"], "shape_mismatch")
         .otherwise("ok")
     )
-    return inspect_files(files).join(expected, "file_name", "full").select("file_name", status.alias("status"), *EXTENTS)
+    compared = inspect_files(files).join(expected, "file_name", "full")
+    return compared.select("file_name", status.alias("status"), *EXTENTS)
 
 
-def catalog_volumes(files: DataFrame, include: Collection[int] | None = None, exclude: Collection[int] = ()) -> DataFrame:
+def catalog_volumes(
+    files: DataFrame, include: Collection[int] | None = None, exclude: Collection[int] = ()
+) -> DataFrame:
     """Pair the stacks of each volume and tell whether they can be trained on. Works on streams too.
 
     Gives `volume_id`, `image_file`, `dist_file`, the image's extents, `status` and the `problem` of an
@@ -49,7 +52,8 @@ def catalog_volumes(files: DataFrame, include: Collection[int] | None = None, ex
         stacks = stacks.where(F.col("volume_id").isin(list(include)))
     stacks = inspect_files(stacks)
     facts = F.struct(*stacks.drop("volume_id", "kind").columns)
-    pairs = stacks.groupBy("volume_id").agg(*(F.max(F.when(F.col("kind") == kind, facts)).alias(kind) for kind in KINDS))
+    per_kind = [F.max(F.when(F.col("kind") == kind, facts)).alias(kind) for kind in KINDS]
+    pairs = stacks.groupBy("volume_id").agg(*per_kind)
 
     image, dist = F.col("image"), F.col("dist")
     problem = F.coalesce(image["problem"], dist["problem"])
@@ -57,7 +61,7 @@ def catalog_volumes(files: DataFrame, include: Collection[int] | None = None, ex
         F.when(image.isNull(), "no_image")
         .when(dist.isNull(), "no_dist")
         .when(problem.isNotNull(), "unreadable")
-        .when(F.array(*(image[name] for name in EXTENTS)) != F.array(*(dist[name] for name in EXTENTS)), "extent_mismatch")
+        .when(F.greatest(*(image[name] != dist[name] for name in EXTENTS)), "extent_mismatch")
         .otherwise("ok")
     )
     return pairs.select(
@@ -139,6 +143,7 @@ def _read_tiles(bands: Iterator[dict], margin: Triple, shape: Triple) -> Iterato
         for x in range(0, len(layers[0]), shape[0]):
             corner = np.array([x, band["y"], band["z"]])
             origin = np.maximum(corner - margin, 0)
-            values, *overlay = (np.ascontiguousarray(layer[origin[0] : x + shape[0] + margin[0]], np.int32) for layer in layers)
+            columns = slice(origin[0], x + shape[0] + margin[0])
+            values, *overlay = (np.ascontiguousarray(layer[columns], np.int32) for layer in layers)
             owns = owned_mask(values.shape, corner - origin, shape)
             yield Tile(band["volume_id"], origin, values, overlay[0] if overlay else None, owns)

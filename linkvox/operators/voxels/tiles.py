@@ -11,8 +11,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -101,8 +100,9 @@ class VoxelTiles:
 
         copies = self.runs
         for axis, margin, side, length in zip(AXES, self.margin, self.shape, (self.packing.length, 1, 1)):
-            first, last = f"greatest({axis} - {margin}, 0)", f"bigint({axis}) + {length - 1 + margin}"
-            copies = copies.selectExpr("*", f"explode(sequence({first} div {side}, ({last}) div {side})) AS tile_{axis}")
+            first = f"greatest({axis} - {margin}, 0) div {side}"
+            last = f"(bigint({axis}) + {length - 1 + margin}) div {side}"
+            copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
         key = ["volume_id", *(f"tile_{axis}" for axis in AXES)]
         return copies.repartition(task_count(copies.sparkSession), *key).groupBy(key).applyInArrow(per_tile, schema)
 

@@ -89,7 +89,9 @@ def coverage(image: DataFrame, distances: DataFrame) -> DataFrame:
     )
 
 
-def interior_counts(image: DataFrame, distances: DataFrame, boxes: Sequence[Box], rule: LabelRule = STANDARD_LABELS) -> DataFrame:
+def interior_counts(
+    image: DataFrame, distances: DataFrame, boxes: Sequence[Box], rule: LabelRule = STANDARD_LABELS
+) -> DataFrame:
     """Per volume and `box`, the number of `interior` image voxels, in all and by class. All boxes share one pass."""
     voxels = align_voxels(image, distances).where(F.col("brightness").isNotNull())
     fits = {f"fits_{box}": box for box in boxes}

@@ -31,7 +31,8 @@ def box_sums(array: np.ndarray, box: Box) -> np.ndarray:
     for axis, radius in enumerate(box.radius):
         positions = np.arange(array.shape[axis])
         totals = np.insert(np.cumsum(array, axis, dtype=np.int64), 0, 0, axis)
-        array = totals.take(positions + radius + 1, axis, mode="clip") - totals.take(positions - radius, axis, mode="clip")
+        before, through = (totals.take(positions + step, axis, mode="clip") for step in (-radius, radius + 1))
+        array = through - before
     return array
 
 

@@ -24,7 +24,7 @@ def train_on_stacks(files: DataFrame, output_folder: str, box: Box = FULL_BOX) -
 
 
 def segment(image: DataFrame, distances: DataFrame, output_folder: str, box: Box = COMPACT_BOX) -> DataFrame:
-    """Save a `model` trained on all labelled voxels, and write its `predictions` for every voxel with a complete box."""
+    """Save a `model` trained on all labelled voxels, and write its `predictions` for all with a complete box."""
     spark, model_path = image.sparkSession, f"{output_folder}/model"
     tiles = tiles_for(box, image, distances).checkpointed()
     train_classifier(training_records(tiles, box, packed=True), FeatureSet(box)).save(spark, model_path)

@@ -30,8 +30,8 @@ def build_from_stacks(
 
     The table `catalog` reports the status of every wanted volume; bad pairs are skipped.
     """
-    catalog = write_table(catalog_volumes(list_files(spark, input_folder), include, exclude), f"{output_folder}/catalog")
-    records = stack_records(catalog, box, packed, labels, turns)
+    catalog = catalog_volumes(list_files(spark, input_folder), include, exclude)
+    records = stack_records(write_table(catalog, f"{output_folder}/catalog"), box, packed, labels, turns)
     return write_table(records, f"{output_folder}/records", divided_by="volume_id")
 
 
@@ -67,5 +67,6 @@ def export_legacy_text(voxel_lines: DataFrame, output_folder: str, box: Box = SM
     """
     voxels = checkpoint(current_pairs(parse_readings(voxel_lines)))
     image, distances = (voxels.withColumnRenamed(name, "value") for name in ("brightness", "distance"))
-    records = voxel_records(image, distances, box, labels=LEGACY_LABELS).withColumn("coordinate", F.concat_ws(",", *AXES))
-    return write_training_text(records, f"{output_folder}/text", ["coordinate"], within=["volume_id"])
+    records = voxel_records(image, distances, box, labels=LEGACY_LABELS)
+    keyed = records.withColumn("coordinate", F.concat_ws(",", *AXES))
+    return write_training_text(keyed, f"{output_folder}/text", ["coordinate"], within=["volume_id"])

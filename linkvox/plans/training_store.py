@@ -36,17 +36,21 @@ class TrainingStore:
         self.add_volumes(catalog_volumes(list_files(self._log.spark, input_folder)))
 
     def add_volumes(self, catalog: DataFrame, voxels_per_wave: int = VOXELS_PER_WAVE) -> None:
-        """Build the usable pairs of a catalog that are not finished yet. Without any, only a first start is recorded."""
+        """Build the usable pairs of a catalog that are not finished yet.
+
+        A start without any such pair leaves no trace, unless it is the first.
+        """
         pending = catalog.where(F.col("status") == "ok").join(self.volumes(), "volume_id", "left_anti")
-        pending, measured = checkpoint_measuring(pending, voxels=F.sum(F.col("nx").cast("long") * F.col("ny") * F.col("nz")))
+        pending, measured = checkpoint_measuring(pending, voxels=F.expr("coalesce(sum(bigint(nx) * ny * nz), 0)"))
         start = self._log.last_number() // WAVES_PER_START + 1
-        waves = min(math.ceil((measured["voxels"] or 0) / voxels_per_wave), WAVES_PER_START) or int(start == 1)
+        waves = min(math.ceil(measured["voxels"] / voxels_per_wave), WAVES_PER_START) or int(start == 1)
         for wave in range(waves):
             volumes = pending.where(F.pmod(F.xxhash64("volume_id"), F.lit(waves)) == wave)
+            records = stack_records(volumes, self._box, packed=True)
+            ledger = volumes.select("volume_id", F.lit(start).alias("built_in"))
             with self._log.attempt(start * WAVES_PER_START + wave) as name:
-                records = stack_records(volumes, self._box, packed=True)
                 records.write.parquet(self._log.path(name, "records"), partitionBy="volume_id")
-                volumes.select("volume_id", F.lit(start).alias("built_in")).write.parquet(self._log.path(name, "volumes"))
+                ledger.write.parquet(self._log.path(name, "volumes"))
 
     def records(self) -> DataFrame:
         """The voxel key, `label` and packed `features` of the records of all finished volumes."""

@@ -19,7 +19,8 @@ learnt AS (
     GROUP BY own.fold, threshold HAVING sum(rest.foreground) > 0 AND sum(rest.background) > 0
     QUALIFY row_number() OVER (
         PARTITION BY own.fold
-        ORDER BY sum(rest.true_foreground) * sum(rest.background) + sum(rest.true_background) * sum(rest.foreground) DESC,
+        ORDER BY sum(rest.true_foreground) * sum(rest.background)
+                 + sum(rest.true_background) * sum(rest.foreground) DESC,
                  threshold
     ) = 1
 )

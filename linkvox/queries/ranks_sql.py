@@ -30,7 +30,9 @@ FROM ({_EVERY_ITERATION}) GROUP BY round"""
 
 _LISTED_START = """
 SELECT 0, page, 0.85, 1 / count(*) OVER (), coalesce(guess / nullif(sum(guess) OVER (), 0), 1 / count(*) OVER ())
-FROM (SELECT page, coalesce(rank, (SELECT min(rank) FROM last_run)) AS guess FROM nodes LEFT JOIN last_run USING (page))"""
+FROM (
+    SELECT page, coalesce(rank, (SELECT min(rank) FROM last_run)) AS guess FROM nodes LEFT JOIN last_run USING (page)
+)"""
 
 PAGERANK_WARM_START = f"""
 WITH {CRAWL}, {DEGREES}, {LISTED},
@@ -43,7 +45,8 @@ SELECT topic, page, 0.85, list_contains(pages, page)::INT / len(pages) AS telepo
 FROM nodes, (SELECT topic, list(DISTINCT page) AS pages FROM topic_pages JOIN nodes USING (page) GROUP BY topic)
 WHERE topic IS NOT NULL"""
 
-PAGERANK_BY_TOPIC = f"WITH {CRAWL}, {DEGREES}, {ranking(start=_TOPIC_START)} SELECT surfer AS topic, page, rank FROM ranks"
+PAGERANK_BY_TOPIC = f"""
+WITH {CRAWL}, {DEGREES}, {ranking(start=_TOPIC_START)} SELECT surfer AS topic, page, rank FROM ranks"""
 
 _DAMPING_START = """
 SELECT hundredths, page, hundredths / 100, 1 / count(*) OVER (PARTITION BY hundredths) AS teleport, teleport
@@ -56,8 +59,11 @@ FROM ranks QUALIFY position <= 100"""
 
 RANK_CONTRIBUTORS = f"""
 WITH {CRAWL}, {DEGREES}, {ranking()},
-passed AS (SELECT dst, src, rank / out_degree AS contribution FROM ranks JOIN degrees USING (page) JOIN links ON src = page)
-SELECT dst AS page, row_number() OVER (PARTITION BY dst ORDER BY {ten_digits("contribution")} DESC, src DESC) AS position,
+passed AS (
+    SELECT dst, src, rank / out_degree AS contribution FROM ranks JOIN degrees USING (page) JOIN links ON src = page
+)
+SELECT dst AS page,
+       row_number() OVER (PARTITION BY dst ORDER BY {ten_digits("contribution")} DESC, src DESC) AS position,
        src, contribution, contribution / sum(contribution) OVER (PARTITION BY dst) AS share
 FROM passed QUALIFY position <= 3"""
 

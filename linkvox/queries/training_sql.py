@@ -15,7 +15,8 @@ FROM boxes JOIN distances USING (volume_id, x, y, z) WHERE label IS NOT NULL GRO
 
 TRAINING_TEXT_EXPORT = f"""
 WITH {VOXELS}, {records(3, 3, 3)}
-SELECT row_number() OVER (ORDER BY volume_id, x, y, z) AS position, label || ',' || array_to_string(features, ',') AS line
+SELECT row_number() OVER (ORDER BY volume_id, x, y, z) AS position,
+       label || ',' || array_to_string(features, ',') AS line
 FROM records"""
 
 TRAINING_TEXT_LEGACY = f"""

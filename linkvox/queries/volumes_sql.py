@@ -6,7 +6,10 @@ _EXTENTS = "extents AS (SELECT volume_id, max(x) + 1 AS nx, max(y) + 1 AS ny, ma
 
 PACK_VOXEL_PLANES = f"""
 WITH {VOXELS},
-sized AS (SELECT *, max(x) OVER volume + 1 AS nx, max(y) OVER volume + 1 AS ny FROM image WINDOW volume AS (PARTITION BY volume_id)),
+sized AS (
+    SELECT *, max(x) OVER volume + 1 AS nx, max(y) OVER volume + 1 AS ny
+    FROM image WINDOW volume AS (PARTITION BY volume_id)
+),
 planes AS (SELECT volume_id, z, nx, ny, map(list(y * nx + x), list(value)) AS present FROM sized GROUP BY ALL)
 SELECT volume_id, z, nx, ny, z::BIGINT * nx * ny AS first_offset,
        unhex(array_to_string([printf('%02x', coalesce(present[place], 0)) FOR place IN range(nx * ny)], '')) AS pixels,
@@ -105,7 +108,8 @@ near_marks AS (
 )
 SELECT volume_id, x, y, z, value,
        CASE WHEN value <= 1 THEN 'foreground' WHEN value <= 3 THEN 'unknown' ELSE 'background' END AS stored_class,
-       CASE WHEN squared <= 2 THEN 'foreground' WHEN squared <= 12 THEN 'unknown' ELSE 'background' END AS expected_class
+       CASE WHEN squared <= 2 THEN 'foreground' WHEN squared <= 12 THEN 'unknown'
+            ELSE 'background' END AS expected_class
 FROM distances LEFT JOIN near_marks USING (volume_id, x, y, z) WHERE stored_class <> expected_class"""
 
 CLASS_MEAN_NEIGHBORHOOD = f"""

@@ -8,7 +8,13 @@ from linkvox.functions.voxels import AXES, EXTENTS, VOXEL_KEY, storage_coordinat
 from linkvox.operators.ordering import with_position
 from linkvox.operators.skew import lookup
 from linkvox.operators.voxels import volumes
-from linkvox.operators.voxels.neighborhoods import attach_labels, neighborhoods, rotate_records, tiles_for, voxel_records
+from linkvox.operators.voxels.neighborhoods import (
+    attach_labels,
+    neighborhoods,
+    rotate_records,
+    tiles_for,
+    voxel_records,
+)
 from linkvox.operators.voxels.stacks import catalog_volumes
 from linkvox.plans.scans import load_stacks
 from linkvox.plans.training import build_from_stacks

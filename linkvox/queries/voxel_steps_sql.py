@@ -24,6 +24,7 @@ SELECT volume_id, x, y, z, label, unnest([0, 90, 180, 270]) AS rotation,
        ]) AS features
 FROM boxes JOIN distances USING (volume_id, x, y, z) WHERE label IS NOT NULL GROUP BY volume_id, x, y, z, label"""
 
-SORT_TRAINING_RECORDS = f"SELECT *, row_number() OVER (ORDER BY volume_id, x, y, z) AS position FROM ({JOIN_LABELS_FEATURES})"
+SORT_TRAINING_RECORDS = f"""
+SELECT *, row_number() OVER (ORDER BY volume_id, x, y, z) AS position FROM ({JOIN_LABELS_FEATURES})"""
 
 WRITE_TRAINING_SET = f"SELECT label, features FROM ({JOIN_LABELS_FEATURES})"

@@ -23,7 +23,7 @@ def read_listing(spark: SparkSession, folder: str) -> DataFrame:
 def read_listing_archive(spark: SparkSession, folder: str) -> DataFrame:
     """`(run_date, page, rank)` from the files at any depth below the `run_date=...` folders of an archive."""
     run_date = F.regexp_extract("_metadata.file_path", r".*/run_date=([0-9-]+)/", 1).try_cast("date")
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(run_date.alias("run_date"), F.col("value").alias("line"))
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(run_date, "value").toDF("run_date", "line")
     return parse_listing_lines(lines).where(F.col("run_date").isNotNull())
 
 

@@ -25,7 +25,9 @@ READ_WHOLE_BYTES = 1 << 20
 _FILES = "file_name string, path string"
 _FILES_ARROW = pa.schema({"file_name": pa.string(), "path": pa.string()})
 _HEADER = "struct<size long, nx int, ny int, nz int, problem string>"
-_HEADER_ARROW = pa.struct({"size": pa.int64(), "nx": pa.int32(), "ny": pa.int32(), "nz": pa.int32(), "problem": pa.string()})
+_HEADER_ARROW = pa.struct(
+    {"size": pa.int64(), "nx": pa.int32(), "ny": pa.int32(), "nz": pa.int32(), "problem": pa.string()}
+)
 
 
 class FileAccess:

@@ -15,7 +15,8 @@ def write_training_text(records: DataFrame, folder: str, order: Order, within: S
     Every slice of the order is written by a task of its own, and the files of a folder follow each other
     by name. Returns the records with their `line` and their `position` in the folder.
     """
-    sliced = sort_into_slices(records, [*within, *order]).withColumn("line", training_line(F.col("label"), F.col("features")))
+    line = training_line(F.col("label"), F.col("features"))
+    sliced = sort_into_slices(records, [*within, *order]).withColumn("line", line)
     sliced.sortWithinPartitions(*within, "_slot").select(*within, "line").write.partitionBy(*within).text(folder)
     return number_slices(sliced, within)
 

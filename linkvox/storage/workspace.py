@@ -73,5 +73,6 @@ def write_table(frame: DataFrame, path: str, divided_by: str | None = None) -> D
 
 def read_divided(spark: SparkSession, schema: StructType, root: str, paths: Sequence[str]) -> DataFrame:
     """Read `paths` of a Parquet table with many folders, without spending a task on listing each of them."""
-    lister = sibling_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+    tasks = str(task_count(spark))
+    lister = sibling_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
     return in_session(spark, lister.read.schema(schema).option("basePath", root).parquet(*paths)).select(schema.names)

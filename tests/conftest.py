@@ -13,7 +13,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01,awkward,empty",
-        help="table sets on which all queries are checked: folders in TEST_DATA_DIR, or the built sets awkward and empty",
+        help="where all queries are checked: on folders in TEST_DATA_DIR, or on the built tables awkward and empty",
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from linkvox.sources.tables import SCHEMAS
 from tests.support.tiffs import write_tiff
 
-# U+FF5E sorts after U+1D538 in UTF-16, but before it by code point.
-ODD_NAMES = ["", " ", "a", "A", "a ", "007", "x, y", "(p)", "é", "é", "～", "\U0001d538", "l s"]
+# The fullwidth tilde sorts after U+1D538 in UTF-16, but before it by code point.
+ODD_NAMES = ["", " ", "a", "A", "a ", "007", "x, y", "(p)", "\xe9", "e\N{COMBINING ACUTE ACCENT}"]
+ODD_NAMES += ["\N{FULLWIDTH TILDE}", "\U0001d538", "l\N{LINE SEPARATOR}s"]
 
 
 def arrow_table(ddl: str, rows) -> pa.Table:
@@ -51,27 +52,31 @@ def tangled_links(seed: int = 0, pages: int = 60, chain: int = 40) -> list[tuple
 
 def voxel_rows(volume_id: int, volume: np.ndarray, origin=(0, 0, 0)) -> list[tuple]:
     """The rows of an array, leaving out negative values."""
-    return [(volume_id, *map(int, np.add(place, origin)), int(volume[tuple(place)])) for place in np.argwhere(volume >= 0)]
+    places = (np.argwhere(volume >= 0) + origin).tolist()
+    return [(volume_id, *place, int(value)) for place, value in zip(places, volume[volume >= 0])]
 
 
 def noisy_pair(seed: int, shape: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
     """An image with sparse bright voxels over the whole byte range, and distances that have nothing to do with it."""
     generator = np.random.default_rng(seed)
-    image = np.where(generator.random(shape) < 0.12, generator.integers(60, 256, shape), generator.integers(0, 60, shape))
+    is_bright = generator.random(shape) < 0.12
+    image = np.where(is_bright, generator.integers(60, 256, shape), generator.integers(0, 60, shape))
     return image, generator.choice([0, 1, 2, 3, 4, 200], shape, p=[0.01, 0.07, 0.1, 0.1, 0.36, 0.36])
 
 
 def awkward_rows() -> dict[str, list[tuple]]:
     links = tangled_links()
     seen = [None, at(1), at(1, 86_399.999), at(2), at(28, 50_000)]
+    adjacency = [None, "", "x", ":a", "a:", "a:b, b, a", "a:b, b, a", "b:, c:d,  e, ", "e:a,b"]
+    topics = [("t", "p1"), ("t", "p1"), ("t", "lost"), ("", "r3"), ("u", "nowhere"), (None, "p2"), ("v", None)]
     image, distances = _voxels()
     return {
         "dump_lines": [(number, f"f{number % 2}.bz2", line) for number, line in enumerate(_dump())],
         "dump_updates": _updates(),
-        "adjacency_lines": list(enumerate([None, "", "x", ":a", "a:", "a:b, b, a", "a:b, b, a", "b:, c:d,  e, ", "e:a,b"])),
+        "adjacency_lines": list(enumerate(adjacency)),
         "page_links": [(*link, seen[number % len(seen)]) for number, link in enumerate(links)],
         "rank_lines": _listings(),
-        "topic_pages": [("t", "p1"), ("t", "p1"), ("t", "lost"), ("", "r3"), ("u", "nowhere"), (None, "p2"), ("v", None)],
+        "topic_pages": topics,
         "pages": [
             (1, None, None),
             (2, "u", "<A\nclass=x HREF = '/a%20b+c'><a href=\"/\"><a data-href=\"/no\"><!-- <a href=\"/%+1\"> --><br>"),
@@ -94,7 +99,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
 
 def _dump() -> list[str | None]:
-    escapes = ["Km%C2%B2", "A+B", "C%2B%2B", "100%_a+b", "%+1", "AC%2FDC", "AT&amp;T", "X%3AY", "User%7EB", "%FF", "a%0Ab"]
+    escapes = "Km%C2%B2 A+B C%2B%2B 100%_a+b %+1 AC%2FDC AT&amp;T X%3AY User%7EB %FF a%0Ab".split()
     nested = '<div id="bodyContent"><A href="./In.html"/></div><a HREF="./No.html"/><![CDATA[<a href="./No.html"/>]]>'
     return [
         *(None, "", "no colon", ":<a/>", "Empty:", "Bare:<a/>", page_line("Talk~A", "B")),
@@ -107,7 +112,7 @@ def _dump() -> list[str | None]:
         page_line("Vain", "Vain"),
         page_line("Broken", "A", extra="<br>"),
         page_line("A+B ", "A"),
-        '\U0001d538:<?xml version="1.0" encoding="UTF-16"?><x:y><DIV id="BODYCONTENT"><a href="./\té.html"/></DIV></x:y>',
+        '\U0001d538:<?xml version="1.0" encoding="UTF-16"?><DIV id="BODYCONTENT"><x:y/><a href="./\té.html"/></DIV>',
     ]
 
 
@@ -152,7 +157,7 @@ def _stack_files() -> list[tuple]:
         "2_dist.tiff": write_tiff(long_in_y[1], ">", rows_per_strip=16, gap=1),
         "999999999999999999_image.tiff": write_tiff(deep[0]),
         "999999999999999999_dist.tiff": write_tiff(deep[1]),
-        **dict.fromkeys(["3_image.tiff", "3_dist.tiff", "4_image.tiff", "5_image.tiff", "7_dist.tiff", "8_image.tiff"], whole),
+        **{f"{name}.tiff": whole for name in ["3_image", "3_dist", "4_image", "5_image", "7_dist", "8_image"]},
         "4_dist.tiff": write_tiff(small[1][:3]),
         "5_dist.tiff": None,
         "6_image.tiff": whole[:-1],
@@ -167,13 +172,14 @@ def _stack_files() -> list[tuple]:
 def _voxels() -> tuple[list[tuple], list[tuple]]:
     """Volume 1 straddles a corner of eight tiles and has holes; 3 is flat, 4 tiny, and 5 to 7 are one-sided."""
     image, distances = [], []
-    for volume_id, shape, origin in [(1, (26, 25, 10), (51, 52, 11)), (-1, (22, 21, 8), (0, 0, 0)), (4, (2, 1, 1), (0, 0, 3))]:
+    volumes = [(1, (26, 25, 10), (51, 52, 11)), (-1, (22, 21, 8), (0, 0, 0)), (4, (2, 1, 1), (0, 0, 3))]
+    for volume_id, shape, origin in volumes:
         brightness, distance = noisy_pair(volume_id + 9, shape)
         brightness[0, 0, 0] = distance[1, 0, :] = -1
         image += voxel_rows(volume_id, brightness, origin)
         distances += voxel_rows(volume_id, distance, origin)
     image += voxel_rows(3, np.full((21, 21, 7), 100)) + [(1, 51, 52, 11, None), (1, 90, 0, 0, None), (5, 0, 0, 0, 255)]
-    distances += voxel_rows(3, noisy_pair(3, (21, 21, 4))[1]) + [(6, 1, 1, 1, 0), (7, 0, 0, 0, None), (7, 0, 0, 0, None)]
+    distances += voxel_rows(3, noisy_pair(3, (21, 21, 4))[1]) + [(6, 1, 1, 1, 0)] + [(7, 0, 0, 0, None)] * 2
     return image + image[::7], distances + distances[::5]
 
 
@@ -181,7 +187,7 @@ def _voxel_lines() -> list[tuple]:
     rows = []
     for volume_id, origin in [(1, (0, 0, 0)), (2, (999_999_988, 62, 14))]:
         for kind, volume in zip(("image", "dist"), noisy_pair(volume_id, (12, 4, 4))):
-            rows += [(volume_id, kind, at(10), f"{x},{y},{z}:{value}") for _, x, y, z, value in voxel_rows(0, volume, origin)]
+            rows += [(volume_id, kind, at(10), "{1},{2},{3}:{4}".format(*row)) for row in voxel_rows(0, volume, origin)]
     garbled = [None, "", "1,1,1:256", "1,1,1:-1", "1, 1,1:1", "1,1:1", "1,1,1:1:1", "1234567890,1,1:1", "١,1,1:1"]
     return [
         *rows,

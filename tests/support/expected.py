@@ -7,6 +7,7 @@ from datetime import timezone
 import numpy as np
 
 from tests.support import plain_links, plain_voxels
+from tests.support.built_tables import at
 from tests.support.tables import Tables
 
 
@@ -59,7 +60,8 @@ def dangling_pages(tables: Tables):
     inlinks = Counter(target for _, target in _links(tables.dump_pages))
     for page, targets, _ in build_link_graph(tables):
         if not targets:
-            yield page, "no_links" if page in tables.dump_pages else "malformed" if page in malformed else "absent", inlinks[page]
+            reason = "no_links" if page in tables.dump_pages else "malformed" if page in malformed else "absent"
+            yield page, reason, inlinks[page]
 
 
 def merge_dump_updates(tables: Tables):
@@ -103,7 +105,7 @@ def stream_update_health(tables: Tables):
         counts = days[update["edited_at"].astimezone(timezone.utc).date()]
         counts["rejected" if not update["usable"] else "deletions" if update["deleted"] else "edits"] += 1
         counts["late"] += (update["received_at"] - update["edited_at"]).total_seconds() > 3600
-    return [(day, *(counts[name] for name in ("edits", "deletions", "rejected", "late"))) for day, counts in days.items()]
+    return [(day, of["edits"], of["deletions"], of["rejected"], of["late"]) for day, of in days.items()]
 
 
 def scan_page_dump(tables: Tables):
@@ -131,7 +133,8 @@ def link_target_name(tables: Tables):
 
 
 def link_graph(tables: Tables):
-    bare = {(page, None) for _, page, _, hrefs in tables.dump if hrefs is not None and not plain_links.outlinks(page, hrefs)}
+    accepted = [(page, hrefs) for _, page, status, hrefs in tables.dump if status == "accepted"]
+    bare = {(page, None) for page, hrefs in accepted if not plain_links.outlinks(page, hrefs)}
     return _links(tables.dump_pages) | bare
 
 
@@ -141,10 +144,11 @@ def training_set_from_stacks(tables: Tables):
 
 
 def training_set_resume(tables: Tables):
-    late = {name for (name,) in tables.rows("SELECT file_name FROM stack_files WHERE modified_at >= '2024-03-15 00:00:00+00'")}
+    late = {name for name, modified_at, _ in tables.rows("FROM stack_files") if modified_at >= at(15)}
     for volume_id, records in tables.stack_records.items():
         built_in = 2 if {f"{volume_id}_image.tiff", f"{volume_id}_dist.tiff"} & late else 1
-        yield volume_id, built_in, len(records), sum(record[3] for record in records), sum(record[4] for record in records)
+        foreground, checksum_total = (sum(record[field] for record in records) for field in (3, 4))
+        yield volume_id, built_in, len(records), foreground, checksum_total
 
 
 def stream_training_set(tables: Tables):
@@ -180,17 +184,23 @@ def validate_stacks(tables: Tables):
         expected[name].append(extents)
     for name in tables.files.keys() | expected.keys():
         volume = tables.files.get(name)
-        if volume is None:
-            yield name, "empty" if name in empty else "unsupported" if name in tables.files else "missing", None, None, None
-        else:
-            wrong = {axis for extents in expected[name] for axis in range(3) if extents[axis] not in (None, volume.shape[axis])}
-            status = "depth_mismatch" if 2 in wrong else "shape_mismatch" if wrong else "ok" if expected[name] else "unlisted"
-            yield name, status, *volume.shape
+        found = (None,) * 3 if volume is None else volume.shape
+        wrong = {axis for listed in expected[name] for axis in range(3) if listed[axis] not in (None, found[axis])}
+        faults = {
+            "missing": name not in tables.files,
+            "empty": name in empty,
+            "unsupported": volume is None,
+            "unlisted": not expected[name],
+            "depth_mismatch": 2 in wrong,
+            "shape_mismatch": wrong,
+        }
+        yield name, next((status for status, applies in faults.items() if applies), "ok"), *found
 
 
 def stack_catalog(tables: Tables):
     for volume_id in {volume_id for volume_id, _ in tables.stacks}:
-        names = [f"{volume_id}_{kind}.tiff" if (volume_id, kind) in tables.stacks else None for kind in ("image", "dist")]
+        names = [f"{volume_id}_{kind}.tiff" for kind in ("image", "dist")]
+        names = [name if name in tables.files else None for name in names]
         image, dist = (tables.stacks.get((volume_id, kind)) for kind in ("image", "dist"))
         faults = {
             "no_image": not names[0],

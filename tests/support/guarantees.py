@@ -1,13 +1,14 @@
 """What must hold for the queries without one right answer. Each function is named after its query."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pytest import approx
 
 from linkvox.queries.common_sql import LISTED
-from tests.support import plain_links, plain_voxels
+from tests.support import plain_links
 from tests.support.tables import Tables
 
 
@@ -28,7 +29,7 @@ def top_pages_approx(rows: list[tuple], tables: Tables):
 
 def rank_quantiles_approx(rows: list[tuple], tables: Tables):
     runs = dict(tables.rows(f"WITH {LISTED} SELECT run_date, list(rank ORDER BY rank) FROM listed GROUP BY ALL"))
-    assert sorted(row[:2] for row in rows) == [(run, per_mille) for run in sorted(runs) for per_mille in (500, 900, 990, 999)]
+    assert sorted(row[:2] for row in rows) == sorted(product(runs, (500, 900, 990, 999)))
     for run, per_mille, pages, rank in rows:
         places = np.flatnonzero(np.array(runs[run]) == rank) + 1
         assert pages == len(runs[run]) and np.abs(places - pages * per_mille / 1000).min() <= 0.0005 * pages + 1
@@ -64,7 +65,7 @@ def link_communities(rows: list[tuple], tables: Tables):
     ranks, members = plain_links.pagerank(crawl.nodes, crawl.links), defaultdict(dict)
     for page, community, *_ in rows:
         members[community][page] = ranks[page]
-    facts = {name: (plain_links.top(group, 1)[0][1], len(group), sum(group.values())) for name, group in members.items()}
+    facts = {name: (plain_links.top(its, 1)[0][1], len(its), sum(its.values())) for name, its in members.items()}
     assert all(row[1:4] == approx(facts[row[1]]) for row in rows)
     if crawl.links:
         community = {page: name for page, name, *_ in rows}
@@ -89,8 +90,10 @@ def trace_axon_centerlines(rows: list[tuple], tables: Tables):
     if _shows_axons(tables):
         nearest = [(row[0], *map(round, row[4:7])) for row in rows]
         assert np.mean([tables.distances[key] <= 2 for key in nearest if key in tables.distances]) > 0.85
-        covered = {(key[0], *np.add(key[1:], np.add(one, two)).tolist()) for key in nearest for one in plain_voxels.AROUND for two in plain_voxels.AROUND}
-        assert np.mean([key in covered for key, value in tables.distances.items() if value == 0 and key in tables.image]) > 0.75
+        within_two = [(0, *offset) for offset in product(range(-2, 3), repeat=3)]
+        covered = {tuple(near) for key in nearest for near in np.add(key, within_two).tolist()}
+        marks = [key for key, value in tables.distances.items() if value == 0 and key in tables.image]
+        assert np.mean([key in covered for key in marks]) > 0.75
 
 
 def foreground_classifier(rows: list[tuple], tables: Tables):
@@ -110,7 +113,8 @@ def segment_volumes(rows: list[tuple], tables: Tables):
     _assert_decided_by_vector(rows, tables)
     if _shows_axons(tables) and _has_each(500, tables.labels.values()):
         assert _balanced_accuracy(rows) >= 0.85
-        dark, bright = ([tables.image[row[:4]] for row in rows if row[4] is None and row[6] == found] for found in (0, 1))
+        unlabelled = [row for row in rows if row[4] is None]
+        dark, bright = ([tables.image[row[:4]] for row in unlabelled if row[6] == found] for found in (0, 1))
         assert np.mean(bright) > np.mean(dark)
 
 
@@ -141,7 +145,8 @@ def neighborhood_components(rows: list[tuple], tables: Tables):
         covariance = np.cov(np.array(list(tables.vectors.values())).T)
         _, counts, variances, shares, loadings = map(np.array, zip(*sorted(rows)))
         assert set(counts) == {len(tables.vectors)}
-        assert variances == approx(np.linalg.eigvalsh(covariance)[:-9:-1]) and shares == approx(variances / covariance.trace())
+        assert variances == approx(np.linalg.eigvalsh(covariance)[:-9:-1])
+        assert shares == approx(variances / covariance.trace())
         assert loadings @ loadings.T == approx(np.eye(8), abs=1e-9)
         assert covariance @ loadings.T == approx(loadings.T * variances, abs=1e-6)
 
@@ -152,7 +157,8 @@ def neighborhood_clusters(rows: list[tuple], tables: Tables):
     if len(rows) >= 1000:
         vectors, clusters = np.array([tables.vectors[row[:4]] for row in rows]), np.array([row[5] for row in rows])
         assert set(clusters) == set(range(8))
-        distances = np.array([((vectors - vectors[clusters == each].mean(axis=0)) ** 2).sum(axis=1) for each in range(8)])
+        means = [vectors[clusters == cluster].mean(axis=0) for cluster in range(8)]
+        distances = np.array([((vectors - mean) ** 2).sum(axis=1) for mean in means])
         assert np.mean(distances.argmin(axis=0) == clusters) >= 0.9
         assert distances[clusters, np.arange(len(rows))].sum() <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 

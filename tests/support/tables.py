@@ -44,7 +44,8 @@ class Tables:
     @cached_property
     def updates(self) -> list[dict]:
         """The distinct updates that have an edit time, oldest first, with `page`, `links` and `usable`."""
-        updates = self.arrow("SELECT DISTINCT * FROM dump_updates WHERE edited_at IS NOT NULL ORDER BY edited_at, update_id")
+        timed = "SELECT DISTINCT * FROM dump_updates WHERE edited_at IS NOT NULL"
+        updates = self.arrow(f"{timed} ORDER BY edited_at, update_id")
         parsed = []
         for update in updates.to_pylist():
             page, status, hrefs = plain_links.parse_line(update["line"])
@@ -85,15 +86,18 @@ class Tables:
 
     @cached_property
     def pairs(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        stacks = self.readable_stacks
-        both = {id_: (stacks[id_, "image"], stacks[id_, "dist"]) for id_, _ in stacks if {(id_, "image"), (id_, "dist")} <= stacks.keys()}
-        return {volume_id: pair for volume_id, pair in both.items() if pair[0].shape == pair[1].shape}
+        pairs = {}
+        for (volume_id, kind), image in self.readable_stacks.items():
+            distance = self.stacks.get((volume_id, "dist"))
+            if kind == "image" and distance is not None and distance.shape == image.shape:
+                pairs[volume_id] = image, distance
+        return pairs
 
     @cached_property
     def stack_records(self) -> dict[int, list[tuple]]:
         """Per usable volume, `(x, y, z, label, checksum)` of its 21x21x7 records."""
         return {
-            volume_id: [(*head, plain_voxels.checksum(vector)) for *head, vector in plain_voxels.records(*pair, (21, 21, 7))]
+            volume_id: [(*row[:4], plain_voxels.checksum(row[4])) for row in plain_voxels.records(*pair, (21, 21, 7))]
             for volume_id, pair in self.pairs.items()
         }
 

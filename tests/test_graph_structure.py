@@ -29,7 +29,8 @@ def test_roots_are_the_smallest_connected_items(edges):
 
 def test_components_over_several_levels_of_contraction(frame, as_if_huge):
     ids = random.Random(1).sample(range(10**6), 400)
-    edges = [*zip(ids[:199], ids[1:200]), *((max(ids[200:]), other) for other in ids[200:350]), *zip(ids[350::2], ids[351::2])]
+    chain, star = zip(ids[:199], ids[1:200]), [(max(ids[200:]), other) for other in ids[200:350]]
+    edges = [*chain, *star, *zip(ids[350::2], ids[351::2])]
     components = connected_components(frame("src long, dst long", edges).repartition(6), edges_per_task=40)
     assert_same_rows(components, [row[:2] for row in Graph(edges).islands()])
 
@@ -58,14 +59,15 @@ def test_related_pages_are_exact_with_more_huge_lists_than_mask_bits(frame, as_i
     monkeypatch.setattr(cocitation, "HUGE_LIST_LINKS", 3)
     monkeypatch.setattr(cocitation, "BLOCK_MEMBERS", 3)
     pick = random.Random(2)
-    links = [(f"list{number}", f"p{page}") for number in range(90) for page in pick.sample(range(80), pick.randint(2, 12))]
+    lists = [pick.sample(range(80), pick.randint(2, 12)) for _ in range(90)]
+    links = [(f"list{number}", f"p{page}") for number, pages in enumerate(lists) for page in pages]
     links += [(twin, f"p{page}") for twin in ("all", "copy") for page in range(60, 110)]
     assert_same_rows(cocitation.cocited_pages(index_graph(frame("page_links", links))), Graph(links).related())
 
 
 def test_planted_communities_are_found(frame):
     pick = random.Random(3)
-    links = [(f"{topic}{page}", f"{topic}{pick.randrange(25)}") for topic in "abcd" for page in range(25) for _ in range(8)]
+    links = [(f"{topic}{link // 8}", f"{topic}{pick.randrange(25)}") for topic in "abcd" for link in range(25 * 8)]
     links += [(f"{pick.choice('ab')}{page}", f"{pick.choice('cd')}{page}") for page in range(25)]
     graph = index_graph(frame("page_links", links))
     found = {(page[0], community) for _, page, community in rows_of(graph.named(find_communities(graph)))}

@@ -18,7 +18,8 @@ def test_each_run_gets_one_ordered_file(spark, frame, many_tasks, tmp_path):
     write_listing_archive(frame("rank_lines", [(run, line) for line in lines for run in runs]), f"{tmp_path}/archive")
     publish_top_pages(spark, f"{tmp_path}/archive", str(tmp_path), count=4)
     for run in runs:
-        assert text_parts(tmp_path / "top_pages" / f"run_date={run}") == [["(0.5,b)", "(0.5,a)", "(0.25,d)", "(9.0E-4,c)"]]
+        (published,) = text_parts(tmp_path / "top_pages" / f"run_date={run}")
+        assert published == ["(0.5,b)", "(0.5,a)", "(0.25,d)", "(9.0E-4,c)"]
 
 
 def test_adjacency_files_hold_one_line_per_page(frame, tmp_path):

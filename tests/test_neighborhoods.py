@@ -60,8 +60,8 @@ def test_tile_seams_leave_no_trace(voxels, shape):
 def test_coordinates_may_reach_the_largest_integer(voxels):
     origin = np.subtract(2**31, RAMP.shape)
     found = neighborhoods(tile_voxels(voxels(RAMP, origin), (1, 1, 1)), SMALL_BOX)
-    expected = [(1, *(origin + centre).tolist(), vector.tolist()) for centre, vector in plain_voxels.boxes(RAMP, (3, 3, 3))]
-    assert_same_rows(found, expected)
+    expected = plain_voxels.boxes(RAMP, (3, 3, 3))
+    assert_same_rows(found, [(1, *(origin + centre).tolist(), vector.tolist()) for centre, vector in expected])
 
 
 def test_vectors_are_never_shuffled(voxels):

@@ -14,7 +14,8 @@ from tests.support.compare import assert_same_rows, plan_of, rows_of
 def skewed(frame):
     """Rows of which one key holds three quarters."""
     pick = random.Random(0)
-    return frame("key int, value double", [(pick.choice([7, 7, 7, pick.randrange(20)]), pick.random()) for _ in range(600)])
+    rows = [(pick.choice([7, 7, 7, pick.randrange(20)]), pick.random()) for _ in range(600)]
+    return frame("key int, value double", rows)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

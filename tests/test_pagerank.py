@@ -41,7 +41,7 @@ def test_six_pages_and_the_tie_at_the_cut(frame):
 
 
 def test_noise_beyond_ten_digits_decides_no_tie(frame):
-    ranks = [("a", 0.1 + 0.2), ("b", 0.3), ("c", 1.00000000001e-3), ("d", 0.99999999999e-3), ("e", 0.0), ("A", 0.3000000001)]
+    ranks = zip("abcdeA", [0.1 + 0.2, 0.3, 1.00000000001e-3, 0.99999999999e-3, 0.0, 0.3000000001])
     assert [page for _, page, _ in rows_of(top_pages(frame("page string, rank double", ranks)))] == list("Abadce")
 
 

@@ -22,7 +22,7 @@ TARGETS = {
     "../a/%2541.html": "%41",
     "../a/100%_a+b.html": "100%_a+b",
     "../a/%-0+.html": "%-0+",
-    "../a/%FF.html": "�",
+    "../a/%FF.html": "\N{REPLACEMENT CHARACTER}",
     "../a/AC%2FDC.html": "DC",
     "../a/AT&amp;T.html": "AT&amp;T",
     "../~/B.html": "B",
@@ -41,7 +41,9 @@ LINKS = {
     '<span id="bodyContent"><a href="./B.html"/></span>': [],
     '<div id="bodyContent"><a HREF="./B.html"/><a name="x"/><!-- <a href="./C.html"/> --></div>': [],
     '<p><div id="bodyContent"><div/><div></div><a href="./B.html"/></div><a href="./C.html"/></p>': ["B"],
-    '<p><div id="bodyContent"><a href="./B.html"/></div><div id="bodyContent"><a href="./C.html"/></div></p>': ["B", "C"],
+    '<p><div id="bodyContent"/><a href="./B.html"/><div id="bodyContent"><a href="./C.html"/></div></p>': ["C"],
+    '<p><div id="bodyContent"><a href="./B.html"/></div>'
+    '<div id="bodyContent"><a href="./C.html"/></div></p>': ["B", "C"],
     '<!DOCTYPE p SYSTEM "http://dtd.invalid/p.dtd"><p>&nbsp; & </p>': [],
     '<div id="bodyContent"><a href="./B.html"/><br></div>': None,
     "<p/><p/>": None,

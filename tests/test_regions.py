@@ -28,7 +28,8 @@ def test_regions_are_joined_across_tiles(frame, maze, split_by_value):
     for *key, _, region in rows_of(label_regions(frame("image_voxels", maze * 2), split_by_value, shape=(4, 3, 2))):
         found[region].append(tuple(key))
     kinds = [{0}, {1}] if split_by_value else [{0, 1}]
-    expected = [region for values in kinds for region in plain_voxels.regions({row[:4] for row in maze if row[4] in values}).values()]
+    key_sets = [{row[:4] for row in maze if row[4] in values} for values in kinds]
+    expected = [region for keys in key_sets for region in plain_voxels.regions(keys).values()]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 

@@ -1,3 +1,4 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -20,7 +21,8 @@ VERSIONS = "key int, version int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return MergedTable(CommitLog(spark, str(tmp_path)), VERSIONS, lambda rows: latest_per_key(rows, ["key"], ["version"]))
+    latest = partial(latest_per_key, keys=["key"], precedence=["version"])
+    return MergedTable(CommitLog(spark, str(tmp_path)), VERSIONS, latest)
 
 
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
@@ -98,10 +100,15 @@ def test_late_and_repeated_edits_change_nothing(spark, frame, tmp_path):
 
 def test_merging_voxel_text_again_doubles_neither_voxels_nor_quarantine(spark, frame, tmp_path):
     # The garbled lines are made up for the test.
-    reasons = {("mask", "1,2,3:4"): "unknown_kind", ("dist", None): "no_line", ("dist", "1,2,3:256"): "value_out_of_range", ("dist", "1,2:3"): "malformed"}
-    lines = frame("voxel_lines", [(1, kind, at(1), line) for kind, line in [*reasons, ("dist", "1,2,3:4")]])
+    invalid = [
+        ("mask", "1,2,3:4", "unknown_kind"),
+        ("dist", None, "no_line"),
+        ("dist", "1,2,3:256", "value_out_of_range"),
+        ("dist", "1,2:3", "malformed"),
+    ]
+    lines = frame("voxel_lines", [(1, kind, at(1), line) for kind, line, *_ in [*invalid, ("dist", "1,2,3:4")]])
     store = VoxelStore(spark, str(tmp_path))
     store.merge_lines(lines)
     store.merge_lines(lines)
     assert rows_of(store.voxels()) == [(1, "dist", 1, 2, 3, 4)]
-    assert_same_rows(store.quarantine().select("kind", "line", "reason"), [(*row, reason) for row, reason in reasons.items()])
+    assert_same_rows(store.quarantine().select("kind", "line", "reason"), invalid)

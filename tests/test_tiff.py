@@ -21,7 +21,12 @@ def decode(content: bytes, first_row: int = 0) -> np.ndarray:
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.uint8, array_shapes(min_dims=3, max_dims=3)), st.sampled_from("<>"), st.integers(1, 300), st.integers(0, 3))
+@given(
+    volume=arrays(np.uint8, array_shapes(min_dims=3, max_dims=3)),
+    order=st.sampled_from("<>"),
+    rows_per_strip=st.integers(1, 300),
+    gap=st.integers(0, 3),
+)
 def test_every_layout_reads_back(volume, order, rows_per_strip, gap):
     content = write_tiff(volume, order, rows_per_strip, gap)
     for first_row in range(volume.shape[1]):

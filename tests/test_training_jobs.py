@@ -43,7 +43,8 @@ def test_chosen_volumes_are_built_and_bad_pairs_reported(spark, tmp_path):
     records = build_from_stacks(spark, inbox, str(tmp_path), SMALL_BOX, include=[1, 2, 4, 9], exclude=[2])
     assert_same_rows(unpacked(records), records_of(1))
     assert [folder.name for folder in (tmp_path / "records").glob("volume_id=*")] == ["volume_id=1"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/catalog").select("volume_id", "status"), [(1, "ok"), (4, "unreadable")])
+    catalog = spark.read.parquet(f"{tmp_path}/catalog")
+    assert_same_rows(catalog.select("volume_id", "status"), [(1, "ok"), (4, "unreadable")])
 
 
 def test_tasks_read_their_own_bands_of_a_large_stack(spark, tmp_path, monkeypatch):
@@ -75,7 +76,8 @@ def test_a_stopped_build_keeps_its_finished_waves_and_doubles_nothing(spark, tmp
 
 
 def test_text_files_hold_the_lines_in_coordinate_order(frame, many_tasks, tmp_path):
-    image, distances = (frame("image_voxels", voxel_rows(2, PAIRS[2][side]) + voxel_rows(1, PAIRS[1][side])) for side in (0, 1))
+    sides = [voxel_rows(2, PAIRS[2][side]) + voxel_rows(1, PAIRS[1][side]) for side in (0, 1)]
+    image, distances = (frame("image_voxels", rows) for rows in sides)
     exported = export_text(voxel_records(image, distances, SMALL_BOX), str(tmp_path))
     lines = [",".join(map(str, [label, *vector])) for *_, label, vector in records_of(1, 2)]
     parts = text_parts(tmp_path / "text")
@@ -91,6 +93,7 @@ def test_legacy_text_has_a_folder_per_volume_in_text_order(frame, many_tasks, tm
     ]
     exported = export_legacy_text(frame("voxel_lines", rows), str(tmp_path))
     for volume_id in (1, 2):
-        records = sorted(rows_of(exported.where(F.col("volume_id") == volume_id).select("position", "coordinate", "line")))
+        of_volume = exported.where(F.col("volume_id") == volume_id)
+        records = sorted(rows_of(of_volume.select("position", "coordinate", "line")))
         assert [coordinate for _, coordinate, _ in records[:45:15]] == ["1,1,1", "10,1,1", "2,1,1"]
         assert sum(text_parts(tmp_path / "text" / f"volume_id={volume_id}"), []) == [line for *_, line in records]
