@@ -39,10 +39,11 @@ def cluster_means(records: DataFrame, count: int = 8, settled_share: float = 0.0
     Every pass assigns and averages all vectors. The passes end once no more than `settled_share` of them
     changed their cluster. Only the first guess comes from a sample, of bounded size.
     """
-    sample = records.select("features").distinct().orderBy(F.xxhash64("features")).limit(SEED_VECTORS).toArrow()
-    if not sample.num_rows:
-        return np.empty((0, 0))
-    sample = to_matrix(sample["features"].combine_chunks()).astype(float)
+    sample = _distinct_sample(records)
+    if len(sample) < count:
+        sample = _distinct_sample(records.select("features").distinct())
+    if not len(sample):
+        return sample
     previous = means = _first_guess(sample, min(count, len(sample)))
     for number in range(max_passes):
         sums = sum_arrays(records, F.lit(0), _cluster_sums(means, previous))
@@ -66,6 +67,13 @@ def means_table(means: np.ndarray) -> pa.Table:
     return pa.table([range(len(means)), list(means)], schema=schema)
 
 
+def _distinct_sample(records: DataFrame) -> np.ndarray:
+    """The different vectors among SEED_VECTORS records that are picked by hash, without a shuffle."""
+    picked = records.orderBy(F.xxhash64(*records.columns)).limit(SEED_VECTORS).select("features").toArrow()
+    vectors = picked["features"].unique()
+    return to_matrix(vectors).astype(float) if len(vectors) else np.empty((0, 0))
+
+
 def _squared_distances(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
     """With means in 1024ths, all products and sums are exact, so equal vectors get equal distances in any batch."""
     vectors, means = vectors.astype(float), np.rint(means * 1024) / 1024

@@ -92,17 +92,31 @@ def _list_mates(members: DataFrame, sizes: DataFrame) -> DataFrame:
     Long lists are cut into blocks of about BLOCK_MEMBERS, and every two blocks meet in a row of their own,
     so that a long list is shared among tasks.
     """
-    block, blocks = F.col("block"), F.coalesce("blocks", F.lit(1))
     long_lists = sizes.select("list", F.ceil(F.col("count") / BLOCK_MEMBERS).alias("blocks")).where("blocks > 1")
-    gathered = (
+    blocks = F.coalesce("blocks", F.lit(1))
+    gathered = checkpoint(
         lookup(members, long_lists, "list", "left")
         .groupBy("list", blocks.alias("blocks"), F.pmod(F.xxhash64("member"), blocks).alias("block"))
         .agg(F.collect_list("member").alias("members"))
     )
-    meeting = ["list", "first", "second"]
-    ones = gathered.select("list", block, F.explode(F.sequence(block, blocks - 1)), "members")
-    others = gathered.select("list", F.explode(F.sequence(F.lit(0), block)), block, "members")
-    ones = ones.toDF(*meeting, "ones").repartition(task_count(members.sparkSession), *meeting)
-    met = ones.join(others.toDF(*meeting, "others").hint("merge"), meeting)
-    pairs = met.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
-    return pairs.where("first < second OR one < other").select("list", "one", "other")
+    tasks = task_count(members.sparkSession)
+    within_blocks = (
+        gathered.repartition(tasks, "list", "block")
+        .selectExpr("list", "members", "posexplode(members) AS (index, one)")
+        .selectExpr("list", "one", "explode(slice(members, 1, index)) AS other")
+    )
+
+    meeting = ["list", "low", "high"]
+    lower = gathered.where("block < blocks - 1").selectExpr(
+        "list", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "members AS ones"
+    )
+    higher = gathered.where("block > 0").selectExpr(
+        "list", "explode(sequence(0, block - 1)) AS low", "block AS high", "members AS others"
+    )
+    across_blocks = (
+        lower.repartition(tasks, *meeting)
+        .join(higher.hint("merge"), meeting)
+        .selectExpr("list", "others", "explode(ones) AS one")
+        .selectExpr("list", "one", "explode(others) AS other")
+    )
+    return within_blocks.union(across_blocks)

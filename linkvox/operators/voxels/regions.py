@@ -5,6 +5,7 @@ cross from one tile into the next.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from linkvox.operators.skew import lookup
 from linkvox.operators.voxels.runs import INTEGER_RUNS, MISSING
 from linkvox.operators.voxels.tiles import TILE_SHAPE, Columns, Tile, Triple, tile_voxels
 from linkvox.operators.voxels.volumes import align_voxels
-from linkvox.storage.workspace import checkpoint_measuring
+from linkvox.storage.workspace import store_measuring
 
 UNREACHED = INTEGER_RUNS.max_value
 
@@ -44,7 +45,7 @@ def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple
     columns = "members array<struct<x int, y int, z int, value int, owned boolean>>"
     pieces = tile_voxels(voxels, SMALL_BOX.radius, shape=shape, packing=INTEGER_RUNS).map(pieces_of, columns)
     numbered = pieces.withColumn("id", F.monotonically_increasing_id()).select("volume_id", "id", F.inline("members"))
-    members, measured = checkpoint_measuring(numbered, crossing=F.max(~F.col("owned")))
+    members, measured = store_measuring(numbered, crossing=F.max(~F.col("owned")))
     owned = members.where("owned")
     if not measured["crossing"]:
         return owned.select(*VOXEL_KEY, "value", F.col("id").alias("region"))
@@ -60,16 +61,22 @@ def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple
 def count_hops(voxels: DataFrame, is_seed: Column, shape: Triple = TILE_SHAPE) -> DataFrame:
     """The voxels that a chain of touching ones joins to a seed, with the fewest steps as `hops`.
 
-    Every pass settles each tile on its own, until no tile knows a shorter way to a voxel in its margin.
+    Every pass settles each tile on its own. A volume is finished, and takes no part in further passes, once
+    none of its tiles knows a shorter way to a voxel in its margin.
     """
     state = voxels.withColumn("hops", F.when(is_seed, 0).when(F.col("value").isNotNull(), UNREACHED))
     columns = "x int, y int, z int, value smallint, hops int, unsettled boolean"
+    finished = []
     while True:
         hops = state.withColumn("value", F.col("hops"))
         tiles = tile_voxels(hops, SMALL_BOX.radius, overlay=state, shape=shape, packing=INTEGER_RUNS)
-        state, measured = checkpoint_measuring(tiles.map(_shorten, columns), unsettled=F.max("unsettled"))
+        state, measured = store_measuring(tiles.map(_shorten, columns), unsettled=F.max("unsettled"))
         if not measured["unsettled"]:
-            return state.where(F.col("hops") < UNREACHED).drop("unsettled")
+            return reduce(DataFrame.union, finished, state).where(F.col("hops") < UNREACHED).drop("unsettled")
+        busy_volumes = state.where("unsettled").select("volume_id", "unsettled").distinct()
+        state = lookup(state.drop("unsettled"), busy_volumes, "volume_id", "left")
+        finished.append(state.where(F.col("unsettled").isNull()))
+        state = state.where("unsettled")
 
 
 def grow_from_strong(image: DataFrame, strong: int = 120, weak: int = 60) -> DataFrame:
