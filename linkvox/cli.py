@@ -88,11 +88,12 @@ def training_set(spark: SparkSession, args: argparse.Namespace) -> None:
         args.include,
         args.exclude,
         packed=not (args.arrays or args.text),
-        labels=LEGACY_LABELS if args.legacy_labels else STANDARD_LABELS,
+        labels=LEGACY_LABELS if args.legacy else STANDARD_LABELS,
         turns=QUARTER_TURNS if args.rotate else None,
     )
     if args.text:
-        training.export_text(records, args.output)
+        export = training.export_text_per_volume if args.legacy else training.export_text
+        export(records, args.output)
 
 
 def extend_training_set(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     once.add_argument("--include", type=int, nargs="+", metavar="ID", help="use only these volumes")
     once.add_argument("--exclude", type=int, nargs="+", metavar="ID", default=(), help="leave out these volumes")
     once.add_argument("--rotate", action="store_true", help="add the three quarter turns of every record")
-    once.add_argument("--legacy-labels", action="store_true", help="foreground is 0 and no distance is unknown")
+    once.add_argument("--legacy", action="store_true", help="foreground is 0, nothing is unknown, text sorts as text")
     once.add_argument("--arrays", action="store_true", help="store vectors as arrays instead of bytes")
     once.add_argument("--text", action="store_true", help="also write label and vector as sorted text")
 

@@ -1,16 +1,20 @@
 """Column expressions for ranks and rank listings."""
 
+from typing import TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Amount = TypeVar("Amount", Column, float)
+
 SIGNIFICANT_DIGITS = 10
 
 # A line of a rank listing, such as (4.25E-6,Name). The name is not quoted and runs to the last bracket.
 _LISTING_LINE = r"(?s)\A\((\d+\.\d+(?:E-\d+)?),(.+)\)\z"
 
 
-def rank_update(incoming: Column, dangling_mass: Column | float, teleport: Column | float, damping: float) -> Column:
-    """A page's next rank: what arrives over links, plus its share of the surfers who jump.
+def rank_update(incoming: Amount, teleport: Amount, dangling_mass: float, damping: float) -> Amount:
+    """The next rank of a page, or of a set of pages: what arrives over links, plus its share of those who jump.
 
     Surfers jump with probability 1 - `damping`, and always from a page without links.
     """

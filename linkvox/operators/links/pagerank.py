@@ -1,12 +1,13 @@
 """PageRank by power iteration.
 
 An iteration is one Spark job with one shuffle: links and ranks stay partitioned by node id, only the
-partial sums of contributions move, and the dangling mass is measured while the new ranks are stored.
+partial sums of contributions move, and the dangling mass is measured while these sums are stored.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,9 @@ class Ranking:
     dangling: dict[str, float]
 
 
-def dangling_mass(rank: str = "rank") -> Column:
+def dangling_mass(rank: Column) -> Column:
     """The aggregate of the rank on nodes without outlinks; 0 if there are none."""
-    return F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col(rank))), F.lit(0.0))
+    return F.coalesce(F.sum(F.when(F.col("out_degree") == 0, rank)), F.lit(0.0))
 
 
 def uniform_share(graph: IndexedGraph) -> float:
@@ -67,21 +68,20 @@ def uniform_ranking(graph: IndexedGraph, surfers: Sequence[Surfer] = (Surfer(),)
 
 def stored_ranking(graph: IndexedGraph, ranks: DataFrame, surfers: Sequence[Surfer] = (Surfer(),)) -> Ranking:
     """Store ranks for all nodes and measure their dangling mass on the way."""
-    masses = {surfer.rank: dangling_mass(surfer.rank) for surfer in surfers}
+    masses = {surfer.rank: dangling_mass(F.col(surfer.rank)) for surfer in surfers}
     return Ranking(surfers, *checkpoint_measuring(in_session(graph.session, ranks), **masses))
 
 
-def shares_per_link(ranks: DataFrame, columns: Sequence[str] = ("rank",)) -> DataFrame:
-    """The nodes that have outlinks, with each rank in `columns` replaced by what one link passes on."""
-    degree = F.col("out_degree")
-    return ranks.where(degree > 0).withColumns({name: F.col(name) / degree for name in columns})
+def shares_per_link(ranks: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("rank",)) -> DataFrame:
+    """The `keys` of each node, and what one of its links passes on of each rank in `columns`."""
+    return ranks.selectExpr(*keys, *(f"try_divide({name}, out_degree) AS {name}" for name in columns))
 
 
 def sum_contributions(fanout: Fanout, ranks: DataFrame, columns: Sequence[str] = ("rank",)) -> DataFrame:
     """Per node with inlinks, the sum of what these links pass on of each rank in `columns`."""
-    messages = fanout.send(shares_per_link(ranks, columns).select("id", *columns))
-    passed = {name: F.col(name) * F.col("weight") if fanout.weighted else F.col(name) for name in columns}
-    return messages.groupBy("id").agg(*(F.sum(value).alias(name) for name, value in passed.items()))
+    weighted = " * weight" if fanout.weighted else ""
+    messages = fanout.send(shares_per_link(ranks, ["id"], columns))
+    return messages.groupBy("id").agg(*(F.expr(f"sum({name}{weighted}) AS {name}") for name in columns))
 
 
 def complete_contributions(nodes: DataFrame, sums: DataFrame, columns: Sequence[str] = ("rank",)) -> DataFrame:
@@ -90,22 +90,28 @@ def complete_contributions(nodes: DataFrame, sums: DataFrame, columns: Sequence[
 
 
 def power_iterations(graph: IndexedGraph, start: Ranking, iterations: int) -> Iterator[Ranking]:
-    """Yield the ranking after each of `iterations` simultaneous updates."""
+    """Yield the ranking after each of `iterations` simultaneous updates.
+
+    What is stored are the sums that arrive over links, and ranks are derived from them on reading. That
+    keeps the changing dangling mass out of the heavy stages, whose code is thus compiled only once.
+    """
     if iterations < 0:
         raise ValueError(f"the number of iterations must not be negative, not {iterations}")
     if iterations == 0:
         return
     surfers, ranking = start.surfers, start
     columns = [surfer.rank for surfer in surfers]
-    teleports = [F.col(surfer.teleport) if surfer.teleport else uniform_share(graph) for surfer in surfers]
+    teleports = {one.rank: F.col(one.teleport) if one.teleport else F.lit(uniform_share(graph)) for one in surfers}
+    to_dead_ends = {name: F.array(dangling_mass(F.col(name)), dangling_mass(teleports[name])) for name in columns}
     nodes, fanout = start.ranks.drop(*columns), graph.forward()
     for _ in range(iterations):
         incoming = complete_contributions(nodes, sum_contributions(fanout, ranking.ranks, columns), columns)
-        updated = {
-            surfer.rank: rank_update(F.col(surfer.rank), ranking.dangling[surfer.rank], teleport, surfer.damping)
-            for surfer, teleport in zip(surfers, teleports)
-        }
-        ranking = stored_ranking(graph, incoming.withColumns(updated), surfers)
+        incoming, measured = checkpoint_measuring(incoming, **to_dead_ends)
+        ranks, dangling = {}, {}
+        for name, surfer in zip(columns, surfers):
+            update = partial(rank_update, dangling_mass=ranking.dangling[name], damping=surfer.damping)
+            ranks[name], dangling[name] = update(F.col(name), teleports[name]), update(*measured[name])
+        ranking = Ranking(surfers, incoming.withColumns(ranks), dangling)
         yield ranking
 
 

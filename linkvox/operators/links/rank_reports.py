@@ -38,7 +38,7 @@ def iteration_trace(graph: IndexedGraph, iterations: int = ITERATIONS) -> DataFr
 
 def link_contributions(graph: IndexedGraph, ranks: DataFrame) -> DataFrame:
     """Per link, the target's `id`, the source's name `src` and the `contribution` that the link passes on."""
-    sources = shares_per_link(ranks).select(F.col("id").alias("src"), "page", "rank")
+    sources = shares_per_link(ranks, ["id", "page"]).withColumnRenamed("id", "src")
     passed = F.col("rank") * F.col("weight") if "weight" in graph.links.columns else F.col("rank")
     links = lookup(graph.links, sources, "src")
     return links.select(F.col("dst").alias("id"), F.col("page").alias("src"), passed.alias("contribution"))

@@ -56,17 +56,21 @@ def extract_neighborhoods(image: DataFrame, output_folder: str, box: Box = FULL_
 
 def export_text(records: DataFrame, output_folder: str) -> DataFrame:
     """Write records with vectors in array form to the folder `text`, by volume, coordinates and any rotation."""
-    order = [*VOXEL_KEY, "rotation"] if "rotation" in records.columns else VOXEL_KEY
-    return write_training_text(records, f"{output_folder}/text", order)
+    return write_training_text(records, f"{output_folder}/text", [*VOXEL_KEY, *_turn(records)])
 
 
-def export_legacy_text(voxel_lines: DataFrame, output_folder: str, box: Box = SMALL_BOX) -> DataFrame:
-    """Write the records of voxel text under the legacy conventions to `text`, with one folder per volume.
+def export_text_per_volume(records: DataFrame, output_folder: str) -> DataFrame:
+    """Like `export_text`, but in the legacy layout: a folder per volume, ordered by `coordinate` as text."""
+    keyed = records.withColumn("coordinate", F.concat_ws(",", *AXES))
+    return write_training_text(keyed, f"{output_folder}/text", ["coordinate", *_turn(records)], within=["volume_id"])
 
-    Foreground is labelled 0, no distance is unknown, and records follow their `coordinate` as text.
-    """
+
+def export_legacy_text(voxel_lines: DataFrame, output_folder: str, box: Box = SMALL_BOX) -> DataFrame:
+    """Write the records of voxel text in the legacy layout, with foreground as 0 and no distance unknown."""
     voxels = checkpoint(current_pairs(parse_readings(voxel_lines)))
     image, distances = (voxels.withColumnRenamed(name, "value") for name in ("brightness", "distance"))
-    records = voxel_records(image, distances, box, labels=LEGACY_LABELS)
-    keyed = records.withColumn("coordinate", F.concat_ws(",", *AXES))
-    return write_training_text(keyed, f"{output_folder}/text", ["coordinate"], within=["volume_id"])
+    return export_text_per_volume(voxel_records(image, distances, box, labels=LEGACY_LABELS), output_folder)
+
+
+def _turn(records: DataFrame) -> list[str]:
+    return ["rotation"] if "rotation" in records.columns else []

@@ -112,7 +112,8 @@ def init_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dangling_mass(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rank that lies on pages without outlinks before the first iteration."""
-    return pagerank.pagerank(crawled_graph(spark, sf_dir), iterations=0).agg(pagerank.dangling_mass().alias("mass"))
+    ranks = pagerank.pagerank(crawled_graph(spark, sf_dir), iterations=0)
+    return ranks.agg(pagerank.dangling_mass(F.col("rank")).alias("mass"))
 
 
 def join_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ def iteration_session(spark: SparkSession, partitions: int) -> SparkSession:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
         # Equal steps within one plan then share their generated code, which is compiled only once.
         "spark.sql.codegen.useIdInClassName": "false",

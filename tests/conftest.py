@@ -26,7 +26,8 @@ def spark():
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("linkvox-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("linkvox-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,9 +1,12 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job, or losing a task, at the worst moment."""
 
 from contextlib import AbstractContextManager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from linkvox.storage.files import create_marker
 
 
@@ -19,3 +22,14 @@ def stop_at_commit(number: int, after_marker: bool = False) -> AbstractContextMa
             raise InterruptedError("stopped by the test")
 
     return patch("linkvox.storage.commits.create_marker", finish_commit)
+
+
+def lose_first_attempts(frame: DataFrame) -> DataFrame:
+    """The same rows, but every task dies once after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    return frame.mapInArrow(pass_on, frame.schema)

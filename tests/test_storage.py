@@ -9,12 +9,14 @@ from linkvox.operators.ordering import latest_per_key
 from linkvox.plans.page_store import PageStore
 from linkvox.plans.voxel_store import VoxelStore
 from linkvox.session import sibling_session
+from linkvox.sources.stacks import place_files
 from linkvox.storage import merged_table
 from linkvox.storage.commits import CommitLog
 from linkvox.storage.merged_table import MergedTable
-from linkvox.storage.workspace import shared_folder, work_folder, write_table
+from linkvox.storage.workspace import checkpoint_measuring, shared_folder, store_measuring, work_folder, write_table
 from tests.support.built_tables import at, page_line
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, snapshot
+from tests.support.failures import lose_first_attempts
 
 VERSIONS = "key int, version int, value string"
 
@@ -48,6 +50,18 @@ def test_a_sibling_session_inherits_what_was_set_at_run_time(spark, many_tasks):
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, sibling)] == ["8", "3"]
 
 
+@pytest.mark.parametrize("store", [checkpoint_measuring, store_measuring])
+def test_a_retried_task_is_stored_and_measured_once(spark, store):
+    stored, measured = store(lose_first_attempts(spark.range(100, numPartitions=3)), total=F.sum("id"))
+    assert (stored.count(), measured) == (100, {"total": 4950})
+
+
+def test_a_retried_task_writes_each_file_once(spark, frame, tmp_path):
+    files = frame("file_name string, content binary", [("a", b"abc"), ("empty", None)])
+    assert len(rows_of(lose_first_attempts(place_files(files, str(tmp_path))))) == 2
+    assert {path.name: path.read_bytes() for path in snapshot(tmp_path)} == {"a": b"abc", "empty": b""}
+
+
 def test_existing_tables_are_not_replaced(spark, tmp_path):
     stored = write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(AnalysisException, match="already exists"):
