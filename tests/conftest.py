@@ -23,6 +23,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny inputs, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "10000",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -1,4 +1,4 @@
-"""Link analysis with dictionaries and loops."""
+"""Link analysis on one machine, in the most direct way."""
 
 import re
 from collections import Counter, defaultdict
@@ -6,6 +6,8 @@ from urllib.parse import unquote_plus
 from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
+import numpy as np
+
 
 def parse_line(line: str | None) -> tuple[str | None, str, list[str] | None]:
     """Page, status and content hrefs of a dump line."""
@@ -40,16 +42,16 @@ def outlinks(page: str, hrefs: list[str]) -> set[str]:
 
 def pagerank(pages, links, iterations=10, damping=0.85) -> dict[str, float]:
     """Every entry of `links` counts, and their ends are nodes too."""
-    nodes = {*pages, *(end for link in links for end in link)}
-    degree = Counter(src for src, _ in links)
-    ranks = {node: 1 / len(nodes) for node in nodes}
+    number = {node: index for index, node in enumerate({*pages, *(end for link in links for end in link)})}
+    if not number:
+        return {}
+    src, dst = np.array([(number[src], number[dst]) for src, dst in links], int).reshape(-1, 2).T
+    degree = np.bincount(src, minlength=len(number))
+    ranks = np.full(len(number), 1 / len(number))
     for _ in range(iterations):
-        dangling = sum(rank for node, rank in ranks.items() if node not in degree)
-        updated = {node: (1 - damping + damping * dangling) / len(nodes) for node in nodes}
-        for src, dst in links:
-            updated[dst] += damping * ranks[src] / degree[src]
-        ranks = updated
-    return ranks
+        incoming = np.bincount(dst, ranks[src] / degree[src], minlength=len(number))
+        ranks = (1 - damping) / len(number) + damping * (ranks[degree == 0].sum() / len(number) + incoming)
+    return dict(zip(number, ranks.tolist()))
 
 
 def top(ranks: dict[str, float], count: int = 100) -> list[tuple[int, str, float]]:
