@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.operators.components import connected_components
+from linkvox.operators.links.depths import hop_counts
 from linkvox.operators.links.fanout import Fanout, graph_session, spread_minimum
-from linkvox.operators.links.fringe import PIECE_LINKS, Fringe, split_fringe
+from linkvox.operators.links.fringe import PIECE_LINKS, split_fringe
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.skew import lookup, lookup_ends
-from linkvox.storage.workspace import checkpoint, checkpoint_measuring
+from linkvox.storage.workspace import checkpoint
 
-# Merging is tried again if the step before left at most this share of its links.
+# A single seed is tried again if the pass before left at most this share of its links.
 WORTHWHILE_REMAINDER = 0.9
 
 
@@ -49,75 +50,57 @@ def _members(graph: IndexedGraph, components: DataFrame) -> DataFrame:
 
 
 def _strong_components(graph: IndexedGraph, piece_links: int) -> DataFrame:
-    """`(id, component)` for the nodes on a cycle, by the steps of Slota, Rajamanickam and Madduri (2014).
+    """`(id, component)`, at least for the nodes on a cycle, by the steps of Slota, Rajamanickam and Madduri (2014).
 
-    As long as that pays, the dense middle of the graph is merged into one page. Otherwise labels from all
-    pages split it. Either way, the small pieces that fall off are finished by single tasks. All steps
-    yield pairs of pages that reach each other, and in the end these pairs are joined up.
+    Each pass labels every node with the least seed that reaches it, `ancestor`, and the least that it
+    reaches, `descendant`. Where the two are the same, the node is in that seed's component. All nodes of a
+    component agree in both, so other links can go. The small pieces that then fall off are finished by tasks.
     """
-    links, count, merging_pays = graph.links.select("src", "dst"), graph.link_count, True
-    mutual = links.limit(0)
+    links, count, one_seed_pays = graph.links.select("src", "dst"), graph.link_count, True
+    found = links.toDF("id", "component").limit(0)
     while count:
-        fanout = Fanout(graph_session(links.sparkSession, 2 * count), _with_mirror(links), graph.node_count)
-        settled, fringe = (_merge_middle if merging_pays else _split_by_labels)(links, fanout, piece_links)
-        mutual = mutual.union(settled).union(fringe.small.applyInArrow(_search_pieces, "id long, component long"))
-        merging_pays = fringe.large_count < WORTHWHILE_REMAINDER * count
+        # A reversed copy of the links between the negative ids ~id lets one search run both ways.
+        both_ways = links.union(links.select(F.bitwise_not("dst"), F.bitwise_not("src")))
+        fanout = Fanout(graph_session(links.sparkSession, 2 * count), both_ways, min(graph.node_count, count))
+        if one_seed_pays:
+            labels = _reach_of_best_connected(links, both_ways, fanout, piece_links)
+        else:
+            labels = _reach_of_all(links, fanout)
+
+        node, label = F.col("id"), F.col("label")
+        per_node = labels.groupBy(F.greatest(node, F.bitwise_not(node)).alias("id")).agg(
+            F.min(F.when(node >= 0, label)).alias("ancestor"), F.min(F.when(node < 0, label)).alias("descendant")
+        )
+        per_node = checkpoint(per_node)
+        found = found.union(per_node.where("ancestor = descendant").select("id", "ancestor"))
+        undecided = (
+            lookup_ends(links, per_node, "left")
+            .where("src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant")
+            .where("(src_ancestor = src_descendant) IS NOT TRUE")
+        )
+        fringe = split_fringe(undecided.select("src", "dst"), F.col("src"), F.col("dst"), piece_links)
+        found = found.union(fringe.small.applyInArrow(_search_pieces, "id long, component long"))
+        one_seed_pays = fringe.large_count < WORTHWHILE_REMAINDER * count
         links, count = fringe.large, fringe.large_count
-    return connected_components(mutual.where(F.col("src") != F.col("dst")))
-
-
-def _merge_middle(links: DataFrame, fanout: Fanout, piece_links: int) -> tuple[DataFrame, Fringe]:
-    """Merge into the best-connected page all that lies within a few hops of it in both directions."""
-    pivot = _through_pages(links).orderBy(F.desc("paths"), "id").limit(1)
-    pivot, measured = checkpoint_measuring(pivot, id=F.max("id"))
-    middle = _settled(_both_labels(spread_minimum(fanout, _seeds(pivot))[0]))
+    return found
 
-    ends = [F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]
-    src, dst, merged = F.col("src"), F.col("dst"), F.lit(measured["id"])
-    rest = lookup_ends(links, middle, "left").select(*ends).where(src != dst).distinct()
-    outer_ends = F.when(src == merged, dst).otherwise(src), F.when(dst == merged, src).otherwise(dst)
-    return middle, split_fringe(rest, *outer_ends, piece_links)
 
-
-def _split_by_labels(links: DataFrame, fanout: Fanout, piece_links: int) -> tuple[DataFrame, Fringe]:
-    """Spread labels until they rest. The pages of a component then agree in both, so other links can go."""
-    labels, moving = _seeds(_through_pages(links)), True
-    while moving:
-        labels, moving = spread_minimum(fanout, labels)
-    labels = _both_labels(labels)
-    undecided = lookup_ends(links, labels.where(F.col("ancestor") != F.col("descendant")))
-    rest = undecided.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant").select("src", "dst")
-    return _settled(labels), split_fringe(rest, F.col("src"), F.col("dst"), piece_links)
-
-
-def _through_pages(links: DataFrame) -> DataFrame:
-    """The nodes with links in and out, which alone can lie on a cycle, and the two-link `paths` through each."""
+def _reach_of_best_connected(links: DataFrame, both_ways: DataFrame, fanout: Fanout, piece_links: int) -> DataFrame:
+    """`(id, label)` from the single seed with the most two-link paths through it. This settles most of a wiki."""
     ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
     paths = F.count_if(F.col("end") == 0).cast("double") * F.count_if(F.col("end") == 1)
-    return ends.groupBy("id").agg(paths.alias("paths")).where(F.col("paths") > 0)
-
+    seed = ends.groupBy("id").agg(paths.alias("paths")).orderBy(F.desc("paths"), "id").first()["id"]
+    origins = links.sparkSession.sql(f"SELECT explode(array({seed}L, ~{seed}L)) AS id")
+    return hop_counts(both_ways, fanout, origins, piece_links).select("id", F.lit(seed).cast("long").alias("label"))
 
-def _with_mirror(links: DataFrame) -> DataFrame:
-    """The links, plus a reversed copy between the negative ids `~id`, so that one search runs both ways."""
-    return links.select("src", "dst").union(links.select(F.bitwise_not("dst"), F.bitwise_not("src")))
 
-
-def _seeds(nodes: DataFrame) -> DataFrame:
-    both = F.explode(F.array("id", F.bitwise_not("id"))).alias("node")
-    return nodes.select(both, "id", F.lit(True)).toDF("id", "label", "fresh")
-
-
-def _both_labels(labels: DataFrame) -> DataFrame:
-    """Per node, the least seed known to reach it, `ancestor`, and the least that it reaches, `descendant`."""
-    node, label = F.col("id"), F.col("label")
-    return labels.groupBy(F.greatest(node, F.bitwise_not(node)).alias("id")).agg(
-        F.min(F.when(node >= 0, label)).alias("ancestor"), F.min(F.when(node < 0, label)).alias("descendant")
-    )
-
-
-def _settled(labels: DataFrame) -> DataFrame:
-    """The nodes that reach, and are reached by, the same seed, with that seed as their `component`."""
-    return labels.where(F.col("ancestor") == F.col("descendant")).select("id", F.col("ancestor").alias("component"))
+def _reach_of_all(links: DataFrame, fanout: Fanout) -> DataFrame:
+    """`(id, label)` with every node as a seed. This splits a graph that has no dominant component."""
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("label")).distinct()
+    labels, moving = nodes.selectExpr("explode(array(label, ~label)) AS id", "label", "true AS fresh"), True
+    while moving:
+        labels, moving = spread_minimum(fanout, labels)
+    return labels
 
 
 def _search_pieces(links: pa.Table) -> pa.Table:

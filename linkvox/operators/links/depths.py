@@ -23,7 +23,7 @@ def click_paths(graph: IndexedGraph, start: str | None = None, piece_links: int
         origin = graph.in_degrees().orderBy(*best_first("in_degree")).limit(1)
     else:
         origin = graph.nodes.where(F.col("page") == start)
-    depths = graph.named(_depths(graph, origin, piece_links))
+    depths = graph.named(hop_counts(graph.links, graph.forward(), origin, piece_links))
 
     sources = depths.dropna().select(F.col("id").alias("src"), (-F.col("depth")).alias("nearness"), "page")
     arrivals = lookup(graph.links, sources, "src").groupBy(F.col("dst").alias("id"))
@@ -32,13 +32,12 @@ def click_paths(graph: IndexedGraph, start: str | None = None, piece_links: int
     return depths.join(nearest, "id", "left").select("page", "depth", via)
 
 
-def _depths(graph: IndexedGraph, origin: DataFrame, piece_links: int) -> DataFrame:
-    """Breadth-first search, giving `(id, depth)` for the nodes in reach.
+def hop_counts(links: DataFrame, fanout: Fanout, origins: DataFrame, piece_links: int = PIECE_LINKS) -> DataFrame:
+    """`(id, depth)` for the nodes in reach of the ids in `origins`, by breadth-first search. `fanout` holds `links`.
 
     After each pass of a few hops, the search goes on only in the large pieces of what is still unreached.
     """
-    links, fanout = graph.links, graph.forward()
-    frontier = origin.select("id", F.lit(0).alias("label"), F.lit(True).alias("fresh"))
+    frontier = origins.select("id", F.lit(0).alias("label"), F.lit(True).alias("fresh"))
     found = frontier.drop("fresh").limit(0)
     while True:
         reached, moving = spread_minimum(fanout, frontier, step=1)
@@ -53,7 +52,7 @@ def _depths(graph: IndexedGraph, origin: DataFrame, piece_links: int) -> DataFra
         if not fringe.large_count:
             break
         links = fringe.large.select("src", "dst")
-        fanout = Fanout(graph_session(links.sparkSession, fringe.large_count), links, graph.max_out_degree)
+        fanout = Fanout(graph_session(links.sparkSession, fringe.large_count), links, fringe.large_count)
     return found.groupBy("id").agg(F.min("label").alias("depth"))
 
 

@@ -18,6 +18,8 @@ from tests.support.built_tables import tangled_links
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_links import Graph
 
+TWO_RINGS = [tuple(link) for link in "ab bc ca cd de ed ef".split()]
+
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
@@ -35,13 +37,19 @@ def test_components_over_several_levels_of_contraction(frame, as_if_huge):
     assert_same_rows(components, [row[:2] for row in Graph(edges).islands()])
 
 
-@pytest.mark.parametrize("piece_links", [0, 14])
-def test_strong_components_of_pieces_too_large_for_a_task(frame, piece_links):
-    links = tangled_links(pages=20, chain=16)
+@pytest.mark.parametrize(("piece_links", "links"), [(0, TWO_RINGS), (14, tangled_links(pages=20, chain=16))])
+def test_strong_components_of_pieces_too_large_for_a_task(frame, piece_links, links):
     found = strongly_connected(index_graph(frame("page_links", links)), piece_links)
     assert_same_rows(found, Graph(links).strong_components())
 
 
+def test_strong_components_of_a_graph_without_a_dominant_one(frame):
+    links = [link for pair in range(60) for link in [(f"a{pair}", f"b{pair}"), (f"b{pair}", f"a{pair}")]]
+    links += [(f"a{pair}", f"b{pair + step}") for pair in range(1, 59, 2) for step in (-1, 1)]
+    found = strongly_connected(index_graph(frame("page_links", links)), piece_links=5)
+    assert_same_rows(found, Graph(links).strong_components())
+
+
 def test_click_paths_through_pieces_too_large_for_a_task(frame, as_if_huge):
     links = tangled_links(pages=20, chain=15)
     found = click_paths(index_graph(frame("page_links", links)), start="list0", piece_links=7)
