@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
+from linkvox.session import task_count
 from linkvox.storage.workspace import checkpoint_measuring
 
 EDGES_PER_TASK = 2_000_000
@@ -43,10 +44,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         levels.append(level.drop("roots"))
         if not measured["edges"]:
             break
+        tasks = min(measured["edges"] // edges_per_task + 1, task_count(edges.sparkSession))
         edges = (
             level.select(F.explode("roots").alias("src"), F.col("component").alias("dst"))
             .where(F.col("src") != F.col("dst"))
-            .repartitionByRange(measured["edges"] // edges_per_task + 1, "src", "dst")
+            .repartitionByRange(tasks, "src", "dst")
         )
 
     components = levels.pop()

@@ -11,7 +11,7 @@ from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 LINKS_PER_LIST = 100_000
 MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 4_000_000
+MAX_PARTITION_ROWS = 20_000_000
 HOPS_PER_PASS = 6
 
 

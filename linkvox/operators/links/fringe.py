@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkvox.operators.components import connected_components
 from linkvox.operators.skew import lookup
+from linkvox.session import task_count
 from linkvox.storage.workspace import checkpoint, store_measuring
 
 PIECE_LINKS = 200_000
@@ -41,4 +42,5 @@ def split_fringe(links: DataFrame, one_end: Column, other_end: Column, piece_lin
     groups = (measured["links"] - large["links"]) // max(piece_links, 1) + 1
     small = placed.where(F.col("count").isNull()).withColumn("group", F.pmod(F.xxhash64("component"), F.lit(groups)))
     rest = placed.where(F.col("count").isNotNull()).select(links.columns)
-    return Fringe(small.repartition(groups, "group").groupBy("group"), rest, large["links"])
+    tasks = min(groups, task_count(links.sparkSession))
+    return Fringe(small.repartition(tasks, "group").groupBy("group"), rest, large["links"])

@@ -64,7 +64,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
 
     salts = task_count(rows.sparkSession)
     is_hot = fingerprint.isin(hot_keys)
-    row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    # The task's number spreads even identical rows. Unlike a random salt, it is the same if the task is retried.
+    row_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted_table = table.withColumn("_salt", F.explode(every_salt)).hint("merge")
     return rows.withColumn("_salt", row_salt).join(salted_table, [*keys, "_salt"], how).drop("_salt")

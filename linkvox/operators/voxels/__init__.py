@@ -1,5 +1,5 @@
 """Work on 3-D scans: labels, neighbourhoods, filters and connected regions.
 
-A *voxel table* has the columns `(volume_id, x, y, z, value)`. Coordinates are not negative, a null value
-is a missing voxel, and several rows for one voxel are copies that count once.
+A *voxel table* has the columns `(volume_id, x, y, z, value)`. Coordinates are not negative, values lie
+between 0 and 255, a null value is a missing voxel, and several rows for one voxel are copies that count once.
 """

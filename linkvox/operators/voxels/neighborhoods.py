@@ -76,8 +76,11 @@ def stack_records(
 
 
 def attach_labels(vectors: DataFrame, labelled_voxels: DataFrame) -> DataFrame:
-    """Training records from stored `neighborhoods` and labels that came later."""
-    return labelled_voxels.join(vectors, VOXEL_KEY)
+    """Training records from stored `neighborhoods` and labels that came later.
+
+    Neither side is ever broadcast: voxels compress so well that Spark takes them for far smaller than they are.
+    """
+    return labelled_voxels.join(vectors.hint("merge"), VOXEL_KEY)
 
 
 def rotate_records(records: DataFrame, box: Box, turns: Sequence[int] = QUARTER_TURNS) -> DataFrame:

@@ -11,16 +11,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.functions.voxels import VOXEL_KEY
+from linkvox.functions.voxels import AXES, VOXEL_KEY
 
 MISSING = -1
 
 
 @dataclass(frozen=True)
 class Packing:
-    """Each voxel of a run has a lane of `bits` bits, which holds its value plus 1, or 0 if it is missing."""
+    """Each voxel of a run has a lane of bits, which holds its value plus 1, or 0 if it is missing."""
 
-    bits: int
+    max_value: int
+
+    @property
+    def bits(self) -> int:
+        """Bits per lane."""
+        return (self.max_value + 1).bit_length()
 
     @property
     def length(self) -> int:
@@ -28,37 +33,41 @@ class Packing:
         return 63 // self.bits
 
     @property
-    def max_value(self) -> int:
-        return (1 << self.bits) - 2
+    def lane_mask(self) -> int:
+        return (1 << self.bits) - 1
 
     def pack(self, **tables: DataFrame) -> DataFrame:
-        """The key of each run's first voxel, and for every voxel table a column of that name with its run."""
-        lane = F.col("x") % self.length
-        placed = F.call_function("shiftleft", F.col("value").cast("long") + 1, lane * self.bits)
-        rows = [
-            table.where(F.col("value").isNotNull()).select(
-                "volume_id",
-                (F.col("x") - lane).alias("x"),
-                "y",
-                "z",
-                *((placed if other == name else F.lit(0)).alias(other) for other in tables),
-            )
-            for name, table in tables.items()
-        ]
-        return reduce(DataFrame.union, rows).groupBy(VOXEL_KEY).agg(*(F.bit_or(name).alias(name) for name in tables))
+        """The key of each run's first voxel, and for every voxel table a column of that name with its run.
+
+        A negative coordinate or a value out of range fails the job, as it would corrupt its neighbours.
+        """
+        value, lane = F.col("value"), F.col("x") % self.length
+        is_valid = value.between(0, self.max_value) & (F.least(*AXES) >= 0)
+        complaint = F.raise_error(f"voxels need coordinates from 0 and values from 0 to {self.max_value}")
+        content = F.when(is_valid, value.cast("long") + 1).otherwise(complaint)
+        placed = F.call_function("shiftleft", content, lane * self.bits)
+        first_voxel = ["volume_id", (F.col("x") - lane).alias("x"), "y", "z"]
+
+        def as_runs(name: str) -> DataFrame:
+            runs = [(placed if other == name else F.lit(0)).alias(other) for other in tables]
+            return tables[name].where(value.isNotNull()).select(*first_voxel, *runs)
+
+        single_voxels = reduce(DataFrame.union, map(as_runs, tables))
+        return single_voxels.groupBy(VOXEL_KEY).agg(*(F.bit_or(name).alias(name) for name in tables))
 
     def unpack(self, runs: DataFrame) -> DataFrame:
         """One row for each voxel that any of the packed tables has, with its value in each, or null."""
         names, lane = runs.drop(*VOXEL_KEY).columns, F.col("lane")
-        lanes = [F.call_function("shiftright", name, lane * self.bits).bitwiseAND(self.max_value + 1) for name in names]
-        values = [F.when(content > 0, content - 1).alias(name) for name, content in zip(names, lanes)]
-        voxels = runs.withColumn("lane", F.explode(F.lit(list(range(self.length))))).where(sum(lanes) > 0)
+        contents = [F.call_function("shiftright", name, lane * self.bits).bitwiseAND(self.lane_mask) for name in names]
+        values = [F.when(content > 0, content - 1).alias(name) for name, content in zip(names, contents)]
+        voxels = runs.withColumn("lane", F.explode(F.lit(list(range(self.length))))).where(sum(contents) > 0)
         return voxels.select("volume_id", (F.col("x") + lane).alias("x"), "y", "z", *values)
 
     def values(self, runs: np.ndarray) -> np.ndarray:
         """The values of an array of runs, indexed `[run, lane]`, with MISSING for an empty lane."""
-        return (runs[:, None] >> np.arange(self.length) * self.bits & self.max_value + 1) - 1
+        shifts = np.arange(self.length) * self.bits
+        return ((runs[:, None] >> shifts) & self.lane_mask) - 1
 
 
-BYTE_RUNS = Packing(bits=9)
-INTEGER_RUNS = Packing(bits=31)
+BYTE_RUNS = Packing(max_value=255)
+INTEGER_RUNS = Packing(max_value=2**31 - 2)

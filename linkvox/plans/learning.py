@@ -28,7 +28,8 @@ def segment(image: DataFrame, distances: DataFrame, output_folder: str, box: Box
     spark, model_path = image.sparkSession, f"{output_folder}/model"
     tiles = tiles_for(box, image, distances).checkpointed()
     train_classifier(training_records(tiles, box, packed=True), FeatureSet(box)).save(spark, model_path)
-    predictions = Classifier.load(spark, model_path).predict(neighborhoods(tiles, box, True, STANDARD_LABELS))
+    vectors = neighborhoods(tiles, box, packed=True, labels=STANDARD_LABELS)
+    predictions = Classifier.load(spark, model_path).predict(vectors)
     return write_table(predictions, f"{output_folder}/predictions", divided_by="volume_id")
 
 

@@ -11,6 +11,7 @@ from linkvox.operators.voxels.neighborhoods import neighborhoods, stack_records,
 from linkvox.operators.voxels.stacks import catalog_volumes
 from linkvox.sources.stacks import list_files
 from linkvox.sources.training_text import write_training_text
+from linkvox.sources.vector_tables import write_vectors
 from linkvox.sources.voxel_text import current_pairs, parse_readings
 from linkvox.storage.workspace import checkpoint, write_table
 
@@ -32,7 +33,7 @@ def build_from_stacks(
     """
     catalog = catalog_volumes(list_files(spark, input_folder), include, exclude)
     records = stack_records(write_table(catalog, f"{output_folder}/catalog"), box, packed, labels, turns)
-    return write_table(records, f"{output_folder}/records", divided_by="volume_id")
+    return write_vectors(records, f"{output_folder}/records")
 
 
 def build_from_voxels(
@@ -42,16 +43,17 @@ def build_from_voxels(
     box: Box,
     packed: bool = False,
     turns: Sequence[int] | None = None,
-    divided_by: str | None = "volume_id",
+    by_volume: bool = True,
 ) -> DataFrame:
     """Write the training records of two voxel tables as the table `records`."""
     records = voxel_records(image, distances, box, packed, turns=turns)
-    return write_table(records, f"{output_folder}/records", divided_by)
+    return write_vectors(records, f"{output_folder}/records", by_volume)
 
 
 def extract_neighborhoods(image: DataFrame, output_folder: str, box: Box = FULL_BOX) -> DataFrame:
     """Write the packed vector of every voxel with a complete box as the table `neighborhoods`."""
-    return write_table(neighborhoods(tiles_for(box, image), box, packed=True), f"{output_folder}/neighborhoods")
+    vectors = neighborhoods(tiles_for(box, image), box, packed=True)
+    return write_vectors(vectors, f"{output_folder}/neighborhoods", by_volume=False)
 
 
 def export_text(records: DataFrame, output_folder: str) -> DataFrame:

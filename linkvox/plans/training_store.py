@@ -10,6 +10,7 @@ from linkvox.functions.vectors import checksum
 from linkvox.operators.voxels.neighborhoods import stack_records
 from linkvox.operators.voxels.stacks import catalog_volumes
 from linkvox.sources.stacks import list_files
+from linkvox.sources.vector_tables import WRITE_OPTIONS
 from linkvox.storage.commits import CommitLog
 from linkvox.storage.workspace import checkpoint_measuring
 
@@ -47,9 +48,10 @@ class TrainingStore:
         for wave in range(waves):
             volumes = pending.where(F.pmod(F.xxhash64("volume_id"), F.lit(waves)) == wave)
             records = stack_records(volumes, self._box, packed=True)
+            writer = records.write.options(**WRITE_OPTIONS).partitionBy("volume_id")
             ledger = volumes.select("volume_id", F.lit(start).alias("built_in"))
             with self._log.attempt(start * WAVES_PER_START + wave) as name:
-                records.write.parquet(self._log.path(name, "records"), partitionBy="volume_id")
+                writer.parquet(self._log.path(name, "records"))
                 ledger.write.parquet(self._log.path(name, "volumes"))
 
     def records(self) -> DataFrame:

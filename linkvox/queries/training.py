@@ -68,7 +68,9 @@ def training_set_rotated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 21x21x7 records in all four quarter turns, each with the checksum of its written vector."""
     image, distances = voxel_tables(spark, sf_dir)
     output = work_folder(spark, "training-set")
-    records = training.build_from_voxels(image, distances, output, FULL_BOX, True, QUARTER_TURNS, divided_by=None)
+    records = training.build_from_voxels(
+        image, distances, output, FULL_BOX, packed=True, turns=QUARTER_TURNS, by_volume=False
+    )
     return records.select(*VOXEL_KEY, "rotation", "label", _checksum())
 
 

@@ -63,9 +63,11 @@ def store_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return write_table(observed, work_folder(frame.sparkSession, "table")), observation.get
 
 
-def write_table(frame: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, divided_by: str | None = None, options: dict[str, Any] | None = None
+) -> DataFrame:
     """Write a new Parquet table and return its stored rows. An existing table is never replaced."""
-    frame.write.parquet(path, partitionBy=divided_by)
+    frame.write.options(**(options or {})).parquet(path, partitionBy=divided_by)
     if divided_by:
         return read_divided(frame.sparkSession, frame.schema, path, [path])
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkvox.box import QUARTER_TURNS, SMALL_BOX, Box
@@ -64,6 +65,17 @@ def test_coordinates_may_reach_the_largest_integer(voxels):
     assert_same_rows(found, [(1, *(origin + centre).tolist(), vector.tolist()) for centre, vector in expected])
 
 
+@pytest.mark.parametrize("row", [(1, 0, 0, 0, 256), (1, 0, 0, 0, -1), (1, 0, -1, 0, 7)])
+def test_impossible_voxels_fail_loudly(frame, row):
+    with pytest.raises(PySparkException, match="values from 0 to 255"):
+        labelled_voxels(frame("distance_voxels", [row])).collect()
+
+
+def test_copies_of_a_voxel_are_merged_before_the_shuffle(voxels):
+    before_shuffle = plan_of(tile_voxels(voxels(RAMP), (1, 1, 1)).runs).split("Exchange")[-1]
+    assert "partial_bit_or" in before_shuffle
+
+
 def test_vectors_are_never_shuffled(voxels):
     after_cutting = plan_of(voxel_records(voxels(RAMP), voxels(RAMP), SMALL_BOX)).split("FlatMapGroupsInArrow")[0]
     assert "Exchange" not in after_cutting
