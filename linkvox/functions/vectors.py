@@ -3,8 +3,6 @@
 Large vectors are stored packed: Spark then moves each with one copy instead of value by value.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -40,27 +38,6 @@ def matrices(vectors: pa.Array) -> list[np.ndarray]:
     return np.array_split(matrix, min(len(matrix), matrix.size // MATRIX_VALUES + 1))
 
 
-def per_vector(function: Callable[[np.ndarray], np.ndarray | pa.Array], result_type: str, vectors: Column) -> Column:
-    """Apply a function that maps a byte matrix to one value per row."""
-
-    @F.arrow_udf(result_type)
-    def apply_to_vectors(column: pa.Array) -> pa.Array:
-        results = [pa.array(function(matrix)) for matrix in matrices(column)]
-        return pa.concat_arrays(results) if results else pa.nulls(0)
-
-    return apply_to_vectors(vectors)
-
-
-def unpack(vectors: Column) -> Column:
-    """Packed vectors as `array<smallint>`."""
-    return per_vector(lambda matrix: to_arrow(matrix, packed=False), "array<smallint>", vectors)
-
-
-def checksum(vectors: Column) -> Column:
-    """The sum of position times value, with positions from 1. It changes if values or their order do."""
-    return per_vector(lambda matrix: np.einsum("ij,j", matrix, np.arange(1, matrix.shape[1] + 1)), "long", vectors)
-
-
 def packed_value(vectors: Column, index: int) -> Column:
     """The value at an index, from 0, of packed vectors."""
     return F.conv(F.hex(F.substring(vectors, index + 1, 1)), 16, 10).cast("smallint")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkvox.box import Box
-from linkvox.functions.vectors import per_vector
 from linkvox.operators.learning.features import FeatureSet
 from linkvox.operators.learning.moments import Moments, moments_by_group
+from linkvox.operators.voxels.vectors import map_vectors
 
 # Added to every variance, in squared brightness steps, so that constant or redundant features do no harm.
 RIDGE = 0.01
@@ -49,8 +49,8 @@ class Classifier:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Replace `features` by a `score` from 0 to 1 and `predicted`, which is 1 from a score of 0.5 upwards."""
-        margin = per_vector(self.margins, "double", F.col("features"))
-        scored = records.withColumn("score", 1 / (1 + F.exp(-margin))).drop("features")
+        margins = map_vectors(records, self.margins, "margin double")
+        scored = margins.withColumn("score", 1 / (1 + F.exp(-F.col("margin")))).drop("margin")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def save(self, spark: SparkSession, path: str) -> None:

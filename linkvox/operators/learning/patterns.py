@@ -4,11 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.functions.vectors import per_vector, to_matrix
+from linkvox.functions.vectors import to_matrix
 from linkvox.operators.learning.moments import moments_by_group, sum_arrays
+from linkvox.operators.voxels.vectors import map_vectors
 
 SEED_VECTORS = 5_000
 SEED_REFINEMENTS = 30
@@ -56,9 +57,9 @@ def cluster_means(records: DataFrame, count: int = 8, settled_share: float = 0.0
     return means[np.argsort(means.sum(axis=1), kind="stable")]
 
 
-def nearest_cluster(features: Column, means: np.ndarray) -> Column:
-    """The number of the mean that is nearest to each vector."""
-    return per_vector(lambda vectors: _nearest(vectors, means).astype(np.int32), "int", features)
+def assign_clusters(records: DataFrame, means: np.ndarray) -> DataFrame:
+    """Replace `features` by `cluster`, the number of the nearest mean."""
+    return map_vectors(records, lambda vectors: _nearest(vectors, means).astype(np.int32), "cluster int")
 
 
 def means_table(means: np.ndarray) -> pa.Table:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.box import QUARTER_TURNS, Box
-from linkvox.functions.vectors import per_vector
 from linkvox.operators.learning.classifier import Classifier
 from linkvox.operators.learning.features import FeatureSet
 from linkvox.operators.learning.moments import Moments, moments_by_group
+from linkvox.operators.voxels.vectors import map_vectors
 
 FOLDS = 3
 
@@ -94,10 +94,10 @@ def _try_all(records: DataFrame, trials: list[tuple[Classifier, np.ndarray]], de
         found = np.column_stack([classifier.margins(vectors[:, shown]) >= 0 for classifier, shown in trials])
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(trials), found.ravel())
 
-    per_trial = per_vector(verdicts, "array<boolean>", F.col("features"))
-    outcomes = F.posexplode(per_trial).alias("trial", "finds_foreground")
+    tried = map_vectors(records.select("volume_id", "label", "features"), verdicts, "verdicts array<boolean>")
+    outcomes = F.posexplode("verdicts").alias("trial", "finds_foreground")
     described = {name: F.lit([each[name] for each in descriptions])[F.col("trial")] for name in descriptions[0]}
-    return records.select("volume_id", "label", outcomes).withColumns(described)
+    return tried.select("volume_id", "label", outcomes).withColumns(described)
 
 
 def _confusion(outcomes: DataFrame, *keys: str) -> DataFrame:

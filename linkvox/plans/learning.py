@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from linkvox.box import COMPACT_BOX, FULL_BOX, Box
 from linkvox.functions.vectors import packed_value
-from linkvox.functions.voxels import STANDARD_LABELS, VOXEL_KEY
+from linkvox.functions.voxels import STANDARD_LABELS
 from linkvox.operators.learning.classifier import Classifier, train_classifier
 from linkvox.operators.learning.features import FeatureSet
-from linkvox.operators.learning.patterns import cluster_means, means_table, nearest_cluster
+from linkvox.operators.learning.patterns import assign_clusters, cluster_means, means_table
 from linkvox.operators.learning.studies import is_held_out
 from linkvox.operators.voxels.neighborhoods import neighborhoods, stack_records, tiles_for, training_records
 from linkvox.operators.voxels.stacks import catalog_volumes
@@ -38,5 +38,4 @@ def cluster_textures(image: DataFrame, output_folder: str, box: Box = COMPACT_BO
     vectors = neighborhoods(tiles_for(box, image).checkpointed(), box, packed=True)
     means = cluster_means(vectors, count)
     write_table(image.sparkSession.createDataFrame(means_table(means)), f"{output_folder}/means")
-    value, cluster = packed_value(F.col("features"), box.size // 2), nearest_cluster(F.col("features"), means)
-    return vectors.select(*VOXEL_KEY, value.alias("value"), cluster.alias("cluster"))
+    return assign_clusters(vectors.withColumn("value", packed_value(F.col("features"), box.size // 2)), means)

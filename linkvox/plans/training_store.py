@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.box import FULL_BOX, Box
-from linkvox.functions.vectors import checksum
 from linkvox.operators.voxels.neighborhoods import stack_records
 from linkvox.operators.voxels.stacks import catalog_volumes
+from linkvox.operators.voxels.vectors import checksummed
 from linkvox.sources.stacks import list_files
 from linkvox.sources.vector_tables import WRITE_OPTIONS
 from linkvox.storage.commits import CommitLog
@@ -66,7 +66,7 @@ class TrainingStore:
 def summarize_volumes(records: DataFrame) -> DataFrame:
     """Per volume with records: how many, in all and by class, and the total of their vectors' checksums."""
     return (
-        records.select("volume_id", "label", checksum(F.col("features")).alias("checksum"))
+        checksummed(records.select("volume_id", "label", "features"))
         .groupBy("volume_id")
         .agg(
             F.count("*").alias("records"),

@@ -1,13 +1,13 @@
 """Queries that check and decode scans and turn them into training records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.box import COMPACT_BOX, FULL_BOX, QUARTER_TURNS, SMALL_BOX
-from linkvox.functions.vectors import checksum, packed_value
-from linkvox.functions.voxels import VOXEL_KEY
+from linkvox.functions.vectors import packed_value
 from linkvox.operators.voxels.neighborhoods import voxel_records
 from linkvox.operators.voxels.stacks import catalog_volumes
+from linkvox.operators.voxels.vectors import checksummed
 from linkvox.operators.voxels.volumes import labelled_voxels
 from linkvox.plans import training
 from linkvox.plans.scans import load_stacks, validate_folder
@@ -22,7 +22,7 @@ from linkvox.storage.workspace import work_folder
 def training_set_from_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled 21x21x7 records of a folder of stacks, each with the size and checksum of its written vector."""
     records = training.build_from_stacks(spark, stack_folder(spark, sf_dir), work_folder(spark, "training-set"))
-    return records.select(*VOXEL_KEY, "label", _vector_size(), _checksum())
+    return checksummed(records.withColumn("vector_size", F.length("features")))
 
 
 def training_set_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def training_set_rotated(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = training.build_from_voxels(
         image, distances, output, FULL_BOX, packed=True, turns=QUARTER_TURNS, by_volume=False
     )
-    return records.select(*VOXEL_KEY, "rotation", "label", _checksum())
+    return checksummed(records)
 
 
 def training_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,18 +98,10 @@ def voxel_neighborhoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size, middle value and checksum of the written 21x21x7 vector of every interior voxel, labelled or not."""
     image = read_table(spark, sf_dir, "image_voxels")
     vectors = training.extract_neighborhoods(image, work_folder(spark, "neighborhoods"))
-    middle = packed_value(F.col("features"), FULL_BOX.size // 2).alias("middle_value")
-    return vectors.select(*VOXEL_KEY, _vector_size(), middle, _checksum())
+    middle = packed_value(F.col("features"), FULL_BOX.size // 2)
+    return checksummed(vectors.withColumns({"vector_size": F.length("features"), "middle_value": middle}))
 
 
 def label_voxels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Foreground and background labels for whole volumes, from the expert's distance maps."""
     return labelled_voxels(read_table(spark, sf_dir, "distance_voxels"))
-
-
-def _vector_size() -> Column:
-    return F.length("features").alias("vector_size")
-
-
-def _checksum() -> Column:
-    return checksum(F.col("features")).alias("checksum")

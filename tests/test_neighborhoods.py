@@ -1,14 +1,13 @@
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from linkvox.box import QUARTER_TURNS, SMALL_BOX, Box
-from linkvox.functions.vectors import checksum, unpack
 from linkvox.functions.voxels import LEGACY_LABELS, STANDARD_LABELS, LabelRule
 from linkvox.operators.voxels.neighborhoods import neighborhoods, rotate_records, training_records, voxel_records
 from linkvox.operators.voxels.planes import dense_planes
 from linkvox.operators.voxels.tiles import tile_voxels
+from linkvox.operators.voxels.vectors import checksummed, unpacked
 from linkvox.operators.voxels.volumes import labelled_voxels
 from tests.support import plain_voxels
 from tests.support.built_tables import noisy_pair, voxel_rows
@@ -53,9 +52,9 @@ def test_tile_seams_leave_no_trace(voxels, shape):
     image[8, 4, 3] = distance[3, 3, 3] = -1
     box = Box(5, 3, 3)
     records = training_records(tile_voxels(voxels(image), box.radius, voxels(distance), shape), box, packed=True)
-    unpacked = records.select("x", "y", "z", "label", unpack(F.col("features")), checksum(F.col("features")))
-    expected = plain_voxels.records(image, distance, box.sides)
-    assert_same_rows(unpacked, [(*head, vector.tolist(), plain_voxels.checksum(vector)) for *head, vector in expected])
+    expected = list(plain_voxels.records(image, distance, box.sides))
+    assert_same_rows(unpacked(records), [(1, *head, vector.tolist()) for *head, vector in expected])
+    assert_same_rows(checksummed(records), [(1, *head, plain_voxels.checksum(vector)) for *head, vector in expected])
 
 
 def test_coordinates_may_reach_the_largest_integer(voxels):

@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkvox.box import SMALL_BOX
-from linkvox.functions.vectors import unpack
 from linkvox.operators.voxels.neighborhoods import training_records, voxel_records
 from linkvox.operators.voxels.stacks import catalog_volumes, pair_tiles
+from linkvox.operators.voxels.vectors import unpacked
 from linkvox.plans.training import build_from_stacks, export_legacy_text, export_text
 from linkvox.plans.training_store import TrainingStore
 from linkvox.sources.stacks import list_files
@@ -33,10 +33,6 @@ def records_of(*volume_ids) -> list[tuple]:
     ]
 
 
-def unpacked(records):
-    return records.withColumn("features", unpack(F.col("features")))
-
-
 def test_chosen_volumes_are_built_and_bad_pairs_reported(spark, tmp_path):
     inbox = deliver(tmp_path / "in box %41", 1, 2, 3, 4)
     (tmp_path / "in box %41" / "4_dist.tiff").write_bytes(b"")
