@@ -17,10 +17,26 @@ from linkvox.plans.voxel_store import VoxelStore
 from linkvox.queries import all_queries
 from linkvox.session import build_session
 from linkvox.sources.dumps import read_page_dump
+from linkvox.sources.tables import SCHEMAS
 from linkvox.storage.workspace import write_table
+from linkvox.streaming import links as link_streams
+from linkvox.streaming import scans as scan_streams
+from linkvox.streaming.feeds import read_feed
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each streaming job, and the input table whose rows it takes.
+STREAMS = {
+    "links": (link_streams.collect_links, "dump_lines"),
+    "edits": (link_streams.follow_edits, "dump_updates"),
+    "edit-health": (link_streams.watch_edit_feed, "dump_updates"),
+    "daily-targets": (link_streams.count_daily_sources, "page_links"),
+    "top-pages": (link_streams.refresh_top_pages, "page_links"),
+    "stack-pairs": (scan_streams.pair_arrivals, "stack_files"),
+    "training-set": (scan_streams.extend_training_set, "stack_files"),
+    "voxel-labels": (scan_streams.label_arriving_voxels, "voxel_lines"),
+}
+
 
 def rank_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the best pages of a folder of bz2 page dumps as one text file."""
@@ -101,6 +117,14 @@ def extend_training_set(spark: SparkSession, args: argparse.Namespace) -> None:
     TrainingStore(spark, args.output, args.box).add_folder(args.input)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed the Parquet files that arrive in a folder to a streaming job, continuing where it last stopped."""
+    define_job, table = STREAMS[args.name]
+    job = define_job(read_feed(spark, args.input, SCHEMAS[table], args.files_per_batch), args.output)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(**trigger).awaitTermination()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables and write its result as Parquet."""
     write_table(all_queries()[args.name](spark, args.input), f"{args.output}/{args.name}")
@@ -142,6 +166,10 @@ def build_parser() -> argparse.ArgumentParser:
     once.add_argument("--arrays", action="store_true", help="store vectors as arrays instead of bytes")
     once.add_argument("--text", action="store_true", help="also write label and vector as sorted text")
 
+    follow = command(stream)
+    follow.add_argument("--name", required=True, choices=STREAMS)
+    follow.add_argument("--files-per-batch", type=int, default=1000)
+    follow.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every so often: "5 minutes"')
     command(query).add_argument("--name", required=True, choices=all_queries(), metavar="QUERY")
     return parser
 

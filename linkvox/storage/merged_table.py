@@ -43,8 +43,8 @@ class MergedTable:
         folded = self.log.read(self.schema, numbers=_covering(number - 1, after=number - _span(number)))
         self.log.write(number, self.combine(folded.unionByName(batch.select(folded.columns))))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, combined: bool = True) -> DataFrame:
+        """The current rows. A reader that combines them anyway can take them as they are stored, without a shuffle."""
         numbers = _covering(self.log.last_number())
         rows = self.log.read(self.schema, numbers=numbers)
-        return self.combine(rows) if len(numbers) > 1 else rows
+        return self.combine(rows) if combined and len(numbers) > 1 else rows

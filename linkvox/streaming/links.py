@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
 from linkvox.functions.times import utc_day
-from linkvox.operators.links.graph import drop_self_links, to_link_list
+from linkvox.operators.links.graph import clean_link_list, to_link_list
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.pagerank import ITERATIONS, TOP_COUNT, pagerank, top_pages
 from linkvox.operators.links.pages import page_outlinks
@@ -13,8 +13,10 @@ from linkvox.operators.links.updates import parse_updates
 from linkvox.operators.ordering import top_rows
 from linkvox.plans.page_store import PageStore
 from linkvox.storage.commits import CommitLog
+from linkvox.storage.merged_table import MergedTable
 from linkvox.streaming.jobs import StreamJob, keep_counts, keep_distinct
 
+_LINK_LIST = "src string, dst string"
 _TOP_PAGES = "position int, page string, rank double"
 
 
@@ -58,15 +60,16 @@ def count_daily_sources(sightings: DataFrame, folder: str, count: int = 10) -> S
 def refresh_top_pages(
     sightings: DataFrame, folder: str, count: int = TOP_COUNT, iterations: int = ITERATIONS
 ) -> StreamJob:
-    """Add each batch's new pages and links to a stored graph, rank it all and commit the top list to `listings`."""
-    graph = keep_distinct(drop_self_links(sightings), folder)
+    """Add each batch's pages and links to a stored graph, rank it all and commit the top list to `listings`."""
+    graph = MergedTable(CommitLog(sightings.sparkSession, f"{folder}/graph"), _LINK_LIST, clean_link_list)
     listings = CommitLog(sightings.sparkSession, f"{folder}/listings")
 
-    def republish(new_links: DataFrame, number: int) -> None:
-        graph.store(new_links, number)
-        listings.write(number, top_pages(pagerank(index_graph(graph.result()), iterations), count))
+    def republish(batch: DataFrame, number: int) -> None:
+        graph.merge(batch, number)
+        ranks = pagerank(index_graph(graph.read(combined=False)), iterations)
+        listings.write(number, top_pages(ranks, count))
 
     def last_listing() -> DataFrame:
         return listings.read(_TOP_PAGES, numbers=list(listings.commits())[-1:])
 
-    return StreamJob(graph.stream, folder, republish, last_listing)
+    return StreamJob(sightings, folder, republish, last_listing)

@@ -1,13 +1,19 @@
 import bz2
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from linkvox.box import Box
 from linkvox.cli import main
 from linkvox.plans.page_store import PageStore
+from linkvox.plans.training_store import TrainingStore
+from linkvox.plans.voxel_store import VoxelStore
 from linkvox.sources.listings import read_listing
 from linkvox.sources.tables import SCHEMAS
+from linkvox.streaming.feeds import read_feed
+from linkvox.streaming.scans import label_arriving_voxels
 from tests.support import plain_links, plain_voxels
 from tests.support.built_tables import arrow_table, at, noisy_pair, page_line
 from tests.support.compare import assert_same_rows, rows_of, text_parts
@@ -17,12 +23,26 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 LINKS = [("A", "B"), ("A", "C"), ("B", "C")]
 RANKS = plain_links.pagerank([], LINKS, iterations=2)
+PAIR = noisy_pair(1, (6, 5, 2))
 
 
 def run(*arguments) -> None:
     main(list(map(str, arguments)))
 
 
+def table_file(folder: Path, name: str, rows: list[tuple]) -> Path:
+    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
+    return folder / f"{name}.parquet"
+
+
+@pytest.fixture
+def scans(tmp_path):
+    (tmp_path / "scans").mkdir()
+    for kind, volume in zip(("image", "dist"), PAIR):
+        (tmp_path / "scans" / f"1_{kind}.tiff").write_bytes(write_tiff(volume))
+    return tmp_path / "scans"
+
+
 @pytest.fixture
 def dump(tmp_path):
     (tmp_path / "dump").mkdir()
@@ -52,18 +72,36 @@ def test_the_listing_of_adjacency_text_can_be_published(spark, tmp_path):
 
 
 def test_edits_are_merged_into_a_dump(spark, dump, tmp_path):
-    pq.write_table(arrow_table(SCHEMAS["dump_updates"], [(1, at(1), at(1), True, "A:")]), tmp_path / "edits.parquet")
-    run("merge-edits", tmp_path / "edits.parquet", tmp_path / "store", "--dump", dump)
+    edits = table_file(tmp_path, "dump_updates", [(1, at(1), at(1), True, "A:")])
+    run("merge-edits", edits, tmp_path / "store", "--dump", dump)
     assert rows_of(PageStore(spark, f"{tmp_path}/store").pages()) == [("B", ["C"], None)]
 
 
-def test_stacks_become_sorted_text_in_four_turns(tmp_path):
-    pair = noisy_pair(1, (6, 5, 2))
-    for kind, volume in zip(("image", "dist"), pair):
-        (tmp_path / f"1_{kind}.tiff").write_bytes(write_tiff(volume))
-    run("training-set", tmp_path, tmp_path / "out", "--box", "3x3x1", "--rotate", "--text")
+def test_stacks_are_checked_loaded_and_added_to_a_training_set(spark, scans, tmp_path):
+    manifest = table_file(tmp_path, "stack_manifest", [("1_image.tiff", 6, 5, 2), ("1_dist.tiff", 6, 5, 9)])
+    run("validate-stacks", scans, tmp_path, "--manifest", manifest)
+    statuses = spark.read.parquet(f"{tmp_path}/status").select("file_name", "status")
+    assert dict(rows_of(statuses)) == {"1_image.tiff": "ok", "1_dist.tiff": "depth_mismatch"}
+    run("load-stacks", scans, tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/voxels").count() == 2 * PAIR[0].size
+    run("extend-training-set", scans, tmp_path, "--box", "3x3x1")
+    assert rows_of(TrainingStore(spark, str(tmp_path), Box(3, 3, 1)).volumes()) == [(1, 1)]
+
+
+def test_voxel_text_is_merged_or_streamed(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    table_file(tmp_path / "feed", "voxel_lines", [(1, "image", at(1), "2,3,4:200"), (1, "dist", at(1), "2,3,4:0")])
+    run("merge-voxel-text", tmp_path / "feed", tmp_path / "store")
+    assert VoxelStore(spark, f"{tmp_path}/store").voxels().count() == 2
+    run("stream", tmp_path / "feed", tmp_path / "job", "--name", "voxel-labels")
+    job = label_arriving_voxels(read_feed(spark, f"{tmp_path}/feed", SCHEMAS["voxel_lines"], 1), f"{tmp_path}/job")
+    assert rows_of(job.result()) == [(1, 2, 3, 4, 200, 1)]
+
+
+def test_stacks_become_sorted_text_in_four_turns(scans, tmp_path):
+    run("training-set", scans, tmp_path / "out", "--box", "3x3x1", "--rotate", "--text")
     lines = sum(text_parts(tmp_path / "out" / "text"), [])
-    records = list(plain_voxels.records(*pair, (3, 3, 1)))
+    records = list(plain_voxels.records(*PAIR, (3, 3, 1)))
     assert lines[::4] == [",".join(map(str, [label, *vector])) for *_, label, vector in records]
     assert lines[2::4] == [",".join(map(str, [label, *vector[::-1]])) for *_, label, vector in records]
 
