@@ -79,7 +79,8 @@ class StackTiles:
     """The tiles of readable `stacks(volume_id, ny, nz, path, overlay_path)`; the last may be null.
 
     Spark shuffles only the addresses of bands of tiles, and each task reads the rows of its own bands. So
-    no pixel is shuffled and no task holds a whole stack.
+    no pixel is shuffled and no task holds a whole stack. Tiles cover the voxels that lie at least `margin`
+    from every border, so stacks too small for a single box are not read at all.
     """
 
     stacks: DataFrame
@@ -96,8 +97,9 @@ class StackTiles:
                 yield from run(tile)
 
         bands = self.stacks.select("volume_id", "ny", "nz", "path", "overlay_path")
-        for axis, side in zip("yz", shape[1:]):
-            bands = bands.withColumn(axis, F.explode(F.sequence(F.lit(0), F.col(f"n{axis}") - 1, F.lit(side))))
+        for axis, first, side in zip("yz", margin[1:], shape[1:]):
+            last = F.col(f"n{axis}") - 1 - first
+            bands = bands.where(last >= first).withColumn(axis, F.explode(F.sequence(F.lit(first), last, F.lit(side))))
         spread = bands.repartition(task_count(bands.sparkSession), "volume_id", "y", "z")
         return spread.sortWithinPartitions("volume_id", "z", "y").mapInArrow(per_band, schema)
 
@@ -137,13 +139,11 @@ def _read_tiles(bands: Iterator[dict], margin: Triple, shape: Triple) -> Iterato
         return np.stack([page.read_rows(file, start[1], stop[1]) for page in pages[start[2] : stop[2]]]).T
 
     for band in bands:
-        corner = np.array([0, band["y"], band["z"]])
+        corner = np.array([margin[0], band["y"], band["z"]])
         paths = filter(None, (band["path"], band["overlay_path"]))
-        layers = [read(path, np.maximum(corner - margin, 0), corner + shape + margin) for path in paths]
-        for x in range(0, len(layers[0]), shape[0]):
-            corner = np.array([x, band["y"], band["z"]])
-            origin = np.maximum(corner - margin, 0)
-            columns = slice(origin[0], x + shape[0] + margin[0])
+        layers = [read(path, corner - margin, corner + shape + margin) for path in paths]
+        for x in range(0, len(layers[0]) - 2 * margin[0], shape[0]):
+            columns = slice(x, x + shape[0] + 2 * margin[0])
             values, *overlay = (np.ascontiguousarray(layer[columns], np.int32) for layer in layers)
-            owns = owned_mask(values.shape, corner - origin, shape)
+            origin, owns = corner - margin + (x, 0, 0), owned_mask(values.shape, margin, shape)
             yield Tile(band["volume_id"], origin, values, overlay[0] if overlay else None, owns)

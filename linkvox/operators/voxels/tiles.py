@@ -56,7 +56,7 @@ class Tiles(Protocol):
         """`volume_id` and the `columns`, given as DDL, of all rows that `kernel` yields for all tiles."""
 
 
-def owned_mask(array_shape: Sequence[int], start: np.ndarray, tile_shape: Triple) -> np.ndarray:
+def owned_mask(array_shape: Sequence[int], start: Sequence[int], tile_shape: Triple) -> np.ndarray:
     """Marks the block of `tile_shape` that begins at the array position `start`, which may lie outside."""
     mask = np.zeros(array_shape, bool)
     mask[tuple(slice(max(first, 0), max(first + side, 0)) for first, side in zip(start, tile_shape))] = True

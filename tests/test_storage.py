@@ -39,9 +39,12 @@ def test_work_goes_to_the_folder_that_the_cluster_names():
     assert work_folder(cluster, "job") != work_folder(cluster, "job")
 
 
-def test_a_cluster_gets_no_local_folder():
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(stand_in_session("yarn", {}))
+def test_only_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert shared_folder(stand_in_session("local[2]", {})).startswith(str(tmp_path))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_folder(stand_in_session(master, {}))
 
 
 def test_a_sibling_session_inherits_what_was_set_at_run_time(spark, many_tasks):
