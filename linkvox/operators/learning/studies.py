@@ -80,8 +80,8 @@ def _total(moments: Iterable[Moments]) -> Moments | None:
     return reduce(Moments.__add__, moments) if moments else None
 
 
-def _count(classes: Iterable[Moments | None]) -> np.int64:
-    return np.int64(sum(each.count for each in classes if each))
+def _count(classes: Iterable[Moments | None]) -> int:
+    return sum(each.count for each in classes if each)
 
 
 def _try_all(records: DataFrame, trials: list[tuple[Classifier, np.ndarray]], descriptions: list[dict]) -> DataFrame:
@@ -102,7 +102,7 @@ def _try_all(records: DataFrame, trials: list[tuple[Classifier, np.ndarray]], de
 
 def _confusion(outcomes: DataFrame, *keys: str) -> DataFrame:
     is_foreground, found = F.col("label") == 1, F.col("finds_foreground")
-    return outcomes.groupBy(*keys, "train_records").agg(
+    return outcomes.groupBy(*keys, F.col("train_records").cast("long")).agg(
         F.count_if(is_foreground).alias("foreground"),
         F.count_if(~is_foreground).alias("background"),
         F.count_if(is_foreground & found).alias("true_foreground"),

@@ -22,13 +22,15 @@ SECTION_HOPS = 3
 MIN_END_WEIGHT = 0.15
 
 
-def trace_centerlines(image: DataFrame, min_excess: int = 13, min_length: float = 10.0) -> DataFrame:
+def trace_centerlines(image: DataFrame, min_excess: int = 13, min_elongation: float = 1.5) -> DataFrame:
     """One row per point of a centre line.
 
     `axon` names the line within its volume by the voxel where it starts. `position` counts its points from 1
     outwards, and `parent_position` is the point before, null at the start. `x`, `y` and `z` are fractional.
     `is_branch_point` marks the forks. `length`, in voxels, and `branch_points` describe the whole axon.
-    Voxels count from `min_excess` above the local ground; regions shorter than `min_length` are blots or noise.
+
+    Voxels count from `min_excess` above the local ground. A region is an axon if it is `min_elongation` times
+    as long as it is thick. That drops blots and noise, but keeps an axon that only cuts a corner of the scan.
     """
     sections = _sections(_hops_from_an_end(above_ground(image, min_excess)))
     points = with_position(_move_forks_back(_prune_spurs(sections)), ["level", "entry"], within=["region"])
@@ -38,9 +40,12 @@ def trace_centerlines(image: DataFrame, min_excess: int = 13, min_length: float
 
     start = F.when(F.col("level") == 0, F.concat_ws(",", *(f"entry.{axis}" for axis in AXES)))
     axons = points.groupBy("region").agg(
-        F.max(start).alias("axon"), F.sum("step").alias("length"), F.count_if("is_branch_point").alias("branch_points")
+        F.max(start).alias("axon"),
+        F.sum("step").alias("length"),
+        F.sqrt(F.try_divide(F.sum("voxels"), F.sum("step"))).alias("thickness"),
+        F.count_if("is_branch_point").alias("branch_points"),
     )
-    return lookup(points, axons.where(F.col("length") >= min_length), "region").select(
+    return lookup(points, axons.where(F.col("length") >= min_elongation * F.col("thickness")), "region").select(
         "volume_id", "axon", "position", "parent_position", *AXES, "is_branch_point", "length", "branch_points"
     )
 
@@ -66,6 +71,7 @@ def _sections(voxels: DataFrame) -> DataFrame:
     centres = voxels.groupBy("volume_id", "region", "section", "level").agg(
         *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in AXES),
         F.sum(weight).alias("weight"),
+        F.count("*").alias("voxels"),
         F.min(F.struct("hops", *AXES)).alias("entry"),
     )
 
