@@ -1,7 +1,8 @@
 """PageRank by power iteration.
 
 An iteration is one Spark job with one shuffle: links and ranks stay partitioned by node id, only the
-partial sums of contributions move, and the dangling mass is measured while these sums are stored.
+partial sums of contributions move, and the dangling mass is measured while these sums are stored. Only
+if some source has so many links that it is cut into shards are the ranks shuffled as well.
 """
 
 from collections import deque
