@@ -57,7 +57,8 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skewed_like: DataFrame) -> DataFrame:
-    fingerprint = F.xxhash64(*keys)
+    # Equal numbers of different types hash differently, and both sides must agree on which keys are hot.
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     hot_keys = _heaviest(skewed_like, fingerprint)
     if not hot_keys:
         return rows.join(table.hint("merge"), keys, how)

@@ -19,8 +19,9 @@ def skewed(frame):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_salted_lookup_equals_a_join(frame, skewed, as_if_huge, how):
-    table = frame("key int, name string", [(key, f"n{key}") for key in range(5, 30)])
+@pytest.mark.parametrize("key_type", ["smallint", "int", "long"])
+def test_salted_lookup_equals_a_join(frame, skewed, as_if_huge, how, key_type):
+    table = frame(f"key {key_type}, name string", [(key, f"n{key}") for key in range(5, 30)])
     assert sorted(rows_of(lookup(skewed, table, "key", how))) == sorted(rows_of(skewed.join(table, "key", how)))
 
 

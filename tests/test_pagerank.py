@@ -86,11 +86,12 @@ def test_the_session_is_left_as_it_was(spark, frame):
     assert spark.conf.getAll == settings and spark.getActiveSession() is spark
 
 
-def test_topics_in_different_passes_do_not_mix(frame, monkeypatch):
+def test_many_topics_on_a_huge_graph_get_the_same_ranks(frame, monkeypatch, request):
     graph = index_graph(frame("page_links", SIX_PAGES))
     topics = frame("topic_pages", [("x", "A"), ("y", "D"), ("y", "E"), ("z", "F")])
     together = rows_of(rank_variants.topic_pagerank(graph, topics, iterations=2))
     monkeypatch.setattr(rank_variants, "TOPICS_PER_PASS", 2)
+    request.getfixturevalue("as_if_huge")
     assert_same_rows(rank_variants.topic_pagerank(graph, topics, iterations=2), together)
     assert ("z", "F", 1.0) in together
 
