@@ -8,16 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkvox.storage.files import child_names, create_marker
+from linkvox.storage.files import claim, matching_names
 from linkvox.storage.workspace import read_divided
 
 
+class CommitConflict(RuntimeError):
+    """Another writer has finished a commit with the same number. Nothing was changed, so the job can be repeated."""
+
+
 @dataclass(frozen=True)
 class CommitLog:
-    """Numbered commits under `folder`, for one writer at a time.
+    """Numbered commits under `folder`. Each number belongs to the first attempt that finishes with it.
 
-    An attempt writes to paths of its own and counts once its marker file exists. Whatever a stopped
-    attempt leaves behind is never read, so nothing has to be renamed or deleted, and readers always
+    An attempt writes to paths of its own and counts once it has claimed its number. Whatever a stopped
+    attempt leaves behind is never read, so no data has to be moved or deleted, and readers always
     see a complete state.
     """
 
@@ -26,27 +30,31 @@ class CommitLog:
 
     def commits(self) -> dict[int, str]:
         """The name of each finished commit, by ascending number."""
-        names = child_names(self.spark, f"{self.folder}/_commits")
-        return {int(name.split("-")[0]): name for name in names if name[0].isdigit()}
+        names = matching_names(self.spark, f"{self.folder}/_commits", "[0-9]*/[0-9]*")
+        return {int(name.split("-")[0]): name for name in names}
 
     def last_number(self) -> int:
         """The highest finished number, or 0 before the first commit."""
         return max(self.commits(), default=0)
 
     @contextmanager
-    def attempt(self, number: int) -> Iterator[str]:
-        """Yield a fresh commit name, and finish that commit if the block ends without an error."""
+    def attempt(self, number: int, replayable: bool = False) -> Iterator[str]:
+        """Yield a fresh commit name, and finish that commit if the block ends without an error.
+
+        A number that is taken is a conflict, unless it is `replayable`: it stands for the same data every time.
+        """
         name = f"{number:010d}-{uuid.uuid4().hex}"
         yield name
-        create_marker(self.spark, f"{self.folder}/_commits/{name}")
+        if not claim(self.spark, f"{self.folder}/_commits/{number:010d}", name) and not replayable:
+            raise CommitConflict(f"commit {number} of {self.folder} was finished by another writer")
 
     def path(self, name: str, table: str = "rows") -> str:
         """Where the commit `name` keeps its share of `table`."""
         return f"{self.folder}/{table}/commit={name}"
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Commit `rows` under `number`. If a number is written twice, readers see one of the two."""
-        with self.attempt(number) as name:
+    def write(self, number: int, rows: DataFrame, replayable: bool = False) -> None:
+        """Commit `rows` under `number`."""
+        with self.attempt(number, replayable) as name:
             rows.write.parquet(self.path(name))
 
     def read(

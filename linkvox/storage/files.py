@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(path: str) -> str:
+    """`path` as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)
@@ -22,6 +29,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Sorted names of the few files below `folder` whose relative path matches a glob pattern."""
+    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [] if status.isFile())
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)
@@ -32,3 +45,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Make `folder` appear with the empty file `name` in it. False if someone else has made it first.
+
+    A draft is renamed, which is one step, and never replaces a folder that holds something.
+    """
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location):
+        return False
+    draft = f"{location.getParent().toString()}/_draft-{name}"
+    create_marker(spark, f"{draft}/{name}")
+    file_system.rename(_resolve(spark, draft)[1], location)
+    return name in child_names(spark, folder)

@@ -38,10 +38,11 @@ class MergedTable:
         """Add `batch`. Until this has finished, readers see the table as it was.
 
         If merging a batch twice would count it twice, number the batches from 1: a number counts once.
+        Of two unnumbered merges that overlap in time, the one that ends later raises `CommitConflict`.
         """
-        number = number or self.log.last_number() + 1
+        replayable, number = number is not None, number or self.log.last_number() + 1
         folded = self.log.read(self.schema, numbers=_covering(number - 1, after=number - _span(number)))
-        self.log.write(number, self.combine(folded.unionByName(batch.select(folded.columns))))
+        self.log.write(number, self.combine(folded.unionByName(batch.select(folded.columns))), replayable)
 
     def read(self, combined: bool = True) -> DataFrame:
         """The current rows. A reader that combines them anyway can take them as they are stored, without a shuffle."""

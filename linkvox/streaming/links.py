@@ -67,7 +67,7 @@ def refresh_top_pages(
     def republish(batch: DataFrame, number: int) -> None:
         graph.merge(batch, number)
         ranks = pagerank(index_graph(graph.read(combined=False)), iterations)
-        listings.write(number, top_pages(ranks, count))
+        listings.write(number, top_pages(ranks, count), replayable=True)
 
     def last_listing() -> DataFrame:
         return listings.read(_TOP_PAGES, numbers=list(listings.commits())[-1:])

@@ -7,21 +7,21 @@ from unittest.mock import patch
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from linkvox.storage.files import create_marker
+from linkvox.storage.files import claim
 
 
 def stop_at_commit(number: int, after_marker: bool = False) -> AbstractContextManager:
     """Make the commit with this number, counted from now, fail when all its data is written."""
     numbers = count(1)
 
-    def finish_commit(spark, path: str) -> None:
-        is_fatal = next(numbers) == number
-        if after_marker or not is_fatal:
-            create_marker(spark, path)
-        if is_fatal:
-            raise InterruptedError("stopped by the test")
+    def finish_commit(spark, folder: str, name: str) -> bool:
+        if next(numbers) != number:
+            return claim(spark, folder, name)
+        if after_marker:
+            claim(spark, folder, name)
+        raise InterruptedError("stopped by the test")
 
-    return patch("linkvox.storage.commits.create_marker", finish_commit)
+    return patch("linkvox.storage.commits.claim", finish_commit)
 
 
 def lose_first_attempts(frame: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from types import SimpleNamespace
 
@@ -11,7 +12,8 @@ from linkvox.plans.voxel_store import VoxelStore
 from linkvox.session import sibling_session
 from linkvox.sources.stacks import place_files
 from linkvox.storage import merged_table
-from linkvox.storage.commits import CommitLog
+from linkvox.storage.commits import CommitConflict, CommitLog
+from linkvox.storage.files import claim
 from linkvox.storage.merged_table import MergedTable
 from linkvox.storage.workspace import checkpoint_measuring, shared_folder, store_measuring, work_folder, write_table
 from tests.support.built_tables import at, page_line
@@ -92,6 +94,22 @@ def test_a_numbered_batch_counts_once_even_if_it_folds_others(spark, tmp_path, m
     assert_same_rows(appended.read(), [(1,), (2,), (3,)])
 
 
+def test_the_second_writer_of_a_number_is_told_and_loses_nothing(table, frame):
+    slow, quick = frame(VERSIONS, [(1, 1, "slow")]), frame(VERSIONS, [(2, 1, "quick")])
+    with pytest.raises(CommitConflict), table.log.attempt(1) as name:
+        slow.write.parquet(table.log.path(name))
+        table.merge(quick)
+    assert rows_of(table.read()) == [(2, 1, "quick")]
+    table.merge(slow)
+    assert_same_rows(table.read(), [(1, 1, "slow"), (2, 1, "quick")])
+
+
+def test_of_many_claims_at_once_exactly_one_succeeds(spark, tmp_path):
+    for number in range(10):
+        with ThreadPoolExecutor(8) as pool:
+            assert sum(pool.map(partial(claim, spark, f"{tmp_path}/{number}"), [f"{number}-{n}" for n in range(8)])) == 1
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(table, frame):
     table.merge(frame(VERSIONS, [(1, 1, "old")]))
     update = frame(VERSIONS, [(1, 2, "new")])
