@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from linkvox.session import task_count
 from linkvox.storage.workspace import checkpoint_measuring
@@ -21,7 +21,7 @@ def lookup(
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a flat `table` that has one row, or a few, per key.
+    """Join `rows` to a `table` that has one row, or a few, per key.
 
     The table is measured first and broadcast if it is small. Otherwise both sides are shuffled, and
     the rows of the heaviest keys are salted over all tasks. Finding those keys takes a pass over
@@ -49,13 +49,22 @@ def lookup_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataF
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The stored table, and whether it is small enough to broadcast."""
-    variable = [field.name for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
-    fixed_bytes = F.lit(8 + 8 * len(table.columns))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in variable), fixed_bytes)
-    stored, measured = checkpoint_measuring(table, size=F.sum(row_bytes))
+    stored, measured = checkpoint_measuring(table, size=F.sum(_bytes_of(F.struct("*"), table.schema)))
     return stored, (measured["size"] or 0) <= BROADCAST_BYTES
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in a row."""
+    content = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, item: total + _bytes_of(item, kind.elementType))
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skewed_like: DataFrame) -> DataFrame:
     # Equal numbers of different types hash differently, and both sides must agree on which keys are hot.
     fingerprint = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
@@ -66,12 +75,17 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     salts = task_count(rows.sparkSession)
     is_hot = fingerprint.isin(hot_keys)
     # The task's number spreads even identical rows. Unlike a random salt, it is the same if the task is retried.
-    row_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
+    spread = F.hash(F.spark_partition_id(), *_hashable_columns(rows))
+    row_salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted_table = table.withColumn("_salt", F.explode(every_salt)).hint("merge")
     return rows.withColumn("_salt", row_salt).join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if name.isidentifier() and "map<" not in kind and "variant" not in kind]
+
+
 def _heaviest(rows: DataFrame, key: Column) -> list[int]:
     """The most frequent keys. Any other key is small, or has under a thousandth of the rows."""
     counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > HOT_KEY_ROWS)

@@ -53,14 +53,19 @@ def checkpoint_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return checkpoint(observed), observation.get
 
 
-def store_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpoint_measuring`, but as a Parquet table in the shared folder.
+def store(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table in the shared folder.
 
     That forgets the partitioning, but is faster to scan and has a true size. A checkpoint inherits the
     optimizer's size estimate, which grows beyond all bounds in a loop that joins its state with itself.
     """
+    return write_table(frame, work_folder(frame.sparkSession, "table"))
+
+
+def store_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `frame` and evaluate aggregates over it in the same pass."""
     observed, observation = _observed(frame, aggregates)
-    return write_table(observed, work_folder(frame.sparkSession, "table")), observation.get
+    return store(observed), observation.get
 
 
 def write_table(

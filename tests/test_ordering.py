@@ -34,6 +34,13 @@ def test_lookup_broadcasts_only_small_tables_and_otherwise_spreads_hot_keys(fram
     assert "Broadcast" not in plan_of(joined) and max(rows_per_task) < sum(rows_per_task) / 2
 
 
+def test_lookup_measures_what_is_nested_in_a_table(frame, skewed, monkeypatch):
+    monkeypatch.setattr("linkvox.operators.skew.BROADCAST_BYTES", 1_000)
+    schema = "key int, notes array<struct<note: string>>"
+    assert "Broadcast" in plan_of(lookup(skewed, frame(schema, [(7, [{"note": "short"}])]), "key"))
+    assert "Broadcast" not in plan_of(lookup(skewed, frame(schema, [(7, [{"note": "long" * 500}])]), "key"))
+
+
 def test_positions_run_across_slices(skewed, many_tasks):
     expected = [(*row, position) for position, row in enumerate(sorted(rows_of(skewed), reverse=True), start=1)]
     assert_same_rows(with_position(skewed, [F.desc("key"), F.desc("value")]), expected)
