@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkvox.operators.ordering import latest_per_key
+from linkvox.session import in_session, sibling_session
 from linkvox.storage.commits import CommitLog
 from linkvox.storage.merged_table import MergedTable
 
+# State never expires, because no row may be dropped for being late. So it is kept on disk, in RocksDB with
+# one bounded cache per executor. Settings that the caller's session has made itself take precedence.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,7 +41,10 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background with a trigger of Spark's, such as `processingTime="5 minutes"`."""
-        writer = self.stream.writeStream.foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
+        spark = self.stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+        stream = in_session(sibling_session(spark, settings), self.stream)
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
         return writer.trigger(**trigger).start(outputMode="update", checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:
