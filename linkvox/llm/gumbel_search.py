@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from linkvox.llm.arrays import GOLDEN, mix, ranges, run_starts
+from linkvox.llm.arrays import GOLDEN, mix, owners, ranges, run_starts
 from linkvox.llm.piece_lattice import END, Lattice
 
-# No Gumbel noise that is made from a uniform number of 52 bits exceeds this.
-MAX_NOISE = 37.0
+# No Gumbel noise that is made from a uniform number of 32 bits exceeds this.
+MAX_NOISE = 23.0
 NOTHING = -1
 
 
@@ -142,24 +142,18 @@ class _Search:
         self, sample: Sample, dived: _Hypotheses, cursor: np.ndarray, agenda: _Hypotheses, room: int
     ) -> _Hypotheses:
         """Walk along the dives from token `cursor`, until no noise can lift what is left onto the agenda."""
-        lattice, texts, width = self.lattice, len(sample.log_probability), 16
+        lattice, number, texts, width = self.lattice, len(self.samples), len(sample.log_probability), 16
         floor = agenda.priority_at(room - 1, texts)
-        while len(cursor):
-            stop = sample.bounds[dived.text + 1]
-            dive, column = np.nonzero(cursor[:, None] + np.arange(width) < stop[:, None])
-            token = cursor[dive] + column
-            steps = np.zeros((len(cursor), width + 1))
-            steps[:, 0], steps[dive, column + 1] = dived.log_mass, lattice.log_chance[sample.edges[token]]
-            reached = np.cumsum(steps, axis=1)
-
-            node = lattice.source[sample.edges[token]]
-            others = lattice.first[node + 1] - lattice.first[node] - 1
-            dive, column, token = (np.repeat(values, others) for values in (dive, column, token))
-            edge = ranges(lattice.first[node], others)
-            edge += edge >= sample.edges[token]
-            position, log_mass = sample.positions[token], reached[dive, column] + lattice.log_chance[edge]
-            perturbed = log_mass + _gumbel(mix(self._counters(position)) + lattice.length[edge].astype(np.uint64))
-            turns = _Hypotheses(dived.text[dive], perturbed, log_mass, np.full(len(edge), len(self.samples)), position, edge)
+        while len(cursor) and len(sample.edges):
+            stop, tokens = sample.bounds[dived.text + 1], cursor[:, None] + np.arange(width)
+            steps = lattice.log_chance.take(sample.edges.take(tokens, mode="clip"))
+            reached = np.cumsum(np.column_stack([dived.log_mass, steps]), axis=1)
+            dive, column = np.nonzero((tokens < stop[:, None]) & (reached[:, :-1] + MAX_NOISE > floor[dived.text, None]))
+
+            fork, position, edge = self._other_edges(sample, cursor.take(dive) + column)
+            dive, log_mass = dive.take(fork), reached[dive, column].take(fork) + lattice.log_chance.take(edge)
+            perturbed = log_mass + _gumbel(mix(self._counters(position)) + lattice.length.take(edge))
+            turns = _Hypotheses(dived.text[dive], perturbed, log_mass, np.full(len(edge), number), position, edge)
             hopeful = np.flatnonzero(perturbed > floor[turns.text])
             cut_off = -np.logaddexp(-dived.priority[dive[hopeful]], -perturbed[hopeful])
             agenda = agenda.best_with(turns.take(hopeful)._replace(priority=cut_off), room)
@@ -170,9 +164,18 @@ class _Search:
             width *= 2
         return agenda
 
+    def _other_edges(self, sample: Sample, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each edge that could have been taken instead of one of `tokens`: which one, its position, and itself."""
+        taken = sample.edges.take(tokens)
+        node = self.lattice.source.take(taken)
+        first = self.lattice.first.take(node)
+        others = self.lattice.first.take(node + 1) - first - 1
+        fork, edge = owners(others), ranges(first, others)
+        return fork, sample.positions.take(tokens).take(fork), edge + (edge >= taken.take(fork))
+
 
 def _uniform(counters: np.ndarray) -> np.ndarray:
-    return ((mix(counters) >> 12).view(np.int64) + 0.5) * 2.0**-52
+    return ((mix(counters) >> 32).view(np.int64) + 0.5) * 2.0**-32
 
 
 def _gumbel(counters: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ _PAIR_BITS = 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces as a trie: step `i`, a state and a code point, leads to state `i + 1`, which spells `piece[i]`.
+    """The pieces as a trie: step `i`, a state and a code point, leads to state `i + 1`. State `s` spells `piece[s]`.
 
     `scores` has the log weight of each piece, and last that of an unknown character. `is_joined` has a
     hashed flag for each pair of characters that follow each other within some piece.
@@ -56,7 +56,7 @@ class Vocabulary:
         is_joined = np.zeros(1 << _PAIR_BITS, bool)
         inner = np.diff(owners([len(spelling) for spelling in spellings])) == 0
         is_joined[_pair_slots(code_points(spellings))[inner]] = True
-        pieces = np.array([spelled.get(state, NO_PIECE) for state in states.values()], np.int32)
+        pieces = np.array([spelled.get(state, NO_PIECE) for state in range(len(states) + 1)], np.int32)
         return cls(pd.Index(list(states)), pieces, alpha * scores, is_joined)
 
 
@@ -101,15 +101,15 @@ class Lattice:
         node_at[place] = np.arange(len(place))
         first, piece, length = _edges(letters, place, vocabulary)
         source = owners(np.diff(first))
-        target = node_at[place[source] + length]
+        target = node_at.take(place.take(source) + length)
 
-        log_weight, log_total = vocabulary.scores[piece], np.zeros(len(place) + 1)
+        log_weight, log_total = vocabulary.scores.take(piece), np.zeros(len(place) + 1)
         for start, stop in pairwise(bounds_of(layer_sizes)):
             layer = slice(first[start], first[stop])
-            log_weight[layer] += log_total[target[layer]]
+            log_weight[layer] += log_total.take(target[layer])
             log_total[start:stop] = np.logaddexp.reduceat(log_weight[layer], first[start:stop] - layer.start)
-        roots = node_at[ends - sizes][words.indices.to_numpy()]
-        return cls(points, bounds, cuts[:-1], roots, first, source, target, piece, length, log_weight - log_total[source])
+        roots, log_chance = node_at[ends - sizes].take(words.indices.to_numpy()), log_weight - log_total.take(source)
+        return cls(points, bounds, cuts[:-1], roots, first, source, target, piece, length, log_chance)
 
 
 def code_points(texts: list[str]) -> np.ndarray:
@@ -126,19 +126,20 @@ def _edges(letters: np.ndarray, place: np.ndarray, vocabulary: Vocabulary) -> tu
     node, levels = np.arange(len(place)), []
     state = np.zeros(len(node), np.int64)
     while len(node):
-        step = vocabulary.steps.get_indexer(state << _POINT_BITS | letters[place[node] + len(levels)])
-        piece = np.where(step < 0, NO_PIECE, vocabulary.piece[step])
+        letter = letters[len(levels) :].take(place.take(node))
+        state = 1 + vocabulary.steps.get_indexer(state << _POINT_BITS | letter)
+        piece = vocabulary.piece.take(state)
         piece = piece if levels else np.maximum(piece, UNKNOWN)
-        spelled, going = np.flatnonzero(piece != NO_PIECE), np.flatnonzero(step >= 0)
-        levels.append((node[spelled], piece[spelled]))
-        node, state = node[going], step[going] + 1
+        spelled, going = np.flatnonzero(piece != NO_PIECE), np.flatnonzero(state != 0)
+        levels.append((node.take(spelled), piece.take(spelled)))
+        node, state = node.take(going), state.take(going)
 
     degree = np.zeros(len(place), np.int64)
     for node, _ in levels:
-        degree[node] += 1
+        np.add.at(degree, node, 1)
     first = bounds_of(degree)
-    free, pieces, lengths = first[1:].copy(), np.empty(first[-1], np.int32), np.empty(first[-1], np.int16)
+    free, pieces, lengths = first[1:].copy(), np.empty(first[-1], np.int32), np.empty(first[-1], np.uint16)
     for length, (node, piece) in enumerate(levels, 1):
-        free[node] = edge = free[node] - 1
+        free[node] = edge = free.take(node) - 1
         pieces[edge], lengths[edge] = piece, length
     return first, pieces, lengths
