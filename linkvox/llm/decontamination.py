@@ -49,7 +49,7 @@ class LeakRule:
     reach `min_overlap`, or `min_overlap_with_answer` if the item's answer stands nearby. These must also be
     `min_words` words, or all of a shorter item. Items of fewer than `min_item_words` prove nothing.
 
-    Candidates need a cosine of `min_cosine`, less in proportion for passages that are too short to reach 1.
+    A candidate's cosine must be `min_cosine` times what a verbatim copy would reach among the words around it.
     The latent space has `rank` dimensions. It is fitted on the benchmark and a sample of about
     `fit_passages` passages of the corpus; all passages count for the IDF, and all are searched.
     """
@@ -179,7 +179,7 @@ class _Index:
         # cosine 1 all the same, while a passage that merely shares one rare word stays far below.
         vectors = space.project(terms) / vector_lengths(terms, idf)[:, None]
         self.vectors = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-        self.min_cosines = (rule.min_cosine * np.sqrt(np.array(self.lengths) / PASSAGE_WORDS)).astype(np.float32)
+        self.least_products = rule.min_cosine * vector_lengths(terms, idf)
 
     def search(self, part: pa.RecordBatch) -> dict:
         """The evidence of each candidate that passes the checks."""
@@ -202,11 +202,11 @@ class _Index:
         """`(passage, sought passage, cosine)` for the pairs that are close enough."""
         terms = passages.terms()
         for start in range(0, len(terms), PASSAGES_AT_ONCE):
-            some = slice(start, start + PASSAGES_AT_ONCE)
-            first = passages.first[some]
+            first = passages.first[start : start + PASSAGES_AT_ONCE]
             halves = self.space.project(passages.blocks[first[0] : first[-1] + 2])
-            vectors = (halves[:-1] + halves[1:])[first - first[0]] / vector_lengths(terms[some], self.idf)[:, None]
-            cosines = vectors @ self.vectors.T
-            close = np.flatnonzero(cosines >= self.min_cosines)
+            # These are the cosines times the passages' lengths, which cancel in the comparison with a verbatim copy.
+            products = (halves[:-1] + halves[1:])[first - first[0]] @ self.vectors.T
+            close = np.flatnonzero(products >= self.least_products)
             passage, sought = np.divmod(close, len(self.vectors))
-            yield from zip((start + passage).tolist(), sought.tolist(), cosines.ravel()[close].tolist())
+            cosines = np.minimum(products.take(close) / vector_lengths(terms[start + passage], self.idf), 1)
+            yield from zip((start + passage).tolist(), sought.tolist(), cosines.tolist())

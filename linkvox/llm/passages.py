@@ -20,7 +20,8 @@ PADDING = 0
 class Passages(NamedTuple):
     """Texts in `blocks` of 16 terms. Passage `i` belongs to `text[i]` and is the block `first[i]` with the next one.
 
-    It begins at word `start[i]` of `words`, which has the hashed words of the texts between `bounds`.
+    It begins at word `start[i]` of `words`, which has the hashed words of the texts between `bounds`. A block
+    has each term only once, so that a word that is repeated on and on does not drown the others.
     """
 
     words: np.ndarray
@@ -39,9 +40,10 @@ class Passages(NamedTuple):
         first_blocks = bounds_of(passages + (passages > 0))
         terms = np.full(first_blocks[-1] * STRIDE, PADDING, np.int32)
         terms[ranges(first_blocks[:-1] * STRIDE, counts)] = np.maximum((hashes >> 32) & (TERMS - 1), 1)
+        blocks = np.sort(terms.reshape(-1, STRIDE), axis=1)
         first, text = ranges(first_blocks[:-1], passages), owners(passages)
         start = words.bounds[text] + STRIDE * (first - first_blocks[text])
-        return cls(hashes, words.bounds, terms.reshape(-1, STRIDE), first, text, start)
+        return cls(hashes, words.bounds, blocks * _is_new(blocks), first, text, start)
 
     def terms(self) -> np.ndarray:
         """A row of terms for each passage."""
@@ -60,7 +62,7 @@ def passage_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
         for part in slices(batches):
             terms = np.sort(Passages.of(part["text"]).terms(), axis=1)
-            np.add.at(counts, terms[np.diff(terms, axis=1, prepend=np.int32(PADDING)) != 0], 1)
+            np.add.at(counts, terms[_is_new(terms)], 1)
             counts[PADDING] += len(terms)
 
     return summed(docs.select(text_or_empty().alias("text")), count, (TERMS,), np.int64)
@@ -76,7 +78,11 @@ def inverse_frequencies(frequencies: np.ndarray) -> np.ndarray:
 def vector_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The Euclidean length of the TF-IDF vector of each row of terms."""
     terms, places = np.sort(terms, axis=1), np.arange(PASSAGE_WORDS, dtype=np.int8)
-    is_new = np.diff(terms, axis=1, prepend=np.int32(PADDING)) != 0
-    repeats = places - np.maximum.accumulate(is_new * places, axis=1)
+    repeats = places - np.maximum.accumulate(_is_new(terms) * places, axis=1)
     # A count's square is the sum of that many odd numbers.
     return np.sqrt((idf.take(terms) ** 2 * (2 * repeats + 1)).sum(axis=1))
+
+
+def _is_new(terms: np.ndarray) -> np.ndarray:
+    """Where a term other than PADDING first comes in its sorted row."""
+    return np.diff(terms, axis=1, prepend=np.int32(PADDING)) != 0
