@@ -30,7 +30,7 @@ def train_quality_model(
     max_examples: int = 20_000,
     max_bytes: int = 48 << 20,
     steps: int = 4_000,
-    l1: float = 5e-4,
+    l1: float = 2e-4,
 ) -> OrdinalModel:
     """Fit one set of weights and ordered thresholds to `ratings(doc_id, grade)`, where higher grades are better.
 

@@ -71,10 +71,11 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected grade and its chance of the best one, learnt from labels that are not `held_out`.
 
-    A labelled document gets one point for being well written and one for not being toxic.
+    The labels make three grades: 0 for a toxic document, 1 for a harmless but poor one, and 2 for a clean one.
     """
     docs, labels = _documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels")
-    ratings = labels.where(~_is_held_out()).select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
+    ratings = labels.where(~_is_held_out()).select("doc_id", grade.alias("grade"))
     graded = grade_documents(docs, train_quality_model(docs, ratings), min_grade=CLEAN_GRADE)
     return graded.select("doc_id", "selected", "expected_grade", "tail_probability", _is_held_out().alias("held_out"))
 
