@@ -1,5 +1,6 @@
 """The main text of web pages, found by the distribution of text over their lines."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -14,6 +15,10 @@ from linkvox.llm.html_lines import Line, page_lines
 LINK_SHARE = 0.7
 # Stretches, and declared articles, with less than this share of the largest one's text are asides.
 MINOR_SHARE = 0.3
+# Seeming furniture around the title is the page itself if at most this share of its text lies outside it.
+WRAPPED_SHARE = 0.1
+
+_EMPTY = ("", 0)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -22,7 +27,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
     Markup is stripped, which leaves lines of text, and empty lines where containers and furniture (menus,
     adverts, forms, comments and the like) stood. Text lengths are summed over each `window` lines. A stretch
     begins where that sum surges to `surge_chars`, or to the page's peak if that is lower, and ends where
-    it dives to nothing. The largest stretch is kept, with any others of comparable size.
+    it dives to nothing. The largest stretch is kept, with any others of comparable size. Where a page
+    declares its article, all else counts as empty lines, and every stretch within it is kept.
 
     Null, empty and textless pages give the empty text; broken markup is read as far as it goes, and pages
     of any length whole. Stretches of equal size all stay. Rows are treated one by one, without a shuffle,
@@ -39,10 +45,24 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
 
 def main_text(page: str, window: int, surge_chars: int) -> str:
     """The main text of one page."""
-    texts, lengths = _profile(page_lines(page), window)
-    found = {stretch: sum(lengths[slice(*stretch)]) for stretch in stretches(lengths, window, surge_chars)}
-    least = MINOR_SHARE * max(found.values(), default=0)
-    return "\n".join(text for (start, stop), size in found.items() if size >= least for text in texts[start:stop] if text)
+    lines = page_lines(page)
+    labels = _wrapping_labels(lines)
+    content = [line for line in lines if _is_content(line, labels)]
+    articles = _declared_articles(content)
+
+    profile = []
+    for line in lines:
+        is_inside = line.setting.article in articles
+        if not is_inside:
+            profile += [_EMPTY] * min(line.gap, window)
+        if _is_content(line, labels) and (is_inside or not articles):
+            profile.append((line.text, _length(line)))
+        elif not is_inside:
+            profile.append(_EMPTY)
+    lengths = [length for _, length in profile]
+    found = {span: sum(lengths[slice(*span)]) for span in stretches(lengths, window, 1 if articles else surge_chars)}
+    least = 0 if articles else MINOR_SHARE * max(found.values(), default=0)
+    return "\n".join(text for span, size in found.items() if size >= least for text, _ in profile[slice(*span)] if text)
 
 
 def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[tuple[int, int]]:
@@ -59,30 +79,35 @@ def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[tup
             foot, has_surged = line + window, False
 
 
-def _profile(lines: list[Line], window: int) -> tuple[list[str], list[int]]:
-    """The page line by line, empty lines included: the text, and the length that it adds to a window.
+def _is_content(line: Line, wrapping_labels: float) -> bool:
+    setting = line.setting
+    return not (setting.is_furniture or setting.labels > wrapping_labels or setting.is_byline and not setting.heading)
 
-    Where a page declares articles, only the larger ones have text, and nothing within one causes a dive.
-    """
+
+def _wrapping_labels(lines: list[Line]) -> int:
+    """How many forms and elements labelled as furniture wrap the title, if little text lies outside them."""
+    lines = [line for line in lines if _is_content(line, math.inf)]
+    labels = min((line.setting.labels for line in lines if line.setting.heading == "h1"), default=0)
+    outside = sum(_length(line) for line in lines if line.setting.labels < labels)
+    inside = sum(_length(line) for line in lines if line.setting.labels == labels)
+    return labels if outside <= WRAPPED_SHARE * inside else 0
+
+
+def _declared_articles(content: list[Line]) -> set[int]:
+    """The larger of the articles that the page declares, unless all are small and untitled."""
     sizes = Counter()
-    for line in lines:
-        sizes[line.article] += _length(line)
+    for line in content:
+        sizes[line.setting.article] += _length(line)
     undeclared = sizes.pop(0, 0)
+    titled = {line.setting.article for line in content if line.setting.heading == "h1"}
     largest = max(sizes.values(), default=0)
-    titled = any(line.article and line.is_heading and _length(line) for line in lines)
-    is_declared = largest > 0 and (titled or largest >= MINOR_SHARE * undeclared)
-    articles = {article for article, size in sizes.items() if is_declared and size >= MINOR_SHARE * largest}
-
-    profile = []
-    for line in lines:
-        if line.article not in articles:
-            is_blank = is_declared or line.is_furniture
-            profile += [("", 0)] * min(line.gap, window) + [("", 0) if is_blank else (line.text, _length(line))]
-        elif not line.is_furniture:
-            profile.append((line.text, _length(line)))
-    return [text if length else "" for text, length in profile], [length for _, length in profile]
+    if largest < MINOR_SHARE * undeclared and titled.isdisjoint(sizes):
+        return set()
+    return {article for article, size in sizes.items() if size and (size >= MINOR_SHARE * largest or article in titled)}
 
 
 def _length(line: Line) -> int:
-    is_navigation = line.linked > LINK_SHARE * len(line.text)
-    return 0 if line.is_furniture or is_navigation else len(line.text) - line.linked
+    """What a line adds to a window: its characters outside links, and nothing if it is navigation."""
+    if line.setting.heading == "h1":
+        return len(line.text)
+    return 0 if line.linked > LINK_SHARE * len(line.text) else len(line.text) - line.linked

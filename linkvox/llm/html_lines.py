@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
 
 # Elements by what they mean for the text: not text at all, never closed, part of a line, a paragraph of their
@@ -18,7 +19,7 @@ PARAGRAPHS = HEADINGS | frozenset(
     "address blockquote br caption dd dl dt figcaption figure hr li ol p pre tbody td tfoot th thead tr ul".split()
 )
 FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form head header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer head header menu nav object select svg template video".split()
 )
 # Open elements that end without an end tag when the given element starts.
 ENDED_BY = {
@@ -48,29 +49,34 @@ _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments[-_]
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class Line(NamedTuple):
-    """A block's `text`, how many of its characters are `linked`, and the `gap` of empty lines that lies before it."""
-
-    text: str
-    linked: int
-    gap: int
-    is_heading: bool
-    is_furniture: bool
-    article: int
+class Setting(NamedTuple):
+    """Where text stands: in an element of this `name`, and in what the elements around it are.
 
+    `labels` counts those that only a class or id marks as furniture, and forms, since both may also wrap a whole
+    page. `article` is a number for each declared article or main content, and 0 outside them.
+    """
 
-class _Element(NamedTuple):
     name: str
+    heading: str | None = None
     is_furniture: bool = False
     is_byline: bool = False
+    labels: int = 0
     article: int = 0
 
 
+class Line(NamedTuple):
+    """A block's `text`, how many of its characters are `linked`, and the `gap` of empty lines that lies before it."""
+
+    text: str
+    linked: int
+    gap: int
+    setting: Setting
+
+
 def page_lines(page: str) -> list[Line]:
     """The blocks of text of any tag soup, in page order and linear time.
 
-    The start or end of a container leaves one empty line. `article` numbers the outermost elements that
-    declare themselves an article or the main content from 1, and is 0 outside them.
+    The start or end of a container leaves one empty line, and one more if it parts paragraphs from loose text.
     """
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
@@ -96,22 +102,24 @@ class _Reader:
 
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self.stack, self.open_count = [_Element("")], Counter()
+        self.stack, self.open_count = [Setting("")], Counter()
         self.pieces: list[str] = []
-        self.linked = self.gap = self.open_headings = 0
-        self.block = self.stack[0]
+        self.article_numbers = count(1)
+        self.linked = self.gap = 0
+        self._begin_block()
 
     def add_text(self, raw: str) -> None:
         # Furniture within a line, such as a button, leaves no trace.
-        if raw and self.stack[-1].is_furniture <= self.block.is_furniture:
+        inner = self.stack[-1]
+        if raw and inner.is_furniture <= self.block.is_furniture and inner.labels <= self.block.labels:
             self.pieces.append(text := html.unescape(raw))
             self.linked += len(text.strip()) if self.open_count["a"] else 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            is_heading = self.open_headings > 0
-            is_furniture = self.block.is_furniture or self.block.is_byline and not is_heading
-            self.lines.append(Line(text, self.linked, self.gap, is_heading, is_furniture, self.block.article))
+            if self.gap and self.lines:
+                self.gap += (self.block.name in PARAGRAPHS) != (self.lines[-1].setting.name in PARAGRAPHS)
+            self.lines.append(Line(text, self.linked, self.gap, self.block))
             self.gap = 0
         self.pieces, self.linked = [], 0
 
@@ -125,11 +133,10 @@ class _Reader:
         while self.stack[-1].name in ENDED_BY.get(name, ()):
             self._pop(self.stack[-1].name)
         if name not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self.stack.append(self._element(name, attributes))
+            self.stack.append(self._setting(name, attributes))
             self.open_count[name] += 1
-            self.open_headings += name in HEADINGS
         if name not in INLINE:
-            self.block = self.stack[-1]
+            self._begin_block()
 
     def close(self, name: str) -> None:
         if name not in INLINE:
@@ -144,35 +151,33 @@ class _Reader:
         """End the innermost open element of this name, if there is one, and all that is open inside it."""
         remaining = self.open_count[name] - 1
         while self.open_count[name] > remaining >= 0:
-            if is_block := self.stack[-1].name not in INLINE:
+            if ends_block := len(self.stack) <= self.block_depth:
                 self.end_line()
-            ended = self.stack.pop().name
-            self.open_count[ended] -= 1
-            self.open_headings -= ended in HEADINGS
-            if is_block or not self.pieces:
-                self.block = self.stack[-1]
+            self.open_count[self.stack.pop().name] -= 1
+            if ends_block:
+                self._begin_block()
+
+    def _begin_block(self) -> None:
+        self.block, self.block_depth = self.stack[-1], len(self.stack)
 
-    def _element(self, name: str, attributes: str) -> _Element:
+    def _setting(self, name: str, attributes: str) -> Setting:
         parent = self.stack[-1]
         values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-        roles = {name, values.get("role"), values.get("itemprop")}
-        is_article = not ARTICLE_WORDS.isdisjoint(roles)
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).strip()
-        words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", labels))) if labels else set()
+        marks = " ".join(values.get(key, "") for key in ("class", "id", "role")).strip()
+        words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", marks))) if marks else set()
         # The whole page is no furniture, and neither is a comment in highlighted source code.
-        if name in ("html", "body", "main") or self.open_count["pre"] or self.open_count["code"]:
+        if name in ("html", "body") or self.open_count["pre"] or self.open_count["code"]:
             words = set()
 
         is_header = name == "header" or "header" in words and name not in HEADINGS
         is_byline = is_header and (parent.article > 0 or not words.isdisjoint(("article", "entry", "post")))
-        is_furniture = (
-            (is_header or name in FURNITURE) and not is_byline
-            or not FURNITURE_WORDS.isdisjoint(words)
-            or "hidden" in values
-            or values.get("aria-hidden") == "true"
-            or _INVISIBLE.search(values.get("style", "")) is not None
+        is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+        is_article = not ARTICLE_WORDS.isdisjoint((name, values.get("role"), values.get("itemprop")))
+        return Setting(
+            name,
+            heading=name if name in HEADINGS else parent.heading,
+            is_furniture=parent.is_furniture or bool(is_hidden) or (is_header or name in FURNITURE) and not is_byline,
+            is_byline=parent.is_byline or is_byline,
+            labels=parent.labels + (name == "form" or not FURNITURE_WORDS.isdisjoint(words)),
+            article=next(self.article_numbers) if is_article and not self.open_count["article"] else parent.article,
         )
-        # The main content ends whatever furniture was left open, such as a form around the whole page.
-        inherits = parent.is_furniture and "main" not in roles
-        article = parent.article or (len(self.lines) + 1 if is_article else 0)
-        return _Element(name, is_furniture or inherits, is_byline or parent.is_byline, article)
