@@ -12,9 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkvox.llm.arrays import run_starts
+from linkvox.session import task_count
 
 SLICE_BYTES = 1 << 20
-SLAB_VALUES = 1 << 12
+SLAB_VALUES = 1 << 15
 TASKS_PER_TEAM = 1_000
 
 # Takes a slice of rows and returns new columns by name, as anything that Arrow can make an array of.
@@ -87,7 +88,7 @@ def summed(
 ) -> np.ndarray:
     """The sum of one array per task, into which `add` puts the task's batches.
 
-    The arrays are cut into slabs and summed in two levels, so only the total reaches the caller.
+    The arrays are cut into slabs and summed by Spark, on a large cluster in two levels, so only the total is collected.
     """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +101,12 @@ def summed(
         total = sum(np.frombuffer(slab.as_buffer(), dtype) for batch in batches for slab in batch["slab"])
         yield pa.record_batch({"start": [key[0]], "slab": [total.tobytes()]})
 
-    schema = "start long, slab binary"
-    slabs = rows.mapInArrow(per_task, schema).withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_TEAM))
-    slabs = slabs.groupBy("start", "team").applyInArrow(merge, schema).groupBy("start").applyInArrow(merge, schema)
+    schema, tasks = "start long, slab binary", task_count(rows.sparkSession)
+    slabs = rows.coalesce(tasks).mapInArrow(per_task, schema)
+    if tasks > TASKS_PER_TEAM:
+        teams = slabs.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_TEAM))
+        slabs = teams.groupBy("start", "team").applyInArrow(merge, schema)
     result = np.zeros(shape, dtype)
-    for start, slab in slabs.collect():
+    for start, slab in slabs.groupBy("start").applyInArrow(merge, schema).collect():
         result.ravel()[start : start + SLAB_VALUES] = np.frombuffer(slab, dtype)
     return result

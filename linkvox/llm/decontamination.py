@@ -22,11 +22,10 @@ from linkvox.llm.passages import (
     vector_lengths,
 )
 from linkvox.llm.words import term_words
-from linkvox.operators.ordering import with_position
 from linkvox.operators.skew import lookup
 from linkvox.storage.workspace import store, store_measuring
 
-# The benchmark is searched for in blocks of so many passages, which bounds what is broadcast to about 50 MB.
+# The benchmark is searched for in blocks of up to so many passages, which bounds what is broadcast to about 50 MB.
 PASSAGES_PER_BLOCK = 2048
 COMMON_TERMS = 8192
 PASSAGES_AT_ONCE = 1024
@@ -112,9 +111,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     frequencies = passage_frequencies(docs)
     idf, common = inverse_frequencies(frequencies), np.argsort(-frequencies, kind="stable")[:COMMON_TERMS]
     sample, sampled = _sampled_passages(texts, rule.fit_passages / max(frequencies[PADDING], 1))
-    for start in range(0, count, PASSAGES_PER_BLOCK):
-        block = sought.where(F.col("position").between(start + 1, start + PASSAGES_PER_BLOCK))
-        passages = block.toArrow().sort_by("position")
+    for block in _blocks(sought, count):
+        passages = block.toArrow().sort_by("hash")
         terms = passages["terms"].combine_chunks().flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
         weight = (CORPUS_WEIGHT * len(terms) / max(sampled, len(terms))) ** 0.5
         rows = block.select("terms", F.lit(1.0).alias("weight")).union(sample.withColumn("weight", F.lit(weight)))
@@ -124,6 +122,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     return reduce(DataFrame.union, matches)
 
 
+def _blocks(passages: DataFrame, count: int, bit: int = 0) -> Iterator[DataFrame]:
+    """Halve `count` passages by the bits of their hash, until no part has more than PASSAGES_PER_BLOCK."""
+    if count > PASSAGES_PER_BLOCK:
+        for value in (0, 1):
+            half = passages.where(F.bit_get("hash", F.lit(bit)) == value)
+            yield from _blocks(half, half.count(), bit + 1)
+    elif count:
+        yield passages
+
+
 def _searched(texts: DataFrame, index: "_Index") -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
     matches = store(map_slices(texts, lambda part: shared.value.search(part), _LEAKS))
@@ -136,7 +144,7 @@ def _term_lists(terms: np.ndarray) -> pa.Array:
 
 
 def _sought_passages(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, int]:
-    """The benchmark's distinct passages with a `position` from 1, and their number."""
+    """The benchmark's distinct passages with a `hash`, and their number."""
 
     def cut(part: pa.RecordBatch) -> dict:
         passages, given = Passages.of(part["text"]), term_words(part["answer"])
@@ -155,7 +163,7 @@ def _sought_passages(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, i
         F.col("item_id").cast("long"), text_or_empty().alias("text"), F.coalesce(answer, F.lit("")).alias("answer")
     )
     passages = map_slices(items, cut, "item_id long, terms array<int>, words binary, answer binary").distinct()
-    stored, measured = store_measuring(with_position(passages, ["item_id", "words", "answer"]), rows=F.count("*"))
+    stored, measured = store_measuring(passages.withColumn("hash", F.xxhash64("*")), rows=F.count("*"))
     return stored, measured["rows"]
 
 
