@@ -62,6 +62,14 @@ def store(frame: DataFrame) -> DataFrame:
     return write_table(frame, work_folder(frame.sparkSession, "table"))
 
 
+def store_tidily(frame: DataFrame) -> DataFrame:
+    """Store the small result of a large shuffle, whose files Spark then frees at once instead of at some later time."""
+    spark, path = frame.sparkSession, work_folder(frame.sparkSession, "table")
+    tidy = sibling_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    in_session(tidy, frame).write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def store_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store `frame` and evaluate aggregates over it in the same pass."""
     observed, observation = _observed(frame, aggregates)

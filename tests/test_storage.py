@@ -1,5 +1,7 @@
+import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +17,14 @@ from linkvox.storage import merged_table
 from linkvox.storage.commits import CommitConflict, CommitLog
 from linkvox.storage.files import claim
 from linkvox.storage.merged_table import MergedTable
-from linkvox.storage.workspace import checkpoint_measuring, shared_folder, store_measuring, work_folder, write_table
+from linkvox.storage.workspace import (
+    checkpoint_measuring,
+    shared_folder,
+    store_measuring,
+    store_tidily,
+    work_folder,
+    write_table,
+)
 from tests.support.built_tables import at, page_line
 from tests.support.compare import assert_same_rows, rows_of, snapshot
 from tests.support.failures import lose_first_attempts
@@ -61,6 +70,15 @@ def test_a_retried_task_is_stored_and_measured_once(spark, store):
     assert (stored.count(), measured) == (100, {"total": 4950})
 
 
+def test_a_tidy_store_leaves_no_shuffle_files(spark):
+    (local_folder,) = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    counts = spark.range(100).groupBy(F.col("id") % 2).count().toDF("key", "count")
+    before = set(Path(local_folder).rglob("shuffle_*"))
+    stored = store_tidily(counts)
+    assert any(set(Path(local_folder).rglob("shuffle_*")) <= before or time.sleep(0.1) for _ in range(100))
+    assert sorted(rows_of(stored)) == [(0, 50), (1, 50)] and stored.sparkSession is spark
+
+
 def test_a_retried_task_writes_each_file_once(spark, frame, tmp_path):
     files = frame("file_name string, content binary", [("a", b"abc"), ("empty", None)])
     assert len(rows_of(lose_first_attempts(place_files(files, str(tmp_path))))) == 2
