@@ -38,6 +38,12 @@ def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return compared.select("file_name", status.alias("status"), *EXTENTS)
 
 
+def pair_by_name(files: DataFrame) -> DataFrame:
+    """`(volume_id, image_file, dist_file)` for the volumes that have both files. None is opened."""
+    names = [F.max(F.when(F.col("kind") == kind, F.col("file_name"))).alias(f"{kind}_file") for kind in KINDS]
+    return stack_files(files).groupBy("volume_id").agg(*names).dropna()
+
+
 def catalog_volumes(
     files: DataFrame, include: Collection[int] | None = None, exclude: Collection[int] = ()
 ) -> DataFrame:

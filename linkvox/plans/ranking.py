@@ -85,7 +85,7 @@ def rank_adjacency(
     spark: SparkSession, input_folder: str, output_folder: str, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """Rank a folder of adjacency text, in which every listed target counts, and write the full `listing`."""
-    graph = index_graph(to_link_list(read_adjacency_files(spark, input_folder)), parallel_links=True)
+    graph = index_graph(to_link_list(checkpoint(read_adjacency_files(spark, input_folder))), parallel_links=True)
     ranks = pagerank(graph, iterations, damping).drop("id")
     write_listing(ranks, f"{output_folder}/listing")
     return ranks

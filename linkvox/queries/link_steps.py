@@ -10,7 +10,7 @@ from linkvox.operators.skew import lookup, lookup_ends
 from linkvox.queries.inputs import crawled_graph, dump_folder, dump_lines, saved_listings
 from linkvox.sources.adjacency import format_adjacency_lines, parse_adjacency_lines
 from linkvox.sources.dumps import read_page_dump
-from linkvox.sources.listings import read_listing, write_listing
+from linkvox.sources.listings import read_top_listing, write_top_listing
 from linkvox.sources.tables import read_table
 from linkvox.storage.workspace import work_folder
 
@@ -159,10 +159,10 @@ def top_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last saved run, written as a clean listing and read back."""
+    """The 100 best pages of the last saved run, written as one ordered file and read back with line numbers."""
     folder = work_folder(spark, "listing")
-    write_listing(rank_reports.latest_run(saved_listings(spark, sf_dir)), folder)
-    return read_listing(spark, folder)
+    write_top_listing(rank_reports.top_of_each_run(rank_reports.latest_run(saved_listings(spark, sf_dir))), folder)
+    return read_top_listing(spark, folder)
 
 
 def _first_sums(spark: SparkSession, sf_dir: str) -> tuple[IndexedGraph, DataFrame]:

@@ -59,4 +59,6 @@ WITH {CRAWL}, {DEGREES}, {ranking()}
 SELECT row_number() OVER (ORDER BY {ten_digits("rank")} DESC, page DESC) AS position, page, rank
 FROM ranks QUALIFY position <= 100"""
 
-WRITE_RANKS = f"WITH {LISTED} SELECT page, rank FROM listed WHERE run_date = (SELECT max(run_date) FROM listed)"
+WRITE_RANKS = f"""
+WITH {LISTED}
+SELECT position, page, rank FROM listed WHERE run_date = (SELECT max(run_date) FROM listed) AND position <= 100"""

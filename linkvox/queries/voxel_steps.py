@@ -15,7 +15,7 @@ from linkvox.operators.voxels.neighborhoods import (
     tiles_for,
     voxel_records,
 )
-from linkvox.operators.voxels.stacks import catalog_volumes
+from linkvox.operators.voxels.stacks import pair_by_name
 from linkvox.plans.scans import load_stacks
 from linkvox.plans.training import build_from_stacks
 from linkvox.queries.inputs import stack_folder, voxel_tables
@@ -34,8 +34,7 @@ def stack_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pair_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The image and distance file of each volume that has both in a folder of stacks."""
-    catalog = catalog_volumes(list_files(spark, stack_folder(spark, sf_dir)))
-    return catalog.select("volume_id", "image_file", "dist_file").dropna()
+    return pair_by_name(list_files(spark, stack_folder(spark, sf_dir)))
 
 
 def scan_voxel_stacks(spark: SparkSession, sf_dir: str) -> DataFrame:

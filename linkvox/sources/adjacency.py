@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.functions.links import adjacency_line, adjacency_targets, before_colon
+from linkvox.sources.text_folders import read_text_folder
 
 
 def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def format_adjacency_lines(adjacency: DataFrame) -> DataFrame:
 
 
 def read_adjacency_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(page, links)` for each usable line of the text files in `folder`."""
-    return parse_adjacency_lines(spark.read.text(folder).withColumnRenamed("value", "line"))
+    """`(page, links)` for each usable line of the text files directly in `folder`."""
+    return parse_adjacency_lines(read_text_folder(spark, folder).select("line"))
 
 
 def write_adjacency_files(lines: DataFrame, folder: str) -> None:

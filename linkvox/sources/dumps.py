@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkvox.sources.text_folders import read_text_folder
+
 
 def read_page_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every `*.bz2` file in `folder`, as `(dump_file, line)`.
+    """The lines of every `*.bz2` file directly in `folder`, as `(dump_file, line)`.
 
     bz2 can be split, so a large file is shared among tasks. Bytes that are not UTF-8 become U+FFFD.
     """
-    text = spark.read.text(folder, pathGlobFilter="*.bz2")
-    return text.select(F.col("_metadata.file_name").alias("dump_file"), F.make_valid_utf8("value").alias("line"))
+    lines = read_text_folder(spark, folder, ".bz2")
+    return lines.select(F.col("file_name").alias("dump_file"), F.make_valid_utf8("line").alias("line"))
 
 
 def write_page_dump(lines: DataFrame, folder: str) -> None:

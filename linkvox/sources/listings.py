@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import is_listing_line, listed_page, listed_rank, listing_line
+from linkvox.sources.text_folders import read_text_folder
+from linkvox.storage.files import literal_path
 
 
 def parse_listing_lines(lines: DataFrame, within: Sequence[str] = ("run_date",)) -> DataFrame:
@@ -17,13 +19,22 @@ def parse_listing_lines(lines: DataFrame, within: Sequence[str] = ("run_date",))
 
 def read_listing(spark: SparkSession, folder: str) -> DataFrame:
     """`(page, rank)` from the listing of a single run."""
-    return parse_listing_lines(spark.read.text(folder).withColumnRenamed("value", "line"), within=())
+    return parse_listing_lines(read_text_folder(spark, folder), within=())
+
+
+def read_top_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """`(position, page, rank)` from the single file of a top list, where the position is the number of the line."""
+    files = spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
+    line = F.col("line")
+    lines = files.select(F.posexplode(F.split("value", "\n")).alias("index", "line")).where(is_listing_line(line))
+    return lines.select(F.col("index") + 1, listed_page(line), listed_rank(line)).toDF("position", "page", "rank")
 
 
 def read_listing_archive(spark: SparkSession, folder: str) -> DataFrame:
     """`(run_date, page, rank)` from the files at any depth below the `run_date=...` folders of an archive."""
     run_date = F.regexp_extract("_metadata.file_path", r".*/run_date=([0-9-]+)/", 1).try_cast("date")
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(run_date, "value").toDF("run_date", "line")
+    text = spark.read.text(literal_path(folder), recursiveFileLookup=True)
+    lines = text.select(run_date.alias("run_date"), F.col("value").alias("line"))
     return parse_listing_lines(lines).where(F.col("run_date").isNotNull())
 
 

@@ -8,6 +8,7 @@ cutting out a tile only some of its rows.
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from linkvox.session import task_count
 from linkvox.sources.tiff import UnreadableStack, read_pages
-from linkvox.storage.files import create_folder, qualified
+from linkvox.storage.files import create_folder, file_names, qualified
+from linkvox.storage.workspace import work_folder
 
 STACK_FILE_NAME = r"\A([1-9][0-9]{0,17})_(image|dist)\.tiff\z"
 READ_WHOLE_BYTES = 1 << 20
+NAMES_PER_PIECE = 100_000
 
 _FILES = "file_name string, path string"
 _FILES_ARROW = pa.schema({"file_name": pa.string(), "path": pa.string()})
@@ -54,25 +57,33 @@ class FileAccess:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_name, path)` of every file directly in `folder`, empty ones included, spread over all tasks."""
-    folder = qualified(spark, folder)
+    """`(file_name, path)` of every file directly in `folder`, empty ones included, spread over all tasks.
 
-    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, within = FileAccess().resolve(folder)
-        found = [entry.base_name for entry in file_system.get_file_info(fs.FileSelector(within)) if entry.is_file]
-        yield from pa.table([found, [f"{folder}/{name}" for name in found]], schema=_FILES_ARROW).to_batches(10_000)
-
-    return spark.range(1, numPartitions=1).mapInArrow(names, _FILES).repartition(task_count(spark), "file_name")
+    A large folder is listed in pieces that are stored one by one, so that nobody holds all of its names.
+    """
+    folder, stored = qualified(spark, folder), work_folder(spark, "listing")
+    names, pieces = file_names(spark, folder), 0
+    while True:
+        piece = pa.table({"file_name": pa.array(islice(names, NAMES_PER_PIECE), pa.string())})
+        files = spark.createDataFrame(piece)
+        if piece.num_rows < NAMES_PER_PIECE:
+            break
+        files.write.parquet(stored, mode="append")
+        pieces += 1
+    files = files.union(spark.read.parquet(stored)) if pieces else files
+    path = F.concat(F.lit(f"{folder}/"), "file_name")
+    return files.repartition(task_count(spark), "file_name").withColumn("path", path)
 
 
 def place_files(files: DataFrame, folder: str) -> DataFrame:
     """`(file_name, path)` for `files(file_name, content)`. Evaluating it writes each file into `folder`.
 
     A file appears whole or not at all, and one that is there already is kept, so that a retried task or a
-    replayed batch does no harm. Null content gives an empty file.
+    replayed batch does no harm. Null content gives an empty file. Drafts are kept in a folder beside `folder`.
     """
     folder = qualified(files.sparkSession, folder)
-    create_folder(files.sparkSession, f"{folder}/_incoming")
+    for needed in (folder, f"{folder}-drafts"):
+        create_folder(files.sparkSession, needed)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, within = FileAccess().resolve(folder)
@@ -82,7 +93,7 @@ def place_files(files: DataFrame, folder: str) -> DataFrame:
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"{name!r} is not a file name")
                 if not file_system.get_file_info(f"{within}/{name}").is_file:
-                    draft = f"{within}/_incoming/{uuid.uuid4().hex}"
+                    draft = f"{within}-drafts/{uuid.uuid4().hex}"
                     with file_system.open_output_stream(draft) as file:
                         file.write(content.as_py() or b"")
                     file_system.move(draft, f"{within}/{name}")

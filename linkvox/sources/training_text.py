@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.vectors import training_line
 from linkvox.operators.ordering import Order, number_slices, sort_into_slices
+from linkvox.storage.files import literal_path
 
 
 def write_training_text(records: DataFrame, folder: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
@@ -23,7 +24,8 @@ def write_training_text(records: DataFrame, folder: str, order: Order, within: S
 
 def read_training_text(spark: SparkSession, folder: str) -> DataFrame:
     """`(label, features)` of every line below `folder`."""
-    fields = spark.read.text(folder).select(F.split("value", ",", 2).alias("fields"))
+    lines = spark.read.text(literal_path(folder), recursiveFileLookup=True)
+    fields = lines.select(F.split("value", ",", 2).alias("fields"))
     return fields.select(
         F.col("fields")[0].cast("int").alias("label"),
         F.split(F.col("fields")[1], ",").cast("array<smallint>").alias("features"),
