@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
-from linkvox.storage.workspace import checkpoint
+from linkvox.storage.workspace import checkpoint, store
 
 Order = Sequence[Column | str]
 
 # Up to this length, Spark applies a limit per group ahead of the shuffle.
 SHORT_LIST_ROWS = 1_000
+# Spark numbers its output files with five digits, so only this many follow each other by name.
+MAX_SLICES = 100_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -27,7 +29,8 @@ def top_rows(rows: DataFrame, order: Order, count: int, within: Sequence[str] =
     For a short list, every task cuts its own rows down to `count` per group before anything is shuffled.
     """
     if count > SHORT_LIST_ROWS:
-        return with_position(rows, order, within).where(F.col("position") <= count)
+        best = with_position(rows, order, within).where(F.col("position") <= count)
+        return best.select(*rows.drop("position").columns, F.col("position").cast("int"))
     if not within:
         rows = rows.orderBy(*order).limit(count)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
@@ -37,10 +40,15 @@ def top_rows(rows: DataFrame, order: Order, count: int, within: Sequence[str] =
 def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort globally and store the result, so that its division into consecutive slices is fixed.
 
-    Adds `_slice`, the number of the row's slice, and `_slot`, which counts up within a slice.
+    Adds `_slice`, the number of the row's slice, and `_slot`, which counts up within a slice. The rows
+    are stored first too, because a sort reads its input twice: once to choose the slices and once to fill them.
     """
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SLICES:
+        ordered = store(rows).repartitionByRange(MAX_SLICES, *order).sortWithinPartitions(*order)
+    else:
+        ordered = store(rows).orderBy(*order)
     marks = {"_slice": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(marks))
+    return checkpoint(ordered.withColumns(marks))
 
 
 def _earlier_slices(within: Sequence[str]):

@@ -59,3 +59,24 @@ def test_a_large_group_is_numbered_and_summed_by_several_tasks(skewed, many_task
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     before_shuffle = plan_of(top_rows(skewed, ["value"], 3, within=["key"])).split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_short_and_long_top_lists_have_the_same_columns(skewed):
+    short, long = (top_rows(skewed.select("value", "key"), ["value"], count, ["key"]) for count in (1_000, 1_001))
+    assert short.dtypes == long.dtypes
+    assert_same_rows(short, long)
+
+
+def test_rows_are_computed_once_and_sorted_into_a_bounded_number_of_slices(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("linkvox.operators.ordering.MAX_SLICES", 3)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).mapInArrow(counting, "id long")
+    sliced = sorted(rows_of(sort_into_slices(rows, [F.desc("id")])), key=lambda row: row[2])
+    assert [row[0] for row in sliced] == list(range(499, -1, -1))
+    assert {row[1] for row in sliced} == {0, 1, 2} and computed.value == 500
