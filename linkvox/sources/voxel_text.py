@@ -44,8 +44,12 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, [*VOXEL_KEY, "kind"], _PRECEDENCE)
 
 
-def current_pairs(readings: DataFrame) -> DataFrame:
-    """Per voxel its current `brightness` and `distance`, each null until it is sent. Works on streams too."""
+def as_pairs(readings: DataFrame) -> DataFrame:
+    """The voxel key with `image` and `dist`: the `(sent_at, value)` for the reading's kind, null for the other."""
     reading = F.struct(*_PRECEDENCE)
-    brightness, distance = (F.max(F.when(F.col("kind") == kind, reading))["value"] for kind in KINDS)
-    return readings.groupBy(VOXEL_KEY).agg(brightness.alias("brightness"), distance.alias("distance"))
+    return readings.select(*VOXEL_KEY, *(F.when(F.col("kind") == kind, reading).alias(kind) for kind in KINDS))
+
+
+def current_pairs(pairs: DataFrame) -> DataFrame:
+    """Per voxel the current `image` and `dist` reading, each null until it is sent."""
+    return pairs.groupBy(VOXEL_KEY).agg(*(F.max(kind).alias(kind) for kind in KINDS))

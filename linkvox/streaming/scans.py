@@ -9,7 +9,9 @@ from linkvox.functions.voxels import KINDS, STANDARD_LABELS, VOXEL_KEY, LabelRul
 from linkvox.operators.voxels.stacks import catalog_volumes
 from linkvox.plans.training_store import TrainingStore
 from linkvox.sources.stacks import place_files, stack_files
-from linkvox.sources.voxel_text import current_pairs, parse_readings
+from linkvox.sources.voxel_text import as_pairs, current_pairs, parse_readings
+from linkvox.storage.commits import CommitLog
+from linkvox.storage.merged_table import MergedTable
 from linkvox.streaming.jobs import StreamJob, keep_current
 
 
@@ -37,7 +39,15 @@ def extend_training_set(files: DataFrame, folder: str, box: Box = FULL_BOX) -> S
 
 
 def label_arriving_voxels(lines: DataFrame, folder: str, rule: LabelRule = STANDARD_LABELS) -> StreamJob:
-    """Keep the `brightness` and `label` of each voxel current. A correction can change, add or withdraw a row."""
-    voxels = current_pairs(parse_readings(lines))
-    labelled = voxels.select(*VOXEL_KEY, "brightness", rule.label(F.col("distance")).alias("label"))
-    return keep_current(labelled, VOXEL_KEY, folder).reporting(lambda stored: stored.dropna())
+    """Keep the `brightness` and `label` of each voxel current. A correction can change, add or withdraw a row.
+
+    The stream has no state: each batch's latest readings are merged into the stored table, which has a row per voxel.
+    """
+    readings = as_pairs(parse_readings(lines))
+    table = MergedTable(CommitLog(lines.sparkSession, f"{folder}/table"), readings.schema.toDDL(), current_pairs)
+
+    def labelled() -> DataFrame:
+        label = rule.label(F.col("dist.value")).alias("label")
+        return table.read().select(*VOXEL_KEY, F.col("image.value").alias("brightness"), label).dropna()
+
+    return StreamJob(readings, folder, table.merge, labelled)

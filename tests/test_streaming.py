@@ -56,6 +56,18 @@ def test_links_that_come_again_after_a_restart_are_not_appended(feed, tmp_path):
     assert_same_rows(links.collect_links(feed("dump_lines", 1), f"{tmp_path}/job").catch_up(), [*first, ("A", "Z")])
 
 
+def test_state_is_on_disk_and_voxels_have_none(feed, tmp_path):
+    links.collect_links(feed("dump_lines", 3), f"{tmp_path}/links").catch_up()
+    assert any(tmp_path.glob("links/progress/state/**/*.changelog")) and not any(tmp_path.rglob("*.delta"))
+    scans.label_arriving_voxels(feed("voxel_lines", 3), f"{tmp_path}/voxels").catch_up()
+    assert not (tmp_path / "voxels/progress/state").exists()
+
+
+def test_a_listing_of_over_a_thousand_pages_reads_back(feed, tmp_path):
+    listing = links.refresh_top_pages(feed("page_links", 3), f"{tmp_path}/job", count=1_001, iterations=0).catch_up()
+    assert sorted(row[0] for row in rows_of(listing))[:3] == [1, 2, 3]
+
+
 @pytest.mark.parametrize("files", [1, 8])
 def test_a_replay_delivers_all_rows_in_several_batches(spark, tmp_path, files):
     spark.range(100, numPartitions=files).write.parquet(f"{tmp_path}/table")
