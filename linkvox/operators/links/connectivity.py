@@ -1,21 +1,13 @@
 """Islands and strongly connected components of a link graph."""
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.operators.components import connected_components
-from linkvox.operators.links.depths import hop_counts
-from linkvox.operators.links.fanout import Fanout, graph_session, spread_minimum
-from linkvox.operators.links.fringe import PIECE_LINKS, split_fringe
 from linkvox.operators.links.indexed_graph import IndexedGraph
+from linkvox.operators.links.propagation import least_labels
 from linkvox.operators.skew import lookup, lookup_ends
-from linkvox.storage.workspace import checkpoint
-
-# A single seed is tried again if the pass before left at most this share of its links.
-WORTHWHILE_REMAINDER = 0.9
+from linkvox.storage.workspace import checkpoint, store, store_measuring
 
 
 def islands(graph: IndexedGraph) -> DataFrame:
@@ -25,12 +17,12 @@ def islands(graph: IndexedGraph) -> DataFrame:
     return lookup(members, summary, "component").select("page", "island", "island_size")
 
 
-def strongly_connected(graph: IndexedGraph, piece_links: int = PIECE_LINKS) -> DataFrame:
+def strongly_connected(graph: IndexedGraph) -> DataFrame:
     """`(page, component, component_size, is_trap)`. The pages of a component can all reach each other.
 
     Its smallest page names it. A trap has several pages and no link that leaves it, so rank piles up there.
     """
-    members = _members(graph, _strong_components(graph, piece_links))
+    members = _members(graph, _strong_components(graph))
     exits = (
         lookup_ends(graph.links, members.select("id", "component"))
         .where(F.col("src_component") != F.col("dst_component"))
@@ -49,86 +41,61 @@ def _members(graph: IndexedGraph, components: DataFrame) -> DataFrame:
     return checkpoint(graph.named(components).withColumn("component", F.coalesce("component", "id")))
 
 
-def _strong_components(graph: IndexedGraph, piece_links: int) -> DataFrame:
+def _strong_components(graph: IndexedGraph) -> DataFrame:
     """`(id, component)`, at least for the nodes on a cycle, by the steps of Slota, Rajamanickam and Madduri (2014).
 
     Each pass labels every node with the least seed that reaches it, `ancestor`, and the least that it
     reaches, `descendant`. Where the two are the same, the node is in that seed's component. All nodes of a
-    component agree in both, so other links can go. The small pieces that then fall off are finished by tasks.
+    component agree in both, so other links can go, and then the loose ends that this leaves. The first pass has
+    a single seed, which settles most of a wiki. In later ones every node is a seed.
     """
-    links, count, one_seed_pays = graph.links.select("src", "dst"), graph.link_count, True
+    links, count, seeds_of = graph.links.select("src", "dst"), graph.link_count, _best_connected
     found = links.toDF("id", "component").limit(0)
     while count:
-        # A reversed copy of the links between the negative ids ~id lets one search run both ways.
-        both_ways = links.union(links.select(F.bitwise_not("dst"), F.bitwise_not("src")))
-        fanout = Fanout(graph_session(links.sparkSession, 2 * count), both_ways, min(graph.node_count, count))
-        if one_seed_pays:
-            labels = _reach_of_best_connected(links, both_ways, fanout, piece_links)
-        else:
-            labels = _reach_of_all(links, fanout)
-
+        seeds = seeds_of(links).selectExpr("explode(array(label, ~label)) AS id", "label")
         node, label = F.col("id"), F.col("label")
-        per_node = labels.groupBy(F.greatest(node, F.bitwise_not(node)).alias("id")).agg(
+        per_node = least_labels(_both_ways(links), 2 * count, seeds).groupBy(F.expr("greatest(id, ~id) AS id")).agg(
             F.min(F.when(node >= 0, label)).alias("ancestor"), F.min(F.when(node < 0, label)).alias("descendant")
         )
-        per_node = checkpoint(per_node)
+        per_node = store(per_node)
         found = found.union(per_node.where("ancestor = descendant").select("id", "ancestor"))
         undecided = (
             lookup_ends(links, per_node, "left")
             .where("src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant")
             .where("(src_ancestor = src_descendant) IS NOT TRUE")
         )
-        fringe = split_fringe(undecided.select("src", "dst"), F.col("src"), F.col("dst"), piece_links)
-        found = found.union(fringe.small.applyInArrow(_search_pieces, "id long, component long"))
-        one_seed_pays = fringe.large_count < WORTHWHILE_REMAINDER * count
-        links, count = fringe.large, fringe.large_count
+        links, count = _stored(undecided)
+        if count:
+            links, count = _stored(_without_loose_ends(links, count))
+        seeds_of = _all_ends
     return found
 
 
-def _reach_of_best_connected(links: DataFrame, both_ways: DataFrame, fanout: Fanout, piece_links: int) -> DataFrame:
-    """`(id, label)` from the single seed with the most two-link paths through it. This settles most of a wiki."""
-    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+    links, measured = store_measuring(links.select("src", "dst"), links=F.count("*"))
+    return links, measured["links"]
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """The links and a reversed copy between the negative ids `~id`, which lets one search run both ways."""
+    return links.union(links.select(F.bitwise_not("dst"), F.bitwise_not("src")))
+
+
+def _best_connected(links: DataFrame) -> DataFrame:
+    """As `label`, the one node with the most two-link paths through it."""
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "label"))
     paths = F.count_if(F.col("end") == 0).cast("double") * F.count_if(F.col("end") == 1)
-    seed = ends.groupBy("id").agg(paths.alias("paths")).orderBy(F.desc("paths"), "id").first()["id"]
-    origins = links.sparkSession.sql(f"SELECT explode(array({seed}L, ~{seed}L)) AS id")
-    return hop_counts(both_ways, fanout, origins, piece_links).select("id", F.lit(seed).cast("long").alias("label"))
-
-
-def _reach_of_all(links: DataFrame, fanout: Fanout) -> DataFrame:
-    """`(id, label)` with every node as a seed. This splits a graph that has no dominant component."""
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("label")).distinct()
-    labels, moving = nodes.selectExpr("explode(array(label, ~label)) AS id", "label", "true AS fresh"), True
-    while moving:
-        labels, moving = spread_minimum(fanout, labels)
-    return labels
-
-
-def _search_pieces(links: pa.Table) -> pa.Table:
-    """Kosaraju's two searches over whole small pieces."""
-    targets, sources = defaultdict(list), defaultdict(list)
-    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
-        targets[src].append(dst)
-        sources[dst].append(src)
-
-    finished, seen = [], set()
-    path = [(None, iter(list(targets)))]
-    while path:
-        node, untried = path[-1]
-        step = next((target for target in untried if target not in seen), None)
-        if step is None:
-            finished.append(node)
-            path.pop()
-        else:
-            seen.add(step)
-            path.append((step, iter(targets[step])))
-
-    component = {}
-    for root in reversed(finished[:-1]):
-        pending = [root]
-        while pending:
-            node = pending.pop()
-            if node not in component:
-                component[node] = root
-                pending.extend(sources[node])
-    schema = pa.schema({"id": pa.int64(), "component": pa.int64()})
-    return pa.table([list(component), list(component.values())], schema=schema)
+    return ends.groupBy("label").agg(paths.alias("paths")).orderBy(F.desc("paths"), "label").limit(1)
+
+
+def _all_ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("src", "dst")).alias("label")).distinct()
+
+
+def _without_loose_ends(links: DataFrame, count: int) -> DataFrame:
+    """Drop the nodes without inlinks and all whose only inlink comes from a dropped one; likewise for outlinks."""
+    inlinks = _both_ways(links).selectExpr("stack(2, dst, src, src, bigint(null)) AS (dst, src)").groupBy("dst")
+    inlinks = store(inlinks.agg(F.count("src").alias("inlinks"), F.min("src").alias("src")).where("inlinks <= 1"))
+    starts = inlinks.where("inlinks = 0").selectExpr("dst AS id", "0 AS label")
+    loose = least_labels(inlinks.where("inlinks = 1"), 2 * count, starts).selectExpr("greatest(id, ~id) AS id", "label")
+    return lookup_ends(links, loose.distinct(), "left").where("src_label IS NULL AND dst_label IS NULL")

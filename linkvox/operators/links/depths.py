@@ -1,19 +1,15 @@
 """Shortest click paths from one page."""
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
-from linkvox.operators.links.fanout import Fanout, graph_session, spread_minimum
-from linkvox.operators.links.fringe import PIECE_LINKS, split_fringe
 from linkvox.operators.links.indexed_graph import IndexedGraph
-from linkvox.operators.skew import lookup, lookup_ends
+from linkvox.operators.links.propagation import least_labels
+from linkvox.operators.skew import lookup
 
 
-def click_paths(graph: IndexedGraph, start: str | None = None, piece_links: int = PIECE_LINKS) -> DataFrame:
+def click_paths(graph: IndexedGraph, start: str | None = None) -> DataFrame:
     """`(page, depth, via)`: the fewest clicks from `start`, by default the page with the most inlinks.
 
     `via` is the largest name among the pages one click nearer that link to the page. Both are null for
@@ -23,49 +19,11 @@ def click_paths(graph: IndexedGraph, start: str | None = None, piece_links: int
         origin = graph.in_degrees().orderBy(*best_first("in_degree")).limit(1)
     else:
         origin = graph.nodes.where(F.col("page") == start)
-    depths = graph.named(hop_counts(graph.links, graph.forward(), origin, piece_links))
+    clicks = least_labels(graph.links, graph.link_count, origin.withColumn("label", F.lit(0)), step=1)
+    depths = graph.named(clicks.select("id", F.col("label").cast("int").alias("depth")))
 
     sources = depths.dropna().select(F.col("id").alias("src"), (-F.col("depth")).alias("nearness"), "page")
     arrivals = lookup(graph.links, sources, "src").groupBy(F.col("dst").alias("id"))
     nearest = arrivals.agg(F.max(F.struct("nearness", "page"))["page"].alias("via"))
     via = F.when(F.col("depth") > 0, F.col("via")).alias("via")
     return depths.join(nearest, "id", "left").select("page", "depth", via)
-
-
-def hop_counts(links: DataFrame, fanout: Fanout, origins: DataFrame, piece_links: int = PIECE_LINKS) -> DataFrame:
-    """`(id, depth)` for the nodes in reach of the ids in `origins`, by breadth-first search. `fanout` holds `links`.
-
-    After each pass of a few hops, the search goes on only in the large pieces of what is still unreached.
-    """
-    frontier = origins.select("id", F.lit(0).alias("label"), F.lit(True).alias("fresh"))
-    found = frontier.drop("fresh").limit(0)
-    while True:
-        reached, moving = spread_minimum(fanout, frontier, step=1)
-        frontier, reached = reached.where("fresh"), reached.drop("fresh")
-        found = found.union(reached)
-        if not moving:
-            break
-        onward = lookup_ends(links.select("src", "dst"), reached, "left").where(F.col("dst_label").isNull())
-        other_end = F.when(F.col("src_label").isNull(), F.col("src")).otherwise(F.col("dst"))
-        fringe = split_fringe(onward, F.col("dst"), other_end, piece_links)
-        found = found.union(fringe.small.applyInArrow(_search_pieces, "id long, label int"))
-        if not fringe.large_count:
-            break
-        links = fringe.large.select("src", "dst")
-        fanout = Fanout(graph_session(links.sparkSession, fringe.large_count), links, fringe.large_count)
-    return found.groupBy("id").agg(F.min("label").alias("depth"))
-
-
-def _search_pieces(links: pa.Table) -> pa.Table:
-    """Continue the search from the frontier, whose links are those with a `src_label`."""
-    targets, depths = defaultdict(list), {}
-    for src, dst, src_depth in zip(*(links[name].to_pylist() for name in ("src", "dst", "src_label"))):
-        targets[src].append(dst)
-        if src_depth is not None:
-            depths[dst] = src_depth + 1
-    queue = list(depths)
-    for node in queue:
-        unseen = [target for target in targets[node] if target not in depths]
-        depths.update(dict.fromkeys(unseen, depths[node] + 1))
-        queue += unseen
-    return pa.table({"id": pa.array(depths.keys(), pa.int64()), "label": pa.array(depths.values(), pa.int32())})

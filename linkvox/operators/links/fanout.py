@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
-from linkvox.session import in_session, iteration_session
+from linkvox.session import in_session, iteration_session, task_count
 from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 LINKS_PER_LIST = 100_000
 MIN_PARTITION_ROWS = 25_000
+ROOMY_PARTITION_ROWS = 250_000
 MAX_PARTITION_ROWS = 20_000_000
-HOPS_PER_PASS = 6
 
 
 def graph_session(spark: SparkSession, rows: int) -> SparkSession:
-    """An iteration session for a graph of so many rows: all cores if that is worth it, more partitions if needed."""
+    """An iteration session for a graph of so many rows.
+
+    It has `spark.sql.shuffle.partitions` partitions, or one per core if that is more, as far as the rows are
+    worth them. It has more if they would otherwise not fit in a task's memory.
+    """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return iteration_session(spark, max(2, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS)))
+    configured = min(task_count(spark), math.ceil(rows / ROOMY_PARTITION_ROWS))
+    return iteration_session(spark, max(2, busy_cores, configured, math.ceil(rows / MAX_PARTITION_ROWS)))
 
 
 class Fanout:
@@ -50,15 +55,16 @@ class Fanout:
         return self._lists.join(self._per_shard(values), self._keys).selectExpr(target, *payload)
 
     def relay(self, values: DataFrame, active: str = "true") -> DataFrame:
-        """Like `send` over unweighted links where the SQL condition `active` holds, while every row also stays put.
+        """Like `send` where the SQL condition `active` holds, while every row also stays put, with any weight as 0.
 
         `sent` tells the two apart. `values` is read only once, so several steps can form a single plan.
         """
         payload = [name for name in values.columns if name != "id"]
-        receivers = f"concat(array(id), if({active} AND targets IS NOT NULL, targets, array()))"
+        own, fields = ("struct(id, 0 AS weight)", "receiver.*") if self.weighted else ("id", "receiver AS id")
+        receivers = f"concat(array({own}), if({active} AND targets IS NOT NULL, targets, array()))"
         joined = self._lists.join(self._per_shard(values), self._keys, "right")
-        messages = joined.selectExpr(f"posexplode({receivers}) AS (index, id)", *payload)
-        return messages.selectExpr("id", *payload, "index > 0 AS sent")
+        messages = joined.selectExpr(f"posexplode({receivers}) AS (index, receiver)", *payload)
+        return messages.selectExpr(fields, *payload, "index > 0 AS sent")
 
     def _per_shard(self, values: DataFrame) -> DataFrame:
         if self._wide is not None:
@@ -77,18 +83,3 @@ def _wide_sources(links: DataFrame) -> DataFrame | None:
 def reverse(links: DataFrame) -> DataFrame:
     """The same links, pointing the other way."""
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-
-
-def spread_minimum(fanout: Fanout, labels: DataFrame, step: int = 0) -> tuple[DataFrame, bool]:
-    """Let `(id, label, fresh)` travel for HOPS_PER_PASS links in one job; each node keeps the least label.
-
-    A label grows by `step` per link, and only fresh ones are passed on. Returns the new labels, and
-    whether any is still fresh.
-    """
-    sent, label, offered, held = F.col("sent"), F.col("label"), F.col("offered"), F.col("held")
-    best = [F.min(F.when(sent, label + step)).alias("offered"), F.min(F.when(~sent, label)).alias("held")]
-    outcome = [F.least(offered, held).alias("label"), F.coalesce(offered < held, held.isNull()).alias("fresh")]
-    for _ in range(HOPS_PER_PASS):
-        labels = fanout.relay(labels, "fresh").groupBy("id").agg(*best).select("id", *outcome)
-    labels, measured = checkpoint_measuring(labels, moving=F.max("fresh"))
-    return labels, bool(measured["moving"])

@@ -4,9 +4,11 @@ import pytest
 from pytest import approx
 
 from linkvox.operators.links import indexed_graph, rank_variants
+from linkvox.operators.links.fanout import graph_session
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.pagerank import Surfer, pagerank, power_iterations, top_pages, uniform_ranking
 from linkvox.plans.resumable_ranking import run_ranking
+from linkvox.session import sibling_session
 from tests.support import plain_links
 from tests.support.built_tables import tangled_links
 from tests.support.compare import assert_same_rows, plan_of, rows_of, snapshot
@@ -117,3 +119,9 @@ def test_a_run_resumes_after_its_last_finished_iteration(spark, frame, tmp_path)
     files = snapshot(tmp_path)
     assert_same_rows(run_ranking(spark, folder, iterations=4), [(page, rank, rank, 4) for page, rank in final.items()])
     assert snapshot(tmp_path) == files
+
+
+def test_large_graphs_get_the_configured_partitions(spark):
+    configured = sibling_session(spark, {"spark.sql.shuffle.partitions": "2000"})
+    sessions = [graph_session(configured, rows) for rows in (10, 10**9, 10**11)]
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in sessions] == ["2", "2000", "5000"]
