@@ -1,38 +1,62 @@
 """Topic communities by the Louvain method (Blondel et al., 2008), with all nodes moving at once."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import comparable
 from linkvox.operators.links.fanout import Fanout, graph_session, reverse
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.skew import lookup, lookup_ends
-from linkvox.session import in_session
-from linkvox.storage.workspace import checkpoint, checkpoint_measuring, store_measuring
+from linkvox.session import in_session, task_count
+from linkvox.storage.workspace import checkpoint, store, store_measuring
 
-# One node in so many sits out each sweep, which keeps neighbours from swapping places forever.
-RESTING_EVERY = 5
-SETTLED_SHARE = 0.05
+# Not all nodes move in a sweep, or neighbours would swap places for ever. Whole communities clash more often.
+MOVING_PAGES = 0.8
+MOVING_COMMUNITIES = 0.5
 GAIN_DECIMALS = 12
+# Smaller changes of modularity may be rounding errors.
+NEGLIGIBLE = 1e-11
 
 
-def find_communities(graph: IndexedGraph, sweeps_per_level: Sequence[int] = (12, 4)) -> DataFrame:
-    """`(id, community)` for every page with a link, chosen to raise modularity. Link direction is ignored.
+@dataclass(frozen=True)
+class Level:
+    """The `membership(id, community)` of every page with a link, and its `modularity`."""
 
-    On each level nodes join the neighbouring community that suits them best, for so many sweeps or until
-    few still want to move. The communities then become the nodes of the next level.
+    membership: DataFrame
+    modularity: float
+
+
+def find_communities(graph: IndexedGraph, min_rise: float = 0.001) -> DataFrame:
+    """`(id, community)` for every page with a link, at the last of the `community_levels`."""
+    return deque(community_levels(graph, min_rise), maxlen=1)[0].membership
+
+
+def community_levels(graph: IndexedGraph, min_rise: float = 0.001) -> Iterator[Level]:
+    """Ever coarser communities, chosen to raise modularity. Link direction is ignored.
+
+    On each level nodes join the neighbouring community that suits them best, sweep after sweep. The communities
+    then become the nodes of the next level. Modularity is measured after every sweep, and one that does not
+    raise it is undone. Neither sweeps nor levels are counted: both go on until one adds less than `min_rise`.
     """
-    ties = graph.links.union(reverse(graph.links)).groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    ties, measured = store_measuring(ties, ties=F.count("*"))
-    membership = joined = _local_moves(ties, measured["ties"], sweeps_per_level[0])
-    for max_sweeps in sweeps_per_level[1:]:
+    ties = store(graph.links.union(reverse(graph.links)).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    membership = None
+    while True:
+        joined, before, after = _local_moves(ties, MOVING_PAGES if membership is None else MOVING_COMMUNITIES, min_rise)
+        if membership is None:
+            membership = joined
+        else:
+            merged = lookup(membership.toDF("id", "node"), joined.toDF("node", "community"), "node")
+            membership = store(merged.drop("node"))
+        yield Level(membership, after)
+        if after - before <= min_rise:
+            return
         between = lookup_ends(ties, joined).groupBy("src_community", "dst_community").agg(F.sum("weight"))
-        ties, measured = store_measuring(between.toDF("src", "dst", "weight"), ties=F.count("*"))
-        joined = _local_moves(ties, measured["ties"], max_sweeps)
-        membership = lookup(membership.toDF("id", "node"), joined.toDF("node", "community"), "node").drop("node")
-    return membership
+        ties = store(between.toDF("src", "dst", "weight"))
 
 
 def name_communities(ranks: DataFrame, membership: DataFrame) -> DataFrame:
@@ -47,36 +71,84 @@ def name_communities(ranks: DataFrame, membership: DataFrame) -> DataFrame:
     return described.select("page", F.col("name").alias("community"), "community_size", "community_rank", "rank")
 
 
-def _local_moves(ties: DataFrame, tie_count: int, max_sweeps: int) -> DataFrame:
-    """`(id, community)` for the nodes of the symmetric `ties(src, dst, weight)`.
+def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple[DataFrame, float, float]:
+    """`(id, community)` for the nodes of the symmetric `ties(src, dst, weight)`, and modularity before and after.
 
-    A community is worth to a node the share of the node's weight that leads into it, less the share of
-    all weight that the community holds without the node. The latter correction is a tie of each node to
-    itself. So choosing is two aggregations of messages, and the neighbours of a hub never meet in one task.
+    After a sweep that did harm, half as many nodes move. The one with the most to gain always does, and if it
+    moves alone, modularity must rise.
     """
-    degrees = ties.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    degrees, measured = checkpoint_measuring(degrees, nodes=F.count("*"), weight=F.sum("degree"))
-    total_weight = measured["weight"] or 1
+    is_loop = F.col("src") == F.col("dst")
+    degrees = ties.groupBy(F.col("src").alias("id")).agg(
+        F.sum("weight").alias("degree"),
+        F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+        F.count("*").alias("ties"),
+    )
+    degrees, totals = store_measuring(
+        degrees, weight=F.sum("degree"), loops=F.sum("loop"), ties=F.sum("ties"), widest=F.max("ties")
+    )
+    if not totals["ties"]:
+        return degrees.selectExpr("id", "id AS community"), 0.0, 0.0
+
+    session = graph_session(ties.sparkSession, totals["ties"])
     pulls = (
-        lookup(ties.where(F.col("src") != F.col("dst")), degrees.toDF("dst", "degree"), "dst")
+        lookup(ties.where(~is_loop), degrees.selectExpr("id AS dst", "degree"), "dst")
         .select("src", "dst", (F.col("weight") / F.col("degree")).alias("weight"))
-        .union(degrees.select("id", "id", F.col("degree") / total_weight + 10 ** (1 - GAIN_DECIMALS)))
+        .union(degrees.select("id", "id", -F.col("degree") / totals["weight"]))
     )
-    gain = F.rint((F.sum("weight") - F.max("volume") / total_weight) * 10**GAIN_DECIMALS).alias("gain")
-    best = F.max(F.struct("gain", "community"))["community"].alias("best")
-
-    state = degrees.withColumn("community", F.col("id"))
-    fanout = Fanout(graph_session(ties.sparkSession, tie_count), pulls, measured["nodes"])
-    for sweep in range(max_sweeps):
-        members = lookup(state, state.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
-        offers = fanout.send(members.select("id", "community", "volume")).groupBy("id", "community").agg(gain)
-        resting = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(RESTING_EVERY)) == 0
-        outcome = {
-            "restless": F.col("best") != F.col("community"),
-            "community": F.when(resting, F.col("community")).otherwise(F.col("best")),
-        }
-        chosen = offers.groupBy("id").agg(best).join(state, "id").withColumns(outcome).drop("best")
-        state, swept = store_measuring(chosen, restless=F.avg(F.col("restless").cast("int")))
-        if (swept["restless"] or 0) <= SETTLED_SHARE:
+    fanout = Fanout(session, pulls, totals["widest"] + 1)
+    alone = in_session(session, degrees).selectExpr("id", "degree", "id AS community")
+    first = current = _assess(fanout, alone, totals["weight"])
+    for sweep in count():
+        if max(current.top_gain, moving_share * current.total_gain) <= 2 * NEGLIGIBLE:
+            break
+        lot = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(1 << 40)) + 1
+        moves = (lot <= moving_share * (1 << 40)) | (F.col("id") == current.keenest)
+        moved = current.nodes.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
+        proposed = _assess(fanout, moved.select("id", "degree", "community"), totals["weight"])
+        rise = proposed.modularity - current.modularity
+        current, moving_share = (proposed, moving_share) if rise > NEGLIGIBLE else (current, moving_share / 2)
+        if NEGLIGIBLE < rise <= min_rise:
             break
-    return in_session(ties.sparkSession, state.select("id", "community"))
+    within_nodes = (totals["loops"] or 0) / totals["weight"]
+    membership = in_session(ties.sparkSession, current.nodes.select("id", "community"))
+    return membership, within_nodes + first.modularity, within_nodes + current.modularity
+
+
+@dataclass(frozen=True)
+class _Assessment:
+    """`nodes` with their `community` and the `best` one for them, and what each would gain by moving alone."""
+
+    nodes: DataFrame
+    modularity: float
+    total_gain: float
+    top_gain: float
+    keenest: int
+
+
+def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int) -> _Assessment:
+    """Judge `nodes(id, degree, community)` in one job.
+
+    A community is worth to a node the share of the node's weight that leads into it, less the share of
+    all weight that the community holds without the node. The latter correction is a tie of each node to
+    itself, marked by a negative sign. So choosing is two aggregations of messages, and neither the neighbours
+    of a hub nor the members of a large community ever meet in one task.
+    """
+    salted = nodes.withColumn("salt", F.pmod("id", F.lit(task_count(nodes.sparkSession))))
+    volumes = salted.groupBy("community", "salt").agg(F.sum(F.sum("degree")).over(Window.partitionBy("community")))
+    members = salted.join(volumes.toDF("community", "salt", "volume").hint("shuffle_hash"), ["community", "salt"])
+    worth = F.sum(F.abs("weight")) - F.max("volume") / total_weight
+    offers = fanout.send(members.select("id", "community", "volume")).groupBy("id", "community")
+    offers = offers.agg(F.rint(worth * 10**GAIN_DECIMALS).alias("worth"), (F.min("weight") < 0).alias("is_own"))
+    choices = offers.groupBy("id").agg(
+        F.max(F.struct("worth", "is_own", "community")).alias("best"), F.expr("max(if(is_own, worth, null)) AS worth")
+    )
+
+    # Each node adds what its own community is worth to it, less its tie with itself.
+    share, scale = F.col("degree") / total_weight, 10.0**-GAIN_DECIMALS
+    gain = 2 * share * scale * (F.col("best.worth") - F.col("worth"))
+    judged = choices.join(nodes.hint("shuffle_hash"), "id").withColumns(
+        {"part": share * (scale * F.col("worth") - share), "gain": gain, "best": F.col("best.community")}
+    )
+    gains = {"total_gain": F.sum("gain"), "top_gain": F.max("gain"), "keenest": F.max(F.struct("gain", "id"))["id"]}
+    stored, measured = store_measuring(judged, modularity=F.sum("part"), **gains)
+    return _Assessment(stored, **measured)

@@ -68,11 +68,7 @@ def link_communities(rows: list[tuple], tables: Tables):
     facts = {name: (plain_links.top(its, 1)[0][1], len(its), sum(its.values())) for name, its in members.items()}
     assert all(row[1:4] == approx(facts[row[1]]) for row in rows)
     if crawl.links:
-        community = {page: name for page, name, *_ in rows}
-        inside = np.mean([community[src] == community[dst] for src, dst in crawl.links])
-        ends = Counter(community[end] for link in crawl.links for end in link)
-        modularity = inside - sum((count / (2 * len(crawl.links))) ** 2 for count in ends.values())
-        assert modularity > 0.3
+        assert crawl.modularity({page: name for page, name, *_ in rows}) > (0.52 if len(rows) > 1000 else 0.3)
 
 
 def trace_axon_centerlines(rows: list[tuple], tables: Tables):

@@ -94,6 +94,11 @@ class Graph:
         nearer = {page: [src for src in self.sources[page] if depth.get(src) == depth[page] - 1] for page in depth}
         return [(page, depth.get(page), max(nearer.get(page, []), default=None)) for page in self.nodes]
 
+    def modularity(self, community: dict) -> float:
+        inside = np.mean([community[src] == community[dst] for src, dst in self.links])
+        ends = Counter(community[end] for link in self.links for end in link)
+        return inside - sum((count / (2 * len(self.links))) ** 2 for count in ends.values())
+
     def related(self, count: int = 5) -> list[tuple]:
         rows = []
         for page in self.nodes:
