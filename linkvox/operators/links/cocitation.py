@@ -1,11 +1,15 @@
 """Pages that are often linked together.
 
-A source with n links supports n²/2 pairs of pages, so a few huge list pages would cost more than all
-the rest. Their pairs are never formed. Each page instead gets a bit mask of the huge lists that name
-it, and what two pages share among those lists is the bit count of the masks' intersection.
+A source with n links supports n²/2 pairs of pages, so long lists would cost more than all the rest. Only
+short lists have their pairs formed and counted. A page instead carries its *profile*, the long lists that
+name it, and what two pages share among those lists is the intersection of their profiles. Partners that
+share long lists alone are found by tasks that compare blocks of profiles and give out just the best few.
+The exception is a *popular* page, whose profile would be too long: it is paired up in long lists too.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
@@ -13,12 +17,13 @@ from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.ordering import top_rows
 from linkvox.operators.skew import lookup
 from linkvox.session import task_count
-from linkvox.storage.workspace import checkpoint
+from linkvox.storage.workspace import store
 
 MIN_SHARED = 2
-HUGE_LIST_LINKS = 256
-MASK_BITS = 64
+SHORT_LIST_LINKS = 32
+PROFILE_LISTS = 128
 BLOCK_MEMBERS = 512
+LISTS_AT_ONCE = 4096
 
 
 def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
@@ -26,14 +31,12 @@ def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
 
     Partners share at least two sources. The result is exact; no source or partner is left out.
     """
-    large = graph.nodes.where(F.col("out_degree") > HUGE_LIST_LINKS)
-    bit = F.expr("shiftleft(1L, position - 1)").alias("bit")
-    huge = checkpoint(top_rows(large, best_first("out_degree"), MASK_BITS).select(F.col("id").alias("src"), bit))
-    listed = graph.links.join(F.broadcast(huge), "src")
-    masks = checkpoint(listed.groupBy(F.col("dst").alias("id")).agg(F.bit_or("bit").alias("mask")))
-
-    ordinary = graph.links.join(F.broadcast(huge), "src", "left_anti")
-    partners = _through_ordinary_sources(graph, ordinary, masks).union(_through_huge_lists(graph, masks, count))
+    entries = list_entries(graph)
+    profiles = page_profiles(entries)
+    pairs = formed_pairs(entries, profiles).groupBy("low", "high")
+    counted = pairs.agg((F.sum("weight") + F.max("in_profiles")).alias("shared")).where(F.col("shared") >= MIN_SHARED)
+    partners = counted.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("id", "partner"), "shared")
+    partners = partners.union(_through_long_lists(graph, profiles, count))
     # A partner found both ways has its full count from the first way, and a lower one from the second.
     partners = partners.groupBy("id", "partner").agg(F.max("shared").alias("shared"))
     names = graph.nodes.select(F.col("id").alias("partner"), F.col("page").alias("related"))
@@ -42,81 +45,104 @@ def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
     return graph.nodes.join(best, "id").select("page", "position", "related", "shared")
 
 
-def _through_ordinary_sources(graph: IndexedGraph, links: DataFrame, masks: DataFrame) -> DataFrame:
-    """`(id, partner, shared)` with full counts, for the pages that have an ordinary source in common."""
-    members = lookup(links.select(F.col("src").alias("list"), F.col("dst").alias("id")), masks, "id", "left")
-    sizes = graph.nodes.select(F.col("id").alias("list"), F.col("out_degree").alias("count"))
-    pairs = _list_mates(members.select("list", F.struct("id", "mask").alias("member")), sizes)
-    in_huge_lists = F.coalesce(F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask"))), F.lit(0))
-    counted = (
-        pairs.groupBy(F.least("one.id", "other.id").alias("low"), F.greatest("one.id", "other.id").alias("high"))
-        .agg((F.count("*") + F.max(in_huge_lists)).alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
+def list_entries(graph: IndexedGraph) -> DataFrame:
+    """`(list, size, weight, id)`: the targets that can have a partner, where `weight` sources have the same ones."""
+    loners = graph.links.groupBy("dst").count().where(F.col("count") < MIN_SHARED).select("dst")
+    links = lookup(graph.links, loners, "dst", "left_anti")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "dst")) for half in range(2)))
+    sources = links.groupBy("src").agg(F.count("*").alias("size"), digest.alias("digest")).where("size > 1")
+    lists = sources.groupBy("size", "digest").agg(F.min("src").alias("src"), F.count("*").alias("weight"))
+    return store(lookup(links, lists.drop("digest"), "src").selectExpr("src AS list", "size", "weight", "dst AS id"))
+
+
+def page_profiles(entries: DataFrame) -> DataFrame:
+    """`(id, profile)` for the pages on long lists: those lists with their weights, or null for a popular page."""
+    on_long_lists = entries.where(F.col("size") > SHORT_LIST_LINKS)
+    first_few = top_rows(on_long_lists, ["list"], PROFILE_LISTS + 1, within=["id"])
+    profile = F.when(F.count("*") <= PROFILE_LISTS, F.sort_array(F.collect_list(F.struct("size", "list", "weight"))))
+    return store(first_few.groupBy("id").agg(profile.alias("profile")))
+
+
+def formed_pairs(entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """`(low, high, weight, in_profiles)` for two pages on a short list, or on a long one if either is popular."""
+    marked = profiles.withColumn("is_popular", F.isnull("profile"))
+    members = lookup(entries, marked, "id", "left").select(
+        "list",
+        "weight",
+        _blocks_for(F.col("size")).alias("blocks"),
+        "id",
+        "profile",
+        ((F.col("size") <= SHORT_LIST_LINKS) | F.col("is_popular").eqNullSafe(True)).alias("leads"),
     )
-    return counted.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("id", "partner"), "shared")
+    one = F.struct("id", "profile").alias("one")
+    leaders = members.where("leads").select("list", _every_block().alias("block"), one)
+    dealt = members.withColumn("block", _own_block()).repartition(task_count(entries.sparkSession), "list", "block")
+    pairs = dealt.join(leaders.hint("merge"), ["list", "block"]).where("one.id < id OR NOT leads")
+    in_profiles = F.when(
+        F.arrays_overlap("one.profile.list", "profile.list"), _weight_of(F.array_intersect("one.profile", "profile"))
+    )
+    ends = [F.least("one.id", "id").alias("low"), F.greatest("one.id", "id").alias("high")]
+    return pairs.select(*ends, "weight", in_profiles.otherwise(0).alias("in_profiles"))
 
 
-def _through_huge_lists(graph: IndexedGraph, masks: DataFrame, count: int) -> DataFrame:
-    """`(id, partner, shared)` for each page's best partners by the huge lists alone.
+def _through_long_lists(graph: IndexedGraph, profiles: DataFrame, count: int) -> DataFrame:
+    """`(id, partner, shared)` for each page's best partners by their profiles alone.
 
-    Pages with equal masks have the same such partners, so masks are compared rather than pages. The best
+    Pages with equal profiles have the same such partners, so a few of each `kind` stand for all. The best
     `count` + 1 suffice, one of them perhaps the page itself: any other partner is beaten `count` times,
-    unless it also shares an ordinary source, and then it is found the other way.
+    unless it also shares a short list, and then it is found the other way.
     """
-    masks = masks.where(F.bit_count("mask") >= MIN_SHARED)
-    kinds = checkpoint(top_rows(graph.nodes.join(masks, "id"), [F.desc("page")], count + 1, ["mask"]))
-    distinct_masks = kinds.where(F.col("position") == 1).select(F.col("mask").alias("member"))
-
-    # Masks with two bits in common meet in the list of the lowest, so the highest bit of a mask is not needed.
-    bits = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda bit: F.bit_get("member", bit) == 1)
-    members = distinct_masks.select(F.explode(F.slice(bits, 1, F.bit_count("member") - 1)).alias("list"), "member")
-    common = F.col("one").bitwiseAND(F.col("other"))
-    lower_bits = F.expr("shiftleft(1L, list) - 1")
-    meeting = _list_mates(members, members.groupBy("list").count()).where(common.bitwiseAND(lower_bits) == 0)
-    both_ways = meeting.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
-    overlaps = (
-        both_ways.union(distinct_masks.select("member", "member"))
-        .select(F.col("one").alias("mask"), "other", F.bit_count(common).cast("long").alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
-    )
-    delegates = kinds.select(F.col("mask").alias("other"), F.col("id").alias("partner"), "page")
-    candidates = overlaps.join(delegates, "other")
-    best = top_rows(candidates, best_first("shared"), count + 1, ["mask"])
-    partners = lookup(masks, best.select("mask", "partner", "shared"), "mask")
+    pages = profiles.where(_weight_of(F.col("profile")) >= MIN_SHARED)
+    pages = pages.withColumn("kind", F.unhex(F.md5(F.col("profile.list").cast("string"))))
+    delegates = top_rows(graph.nodes.select("id", "page").join(pages, "id"), [F.desc("page")], count + 1, ["kind"])
+
+    # Two profiles meet in their shortest common list, so a profile's longest is needed only if it suffices alone.
+    is_needless = (F.element_at("profile", -1)["weight"] < MIN_SHARED).cast("int")
+    lists = F.slice("profile.list", 1, F.size("profile") - is_needless)
+    members = store(delegates.withColumn("list", F.explode(lists)))
+    members = lookup(members, members.groupBy("list").agg(_blocks_for(F.count("*")).alias("blocks")), "list")
+    meeting = F.array_sort(F.array(_own_block(), "met"))
+    meetings = members.withColumn("met", _every_block()).withColumn("meeting", meeting)
+    meetings = meetings.repartition(task_count(profiles.sparkSession), "list", "meeting").groupBy("list", "meeting")
+    schema = "kind binary, partner long, page string, shared long"
+    found = meetings.applyInArrow(lambda met: _best_within(met, count + 1), schema)
+
+    best = top_rows(found.distinct(), best_first("shared"), count + 1, ["kind"])
+    partners = lookup(pages.select("id", "kind"), best.select("kind", "partner", "shared"), "kind")
     return partners.where(F.col("id") != F.col("partner")).select("id", "partner", "shared")
 
 
-def _list_mates(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """`(list, one, other)`, once for any two of `members(list, member)` in the same list.
+def _best_within(members: pa.Table, count: int) -> pa.Table:
+    """For the first delegate of each kind, the `count` members that share the most with it."""
+    members = members.sort_by([("page", "descending")]).combine_chunks()
+    profiles, firsts = members["profile"].chunk(0), np.flatnonzero(members["position"].to_numpy() == 1)
+    member, weight = profiles.value_parent_indices().to_numpy(), profiles.flatten().field("weight").to_numpy()
+    lists, column = np.unique(profiles.flatten().field("list").to_numpy(), return_inverse=True)
+    shared = np.zeros((len(firsts), members.num_rows))
+    for start in range(0, len(lists), LISTS_AT_ONCE):
+        weights = np.zeros((members.num_rows, min(LISTS_AT_ONCE, len(lists) - start)))
+        some = (column >= start) & (column < start + LISTS_AT_ONCE)
+        weights[member[some], column[some] - start] = weight[some]
+        shared += np.sign(weights[firsts]) @ weights.T
 
-    Long lists are cut into blocks of about BLOCK_MEMBERS, and every two blocks meet in a row of their own,
-    so that a long list is shared among tasks.
-    """
-    long_lists = sizes.select("list", F.ceil(F.col("count") / BLOCK_MEMBERS).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    gathered = checkpoint(
-        lookup(members, long_lists, "list", "left")
-        .groupBy("list", blocks.alias("blocks"), F.pmod(F.xxhash64("member"), blocks).alias("block"))
-        .agg(F.collect_list("member").alias("members"))
-    )
-    tasks = task_count(members.sparkSession)
-    within_blocks = (
-        gathered.repartition(tasks, "list", "block")
-        .selectExpr("list", "members", "posexplode(members) AS (index, one)")
-        .selectExpr("list", "one", "explode(slice(members, 1, index)) AS other")
-    )
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :count]
+    row, place = np.nonzero(np.take_along_axis(shared, best, axis=1) >= MIN_SHARED)
+    partners, counts = members.take(best[row, place]), shared[row, best[row, place]].astype(np.int64)
+    kinds = members["kind"].take(firsts[row])
+    return pa.table({"kind": kinds, "partner": partners["id"], "page": partners["page"], "shared": counts})
 
-    meeting = ["list", "low", "high"]
-    lower = gathered.where("block < blocks - 1").selectExpr(
-        "list", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "members AS ones"
-    )
-    higher = gathered.where("block > 0").selectExpr(
-        "list", "explode(sequence(0, block - 1)) AS low", "block AS high", "members AS others"
-    )
-    across_blocks = (
-        lower.repartition(tasks, *meeting)
-        .join(higher.hint("merge"), meeting)
-        .selectExpr("list", "others", "explode(ones) AS one")
-        .selectExpr("list", "one", "explode(others) AS other")
-    )
-    return within_blocks.union(across_blocks)
+
+def _weight_of(profile: Column) -> Column:
+    return F.aggregate(profile["weight"], F.lit(0).cast("long"), lambda total, weight: total + weight)
+
+
+def _blocks_for(members: Column) -> Column:
+    return F.ceil(members / BLOCK_MEMBERS)
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("id"), "blocks")
+
+
+def _every_block() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))

@@ -1,6 +1,7 @@
 """The paths that only large graphs take, forced on small ones."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkvox.operators.components import component_roots, connected_components
-from linkvox.operators.links import cocitation
-from linkvox.operators.links.communities import find_communities
+from linkvox.operators.links import cocitation, propagation
+from linkvox.operators.links.communities import community_levels, find_communities
 from linkvox.operators.links.connectivity import strongly_connected
 from linkvox.operators.links.depths import click_paths
 from linkvox.operators.links.estimates import frequent_targets
@@ -37,40 +38,78 @@ def test_components_over_several_levels_of_contraction(frame, as_if_huge):
     assert_same_rows(components, [row[:2] for row in Graph(edges).islands()])
 
 
-@pytest.mark.parametrize(("piece_links", "links"), [(0, TWO_RINGS), (14, tangled_links(pages=20, chain=16))])
-def test_strong_components_of_pieces_too_large_for_a_task(frame, piece_links, links):
-    found = strongly_connected(index_graph(frame("page_links", links)), piece_links)
-    assert_same_rows(found, Graph(links).strong_components())
+def chains_of_every_kind() -> list[tuple[str, str]]:
+    """One-way and two-way chains and rings, open and closed ones, and diamonds, joined by a few random links."""
+    pick, links = random.Random(5), []
+    for name in "abcdefgh":
+        chain = [(f"{name}{step}", f"{name}{(step + 1) % 9}") for step in range(9 if name in "abcd" else 8)]
+        links += chain + [(dst, src) for src, dst in chain if name in "aceg"]
+    for step in range(4):
+        links += [link for side in "lr" for link in pairwise([f"x{step}", f"{side}{step}", f"x{step + 1}"])]
+    pages = sorted({page for link in links for page in link if page[0] not in "ab"})
+    return links + [("e0", "x0"), ("x4", "d3")] + [tuple(pick.sample(pages, 2)) for _ in range(7)]
+
+
+@pytest.fixture
+def eager_jumps(monkeypatch):
+    monkeypatch.setattr(propagation, "HOPS_PER_PASS", 2)
+    monkeypatch.setattr(propagation, "PASSES_BEFORE_JUMP", 1)
+
+
+def test_strong_components_across_jumps(frame, eager_jumps):
+    links = chains_of_every_kind() + TWO_RINGS
+    assert_same_rows(strongly_connected(index_graph(frame("page_links", links))), Graph(links).strong_components())
 
 
 def test_strong_components_of_a_graph_without_a_dominant_one(frame):
     links = [link for pair in range(60) for link in [(f"a{pair}", f"b{pair}"), (f"b{pair}", f"a{pair}")]]
     links += [(f"a{pair}", f"b{pair + step}") for pair in range(1, 59, 2) for step in (-1, 1)]
-    found = strongly_connected(index_graph(frame("page_links", links)), piece_links=5)
-    assert_same_rows(found, Graph(links).strong_components())
+    assert_same_rows(strongly_connected(index_graph(frame("page_links", links))), Graph(links).strong_components())
 
 
-def test_click_paths_through_pieces_too_large_for_a_task(frame, as_if_huge):
-    links = tangled_links(pages=20, chain=15)
-    found = click_paths(index_graph(frame("page_links", links)), start="list0", piece_links=7)
+def test_click_paths_across_jumps(frame, eager_jumps, as_if_huge):
+    links = chains_of_every_kind() + tangled_links(pages=20, chain=15) + [("list0", "e4")]
+    found = click_paths(index_graph(frame("page_links", links)), start="list0")
     assert_same_rows(found, Graph(links).click_paths("list0"))
 
 
-def test_a_ring_of_thousands_takes_no_job_per_link(frame):
-    links = [(f"{step}", f"{(step + 1) % 3000}") for step in range(3000)]
-    graph = index_graph(frame("page_links", links))
-    assert_same_rows(click_paths(graph), Graph(links).click_paths())
-    assert_same_rows(strongly_connected(graph), Graph(links).strong_components())
+def test_jobs_grow_with_the_logarithm_of_the_length_of_a_ring(spark, eager_jumps):
+    jobs = []
+    for length in (16, 128, 1024):
+        ring = spark.range(length, numPartitions=1).selectExpr("id AS src", f"(id + 1) % {length} AS dst")
+        spark.sparkContext.setJobGroup(f"ring-{length}", "")
+        found = propagation.least_labels(ring, length, spark.sql("SELECT 0L AS id, 0 AS label"), step=1)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"ring-{length}")))
+        assert_same_rows(found, zip(range(length), range(length)))
+    assert 0 < jobs[2] - jobs[1] < 1.5 * (jobs[1] - jobs[0])
 
 
-def test_related_pages_are_exact_with_more_huge_lists_than_mask_bits(frame, as_if_huge, monkeypatch):
-    monkeypatch.setattr(cocitation, "HUGE_LIST_LINKS", 3)
-    monkeypatch.setattr(cocitation, "BLOCK_MEMBERS", 3)
+def test_related_pages_are_exact_with_hundreds_of_long_lists(frame, as_if_huge, monkeypatch):
+    monkeypatch.setattr(cocitation, "SHORT_LIST_LINKS", 4)
+    monkeypatch.setattr(cocitation, "PROFILE_LISTS", 16)
+    monkeypatch.setattr(cocitation, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(cocitation, "LISTS_AT_ONCE", 50)
     pick = random.Random(2)
-    lists = [pick.sample(range(80), pick.randint(2, 12)) for _ in range(90)]
+    lists = [[0, *pick.sample(range(900), pick.randint(10, 40))] for _ in range(300)]
+    lists += [pick.sample(pages, pick.randint(1, 4)) for pages in lists * 2] + lists[:5]
     links = [(f"list{number}", f"p{page}") for number, pages in enumerate(lists) for page in pages]
-    links += [(twin, f"p{page}") for twin in ("all", "copy") for page in range(60, 110)]
-    assert_same_rows(cocitation.cocited_pages(index_graph(frame("page_links", links))), Graph(links).related())
+    links += [(twin, f"p{page}") for twin in ("all", "copy") for page in range(880, 930)]
+    graph = index_graph(frame("page_links", links))
+    assert_same_rows(cocitation.cocited_pages(graph), Graph(links).related())
+    entries = cocitation.list_entries(graph)
+    formed = cocitation.formed_pairs(entries, cocitation.page_profiles(entries)).count()
+    assert formed < 0.15 * sum(len(pages) * (len(pages) - 1) // 2 for pages in lists)
+
+
+def test_communities_take_as_many_levels_as_raise_modularity(frame):
+    """Triangles in a ring, which are best joined in stretches of about seven."""
+    links = [(f"{group}-{one}", f"{group}-{(one + 1) % 3}") for group in range(200) for one in range(3)]
+    links += [(f"{group}-0", f"{(group + 1) % 200}-1") for group in range(200)]
+    graph = index_graph(frame("page_links", links))
+    levels = list(community_levels(graph, min_rise=0.01))
+    measured = [Graph(links).modularity(dict(rows_of(graph.named(level.membership).drop("id")))) for level in levels]
+    assert [level.modularity for level in levels] == pytest.approx(measured) and measured == sorted(measured)
+    assert measured[2] > measured[1] + 0.01 and measured[-1] > 0.91
 
 
 def test_planted_communities_are_found(frame):
