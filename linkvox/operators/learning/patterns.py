@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.functions.vectors import to_matrix
+from linkvox.functions.vectors import matrices, to_matrix
 from linkvox.operators.learning.moments import moments_by_group, sum_arrays
 from linkvox.operators.voxels.vectors import map_vectors
 
-SEED_VECTORS = 5_000
-SEED_REFINEMENTS = 30
+SEED_ROUNDS = 4
+DRAWS_PER_CLUSTER = 4
 
 
 def principal_components(records: DataFrame, count: int = 8) -> DataFrame:
@@ -34,26 +34,21 @@ def principal_components(records: DataFrame, count: int = 8) -> DataFrame:
     return records.sparkSession.createDataFrame(rows, schema)
 
 
-def cluster_means(records: DataFrame, count: int = 8, settled_share: float = 0.04, max_passes: int = 30) -> np.ndarray:
+def cluster_means(records: DataFrame, count: int = 8, settled_share: float = 0.03) -> np.ndarray:
     """The means of `count` k-means clusters of packed `features`, darkest first; fewer if fewer vectors differ.
 
-    Every pass assigns and averages all vectors. The passes end once no more than `settled_share` of them
-    changed their cluster. Only the first guess comes from a sample, of bounded size.
+    Seeds are drawn from all vectors, and every pass assigns and averages all of them. The passes end once no
+    cluster is empty and no more than `settled_share` of the vectors changed their cluster, and only then.
     """
-    sample = _distinct_sample(records)
-    if len(sample) < count:
-        sample = _distinct_sample(records.select("features").distinct())
-    if not len(sample):
-        return sample
-    previous = means = _first_guess(sample, min(count, len(sample)))
-    for number in range(max_passes):
-        sums = sum_arrays(records, F.lit(0), _cluster_sums(means, previous))
+    previous, means = None, _seeds(records, count)
+    while len(means):
+        sums = sum_arrays(records, F.lit(0), _cluster_sums(means, means if previous is None else previous))
         vectors, moved = sum(sums.values())[:2]
-        if number and len(sums) == len(means) and moved <= settled_share * vectors:
+        if previous is not None and len(sums) == len(means) and moved <= settled_share * vectors:
             break
-        previous, means = means, means.copy()
-        for cluster in range(len(means)):
-            means[cluster] = sums[cluster][2:] / sums[cluster][0] if cluster in sums else _farthest(sample, means)
+        previous, means = means, np.array([total[2:] / total[0] for total in sums.values()])
+        if len(means) < len(previous):
+            means = np.vstack([means, _draw_distant(records, means, len(previous) - len(means))])
     return means[np.argsort(means.sum(axis=1), kind="stable")]
 
 
@@ -68,11 +63,45 @@ def means_table(means: np.ndarray) -> pa.Table:
     return pa.table([range(len(means)), list(means)], schema=schema)
 
 
-def _distinct_sample(records: DataFrame) -> np.ndarray:
-    """The different vectors among SEED_VECTORS records that are picked by hash, without a shuffle."""
-    picked = records.orderBy(F.xxhash64(*records.columns)).limit(SEED_VECTORS).select("features").toArrow()
-    vectors = picked["features"].unique()
-    return to_matrix(vectors).astype(float) if len(vectors) else np.empty((0, 0))
+def _seeds(records: DataFrame, count: int) -> np.ndarray:
+    """First means by k-means|| (Bahmani et al., 2012), so that even a very rare texture is found if it is distinct.
+
+    A few passes each draw some candidates. One more weighs them by the vectors that are nearest to each.
+    The seeds are picked among the candidates, each time the one that lowers their weighted distances the most.
+    """
+    candidates, rounds = _draw_distant(records, np.empty((0, 0)), 1), 0
+    if not len(candidates):
+        return candidates
+    while rounds < SEED_ROUNDS or len(candidates) < count:
+        drawn = _draw_distant(records, candidates, DRAWS_PER_CLUSTER * count)
+        if not len(drawn):
+            break
+        candidates, rounds = np.vstack([candidates, drawn]), rounds + 1
+
+    sums = sum_arrays(records, F.lit(0), _cluster_sums(candidates, candidates[:1]))
+    weights, distances = np.array([total[0] for total in sums.values()]), _squared_distances(candidates, candidates)
+    picked, nearest = [], np.full(len(candidates), np.inf)
+    for _ in range(min(count, len(candidates))):
+        picked.append((np.minimum(distances, nearest) @ weights).argmin())
+        nearest = np.minimum(nearest, distances[picked[-1]])
+    return candidates[picked]
+
+
+def _draw_distant(records: DataFrame, means: np.ndarray, count: int) -> np.ndarray:
+    """The different vectors among `count` records, drawn in proportion to their squared distance from `means`.
+
+    Each record has an exponential waiting time, made from its hash, which the distance divides. The first ones win.
+    """
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([_squared_distances(some, means).min(axis=1) for some in matrices(vectors)]))
+
+    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(len(means)), *records.columns), 11) + 1) / 2**53
+    rate = distance.asNondeterministic()("features") if len(means) else F.lit(1)
+    waiting = records.select("features", F.try_divide(-F.log(lot), rate).alias("time")).dropna()
+    vectors = waiting.orderBy("time", "features").limit(count).toArrow()["features"].unique()
+    return to_matrix(vectors).astype(float) if len(vectors) else means[:0]
 
 
 def _squared_distances(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -85,24 +114,6 @@ def _nearest(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
     return _squared_distances(vectors, means).argmin(axis=1)
 
 
-def _farthest(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
-    return vectors[_squared_distances(vectors, means).min(axis=1).argmax()]
-
-
-def _first_guess(sample: np.ndarray, count: int) -> np.ndarray:
-    """k-means++ seeds (Arthur and Vassilvitskii, 2007) from distinct vectors, refined on these."""
-    random = np.random.default_rng(0)
-    means = sample[:1].copy()
-    while len(means) < count:
-        distances = _squared_distances(sample, means).min(axis=1)
-        means = np.vstack([means, random.choice(sample, p=distances / distances.sum())])
-    for _ in range(SEED_REFINEMENTS):
-        nearest = _nearest(sample, means)
-        for cluster in np.unique(nearest):
-            means[cluster] = sample[nearest == cluster].mean(axis=0)
-    return means
-
-
 def _cluster_sums(means: np.ndarray, previous: np.ndarray):
     """Per cluster: its size, how many of its vectors were in another one before, and the sum of its vectors."""
 
