@@ -1,11 +1,14 @@
 """PageRank with other starts, other teleports, other dampings and other stopping rules."""
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from linkvox.functions.ranks import best_first
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.links.pagerank import (
     DAMPING,
@@ -13,12 +16,13 @@ from linkvox.operators.links.pagerank import (
     Surfer,
     complete_contributions,
     iterate,
+    power_iterations,
     stored_ranking,
     sum_contributions,
     uniform_ranking,
     uniform_share,
 )
-from linkvox.operators.ordering import with_position
+from linkvox.operators.ordering import top_rows, with_position
 from linkvox.operators.skew import lookup
 from linkvox.session import in_session
 from linkvox.storage.workspace import checkpoint, checkpoint_measuring
@@ -61,6 +65,40 @@ def converged_pagerank(graph: IndexedGraph, tolerance: float = 0.001, damping: f
     return graph.named(visits).select("page", rank.alias("rank"), F.lit(len(periods) * PERIOD - 1).alias("iterations"))
 
 
+def estimate_top_pages(graph: IndexedGraph, count: int, tolerance: float = 0.1, damping: float = DAMPING) -> DataFrame:
+    """`(page, position, estimate)` of the most visited pages, iterating only until these have settled.
+
+    In all, changes shrink at least by the damping per iteration. Taking each page's own change to do the same
+    tells how far its rank may still go. The iterations end once that is within the relative `tolerance` for every
+    listed page, and can lift no other page that far above the last one. Rings and chains further down, which
+    settle last, do not hold the list up. Unlike that of `converged_pagerank`, this bound is an estimate.
+    """
+    if not (tolerance > 0 and 0 <= damping < 1):
+        raise ValueError("convergence needs a positive tolerance and a damping below 1")
+    rank, leeway = F.col("rank"), F.abs(F.col("rank") - F.col("before")) * damping / (1 - damping)
+    before = start = uniform_ranking(graph, [Surfer(damping=damping)])
+    for iteration, ranking in enumerate(power_iterations(graph, start, sys.maxsize), start=1):
+        if iteration >= PERIOD:
+            moves = ranking.ranks.join(before.ranks.select("id", rank.alias("before")).hint("shuffle_hash"), "id")
+            contenders = moves.select("id", rank, (rank + leeway).alias("ceiling")).orderBy(F.desc("ceiling"))
+            if _is_settled(near_top := contenders.take(2 * count + 1), count, tolerance):
+                break
+        before = ranking
+    estimates = {row.id: row.rank for row in near_top}
+    by_id = F.map_from_arrays(F.lit(np.array(list(estimates), np.int64)), F.lit(np.array(list(estimates.values()))))
+    named = graph.nodes.select("page", F.try_element_at(by_id, "id").alias("estimate")).dropna()
+    return top_rows(named, best_first("estimate"), count).select("page", "position", "estimate")
+
+
+def _is_settled(contenders: list[Row], count: int, tolerance: float) -> bool:
+    """`contenders` are the pages with the highest `ceiling`, so no other can rise above the last of them."""
+    by_rank = sorted(contenders, key=lambda page: -page.rank)
+    listed, others = by_rank[:count], by_rank[count:]
+    return all(page.ceiling <= (1 + tolerance) * page.rank for page in listed) and all(
+        page.ceiling <= (1 + tolerance) * listed[-1].rank for page in others
+    )
+
+
 def warm_pagerank(graph: IndexedGraph, listing: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """`(page, start_rank, rank)`, iterating from an earlier `listing(page, rank)` with one row per page.
 

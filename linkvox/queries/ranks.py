@@ -1,14 +1,11 @@
 """Queries that rank the pages of a link list, and that report on saved listings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linkvox.functions.ranks import best_first
 from linkvox.operators.links import pagerank as power
 from linkvox.operators.links import rank_reports, rank_variants
 from linkvox.operators.links.estimates import rank_quantiles
 from linkvox.operators.links.hits import hub_and_authority_scores
-from linkvox.operators.ordering import top_rows
 from linkvox.plans.ranking import publish_top_pages, rank_adjacency, rank_link_list
 from linkvox.plans.resumable_ranking import run_ranking
 from linkvox.queries.inputs import crawled_graph, saved_listings
@@ -50,10 +47,8 @@ def pagerank_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_pages_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 100 most visited pages, iterating only until every rank is sure to be within 10% of its limit."""
-    ranks = rank_variants.converged_pagerank(crawled_graph(spark, sf_dir), tolerance=0.1)
-    top = top_rows(ranks, best_first("rank"), power.TOP_COUNT)
-    return top.select("page", "position", F.col("rank").alias("estimate"))
+    """The 100 most visited pages, iterating only until their own ranks have settled to within 10%."""
+    return rank_variants.estimate_top_pages(crawled_graph(spark, sf_dir), power.TOP_COUNT)
 
 
 def pagerank_warm_start(spark: SparkSession, sf_dir: str) -> DataFrame:
