@@ -5,7 +5,6 @@ cross from one tile into the next.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,13 @@ from linkvox.operators.skew import lookup
 from linkvox.operators.voxels.runs import INTEGER_RUNS, MISSING
 from linkvox.operators.voxels.tiles import TILE_SHAPE, Columns, Tile, Triple, tile_voxels
 from linkvox.operators.voxels.volumes import align_voxels
-from linkvox.storage.workspace import store_measuring
+from linkvox.storage.workspace import store, store_measuring
 
 UNREACHED = INTEGER_RUNS.max_value
 
+_VOXELS = "array<struct<x int, y int, z int, value smallint, owned boolean, hops int>>"
+_SETTLED = f"voxels {_VOXELS}, offers {_VOXELS}"
+
 
 def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple = TILE_SHAPE) -> DataFrame:
     """The present voxels with a `region` id, which is equal where a chain of touching voxels joins them.
@@ -31,8 +33,8 @@ def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple
     """
 
     def pieces_of(tile: Tile) -> Iterator[Columns]:
-        index, neighbours = _touching(tile)
-        values = tile.values[index]
+        index = np.nonzero(tile.values != MISSING)
+        values, neighbours = tile.values[index], _touching(np.transpose(index))
         one, slot = np.nonzero(neighbours > np.arange(len(values))[:, None])
         other = neighbours[one, slot]
         joined = (values[one] == values[other]) | (not split_by_value)
@@ -61,22 +63,37 @@ def label_regions(voxels: DataFrame, split_by_value: bool = False, shape: Triple
 def count_hops(voxels: DataFrame, is_seed: Column, shape: Triple = TILE_SHAPE) -> DataFrame:
     """The voxels that a chain of touching ones joins to a seed, with the fewest steps as `hops`.
 
-    Every pass settles each tile on its own. A volume is finished, and takes no part in further passes, once
-    none of its tiles knows a shorter way to a voxel in its margin.
+    Each tile is settled on its own and stored once. Where it knows a shorter way to a voxel in its margin, it
+    offers that to the tile that owns the voxel. From then on only offers are exchanged and stored, and a
+    pass reruns just the tiles that received a better one.
     """
-    state = voxels.withColumn("hops", F.when(is_seed, 0).when(F.col("value").isNotNull(), UNREACHED))
-    columns = "x int, y int, z int, value smallint, hops int, unsettled boolean"
-    finished = []
+    start = voxels.withColumn("value", F.when(is_seed, 0).when(F.col("value").isNotNull(), UNREACHED))
+    tiles = tile_voxels(start, SMALL_BOX.radius, overlay=voxels, shape=shape, packing=INTEGER_RUNS)
+    owner = F.struct("volume_id", *(F.expr(f"{axis} div {side} AS {axis}") for axis, side in zip(AXES, shape)))
+    settled = tiles.map(_settle, f"x int, y int, z int, {_SETTLED}")
+    settled = store(settled.select("volume_id", owner.alias("tile"), "voxels", "offers"))
+
+    def offered(made: DataFrame) -> DataFrame:
+        return made.select("volume_id", F.inline("offers")).select(*VOXEL_KEY, "hops", F.lit(True).alias("fresh"))
+
+    offers = offered(settled)
     while True:
-        hops = state.withColumn("value", F.col("hops"))
-        tiles = tile_voxels(hops, SMALL_BOX.radius, overlay=state, shape=shape, packing=INTEGER_RUNS)
-        state, measured = store_measuring(tiles.map(_shorten, columns), unsettled=F.max("unsettled"))
-        if not measured["unsettled"]:
-            return reduce(DataFrame.union, finished, state).where(F.col("hops") < UNREACHED).drop("unsettled")
-        busy_volumes = state.where("unsettled").select("volume_id", "unsettled").distinct()
-        state = lookup(state.drop("unsettled"), busy_volumes, "volume_id", "left")
-        finished.append(state.where(F.col("unsettled").isNull()))
-        state = state.where("unsettled")
+        best = offers.groupBy(VOXEL_KEY).agg(F.min(F.struct("hops", "fresh")).alias("best"))
+        offers, measured = store_measuring(best.select(*VOXEL_KEY, "best.*"), fresh=F.max("fresh"))
+        inboxes = offers.groupBy(owner.alias("tile")).agg(
+            F.collect_list(F.struct(*AXES, "hops")).alias("received"), F.max("fresh").alias("fresh")
+        )
+        if not measured["fresh"]:
+            break
+        reruns = _resettled(lookup(settled, inboxes.where("fresh"), "tile"))
+        offers = offers.withColumn("fresh", F.lit(False)).union(offered(reruns))
+
+    if measured["fresh"] is not None:
+        addressed = lookup(settled, inboxes, "tile", "left")
+        untouched = addressed.where(F.isnull("received")).select("volume_id", "voxels", "offers")
+        settled = untouched.union(_resettled(addressed.where(F.isnotnull("received"))))
+    reached = settled.select("volume_id", F.inline("voxels")).where(F.col("owned") & (F.col("hops") < UNREACHED))
+    return reached.drop("owned")
 
 
 def grow_from_strong(image: DataFrame, strong: int = 120, weak: int = 60) -> DataFrame:
@@ -116,20 +133,30 @@ def _summarize(regions: DataFrame, *measures: Column) -> DataFrame:
     return regions.groupBy("volume_id", "region").agg(*located, F.count("*").alias("voxels"), *measures).drop("region")
 
 
-def _touching(tile: Tile) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """The array positions of a tile's voxels, and for each the numbers of those around it, or MISSING."""
-    index = np.nonzero(tile.values != MISSING)
-    numbers = np.full(np.add(tile.values.shape, 2), MISSING, np.int32)
+def _numbered(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A dense array that has each voxel's number, and MISSING between and around them, and its first corner."""
+    corner = places.min(axis=0) - 1
+    numbers = np.full(places.max(axis=0) + 2 - corner, MISSING, np.int32)
+    numbers[tuple((places - corner).T)] = np.arange(len(places))
+    return numbers, corner
+
+
+def _touching(places: np.ndarray) -> np.ndarray:
+    """For each row of coordinates within a tile, the numbers of the voxels around it, or MISSING."""
+    numbers, corner = _numbered(places)
     strides = np.array(numbers.strides) // numbers.itemsize
-    places = (np.transpose(index) + 1) @ strides
-    numbers.ravel()[places] = np.arange(len(places))
-    return index, numbers.ravel()[places[:, None] + SMALL_BOX.offsets() @ strides]
+    return numbers.ravel()[((places - corner) @ strides)[:, None] + SMALL_BOX.offsets() @ strides]
+
 
+def _places(voxels: pa.StructArray) -> np.ndarray:
+    return np.column_stack([voxels.field(axis).to_numpy().astype(np.int64) for axis in AXES])
 
-def _shorten(tile: Tile) -> Iterator[Columns]:
-    index, neighbours = _touching(tile)
-    known, owned = tile.values[index], tile.owns[index]
-    hops = known.copy()
+
+def _shortened(voxels: pa.StructArray, received: pa.StructArray) -> Columns:
+    """A tile's row of `voxels` with the fewest hops, given these offers, and the `offers` that it can then make."""
+    places, known = _places(voxels), voxels.field("hops").to_numpy()
+    neighbours, (numbers, corner), hops = _touching(places), _numbered(places), known.copy()
+    np.minimum.at(hops, numbers[tuple((_places(received) - corner).T)], received.field("hops").to_numpy())
     active = np.flatnonzero(hops < UNREACHED)
     while len(active):
         targets = neighbours[active]
@@ -137,6 +164,25 @@ def _shorten(tile: Tile) -> Iterator[Columns]:
         shorter = (targets != MISSING) & (offers < hops[targets])
         np.minimum.at(hops, targets[shorter], offers[shorter])
         active = np.unique(targets[shorter])
-    unsettled = np.full(len(hops), (hops < known)[~owned].any())
-    result = {**tile.locate(index), "value": tile.overlay[index], "hops": hops, "unsettled": unsettled}
-    yield {name: column[owned] for name, column in result.items()}
+    updated = pa.RecordBatch.from_struct_array(voxels).drop_columns("hops").append_column("hops", pa.array(hops))
+    rows = {"voxels": updated, "offers": updated.filter((hops < known) & ~np.asarray(updated["owned"]))}
+    return {name: pa.ListArray.from_arrays([0, len(some)], some.to_struct_array()) for name, some in rows.items()}
+
+
+def _settle(tile: Tile) -> Iterator[Columns]:
+    """One row, located by a voxel that the tile owns."""
+    index = np.nonzero(tile.values != MISSING)
+    owned, places = tile.owns[index], {axis: place.astype(np.int32) for axis, place in tile.locate(index).items()}
+    if owned.any():
+        facts = {"value": tile.overlay[index].astype(np.int16), "owned": owned, "hops": tile.values[index]}
+        voxels = pa.record_batch({**places, **facts}).to_struct_array()
+        yield {**{axis: place[owned][:1] for axis, place in places.items()}, **_shortened(voxels, voxels[:0])}
+
+
+def _resettled(tiles: DataFrame) -> DataFrame:
+    def rerun(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for volume_id, voxels, received in zip(*batch.columns):
+                yield pa.record_batch({"volume_id": [volume_id], **_shortened(voxels.values, received.values)})
+
+    return tiles.select("volume_id", "voxels", "received").mapInArrow(rerun, f"volume_id long, {_SETTLED}")
