@@ -37,3 +37,14 @@ SELECT a.dst AS page, row_number() OVER (PARTITION BY a.dst ORDER BY count(*) DE
        b.dst AS related, count(*) AS shared
 FROM links a JOIN links b ON a.src = b.src AND a.dst <> b.dst
 GROUP BY a.dst, b.dst HAVING count(*) >= 2 QUALIFY position <= 5"""
+
+LINK_TRIANGLES = f"""
+WITH {CRAWL}, ties AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+closed AS (
+    SELECT a.src AS page, count(*) // 2 AS triangles
+    FROM ties a JOIN ties b ON b.src = a.dst JOIN ties c ON c.src = b.dst AND c.dst = a.src GROUP BY a.src
+),
+counted AS (SELECT page, count(dst) AS neighbors FROM nodes LEFT JOIN ties ON src = page GROUP BY page)
+SELECT page, neighbors, coalesce(triangles, 0) AS triangles,
+       coalesce(2 * closed.triangles / (neighbors * (neighbors - 1)), 0.0) AS clustering
+FROM counted LEFT JOIN closed USING (page)"""

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from linkvox.box import FULL_BOX, SMALL_BOX, Box
 from linkvox.operators.voxels.brightness import class_quantiles, sweep_thresholds
 from linkvox.operators.voxels.centerlines import trace_centerlines
+from linkvox.operators.voxels.distance_maps import distances_to_marks
 from linkvox.operators.voxels.filters import brightest_lines, contradicted_distances, local_contrast
 from linkvox.operators.voxels.neighborhoods import class_means, tiles_for
 from linkvox.operators.voxels.planes import dense_planes
 from linkvox.operators.voxels.regions import grow_from_strong, measure_axons, sort_out_bright_regions
+from linkvox.operators.voxels.scoring import score_axons
 from linkvox.operators.voxels.volumes import coverage, interior_counts, project_depth
 from linkvox.queries.inputs import voxel_tables
 from linkvox.sources.tables import read_table
@@ -62,6 +64,12 @@ def distance_label_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return contradicted_distances(read_table(spark, sf_dir, "distance_voxels"))
 
 
+def rebuild_distance_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each voxel's distance computed anew from the expert's marks, as written to a voxel table for labelling."""
+    rebuilt = distances_to_marks(read_table(spark, sf_dir, "distance_voxels"))
+    return write_table(rebuilt, work_folder(spark, "distances"))
+
+
 def class_mean_neighborhood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The average 21x21x7 surroundings of foreground and of background."""
     return class_means(tiles_for(FULL_BOX, *voxel_tables(spark, sf_dir)), FULL_BOX)
@@ -82,6 +90,12 @@ def grow_foreground(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grow_from_strong(read_table(spark, sf_dir, "image_voxels"))
 
 
+def score_segmentation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each of the expert's axons, whether `grow_foreground` misses it, breaks it apart or fuses it with others."""
+    image, distances = voxel_tables(spark, sf_dir)
+    return score_axons(grow_from_strong(image), distances)
+
+
 def trace_axon_centerlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ordered points of each axon's centre line, with the axon's length and branch points."""
     return trace_centerlines(read_table(spark, sf_dir, "image_voxels"))

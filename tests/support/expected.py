@@ -231,3 +231,12 @@ def bright_blots(tables: Tables):
 def grow_foreground(tables: Tables):
     strong, candidates = ({key for key, value in tables.image.items() if value >= least} for least in (120, 60))
     return [(*key, tables.image[key], hops) for key, hops in plain_voxels.hops(strong, candidates).items()]
+
+
+def rebuild_distance_maps(tables: Tables):
+    return plain_voxels.distances_to_marks(tables.distances)
+
+
+def score_segmentation(tables: Tables):
+    foreground = {key for key, value in tables.distances.items() if value <= 1}
+    return plain_voxels.axon_scores({row[:4] for row in grow_foreground(tables)}, foreground)

@@ -1,5 +1,6 @@
 """Voxel work with dictionaries and loops. A voxel's key is `(volume_id, x, y, z)`."""
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import product
 
@@ -63,3 +64,24 @@ def regions(keys: set[tuple]) -> dict[tuple, list[tuple]]:
             found[key] = list(hops([key], keys))
             seen.update(found[key])
     return found
+
+
+def distances_to_marks(distances: dict[tuple, int]) -> Iterator[tuple]:
+    """The key, the stored value and the true one of each voxel."""
+    table = np.array([(*key, value) for key, value in distances.items()], np.int64).reshape(-1, 5)
+    for volume_id in np.unique(table[:, 0]):
+        rows = table[table[:, 0] == volume_id]
+        squares = np.full(len(rows), 255**2)
+        for mark in rows[rows[:, 4] == 0]:
+            squares = np.minimum(squares, ((rows[:, 1:4] - mark[1:4]) ** 2).sum(axis=1))
+        yield from np.column_stack([rows, np.rint(np.sqrt(squares)).astype(int)]).tolist()
+
+
+def axon_scores(segmented: set[tuple], foreground: set[tuple]) -> Iterator[tuple]:
+    segments, axons = regions(segmented), regions(foreground)
+    segment_of = {key: first for first, members in segments.items() for key in members}
+    met = {first: Counter(segment_of[key] for key in members if key in segmented) for first, members in axons.items()}
+    for first, common in met.items():
+        fused_with = sum(other != first and not theirs.keys().isdisjoint(common) for other, theirs in met.items())
+        overlaps = [count / (len(axons[first]) + len(segments[segment]) - count) for segment, count in common.items()]
+        yield *first, len(axons[first]), common.total(), len(common), fused_with, max(overlaps, default=0.0)

@@ -5,8 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from linkvox.operators.voxels import regions
 from linkvox.operators.voxels.centerlines import trace_centerlines
+from linkvox.operators.voxels.distance_maps import distances_to_marks
 from linkvox.operators.voxels.regions import count_hops, label_regions
+from linkvox.operators.voxels.scoring import score_axons
 from tests.support import plain_voxels
 from tests.support.built_tables import voxel_rows
 from tests.support.compare import assert_same_rows, rows_of
@@ -41,6 +44,42 @@ def test_hops_are_counted_across_tiles(frame, maze):
     assert max(expected.values()) > 10
 
 
+def test_later_passes_rerun_only_the_tiles_on_a_chain(frame, monkeypatch):
+    volume = np.full((24, 40, 8), -1)
+    volume[:, 4::2, ::2], volume[:, 1, 1], volume[0, 1, 1] = 1, 0, 1
+    reruns, resettled = [], regions._resettled
+
+    def noting_rows(tiles):
+        reruns.append(rows_of(tiles.select("tile.y")))
+        return resettled(tiles)
+
+    monkeypatch.setattr(regions, "_resettled", noting_rows)
+    found = count_hops(frame("image_voxels", voxel_rows(1, volume)), F.col("value") == 1, shape=(4, 4, 4))
+    assert_same_rows(found.where("hops > 0").select("x", "hops"), [(x, x) for x in range(1, 24)])
+    assert len(reruns) > 5 and set(sum(reruns, [])) == {(0,)} and max(map(len, reruns[:-1])) <= 2
+
+
+def test_distances_are_exact_across_tiles_stretches_and_gaps(frame, monkeypatch):
+    monkeypatch.setattr("linkvox.operators.voxels.distance_maps.STRETCH_VOXELS", 200)
+    generator, voxels = np.random.default_rng(7), {}
+    for volume_id, extents in enumerate([(900, 9, 5), (5, 900, 9), (9, 5, 900), (40, 40, 40)]):
+        places = generator.integers(extents, size=(700, 3)).tolist()
+        voxels.update({(volume_id, *place): 9 for place in places} | {(volume_id, *place): 0 for place in places[:2]})
+    voxels[9, 1, 2, 3] = 4
+    expected = list(plain_voxels.distances_to_marks(voxels))
+    rows = [(*key, value) for key, value in voxels.items()] * 2 + [(9, 0, 0, 0, None)]
+    assert_same_rows(distances_to_marks(frame("distance_voxels", rows), shape=(16, 8, 7)), expected)
+    assert {0, 254, 255} <= {row[-1] for row in expected}
+
+
+def test_axons_that_several_segments_fuse_are_counted_once(frame):
+    axons = {(1, x, y, 0) for x in range(0, 16, 2) for y in range(9)}
+    bars = {0: range(7), 2: range(4, 9), 4: range(6, 11), 6: [12], 8: [12]}
+    segments = {(1, x, y, 0) for y, xs in bars.items() for x in xs}
+    scores = score_axons(frame("image_voxels", [*segments] * 2), frame("distance_voxels", [(*key, 0) for key in axons]))
+    assert_same_rows(scores, plain_voxels.axon_scores(segments, axons))
+
+
 def test_a_forked_axon_is_traced_and_a_blot_is_not(frame):
     fork = np.array([60, 20, 4])
     ends = np.array([[30, 18, 3], [85, 5, 4], [84, 36, 5]])
