@@ -39,6 +39,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
