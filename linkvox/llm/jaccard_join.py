@@ -25,7 +25,7 @@ from linkvox.llm.batches import map_slices, row_key, text_or_empty, unused_name
 from linkvox.llm.shingles import ShingleSets, Visits, similar_sets
 from linkvox.operators.components import connected_components
 from linkvox.operators.skew import lookup
-from linkvox.storage.workspace import store, store_measuring
+from linkvox.storage.workspace import store, store_measuring, store_tidily
 
 TILE = ["band", "anchor"]
 # A block has about this many shingles, where a set counts as at least SET_WEIGHT.
@@ -171,7 +171,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jac
         return {"set_id": part["set_id"], "shingles": ShingleSets.of_texts(part["text"], width).pack()}
 
     signatures = map_slices(texts, lambda part: _sign(part, width, share), "signature long, visit long")
-    sociable = lookup(texts, _sociable(classes, signatures), "document", skewed_like=members)
+    sociable = lookup(texts, store_tidily(_sociable(classes, signatures)), "document", skewed_like=members)
     shingles = store(map_slices(sociable, pack, "set_id long, shingles binary").dropDuplicates(["set_id"]))
     return JaccardJoin(share, members, classes, shingles, _seats(shingles, share))
 
