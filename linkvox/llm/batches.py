@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from linkvox.llm.arrays import run_starts
 from linkvox.session import task_count
 
+DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 SLICE_BYTES = 1 << 20
 SLAB_VALUES = 1 << 15
 TASKS_PER_TEAM = 1_000
@@ -32,6 +33,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The `row_key` as `document`, and the `text`, which is never null."""
+    return docs.select(row_key().alias("document"), text_or_empty().alias("text"))
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a helper column that `frame` does not have in any spelling."""
     taken = {name.lower() for name in frame.columns}

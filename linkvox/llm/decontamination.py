@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import list_array
-from linkvox.llm.batches import map_slices, row_key, text_or_empty, unused_name
+from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, text_or_empty, unused_name
 from linkvox.llm.latent_space import LatentSpace, fit_latent_space
 from linkvox.llm.passages import (
     PADDING,
@@ -35,9 +35,8 @@ CORPUS_WEIGHT = 0.25
 CLOSING_WORDS = 4
 ANSWER_DISTANCE = 64
 
-_DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 _EVIDENCE = ["item_id", "overlap", "has_answer", "cosine", "first_word"]
-_LEAKS = f"{_DOCUMENT}, item_id long, overlap double, has_answer boolean, cosine double, first_word long"
+_LEAKS = f"{DOCUMENT}, item_id long, overlap double, has_answer boolean, cosine double, first_word long"
 
 
 @dataclass(frozen=True)
@@ -102,7 +101,7 @@ def word_places(words: Sequence[int]) -> dict[int, int]:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    texts = docs.select(row_key().alias("document"), text_or_empty().alias("text"))
+    texts = keyed_texts(docs)
     matches = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     sought, count = _sought_passages(benchmark, rule)
     if not count:
@@ -169,8 +168,12 @@ def _sought_passages(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, i
 
 def _sampled_passages(texts: DataFrame, share: float) -> tuple[DataFrame, int]:
     """The `terms` of the passages of a fixed pseudo-random share of the documents, and their number."""
+
+    def cut(part: pa.RecordBatch) -> dict:
+        return {"terms": _term_lists(Passages.of(part["text"]).terms())}
+
     chosen = texts.where(F.pmod(F.xxhash64("document"), F.lit(1 << 48)) < float(share) * (1 << 48)).select("text")
-    terms = map_slices(chosen, lambda part: {"terms": _term_lists(Passages.of(part["text"]).terms())}, "terms array<int>")
+    terms = map_slices(chosen, cut, "terms array<int>")
     stored, measured = store_measuring(terms, rows=F.count("*"))
     return stored, measured["rows"]
 

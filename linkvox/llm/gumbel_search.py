@@ -148,7 +148,8 @@ class _Search:
             stop, tokens = sample.bounds[dived.text + 1], cursor[:, None] + np.arange(width)
             steps = lattice.log_chance.take(sample.edges.take(tokens, mode="clip"))
             reached = np.cumsum(np.column_stack([dived.log_mass, steps]), axis=1)
-            dive, column = np.nonzero((tokens < stop[:, None]) & (reached[:, :-1] + MAX_NOISE > floor[dived.text, None]))
+            within_reach = reached[:, :-1] + MAX_NOISE > floor[dived.text, None]
+            dive, column = np.nonzero((tokens < stop[:, None]) & within_reach)
 
             fork, position, edge = self._other_edges(sample, cursor.take(dive) + column)
             dive, log_mass = dive.take(fork), reached[dive, column].take(fork) + lattice.log_chance.take(edge)

@@ -171,12 +171,13 @@ class _Reader:
 
         is_header = name == "header" or "header" in words and name not in HEADINGS
         is_byline = is_header and (parent.article > 0 or not words.isdisjoint(("article", "entry", "post")))
-        is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+        is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
+        is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
         is_article = not ARTICLE_WORDS.isdisjoint((name, values.get("role"), values.get("itemprop")))
         return Setting(
             name,
             heading=name if name in HEADINGS else parent.heading,
-            is_furniture=parent.is_furniture or bool(is_hidden) or (is_header or name in FURNITURE) and not is_byline,
+            is_furniture=parent.is_furniture or is_hidden or (is_header or name in FURNITURE) and not is_byline,
             is_byline=parent.is_byline or is_byline,
             labels=parent.labels + (name == "form" or not FURNITURE_WORDS.isdisjoint(words)),
             article=next(self.article_numbers) if is_article and not self.open_count["article"] else parent.article,

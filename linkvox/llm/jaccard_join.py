@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import binary_array, bounds_of, list_array
-from linkvox.llm.batches import map_slices, row_key, text_or_empty, unused_name
+from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, unused_name
 from linkvox.llm.shingles import ShingleSets, Visits, similar_sets
 from linkvox.operators.components import connected_components
 from linkvox.operators.skew import lookup
@@ -32,8 +32,7 @@ TILE = ["band", "anchor"]
 BLOCK_SHINGLES = 1 << 20
 SET_WEIGHT = 1 << 10
 
-_MEMBERS = """document struct<doc_id: long, text_hash: long>, n_shingles long, digest binary,
-    visits array<struct<visit: long, slack: long>>"""
+_MEMBERS = f"{DOCUMENT}, n_shingles long, digest binary, visits array<struct<visit: long, slack: long>>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +82,8 @@ class JaccardJoin:
         verdicts, measured = store_measuring(
             verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"), repeated=F.count_if(stays)
         )
-        judged = lookup(docs.withColumn(key, row_key()), verdicts, key, "left", self.members.select("document").toDF(key))
+        keys = self.members.select(F.col("document").alias(key))
+        judged = lookup(docs.withColumn(key, row_key()), verdicts, key, "left", skewed_like=keys)
         kept = judged.where(F.isnull(stays))
         if measured["repeated"]:
             kept = kept.union(judged.where(stays).dropDuplicates([key]))
@@ -160,7 +160,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jac
     share = Fraction(threshold).limit_denominator(10**6)
     if not 0 < share <= 1 or width < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle must have a word")
-    texts = docs.select(row_key().alias("document"), text_or_empty().alias("text"))
+    texts = keyed_texts(docs)
     members = store(map_slices(texts, lambda part: _describe(part, width, share), _MEMBERS))
     first = F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document.*"))
     classes = members.where("n_shingles > 0").groupBy("digest", "visits")

@@ -44,7 +44,8 @@ class LanguageModel:
         kind, feature, weight = self._evidence(hashes, words.spelled(examples))
         sizes = self.bounds[feature + 1] - self.bounds[feature]
         entries = ranges(self.bounds[feature], sizes)
-        kind, gain, language = np.repeat(kind, sizes), np.repeat(weight, sizes) * self.gain[entries], self.language[entries]
+        kind, language = np.repeat(kind, sizes), self.language[entries]
+        gain = np.repeat(weight, sizes) * self.gain[entries]
 
         text = owners(words.counts)
         totals = np.zeros((max(len(self.languages), 1), len(texts)))
@@ -58,7 +59,8 @@ class LanguageModel:
         known = np.bincount(text, (np.bincount(kind, minlength=len(hashes)) > 0)[kinds], len(texts)) / counts
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, totals.argmax(axis=0), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": certainty * known * has_letter}
+        names = pa.array([*self.languages, UNDETERMINED])
+        return {"lang_pred": names.take(best), "score": certainty * known * has_letter}
 
     def _evidence(self, hashes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, ...]:
         """`(word, feature, weight)`: the word itself if it is known, or else its longest known n-grams."""
@@ -151,7 +153,8 @@ def _count_words(part: pa.RecordBatch) -> dict:
     words, labels = letter_words(part["text"]), part["lang"].dictionary_encode()
     label = np.repeat(labels.indices.to_numpy(), words.counts)
     kinds, examples, _ = _distinct(words.hashes() + label.astype(np.uint64))
-    return {"lang": labels.dictionary.take(label[examples]), "text": words.spelled(examples), "count": np.bincount(kinds)}
+    languages = labels.dictionary.take(label[examples])
+    return {"lang": languages, "text": words.spelled(examples), "count": np.bincount(kinds)}
 
 
 def _count_features(part: pa.RecordBatch, longest_gram: int) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import bounds_of, list_array, ranges, run_starts
-from linkvox.llm.batches import map_slices, row_key, text_or_empty, unused_name
+from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, text_or_empty, unused_name
 from linkvox.llm.cuckoo import CuckooFilter
 from linkvox.operators import skew
 from linkvox.session import task_count
@@ -22,9 +22,8 @@ from linkvox.storage.workspace import write_table
 
 # A line's key is known by the two halves of its 128-bit hash. `high` picks the shard, `low` goes into its filter.
 KEY = ["high", "low"]
-_DOCUMENT = "document struct<doc_id: long, text_hash: long>"
-_ENTRIES = f"{_DOCUMENT}, keys array<struct<high: long, low: long>>"
-_LINES = f"{_DOCUMENT}, line int, high long, low long"
+_ENTRIES = f"{DOCUMENT}, keys array<struct<high: long, low: long>>"
+_LINES = f"{DOCUMENT}, line int, high long, low long"
 _COUNTS = "high long, low long, documents long"
 _FILTERS = "shard int, cuckoo binary"
 
@@ -64,7 +63,7 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of `docs`. Documents that the index already holds are not counted again."""
-        entries = map_slices(_keyed(docs), _distinct_keys, _ENTRIES).dropDuplicates(["document"])
+        entries = map_slices(keyed_texts(docs), _distinct_keys, _ENTRIES).dropDuplicates(["document"])
         return self._commit(entries.join(self._held(), "document", "left_anti"), sign=1)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
@@ -89,7 +88,7 @@ class LineIndex:
         its lines. `docs` need not be in the index.
         """
         key, dropped = unused_name(docs, "document"), unused_name(docs, "dropped")
-        confirmed = skew.lookup(self._suspects(_keyed(docs)), self.frequent_keys().select(KEY), KEY)
+        confirmed = skew.lookup(self._suspects(keyed_texts(docs)), self.frequent_keys().select(KEY), KEY)
         numbers = confirmed.groupBy(F.col("document").alias(key)).agg(
             F.sort_array(F.collect_set("line")).alias(dropped)
         )
@@ -153,10 +152,6 @@ class LineIndex:
         return dealt.sortWithinPartitions("shard", F.isnull("cuckoo")).mapInArrow(_probe_sorted, _LINES)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key().alias("document"), text_or_empty().alias("text"))
-
-
 def _hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, line number and `(high, low)` of each line that has a key."""
     lines = pc.split_pattern(texts, "\n")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import bounds_of, list_array, mix, owners, ranges, window_hashes
-from linkvox.llm.batches import map_slices, row_key, text_or_empty, with_computed
+from linkvox.llm.batches import keyed_texts, map_slices, row_key, text_or_empty, with_computed
 from linkvox.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from linkvox.llm.words import split_words, term_words
 from linkvox.operators.skew import lookup
@@ -50,11 +50,12 @@ def train_quality_model(
         return {"example": part["example"], "grade": part["grade"], **lists}
 
     chosen = docs.sparkSession.createDataFrame(sample).withColumn("example", F.xxhash64("document", "grade"))
-    texts = docs.select(row_key().alias("document"), text_or_empty().alias("text")).join(F.broadcast(chosen), "document")
+    texts = keyed_texts(docs).join(F.broadcast(chosen), "document")
     described = map_slices(texts, describe, "example long, grade double, slots array<int>, values array<float>")
     table = described.dropDuplicates(["example"]).toArrow().sort_by("example")
     slots, values = (table[name].combine_chunks() for name in ("slots", "values"))
-    rows = SparseRows(slots.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(slots.value_lengths().to_numpy()))
+    bounds = bounds_of(slots.value_lengths().to_numpy())
+    rows = SparseRows(slots.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
     return fit_ordinal(rows, table["grade"].to_numpy(), 1 << SLOT_BITS, steps, l1)
 
 
@@ -96,7 +97,8 @@ def text_features(texts: pa.Array) -> SparseRows:
 
     repeats = pairs - np.bincount(pair_keys >> 40, minlength=len(texts))
     levels = [REPETITION_STEPS * repeats // np.maximum(pairs, 1), np.frexp(words.counts)[1].astype(np.int64)]
-    level_keys = [_counted(mix(ranges(kind << 8, level).view(np.uint64)), level)[0] for kind, level in enumerate(levels, 1)]
+    steps = [mix(ranges(kind << 8, level).view(np.uint64)) for kind, level in enumerate(levels, start=1)]
+    level_keys = [keys for keys, _ in map(_counted, steps, levels)]
 
     keys = np.concatenate([shape_keys, word_keys, *level_keys])
     values = np.ones(len(keys), np.float32)
