@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,10 +60,8 @@ def iteration_session(spark: SparkSession, partitions: int) -> SparkSession:
 
 
 def in_session(session: SparkSession, frame: DataFrame) -> DataFrame:
-    """The rows of `frame`, planned under the settings of `session`.
-
-    A join belongs to the session of its left side, and the optimizer removes an outer join with nothing.
-    """
+    """The rows of `frame`, which may be a stream, planned under the settings of `session`."""
     if frame.sparkSession is session:
         return frame
-    return session.range(1).select().limit(0).join(frame, F.lit(False), "right")
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.queryExecution().analyzed()), session)
