@@ -40,16 +40,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         level, measured = checkpoint_measuring(
             local.groupBy("id").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")),
             edges=F.sum(F.size("roots") - 1),
+            size=F.sum(F.size("roots")),
         )
+        # Levels shrink fast, and one that fits in a task is contracted next without any shuffle.
+        level = level.coalesce(parts := (measured["size"] or 0) // edges_per_task + 1)
         levels.append(level.drop("roots"))
         if not measured["edges"]:
             break
         tasks = min(measured["edges"] // edges_per_task + 1, task_count(edges.sparkSession))
-        edges = (
-            level.select(F.explode("roots").alias("src"), F.col("component").alias("dst"))
-            .where(F.col("src") != F.col("dst"))
-            .repartitionByRange(tasks, "src", "dst")
-        )
+        edges = level.select(F.explode("roots").alias("src"), F.col("component").alias("dst")).where("src != dst")
+        edges = edges.repartitionByRange(tasks, "src", "dst") if parts > 1 else edges
 
     components = levels.pop()
     for level in reversed(levels):

@@ -10,6 +10,8 @@ from linkvox.session import task_count
 from linkvox.storage.workspace import checkpoint_measuring
 
 BROADCAST_BYTES = 32 << 20
+# A small table may be stored in thousands of partitions, which need not take a task each to read.
+BROADCAST_TASKS = 4
 HOT_KEY_ROWS = 100_000
 HOT_KEY_LIMIT = 1_000
 
@@ -50,7 +52,8 @@ def lookup_ends(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataF
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The stored table, and whether it is small enough to broadcast."""
     stored, measured = checkpoint_measuring(table, size=F.sum(_bytes_of(F.struct("*"), table.schema)))
-    return stored, (measured["size"] or 0) <= BROADCAST_BYTES
+    is_small = (measured["size"] or 0) <= BROADCAST_BYTES
+    return stored.coalesce(BROADCAST_TASKS) if is_small else stored, is_small
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
