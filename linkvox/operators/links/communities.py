@@ -18,6 +18,8 @@ from linkvox.storage.workspace import checkpoint, store, store_measuring
 # Not all nodes move in a sweep, or neighbours would swap places for ever. Whole communities clash more often.
 MOVING_PAGES = 0.8
 MOVING_COMMUNITIES = 0.5
+# About this share of what nodes would gain by moving alone comes true in a sweep.
+KEPT_PROMISES = 1 / 3
 GAIN_DECIMALS = 12
 # Smaller changes of modularity may be rounding errors.
 NEGLIGIBLE = 1e-11
@@ -41,7 +43,8 @@ def community_levels(graph: IndexedGraph, min_rise: float = 0.001) -> Iterator[L
 
     On each level nodes join the neighbouring community that suits them best, sweep after sweep. The communities
     then become the nodes of the next level. Modularity is measured after every sweep, and one that does not
-    raise it is undone. Neither sweeps nor levels are counted: both go on until one adds less than `min_rise`.
+    raise it is undone. Neither sweeps nor levels are counted: sweeps go on while the next promises more than
+    `min_rise`, and levels while the last one brought that much.
     """
     ties = store(graph.links.union(reverse(graph.links)).groupBy("src", "dst").agg(F.count("*").alias("weight")))
     membership = None
@@ -98,16 +101,19 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
     fanout = Fanout(session, pulls, totals["widest"] + 1)
     alone = in_session(session, degrees).selectExpr("id", "degree", "id AS community")
     first = current = _assess(fanout, alone, totals["weight"])
+    share = moving_share
     for sweep in count():
-        if max(current.top_gain, moving_share * current.total_gain) <= 2 * NEGLIGIBLE:
+        if max(current.top_gain, share * current.total_gain) <= 2 * NEGLIGIBLE:
             break
         lot = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(1 << 40)) + 1
-        moves = (lot <= moving_share * (1 << 40)) | (F.col("id") == current.keenest)
+        moves = (lot <= share * (1 << 40)) | (F.col("id") == current.keenest)
         moved = current.nodes.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
         proposed = _assess(fanout, moved.select("id", "degree", "community"), totals["weight"])
-        rise = proposed.modularity - current.modularity
-        current, moving_share = (proposed, moving_share) if rise > NEGLIGIBLE else (current, moving_share / 2)
-        if NEGLIGIBLE < rise <= min_rise:
+        if proposed.modularity <= current.modularity + NEGLIGIBLE:
+            share /= 2
+            continue
+        current, share = proposed, min(2 * share, moving_share)
+        if KEPT_PROMISES * current.total_gain <= min_rise:
             break
     within_nodes = (totals["loops"] or 0) / totals["weight"]
     membership = in_session(ties.sparkSession, current.nodes.select("id", "community"))
