@@ -70,8 +70,8 @@ def estimate_top_pages(graph: IndexedGraph, count: int, tolerance: float = 0.1,
 
     In all, changes shrink at least by the damping per iteration. Taking each page's own change to do the same
     tells how far its rank may still go. The iterations end once that is within the relative `tolerance` for every
-    listed page, and can lift no other page that far above the last one. Rings and chains further down, which
-    settle last, do not hold the list up. Unlike that of `converged_pagerank`, this bound is an estimate.
+    listed page, and can lift no other page above the last one by more than two such errors. Rings and chains
+    further down settle last, but do not hold the list up. Unlike that of `converged_pagerank`, this is no proof.
     """
     if not (tolerance > 0 and 0 <= damping < 1):
         raise ValueError("convergence needs a positive tolerance and a damping below 1")
@@ -94,9 +94,8 @@ def _is_settled(contenders: list[Row], count: int, tolerance: float) -> bool:
     """`contenders` are the pages with the highest `ceiling`, so no other can rise above the last of them."""
     by_rank = sorted(contenders, key=lambda page: -page.rank)
     listed, others = by_rank[:count], by_rank[count:]
-    return all(page.ceiling <= (1 + tolerance) * page.rank for page in listed) and all(
-        page.ceiling <= (1 + tolerance) * listed[-1].rank for page in others
-    )
+    are_close = all(page.ceiling <= (1 + tolerance) * page.rank for page in listed)
+    return are_close and all((1 - tolerance) * page.ceiling <= (1 + tolerance) * listed[-1].rank for page in others)
 
 
 def warm_pagerank(graph: IndexedGraph, listing: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
