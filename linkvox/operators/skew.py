@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from linkvox.functions.names import unused_name
 from linkvox.session import task_count
 from linkvox.storage.workspace import checkpoint_measuring
 
@@ -81,8 +82,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     spread = F.hash(F.spark_partition_id(), *_hashable_columns(rows))
     row_salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(every_salt)).hint("merge")
-    return rows.withColumn("_salt", row_salt).join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted_table = table.withColumn(salt, F.explode(every_salt)).hint("merge")
+    return rows.withColumn(salt, row_salt).join(salted_table, [*keys, salt], how).drop(salt)
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
