@@ -9,6 +9,7 @@ from linkvox.llm.arrays import owners, ranges
 
 BATCH_ROWS = 32
 LEARNING_RATE = 1.0
+AVERAGED_STATES = 10
 
 
 class SparseRows(NamedTuple):
@@ -35,10 +36,13 @@ class OrdinalModel:
         return _sigmoid(rows.dot(self.weights)[:, None] - np.append(-np.inf, self.thresholds))[:, : len(self.grades)]
 
 
-def fit_ordinal(rows: SparseRows, ratings: np.ndarray, slots: int, steps: int, l1: float) -> OrdinalModel:
-    """Maximise the mean log likelihood less `l1` times the size of the weights, by adaptive dual averaging.
+def fit_ordinal(rows: SparseRows, ratings: np.ndarray, slots: int, steps: int, sparsity: float) -> OrdinalModel:
+    """Maximise the log likelihood less an L1 penalty, by adaptive dual averaging over `steps` small batches.
 
-    The thresholds are kept as the first one and the logs of their gaps, so they cannot get out of order.
+    A feature's penalty is `sparsity` times its length over all rows. That is in proportion to the gradient which
+    chance alone gives it, so the many words that tell nothing keep no weight and cannot add up in a long text.
+    The thresholds are kept as the first one and the logs of their gaps, so they cannot get out of order. The
+    result is the mean of some states from the second half of the steps.
     """
     grades, level = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
@@ -46,16 +50,17 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, slots: int, steps: int, l
     below = np.cumsum(np.bincount(level))[:-1] / len(level)
     start = np.log(below / (1 - below))
     cuts, cut_squares = np.append(start[0], np.log(np.diff(start))), np.zeros(len(start))
-    sums, squares = np.zeros(slots), np.zeros(slots)
+    sums, squares, states = np.zeros(slots), np.zeros(slots), []
+    penalty = sparsity * np.sqrt(np.bincount(rows.slots, rows.values**2, slots)) * BATCH_ROWS / len(level)
 
     def weights_at(used: np.ndarray | slice, step: int) -> np.ndarray:
-        excess = np.maximum(np.abs(sums[used]) - l1 * step * BATCH_ROWS, 0)
+        excess = np.maximum(np.abs(sums[used]) - step * penalty[used], 0)
         return -np.sign(sums[used]) * excess * LEARNING_RATE / (1 + np.sqrt(squares[used]))
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.append(cuts[0], np.exp(cuts[1:])))
 
-    sizes = np.diff(rows.bounds)
+    sizes, averaged = np.diff(rows.bounds), set(np.linspace(steps // 2, steps - 1, AVERAGED_STATES, dtype=int))
     for step, batch in enumerate(np.random.default_rng(0).integers(len(level), size=(steps, BATCH_ROWS))):
         entries, row = ranges(rows.bounds[batch], sizes[batch]), owners(sizes[batch])
         values, (used, column) = rows.values[entries], np.unique(rows.slots[entries], return_inverse=True)
@@ -68,7 +73,9 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, slots: int, steps: int, l
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(cuts[1:]))
         cut_squares += by_cut**2
         cuts -= LEARNING_RATE * by_cut / (1 + np.sqrt(cut_squares))
-    return OrdinalModel(grades, weights_at(slice(None), steps).astype(np.float32), thresholds())
+        if step in averaged:
+            states.append((weights_at(slice(None), step + 1).astype(np.float32), thresholds()))
+    return OrdinalModel(grades, *(sum(values) / len(states) for values in zip(*states)))
 
 
 def loss_gradients(scores: np.ndarray, level: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ def train_quality_model(
     max_examples: int = 20_000,
     max_bytes: int = 48 << 20,
     steps: int = 4_000,
-    l1: float = 2e-4,
+    sparsity: float = 0.15,
 ) -> OrdinalModel:
     """Fit one set of weights and ordered thresholds to `ratings(doc_id, grade)`, where higher grades are better.
 
@@ -56,7 +56,7 @@ def train_quality_model(
     slots, values = (table[name].combine_chunks() for name in ("slots", "values"))
     bounds = bounds_of(slots.value_lengths().to_numpy())
     rows = SparseRows(slots.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
-    return fit_ordinal(rows, table["grade"].to_numpy(), 1 << SLOT_BITS, steps, l1)
+    return fit_ordinal(rows, table["grade"].to_numpy(), 1 << SLOT_BITS, steps, sparsity)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:

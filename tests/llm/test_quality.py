@@ -52,7 +52,7 @@ def test_the_fit_recovers_weights_and_thresholds():
     features, weights, thresholds = generator.normal(size=(20_000, 3)), [1.5, -0.8, 0.0], [-1.0, 0.5, 2.0]
     ratings = np.searchsorted(thresholds, features @ weights + generator.logistic(size=20_000))
     rows = SparseRows(np.tile(np.arange(3), 20_000), features.ravel(), 3 * np.arange(20_001))
-    fitted = fit_ordinal(rows, ratings, slots=3, steps=4_000, l1=0.0)
+    fitted = fit_ordinal(rows, ratings, slots=3, steps=4_000, sparsity=0.0)
     assert [*fitted.weights, *fitted.thresholds] == approx([*weights, *thresholds], abs=0.15)
 
 
