@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import bounds_of, list_array, ranges, run_starts
-from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, text_or_empty, unused_name
+from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, text_or_empty
 from linkvox.llm.cuckoo import CuckooFilter
 from linkvox.operators import skew
 from linkvox.session import task_count
@@ -98,7 +99,8 @@ class LineIndex:
             "n_lines": F.size(lines).cast("long"),
             "n_dropped": F.size(numbered).cast("long"),
         }
-        return docs.join(numbers, row_key() == F.col(key), "left").withColumns(changes).drop(key, dropped)
+        joined = skew.lookup(docs.withColumn(key, row_key()), numbers, key, "left")
+        return joined.withColumns(changes).drop(key, dropped)
 
     @property
     def _log(self) -> CommitLog:
