@@ -125,7 +125,8 @@ def test_the_second_writer_of_a_number_is_told_and_loses_nothing(table, frame):
 def test_of_many_claims_at_once_exactly_one_succeeds(spark, tmp_path):
     for number in range(10):
         with ThreadPoolExecutor(8) as pool:
-            assert sum(pool.map(partial(claim, spark, f"{tmp_path}/{number}"), [f"{number}-{n}" for n in range(8)])) == 1
+            names = [f"{number}-{writer}" for writer in range(8)]
+            assert sum(pool.map(partial(claim, spark, f"{tmp_path}/{number}"), names)) == 1
 
 
 def test_a_stopped_merge_leaves_the_table_as_it_was(table, frame):
