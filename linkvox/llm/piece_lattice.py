@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from sentencepiece import SentencePieceProcessor
 
-from linkvox.llm.arrays import binary_array, bounds_of, flat_bytes, owners, ranges
+from linkvox.llm.arrays import binary_array, bounds_of, flat_bytes, owners
 
 UNKNOWN = -1
 NO_PIECE = -2
@@ -64,9 +64,10 @@ class Vocabulary:
 class Lattice:
     """Texts, end to end as code `points` between `bounds`, cut into words at places that no piece can span.
 
-    The word at `word_starts[i]` begins at node `roots[i]`; equal words share their nodes. Node `n` has the
-    edges `first[n]` to `first[n + 1]`, longest first. An edge spells a `piece` of some `length` and leads to
-    a `target` node, or to END. `log_chance` is its exact log probability, given that its `source` is reached.
+    The word at `word_starts[i]` begins at node `roots[i]`. A node stands for the rest of a word, so words
+    with the same ending share nodes. Node `n` has the edges `first[n]` to `first[n + 1]`, longest first. An edge
+    spells a `piece` of some `length` and leads to a `target` node, or to END. `log_chance` is its exact log
+    probability, given that its `source` is reached.
     """
 
     points: np.ndarray
@@ -94,17 +95,13 @@ class Lattice:
         letters = np.insert(data.view(points.dtype), word_bounds[1:] // points.itemsize, _NO_CHARACTER)
         ends = np.cumsum(sizes + 1) - 1
 
-        # Nodes are numbered in layers by their distance from the end of their word, so edges lead to earlier layers.
-        layer_sizes = np.cumsum(np.bincount(sizes)[:0:-1])[::-1]
-        place = ends[np.argsort(-sizes, kind="stable")][ranges(0, layer_sizes)] - 1 - owners(layer_sizes)
-        node_at = np.full(len(letters), END, np.int32)
-        node_at[place] = np.arange(len(place))
+        node_at, place, layers = _endings(letters, ends, sizes)
         first, piece, length = _edges(letters, place, vocabulary)
         source = owners(np.diff(first))
         target = node_at.take(place.take(source) + length)
 
         log_weight, log_total = vocabulary.scores.take(piece), np.zeros(len(place) + 1)
-        for start, stop in pairwise(bounds_of(layer_sizes)):
+        for start, stop in pairwise(layers):
             layer = slice(first[start], first[stop])
             log_weight[layer] += log_total.take(target[layer])
             log_total[start:stop] = np.logaddexp.reduceat(log_weight[layer], first[start:stop] - layer.start)
@@ -121,6 +118,23 @@ def _pair_slots(points: np.ndarray) -> np.ndarray:
     return (points[:-1] * 1031 + points[1:]) & ((1 << _PAIR_BITS) - 1)
 
 
+def _endings(letters: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Number the distinct endings of words in layers by their length, so that edges lead to earlier layers.
+
+    Gives the node at each place in `letters`, one place for each node, and the bounds of the layers.
+    """
+    node_at, place, layers = np.full(len(letters), END), np.empty(len(letters), np.int64), [0]
+    at = ends[np.argsort(-sizes)]
+    for long_enough in np.cumsum(np.bincount(sizes)[:0:-1])[::-1].tolist():
+        at = at[:long_enough] - 1
+        keys = node_at.take(at + 1) << _POINT_BITS | letters.take(at)
+        numbers, distinct = pd.factorize(keys) if long_enough > 1 else (np.zeros(1, np.int64), keys)
+        node_at[at] = nodes = layers[-1] + numbers
+        place[nodes] = at
+        layers.append(layers[-1] + len(distinct))
+    return node_at, place[: layers[-1]], layers
+
+
 def _edges(letters: np.ndarray, place: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     """Walk the trie from every `place` at once. A character that is no piece gets an UNKNOWN edge."""
     node, levels = np.arange(len(place)), []
