@@ -17,10 +17,11 @@ from linkvox.sources.tiff import Page, read_pages
 
 
 def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """`(file_name, status, nx, ny, nz)` for every delivered or expected file, with the extents found in it.
+    """`(file_name, status, nx, ny, nz, compressed)` for every delivered or expected file, with the extents found.
 
     `manifest(file_name, nx, ny, nz)` may list a file several times, and every row must agree with the
-    file. A null extent agrees with anything.
+    file. A null extent agrees with anything. A stack that is compressed by Deflate, LZW or PackBits is a sound
+    delivery, though it has to be unpacked before the other jobs can use it.
     """
     bounds = [bound(name).alias(f"{bound.__name__}_{name}") for name in EXTENTS for bound in (F.min, F.max)]
     expected = manifest.groupBy("file_name").agg(F.lit(True).alias("listed"), *bounds)
@@ -34,8 +35,8 @@ def check_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(differs["nx"] | differs["ny"], "shape_mismatch")
         .otherwise("ok")
     )
-    compared = inspect_files(files).join(expected, "file_name", "full")
-    return compared.select("file_name", status.alias("status"), *EXTENTS)
+    compared = inspect_files(files, allow_compressed=True).join(expected, "file_name", "full")
+    return compared.select("file_name", status.alias("status"), *EXTENTS, "compressed")
 
 
 def pair_by_name(files: DataFrame) -> DataFrame:

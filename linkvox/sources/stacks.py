@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkvox.functions.voxels import EXTENTS
 from linkvox.session import task_count
 from linkvox.sources.tiff import UnreadableStack, read_pages
 from linkvox.storage.files import create_folder, file_names, qualified
@@ -27,9 +28,9 @@ NAMES_PER_PIECE = 100_000
 
 _FILES = "file_name string, path string"
 _FILES_ARROW = pa.schema({"file_name": pa.string(), "path": pa.string()})
-_HEADER = "struct<size long, nx int, ny int, nz int, problem string>"
+_HEADER = "struct<size long, nx int, ny int, nz int, compressed boolean, problem string>"
 _HEADER_ARROW = pa.struct(
-    {"size": pa.int64(), "nx": pa.int32(), "ny": pa.int32(), "nz": pa.int32(), "problem": pa.string()}
+    {"size": pa.int64(), **dict.fromkeys(EXTENTS, pa.int32()), "compressed": pa.bool_(), "problem": pa.string()}
 )
 
 
@@ -114,10 +115,11 @@ def stack_files(files: DataFrame) -> DataFrame:
     return files.where(name.rlike(STACK_FILE_NAME)).withColumns({"volume_id": volume_id.try_cast("long"), "kind": kind})
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, allow_compressed: bool = False) -> DataFrame:
     """Add each file's `size`, and either its extents `nx`, `ny`, `nz` or the `problem` that makes it unreadable.
 
-    A file is given by its `path`, or else by its `content`, which is dropped.
+    A file is given by its `path`, or else by its `content`, which is dropped. With `allow_compressed`, a
+    sound stack that is compressed without loss is no problem, and the column `compressed` tells which are.
     """
 
     @F.arrow_udf(_HEADER)
@@ -126,16 +128,18 @@ def inspect_files(files: DataFrame) -> DataFrame:
         for source in sources:
             source = source.as_py()
             with access.open(source) if isinstance(source, str) else pa.BufferReader(source or b"") as file:
-                headers.append(_header(file))
+                headers.append(_header(file, allow_compressed))
         return pa.array(headers, _HEADER_ARROW)
 
     header = read_headers.asNondeterministic()("path" if "path" in files.columns else "content")
-    return files.withColumn("header", header).select("*", "header.*").drop("header", "content")
+    inspected = files.withColumn("header", header).select("*", "header.*").drop("header", "content")
+    return inspected if allow_compressed else inspected.drop("compressed")
 
 
-def _header(file: pa.NativeFile) -> dict:
+def _header(file: pa.NativeFile, allow_compressed: bool) -> dict:
     try:
-        pages = read_pages(file)
+        pages = read_pages(file, allow_compressed)
     except UnreadableStack as problem:
         return {"size": file.size(), "problem": str(problem)}
-    return {"size": file.size(), "nx": pages[0].width, "ny": pages[0].height, "nz": len(pages)}
+    extents = {"nx": pages[0].width, "ny": pages[0].height, "nz": len(pages)}
+    return {"size": file.size(), **extents, "compressed": any(page.is_compressed for page in pages)}

@@ -16,6 +16,9 @@ _BYTE_ORDERS = {b"II*\0": "<", b"MM\0*": ">"}
 _WIDTH, _HEIGHT, _BITS_PER_SAMPLE, _COMPRESSION = 256, 257, 258, 259
 _STRIP_OFFSETS, _SAMPLES_PER_PIXEL, _ROWS_PER_STRIP, _STRIP_BYTES, _TILE_WIDTH = 273, 277, 278, 279, 322
 
+# The values of the compression tag for LZW, Deflate, PackBits and the older code of Deflate.
+_LOSSLESS_COMPRESSIONS = {(5,), (8,), (32773,), (32946,)}
+
 # Bytes per value of each field type, and the struct codes of the unsigned integers among them.
 _TYPE_BYTES = {1: 1, 2: 1, 3: 2, 4: 4, 5: 8, 6: 1, 7: 1, 8: 2, 9: 4, 10: 8, 11: 4, 12: 8}
 _INTEGER_CODES = {1: "B", 3: "H", 4: "I"}
@@ -27,12 +30,13 @@ class UnreadableStack(ValueError):
 
 @dataclass(frozen=True)
 class Page:
-    """One plane. Each strip but the last holds `rows_per_strip` rows."""
+    """One plane. Each strip but the last holds `rows_per_strip` rows. Those of a compressed page cannot be read."""
 
     width: int
     height: int
     rows_per_strip: int
     strip_offsets: tuple[int, ...]
+    is_compressed: bool = False
 
     def read_rows(self, file: pa.NativeFile, start: int, stop: int) -> np.ndarray:
         """Those of the rows `start` to `stop` - 1 that the page has, indexed `[y, x]`."""
@@ -45,7 +49,7 @@ class Page:
         return np.frombuffer(b"".join(parts), np.uint8).reshape(-1, self.width)
 
 
-def read_pages(file: pa.NativeFile) -> list[Page]:
+def read_pages(file: pa.NativeFile, allow_compressed: bool = False) -> list[Page]:
     """Check a file and locate its pages, without reading any pixels."""
     header = _read(file, 0, 8)
     order = _BYTE_ORDERS.get(header[:4])
@@ -58,7 +62,7 @@ def read_pages(file: pa.NativeFile) -> list[Page]:
             raise UnreadableStack("the pages form a loop")
         visited.add(offset)
         tags, offset = _read_directory(file, order, offset)
-        pages.append(_page(tags, file.size()))
+        pages.append(_page(tags, file.size(), allow_compressed))
     if len({(page.width, page.height) for page in pages}) != 1:
         raise UnreadableStack("no pages, or pages of different sizes")
     return pages
@@ -88,8 +92,9 @@ def _read_directory(file: pa.NativeFile, order: str, offset: int) -> tuple[dict[
     return tags, struct.unpack(f"{order}I", directory[-4:])[0]
 
 
-def _page(tags: dict[int, tuple[int, ...]], file_size: int) -> Page:
-    if tags.get(_COMPRESSION, (1,)) != (1,):
+def _page(tags: dict[int, tuple[int, ...]], file_size: int, allow_compressed: bool) -> Page:
+    is_compressed = tags.get(_COMPRESSION, (1,)) != (1,)
+    if is_compressed and not (allow_compressed and tags[_COMPRESSION] in _LOSSLESS_COMPRESSIONS):
         raise UnreadableStack("compressed")
     if tags.get(_BITS_PER_SAMPLE) != (8,) or tags.get(_SAMPLES_PER_PIXEL, (1,)) != (1,):
         raise UnreadableStack("not 8-bit single-channel")
@@ -100,11 +105,11 @@ def _page(tags: dict[int, tuple[int, ...]], file_size: int) -> Page:
     if not (width and rows_per_strip) or len(offsets) != -(-height // rows_per_strip):
         raise UnreadableStack("the strips do not make up a page")
     needed = [width * min(rows_per_strip, height - first) for first in range(0, height, rows_per_strip)]
-    lengths = tags.get(_STRIP_BYTES, needed)
-    if len(lengths) != len(needed) or any(length < need for length, need in zip(lengths, needed)):
+    lengths = tags.get(_STRIP_BYTES, () if is_compressed else needed)
+    if len(lengths) != len(needed) or not is_compressed and any(length < need for length, need in zip(lengths, needed)):
         raise UnreadableStack("the strips do not make up a page")
     _require_within(max(offset + length for offset, length in zip(offsets, lengths)), file_size)
-    if offsets == tuple(accumulate(needed[:-1], initial=offsets[0])):
+    if not is_compressed and offsets == tuple(accumulate(needed[:-1], initial=offsets[0])):
         # Strips that follow each other without gaps can be fetched like a single one.
         return Page(width, height, height, offsets[:1])
-    return Page(width, height, rows_per_strip, offsets)
+    return Page(width, height, rows_per_strip, offsets, is_compressed)

@@ -9,6 +9,7 @@ import numpy as np
 from tests.support import plain_links, plain_voxels
 from tests.support.built_tables import at
 from tests.support.tables import Tables
+from tests.support.tiffs import describe_tiff
 
 
 def _links(pages: dict[str, set[str]]) -> set[tuple[str, str]]:
@@ -178,18 +179,17 @@ def stack_dimensions(tables: Tables):
 
 
 def validate_stacks(tables: Tables):
-    empty = {name for (name,) in tables.rows("SELECT file_name FROM stack_files WHERE coalesce(content, '') = ''")}
+    contents = dict(tables.rows("SELECT file_name, content FROM stack_files"))
     expected = defaultdict(list)
     for name, *extents in tables.rows("FROM stack_manifest"):
         expected[name].append(extents)
     for name in tables.files.keys() | expected.keys():
-        volume = tables.files.get(name)
-        found = (None,) * 3 if volume is None else volume.shape
+        found = describe_tiff(contents.get(name)) or (None,) * 4
         wrong = {axis for listed in expected[name] for axis in range(3) if listed[axis] not in (None, found[axis])}
         faults = {
             "missing": name not in tables.files,
-            "empty": name in empty,
-            "unsupported": volume is None,
+            "empty": not contents.get(name),
+            "unsupported": found[0] is None,
             "unlisted": not expected[name],
             "depth_mismatch": 2 in wrong,
             "shape_mismatch": wrong,

@@ -1,6 +1,7 @@
 """Writing and naively reading multi-page TIFF files. Volumes are arrays indexed `[x, y, z]`."""
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -36,21 +37,37 @@ def write_tiff(volume, order="<", rows_per_strip=None, gap=0, tags=None) -> byte
 
 def read_tiff(data: bytes | None) -> np.ndarray | None:
     """The volume in a file, or None if it cannot be read."""
+    described = describe_tiff(data)
+    if described is None or described[3]:
+        return None
+    pixels = np.frombuffer(b"".join(strip for _, strips in _pages(data) for strip in strips), np.uint8)
+    return pixels.reshape(described[2::-1]).T.astype(np.int64)
+
+
+def describe_tiff(data: bytes | None) -> tuple[int, int, int, bool] | None:
+    """The extents of a sound stack and whether it is compressed, or None for any other file."""
     try:
-        order = {b"II*\0": "<", b"MM\0*": ">"}[(data or b"")[:4]]
-        planes, (at,) = [], struct.unpack_from(f"{order}I", data, 4)
-        while at:
-            tags, (count,) = {}, struct.unpack_from(f"{order}H", data, at)
-            for entry in range(at + 2, at + 2 + 12 * count, 12):
-                tag, field_type, values, pointer = struct.unpack_from(f"{order}HHII", data, entry)
-                if field_type in (3, 4):
-                    layout = f"{order}{values}{'H' if field_type == 3 else 'I'}"
-                    tags[tag] = struct.unpack_from(layout, data, pointer if struct.calcsize(layout) > 4 else entry + 8)
-            if (tags[258], tags.get(259, (1,)), tags.get(277, (1,))) != ((8,), (1,), (1,)):
-                return None
-            pixels = b"".join(data[start : start + length] for start, length in zip(tags[273], tags[279]))
-            planes.append(np.frombuffer(pixels, np.uint8).reshape(tags[257][0], tags[256][0]))
-            (at,) = struct.unpack_from(f"{order}I", data, at + 2 + 12 * count)
-        return np.stack(planes).T.astype(np.int64)
+        pages = list(_pages(data or b""))
+        ((width, height),) = {(tags[256][0], tags[257][0]) for tags, _ in pages}
     except (KeyError, ValueError, struct.error):
         return None
+    compressions = [tags.get(259, (1,))[0] for tags, _ in pages]
+    for (tags, strips), compression in zip(pages, compressions):
+        is_whole = sum(tags[279]) == width * height if compression == 1 else compression in (5, 8, 32773, 32946)
+        if not is_whole or (tags.get(258), tags.get(277, (1,)), tags[279]) != ((8,), (1,), tuple(map(len, strips))):
+            return None
+    return width, height, len(pages), set(compressions) != {1}
+
+
+def _pages(data: bytes) -> Iterator[tuple[dict, list[bytes]]]:
+    order = {b"II*\0": "<", b"MM\0*": ">"}[data[:4]]
+    (at,) = struct.unpack_from(f"{order}I", data, 4)
+    while at:
+        tags, (count,) = {}, struct.unpack_from(f"{order}H", data, at)
+        for entry in range(at + 2, at + 2 + 12 * count, 12):
+            tag, field_type, values, pointer = struct.unpack_from(f"{order}HHII", data, entry)
+            if field_type in (3, 4):
+                layout = f"{order}{values}{'H' if field_type == 3 else 'I'}"
+                tags[tag] = struct.unpack_from(layout, data, pointer if struct.calcsize(layout) > 4 else entry + 8)
+        yield tags, [data[start : start + length] for start, length in zip(tags[273], tags[279])]
+        (at,) = struct.unpack_from(f"{order}I", data, at + 2 + 12 * count)

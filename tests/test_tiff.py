@@ -50,6 +50,17 @@ def test_other_encodings_are_refused(tags, problem):
         decode(write_tiff(VOLUME, tags=tags))
 
 
+def test_a_check_may_accept_lossless_compression_if_the_strips_lie_within_the_file():
+    def pages(compression: int, strip_bytes: int) -> list:
+        content = write_tiff(VOLUME, tags={259: [compression], 279: [strip_bytes]})
+        return read_pages(pa.BufferReader(content), allow_compressed=True)
+
+    assert all(page.is_compressed for compression in (5, 8, 32773, 32946) for page in pages(compression, 3))
+    for compression, strip_bytes, problem in ((7, 3, "compressed"), (8, 10_000, "cut short")):
+        with pytest.raises(UnreadableStack, match=problem):
+            pages(compression, strip_bytes)
+
+
 def test_ragged_and_looping_pages_are_refused():
     with pytest.raises(UnreadableStack, match="different sizes"):
         decode(write_tiff([VOLUME[:, :, 0], VOLUME[1:, :, 0]]))
