@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.box import FULL_BOX, SMALL_BOX, Box
-from linkvox.functions.voxels import AXES, LEGACY_LABELS, STANDARD_LABELS, VOXEL_KEY, LabelRule
+from linkvox.functions.voxels import AXES, KINDS, LEGACY_LABELS, STANDARD_LABELS, VOXEL_KEY, LabelRule
 from linkvox.operators.voxels.neighborhoods import neighborhoods, stack_records, tiles_for, voxel_records
 from linkvox.operators.voxels.stacks import catalog_volumes
 from linkvox.sources.stacks import list_files
 from linkvox.sources.training_text import write_training_text
 from linkvox.sources.vector_tables import write_vectors
-from linkvox.sources.voxel_text import current_pairs, parse_readings
+from linkvox.sources.voxel_text import as_pairs, current_pairs, parse_readings
 from linkvox.storage.workspace import checkpoint, write_table
 
 
@@ -69,8 +69,8 @@ def export_text_per_volume(records: DataFrame, output_folder: str) -> DataFrame:
 
 def export_legacy_text(voxel_lines: DataFrame, output_folder: str, box: Box = SMALL_BOX) -> DataFrame:
     """Write the records of voxel text in the legacy layout, with foreground as 0 and no distance unknown."""
-    voxels = checkpoint(current_pairs(parse_readings(voxel_lines)))
-    image, distances = (voxels.withColumnRenamed(name, "value") for name in ("brightness", "distance"))
+    voxels = checkpoint(current_pairs(as_pairs(parse_readings(voxel_lines))))
+    image, distances = (voxels.select(*VOXEL_KEY, f"{kind}.value") for kind in KINDS)
     return export_text_per_volume(voxel_records(image, distances, box, labels=LEGACY_LABELS), output_folder)
 
 
