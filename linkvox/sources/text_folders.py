@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkvox.storage.files import file_names, literal_path
+from linkvox.storage.files import file_names, is_folder, literal_path
 
 # What writers leave beside their output: commit markers and checksums.
 _MARKER_PREFIXES = ("_SUCCESS", "_started_", "_committed_")
@@ -11,7 +11,7 @@ _CHECKSUM_SUFFIX = ".crc"
 
 
 def read_text_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """`(file_name, line)` from every file directly in `folder` whose name ends with `suffix`.
+    """`(file_name, line)` from every file directly in `folder` whose name ends with `suffix`, or from a single file.
 
     Given the folder itself, Spark would take a subfolder such as `year=2005` for a partition and read nothing
     else. It also skips names that begin with `_` or `.` without a word, so such a file is an error here.
@@ -25,5 +25,6 @@ def read_text_folder(spark: SparkSession, folder: str, suffix: str = "") -> Data
         raise ValueError(f"Spark cannot read files whose names begin with _ or a dot, such as {folder}/{hidden[0]}")
     if not names:
         return spark.createDataFrame([], "file_name string, line string").limit(0)
-    text = spark.read.text([literal_path(f"{folder}/{name}") for name in names], recursiveFileLookup=True)
+    paths = [f"{folder}/{name}" for name in names] if is_folder(spark, folder) else [folder]
+    text = spark.read.text(list(map(literal_path, paths)), recursiveFileLookup=True)
     return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))

@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of the files directly in a folder of any size, as the file system hands them out page by page."""
     file_system, location = _resolve(spark, folder)
