@@ -185,8 +185,8 @@ class _Index:
     def __init__(self, passages: pa.Table, terms: np.ndarray, idf: np.ndarray, space: LatentSpace, rule: LeakRule):
         self.idf, self.space, self.rule = idf, space, rule
         self.item_ids, self.answers = passages["item_id"].to_pylist(), passages["answer"].to_pylist()
-        self.places = [word_places(np.frombuffer(words, np.uint64).tolist()) for words in passages["words"].to_pylist()]
-        self.lengths = np.count_nonzero(terms, axis=1).tolist()
+        words = [np.frombuffer(packed, np.uint64).tolist() for packed in passages["words"].to_pylist()]
+        self.places, self.lengths = list(map(word_places, words)), list(map(len, words))
         # The space keeps only part of a passage's length. Dividing by that part twice gives a verbatim copy the
         # cosine 1 all the same, while a passage that merely shares one rare word stays far below.
         vectors = space.project(terms) / vector_lengths(terms, idf)[:, None]

@@ -54,6 +54,7 @@ def test_leaks_are_told_from_lookalikes_among_odd_rows(frame, cluttered, as_if_h
     question, essay, short = prose("question", 30), prose("essay", 300), prose("short", 8)
     items = [(1, question, "Forty Two"), (1, question, "Forty Two"), (2, essay, None), (3, short, ""), (4, short, None)]
     items += [(None, prose("nameless", 20), None), (5, None, None), (6, "", None), (7, "One", None)]
+    items += [(8, "la " * 12 + prose("refrain", 12), None)]
     half = " ".join(question.split()[:15])
     cases = [
         (planted(1, question), [1]),
@@ -64,6 +65,7 @@ def test_leaks_are_told_from_lookalikes_among_odd_rows(frame, cluttered, as_if_h
         (planted(6, "It is forty-two."), []),
         (planted(7, " ".join(reversed(question.split()))), []),
         (planted(8, " ".join(essay.split()[130:170])), [2]),
+        (planted(9, "la " * 4 + prose("refrain", 12)), [8]),
         (f"{prose('long', 30_000)} {short}", [3, 4]),
         (f"{prose('nameless', 20)} {question}", [None, 1]),
     ]
