@@ -18,8 +18,6 @@ MINOR_SHARE = 0.3
 # Seeming furniture around the title is the page itself if at most this share of its text lies outside it.
 WRAPPED_SHARE = 0.1
 
-_EMPTY = ("", 0)
-
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
     """Add `text`: the article in `html`, one block per line, with references decoded and white space collapsed.
@@ -27,8 +25,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
     Markup is stripped, which leaves lines of text, and empty lines where containers and furniture (menus,
     adverts, forms, comments and the like) stood. Text lengths are summed over each `window` lines. A stretch
     begins where that sum surges to `surge_chars`, or to the page's peak if that is lower, and ends where
-    it dives to nothing. The largest stretch is kept, with any others of comparable size. Where a page
-    declares its article, all else counts as empty lines, and every stretch within it is kept.
+    it dives to nothing. Stretches that are small beside the one with the title, or beside the largest, are asides.
+    Where a page declares its article, all else counts as empty lines, and every stretch within it is kept.
 
     Null, empty and textless pages give the empty text; broken markup is read as far as it goes, and pages
     of any length whole. Stretches of equal size all stay. Rows are treated one by one, without a shuffle,
@@ -45,24 +43,11 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
 
 def main_text(page: str, window: int, surge_chars: int) -> str:
     """The main text of one page."""
-    lines = page_lines(page)
-    labels = _wrapping_labels(lines)
-    content = [line for line in lines if _is_content(line, labels)]
-    articles = _declared_articles(content)
-
-    profile = []
-    for line in lines:
-        is_inside = line.setting.article in articles
-        if not is_inside:
-            profile += [_EMPTY] * min(line.gap, window)
-        if _is_content(line, labels) and (is_inside or not articles):
-            profile.append((line.text, _length(line)))
-        elif not is_inside:
-            profile.append(_EMPTY)
-    lengths = [length for _, length in profile]
-    found = {span: sum(lengths[slice(*span)]) for span in stretches(lengths, window, 1 if articles else surge_chars)}
-    least = 0 if articles else MINOR_SHARE * max(found.values(), default=0)
-    return "\n".join(text for span, size in found.items() if size >= least for text, _ in profile[slice(*span)] if text)
+    profile, is_declared = _profile(page_lines(page), window)
+    lengths = [_length(line) if line else 0 for line in profile]
+    spans = stretches(lengths, window, 1 if is_declared else surge_chars)
+    found = [list(filter(None, profile[start:stop])) for start, stop in spans]
+    return "\n".join(line.text for stretch in (found if is_declared else _main_stretches(found)) for line in stretch)
 
 
 def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[tuple[int, int]]:
@@ -79,6 +64,48 @@ def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[tup
             foot, has_surged = line + window, False
 
 
+def _profile(lines: list[Line], window: int) -> tuple[list[Line | None], bool]:
+    """The page line by line, with None for an empty one, and whether it declares its article.
+
+    Nothing lies between two lines of the same article, or of containers of the same pattern.
+    """
+    labels = _wrapping_labels(lines)
+    articles = _declared_articles([line for line in lines if _is_content(line, labels)])
+    profile, gap, last = [], 0, None
+    for line in lines:
+        gap += line.gap
+        if not _is_content(line, labels) or articles and line.setting.article not in articles:
+            gap += 1
+            continue
+        place = line.setting.article if articles else line.setting.pattern
+        profile += [None] * (0 if place == last else min(gap, window)) + [line]
+        gap, last = 0, place
+    return profile, bool(articles)
+
+
+def _main_stretches(found: list[list[Line]]) -> list[list[Line]]:
+    """The stretch with the title and any that outweigh it, or else the largest and those comparable to it."""
+
+    def size(stretch: list[Line]) -> int:
+        """Threads and teasers spread their text over many containers, so only the fullest one counts."""
+        return max(_lengths_by(stretch, "container").values())
+
+    for number, stretch in enumerate(found):
+        if any(line.setting.heading == "h1" for line in stretch):
+            least = max(sum(map(_length, stretch)), MINOR_SHARE * max(map(size, found)))
+            earlier = [other for other in found[:number] if MINOR_SHARE * size(other) >= least]
+            return [*earlier, stretch, *(other for other in found[number + 1 :] if size(other) >= least)]
+    least = MINOR_SHARE * max(map(size, found), default=0)
+    return [stretch for stretch in found if size(stretch) >= least]
+
+
+def _lengths_by(lines: list[Line], field: str) -> Counter:
+    sums = Counter()
+    for line in lines:
+        sums[getattr(line.setting, field)] += _length(line)
+    return sums
+
+
 def _is_content(line: Line, wrapping_labels: float) -> bool:
     setting = line.setting
     return not (setting.is_furniture or setting.labels > wrapping_labels or setting.is_byline and not setting.heading)
@@ -95,9 +122,7 @@ def _wrapping_labels(lines: list[Line]) -> int:
 
 def _declared_articles(content: list[Line]) -> set[int]:
     """The larger of the articles that the page declares, unless all are small and untitled."""
-    sizes = Counter()
-    for line in content:
-        sizes[line.setting.article] += _length(line)
+    sizes = _lengths_by(content, "article")
     undeclared = sizes.pop(0, 0)
     titled = {line.setting.article for line in content if line.setting.heading == "h1"}
     largest = max(sizes.values(), default=0)

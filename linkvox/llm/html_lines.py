@@ -53,7 +53,8 @@ class Setting(NamedTuple):
     """Where text stands: in an element of this `name`, and in what the elements around it are.
 
     `labels` counts those that only a class or id marks as furniture, and forms, since both may also wrap a whole
-    page. `article` is a number for each declared article or main content, and 0 outside them.
+    page. `article` is a number for each declared article or main content, and 0 outside them. `container` numbers
+    the innermost container, and its `pattern` is shared by those that repeat its classes all the way up.
     """
 
     name: str
@@ -62,6 +63,8 @@ class Setting(NamedTuple):
     is_byline: bool = False
     labels: int = 0
     article: int = 0
+    container: int = 0
+    pattern: int = 0
 
 
 class Line(NamedTuple):
@@ -104,7 +107,7 @@ class _Reader:
         self.lines: list[Line] = []
         self.stack, self.open_count = [Setting("")], Counter()
         self.pieces: list[str] = []
-        self.article_numbers = count(1)
+        self.numbers = count(1)
         self.linked = self.gap = 0
         self._begin_block()
 
@@ -174,11 +177,15 @@ class _Reader:
         is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
         is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
         is_article = not ARTICLE_WORDS.isdisjoint((name, values.get("role"), values.get("itemprop")))
+        number, is_container = next(self.numbers), name not in INLINE and name not in PARAGRAPHS
+        look = values.get("class") or ("" if name == "section" else number)
         return Setting(
             name,
             heading=name if name in HEADINGS else parent.heading,
             is_furniture=parent.is_furniture or is_hidden or (is_header or name in FURNITURE) and not is_byline,
             is_byline=parent.is_byline or is_byline,
             labels=parent.labels + (name == "form" or not FURNITURE_WORDS.isdisjoint(words)),
-            article=next(self.article_numbers) if is_article and not self.open_count["article"] else parent.article,
+            article=number if is_article and not self.open_count["article"] else parent.article,
+            container=number if is_container else parent.container,
+            pattern=hash((parent.pattern, name, look)) if is_container else parent.pattern,
         )

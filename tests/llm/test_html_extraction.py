@@ -38,6 +38,9 @@ def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
         f"<main><article>{BODY}</article><section><h2>Readers say</h2><p>{ASIDE}</p></section></main>",
         f"<main>{BODY.replace('<p>No.', f'<div class=ad><div><p>{ASIDE}</div></div><p>No.')}<form>{ASIDE}</form>",
         f"<article><header><h1>Title</h1><p>By Someone</p></header>{BODY.partition('</h1>')[2]}<footer>Tags</footer>",
+        f"<div class=a>{BODY}</div><div class=b>" + f"<div class=c><b>Name</b><p>{FIRST}</p></div>" * 9,
+        "<div class=a>" + "".join(f"<div class=b><div class=c><p>{line}</div></div>" for line in ARTICLE.split("\n")),
+        f"<div>{BODY.replace('<p>End.', f'<aside><div><p>{ASIDE}</div></aside><p>End.')}</div>",
         f"<article>{BODY}</article><article><h3>Next</h3>{ASIDE}</article>",
         f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<tr><td class=footer>{ASIDE}</table>",
         f"<body class='sidebar-left'><form><div class='sidebar-layout'><article>{BODY}</article></div></form>",
@@ -59,6 +62,7 @@ def test_only_the_article_stays(page):
         ("<article><h1>A</h1><p><a href=x>Source</a></p><p>B</article><div>Longer than all</div>", "A\nSource\nB"),
         ("<article><h1><a href=x>Linked title</a></h1><p>B</p><p><a href=y>Next page</a>", "Linked title\nB"),
         ('<pre><span class="comment"># why</span>\nx = 1</pre>', "# why x = 1"),
+        (f"<div><div><h1>A</h1><p>{ASIDE}</div></div><div><div><p>{FIRST}", f"A\n{ASIDE}\n{FIRST}"),
         (f"<nav>{FIRST}</nav><ul>{MENU}</ul>", ""),
     ],
     ids=lambda value: value[:25],
