@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkvox.llm import queries, queries_sql
+from linkvox.llm.__main__ import main
 from linkvox.llm.encoders import TokenizerFile
 from linkvox.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, SCHEMAS
 from tests.llm.corpus import odd_rows, prose
@@ -158,3 +159,8 @@ def test_the_pipeline_keeps_most_documents_but_no_copies_or_leaks(result, folder
     kept = [model.decode(samples[0]["ids"]) for *_, samples in rows]
     assert len(set(kept)) == len(kept) >= len(texts(folder)) / 2 and [row[3] for row in rows] == list(map(len, kept))
     assert not any(item in text for _, item in table(folder, "benchmark") if item for text in kept)
+
+
+def test_the_command_line_writes_a_query(spark, result, folder, tmp_path):
+    main(["html_extraction", str(folder), f"{tmp_path}/texts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/texts"), result(queries.html_extraction))
