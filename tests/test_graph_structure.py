@@ -15,6 +15,7 @@ from linkvox.operators.links.connectivity import strongly_connected
 from linkvox.operators.links.depths import click_paths
 from linkvox.operators.links.estimates import frequent_targets
 from linkvox.operators.links.indexed_graph import index_graph
+from linkvox.queries.inputs import crawled_graph
 from tests.support.built_tables import tangled_links
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_links import Graph
@@ -112,6 +113,11 @@ def test_communities_take_as_many_levels_as_raise_modularity(frame):
     assert measured[2] > measured[1] + 0.01 and measured[-1] > 0.91
 
 
+def test_the_communities_of_a_sample_crawl_are_fully_merged(spark, data_dir):
+    *_, last = community_levels(crawled_graph(spark, str(data_dir / "sf0.1")))
+    assert last.modularity >= 0.551
+
+
 def test_planted_communities_are_found(frame):
     pick = random.Random(3)
     links = [(f"{topic}{link // 8}", f"{topic}{pick.randrange(25)}") for topic in "abcd" for link in range(25 * 8)]

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -125,3 +126,21 @@ def test_large_graphs_get_the_configured_partitions(spark):
     configured = sibling_session(spark, {"spark.sql.shuffle.partitions": "2000"})
     sessions = [graph_session(configured, rows) for rows in (10, 10**9, 10**11)]
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in sessions] == ["2", "2000", "5000"]
+
+
+def test_a_slow_ring_far_down_does_not_hold_up_the_approximate_top_list(frame, monkeypatch):
+    pick = random.Random(0)
+    links = [(f"p{page}", f"p{int(pick.paretovariate(0.6)) % 500}") for page in range(500) for _ in range(8)]
+    links += [(f"ring{step}", f"ring{(step + 1) % 7}") for step in range(7)] + [("gate", "ring0")]
+    crawl, graph = plain_links.Graph(links), index_graph(frame("page_links", links))
+    rankings, iterate = [], rank_variants.power_iterations
+
+    def noting_rankings(*arguments):
+        for ranking in iterate(*arguments):
+            rankings.append(ranking)
+            yield ranking
+
+    monkeypatch.setattr(rank_variants, "power_iterations", noting_rankings)
+    found = {page: estimate for page, _, estimate in rows_of(rank_variants.estimate_top_pages(graph, count=3))}
+    true = plain_links.top(plain_links.pagerank(crawl.nodes, crawl.links, iterations=200), count=3)
+    assert found == approx({page: rank for _, page, rank in true}, rel=0.1) and len(rankings) < 10
