@@ -2,11 +2,14 @@
 
 import json
 import os
+import string
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -18,7 +21,11 @@ LOOKAHEAD_CHARS = 8
 WORDS_PER_CALL = 4096
 
 # First bytes of characters that are certainly not white space. C2, E1, E2 and E3 begin some that are.
-_STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_VISIBLE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_SPACES, _LETTERS = list(string.whitespace.encode()), list(string.ascii_letters.encode())
+_BEFORE, _BETWEEN = 1, 2
+# Latin, Greek and Cyrillic letters, on which all recent versions of Unicode agree.
+_ONE_UNIT = r"^ ?[^\PL\x{0500}-\x{10FFFF}]+$"
 
 
 class Units(NamedTuple):
@@ -59,29 +66,33 @@ class JsonEncoder:
         settings = json.loads(content)
         added, splitter = settings["added_tokens"], settings["pre_tokenizer"] or {}
         self.margin = LOOKAHEAD_CHARS + max((len(token["content"]) for token in added), default=0)
-        self.has_spaced_units = (
+        is_plain_byte_level = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+            and not any(token["content"][-1].isspace() or token["content"].strip().isalpha() for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         )
+        self.certain_cuts = _certain_cuts([token["content"] for token in added]) if is_plain_byte_level else None
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text.
 
-        In byte-level BPE, a space before a visible character always begins a unit. What lies between
-        such spaces is mostly a word that comes again and again, so each distinct one is encoded once.
+        In byte-level BPE, some pairs of bytes never lie within one unit. What lies between such cuts is
+        mostly a word that comes again and again, so each distinct one is encoded once.
         """
-        if not self.has_spaced_units:
+        if self.certain_cuts is None:
             return self._count_each(texts, at_once=1)
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 32) & _STARTS_VISIBLE[data[1:]]
         is_cut[bounds] = True
+        flags = self.certain_cuts[data[:-1], data[1:]] * ~is_cut[1:-1]
+        is_cut[1:-1] |= (flags & _BETWEEN) > 0
+        is_cut[:-2] |= (flags & _BEFORE) > 0
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        counts = self._count_each(words.dictionary.cast(pa.string()), WORDS_PER_CALL)
+        counts = self._count_words(words.dictionary.cast(pa.string()))
         return np.diff(bounds_of(counts[words.indices.to_numpy()])[np.searchsorted(cuts, bounds)])
 
     def units(self, text: str) -> Units:
@@ -89,12 +100,42 @@ class JsonEncoder:
         offsets, firsts = encoding.offsets, run_starts(np.array(encoding.word_ids)).tolist()
         return Units(encoding.ids, [offsets[token][0] for token in firsts], firsts)
 
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        """A word of letters is a single unit, and goes straight to the BPE model at a fifth of the cost."""
+        is_unit = pc.match_substring_regex(words, _ONE_UNIT).to_numpy(zero_copy_only=False)
+        counts, units = np.zeros(len(words), np.int32), np.flatnonzero(is_unit)
+        counts[~is_unit] = self._count_each(words.filter(~is_unit), WORDS_PER_CALL)
+        merge, spell = self.tokenizer.model.tokenize, tokenizers.normalizers.ByteLevel().normalize_str
+        for some in np.split(units, range(WORDS_PER_CALL, len(units), WORDS_PER_CALL)):
+            data, bounds = flat_bytes(words.take(some))
+            symbols = spell(data.tobytes().decode())
+            counts[some] = [len(merge(symbols[start:stop])) for start, stop in pairwise(bounds.tolist())]
+        return counts
+
     def _count_each(self, texts: pa.Array, at_once: int) -> np.ndarray:
         calls = (texts[start : start + at_once].to_pylist() for start in range(0, len(texts), at_once))
         encode = self.tokenizer.encode_batch_fast
         return np.fromiter((len(one) for call in calls for one in encode(call, add_special_tokens=False)), np.int32)
 
 
+def _certain_cuts(special_strings: list[str]) -> np.ndarray:
+    """For two bytes in a row, whether a unit begins before or between them whatever stands around them.
+
+    The last white space before a visible character begins a unit, and is one by itself unless it is a space.
+    Letters end theirs at any other ASCII character. Nothing is cut that may lie within a special string.
+    """
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(_SPACES, _VISIBLE)] = _BEFORE | _BETWEEN
+    cuts[ord(" "), _VISIBLE] = _BEFORE
+    cuts[np.ix_(_LETTERS, np.setdiff1d(range(0x80), _LETTERS))] = _BETWEEN
+    for special in special_strings:
+        spelled = list(special.encode())
+        cuts[spelled[:-1], spelled[1:]] = 0
+        # The text before a special string is encoded on its own, with the white space that it ends in.
+        cuts[_SPACES, spelled[0]] = 0
+    return cuts
+
+
 class PieceEncoder:
     """A tokenizer of `sentencepiece`. A unit is a run of spaces with the word after it, if no piece spans two."""
 

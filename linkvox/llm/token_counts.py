@@ -17,7 +17,7 @@ from linkvox.storage.workspace import store_measuring
 
 WIDENING = 8
 # Large slices, because a word is encoded once per slice.
-COUNTING_BYTES = 24 << 20
+COUNTING_BYTES = 32 << 20
 
 # For each unit near a seam: a hash of its place and tokens, and how many of the chunk's tokens come before it.
 _BOUNDARIES = "map<long, int>"

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -48,6 +49,12 @@ def test_spliced_chunks_count_like_whole_texts(cluttered, tokenizer):
     assert sum(counts["n_chunks"].to_pylist()) > 2_000
 
 
+def test_no_short_text_of_tricky_parts_is_cut_within_a_unit(counters):
+    encoder, count = counters
+    texts = list(map("".join, product([*" \n\xa0'l1.é", "<|endoftext|>"], repeat=5)))
+    assert encoder.count(pa.array(texts)).tolist() == list(map(count, texts))
+
+
 def test_an_overlap_is_widened_until_it_spans_a_long_word(frame):
     ordinary = prose(1, 600)[:3_000]
     rows = [(1, ordinary), (2, ordinary[:1_000] + "a" * 200 + ordinary[1_200:]), (3, "a" * 3_000)]
