@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import run_starts
+from linkvox.llm.documents import text_or_empty
 from linkvox.session import task_count
 
-DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 SLICE_BYTES = 1 << 20
 SLAB_VALUES = 1 << 15
 TASKS_PER_TEAM = 1_000
@@ -24,21 +24,6 @@ TASKS_PER_TEAM = 1_000
 Step = Callable[[pa.RecordBatch], dict]
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null is replaced by the empty text."""
-    return F.coalesce(F.col(name), F.lit(""))
-
-
-def row_key() -> Column:
-    """What tells documents apart: id and text together. It is never null, and repeated rows share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
-
-
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The `row_key` as `document`, and the `text`, which is never null."""
-    return docs.select(row_key().alias("document"), text_or_empty().alias("text"))
-
-
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about `size` bytes of `text`. No text is ever cut."""
     for batch in batches:

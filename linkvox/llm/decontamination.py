@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import list_array
-from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, text_or_empty
+from linkvox.llm.batches import map_slices
+from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
 from linkvox.llm.latent_space import LatentSpace, fit_latent_space
 from linkvox.llm.passages import (
     PADDING,

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.llm.batches import text_or_empty
+from linkvox.llm.documents import text_or_empty
 from linkvox.operators.ordering import latest_per_key
 from linkvox.operators.skew import lookup
 from linkvox.storage.commits import CommitLog
@@ -42,7 +42,7 @@ def deduplicate_stream(docs: DataFrame, folder: str, digest: Callable[[Column],
     The result has a row for each row so far: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, and the
     `file` and `row` of its text. Exactly one row of a group is kept: that with the smallest id, of repeated
     rows the first by file and row, and one with a null id only if all have. A smaller id that arrives later
-    takes over. An empty stream gives no rows, and further columns are ignored.
+    takes over. Texts of any length count whole, an empty stream gives no rows, and further columns are ignored.
     """
     arrivals = docs.select("doc_id", digest(normalised(text_or_empty())).alias("digest"), *_locator(docs))
     # In a stream, the current time is that of the batch, and stays the same if the batch is replayed.

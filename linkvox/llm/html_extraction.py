@@ -8,7 +8,8 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkvox.llm.batches import text_or_empty, with_computed
+from linkvox.llm.batches import with_computed
+from linkvox.llm.documents import text_or_empty
 from linkvox.llm.html_lines import Line, page_lines
 
 # A line with more than this share of link text is navigation, and adds nothing to a window.

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import binary_array, bounds_of, list_array
-from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key
+from linkvox.llm.batches import map_slices
+from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key
 from linkvox.llm.shingles import ShingleSets, Visits, similar_sets
 from linkvox.operators.components import connected_components
 from linkvox.operators.skew import lookup

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import bounds_of, list_array, ranges, run_starts
-from linkvox.llm.batches import DOCUMENT, keyed_texts, map_slices, row_key, text_or_empty
+from linkvox.llm.batches import map_slices
 from linkvox.llm.cuckoo import CuckooFilter
+from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
 from linkvox.operators import skew
 from linkvox.session import task_count
 from linkvox.storage.commits import CommitLog
@@ -86,7 +87,9 @@ class LineIndex:
         """`docs` without the frequent lines in `text`, and with `n_lines` (before) and `n_dropped`.
 
         A null or empty text is one empty line, and gives the empty text. So does a text that loses all
-        its lines. `docs` need not be in the index.
+        its lines. `docs` need not be in the index. A key in exactly `min_documents` is frequent, and texts
+        of any length are read whole. Repeated rows repeat, an empty table stays empty, and further columns
+        pass through unless they have one of the two new names.
         """
         key, dropped = unused_name(docs, "document"), unused_name(docs, "dropped")
         confirmed = skew.lookup(self._suspects(keyed_texts(docs)), self.frequent_keys().select(KEY), KEY)

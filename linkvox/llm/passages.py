@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkvox.llm.arrays import bounds_of, owners, ranges
-from linkvox.llm.batches import slices, summed, text_or_empty
+from linkvox.llm.batches import slices, summed
+from linkvox.llm.documents import text_or_empty
 from linkvox.llm.words import term_words
 
 STRIDE = 16

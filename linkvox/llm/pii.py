@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
-from linkvox.llm.batches import text_or_empty
+from linkvox.llm.documents import text_or_empty
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string, score: double>>"
 CONTEXT_CHARS = 40
@@ -140,8 +140,9 @@ def find_personal_data(
     trying shorter ones. Spans of different kinds may overlap. Positions count code points from 0, and
     `end` is exclusive. A cue word within 40 characters adds 0.35 to the score, a word such as "version"
     takes as much away; context ends at the next candidate of the kind. Spans below `min_score` are left
-    out unless their kind is firm. A null or empty text has no spans. Rows are treated one by one, without
-    a shuffle, so repeated rows repeat and an empty table stays empty; a column `spans` is replaced.
+    out unless their kind is firm. A null or empty text has no spans, and a long one is searched whole. Rows
+    are treated one by one, without a shuffle, so repeated rows repeat and an empty table stays empty; a
+    column `spans` is replaced.
     """
     text, searched = text_or_empty(), unused_name(docs, "searched")
     spans = F.concat(*(_spans(text, recognizer, min_score) for recognizer in recognizers))

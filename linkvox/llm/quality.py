@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import bounds_of, list_array, mix, owners, ranges, window_hashes
-from linkvox.llm.batches import keyed_texts, map_slices, row_key, text_or_empty, with_computed
+from linkvox.llm.batches import map_slices, with_computed
+from linkvox.llm.documents import keyed_texts, row_key, text_or_empty
 from linkvox.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from linkvox.llm.words import split_words, term_words
 from linkvox.operators.skew import lookup

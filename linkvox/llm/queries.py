@@ -98,7 +98,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*wanted))
 
-    return pii.find_personal_data(_documents(spark, sf_dir)).select(
+    return pii.find_personal_data(read_corpus_table(spark, sf_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         sha256(pii.format_spans(of_kinds(*kinds))).alias("base_sha256"),

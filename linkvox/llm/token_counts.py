@@ -10,7 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkvox.llm.batches import Step, map_slices, text_or_empty, with_computed
+from linkvox.llm.batches import Step, map_slices, with_computed
+from linkvox.llm.documents import text_or_empty
 from linkvox.llm.encoders import TokenizerFile, Units
 from linkvox.session import task_count
 from linkvox.storage.workspace import store_measuring
