@@ -33,10 +33,8 @@ def spread_scan(scan: DataFrame) -> DataFrame:
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, so that a job never changes its caller's configuration."""
-    session = spark.newSession()
-    defaults = session.conf.getAll
-    changed = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
-    for key, value in {**changed, **settings}.items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

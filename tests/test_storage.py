@@ -59,6 +59,8 @@ def test_only_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
 
 
 def test_a_sibling_session_inherits_what_was_set_at_run_time(spark, many_tasks):
+    # A second builder can add settings to a session that `conf.set` would refuse.
+    assert spark.builder.config("spark.driver.maxResultSize", "2g").getOrCreate() is spark
     sibling = sibling_session(spark, {"spark.sql.shuffle.partitions": "3"})
     assert sibling.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false"
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, sibling)] == ["8", "3"]
