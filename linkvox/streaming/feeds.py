@@ -19,8 +19,7 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3)
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
-        files = batches * max(table.rdd.getNumPartitions(), 1)
         path = work_folder(spark, "feed")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return read_feed(spark, path, schema, max(math.ceil(len(table.inputFiles()) / batches), 1))
