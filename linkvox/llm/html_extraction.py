@@ -1,6 +1,5 @@
 """The main text of web pages, found by the distribution of text over their lines."""
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -16,8 +15,10 @@ from linkvox.llm.html_lines import Line, page_lines
 LINK_SHARE = 0.7
 # Stretches, and declared articles, with less than this share of the largest one's text are asides.
 MINOR_SHARE = 0.3
-# Seeming furniture around the title is the page itself if at most this share of its text lies outside it.
+# Seeming furniture around the title is the page itself if at most this share of its text lies outside it, and
+# if it holds a declared article or this many characters.
 WRAPPED_SHARE = 0.1
+WRAPPED_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -45,7 +46,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
 def main_text(page: str, window: int, surge_chars: int) -> str:
     """The main text of one page."""
     profile, is_declared = _profile(page_lines(page), window)
-    lengths = [_length(line) if line else 0 for line in profile]
+    # A title is a surge by itself, unless it is a link, as the name of a site is.
+    lengths = [_length(line) + surge_chars * (_is_title(line) and not line.linked) if line else 0 for line in profile]
     spans = stretches(lengths, window, 1 if is_declared else surge_chars)
     found = [list(filter(None, profile[start:stop])) for start, stop in spans]
     return "\n".join(line.text for stretch in (found if is_declared else _main_stretches(found)) for line in stretch)
@@ -70,12 +72,12 @@ def _profile(lines: list[Line], window: int) -> tuple[list[Line | None], bool]:
 
     Nothing lies between two lines of the same article, or of containers of the same pattern.
     """
-    labels = _wrapping_labels(lines)
-    articles = _declared_articles([line for line in lines if _is_content(line, labels)])
+    wrapper = _wrapper(lines)
+    articles = _declared_articles([line for line in lines if _is_content(line, wrapper)])
     profile, gap, last = [], 0, None
     for line in lines:
         gap += line.gap
-        if not _is_content(line, labels) or articles and line.setting.article not in articles:
+        if not _is_content(line, wrapper) or articles and line.setting.article not in articles:
             gap += 1
             continue
         place = line.setting.article if articles else line.setting.pattern
@@ -92,7 +94,7 @@ def _main_stretches(found: list[list[Line]]) -> list[list[Line]]:
         return max(_lengths_by(stretch, "container").values())
 
     for number, stretch in enumerate(found):
-        if any(line.setting.heading == "h1" for line in stretch):
+        if any(map(_is_title, stretch)):
             least = max(sum(map(_length, stretch)), MINOR_SHARE * max(map(size, found)))
             earlier = [other for other in found[:number] if MINOR_SHARE * size(other) >= least]
             return [*earlier, stretch, *(other for other in found[number + 1 :] if size(other) >= least)]
@@ -107,33 +109,38 @@ def _lengths_by(lines: list[Line], field: str) -> Counter:
     return sums
 
 
-def _is_content(line: Line, wrapping_labels: float) -> bool:
-    setting = line.setting
-    return not (setting.is_furniture or setting.labels > wrapping_labels or setting.is_byline and not setting.heading)
+def _is_content(line: Line, wrapper: int) -> bool:
+    return line.setting.furniture == wrapper and (line.setting.heading is not None or not line.setting.is_byline)
 
 
-def _wrapping_labels(lines: list[Line]) -> int:
-    """How many forms and elements labelled as furniture wrap the title, if little text lies outside them."""
-    lines = [line for line in lines if _is_content(line, math.inf)]
-    labels = min((line.setting.labels for line in lines if line.setting.heading == "h1"), default=0)
-    outside = sum(_length(line) for line in lines if line.setting.labels < labels)
-    inside = sum(_length(line) for line in lines if line.setting.labels == labels)
-    return labels if outside <= WRAPPED_SHARE * inside else 0
+def _is_title(line: Line) -> bool:
+    return line.setting.heading == "h1"
+
+
+def _wrapper(lines: list[Line]) -> int:
+    """The seeming furniture that is the page itself, such as a form around it or a menu left open; 0 if none is."""
+    sizes = _lengths_by(lines, "furniture")
+    for setting in (line.setting for line in lines if _is_title(line)):
+        size = sizes[setting.furniture]
+        if sizes[0] <= WRAPPED_SHARE * size and (size >= WRAPPED_CHARS or setting.article > setting.furniture):
+            return setting.furniture
+    return 0
 
 
 def _declared_articles(content: list[Line]) -> set[int]:
-    """The larger of the articles that the page declares, unless all are small and untitled."""
+    """The titled and the larger of the articles that the page declares, unless all are small and untitled."""
     sizes = _lengths_by(content, "article")
     undeclared = sizes.pop(0, 0)
-    titled = {line.setting.article for line in content if line.setting.heading == "h1"}
+    titled = {line.setting.article for line in content if _is_title(line)} - {0}
     largest = max(sizes.values(), default=0)
-    if largest < MINOR_SHARE * undeclared and titled.isdisjoint(sizes):
+    if largest < MINOR_SHARE * undeclared and not titled:
         return set()
-    return {article for article, size in sizes.items() if size and (size >= MINOR_SHARE * largest or article in titled)}
+    least = max(1, MINOR_SHARE * largest, *(sizes[article] for article in titled))
+    return titled | {article for article, size in sizes.items() if size >= least}
 
 
 def _length(line: Line) -> int:
     """What a line adds to a window: its characters outside links, and nothing if it is navigation."""
-    if line.setting.heading == "h1":
+    if _is_title(line):
         return len(line.text)
     return 0 if line.linked > LINK_SHARE * len(line.text) else len(line.text) - line.linked

@@ -19,7 +19,7 @@ PARAGRAPHS = HEADINGS | frozenset(
     "address blockquote br caption dd dl dt figcaption figure hr li ol p pre tbody td tfoot th thead tr ul".split()
 )
 FURNITURE = frozenset(
-    "aside audio button canvas dialog footer head header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form head header menu nav object select svg template video".split()
 )
 # Open elements that end without an end tag when the given element starts.
 ENDED_BY = {
@@ -52,16 +52,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Setting(NamedTuple):
     """Where text stands: in an element of this `name`, and in what the elements around it are.
 
-    `labels` counts those that only a class or id marks as furniture, and forms, since both may also wrap a whole
-    page. `article` is a number for each declared article or main content, and 0 outside them. `container` numbers
-    the innermost container, and its `pattern` is shared by those that repeat its classes all the way up.
+    `furniture`, `article` and `container` are the numbers of the innermost such elements, or 0. An article is
+    declared by its tag or role. Containers share a `pattern` if their classes are the same all the way up.
     """
 
     name: str
     heading: str | None = None
-    is_furniture: bool = False
     is_byline: bool = False
-    labels: int = 0
+    furniture: int = 0
     article: int = 0
     container: int = 0
     pattern: int = 0
@@ -113,8 +111,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         # Furniture within a line, such as a button, leaves no trace.
-        inner = self.stack[-1]
-        if raw and inner.is_furniture <= self.block.is_furniture and inner.labels <= self.block.labels:
+        if raw and self.stack[-1].furniture == self.block.furniture:
             self.pieces.append(text := html.unescape(raw))
             self.linked += len(text.strip()) if self.open_count["a"] else 0
 
@@ -176,15 +173,15 @@ class _Reader:
         is_byline = is_header and (parent.article > 0 or not words.isdisjoint(("article", "entry", "post")))
         is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
         is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
+        is_furniture = (is_header or name in FURNITURE) and not is_byline or not FURNITURE_WORDS.isdisjoint(words)
         is_article = not ARTICLE_WORDS.isdisjoint((name, values.get("role"), values.get("itemprop")))
         number, is_container = next(self.numbers), name not in INLINE and name not in PARAGRAPHS
         look = values.get("class") or ("" if name == "section" else number)
         return Setting(
             name,
             heading=name if name in HEADINGS else parent.heading,
-            is_furniture=parent.is_furniture or is_hidden or (is_header or name in FURNITURE) and not is_byline,
             is_byline=parent.is_byline or is_byline,
-            labels=parent.labels + (name == "form" or not FURNITURE_WORDS.isdisjoint(words)),
+            furniture=number if is_furniture or is_hidden else parent.furniture,
             article=number if is_article and not self.open_count["article"] else parent.article,
             container=number if is_container else parent.container,
             pattern=hash((parent.pattern, name, look)) if is_container else parent.pattern,

@@ -42,6 +42,9 @@ def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
         "<div class=a>" + "".join(f"<div class=b><div class=c><p>{line}</div></div>" for line in ARTICLE.split("\n")),
         f"<div>{BODY.replace('<p>End.', f'<aside><div><p>{ASIDE}</div></aside><p>End.')}</div>",
         f"<article>{BODY}</article><article><h3>Next</h3>{ASIDE}</article>",
+        f"<article>{BODY}</article><section><article><p>{FIRST}</article><article><p>{SECOND}</article>",
+        f"<body><nav><ul>{MENU}</ul><article>{BODY}</article><footer>{ASIDE}",
+        f"<form><div>{BODY}</div><div class=comments>{COMMENT}</div></form>",
         f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<tr><td class=footer>{ASIDE}</table>",
         f"<body class='sidebar-left'><form><div class='sidebar-layout'><article>{BODY}</article></div></form>",
         f'<script>var t="</p>{ASIDE}"</script><!-- <p>{ASIDE} -->{BODY}<p hidden>{ASIDE}<STYLE>{COMMENT}',
@@ -63,6 +66,8 @@ def test_only_the_article_stays(page):
         ("<article><h1><a href=x>Linked title</a></h1><p>B</p><p><a href=y>Next page</a>", "Linked title\nB"),
         ('<pre><span class="comment"># why</span>\nx = 1</pre>', "# why x = 1"),
         (f"<div><div><h1>A</h1><p>{ASIDE}</div></div><div><div><p>{FIRST}", f"A\n{ASIDE}\n{FIRST}"),
+        (f"<div class=masthead><h1>Site</h1>Motto</div><div><p>A</div><div id=comments>{COMMENT}", "A"),
+        (f"<div><div>{ASIDE}</div></div><div><h1>A</h1><p>{prose(5, 6)}", f"A\n{prose(5, 6)}"),
         (f"<nav>{FIRST}</nav><ul>{MENU}</ul>", ""),
     ],
     ids=lambda value: value[:25],
