@@ -12,6 +12,7 @@ from linkvox.llm.latent_space import fit_latent_space
 from linkvox.llm.passages import PADDING, Passages, inverse_frequencies, passage_frequencies
 from tests.llm.corpus import DOCS, edited, odd_rows, prose, words
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.failures import lose_first_attempts
 
 BENCHMARK = "item_id long, text string, answer string"
 
@@ -36,7 +37,7 @@ def test_frequencies_and_singular_vectors_are_those_of_the_whole_matrix(frame):
     terms = Passages.of(pa.array(texts)).terms()
     vocabulary = np.setdiff1d(terms, [PADDING])
     counts = (terms[:, :, None] == vocabulary).sum(axis=1)
-    frequencies = passage_frequencies(frame("text string", zip([*texts, None])).repartition(3))
+    frequencies = passage_frequencies(lose_first_attempts(frame("text string", zip([*texts, None])).repartition(3)))
     assert frequencies[[PADDING, *vocabulary]].tolist() == [len(terms), *(counts > 0).sum(axis=0)]
 
     idf = inverse_frequencies(frequencies)

@@ -8,7 +8,7 @@ from linkvox.llm.line_dedup import LineIndex
 from tests.llm.corpus import DOCS, odd_rows
 from tests.llm.plain import without_shared_lines
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.failures import stop_at_commit
+from tests.support.failures import lose_first_attempts, stop_at_commit
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
 ROWS = [(100 + n, f"Menu {n % 5}\nown {n}\n\n \t\n\tFOOTER {n % 9}\r\nmenu {n % 5}") for n in range(24)]
@@ -73,6 +73,6 @@ def test_insertions_add_up_and_deletions_undo_them(spark, frame, tmp_path):
 
 def test_the_exact_counts_overrule_a_filter_that_matches_everything(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(CuckooFilter, "contains", lambda self, sought: np.ones(len(sought), bool))
-    docs = frame(DOCS, ROWS)
+    docs = lose_first_attempts(frame(DOCS, ROWS).coalesce(2))
     index = LineIndex(spark, str(tmp_path), min_documents=3, shards=1).insert(docs)
     assert_same_rows(index.drop_lines(docs), without_shared_lines(ROWS, ROWS, 3))

@@ -13,6 +13,7 @@ from linkvox.llm.tables import BYTE_TOKENIZER, PIECE_MODEL
 from linkvox.llm.token_counts import count_tokens
 from tests.llm.corpus import DOCS, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.failures import lose_first_attempts
 
 # What makes a tokenizer look across a cut: runs of white space, contractions, special strings and long characters.
 TRICKY = [*" " * 8, *"\n\t\xa0 \x85\x1c'l1é日́𓀀", "'ll", "the", "Ing", "...", "<|endoftext|>", "<|end", "<s>"]
@@ -59,5 +60,5 @@ def test_an_overlap_is_widened_until_it_spans_a_long_word(frame):
     ordinary = prose(1, 600)[:3_000]
     rows = [(1, ordinary), (2, ordinary[:1_000] + "a" * 200 + ordinary[1_200:]), (3, "a" * 3_000)]
     count = library_count(BYTE_TOKENIZER)
-    counts = count_tokens(frame(DOCS, rows), BYTE_TOKENIZER, chunk_chars=100, overlap_chars=60)
+    counts = count_tokens(lose_first_attempts(frame(DOCS, rows)), BYTE_TOKENIZER, chunk_chars=100, overlap_chars=60)
     assert sorted(rows_of(counts)) == [(doc_id, 3_000, count(text), n) for (doc_id, text), n in zip(rows, (30, 6, 1))]
