@@ -1,12 +1,14 @@
 """Running vectorised steps over texts with bounded memory."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +26,21 @@ TASKS_PER_TEAM = 1_000
 Step = Callable[[pa.RecordBatch], dict]
 
 
+class _ByValue:
+    """Pickles a value together with its classes, and unpickles as that value."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to executors that need not have this package installed."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about `size` bytes of `text`. No text is ever cut."""
     for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import list_array
-from linkvox.llm.batches import map_slices
+from linkvox.llm.batches import broadcast, map_slices
 from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
 from linkvox.llm.latent_space import LatentSpace, fit_latent_space
 from linkvox.llm.passages import (
@@ -134,7 +134,7 @@ def _blocks(passages: DataFrame, count: int, bit: int = 0) -> Iterator[DataFrame
 
 
 def _searched(texts: DataFrame, index: "_Index") -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast(texts.sparkSession, index)
     matches = store(map_slices(texts, lambda part: shared.value.search(part), _LEAKS))
     shared.destroy()
     return matches

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import bounds_of, flat_bytes, mix, owners, ranges, run_starts, window_hashes
-from linkvox.llm.batches import map_slices, with_computed
+from linkvox.llm.batches import broadcast, map_slices, with_computed
 from linkvox.llm.words import letter_words
 from linkvox.operators.skew import lookup
 from linkvox.storage.workspace import store
@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one, without a shuffle, so repeated rows repeat and an empty table stays empty; columns of the two names
     are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def predict(part: pa.RecordBatch) -> dict:
         return shared.value.predict(part["text"])

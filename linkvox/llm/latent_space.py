@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from linkvox.llm.batches import summed
+from linkvox.llm.batches import broadcast, summed
 from linkvox.llm.passages import PASSAGE_WORDS, TERMS, vector_lengths
 
 OVERSAMPLING = 8
@@ -44,7 +44,7 @@ def fit_latent_space(
     """
     row_of = np.zeros(TERMS, np.int32)
     row_of[vocabulary] = 1 + np.arange(len(vocabulary))
-    weighting = passages.sparkSession.sparkContext.broadcast((row_of, idf))
+    weighting = broadcast(passages.sparkSession, (row_of, idf))
 
     def product(directions: np.ndarray) -> np.ndarray:
         return _gram_product(passages, weighting, np.pad(directions, ((1, 0), (0, 0))))[1:]
@@ -60,7 +60,7 @@ def fit_latent_space(
 
 
 def _gram_product(passages: DataFrame, weighting: Broadcast, directions: np.ndarray) -> np.ndarray:
-    shared = passages.sparkSession.sparkContext.broadcast(directions)
+    shared = broadcast(passages.sparkSession, directions)
 
     def add(batches: Iterator[pa.RecordBatch], total: np.ndarray) -> None:
         row_of, idf = weighting.value

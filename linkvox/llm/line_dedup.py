@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import bounds_of, list_array, ranges, run_starts
-from linkvox.llm.batches import map_slices
+from linkvox.llm.batches import broadcast, map_slices
 from linkvox.llm.cuckoo import CuckooFilter
 from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
 from linkvox.operators import skew
@@ -144,7 +144,7 @@ class LineIndex:
         filters, shards = self.filters(), self.shards
         if (filters.agg(F.sum(F.octet_length("cuckoo"))).first()[0] or 0) <= skew.BROADCAST_BYTES:
             loaded = {shard: CuckooFilter.from_bytes(cuckoo) for shard, cuckoo in filters.collect()}
-            shared = self.spark.sparkContext.broadcast(loaded)
+            shared = broadcast(self.spark, loaded)
             return map_slices(keyed, lambda part: _probe_all(_lines(part), shared.value, shards), _LINES)
 
         # One line may be in a third of all documents, so each shard is probed in several tasks.

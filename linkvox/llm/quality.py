@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.llm.arrays import bounds_of, list_array, mix, owners, ranges, window_hashes
-from linkvox.llm.batches import map_slices, with_computed
+from linkvox.llm.batches import broadcast, map_slices, with_computed
 from linkvox.llm.documents import keyed_texts, row_key, text_or_empty
 from linkvox.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from linkvox.llm.words import split_words, term_words
@@ -68,7 +68,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
     selects nothing. Rows are treated one by one, without a shuffle, so repeated rows repeat and an empty table
     stays empty; columns of the three names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def grade(part: pa.RecordBatch) -> dict:
         grades = shared.value.grades

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from linkvox.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, ranges
-from linkvox.llm.batches import Step, with_computed
+from linkvox.llm.batches import Step, broadcast, with_computed
 from linkvox.llm.encoders import TokenizerFile
 from linkvox.llm.gumbel_search import Sample, log_inclusion, sample_paths
 from linkvox.llm.piece_lattice import UNKNOWN, Lattice, Vocabulary
@@ -36,7 +36,7 @@ def sample_pieces(docs: DataFrame, model: str, samples: int = 2, alpha: float =
         raise ValueError("at least one sample is needed")
     content = TokenizerFile.read(model).content
     vocabulary = Vocabulary.of(SentencePieceProcessor(model_proto=content), alpha)
-    shared = docs.sparkSession.sparkContext.broadcast((_Codec(content), vocabulary))
+    shared = broadcast(docs.sparkSession, (_Codec(content), vocabulary))
 
     def start() -> Step:
         return lambda part: {"samples": _samples(part, *shared.value, samples)}
@@ -50,7 +50,7 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", text: str = "te
 
     An empty list gives the empty text. A null list, or one with a null or an id outside the model, gives null.
     """
-    codec = rows.sparkSession.sparkContext.broadcast(_Codec(TokenizerFile.read(model).content))
+    codec = broadcast(rows.sparkSession, _Codec(TokenizerFile.read(model).content))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkvox.llm.batches import Step, map_slices, with_computed
+from linkvox.llm.batches import Step, broadcast, map_slices, with_computed
 from linkvox.llm.documents import text_or_empty
 from linkvox.llm.encoders import TokenizerFile, Units
 from linkvox.session import task_count
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 50_000, ove
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
-    file = docs.sparkSession.sparkContext.broadcast(TokenizerFile.read(tokenizer))
+    file = broadcast(docs.sparkSession, TokenizerFile.read(tokenizer))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_huge = (F.col("n_bytes") > chunk_chars) & (F.length("text") > chunk_chars)

@@ -1,3 +1,6 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -5,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkvox.llm import batches
+from linkvox.llm.cuckoo import CuckooFilter
 from linkvox.llm.words import letter_words, spaced_words, term_words
 from tests.llm import plain
 
@@ -46,3 +50,9 @@ def test_arrays_are_summed_over_tasks_slabs_and_teams(spark, monkeypatch):
 
     total = batches.summed(spark.range(100, numPartitions=5), count, (3, 5), np.int64)
     assert total.tolist() == [[10] * 5, [10] * 5, [0] * 5]
+
+
+def test_a_broadcast_model_loads_where_the_package_is_missing(spark, tmp_path):
+    shared = batches.broadcast(spark, CuckooFilter.holding(np.arange(9, dtype=np.uint64)))
+    script = f"import pickle, sys; pickle.load(open({shared._path!r}, 'rb')); assert 'linkvox' not in sys.modules"
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True)
