@@ -1,4 +1,4 @@
-"""Finding benchmark items in documents, verbatim or reworded: latent retrieval, then checks word by word."""
+"""Finding benchmark items in documents, verbatim or reworded: a lossless filter, then checks word by word."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from linkvox.llm.arrays import list_array
 from linkvox.llm.batches import broadcast, map_slices
 from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
 from linkvox.llm.latent_space import LatentSpace, fit_latent_space
+from linkvox.llm.passage_filter import ANSWER_DISTANCE, PassageFilter
 from linkvox.llm.passages import (
     PADDING,
     PASSAGE_WORDS,
@@ -30,12 +31,10 @@ from linkvox.storage.workspace import store, store_measuring
 # The benchmark is searched for in blocks of up to so many passages, which bounds what is broadcast to about 50 MB.
 PASSAGES_PER_BLOCK = 2048
 COMMON_TERMS = 8192
-PASSAGES_AT_ONCE = 1024
 # How much the corpus passages weigh in the SVD, against those of the benchmark.
 CORPUS_WEIGHT = 0.25
-# An item without an answer is taken to end with it, and an answer may stand this far from a matched passage.
+# An item without an answer is taken to end with it.
 CLOSING_WORDS = 4
-ANSWER_DISTANCE = 64
 
 _EVIDENCE = ["item_id", "overlap", "has_answer", "cosine", "first_word"]
 _LEAKS = f"{DOCUMENT}, item_id long, overlap double, has_answer boolean, cosine double, first_word long"
@@ -43,14 +42,14 @@ _LEAKS = f"{DOCUMENT}, item_id long, overlap double, has_answer boolean, cosine
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a document has leaked a passage of an item, and how that is searched for.
+    """When a document has leaked a passage of an item, and how the evidence is scored.
 
     `overlap` is the share of the passage's words that a stretch of the document has in the same order. It must
     reach `min_overlap`, or `min_overlap_with_answer` if the item's answer stands nearby. These must also be
     `min_words` words, or all of a shorter item. Items of fewer than `min_item_words` prove nothing.
 
-    A candidate's cosine must be `min_cosine` times what a verbatim copy would reach among the words around it.
-    The latent space has `rank` dimensions. It is fitted on the benchmark and a sample of about
+    Every pair of passages that meets this rule is found. Their `cosine` is evidence and rejects nothing.
+    Its latent space has `rank` dimensions. It is fitted on the benchmark and a sample of about
     `fit_passages` passages of the corpus; all passages count for the IDF, and all are searched.
     """
 
@@ -58,7 +57,6 @@ class LeakRule:
     min_overlap_with_answer: float = 0.4
     min_words: int = 10
     min_item_words: int = 6
-    min_cosine: float = 0.35
     rank: int = 128
     fit_passages: int = 10_000
 
@@ -67,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """Add `leaks`: for each item of `benchmark(item_id, text, optionally answer)` in `text`, the best evidence.
 
     That is `(item_id, overlap, has_answer, cosine, first_word)`, by ascending id. Both sides are cut into
-    passages of 32 words, 16 apart, ignoring case and punctuation. Passages that are close in the latent space
+    passages of 32 words, 16 apart, ignoring case and punctuation. Passages that may share enough words
     are aligned by their longest common subsequence and judged by the `rule`, so a long item is found by any
     of its parts, anywhere in a text of any length.
 
@@ -186,40 +184,55 @@ class _Index:
     def __init__(self, passages: pa.Table, terms: np.ndarray, idf: np.ndarray, space: LatentSpace, rule: LeakRule):
         self.idf, self.space, self.rule = idf, space, rule
         self.item_ids, self.answers = passages["item_id"].to_pylist(), passages["answer"].to_pylist()
-        words = [np.frombuffer(packed, np.uint64).tolist() for packed in passages["words"].to_pylist()]
-        self.places, self.lengths = list(map(word_places, words)), list(map(len, words))
+        words = [np.frombuffer(packed, np.uint64) for packed in passages["words"].to_pylist()]
+        self.places, self.lengths = [word_places(some.tolist()) for some in words], list(map(len, words))
+        self.least, self.least_with_answer = (
+            [_least_words(length, overlap, rule.min_words) for length in self.lengths]
+            for overlap in (rule.min_overlap, rule.min_overlap_with_answer)
+        )
+        answers = [np.frombuffer(packed, np.uint64) for packed in self.answers]
+        self.filter = PassageFilter(words, answers, self.least, self.least_with_answer, idf)
         # The space keeps only part of a passage's length. Dividing by that part twice gives a verbatim copy the
         # cosine 1 all the same, while a passage that merely shares one rare word stays far below.
         vectors = space.project(terms) / vector_lengths(terms, idf)[:, None]
         self.vectors = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-        self.least_products = rule.min_cosine * vector_lengths(terms, idf)
 
     def search(self, part: pa.RecordBatch) -> dict:
         """The evidence of each candidate that passes the checks."""
-        passages, rule, found = Passages.of(part["text"]), self.rule, []
-        for passage, sought, cosine in self.candidates(passages):
-            length = self.lengths[sought]
-            words = common_subsequence(self.places[sought], length, passages.around(passage, STRIDE).tolist())
-            if words < min(rule.min_words, length):
+        passages = Passages.of(part["text"])
+        passage, sought, words, has_answer = np.array(list(self.matches(passages)), np.int64).reshape(-1, 4).T
+        text = passages.text[passage]
+        return {
+            "document": part["document"].take(text),
+            "item_id": [self.item_ids[number] for number in sought],
+            "overlap": words / np.take(self.lengths, sought),
+            "has_answer": has_answer.astype(bool),
+            "cosine": self.cosines(passages, passage, sought),
+            "first_word": passages.start[passage] - passages.bounds[text],
+        }
+
+    def matches(self, passages: Passages) -> Iterator[tuple[int, int, int, bool]]:
+        """`(passage, sought passage, words in common, has_answer)` for the pairs that meet the rule."""
+        for passage, sought in self.filter.candidates(passages):
+            least, least_with_answer = self.least[sought], self.least_with_answer[sought]
+            stretch = passages.around(passage, STRIDE)
+            words = common_subsequence(self.places[sought], self.lengths[sought], stretch.tolist())
+            if words < min(least, least_with_answer):
                 continue
             answer = self.answers[sought]
             has_answer = answer in passages.around(passage, ANSWER_DISTANCE + len(answer) // 8).tobytes()
-            if words / length >= (rule.min_overlap_with_answer if has_answer else rule.min_overlap):
-                text = passages.text[passage]
-                first_word = passages.start[passage] - passages.bounds[text]
-                found.append((text, self.item_ids[sought], words / length, has_answer, cosine, first_word))
-        texts, *evidence = list(zip(*found)) or [()] * (1 + len(_EVIDENCE))
-        return {"document": part["document"].take(np.array(texts, np.int64)), **dict(zip(_EVIDENCE, evidence))}
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """`(passage, sought passage, cosine)` for the pairs that are close enough."""
-        terms = passages.terms()
-        for start in range(0, len(terms), PASSAGES_AT_ONCE):
-            first = passages.first[start : start + PASSAGES_AT_ONCE]
-            halves = self.space.project(passages.blocks[first[0] : first[-1] + 2])
-            # These are the cosines times the passages' lengths, which cancel in the comparison with a verbatim copy.
-            products = (halves[:-1] + halves[1:])[first - first[0]] @ self.vectors.T
-            close = np.flatnonzero(products >= self.least_products)
-            passage, sought = np.divmod(close, len(self.vectors))
-            cosines = np.minimum(products.take(close) / vector_lengths(terms[start + passage], self.idf), 1)
-            yield from zip((start + passage).tolist(), sought.tolist(), cosines.tolist())
+            if words >= (least_with_answer if has_answer else least):
+                yield passage, sought, words, has_answer
+
+    def cosines(self, passages: Passages, passage: np.ndarray, sought: np.ndarray) -> list[float]:
+        """How close each `passage` is to its `sought` one in the latent space."""
+        distinct, rows = np.unique(passage, return_inverse=True)
+        terms = passages.terms()[distinct]
+        vectors = self.space.project(terms) / vector_lengths(terms, self.idf)[:, None]
+        return [min(float(vectors[row] @ self.vectors[number]), 1.0) for row, number in zip(rows, sought)]
+
+
+def _least_words(length: int, overlap: float, min_words: int) -> int:
+    """How many of a passage's `length` words make a match; one more than it has if no number does."""
+    counts = range(min(min_words, length), length + 1)
+    return next((words for words in counts if words / length >= overlap), length + 1)

@@ -40,7 +40,7 @@ class Passages(NamedTuple):
         passages = np.where(counts > 0, np.maximum((counts - 1) // STRIDE, 1), 0)
         first_blocks = bounds_of(passages + (passages > 0))
         terms = np.full(first_blocks[-1] * STRIDE, PADDING, np.int32)
-        terms[ranges(first_blocks[:-1] * STRIDE, counts)] = np.maximum((hashes >> 32) & (TERMS - 1), 1)
+        terms[ranges(first_blocks[:-1] * STRIDE, counts)] = terms_of(hashes)
         blocks = np.sort(terms.reshape(-1, STRIDE), axis=1)
         first, text = ranges(first_blocks[:-1], passages), owners(passages)
         start = words.bounds[text] + STRIDE * (first - first_blocks[text])
@@ -57,6 +57,11 @@ class Passages(NamedTuple):
         return self.words[max(start - margin, self.bounds[text]) : stop]
 
 
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    """The term of each hashed word, which is never PADDING."""
+    return np.maximum(((hashes >> 32) & (TERMS - 1)).astype(np.int32), 1)
+
+
 def passage_frequencies(docs: DataFrame) -> np.ndarray:
     """How many passages of all `docs` have each term. The place of PADDING has the number of all passages."""
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pytest import approx
+from pytest import approx, mark
 
 from linkvox.llm import decontamination
 from linkvox.llm.decontamination import LeakRule, common_subsequence, find_leaks, word_places
@@ -93,3 +93,41 @@ def test_retrieval_finds_what_checking_all_pairs_finds_in_a_benchmark_beyond_the
     found = find_leaks(frame(DOCS, enumerate(texts)), frame("item_id long, text string", enumerate(items)), rule)
     pairs = {(doc_id, item_id) for doc_id, ids in rows_of(found.select("doc_id", "leaks.item_id")) for item_id in ids}
     assert len(expected) > 90 and pairs <= expected and len(pairs) >= 0.95 * len(expected)
+
+
+def best_overlap(text: str, item: str, answer: str | None) -> float:
+    """The default rule, applied to every pair of passages; 0 if none meets it."""
+    text, item, best = text.split(), item.split(), 0
+    answer = answer.split() if answer else item[-4:]
+    for sought in (item[at : at + 32] for at in range(0, max(len(item) - 16, 1), 16)):
+        for at in range(0, max(len(text) - 16, 1), 16):
+            shared = common_subsequence(word_places(sought), len(sought), text[max(at - 16, 0) : at + 48])
+            if shared >= min(10, len(sought)):
+                nearby = " ".join(text[max(at - 64 - len(answer), 0) : at + 96 + len(answer)])
+                if shared / len(sought) >= (0.4 if f" {' '.join(answer)} " in f" {nearby} " else 0.6):
+                    best = max(best, shared / len(sought))
+    return best
+
+
+@mark.parametrize("answer_words", [0, 1, 7])
+def test_items_with_their_rare_words_replaced_are_found_as_by_checking_all_pairs(frame, answer_words):
+    pick, common, items, texts = random.Random(answer_words), [f"common{number}" for number in range(40)], [], []
+    for number in range(90):
+        item = [pick.choice(common) if at % 5 < 3 else f"rare{number}x{at}" for at in range(pick.randint(15, 60))]
+        answer = [f"answer{number}x{at}" for at in range(answer_words)]
+        kept = pick.choice([0.6, 0.8, 1])
+        leak = [word if word in common and pick.random() < kept else "other" for word in item[:-4]] + item[-4:]
+        spread = [word for some in leak for word in [some, "filler"][: 1 + (pick.random() < 0.3)]]
+        parts = [spread, pick.choices(common, k=pick.randrange(110)), answer][:: pick.choice([1, -1])]
+        items.append((number, " ".join(item), " ".join(answer) or None))
+        texts.append(" ".join(sum(parts, pick.choices(common, k=pick.randrange(48)))))
+    expected = [
+        (doc_id, item_id, overlap)
+        for doc_id, text in enumerate(texts)
+        for item_id, item, answer in items
+        if (overlap := best_overlap(text, item, answer))
+    ]
+    found = find_leaks(frame(DOCS, enumerate(texts * 2)).coalesce(1), frame(BENCHMARK, items))
+    leaks = found.selectExpr(f"doc_id % {len(texts)} as doc_id", "inline(leaks)")
+    assert len(expected) > 40
+    assert_same_rows(leaks.select("doc_id", "item_id", "overlap"), expected * 2)
