@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +19,12 @@ MINOR_SHARE = 0.3
 # if it holds a declared article or this many characters.
 WRAPPED_SHARE = 0.1
 WRAPPED_CHARS = 200
+# So many like containers, each opened by a line that is short enough for a name or date, are a thread of posts.
+THREAD_POSTS = 3
+NAME_CHARS = 40
+
+Profile = list[Line | None]
+Span = tuple[int, int]
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -28,6 +34,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
     adverts, forms, comments and the like) stood. Text lengths are summed over each `window` lines. A stretch
     begins where that sum surges to `surge_chars`, or to the page's peak if that is lower, and ends where
     it dives to nothing. Stretches that are small beside the one with the title, or beside the largest, are asides.
+    One after the title must outweigh the titled one, unless only furniture parts it from the article.
     Where a page declares its article, all else counts as empty lines, and every stretch within it is kept.
 
     Null, empty and textless pages give the empty text; broken markup is read as far as it goes, and pages
@@ -48,12 +55,12 @@ def main_text(page: str, window: int, surge_chars: int) -> str:
     profile, is_declared = _profile(page_lines(page), window)
     # A title is a surge by itself, unless it is a link, as the name of a site is.
     lengths = [_length(line) + surge_chars * (_is_title(line) and not line.linked) if line else 0 for line in profile]
-    spans = stretches(lengths, window, 1 if is_declared else surge_chars)
-    found = [list(filter(None, profile[start:stop])) for start, stop in spans]
-    return "\n".join(line.text for stretch in (found if is_declared else _main_stretches(found)) for line in stretch)
+    spans = list(stretches(lengths, window, 1 if is_declared else surge_chars))
+    kept = spans if is_declared else _main_stretches(profile, spans)
+    return "\n".join(line.text for span in kept for line in _lines(profile, span))
 
 
-def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[tuple[int, int]]:
+def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[Span]:
     """`(start, stop)` of the lines from the foot of each surge to the next dive."""
     totals = [0, *accumulate([*lengths, *[0] * window])]
     sums = [totals[line + window] - totals[line] for line in range(len(lengths) + 1)]
@@ -67,7 +74,7 @@ def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[tup
             foot, has_surged = line + window, False
 
 
-def _profile(lines: list[Line], window: int) -> tuple[list[Line | None], bool]:
+def _profile(lines: list[Line], window: int) -> tuple[Profile, bool]:
     """The page line by line, with None for an empty one, and whether it declares its article.
 
     Nothing lies between two lines of the same article, or of containers of the same pattern.
@@ -86,20 +93,58 @@ def _profile(lines: list[Line], window: int) -> tuple[list[Line | None], bool]:
     return profile, bool(articles)
 
 
-def _main_stretches(found: list[list[Line]]) -> list[list[Line]]:
-    """The stretch with the title and any that outweigh it, or else the largest and those comparable to it."""
+def _main_stretches(profile: Profile, spans: list[Span]) -> list[Span]:
+    """The titled stretch, its sequels and any that outweigh it, or else the largest and those comparable to it."""
+    found = {span: _lines(profile, span) for span in spans}
+    # Threads and teasers spread their text over many containers, so only the fullest one counts.
+    sizes = {span: max(_lengths_by(stretch, "container").values()) for span, stretch in found.items()}
+    least = MINOR_SHARE * max(sizes.values(), default=0)
+    titled = next((span for span in spans if any(map(_is_title, found[span]))), None)
+    if not titled:
+        return [span for span in spans if sizes[span] >= least]
+
+    length = sum(map(_length, found[titled]))
+    least, threads, is_sequel = max(length, least), _threads(profile, spans), True
+    kept = [*(span for span in spans if span < titled and MINOR_SHARE * sizes[span] >= least), titled]
+    for before, span in pairwise(spans[spans.index(titled) :]):
+        is_sequel = is_sequel and _only_furniture_parts(profile, before, span) and span not in threads
+        if is_sequel and sizes[span] >= MINOR_SHARE * length:
+            kept += [*_text_between(profile, kept[-1], span), span]
+        elif sizes[span] >= least:
+            kept.append(span)
+            is_sequel = True
+    return kept
+
+
+def _only_furniture_parts(profile: Profile, before: Span, after: Span) -> bool:
+    """Whether furniture stood in every gap between two stretches, and there is such a gap."""
+    resuming = [line for above, line in pairwise(profile[before[1] - 1 : after[0] + 1]) if line and not above]
+    return bool(resuming) and all(line.follows_furniture for line in resuming)
+
+
+def _text_between(profile: Profile, before: Span, after: Span) -> list[Span]:
+    """The single lines between two stretches, without navigation."""
+    return [(at, at + 1) for at in range(before[1], after[0]) if profile[at] and _length(profile[at])]
+
+
+def _threads(profile: Profile, spans: list[Span]) -> set[Span]:
+    """The stretches whose text begins with a name or date, as several like containers of the page do."""
+    openers = {line.setting.container: line for line in reversed(profile) if line}.values()
+    names = {line for line in openers if _is_name(line)}
+    posts = Counter(line.setting.shape for line in names)
+    # Containers that always come after furniture are rather the parts of an article between its adverts.
+    shapes = {line.setting.shape for line in names if not line.follows_furniture}
+    names = {line for line in names if line.setting.shape in shapes and posts[line.setting.shape] >= THREAD_POSTS}
+    texts = ((line for line in _lines(profile, span) if not line.setting.heading) for span in spans)
+    return {span for span, text in zip(spans, texts) if next(text, None) in names}
+
+
+def _is_name(line: Line) -> bool:
+    return len(line.text) <= NAME_CHARS and not line.setting.heading and line.text[-1] not in ".!?"
 
-    def size(stretch: list[Line]) -> int:
-        """Threads and teasers spread their text over many containers, so only the fullest one counts."""
-        return max(_lengths_by(stretch, "container").values())
 
-    for number, stretch in enumerate(found):
-        if any(map(_is_title, stretch)):
-            least = max(sum(map(_length, stretch)), MINOR_SHARE * max(map(size, found)))
-            earlier = [other for other in found[:number] if MINOR_SHARE * size(other) >= least]
-            return [*earlier, stretch, *(other for other in found[number + 1 :] if size(other) >= least)]
-    least = MINOR_SHARE * max(map(size, found), default=0)
-    return [stretch for stretch in found if size(stretch) >= least]
+def _lines(profile: Profile, span: Span) -> list[Line]:
+    return list(filter(None, profile[slice(*span)]))
 
 
 def _lengths_by(lines: list[Line], field: str) -> Counter:

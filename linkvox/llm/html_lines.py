@@ -54,6 +54,7 @@ class Setting(NamedTuple):
 
     `furniture`, `article` and `container` are the numbers of the innermost such elements, or 0. An article is
     declared by its tag or role. Containers share a `pattern` if their classes are the same all the way up.
+    To share a `shape`, they may also be alike in having no class.
     """
 
     name: str
@@ -63,6 +64,7 @@ class Setting(NamedTuple):
     article: int = 0
     container: int = 0
     pattern: int = 0
+    shape: int = 0
 
 
 class Line(NamedTuple):
@@ -72,6 +74,7 @@ class Line(NamedTuple):
     linked: int
     gap: int
     setting: Setting
+    follows_furniture: bool
 
 
 def page_lines(page: str) -> list[Line]:
@@ -107,6 +110,7 @@ class _Reader:
         self.pieces: list[str] = []
         self.numbers = count(1)
         self.linked = self.gap = 0
+        self.follows_furniture = False
         self._begin_block()
 
     def add_text(self, raw: str) -> None:
@@ -119,8 +123,8 @@ class _Reader:
         if text := " ".join("".join(self.pieces).split()):
             if self.gap and self.lines:
                 self.gap += (self.block.name in PARAGRAPHS) != (self.lines[-1].setting.name in PARAGRAPHS)
-            self.lines.append(Line(text, self.linked, self.gap, self.block))
-            self.gap = 0
+            self.lines.append(Line(text, self.linked, self.gap, self.block, self.follows_furniture))
+            self.gap, self.follows_furniture = 0, False
         self.pieces, self.linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -153,8 +157,10 @@ class _Reader:
         while self.open_count[name] > remaining >= 0:
             if ends_block := len(self.stack) <= self.block_depth:
                 self.end_line()
-            self.open_count[self.stack.pop().name] -= 1
+            ended = self.stack.pop()
+            self.open_count[ended.name] -= 1
             if ends_block:
+                self.follows_furniture |= ended.furniture != self.stack[-1].furniture
                 self._begin_block()
 
     def _begin_block(self) -> None:
@@ -185,4 +191,5 @@ class _Reader:
             article=number if is_article and not self.open_count["article"] else parent.article,
             container=number if is_container else parent.container,
             pattern=hash((parent.pattern, name, look)) if is_container else parent.pattern,
+            shape=hash((parent.shape, name, values.get("class"))) if is_container else parent.shape,
         )

@@ -14,6 +14,7 @@ FIRST, SECOND, ASIDE, COMMENT = prose(1, 60), prose(2, 50), prose(3, 14), prose(
 MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(30))
 BODY = f"<h1>Title</h1><p>{FIRST}<p>No.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\nNo.\n{SECOND}\nEnd."
+THREAD = "<div>" + f"<div><b>Name</b><p>{FIRST}</p></div>" * 9 + "</div>"
 
 
 def extracted(page: str) -> str:
@@ -57,6 +58,14 @@ def test_only_the_article_stays(page):
     assert extracted(page) == ARTICLE
 
 
+@pytest.mark.parametrize("advert", ["<div class=ad>x</div>", "<div class=ad><img src=x></div>"])
+@pytest.mark.parametrize("parts", [[SECOND], [SECOND, FIRST], ["Yes.", ASIDE, SECOND]], ids=len)
+@pytest.mark.parametrize("rest", ["", f"<div><p>{ASIDE}</p></div>", THREAD], ids=len)
+def test_an_article_split_by_adverts_stays_whole(advert, parts, rest):
+    page = advert.join([f"<div>{BODY}</div>", *(f"<div><p>{part}</p></div>" for part in parts), rest])
+    assert extracted(page) == "\n".join([ARTICLE, *parts])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
