@@ -2,14 +2,14 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkvox.llm.batches import with_computed
 from linkvox.llm.documents import text_or_empty
-from linkvox.llm.html_lines import Line, page_lines
+from linkvox.llm.html_lines import Line, Setting, page_lines
 
 # A line with more than this share of link text is navigation, and adds nothing to a window.
 LINK_SHARE = 0.7
@@ -35,7 +35,10 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
     begins where that sum surges to `surge_chars`, or to the page's peak if that is lower, and ends where
     it dives to nothing. Stretches that are small beside the one with the title, or beside the largest, are asides.
     One after the title must outweigh the titled one, unless only furniture parts it from the article.
-    Where a page declares its article, all else counts as empty lines, and every stretch within it is kept.
+
+    What a page declares is a hint: a dive lies at its edges, and a stretch outside must far outweigh those within.
+    The text of an `article` element holds together and is a surge by itself, so none of it is lost. Within a mere
+    `main` element stretches surge and dive as anywhere, and small ones and threads around the article go.
 
     Null, empty and textless pages give the empty text; broken markup is read as far as it goes, and pages
     of any length whole. Stretches of equal size all stay. Rows are treated one by one, without a shuffle,
@@ -52,12 +55,16 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
 
 def main_text(page: str, window: int, surge_chars: int) -> str:
     """The main text of one page."""
-    profile, is_declared = _profile(page_lines(page), window)
-    # A title is a surge by itself, unless it is a link, as the name of a site is.
-    lengths = [_length(line) + surge_chars * (_is_title(line) and not line.linked) if line else 0 for line in profile]
-    spans = list(stretches(lengths, window, 1 if is_declared else surge_chars))
-    kept = spans if is_declared else _main_stretches(profile, spans)
-    return "\n".join(line.text for span in kept for line in _lines(profile, span))
+    profile, articles = _profile(page_lines(page), window)
+    lengths = [_length(line) + surge_chars * _is_surge(line, articles) if line else 0 for line in profile]
+    declared = [bool(line) and line.setting.article in articles for line in profile]
+    inside = list(stretches([length * is_inside for length, is_inside in zip(lengths, declared)], window, surge_chars))
+    outside = [span for span in stretches(lengths, window, surge_chars) if not declared[span[0]]]
+    threads = _threads(profile, inside + outside)
+    kept = list(_declared_stretches(profile, inside, threads))
+    least = sum(_length(line) for span in kept for line in _lines(profile, span)) / MINOR_SHARE
+    kept += [span for span in _main_stretches(profile, outside, threads) if _size(_lines(profile, span)) >= least]
+    return "\n".join(line.text for span in sorted(kept) for line in _lines(profile, span))
 
 
 def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[Span]:
@@ -74,37 +81,65 @@ def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[Spa
             foot, has_surged = line + window, False
 
 
-def _profile(lines: list[Line], window: int) -> tuple[Profile, bool]:
-    """The page line by line, with None for an empty one, and whether it declares its article.
+def _profile(lines: list[Line], window: int) -> tuple[Profile, set[int]]:
+    """The page line by line, with None for an empty one, and the articles that it declares.
 
-    Nothing lies between two lines of the same article, or of containers of the same pattern.
+    Nothing lies between two lines of the same `article` element, or of containers of the same pattern.
+    In a main region, the same holds for containers of one shape that each just wrap a line.
     """
     wrapper = _wrapper(lines)
-    articles = _declared_articles([line for line in lines if _is_content(line, wrapper)])
-    profile, gap, last = [], 0, None
+    content = [line for line in lines if _is_content(line, wrapper)]
+    articles, held = _declared_articles(content), Counter(line.setting.container for line in content)
+
+    def empty_lines(above: Setting, below: Setting, gap: int) -> int:
+        if above.article in articles or below.article in articles:
+            if above.article != below.article:
+                return window
+            are_wrapped = above.shape == below.shape and held[above.container] == held[below.container] == 1
+            if are_wrapped or not below.is_region:
+                return 0
+        return 0 if above.pattern == below.pattern else min(gap, window)
+
+    profile, gap = [], 0
     for line in lines:
         gap += line.gap
-        if not _is_content(line, wrapper) or articles and line.setting.article not in articles:
+        if not _is_content(line, wrapper):
             gap += 1
             continue
-        place = line.setting.article if articles else line.setting.pattern
-        profile += [None] * (0 if place == last else min(gap, window)) + [line]
-        gap, last = 0, place
-    return profile, bool(articles)
+        profile += [None] * (empty_lines(profile[-1].setting, line.setting, gap) if profile else min(gap, window))
+        profile.append(line)
+        gap = 0
+    return profile, articles
+
+
+def _declared_stretches(profile: Profile, spans: list[Span], threads: set[Span]) -> Iterator[Span]:
+    """For each declared element its text; of a main region, only from the first to the last stretch of weight."""
+    found = {span: _lines(profile, span) for span in spans}
+    for _, group in groupby(spans, lambda span: found[span][0].setting.article):
+        within = list(group)
+        if not found[within[0]][0].setting.is_region:
+            yield from within
+            continue
+        lengths = {span: sum(map(_length, found[span])) for span in within if span not in threads}
+        least = MINOR_SHARE * max(lengths.values(), default=0)
+        weighty = [*_main_stretches(profile, within, threads), *(span for span in lengths if lengths[span] >= least)]
+        kept = within[within.index(min(weighty)) : within.index(max(weighty)) + 1]
+        yield from kept
+        for before, after in pairwise(kept):
+            yield from _text_between(profile, before, after)
 
 
-def _main_stretches(profile: Profile, spans: list[Span]) -> list[Span]:
+def _main_stretches(profile: Profile, spans: list[Span], threads: set[Span]) -> list[Span]:
     """The titled stretch, its sequels and any that outweigh it, or else the largest and those comparable to it."""
     found = {span: _lines(profile, span) for span in spans}
-    # Threads and teasers spread their text over many containers, so only the fullest one counts.
-    sizes = {span: max(_lengths_by(stretch, "container").values()) for span, stretch in found.items()}
+    sizes = {span: _size(stretch) for span, stretch in found.items()}
     least = MINOR_SHARE * max(sizes.values(), default=0)
     titled = next((span for span in spans if any(map(_is_title, found[span]))), None)
     if not titled:
         return [span for span in spans if sizes[span] >= least]
 
     length = sum(map(_length, found[titled]))
-    least, threads, is_sequel = max(length, least), _threads(profile, spans), True
+    least, is_sequel = max(length, least), True
     kept = [*(span for span in spans if span < titled and MINOR_SHARE * sizes[span] >= least), titled]
     for before, span in pairwise(spans[spans.index(titled) :]):
         is_sequel = is_sequel and _only_furniture_parts(profile, before, span) and span not in threads
@@ -147,6 +182,11 @@ def _lines(profile: Profile, span: Span) -> list[Line]:
     return list(filter(None, profile[slice(*span)]))
 
 
+def _size(stretch: list[Line]) -> int:
+    """Threads and teasers spread their text over many containers, so only the fullest one counts."""
+    return max(_lengths_by(stretch, "container").values())
+
+
 def _lengths_by(lines: list[Line], field: str) -> Counter:
     sums = Counter()
     for line in lines:
@@ -162,6 +202,12 @@ def _is_title(line: Line) -> bool:
     return line.setting.heading == "h1"
 
 
+def _is_surge(line: Line, articles: set[int]) -> bool:
+    """Text declared as an article is a surge by itself. So is a title, unless it is a link, as a site's name is."""
+    is_article = line.setting.article in articles and not line.setting.is_region
+    return is_article and _length(line) > 0 or _is_title(line) and not line.linked
+
+
 def _wrapper(lines: list[Line]) -> int:
     """The seeming furniture that is the page itself, such as a form around it or a menu left open; 0 if none is."""
     sizes = _lengths_by(lines, "furniture")

@@ -54,7 +54,8 @@ class Setting(NamedTuple):
 
     `furniture`, `article` and `container` are the numbers of the innermost such elements, or 0. An article is
     declared by its tag or role. Containers share a `pattern` if their classes are the same all the way up.
-    To share a `shape`, they may also be alike in having no class.
+    To share a `shape`, they may also be alike in having no class. An article `is_region` if it is only declared
+    as the page's main part, which may hold other things too.
     """
 
     name: str
@@ -65,6 +66,7 @@ class Setting(NamedTuple):
     container: int = 0
     pattern: int = 0
     shape: int = 0
+    is_region: bool = False
 
 
 class Line(NamedTuple):
@@ -180,7 +182,8 @@ class _Reader:
         is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
         is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
         is_furniture = (is_header or name in FURNITURE) and not is_byline or not FURNITURE_WORDS.isdisjoint(words)
-        is_article = not ARTICLE_WORDS.isdisjoint((name, values.get("role"), values.get("itemprop")))
+        declared_as = ARTICLE_WORDS.intersection((name, values.get("role"), values.get("itemprop")))
+        is_article = declared_as and not self.open_count["article"]
         number, is_container = next(self.numbers), name not in INLINE and name not in PARAGRAPHS
         look = values.get("class") or ("" if name == "section" else number)
         return Setting(
@@ -188,8 +191,9 @@ class _Reader:
             heading=name if name in HEADINGS else parent.heading,
             is_byline=parent.is_byline or is_byline,
             furniture=number if is_furniture or is_hidden else parent.furniture,
-            article=number if is_article and not self.open_count["article"] else parent.article,
+            article=number if is_article else parent.article,
             container=number if is_container else parent.container,
             pattern=hash((parent.pattern, name, look)) if is_container else parent.pattern,
             shape=hash((parent.shape, name, values.get("class"))) if is_container else parent.shape,
+            is_region=declared_as == {"main"} if is_article else parent.is_region,
         )

@@ -66,6 +66,24 @@ def test_an_article_split_by_adverts_stays_whole(advert, parts, rest):
     assert extracted(page) == "\n".join([ARTICLE, *parts])
 
 
+@pytest.mark.parametrize("region", ["<main>{}</main>", "<div role=main>{}</div>"])
+@pytest.mark.parametrize("other", [f"<div><div>{ASIDE}</div></div>", "<div><div>Print</div></div>", THREAD], ids=len)
+def test_unlabelled_sidebars_and_comments_in_a_main_region_go(region, other):
+    assert extracted(region.format(f"{other}<div>{BODY}</div>{other}")) == ARTICLE
+
+
+@pytest.mark.parametrize(("tag", "end"), [("main", []), ("article", ["End."])])
+def test_declared_text_in_unlike_containers_stays_whole(tag, end):
+    parts = [FIRST, "No.", ASIDE, SECOND, *end]
+    body = "".join(f"<div class=part{number}><div><p>{part}</div></div>" for number, part in enumerate(parts))
+    assert extracted(f"<{tag}><h1>Title</h1>{body}</{tag}>") == "\n".join(["Title", *parts])
+
+
+def test_text_that_far_outweighs_the_declared_article_stays():
+    page = f"<article><h1>Title</h1><p>Lead.</p></article><div><p>{FIRST}<p>{SECOND}</div>"
+    assert extracted(page) == f"Title\nLead.\n{FIRST}\n{SECOND}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
