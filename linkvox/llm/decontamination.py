@@ -46,7 +46,8 @@ class LeakRule:
 
     `overlap` is the share of the passage's words that a stretch of the document has in the same order. It must
     reach `min_overlap`, or `min_overlap_with_answer` if the item's answer stands nearby. These must also be
-    `min_words` words, or all of a shorter item. Items of fewer than `min_item_words` prove nothing.
+    `min_words` words, or all of a shorter item. An item of fewer than `min_item_words` proves nothing by itself:
+    it must stand there word for word, and an answer that the benchmark states for it must stand nearby.
 
     Every pair of passages that meets this rule is found. Their `cosine` is evidence and rejects nothing.
     Its latent space has `rank` dimensions. It is fitted on the benchmark and a sample of about
@@ -149,19 +150,22 @@ def _sought_passages(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, i
         passages, given = Passages.of(part["text"]), term_words(part["answer"])
         items, stated = np.split(passages.words, passages.bounds[1:-1]), np.split(given.hashes(), given.bounds[1:-1])
         answers = [answer if len(answer) else item[-CLOSING_WORDS:] for item, answer in zip(items, stated)]
-        kept = np.flatnonzero(np.diff(passages.bounds)[passages.text] >= rule.min_item_words)
+        is_short = np.diff(passages.bounds) < rule.min_item_words
+        kept = np.flatnonzero((~is_short | (given.counts > 0))[passages.text])
         return {
             "item_id": part["item_id"].take(passages.text[kept]),
             "terms": _term_lists(passages.terms()[kept]),
             "words": [passages.around(passage).tobytes() for passage in kept],
             "answer": [answers[item].tobytes() for item in passages.text[kept]],
+            "is_short": is_short[passages.text[kept]],
         }
 
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"), text_or_empty().alias("text"), F.coalesce(answer, F.lit("")).alias("answer")
     )
-    passages = map_slices(items, cut, "item_id long, terms array<int>, words binary, answer binary").distinct()
+    schema = "item_id long, terms array<int>, words binary, answer binary, is_short boolean"
+    passages = map_slices(items, cut, schema).distinct()
     stored, measured = store_measuring(passages.withColumn("hash", F.xxhash64("*")), rows=F.count("*"))
     return stored, measured["rows"]
 
@@ -184,7 +188,8 @@ class _Index:
     def __init__(self, passages: pa.Table, terms: np.ndarray, idf: np.ndarray, space: LatentSpace, rule: LeakRule):
         self.idf, self.space, self.rule = idf, space, rule
         self.item_ids, self.answers = passages["item_id"].to_pylist(), passages["answer"].to_pylist()
-        words = [np.frombuffer(packed, np.uint64) for packed in passages["words"].to_pylist()]
+        self.words, self.is_short = passages["words"].to_pylist(), passages["is_short"].to_pylist()
+        words = [np.frombuffer(packed, np.uint64) for packed in self.words]
         self.places, self.lengths = [word_places(some.tolist()) for some in words], list(map(len, words))
         self.least, self.least_with_answer = (
             [_least_words(length, overlap, rule.min_words) for length in self.lengths]
@@ -220,7 +225,10 @@ class _Index:
             if words < min(least, least_with_answer):
                 continue
             answer = self.answers[sought]
-            has_answer = answer in passages.around(passage, ANSWER_DISTANCE + len(answer) // 8).tobytes()
+            nearby = passages.around(passage, ANSWER_DISTANCE + len(answer) // 8).tobytes()
+            if self.is_short[sought] and not _is_answered_copy(self.words[sought], answer, stretch.tobytes(), nearby):
+                continue
+            has_answer = answer in nearby
             if words >= (least_with_answer if has_answer else least):
                 yield passage, sought, words, has_answer
 
@@ -232,6 +240,11 @@ class _Index:
         return [min(float(vectors[row] @ self.vectors[number]), 1.0) for row, number in zip(rows, sought)]
 
 
+def _is_answered_copy(item: bytes, answer: bytes, stretch: bytes, nearby: bytes) -> bool:
+    """Whether `stretch` has the item word for word, and `nearby` has its answer apart from the item's own words."""
+    return item in stretch and (answer in nearby.partition(item)[2] or answer in nearby.rpartition(item)[0])
+
+
 def _least_words(length: int, overlap: float, min_words: int) -> int:
     """How many of a passage's `length` words make a match; one more than it has if no number does."""
     counts = range(min(min_words, length), length + 1)

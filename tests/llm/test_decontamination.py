@@ -131,3 +131,20 @@ def test_items_with_their_rare_words_replaced_are_found_as_by_checking_all_pairs
     leaks = found.selectExpr(f"doc_id % {len(texts)} as doc_id", "inline(leaks)")
     assert len(expected) > 40
     assert_same_rows(leaks.select("doc_id", "item_id", "overlap"), expected * 2)
+
+
+def test_a_short_item_is_found_word_for_word_beside_its_answer(frame):
+    # The questions and answers are made up for the test.
+    question, choice = "Who founded the Velmar guild?", "Tin or brass?"
+    items = [(1, question, "Orla Tesk"), (2, choice, "brass"), (3, question, None)]
+    cases = [
+        (f"{question} Orla Tesk", [1]),
+        (planted(1, f"Orla Tesk. {prose('between', 50)} {question.upper()}"), [1]),
+        (planted(2, question), []),
+        (planted(3, f"{question} {prose('between', 150)} Orla Tesk"), []),
+        (planted(4, "Who founded the old Velmar guild? Orla Tesk"), []),
+        (planted(5, choice), []),
+        (planted(6, f"{choice} Brass."), [2]),
+    ]
+    docs = frame(DOCS, [(7, text) for text, _ in cases])
+    assert_same_rows(find_leaks(docs, frame(BENCHMARK, items)).select("text", "leaks.item_id"), cases)
