@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENT = "document struct<doc_id: long, text_hash: long>"
+# The language code of a text whose language is not known.
+UNDETERMINED = "und"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -19,3 +21,8 @@ def row_key() -> Column:
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The `row_key` as `document`, and the `text`, which is never null."""
     return docs.select(row_key().alias("document"), text_or_empty().alias("text"))
+
+
+def is_sampled(share: float, *keys: Column | str) -> Column:
+    """True for a pseudo-random `share` of all values of the `keys`, and the same whenever it is evaluated."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << 48)) < float(share) * (1 << 48)

@@ -46,12 +46,26 @@ class Words:
         lengths = self.lengths[chosen]
         return binary_array(self.data[ranges(self.starts[chosen], lengths)], bounds_of(lengths)).cast(pa.string())
 
+    def binaries(self) -> pa.Array:
+        """The bytes of every word."""
+        letters = np.frombuffer(self.data.tobytes().translate(None, b" "), np.uint8)
+        return binary_array(letters, bounds_of(self.lengths))
+
+    def remaining(self) -> np.ndarray:
+        """For each word, how many its text has from there on, itself included."""
+        return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.starts))
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A-Z in lower case."""
     return split_words(texts, _BLANK_SPACES)
 
 
+def alphanumeric_words(texts: pa.Array) -> Words:
+    """The runs of ASCII letters, ASCII digits and any characters beyond ASCII, with A-Z in lower case."""
+    return split_words(texts, _BLANK_SYMBOLS)
+
+
 def letter_words(texts: pa.Array) -> Words:
     """The runs of letters and combining marks of any script, in lower case."""
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM]", " "), _BLANK_NON_LETTERS)
