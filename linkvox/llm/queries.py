@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkvox.llm import pii
+from linkvox.llm.collocations import mine_collocations
 from linkvox.llm.decontamination import find_leaks
 from linkvox.llm.exact_dedup import deduplicate_stream, sha256
+from linkvox.llm.hashed_features import learn_hasher
 from linkvox.llm.html_extraction import extract_main_text
 from linkvox.llm.jaccard_join import jaccard_join
 from linkvox.llm.language_id import identify_languages, train_language_model
 from linkvox.llm.line_dedup import LineIndex
+from linkvox.llm.near_dedup import find_near_duplicates
 from linkvox.llm.quality import grade_documents, train_quality_model
+from linkvox.llm.resampling import draw_documents, fit_importance, weigh_documents
 from linkvox.llm.sentence_pieces import sample_pieces
 from linkvox.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table
 from linkvox.llm.token_counts import count_tokens
@@ -106,6 +110,29 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times.
+
+    A phrase occurs `a` times among `n` words, and the two parts of its weakest cut `l` and `r` times.
+    """
+    mined = mine_collocations(_documents(spark, sf_dir), min_count=100, longest=5, per_language=2000)
+    return mined.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+def minhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies at a similarity of 0.8 in pairs of words, and whether it is kept."""
+    found = find_near_duplicates(_documents(spark, sf_dir), width=2, threshold=0.8)
+    return found.select("doc_id", "n_shingles", "component_id", "kept", "group_size")
+
+
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document's words resemble those of the benchmark, and its rank if it is in the tenth drawn."""
+    docs = _documents(spark, sf_dir)
+    model = fit_importance(docs, read_corpus_table(spark, sf_dir, "benchmark"), learn_hasher(docs, longest=1))
+    weighted = weigh_documents(docs, model).select("doc_id", "n_words", "n_features", "weight")
+    return draw_documents(weighted, share=0.1, min_words=20, seed=2024).drop("n_words")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_scan(read_corpus_table(spark, sf_dir, "documents"))
 
