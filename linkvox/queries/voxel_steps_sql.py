@@ -28,3 +28,10 @@ SORT_TRAINING_RECORDS = f"""
 SELECT *, row_number() OVER (ORDER BY volume_id, x, y, z) AS position FROM ({JOIN_LABELS_FEATURES})"""
 
 WRITE_TRAINING_SET = f"SELECT label, features FROM ({JOIN_LABELS_FEATURES})"
+
+PAIR_STACKS = r"""
+SELECT split_part(image.file_name, '_', 1)::BIGINT AS volume_id,
+       image.file_name AS image_file, dist.file_name AS dist_file
+FROM stack_files image JOIN stack_files dist ON dist.file_name = replace(image.file_name, '_image.', '_dist.')
+WHERE regexp_full_match(image.file_name, '[1-9][0-9]{0,17}_image\.tiff')
+"""

@@ -5,7 +5,9 @@ stop at 2 GB and hand every file whole to one task, whereas checking a stack nee
 cutting out a tile only some of its rows.
 """
 
+import os
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 from linkvox.functions.voxels import EXTENTS
 from linkvox.session import task_count
 from linkvox.sources.tiff import UnreadableStack, read_pages
-from linkvox.storage.files import create_folder, file_names, qualified
-from linkvox.storage.workspace import work_folder
+from linkvox.storage.files import create_folder, is_folder, qualified
+from linkvox.storage.workspace import store
 
 STACK_FILE_NAME = r"\A([1-9][0-9]{0,17})_(image|dist)\.tiff\z"
 READ_WHOLE_BYTES = 1 << 20
 NAMES_PER_PIECE = 100_000
+LISTING_TASKS = 16
 
 _FILES = "file_name string, path string"
 _FILES_ARROW = pa.schema({"file_name": pa.string(), "path": pa.string()})
@@ -56,24 +59,45 @@ class FileAccess:
         with file:
             return pa.BufferReader(file.read_buffer())
 
+    def names(self, folder: str, share: int, shares: int) -> Iterator[str]:
+        """The names of the files directly in `folder` that fall to one of so many `shares`."""
+        file_system, within = self.resolve(folder)
+        if not isinstance(file_system, fs.LocalFileSystem):
+            names = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(within)) if entry.is_file)
+            yield from (name for name in names if zlib.crc32(name.encode()) % shares == share)
+            return
+        with os.scandir(os.fsencode(within)) as entries:
+            for entry in entries:
+                if zlib.crc32(entry.name) % shares == share and entry.is_file() and not _is_checksum(entry.name):
+                    yield entry.name.decode(errors="replace")
+
+
+def _is_checksum(name: bytes) -> bool:
+    """Whether a file is one that Hadoop keeps, unseen, beside each file that it writes to a mounted disk."""
+    return name.startswith(b".") and name.endswith(b".crc")
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_name, path)` of every file directly in `folder`, empty ones included, spread over all tasks.
+    """`(file_name, path)` of every file directly in `folder`, empty and hidden ones included, spread over all tasks.
 
-    A large folder is listed in pieces that are stored one by one, so that nobody holds all of its names.
+    Tasks list the folder and store the names, so none passes through the driver, and files that arrive later
+    change no result. A mounted folder is shared out by a hash of the name: each task streams the bare names,
+    which is quick, and examines only its own. HDFS and object stores hand out names in one sequence that
+    cannot be entered midway, so a single task fetches them in bulk.
     """
-    folder, stored = qualified(spark, folder), work_folder(spark, "listing")
-    names, pieces = file_names(spark, folder), 0
-    while True:
-        piece = pa.table({"file_name": pa.array(islice(names, NAMES_PER_PIECE), pa.string())})
-        files = spark.createDataFrame(piece)
-        if piece.num_rows < NAMES_PER_PIECE:
-            break
-        files.write.parquet(stored, mode="append")
-        pieces += 1
-    files = files.union(spark.read.parquet(stored)) if pieces else files
-    path = F.concat(F.lit(f"{folder}/"), "file_name")
-    return files.repartition(task_count(spark), "file_name").withColumn("path", path)
+    folder, tasks = qualified(spark, folder), task_count(spark)
+    if not is_folder(spark, folder):
+        raise NotADirectoryError(folder)
+    shares = min(tasks, LISTING_TASKS) if folder.startswith("file:") else 1
+
+    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (share for batch in batches for share in batch["id"].to_pylist()):
+            names = FileAccess().names(folder, share, shares)
+            while piece := list(islice(names, NAMES_PER_PIECE)):
+                yield pa.record_batch({"file_name": piece})
+
+    files = store(spark.range(shares, numPartitions=shares).mapInArrow(list_shares, "file_name string"))
+    return files.repartition(tasks, "file_name").withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name"))
 
 
 def place_files(files: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reading exactly the text files that lie in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkvox.storage.files import file_names, is_folder, literal_path
+from linkvox.storage.files import is_folder, literal_path, matching_names, qualified
 
 # What writers leave beside their output: commit markers and checksums.
 _MARKER_PREFIXES = ("_SUCCESS", "_started_", "_committed_")
@@ -13,18 +13,19 @@ _CHECKSUM_SUFFIX = ".crc"
 def read_text_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """`(file_name, line)` from every file directly in `folder` whose name ends with `suffix`, or from a single file.
 
-    Given the folder itself, Spark would take a subfolder such as `year=2005` for a partition and read nothing
-    else. It also skips names that begin with `_` or `.` without a word, so such a file is an error here.
+    Left to itself, Spark would take a subfolder such as `year=2005` for a partition and read nothing else. So it
+    lists everything, and deeper files are pruned by their paths without being opened. It also skips names that
+    begin with `_` or `.` without a word, so such a file is an error here.
     """
-    names = [
-        name
-        for name in file_names(spark, folder)
-        if name.endswith(suffix) and not name.startswith(_MARKER_PREFIXES) and not name.endswith(_CHECKSUM_SUFFIX)
-    ]
-    if hidden := sorted(name for name in names if name.startswith(("_", "."))):
-        raise ValueError(f"Spark cannot read files whose names begin with _ or a dot, such as {folder}/{hidden[0]}")
-    if not names:
-        return spark.createDataFrame([], "file_name string, line string").limit(0)
-    paths = [f"{folder}/{name}" for name in names] if is_folder(spark, folder) else [folder]
-    text = spark.read.text(list(map(literal_path, paths)), recursiveFileLookup=True)
-    return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
+    for name in matching_names(spark, folder, "[_.]*") if is_folder(spark, folder) else []:
+        if name.endswith(suffix) and not name.startswith(_MARKER_PREFIXES) and not name.endswith(_CHECKSUM_SUFFIX):
+            raise ValueError(f"Spark cannot read files whose names begin with _ or a dot, such as {folder}/{name}")
+    text = spark.read.text(literal_path(folder), recursiveFileLookup=True, pathGlobFilter=f"*{literal_path(suffix)}")
+    name, depth = F.col("_metadata.file_name"), _depth(F.col("_metadata.file_path"))
+    is_wanted = (depth <= _depth(F.lit(qualified(spark, folder))) + 1) & ~name.endswith(_CHECKSUM_SUFFIX)
+    return text.where(is_wanted).select(name, F.col("value").alias("line"))
+
+
+def _depth(path: Column) -> Column:
+    """The number of names in a qualified path, after its scheme and authority."""
+    return F.regexp_count(F.regexp_replace(path, r"\A[^/]*(//[^/]*)?", ""), F.lit("/[^/]"))

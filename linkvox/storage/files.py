@@ -1,7 +1,6 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,15 +35,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names of the files directly in a folder of any size, as the file system hands them out page by page."""
-    file_system, location = _resolve(spark, folder)
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if (entry := entries.next()).isFile():
-            yield entry.getPath().getName()
-
-
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the few files below `folder` whose relative path matches a glob pattern."""
     file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")

@@ -1,12 +1,15 @@
 import bz2
+import os
+from unittest.mock import patch
 
 import pytest
+from pyarrow import fs
 
 from linkvox.operators.voxels.stacks import pair_by_name
 from linkvox.sources.adjacency import read_adjacency_files
 from linkvox.sources.dumps import read_page_dump
 from linkvox.sources.listings import read_listing
-from linkvox.sources.stacks import list_files, write_files
+from linkvox.sources.stacks import FileAccess, list_files, write_files
 from tests.support.compare import plan_of, rows_of
 
 READERS = [
@@ -43,3 +46,40 @@ def test_scan_files_are_listed_in_pieces_and_paired_without_being_opened(spark,
     assert sorted(rows_of(files)) == [(name, f"file:{tmp_path}/scans/{name}") for name in names] and files.inputFiles()
     pairs = pair_by_name(files)
     assert rows_of(pairs) == [(1, "1_image.tiff", "1_dist.tiff")] and "Python" not in plan_of(pairs)
+
+
+def test_every_file_is_listed_once_and_nothing_else(spark, tmp_path):
+    folder, names = tmp_path / "scans [1] %41", ["1_image.tiff", "_SUCCESS", ".hidden", "a b:c*", "é\n\U0001d538"]
+    (folder / "2_image.tiff").mkdir(parents=True)
+    assert list_files(spark, str(folder)).isEmpty()
+    for name in [*names, ".1_image.tiff.crc", "2_image.tiff/2_dist.tiff"]:
+        (folder / name).touch()
+    (folder / "link").symlink_to(folder / "_SUCCESS")
+    (folder / "broken link").symlink_to(folder / "nothing")
+    files = list_files(spark, str(folder))
+    (folder / "late").touch()
+    assert sorted(name for name, _ in rows_of(files)) == sorted([*names, "link"])
+    with pytest.raises(NotADirectoryError):
+        list_files(spark, str(folder / "late"))
+
+
+def test_a_store_that_is_not_mounted_is_listed_in_bulk(tmp_path):
+    (tmp_path / "scans" / "inner").mkdir(parents=True)
+    for name in ("_first", "empty", "inner/deep"):
+        (tmp_path / "scans" / name).touch()
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    with patch.object(FileAccess, "resolve", return_value=(store, "scans")):
+        assert sorted(name for share in range(2) for name in FileAccess().names("", share, 2)) == ["_first", "empty"]
+
+
+@pytest.mark.parametrize("read", [list_files, read_page_dump])
+def test_a_larger_folder_takes_no_more_calls_into_the_jvm(spark, tmp_path, read):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    (tmp_path / "0.bz2").write_bytes(bz2.compress(b"line"))
+    for files in (1, 500):
+        for number in range(1, files):
+            os.link(tmp_path / "0.bz2", tmp_path / f"{number}.bz2")
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
+            assert read(spark, str(tmp_path)).count() == files
+        calls.append(sum(call.args[0].startswith("c\n") for call in send.call_args_list))
+    assert 0 < calls[1] < calls[0] + 100
