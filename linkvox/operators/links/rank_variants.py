@@ -1,11 +1,9 @@
 """PageRank with other starts, other teleports, other dampings and other stopping rules."""
 
-import sys
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
@@ -16,7 +14,6 @@ from linkvox.operators.links.pagerank import (
     Surfer,
     complete_contributions,
     iterate,
-    power_iterations,
     stored_ranking,
     sum_contributions,
     uniform_ranking,
@@ -29,9 +26,13 @@ from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 PERIOD = 6
 TOPICS_PER_PASS = 16
+# The share of its permitted error that an estimate spends on visits too small to be worth passing on.
+NEGLECTED_SHARE = 0.2
 
 
-def converged_pagerank(graph: IndexedGraph, tolerance: float = 0.001, damping: float = DAMPING) -> DataFrame:
+def converged_pagerank(
+    graph: IndexedGraph, tolerance: float = 0.001, damping: float = DAMPING, neglected_share: float = 0.0
+) -> DataFrame:
     """`(page, rank, iterations)`, with every single rank provably within the relative `tolerance` of its limit.
 
     The limit is proportional to the visits of surfers who start once from every page and stop instead of
@@ -39,25 +40,30 @@ def converged_pagerank(graph: IndexedGraph, tolerance: float = 0.001, damping: f
     are linear in those of the period before. So once a period brings no page more than the share e of its
     visits in the first period, all later periods together bring it at most the share e of its total. That
     also holds in closed rings and at the end of chains, where a test on the summed change stops too early.
+
+    Likewise, if no page ever withholds more than w visits in all, no page loses more than the share w of its total.
+    The `neglected_share` of the error is spent on that, which lets most pages fall silent in the later periods.
     """
-    if not (tolerance > 0 and 0 <= damping < 1):
-        raise ValueError("convergence needs a positive tolerance and a damping below 1")
-    fanout, followed = graph.forward(), damping * F.col("visits")
+    if not (tolerance > 0 and 0 <= damping < 1 and 0 <= neglected_share < 1):
+        raise ValueError("convergence needs a positive tolerance, and a damping and a neglected share below 1")
+    fanout, followed, error = graph.forward(), damping * F.col("visits"), tolerance / (1 + tolerance)
 
     def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column) -> DataFrame:
         for _ in range(steps):
-            incoming = complete_contributions(nodes, sum_contributions(fanout, state, ["visits"]), ["visits"])
-            state = incoming.withColumn("visits", visits)
+            sums = sum_contributions(fanout, state.where("visits > negligible"), ["visits"])
+            state = complete_contributions(nodes, sums, ["visits"]).withColumn("visits", visits)
         return state
 
-    nodes = in_session(graph.session, graph.nodes.drop("page"))
+    nodes = in_session(graph.session, graph.nodes.drop("page")).withColumn("negligible", F.lit(0.0))
     periods = [checkpoint(walk(nodes, nodes.withColumn("visits", F.lit(1.0)), PERIOD - 1, 1 + followed))]
     nodes, largest_share = periods[0].withColumnRenamed("visits", "first"), 1.0
-    while largest_share > tolerance / (1 + tolerance):
-        period = walk(nodes, periods[-1], PERIOD, followed)
+    nodes = nodes.withColumn("negligible", F.lit(neglected_share * error / PERIOD))
+    while largest_share > (1 - neglected_share) * error:
+        # Halved in every period, what a page withholds stays within its allowance however many there are.
+        period = walk(nodes.withColumn("negligible", F.col("negligible") / 2), periods[-1], PERIOD, followed)
         period, measured = checkpoint_measuring(period, share=F.max(F.col("visits") / F.col("first")))
         periods.append(period.drop("first"))
-        largest_share = measured["share"] or 0.0
+        nodes, largest_share = period.drop("visits"), measured["share"] or 0.0
 
     visits = reduce(DataFrame.unionByName, periods).groupBy("id").agg(F.sum("visits").alias("visits"))
     visits, measured = checkpoint_measuring(visits, total=F.sum("visits"))
@@ -66,36 +72,14 @@ def converged_pagerank(graph: IndexedGraph, tolerance: float = 0.001, damping: f
 
 
 def estimate_top_pages(graph: IndexedGraph, count: int, tolerance: float = 0.1, damping: float = DAMPING) -> DataFrame:
-    """`(page, position, estimate)` of the most visited pages, iterating only until these have settled.
+    """`(page, position, estimate)` of the most visited pages, each provably within the relative `tolerance`.
 
-    In all, changes shrink at least by the damping per iteration. Taking each page's own change to do the same
-    tells how far its rank may still go. The iterations end once that is within the relative `tolerance` for every
-    listed page, and can lift no other page above the last one by more than two such errors. Rings and chains
-    further down settle last, but do not hold the list up. Unlike that of `converged_pagerank`, this is no proof.
+    Visits are only ever undercounted, and by at most the factor 1 + `tolerance`. So a page is listed if its true
+    rank exceeds that of the true last place by this factor, and is not if it falls short of it by as much.
     """
-    if not (tolerance > 0 and 0 <= damping < 1):
-        raise ValueError("convergence needs a positive tolerance and a damping below 1")
-    rank, leeway = F.col("rank"), F.abs(F.col("rank") - F.col("before")) * damping / (1 - damping)
-    before = start = uniform_ranking(graph, [Surfer(damping=damping)])
-    for iteration, ranking in enumerate(power_iterations(graph, start, sys.maxsize), start=1):
-        if iteration >= PERIOD:
-            moves = ranking.ranks.join(before.ranks.select("id", rank.alias("before")).hint("shuffle_hash"), "id")
-            contenders = moves.select("id", rank, (rank + leeway).alias("ceiling")).orderBy(F.desc("ceiling"))
-            if _is_settled(near_top := contenders.take(2 * count + 1), count, tolerance):
-                break
-        before = ranking
-    estimates = {row.id: row.rank for row in near_top}
-    by_id = F.map_from_arrays(F.lit(np.array(list(estimates), np.int64)), F.lit(np.array(list(estimates.values()))))
-    named = graph.nodes.select("page", F.try_element_at(by_id, "id").alias("estimate")).dropna()
-    return top_rows(named, best_first("estimate"), count).select("page", "position", "estimate")
-
-
-def _is_settled(contenders: list[Row], count: int, tolerance: float) -> bool:
-    """`contenders` are the pages with the highest `ceiling`, so no other can rise above the last of them."""
-    by_rank = sorted(contenders, key=lambda page: -page.rank)
-    listed, others = by_rank[:count], by_rank[count:]
-    are_close = all(page.ceiling <= (1 + tolerance) * page.rank for page in listed)
-    return are_close and all((1 - tolerance) * page.ceiling <= (1 + tolerance) * listed[-1].rank for page in others)
+    ranks = converged_pagerank(graph, tolerance, damping, NEGLECTED_SHARE)
+    best = top_rows(ranks.select("page", F.col("rank").alias("estimate")), best_first("estimate"), count)
+    return best.select("page", "position", "estimate")
 
 
 def warm_pagerank(graph: IndexedGraph, listing: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

@@ -47,7 +47,7 @@ def pagerank_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_pages_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 100 most visited pages, iterating only until their own ranks have settled to within 10%."""
+    """The 100 most visited pages, iterating only until every estimate is proven to lie within 10%."""
     return rank_variants.estimate_top_pages(crawled_graph(spark, sf_dir), power.TOP_COUNT)
 
 

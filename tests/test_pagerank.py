@@ -1,5 +1,5 @@
-import random
 import re
+from itertools import pairwise
 
 import pytest
 from pytest import approx
@@ -128,19 +128,24 @@ def test_large_graphs_get_the_configured_partitions(spark):
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in sessions] == ["2", "2000", "5000"]
 
 
-def test_a_slow_ring_far_down_does_not_hold_up_the_approximate_top_list(frame, monkeypatch):
-    pick = random.Random(0)
-    links = [(f"p{page}", f"p{int(pick.paretovariate(0.6)) % 500}") for page in range(500) for _ in range(8)]
-    links += [(f"ring{step}", f"ring{(step + 1) % 7}") for step in range(7)] + [("gate", "ring0")]
-    crawl, graph = plain_links.Graph(links), index_graph(frame("page_links", links))
-    rankings, iterate = [], rank_variants.power_iterations
-
-    def noting_rankings(*arguments):
-        for ranking in iterate(*arguments):
-            rankings.append(ranking)
-            yield ranking
-
-    monkeypatch.setattr(rank_variants, "power_iterations", noting_rankings)
-    found = {page: estimate for page, _, estimate in rows_of(rank_variants.estimate_top_pages(graph, count=3))}
-    true = plain_links.top(plain_links.pagerank(crawl.nodes, crawl.links, iterations=200), count=3)
-    assert found == approx({page: rank for _, page, rank in true}, rel=0.1) and len(rankings) < 10
+@pytest.mark.parametrize("chain", [8, 25])
+def test_the_approximate_top_list_waits_for_what_is_still_on_its_way_along_chains(frame, chain):
+    """Hubs that chains feed stand still for many iterations, while a closed ring soaks up their rank."""
+    links = [(f"ring{page}", f"ring{(page + 1) % 2_500}") for page in range(2_500)]
+    for hub in range(25):
+        links += [(f"hub{hub}", f"ring{100 * hub + page}") for page in range(100)]
+        for feeder in range(8 + hub):
+            links += pairwise([*(f"{hub}-{feeder}-{step}" for step in range(chain)), f"hub{hub}"])
+    true = plain_links.pagerank([], links, iterations=200)
+    top = rank_variants.estimate_top_pages(index_graph(frame("page_links", links)), count=10)
+    found, last = {page: estimate for page, _, estimate in rows_of(top)}, sorted(true.values())[-10]
+    assert len(found) == 10 and found == approx({page: true[page] for page in found}, rel=0.1)
+    assert {page for page in true if true[page] > 1.1 * last} <= found.keys()
+    assert all(true[page] >= last / 1.1 for page in found)
+
+
+def test_many_visits_that_are_each_negligible_stay_within_the_tolerance(frame):
+    links = [link for fan in range(300) for link in pairwise([*(f"{fan}-{step}" for step in range(30)), "sink"])]
+    links += [(src, "drain") for src, _ in links[::5]]
+    ranks = rank_variants.converged_pagerank(index_graph(frame("page_links", links)), 0.1, neglected_share=0.9)
+    assert ranks_of(ranks) == approx(plain_links.pagerank([], links, iterations=200), rel=0.1)
