@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from linkvox.box import FULL_BOX, QUARTER_TURNS, Box
 from linkvox.functions.voxels import LEGACY_LABELS, STANDARD_LABELS
 from linkvox.operators.links.pagerank import DAMPING, ITERATIONS, TOP_COUNT
-from linkvox.plans import ranking, scans, training
+from linkvox.operators.links.search import find_pages
+from linkvox.plans import ranking, scans, search_index, training
 from linkvox.plans.page_store import PageStore
 from linkvox.plans.resumable_ranking import run_ranking
 from linkvox.plans.training_store import TrainingStore
@@ -51,6 +52,17 @@ def build_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     ranking.build_graph(spark, args.input, args.output)
 
 
+def build_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the search index of a folder of bz2 page dumps."""
+    search_index.build_index(read_page_dump(spark, args.input), args.output)
+
+
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the best-ranked pages that have all the given words, from the output of build-index."""
+    hits = find_pages(search_index.read_index(spark, args.input), " ".join(args.words), args.top)
+    write_table(hits, f"{args.output}/hits")
+
+
 def rank_links(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the rank of every page of a Parquet table of links (src, dst)."""
     links = spark.read.parquet(args.input)
@@ -142,15 +154,17 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
-    dump, links, adjacency, top = map(command, (rank_dump, rank_links, rank_adjacency, publish_top))
+    dump, links, adjacency, top, find = map(command, (rank_dump, rank_links, rank_adjacency, publish_top, search))
     for sub in (dump, links, adjacency):
         sub.add_argument("--iterations", type=int, default=None if sub is dump else ITERATIONS)
         sub.add_argument("--damping", type=float, default=DAMPING, help="probability of following a link")
-    for sub in (dump, top):
+    for sub in (dump, top, find):
         sub.add_argument("--top", type=int, default=TOP_COUNT, help="pages to list")
     dump.add_argument("--legacy", action="store_true", help="nine iterations, surviving loops and parallel links")
     links.add_argument("--resume-in", metavar="FOLDER", help="save every iteration here and continue from the last")
+    find.add_argument("--words", required=True, nargs="+", metavar="WORD")
     command(build_graph)
+    command(build_index)
     command(merge_edits).add_argument("--dump", metavar="FOLDER", help="page dump to load first, for a new store")
 
     command(validate_stacks).add_argument("--manifest", required=True, help="Parquet table of file_name, nx, ny, nz")

@@ -1,9 +1,10 @@
-"""Anchors of well-formed pages.
+"""Anchors and text of well-formed pages.
 
 This needs an XML parser: a pattern cannot follow nesting, and Spark's `xpath` fails the whole job on
 one malformed row.
 """
 
+from collections.abc import Callable
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 CONTENT_ID = "bodyContent"
 
 
-def _hrefs_in_container(document: str, container_id: str) -> list[str] | None:
+def _hrefs_in_container(document: str, container_id: str, text: list[str] | None = None) -> list[str] | None:
     hrefs = []
     inside = [False]
 
@@ -26,6 +27,8 @@ def _hrefs_in_container(document: str, container_id: str) -> list[str] | None:
     parser = expat.ParserCreate("utf-8")
     parser.StartElementHandler = enter
     parser.EndElementHandler = lambda name: inside.pop()
+    if text is not None:
+        _gather_text(parser, inside, text)
     try:
         parser.Parse(document, True)
     except expat.ExpatError:
@@ -33,6 +36,23 @@ def _hrefs_in_container(document: str, container_id: str) -> list[str] | None:
     return hrefs
 
 
+def _gather_text(parser: "expat.XMLParserType", inside: list[bool], text: list[str]) -> None:
+    """Make `parser` also add to `text` what it reads while `inside` ends with True, and a space for any markup."""
+
+    def spaced(handler: Callable = lambda *_: None) -> Callable:
+        def handle(*arguments) -> None:
+            text.append(" ")
+            handler(*arguments)
+
+        return handle
+
+    parser.CharacterDataHandler = lambda data: text.append(data if inside[-1] else "")
+    parser.StartElementHandler = spaced(parser.StartElementHandler)
+    parser.EndElementHandler = spaced(parser.EndElementHandler)
+    parser.StartCdataSectionHandler, parser.EndCdataSectionHandler = spaced(lambda: inside.append(False)), inside.pop
+    parser.CommentHandler = parser.ProcessingInstructionHandler = spaced()
+
+
 def content_hrefs(xml: Column, container_id: str = CONTENT_ID) -> Column:
     """The href of each anchor inside the content div, in document order; null for malformed XML.
 
@@ -47,3 +67,21 @@ def content_hrefs(xml: Column, container_id: str = CONTENT_ID) -> Column:
 
     # Without this mark the optimizer would copy the call into filters and parse every page twice.
     return parse_anchors.asNondeterministic()(xml)
+
+
+def content_hrefs_and_text(xml: Column, container_id: str = CONTENT_ID) -> Column:
+    """The `hrefs` of `content_hrefs` and the `text` inside the content div, from a single parse.
+
+    Tags, comments, processing instructions and whole CDATA sections each leave a space in the text.
+    """
+    wanted = container_id.lower()
+
+    @F.arrow_udf("struct<hrefs array<string>, text string>")
+    def parse_content(documents: pa.Array) -> pa.Array:
+        found = []
+        for document in documents.to_pylist():
+            hrefs = _hrefs_in_container(document or "", wanted, pieces := [])
+            found.append((hrefs, "".join(pieces)))
+        return pa.array(found, pa.struct({"hrefs": pa.list_(pa.string()), "text": pa.string()}))
+
+    return parse_content.asNondeterministic()(xml)

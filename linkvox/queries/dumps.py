@@ -9,6 +9,7 @@ from linkvox.operators.links.pages import content_anchors, dead_ends, site_links
 from linkvox.operators.links.updates import apply_edits, changed_links, winning_edits
 from linkvox.plans.page_store import PageStore
 from linkvox.plans.ranking import LEGACY_RULES, audit_dump, build_graph, dump_link_list, rank_dump, rank_dump_lines
+from linkvox.plans.search_index import build_index
 from linkvox.queries.inputs import deliveries, dump_folder, dump_lines
 from linkvox.sources.tables import read_table
 from linkvox.storage.workspace import checkpoint, work_folder
@@ -29,6 +30,11 @@ def build_link_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_graph(spark, dump_folder(spark, sf_dir), work_folder(spark, "link-graph"))
 
 
+def build_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stored index that lists, for each word of the dump's articles, the pages that have it, best-ranked first."""
+    return build_index(dump_lines(spark, sf_dir), work_folder(spark, "search-index"))
+
+
 def dump_line_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each dump line enters the graph, or why not. Rejected lines go to a quarantine table."""
     return audit_dump(dump_lines(spark, sf_dir), work_folder(spark, "audit")).drop("dump_file")

@@ -37,6 +37,15 @@ def build_link_graph(tables: Tables):
     return [(page, sorted(targets), len(targets)) for page, targets in pages.items()]
 
 
+def build_search_index(tables: Tables):
+    ranks, postings = _ranks(tables.dump_pages), defaultdict(dict)
+    for (_, page, status, _), (*_, line) in zip(tables.dump, tables.rows("FROM dump_lines")):
+        for word in plain_links.content_words(line) if status == "accepted" else []:
+            postings[word][page] = ranks[page]
+    for word, pages in postings.items():
+        yield from ((word, page, position, rank) for position, page, rank in plain_links.top(pages, len(pages)))
+
+
 def dump_line_audit(tables: Tables):
     for line_id, page, status, hrefs in tables.dump:
         counts = (None, None) if hrefs is None else (len(hrefs), len(plain_links.outlinks(page, hrefs)))
@@ -80,6 +89,10 @@ def rerank_after_updates(tables: Tables):
     return [(page, old.get(page), new.get(page)) for page in old | new]
 
 
+def link_cores(tables: Tables):
+    return tables.crawl.cores()
+
+
 def link_islands(tables: Tables):
     return tables.crawl.islands()
 

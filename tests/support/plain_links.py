@@ -1,5 +1,6 @@
 """Link analysis on one machine, in the most direct way."""
 
+import heapq
 import re
 from collections import Counter, defaultdict
 from urllib.parse import unquote_plus
@@ -7,6 +8,7 @@ from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
 import numpy as np
+import regex
 
 
 def parse_line(line: str | None) -> tuple[str | None, str, list[str] | None]:
@@ -27,6 +29,20 @@ def parse_line(line: str | None) -> tuple[str | None, str, list[str] | None]:
     return page, "accepted", [anchor.getAttribute("href") for anchor in anchors]
 
 
+def content_words(line: str) -> set[str]:
+    """The words inside the content containers of an accepted dump line."""
+
+    def texts(node, is_inside: bool):
+        if node.nodeType == node.TEXT_NODE and is_inside:
+            yield re.sub("&#?[0-9A-Za-z]+;", " ", node.data)
+        elif node.nodeType == node.ELEMENT_NODE:
+            is_inside |= node.tagName.lower() == "div" and node.getAttribute("id").lower() == "bodycontent"
+            yield from (text for child in node.childNodes for text in texts(child, is_inside))
+
+    root = expatbuilder.parseString(line.split(":", 1)[1].replace("&", "&amp;"), namespaces=False).documentElement
+    return {word.lower() for text in texts(root, False) for word in regex.findall(r"[\p{L}\p{M}\p{Nd}]+", text)}
+
+
 def decode(href: str) -> str:
     return href if re.search("%(?![0-9a-fA-F]{2})", href) else unquote_plus(href)
 
@@ -99,6 +115,20 @@ class Graph:
         ends = Counter(community[end] for link in self.links for end in link)
         return inside - sum((count / (2 * len(self.links))) ** 2 for count in ends.values())
 
+    def cores(self) -> list[tuple]:
+        """Remove the page with the fewest neighbours, again and again."""
+        neighbours = {page: self.targets[page] | self.sources[page] for page in self.nodes}
+        left = {page: len(others) for page, others in neighbours.items()}
+        queue, rows, core = sorted((count, page) for page, count in left.items()), [], 0
+        while queue:
+            count, page = heapq.heappop(queue)
+            if left.pop(page, None) is not None:
+                rows.append((page, len(neighbours[page]), core := max(core, count)))
+                for other in (other for other in neighbours[page] if other in left):
+                    left[other] -= 1
+                    heapq.heappush(queue, (left[other], other))
+        return rows
+
     def related(self, count: int = 5) -> list[tuple]:
         rows = []
         for page in self.nodes:

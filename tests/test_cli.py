@@ -109,3 +109,9 @@ def test_stacks_become_sorted_text_in_four_turns(scans, tmp_path):
 def test_a_query_is_written_under_its_name(spark, data_dir, tmp_path):
     run("query", data_dir / "sf0.001", tmp_path, "--name", "graph_summary")
     assert spark.read.parquet(f"{tmp_path}/graph_summary").first()["nodes"] > 0
+
+
+def test_an_index_is_built_and_searched(spark, dump, tmp_path):
+    run("build-index", dump, tmp_path / "wiki")
+    run("search", tmp_path / "wiki", tmp_path / "found", "--words", "T", "--top", 1)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/found/hits"), [(1, "B", plain_links.pagerank([], LINKS)["B"])])
