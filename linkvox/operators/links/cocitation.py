@@ -2,9 +2,15 @@
 
 A source with n links supports n²/2 pairs of pages, so long lists would cost more than all the rest. Only
 short lists have their pairs formed and counted. A page instead carries its *profile*, the long lists that
-name it, and what two pages share among those lists is the intersection of their profiles. Partners that
-share long lists alone are found by tasks that compare blocks of profiles and give out just the best few.
-The exception is a *popular* page, whose profile would be too long: it is paired up in long lists too.
+name it, and what two pages share among those lists is the intersection of their profiles. The exception is a
+*popular* page, whose profile would be too long: it is paired up in long lists too.
+
+Partners that share long lists alone meet in the shortest of them, where tasks compare blocks of pages and give
+out just the best few. Two things keep a very long list from needing all pairs of its blocks:
+
+- Only the *tail* of a profile matters there, that is the lists which are at least as long. The longer a list is,
+  the fewer tails its pages can have, and a few *delegates* stand for all pages with the same one.
+- Each page first gets a *bar* from its cheap partners, and looks only into blocks that could beat it.
 """
 
 import numpy as np
@@ -14,16 +20,17 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
 from linkvox.operators.links.indexed_graph import IndexedGraph
-from linkvox.operators.ordering import top_rows
+from linkvox.operators.ordering import top_rows, with_position
 from linkvox.operators.skew import lookup
 from linkvox.session import task_count
-from linkvox.storage.workspace import store
+from linkvox.storage.workspace import store, store_measuring
 
 MIN_SHARED = 2
 SHORT_LIST_LINKS = 32
 PROFILE_LISTS = 128
 BLOCK_MEMBERS = 512
-LISTS_AT_ONCE = 4096
+BLOCK_DELEGATES = 2048
+LISTS_AT_ONCE = 2048
 
 
 def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
@@ -36,12 +43,20 @@ def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
     pairs = formed_pairs(entries, profiles).groupBy("low", "high")
     counted = pairs.agg((F.sum("weight") + F.max("in_profiles")).alias("shared")).where(F.col("shared") >= MIN_SHARED)
     partners = counted.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("id", "partner"), "shared")
-    partners = partners.union(_through_long_lists(graph, profiles, count))
-    # A partner found both ways has its full count from the first way, and a lower one from the second.
-    partners = partners.groupBy("id", "partner").agg(F.max("shared").alias("shared"))
-    names = graph.nodes.select(F.col("id").alias("partner"), F.col("page").alias("related"))
-    named = lookup(partners, names, "partner", skewed_like=graph.links.select(F.col("dst").alias("partner")))
-    best = top_rows(named, best_first("shared", "related"), count, within=["id"])
+
+    tails = _tails(graph, profiles)
+    delegates = top_rows(tails, [F.desc("page")], count + 1, within=["kind"])
+    delegates, measured = store_measuring(delegates, longest=F.max(F.col("tail")[0]["size"]))
+    if (measured["longest"] or 0) > BLOCK_DELEGATES:
+        blocks = delegates.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_DELEGATES).alias("blocks"))
+        delegates = lookup(delegates, blocks, "list")
+    else:
+        delegates = delegates.withColumn("blocks", F.lit(1))
+    best = _best_of(graph, partners.union(_partners_in(_own_meetings(delegates), tails, count)), count)
+    if not (crowded := delegates.where("blocks > 1")).isEmpty():
+        best = store(best)
+        further = _partners_in(_promising_meetings(crowded, _bars(tails, best, count)), tails, count)
+        best = _best_of(graph, best.select(partners.columns).union(further), count)
     return graph.nodes.join(best, "id").select("page", "position", "related", "shared")
 
 
@@ -85,51 +100,89 @@ def formed_pairs(entries: DataFrame, profiles: DataFrame) -> DataFrame:
     return pairs.select(*ends, "weight", in_profiles.otherwise(0).alias("in_profiles"))
 
 
-def _through_long_lists(graph: IndexedGraph, profiles: DataFrame, count: int) -> DataFrame:
-    """`(id, partner, shared)` for each page's best partners by their profiles alone.
+def _best_of(graph: IndexedGraph, partners: DataFrame, count: int) -> DataFrame:
+    """The best of `partners(id, partner, shared)`. Of several counts for one partner, the highest is the full one."""
+    partners = partners.groupBy("id", "partner").agg(F.max("shared").alias("shared"))
+    names = graph.nodes.select(F.col("id").alias("partner"), F.col("page").alias("related"))
+    named = lookup(partners, names, "partner", skewed_like=graph.links.select(F.col("dst").alias("partner")))
+    return top_rows(named, best_first("shared", "related"), count, within=["id"])
 
-    Pages with equal profiles have the same such partners, so a few of each `kind` stand for all. The best
-    `count` + 1 suffice, one of them perhaps the page itself: any other partner is beaten `count` times,
-    unless it also shares a short list, and then it is found the other way.
+
+def _tails(graph: IndexedGraph, profiles: DataFrame) -> DataFrame:
+    """`(id, page, list, tail, kind, reach)` for each page and long list. Equal tails are of one `kind`.
+
+    The `reach` of a tail is the most that it can share with another.
     """
-    pages = profiles.where(_weight_of(F.col("profile")) >= MIN_SHARED)
-    pages = pages.withColumn("kind", F.unhex(F.md5(F.col("profile.list").cast("string"))))
-    delegates = top_rows(graph.nodes.select("id", "page").join(pages, "id"), [F.desc("page")], count + 1, ["kind"])
-
-    # Two profiles meet in their shortest common list, so a profile's longest is needed only if it suffices alone.
-    is_needless = (F.element_at("profile", -1)["weight"] < MIN_SHARED).cast("int")
-    lists = F.slice("profile.list", 1, F.size("profile") - is_needless)
-    members = store(delegates.withColumn("list", F.explode(lists)))
-    members = lookup(members, members.groupBy("list").agg(_blocks_for(F.count("*")).alias("blocks")), "list")
-    meeting = F.array_sort(F.array(_own_block(), "met"))
-    meetings = members.withColumn("met", _every_block()).withColumn("meeting", meeting)
-    meetings = meetings.repartition(task_count(profiles.sparkSession), "list", "meeting").groupBy("list", "meeting")
-    schema = "kind binary, partner long, page string, shared long"
-    found = meetings.applyInArrow(lambda met: _best_within(met, count + 1), schema)
+    places = graph.nodes.join(profiles, "id").select("*", F.posexplode("profile.list").alias("place", "list"))
+    tails = places.select("id", "page", "list", F.slice("profile", F.col("place") + 1, F.size("profile")).alias("tail"))
+    facts = {"kind": F.unhex(F.md5(F.col("tail.list").cast("string"))), "reach": _weight_of(F.col("tail"))}
+    return tails.withColumns(facts).where(F.col("reach") >= MIN_SHARED)
 
-    best = top_rows(found.distinct(), best_first("shared"), count + 1, ["kind"])
-    partners = lookup(pages.select("id", "kind"), best.select("kind", "partner", "shared"), "kind")
+
+def _own_meetings(delegates: DataFrame) -> DataFrame:
+    """A meeting for each block of a list. All its delegates are on offer, and the first of each kind seeks."""
+    roles = {"meeting": F.array("list", _own_block()), "seeks": F.col("position") == 1, "offers": F.lit(True)}
+    return delegates.withColumns(roles)
+
+
+def _bars(tails: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """`(kind, bar)`: the count and name that a partner must beat to be among the `best` of any page of the kind."""
+    last_places = best.where(F.col("position") == count).select("id", "shared", "related")
+    bar = F.struct(F.coalesce("shared", F.lit(0)).alias("shared"), F.coalesce("related", F.lit("")).alias("page"))
+    return tails.select("id", "kind").join(last_places, "id", "left").groupBy("kind").agg(F.min(bar).alias("bar"))
+
+
+def _promising_meetings(delegates: DataFrame, bars: DataFrame) -> DataFrame:
+    """Meetings of each block of a list, now in the order of names, with the kinds whose bar it could beat."""
+    ordered = with_position(delegates.drop("blocks"), [F.desc("page")], within=["list"], name="place")
+    offers = store(ordered.withColumn("block", F.floor((F.col("place") - 1) / BLOCK_DELEGATES)))
+    blocks = offers.groupBy("list", "block").agg(F.max("reach").alias("top_reach"), F.max("page").alias("top_page"))
+    at_best = F.struct(F.least("reach", "top_reach").alias("shared"), F.col("top_page").alias("page"))
+    seekers = store(offers.where("position = 1").drop("block").join(bars, "kind").where("reach >= bar.shared"))
+    visits = lookup(seekers, blocks, "list").where(at_best > F.col("bar"))
+
+    parties = store(visits.groupBy("list", "block").agg(F.ceil(F.count("*") / BLOCK_DELEGATES).alias("blocks")))
+    guests = lookup(visits, parties, ["list", "block"]).withColumns({"party": _own_block(), "seeks": F.lit(True)})
+    hosts = lookup(offers, parties, ["list", "block"]).withColumns({"party": _every_block(), "seeks": F.lit(False)})
+    roles = {"meeting": F.array("list", "block", "party"), "offers": ~F.col("seeks")}
+    return hosts.union(guests.select(hosts.columns)).withColumns(roles)
+
+
+def _partners_in(meetings: DataFrame, tails: DataFrame, count: int) -> DataFrame:
+    """`(id, partner, shared)` for each page's best partners by their tails, as far as they come to the `meetings`.
+
+    The best `count` + 1 of a kind suffice, one of them perhaps the page itself. Any other partner is beaten
+    `count` times, unless it also shares a shorter list, and then it is found there.
+    """
+    members = meetings.select("meeting", "seeks", "offers", "kind", "id", "page", "tail.list", "tail.weight")
+    met = members.repartition(task_count(tails.sparkSession), "meeting").groupBy("meeting")
+    schema = "kind binary, partner long, page string, shared long"
+    found = met.applyInArrow(lambda meeting: _best_within(meeting, count + 1), schema)
+    best = top_rows(found, best_first("shared"), count + 1, within=["kind"])
+    partners = lookup(tails.select("id", "kind"), best.select("kind", "partner", "shared"), "kind")
     return partners.where(F.col("id") != F.col("partner")).select("id", "partner", "shared")
 
 
 def _best_within(members: pa.Table, count: int) -> pa.Table:
-    """For the first delegate of each kind, the `count` members that share the most with it."""
+    """For each member that seeks, the `count` on offer that share the most with it."""
     members = members.sort_by([("page", "descending")]).combine_chunks()
-    profiles, firsts = members["profile"].chunk(0), np.flatnonzero(members["position"].to_numpy() == 1)
-    member, weight = profiles.value_parent_indices().to_numpy(), profiles.flatten().field("weight").to_numpy()
-    lists, column = np.unique(profiles.flatten().field("list").to_numpy(), return_inverse=True)
-    shared = np.zeros((len(firsts), members.num_rows))
+    seekers, offers = (np.flatnonzero(members[role].to_numpy()) for role in ("seeks", "offers"))
+    tails, weight = members["list"].chunk(0), members["weight"].chunk(0).flatten().to_numpy()
+    member = tails.value_parent_indices().to_numpy()
+    lists, column = np.unique(tails.flatten().to_numpy(), return_inverse=True)
+    shared = np.zeros((len(seekers), len(offers)))
     for start in range(0, len(lists), LISTS_AT_ONCE):
         weights = np.zeros((members.num_rows, min(LISTS_AT_ONCE, len(lists) - start)))
         some = (column >= start) & (column < start + LISTS_AT_ONCE)
         weights[member[some], column[some] - start] = weight[some]
-        shared += np.sign(weights[firsts]) @ weights.T
+        shared += np.sign(weights[seekers]) @ weights[offers].T
 
-    best = np.argsort(-shared, axis=1, kind="stable")[:, :count]
+    demerit = np.arange(len(offers)) - shared * len(offers)
+    best = np.argpartition(demerit, min(count, len(offers)) - 1, axis=1)[:, :count]
     row, place = np.nonzero(np.take_along_axis(shared, best, axis=1) >= MIN_SHARED)
-    partners, counts = members.take(best[row, place]), shared[row, best[row, place]].astype(np.int64)
-    kinds = members["kind"].take(firsts[row])
-    return pa.table({"kind": kinds, "partner": partners["id"], "page": partners["page"], "shared": counts})
+    partners, counts = members.select(["id", "page"]).take(offers[best[row, place]]), shared[row, best[row, place]]
+    kinds = members["kind"].take(seekers[row])
+    return pa.table([kinds, *partners.columns, counts.astype(np.int64)], ["kind", "partner", "page", "shared"])
 
 
 def _weight_of(profile: Column) -> Column:

@@ -1,7 +1,8 @@
 """The paths that only large graphs take, forced on small ones."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkvox.operators.components import component_roots, connected_components
-from linkvox.operators.links import cocitation, propagation
+from linkvox.operators.links import cocitation, cores, propagation
 from linkvox.operators.links.communities import community_levels, find_communities
 from linkvox.operators.links.connectivity import strongly_connected
 from linkvox.operators.links.depths import click_paths
@@ -89,6 +90,7 @@ def test_related_pages_are_exact_with_hundreds_of_long_lists(frame, as_if_huge,
     monkeypatch.setattr(cocitation, "SHORT_LIST_LINKS", 4)
     monkeypatch.setattr(cocitation, "PROFILE_LISTS", 16)
     monkeypatch.setattr(cocitation, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(cocitation, "BLOCK_DELEGATES", 16)
     monkeypatch.setattr(cocitation, "LISTS_AT_ONCE", 50)
     pick = random.Random(2)
     lists = [[0, *pick.sample(range(900), pick.randint(10, 40))] for _ in range(300)]
@@ -102,6 +104,43 @@ def test_related_pages_are_exact_with_hundreds_of_long_lists(frame, as_if_huge,
     assert formed < 0.15 * sum(len(pages) * (len(pages) - 1) // 2 for pages in lists)
 
 
+def rows_sent_to_meetings(frame, lists: list) -> int:
+    """How many delegates are shuffled for comparison while the related pages of `lists` are found, rightly."""
+    links = [(f"list{number}", f"p{page}") for number, pages in enumerate(lists) for page in pages]
+    with patch.object(cocitation, "_partners_in", wraps=cocitation._partners_in) as compare:
+        assert_same_rows(cocitation.cocited_pages(index_graph(frame("page_links", links))), Graph(links).related())
+    return sum(call.args[0].count() for call in compare.call_args_list)
+
+
+def test_the_pages_of_huge_lists_need_few_delegates_however_their_profiles_differ(frame, monkeypatch):
+    monkeypatch.setattr(cocitation, "BLOCK_DELEGATES", 64)
+    grid = np.arange(35 * 35).reshape(35, 35)
+    assert rows_sent_to_meetings(frame, [grid.ravel(), grid.ravel()[1:], *grid, *grid.T]) <= 2 * grid.size + 6
+
+
+def test_blocks_that_cannot_beat_the_cheap_partners_are_skipped(frame, monkeypatch):
+    monkeypatch.setattr(cocitation, "BLOCK_DELEGATES", 16)
+    pick = random.Random(6)
+    halves = [pick.sample(range(600), 300) for _ in range(10)]
+    neighbourhoods = [range(start, start + 6) for start in range(0, 600, 6)] * 10
+    assert rows_sent_to_meetings(frame, halves + neighbourhoods) < rows_sent_to_meetings(frame, halves) / 10
+
+
+def test_core_numbers_with_bands_split_into_many_blocks(frame, as_if_huge, monkeypatch):
+    monkeypatch.setattr(cores, "BLOCK_WEIGHT", 150)
+    links = tangled_links(chain=16) + list(combinations([f"k{page}" for page in range(12)], 2)) + [("k0", "hub")]
+    assert_same_rows(cores.core_numbers(index_graph(frame("page_links", links))), Graph(links).cores())
+
+
+def test_long_cascades_of_falling_cores_take_few_passes(frame):
+    links = [(f"chain{step}", f"chain{step + 1}") for step in range(3_000)]
+    links += [(f"strip{step}", f"strip{step + ahead}") for step in range(3_000) for ahead in (1, 2, 3)]
+    links += [(f"{x},{y}", f"{x + dx},{y + 1 - dx}") for x in range(50) for y in range(50) for dx in (0, 1)]
+    with patch.object(cores, "_lowered", wraps=cores._lowered) as lower:
+        assert_same_rows(cores.core_numbers(index_graph(frame("page_links", links))), Graph(links).cores())
+    assert lower.call_count <= 4
+
+
 def test_communities_take_as_many_levels_as_raise_modularity(frame):
     """Triangles in a ring, which are best joined in stretches of about seven."""
     links = [(f"{group}-{one}", f"{group}-{(one + 1) % 3}") for group in range(200) for one in range(3)]
