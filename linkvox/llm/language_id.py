@@ -1,108 +1,72 @@
-"""Language identification by words, backing off to ever shorter character n-grams (Jauhiainen et al., 2016)."""
+"""Language identification by words, backing off to ever shorter character n-grams (Jauhiainen et al., 2016).
+
+The model keeps every word and n-gram that it has seen, so it grows with the corpus. Only its *head*, a bounded
+number of the most frequent entries, is broadcast. The *tail* stays a table, from which each batch of texts
+fetches what its rare words need.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkvox.llm.arrays import bounds_of, flat_bytes, mix, owners, ranges, run_starts, window_hashes
+from linkvox.functions.names import unused_name
+from linkvox.llm.arrays import list_array, mix, owners, run_starts
 from linkvox.llm.batches import broadcast, map_slices, with_computed
+from linkvox.llm.documents import DOCUMENT, UNDETERMINED, keyed_texts, row_key
+from linkvox.llm.language_scores import GAIN_SCALE, Evidence, Scorer, distinct, grams, has_letters
 from linkvox.llm.words import letter_words
 from linkvox.operators.skew import lookup
-from linkvox.storage.workspace import store
+from linkvox.storage.workspace import store, store_tidily
 
-UNDETERMINED = "und"
-# A language that lacks a word or n-gram is scored as if it had this relative frequency.
+# A language that lacks a word or n-gram is scored as if it had this relative frequency, or if that is lower, as if
+# it had occurred UNSEEN_COUNT times in the largest language. So whatever was seen counts for more.
 UNSEEN_FREQUENCY = 1e-7
+UNSEEN_COUNT = 0.1
 WHOLE_WORD = 0
 WORD_BYTES = 4 << 20
 
+_VERDICTS = "lang_pred string, score double"
+_BEGUN = f"{DOCUMENT}, batch long, gains array<long>, known long, words long, has_letter boolean, text string"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Feature `i`, a hashed word or n-gram, has the entries `bounds[i]` to `bounds[i + 1]`.
+    """The `head`, and the stored `tail(feature, lang, gain)` of all other features; None if there are none."""
 
-    An entry is the number of a language, and the `gain`: the log of how much more frequent than an unseen
-    one the feature is there.
-    """
+    head: Scorer
+    tail: DataFrame | None
 
-    languages: list[str]
-    longest_gram: int
-    features: pd.Index
-    bounds: np.ndarray
-    language: np.ndarray
-    gain: np.ndarray
-
-    def predict(self, texts: pa.Array) -> dict:
-        """`lang_pred` and `score` of each text."""
-        words = letter_words(texts)
-        kinds, examples, hashes = _distinct(words.hashes())
-        kind, feature, weight = self._evidence(hashes, words.spelled(examples))
-        sizes = self.bounds[feature + 1] - self.bounds[feature]
-        entries = ranges(self.bounds[feature], sizes)
-        kind, language = np.repeat(kind, sizes), self.language[entries]
-        gain = np.repeat(weight, sizes) * self.gain[entries]
-
-        text = owners(words.counts)
-        totals = np.zeros((max(len(self.languages), 1), len(texts)))
-        for number in range(len(self.languages)):
-            own = language == number
-            totals[number] = np.bincount(text, np.bincount(kind[own], gain[own], len(hashes))[kinds], len(texts))
-
-        # Words are far from independent, so their evidence is taken to grow with the root of their number.
-        counts = np.maximum(words.counts, 1)
-        certainty = 1 / np.exp((totals - totals.max(axis=0)) / np.sqrt(counts)).sum(axis=0)
-        known = np.bincount(text, (np.bincount(kind, minlength=len(hashes)) > 0)[kinds], len(texts)) / counts
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, totals.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return {"lang_pred": names.take(best), "score": certainty * known * has_letter}
-
-    def _evidence(self, hashes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, ...]:
-        """`(word, feature, weight)`: the word itself if it is known, or else its longest known n-grams."""
-        feature = self.features.get_indexer(hashes)
-        known, unseen = np.flatnonzero(feature >= 0), np.flatnonzero(feature < 0)
-        found = [(known, feature[known], np.ones(len(known)))]
-        for length in range(self.longest_gram, 0, -1):
-            word, grams = _grams(words.take(unseen), length)
-            feature = self.features.get_indexer(grams)
-            word, feature = word[feature >= 0], feature[feature >= 0]
-            hits = np.bincount(word, minlength=len(unseen))
-            found.append((unseen[word], feature, 1 / hits[word]))
-            unseen = unseen[hits == 0]
-        return tuple(map(np.concatenate, zip(*found)))
-
-
-def train_language_model(
-    docs: DataFrame, longest_gram: int = 5, min_frequency: float = 1e-6, max_entries: int = 2_000_000
-) -> LanguageModel:
+    @property
+    def languages(self) -> list[str]:
+        return self.head.languages
+
+
+def train_language_model(docs: DataFrame, longest_gram: int = 5, head_entries: int = 500_000) -> LanguageModel:
     """Count the words, and the n-grams within words, of all `docs` that have a `text` and a `lang`.
 
-    Words are runs of letters in lower case. The model keeps what has at least `min_frequency` among the
-    words, or the n-grams of one length, of a language. If that is more than `max_entries`, of about 20 bytes
-    each, the rarest go. Repeated rows count again, and the label `und` counts as none.
+    Words are runs of letters in lower case, and texts of any length count whole. Nothing is pruned: `head_entries`,
+    of about 24 bytes each, bounds what is broadcast and affects no result. Repeated rows count again, the label
+    `und` counts as none, an empty table gives a model without languages, and other columns are ignored.
     """
     labelled = docs.select("text", "lang").where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
     words = map_slices(labelled, _count_words, "lang string, text string, count long", WORD_BYTES)
     words = words.groupBy("lang", "text").agg(F.sum("count").alias("count"))
     schema = "lang string, length int, feature long, count long"
     counts = map_slices(words, lambda part: _count_features(part, longest_gram), schema)
-    counts = store(counts.groupBy("lang", "length", "feature").agg(F.sum("count").alias("count")))
-
-    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
-    frequency = F.col("count") / F.col("total")
-    entries = lookup(counts, totals, ["lang", "length"]).where(frequency >= max(min_frequency, UNSEEN_FREQUENCY))
-    entries = entries.select("feature", "lang", F.log(frequency / UNSEEN_FREQUENCY).cast("float").alias("gain"))
-    table = _most_frequent(entries, max_entries).toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
+    counts = store_tidily(counts.groupBy("lang", "length", "feature").agg(F.sum("count").alias("count")))
 
-    languages, features = sorted(table["lang"].unique().to_pylist()), table["feature"].to_numpy().view(np.uint64)
-    starts, numbers = run_starts(features), pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    bounds = np.append(starts, len(features))
-    return LanguageModel(languages, longest_gram, pd.Index(features[starts]), bounds, numbers, table["gain"].to_numpy())
+    totals = store(counts.groupBy("lang", "length").agg(F.sum("count").alias("total"), F.count("*").alias("entries")))
+    sizes = dict(totals.groupBy("lang").agg(F.sum("entries")).collect())
+    unseen = F.least(F.lit(UNSEEN_FREQUENCY), UNSEEN_COUNT / F.max("total").over(Window.partitionBy("length")))
+    gain = F.round(GAIN_SCALE * F.log(F.col("count") / F.col("total") / F.col("unseen"))).cast("int")
+    entries = lookup(counts, totals.withColumn("unseen", unseen), ["lang", "length"])
+    entries = entries.select("feature", "lang", gain.alias("gain"))
+    head, tail = _divided(entries, head_entries) if sum(sizes.values()) > head_entries else (entries, None)
+    return LanguageModel(Scorer(sorted(sizes), longest_gram).including(head.toArrow()), tail)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,48 +75,88 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A known word gives each language its log frequency there. An unseen word gives the mean over its longest
     known n-grams. The score is the winner's probability times the share of words of which anything is known,
     so a text in an unknown script has 0. Ties go to the first language in alphabetical order. A null text, one
-    without a letter, and any text if the model has learnt nothing, is `und` with 0. Rows are treated one by
-    one, without a shuffle, so repeated rows repeat and an empty table stays empty; columns of the two names
-    are replaced.
+    without a letter, and any text if the model has learnt nothing, is `und` with 0. A very long text is judged
+    by all its words, like any other. Repeated rows repeat, an empty table stays empty, and columns of the two
+    names are replaced. Nothing is shuffled unless the model has a tail.
     """
-    shared = broadcast(docs.sparkSession, model)
+    head = broadcast(docs.sparkSession, model.head)
 
-    def predict(part: pa.RecordBatch) -> dict:
-        return shared.value.predict(part["text"])
+    def judge(part: pa.RecordBatch) -> dict:
+        return head.value.verdicts(head.value.evidence(part["text"]), has_letters(part["text"]))
 
-    return with_computed(docs, lambda: predict, "lang_pred string, score double")
+    if model.tail is None:
+        return with_computed(docs, lambda: judge, _VERDICTS)
+    key, found = unused_name(docs, "document"), unused_name(docs, "found")
+    verdicts = _verdicts(docs, head, model.tail).select("document", F.struct("lang_pred", "score")).toDF(key, found)
+    judged = lookup(docs.withColumn(key, row_key()), verdicts.distinct(), key, skewed_like=verdicts)
+    judged = judged.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")})
+    return judged.drop(key, found)
 
 
-def _most_frequent(entries: DataFrame, limit: int) -> DataFrame:
-    """The entries in as many of the highest frequency bands as together have at most `limit`."""
-    band = F.floor(16 * F.col("gain"))
-    sizes = sorted(entries.groupBy(band).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), limit, "right")
-    return entries if fitting == len(sizes) else entries.where(band > sizes[fitting][0])
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows, with their own columns, to which `identify_languages` gives at least `min_score`.
 
+    Only the keys of the rejected rows are joined back, so the texts stay where they are as long as those are few.
+    """
+    if model.tail is None:
+        scored = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+        return scored.where(F.col("score") >= min_score).select("row.*")
+    key, head = unused_name(docs, "document"), broadcast(docs.sparkSession, model.head)
+    verdicts = _verdicts(docs, head, model.tail).withColumnRenamed("document", key)
+    rejected = verdicts.where(F.col("score") < min_score).select(key).distinct()
+    return lookup(docs.withColumn(key, row_key()), rejected, key, "left_anti", skewed_like=verdicts).drop(key)
+
+
+def _divided(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The features in as many of the highest frequency bands as have at most `limit` entries, and all others."""
+    band = F.floor(16 / GAIN_SCALE * F.max("gain").over(Window.partitionBy("feature")))
+    banded = store_tidily(entries.withColumn("band", band))
+    sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    in_head = F.col("band") > sizes[np.searchsorted(np.cumsum([size for _, size in sizes]), limit, "right")].band
+    return banded.where(in_head).drop("band"), banded.where(~in_head).drop("band")
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each value's number among the distinct ones, one place for each of those, and the distinct values."""
-    kinds, distinct = pd.factorize(values)
-    examples = np.empty(len(distinct), np.int64)
-    examples[kinds] = np.arange(len(values))
-    return kinds, examples, distinct
 
+def _verdicts(docs: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """`(document, lang_pred, score)` for each row, by the head and then, for the words that it lacks, by the tail.
+
+    Only those words leave the task that read the text. They travel in batches of bounded size, and a batch asks
+    for a feature once, so no feature is hot in the join.
+    """
 
-def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the hash of each n-gram. Those longer than one include a space on either side of the word."""
-    edge, nothing = (pa.scalar(text, words.type) for text in (" " * (length > 1), ""))
-    padded = pc.binary_join_element_wise(edge, words, edge, nothing)
-    points = np.frombuffer(flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    sizes = pc.utf8_length(padded).to_numpy()
-    counts = np.maximum(sizes - length + 1, 0)
-    return owners(counts), window_hashes(points.astype(np.uint64), length)[ranges(bounds_of(sizes)[:-1], counts)]
+    def begin(part: pa.RecordBatch) -> dict:
+        (gains, known, words), rests = head.value.first_evidence(part["text"])
+        return {
+            "document": part["document"],
+            "batch": pa.repeat(part["row"][0], part.num_rows),
+            "gains": list_array(gains.ravel(), gains.shape[1] * np.arange(part.num_rows + 1)),
+            "known": known,
+            "words": words,
+            "has_letter": has_letters(part["text"]),
+            "text": rests,
+        }
+
+    def ask(part: pa.RecordBatch) -> dict:
+        bounds = np.append(run_starts(batch := part["batch"].to_numpy()), part.num_rows)
+        wanted = [head.value.missing_features(part["text"][start:stop]) for start, stop in zip(bounds, bounds[1:])]
+        return {"batch": np.repeat(batch[bounds[:-1]], list(map(len, wanted))), "feature": np.concatenate(wanted)}
+
+    def finish(begun: pa.Table, fetched: pa.Table) -> pa.Table:
+        rest = head.value.including(fetched).evidence(begun["text"].combine_chunks())
+        gains = begun["gains"].combine_chunks().flatten().to_numpy().reshape(rest.gains.shape)
+        whole = Evidence(gains + rest.gains, begun["known"].to_numpy() + rest.known, begun["words"].to_numpy())
+        return pa.table({"document": begun["document"], **head.value.verdicts(whole, begun["has_letter"].to_numpy())})
+
+    texts = keyed_texts(docs).withColumn("row", F.monotonically_increasing_id())
+    begun = store(map_slices(texts, begin, _BEGUN, WORD_BYTES))
+    wanted = map_slices(begun.select("batch", "text"), ask, "batch long, feature long")
+    batches = begun.groupBy("batch").cogroup(wanted.join(tail.hint("merge"), "feature").groupBy("batch"))
+    return store_tidily(batches.applyInArrow(finish, f"{DOCUMENT}, {_VERDICTS}"))
 
 
 def _count_words(part: pa.RecordBatch) -> dict:
     words, labels = letter_words(part["text"]), part["lang"].dictionary_encode()
     label = np.repeat(labels.indices.to_numpy(), words.counts)
-    kinds, examples, _ = _distinct(words.hashes() + label.astype(np.uint64))
+    kinds, examples, _ = distinct(words.hashes() + label.astype(np.uint64))
     languages = labels.dictionary.take(label[examples])
     return {"lang": languages, "text": words.spelled(examples), "count": np.bincount(kinds)}
 
@@ -160,11 +164,11 @@ def _count_words(part: pa.RecordBatch) -> dict:
 def _count_features(part: pa.RecordBatch, longest_gram: int) -> dict:
     """The words of `part(lang, text, count)` and their n-grams, each with the sum of its words' counts."""
     found = [(np.arange(part.num_rows), letter_words(part["text"]).hashes())]
-    found += [_grams(part["text"], length) for length in range(1, longest_gram + 1)]
+    found += [grams(part["text"], length) for length in range(1, longest_gram + 1)]
     word, feature = map(np.concatenate, zip(*found))
     length = WHOLE_WORD + owners([len(hashes) for _, hashes in found])
     label = mix(part["lang"].dictionary_encode().indices.to_numpy().astype(np.uint64))
-    kinds, examples, _ = _distinct(feature + label[word])
+    kinds, examples, _ = distinct(feature + label[word])
     return {
         "lang": part["lang"].take(word[examples]),
         "length": length[examples],

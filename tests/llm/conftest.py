@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCS
 
 # The names of results and helper columns of the operators.
-CLASHING = """answer computed count digest document dropped expected_grade file found lang_pred leaks n_lines n_tokens
-    row samples score searched seed selected set_id spans stays _salt""".split()
+CLASHING = """answer bid computed count digest document dropped expected_grade file found grade kept lang_pred leaks
+    n_lines n_tokens n_words phrase position rank row samples score searched seed selected set_id spans stays weight
+    _salt _slice""".split()
 
 
 @pytest.fixture

@@ -1,11 +1,16 @@
 """Slow and obvious versions of the operators."""
 
+import hashlib
+import math
 import re
 import string
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import regex
+
 SPACES = " \t\n\x0b\x0c\r"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -71,3 +76,110 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def language_judge(examples):
+    """A function from a text to its language and score, by dictionaries of all that `(text, lang)` hold."""
+
+    def words(text: str | None) -> list[str]:
+        return regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())
+
+    def features(word: str, length: int) -> list[str]:
+        padded = f" {word} " if length > 1 else word
+        return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+
+    lengths, counts = [0, 5, 4, 3, 2, 1], defaultdict(Counter)
+    labelled = [(word, lang) for text, lang in examples if lang not in (None, "und") for word in words(text)]
+    for word, lang in labelled:
+        for length in lengths:
+            counts[lang, length].update(features(word, length))
+    languages, totals = sorted({lang for _, lang in labelled}), {key: found.total() for key, found in counts.items()}
+
+    def gain(lang: str, length: int, feature: str) -> float:
+        unseen = min(1e-7, 0.1 / max(totals[other, length] for other in languages))
+        return math.log(seen / totals[lang, length] / unseen) if (seen := counts[lang, length][feature]) else 0.0
+
+    def judge(text: str | None) -> tuple[str, float]:
+        if not languages or not regex.search(r"\p{L}", text or ""):
+            return "und", 0.0
+        sums, known = dict.fromkeys(languages, 0.0), 0
+        for word in words(text):
+            for length in lengths:
+                if seen := [one for one in features(word, length) if any(counts[lang, length][one] for lang in sums)]:
+                    known += 1
+                    for lang in languages:
+                        sums[lang] += sum(gain(lang, length, one) for one in seen) / len(seen)
+                    break
+        best, count = max(sums, key=sums.get), len(words(text))
+        return best, known / count / sum(math.exp((total - sums[best]) / count**0.5) for total in sums.values())
+
+    return judge
+
+
+def line_block_text(page: str, window: int, surge_chars: int) -> str:
+    """The main text of a page of nothing but `div`, `p` and lists of links, by sums over windows of lines."""
+    lines = re.findall(r"</?div[^>]*>|<li>|<p>([^<]*)", page)
+    sums = [sum(map(len, lines[at : at + window])) for at in range(len(lines) + 1)]
+    stretches, start = [], 0
+    for at, total in enumerate(sums):
+        if total == 0:
+            if max(sums[start : at + 1]) >= min(surge_chars, max(sums)):
+                stretches.append(lines[start:at])
+            start = at + 1
+    sizes = [max(map(len, "".join(line or "\n" for line in stretch).split("\n"))) for stretch in stretches]
+    return "\n".join(line for one, size in zip(stretches, sizes) if size >= 0.3 * max(sizes) for line in one if line)
+
+
+def phrase_counts(rows, longest: int) -> Counter:
+    """How often each `(lang, phrase)` occurs in `(text, lang)`, where the empty phrase counts all words."""
+    counts = Counter()
+    for text, lang in rows:
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").translate(_LOWER)):
+            words = re.findall("[^ \t]+", piece)
+            spans = ((at, size) for at in range(len(words)) for size in range(min(longest, len(words) - at) + 1))
+            counts.update(("und" if lang is None else lang, " ".join(words[at : at + size])) for at, size in spans)
+    return counts
+
+
+def collocations(rows, min_count: int, longest: int, per_language: int, absorbing_percent: int) -> list[tuple]:
+    """`(lang, rank, phrase, count, left_count, right_count, n_words, score)`."""
+    counts, found = phrase_counts(rows, longest), defaultdict(list)
+    candidates = {key: count for key, count in counts.items() if " " in key[1] and count >= min_count}
+    for (lang, phrase), count in candidates.items():
+        around = [own for key, own in candidates.items() if key[0] == lang and f" {phrase} " in f" {key[1]} "]
+        around.remove(count)
+        if all(100 * own < absorbing_percent * count for own in around):
+            words, total = phrase.split(" "), counts[lang, ""]
+            parts = [[" ".join(words[:cut]), " ".join(words[cut:])] for cut in range(1, len(words))]
+            sides = [(counts[lang, left], counts[lang, right]) for left, right in parts]
+            cuts = [(left, right, total, 1000 * count * total // (left * right)) for left, right in sides]
+            found[lang].append((phrase, count, *min(cuts, key=lambda cut: cut[-1])))
+    for some in found.values():
+        some.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+    return [(lang, rank, *row) for lang in found for rank, row in enumerate(found[lang][:per_language], start=1)]
+
+
+def feature_buckets(text: str | None, longest: int, buckets: int) -> list[int]:
+    words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(_LOWER))
+    runs = (words[at : at + size] for size in range(1, longest + 1) for at in range(len(words) - size + 1))
+    return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def resampled(rows, target, longest: int, buckets: int, percent: int, min_words: int, seed: int) -> list[tuple]:
+    """`(doc_id, n_features, weight, score, rank)`."""
+    features = [feature_buckets(text, longest, buckets) for _, text in rows]
+    ours = Counter(bucket for some in features for bucket in some)
+    theirs = Counter(bucket for text in target for bucket in feature_buckets(text, longest, buckets))
+    our_total, their_total = ours.total() + buckets, theirs.total() + buckets
+    ratios = {bucket: (theirs[bucket] + 1) * our_total / ((ours[bucket] + 1) * their_total) for bucket in ours}
+    scored = []
+    for (doc_id, _), some in zip(rows, features):
+        weight = sum(math.floor(1000 * math.log(ratios[bucket])) for bucket in some) // max(len(some), 1)
+        lot = int(hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((lot + 0.5) / 2**32)))
+        scored.append([doc_id, len(some), weight, weight + noise, None])
+    eligible = [one for one, (_, text) in zip(scored, rows) if len(feature_buckets(text, 1, 1)) >= min_words]
+    eligible.sort(key=lambda one: (-one[3], one[0] is None, one[0] or 0, one[1]))
+    for rank, one in enumerate(eligible[: percent * len(eligible) // 100], start=1):
+        one[-1] = rank
+    return list(map(tuple, scored))

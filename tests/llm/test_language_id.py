@@ -1,18 +1,25 @@
 import pyarrow as pa
 import pytest
+from pytest import approx
 
-from linkvox.llm.language_id import identify_languages, train_language_model
-from tests.llm.corpus import SYLLABLES, odd_rows, prose
-from tests.support.compare import plan_of, rows_of
+from linkvox.llm import language_id
+from linkvox.llm.language_id import identify_languages, keep_identified, train_language_model
+from linkvox.llm.language_scores import has_letters
+from tests.llm.corpus import DOCS, SYLLABLES, odd_rows, prose
+from tests.llm.plain import language_judge
+from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.failures import lose_first_attempts
 
 LABELLED = "text string, lang string"
+EXAMPLES = [(prose(seed, 50, language), language) for seed in range(20) for language in SYLLABLES]
+EXAMPLES += [("skvorthaing", "south"), (None, "west"), ("zzz", None), ("zzz", "und"), ("", "north")]
+# A word seen once, words whose longest known n-gram has five letters down to one, and a word with none.
+RARE_WORDS = ["skvorthaing", "zvorthz", "zvortz", "zvorz", "zvoz", "zvz", "zzz"]
 
 
 @pytest.fixture(scope="module")
 def examples(frame):
-    rows = [(prose(seed, 50, language), language) for seed in range(20) for language in SYLLABLES]
-    rows += [("skvorthaing", "south"), (None, "west"), ("zzz", None), ("zzz", "und"), ("", "north")]
-    return frame(LABELLED, rows)
+    return frame(LABELLED, EXAMPLES)
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +28,7 @@ def model(examples):
 
 
 def predictions(model, *texts: str) -> list[tuple[str, float]]:
-    predicted = model.predict(pa.array(texts))
+    predicted = model.head.verdicts(model.head.evidence(pa.array(texts)), has_letters(pa.array(texts)))
     return list(zip(predicted["lang_pred"].to_pylist(), predicted["score"].round(2).tolist()))
 
 
@@ -46,10 +53,37 @@ def test_a_tie_goes_to_the_first_language(frame):
     assert predictions(model, "same") == [("a", 0.5)]
 
 
-def test_a_limit_on_the_model_drops_the_rarest_entries(examples, model):
-    small = train_language_model(examples, max_entries=500)
-    assert 300 < len(small.gain) <= 500 and (model.gain >= small.gain.min()).sum() == len(small.gain)
-    assert [row[0] for row in predictions(small, *(prose(99, 20, one) for one in SYLLABLES))] == list(SYLLABLES)
+@pytest.mark.parametrize("head_entries", [0, 40, 1_500, 10**6])
+def test_every_entry_counts_as_in_plain_dictionaries_however_few_are_broadcast(
+    examples, cluttered, model, monkeypatch, head_entries
+):
+    monkeypatch.setattr(language_id, "WORD_BYTES", 500)
+    mixed = [f"{prose(seed, 2, 'north')} {prose(seed, 2, 'south')}" for seed in range(100, 160)]
+    docs = cluttered([*enumerate(RARE_WORDS + mixed), *odd_rows()])
+    divided, judge = train_language_model(examples, head_entries=head_entries), language_judge(EXAMPLES)
+    assert len(divided.head.tables[0].gain) <= head_entries and (divided.tail is None) == (head_entries == 10**6)
+
+    identified, columns = identify_languages(docs, divided), ["doc_id", "text", "lang_pred", "score", "document"]
+    rows = sorted(rows_of(identified.select(columns)), key=repr)
+    assert rows == sorted(rows_of(identify_languages(docs, model).select(columns)), key=repr)
+    assert identified.columns == docs.columns
+    for _, text, language, score, _ in rows:
+        assert (language, score) == approx(judge(text), abs=1e-5)
+
+
+def test_a_word_seen_once_counts_however_large_the_corpus(frame, monkeypatch):
+    monkeypatch.setattr(language_id, "UNSEEN_FREQUENCY", 0.5)
+    model = train_language_model(frame(LABELLED, [("aba bab " * 500, "a"), ("cd " * 1_000 + "abab", "b")]))
+    assert predictions(model, "abab") == [("b", 0.91)]
+
+
+@pytest.mark.parametrize("head_entries", [100, 10**6])
+def test_unclear_rows_go_also_if_a_task_is_lost(examples, frame, model, as_if_huge, head_entries):
+    docs = frame(DOCS, [*odd_rows(), (11, "ελληνικά vorund")]).selectExpr("*", "'mine' AS score")
+    expected = [row for row in rows_of(docs) if predictions(model, row[1] or "")[0][1] >= 0.65]
+    divided = train_language_model(examples, head_entries=head_entries)
+    assert_same_rows(keep_identified(lose_first_attempts(docs.repartition(2)), divided, 0.65), expected)
+    assert keep_identified(docs.limit(0), divided, 0.65).isEmpty()
 
 
 def test_odd_rows_are_judged_without_a_shuffle(cluttered, model):
