@@ -1,20 +1,18 @@
 """Exact deduplication as a stateful stream, built from Spark's own functions alone."""
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.llm.documents import text_or_empty
+from linkvox.llm.locators import LOCATOR, fetch_texts, locator
 from linkvox.operators.ordering import latest_per_key
 from linkvox.operators.skew import lookup
 from linkvox.storage.commits import CommitLog
-from linkvox.storage.files import literal_path
-from linkvox.storage.workspace import store, write_table
+from linkvox.storage.workspace import write_table
 from linkvox.streaming.jobs import StreamJob
 
-LOCATOR = ["file", "row"]
 _COLLISIONS = "digest string, file string, row long, variant string"
 # The runs of ASCII white space other than a single space.
 _IRREGULAR_SPACE = r"[\t-\r ](?:[\t-\r ]++|(?<! ))"
@@ -36,15 +34,15 @@ def deduplicate_stream(docs: DataFrame, folder: str, digest: Callable[[Column],
     Texts are equal if they are identical once `normalised`; null counts as empty. For each digest, Spark's
     state on disk keeps for ever the smallest `doc_id`, the number of rows, and the file and row of the first
     text, but no text. Whenever a digest is hit again, both texts are read back by these locators and
-    compared in full, so the files must stay in place. A text that differs is set apart, which makes the
-    groups exact for any `digest`.
+    compared in full, so the files must stay in place. No other text is ever shuffled. A text that differs
+    is set apart, which makes the groups exact for any `digest`.
 
     The result has a row for each row so far: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, and the
     `file` and `row` of its text. Exactly one row of a group is kept: that with the smallest id, of repeated
     rows the first by file and row, and one with a null id only if all have. A smaller id that arrives later
     takes over. Texts of any length count whole, an empty stream gives no rows, and further columns are ignored.
     """
-    arrivals = docs.select("doc_id", digest(normalised(text_or_empty())).alias("digest"), *_locator(docs))
+    arrivals = docs.select("doc_id", digest(normalised(text_or_empty())).alias("digest"), *locator(docs))
     # In a stream, the current time is that of the batch, and stays the same if the batch is replayed.
     timed = arrivals.withColumn("at", F.current_timestamp())
     first_seen = F.min(F.struct("at", *LOCATOR)).dropFields("at")
@@ -55,7 +53,7 @@ def deduplicate_stream(docs: DataFrame, folder: str, digest: Callable[[Column],
     def commit(batch: DataFrame, number: int) -> None:
         with log.attempt(number, replayable=True) as name:
             stored = write_table(batch, log.path(name, "changes"))
-            _collisions(_arrivals(stored), _groups(stored)).write.parquet(log.path(name, "collisions"))
+            _collisions(_arrivals(stored), _groups(stored), digest).write.parquet(log.path(name, "collisions"))
 
     def result() -> DataFrame:
         numbers = list(log.commits())
@@ -65,11 +63,6 @@ def deduplicate_stream(docs: DataFrame, folder: str, digest: Callable[[Column],
     return StreamJob(changes, folder, commit, result)
 
 
-def _locator(scan: DataFrame) -> list[Column]:
-    source = scan.metadataColumn("_metadata")
-    return [source["file_path"].alias("file"), source["row_index"].alias("row")]
-
-
 def _group_facts() -> list[Column]:
     keeper = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *LOCATOR))
     return [keeper.alias("keeper"), F.count("*").alias("group_size")]
@@ -84,19 +77,13 @@ def _groups(changes: DataFrame) -> DataFrame:
     return changes.where("group_size > 1").select("digest", "keeper", "group_size", "witness")
 
 
-def _collisions(arrivals: DataFrame, groups: DataFrame) -> DataFrame:
+def _collisions(arrivals: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """The arrivals whose text is not that of their digest's witness, with that text as their `variant`."""
-    witnesses = groups.select("digest", "witness.*")
-    hits = lookup(arrivals, witnesses.toDF("digest", "first_file", "first_row"), "digest")
-    hits = store(hits.where("file != first_file or row != first_row").select("digest", *LOCATOR))
-    files = [literal_path(unquote(file)) for (file,) in hits.union(witnesses).select("file").distinct().collect()]
-    if not files:
-        return hits.withColumn("variant", F.lit(""))
-
-    scan = arrivals.sparkSession.read.schema("text string").option("recursiveFileLookup", True).parquet(*files)
-    texts = scan.select(text_or_empty().alias("text"), *_locator(scan))
-    firsts = lookup(texts, witnesses, LOCATOR, skewed_like=witnesses).select("digest", F.col("text").alias("first"))
-    pairs = lookup(lookup(texts, hits, LOCATOR, skewed_like=hits), firsts, "digest", skewed_like=hits)
+    hits = lookup(arrivals, groups.select("digest"), "digest").select(*LOCATOR, F.lit(False).alias("is_marked"))
+    texts = fetch_texts(hits.union(groups.select("witness.*", F.lit(True))))
+    texts = texts.withColumn("digest", digest(normalised(F.col("text"))))
+    firsts = texts.where("is_marked").select("digest", F.col("text").alias("first"))
+    pairs = lookup(texts.where("not is_marked"), firsts, "digest", skewed_like=arrivals)
     text, first = F.col("text"), F.col("first")
     different = pairs.where((text != first) & (normalised(text) != normalised(first)))
     return different.select("digest", *LOCATOR, F.concat(F.lit("="), normalised(text)).alias("variant"))

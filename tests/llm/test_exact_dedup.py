@@ -1,9 +1,13 @@
+from unittest.mock import patch
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from linkvox.llm import locators
 from linkvox.llm.exact_dedup import deduplicate_stream
 from linkvox.llm.queries_sql import EXACT_DEDUP
 from linkvox.streaming.feeds import read_feed
@@ -45,8 +49,29 @@ def test_copies_are_found_across_stops_and_a_smaller_id_takes_over(spark, inbox,
     assert len(state) == sum(kept for *_, kept in expected) and "copy" not in str(state)
 
 
-def test_full_texts_decide_when_digests_collide(inbox, tmp_path):
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_full_texts_decide_when_digests_collide(inbox, tmp_path, request, monkeypatch, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr(locators, "STRETCHES_PER_GROUP", 1)
     inbox([(5, "ab"), (6, "cd"), (7, "cd"), (8, "a  b"), (9, "")])
     stream, expected = inbox([(1, "cd"), (2, "ef"), (10, "ab"), (11, "a\nb"), (12, None)])
     job = deduplicate_stream(stream, f"{tmp_path}/job", digest=lambda text: (F.length(text) % 2).cast("string"))
     assert_same_rows(job.catch_up().select(DECISION), expected)
+
+
+def test_texts_are_read_back_without_a_shuffle_and_each_file_once(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr(locators, "STRETCHES_PER_GROUP", 3)
+    for name, rows in {"a": 10, "b": 70_000, "c": 40_000, "d": 5, "huge": 140_000}.items():
+        pq.write_table(arrow_table(DOCS, [(row, f"{name}{row}") for row in range(rows)]), tmp_path / f"{name}.parquet")
+    scan = spark.read.parquet(str(tmp_path))
+    rows = scan.select(*locators.locator(scan), (F.col("doc_id") % 2 == 0).alias("is_marked"), "text")
+    wanted = rows.where("row % 1001 = 7 or row % 32768 = 32767")
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        fetched = locators.fetch_texts(wanted.union(wanted.withColumn("is_marked", F.lit(False))).drop("text"))
+    assert_same_rows(fetched, wanted)
+
+    reads = [call.args[0]._df for call in write.call_args_list if "text" in call.args[0]._df.columns]
+    names = [file.rpartition("/")[2] for read in reads for file in read.inputFiles() if str(tmp_path) in file]
+    assert names == [f"{name}.parquet" for name in ("a", "b", "c", "huge", "huge")]
+    assert not any("hashpartitioning" in plan_of(read) for read in reads)
