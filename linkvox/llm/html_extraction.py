@@ -1,7 +1,9 @@
 """The main text of web pages, found by the distribution of text over their lines."""
 
+import math
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
@@ -9,19 +11,23 @@ from pyspark.sql import DataFrame
 
 from linkvox.llm.batches import with_computed
 from linkvox.llm.documents import text_or_empty
-from linkvox.llm.html_lines import Line, Setting, page_lines
+from linkvox.llm.html_lines import DOUBTED, Line, Setting, page_lines
 
 # A line with more than this share of link text is navigation, and adds nothing to a window.
 LINK_SHARE = 0.7
 # Stretches, and declared articles, with less than this share of the largest one's text are asides.
 MINOR_SHARE = 0.3
-# Seeming furniture around the title is the page itself if at most this share of its text lies outside it, and
+# Seeming furniture around a title is the page itself if at most this share of its text lies outside it, and
 # if it holds a declared article or this many characters.
 WRAPPED_SHARE = 0.1
 WRAPPED_CHARS = 200
 # So many like containers, each opened by a line that is short enough for a name or date, are a thread of posts.
 THREAD_POSTS = 3
 NAME_CHARS = 40
+# So many links in a row, with no word between them, are a menu.
+MENU_LINKS = 2
+
+_SENTENCE_END = re.compile(r"""[.!?。！？]["'”’»)]?\Z""")
 
 Profile = list[Line | None]
 Span = tuple[int, int]
@@ -30,15 +36,16 @@ Span = tuple[int, int]
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
     """Add `text`: the article in `html`, one block per line, with references decoded and white space collapsed.
 
-    Markup is stripped, which leaves lines of text, and empty lines where containers and furniture (menus,
-    adverts, forms, comments and the like) stood. Text lengths are summed over each `window` lines. A stretch
-    begins where that sum surges to `surge_chars`, or to the page's peak if that is lower, and ends where
-    it dives to nothing. Stretches that are small beside the one with the title, or beside the largest, are asides.
-    One after the title must outweigh the titled one, unless only furniture parts it from the article.
+    Markup is stripped, which leaves lines of text, and empty lines where containers, menus and declared furniture
+    stood. A class or id such as `sidebar` only lowers the weight of an element's text; it is blanked if too little
+    remains for a surge. Weighted lengths are summed over each `window` lines. A stretch begins where that sum
+    surges to `surge_chars`, or to the page's peak if that is lower, and ends where it dives to nothing. Stretches
+    that are small beside the one with the title, or beside the largest, are asides. One after the title must
+    outweigh the titled one, unless only furniture parts it from the article.
 
-    What a page declares is a hint: a dive lies at its edges, and a stretch outside must far outweigh those within.
-    The text of an `article` element holds together and is a surge by itself, so none of it is lost. Within a mere
-    `main` element stretches surge and dive as anywhere, and small ones and threads around the article go.
+    An `article` or `main` element is a hint: a dive lies at its edges, and a stretch outside must far outweigh those
+    within. Within it, stretches surge and dive as anywhere, and small ones and threads of posts around the text go.
+    But no stretch of an `article` is too small if it has a full sentence.
 
     Null, empty and textless pages give the empty text; broken markup is read as far as it goes, and pages
     of any length whole. Stretches of equal size all stay. Rows are treated one by one, without a shuffle,
@@ -55,12 +62,14 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
 
 def main_text(page: str, window: int, surge_chars: int) -> str:
     """The main text of one page."""
-    profile, articles = _profile(page_lines(page), window)
+    content = _content(_unwrapped(page_lines(page)), surge_chars)
+    articles, names = _declared_articles(content), _post_names(content)
+    profile = _profile(content, articles, names, window)
     lengths = [_length(line) + surge_chars * _is_surge(line, articles) if line else 0 for line in profile]
     declared = [bool(line) and line.setting.article in articles for line in profile]
     inside = list(stretches([length * is_inside for length, is_inside in zip(lengths, declared)], window, surge_chars))
-    outside = [span for span in stretches(lengths, window, surge_chars) if not declared[span[0]]]
-    threads = _threads(profile, inside + outside)
+    outside = [span for span in stretches(lengths, window, surge_chars) if not any(declared[slice(*span)])]
+    threads = {span for span in inside + outside if _opening(_lines(profile, span)) in names}
     kept = list(_declared_stretches(profile, inside, threads))
     least = sum(_length(line) for span in kept for line in _lines(profile, span)) / MINOR_SHARE
     kept += [span for span in _main_stretches(profile, outside, threads) if _size(_lines(profile, span)) >= least]
@@ -81,52 +90,90 @@ def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[Spa
             foot, has_surged = line + window, False
 
 
-def _profile(lines: list[Line], window: int) -> tuple[Profile, set[int]]:
-    """The page line by line, with None for an empty one, and the articles that it declares.
+def _unwrapped(lines: list[Line]) -> list[Line]:
+    """Give full weight to seeming furniture that is the page itself, such as a form around it or a menu left open."""
+    sizes = _lengths_by(lines, "furniture", _plain_length)
+    for own in (line.setting for line in lines if _is_title(line) or line.setting.heading and line.setting.weight):
+        size = sizes[own.furniture]
+        if sizes[0] <= WRAPPED_SHARE * size and (size >= WRAPPED_CHARS or own.article > own.furniture):
+            return [_at_full_weight(line) if line.setting.furniture == own.furniture else line for line in lines]
+    return lines
+
+
+def _at_full_weight(line: Line) -> Line:
+    return line._replace(setting=line.setting._replace(weight=1.0, furniture=0))
+
+
+def _content(lines: list[Line], surge_chars: int) -> list[Line]:
+    """The lines outside menus, and outside furniture and bylines too light for a surge. Those become gaps."""
+    furniture = _lengths_by([line for line in lines if line.setting.furniture], "furniture", _length)
+    bylines = _lengths_by([line for line in lines if line.setting.is_byline], "container", _length)
 
-    Nothing lies between two lines of the same `article` element, or of containers of the same pattern.
-    In a main region, the same holds for containers of one shape that each just wrap a line.
+    def is_light(own: Setting) -> bool:
+        is_byline = own.is_byline and not own.heading and DOUBTED * bylines[own.container] < surge_chars
+        return is_byline or own.furniture > 0 and furniture[own.furniture] < max(surge_chars, 1)
+
+    content, gap = [], 0
+    for are_links, group in groupby(lines, _has_only_links):
+        run = list(group)
+        is_menu = are_links and sum(line.links for line in run) >= MENU_LINKS
+        for line in run:
+            if is_menu or is_light(line.setting):
+                gap += line.gap + 1
+            else:
+                content.append(line._replace(gap=gap + line.gap) if gap else line)
+                gap = 0
+    return content
+
+
+def _profile(content: list[Line], articles: set[int], names: set[Line], window: int) -> Profile:
+    """The page line by line, with None for an empty one.
+
+    Nothing lies between the lines of containers of the same pattern. In a declared element, the same holds for
+    containers of one shape that each just wrap a line, and a post stands one line further off. So does doubted
+    text anywhere, unless it is shaped like its declared neighbour.
     """
-    wrapper = _wrapper(lines)
-    content = [line for line in lines if _is_content(line, wrapper)]
-    articles, held = _declared_articles(content), Counter(line.setting.container for line in content)
-
-    def empty_lines(above: Setting, below: Setting, gap: int) -> int:
-        if above.article in articles or below.article in articles:
-            if above.article != below.article:
-                return window
-            are_wrapped = above.shape == below.shape and held[above.container] == held[below.container] == 1
-            if are_wrapped or not below.is_region:
-                return 0
-        return 0 if above.pattern == below.pattern else min(gap, window)
-
-    profile, gap = [], 0
-    for line in lines:
-        gap += line.gap
-        if not _is_content(line, wrapper):
-            gap += 1
-            continue
-        profile += [None] * (empty_lines(profile[-1].setting, line.setting, gap) if profile else min(gap, window))
-        profile.append(line)
-        gap = 0
-    return profile, articles
+    held = Counter(line.setting.container for line in content)
+
+    def empty_lines(before: Line, line: Line) -> int:
+        above, below = before.setting, line.setting
+        is_declared = above.article in articles or below.article in articles
+        if is_declared and above.article != below.article:
+            return window
+        are_alike = is_declared and above.shape == below.shape
+        if above.pattern == below.pattern or are_alike and held[above.container] == held[below.container] == 1:
+            return 0
+        stands_off = is_declared and line in names or above.furniture != below.furniture and not are_alike
+        return min(line.gap + stands_off, window)
+
+    profile = content[:1]
+    for before, line in pairwise(content):
+        profile += [*[None] * empty_lines(before, line), line]
+    return profile
 
 
 def _declared_stretches(profile: Profile, spans: list[Span], threads: set[Span]) -> Iterator[Span]:
-    """For each declared element its text; of a main region, only from the first to the last stretch of weight."""
+    """For each declared element its text from the first to the last stretch of weight."""
     found = {span: _lines(profile, span) for span in spans}
     for _, group in groupby(spans, lambda span: found[span][0].setting.article):
         within = list(group)
-        if not found[within[0]][0].setting.is_region:
-            yield from within
-            continue
         lengths = {span: sum(map(_length, found[span])) for span in within if span not in threads}
         least = MINOR_SHARE * max(lengths.values(), default=0)
-        weighty = [*_main_stretches(profile, within, threads), *(span for span in lengths if lengths[span] >= least)]
-        kept = within[within.index(min(weighty)) : within.index(max(weighty)) + 1]
-        yield from kept
-        for before, after in pairwise(kept):
-            yield from _text_between(profile, before, after)
+        weighty = [span for span in lengths if lengths[span] >= least or any(map(_is_article_sentence, found[span]))]
+        # What looks like a thread is the text itself if there is nothing but headings besides.
+        if not any(_opening(found[span]) for span in weighty):
+            weighty = within
+        weighty += [span for span in within if any(map(_is_title, found[span]))]
+        *kept, last = within[within.index(min(weighty)) : within.index(max(weighty)) + 1]
+        for before, after in pairwise([*kept, last]):
+            yield from [before, *_text_between(profile, before, after)]
+        yield _without_closing_heading(profile, last) if threads & set(within[within.index(last) + 1 :]) else last
+
+
+def _without_closing_heading(profile: Profile, span: Span) -> Span:
+    """A stretch without the heading, if it ends with one, of the thread that follows it."""
+    last = max(at for at in range(*span) if profile[at])
+    return (span[0], last) if profile[last].setting.heading and not _is_title(profile[last]) else span
 
 
 def _main_stretches(profile: Profile, spans: list[Span], threads: set[Span]) -> list[Span]:
@@ -162,16 +209,19 @@ def _text_between(profile: Profile, before: Span, after: Span) -> list[Span]:
     return [(at, at + 1) for at in range(before[1], after[0]) if profile[at] and _length(profile[at])]
 
 
-def _threads(profile: Profile, spans: list[Span]) -> set[Span]:
-    """The stretches whose text begins with a name or date, as several like containers of the page do."""
-    openers = {line.setting.container: line for line in reversed(profile) if line}.values()
+def _post_names(content: list[Line]) -> set[Line]:
+    """The names or dates with which several like containers of the page begin. They open the posts of a thread."""
+    openers = {line.setting.container: line for line in reversed(content)}.values()
     names = {line for line in openers if _is_name(line)}
     posts = Counter(line.setting.shape for line in names)
     # Containers that always come after furniture are rather the parts of an article between its adverts.
     shapes = {line.setting.shape for line in names if not line.follows_furniture}
-    names = {line for line in names if line.setting.shape in shapes and posts[line.setting.shape] >= THREAD_POSTS}
-    texts = ((line for line in _lines(profile, span) if not line.setting.heading) for span in spans)
-    return {span for span, text in zip(spans, texts) if next(text, None) in names}
+    return {line for line in names if line.setting.shape in shapes and posts[line.setting.shape] >= THREAD_POSTS}
+
+
+def _opening(stretch: list[Line]) -> Line | None:
+    """The first line that is no heading."""
+    return next((line for line in stretch if not line.setting.heading), None)
 
 
 def _is_name(line: Line) -> bool:
@@ -184,43 +234,39 @@ def _lines(profile: Profile, span: Span) -> list[Line]:
 
 def _size(stretch: list[Line]) -> int:
     """Threads and teasers spread their text over many containers, so only the fullest one counts."""
-    return max(_lengths_by(stretch, "container").values())
+    return max(_lengths_by(stretch, "container", _length).values())
 
 
-def _lengths_by(lines: list[Line], field: str) -> Counter:
+def _lengths_by(lines: list[Line], field: str, length: Callable[[Line], int]) -> Counter:
     sums = Counter()
     for line in lines:
-        sums[getattr(line.setting, field)] += _length(line)
+        sums[getattr(line.setting, field)] += length(line)
     return sums
 
 
-def _is_content(line: Line, wrapper: int) -> bool:
-    return line.setting.furniture == wrapper and (line.setting.heading is not None or not line.setting.is_byline)
+def _has_only_links(line: Line) -> bool:
+    return line.linked > 0 and not line.setting.heading and line.linked >= sum(map(str.isalnum, line.text))
 
 
 def _is_title(line: Line) -> bool:
     return line.setting.heading == "h1"
 
 
-def _is_surge(line: Line, articles: set[int]) -> bool:
-    """Text declared as an article is a surge by itself. So is a title, unless it is a link, as a site's name is."""
-    is_article = line.setting.article in articles and not line.setting.is_region
-    return is_article and _length(line) > 0 or _is_title(line) and not line.linked
+def _is_article_sentence(line: Line) -> bool:
+    own = line.setting
+    is_paragraph = own.name == "p" and own.article > 0 and not own.is_region and not own.furniture
+    return is_paragraph and _length(line) > 0 and _SENTENCE_END.search(line.text[-2:]) is not None
 
 
-def _wrapper(lines: list[Line]) -> int:
-    """The seeming furniture that is the page itself, such as a form around it or a menu left open; 0 if none is."""
-    sizes = _lengths_by(lines, "furniture")
-    for setting in (line.setting for line in lines if _is_title(line)):
-        size = sizes[setting.furniture]
-        if sizes[0] <= WRAPPED_SHARE * size and (size >= WRAPPED_CHARS or setting.article > setting.furniture):
-            return setting.furniture
-    return 0
+def _is_surge(line: Line, articles: set[int]) -> bool:
+    """A sentence of the article is a surge by itself. So is a title, unless it is a link, as a site's name is."""
+    is_declared = line.setting.article in articles
+    return is_declared and _is_article_sentence(line) or _is_title(line) and (is_declared or not line.linked)
 
 
 def _declared_articles(content: list[Line]) -> set[int]:
     """The titled and the larger of the articles that the page declares, unless all are small and untitled."""
-    sizes = _lengths_by(content, "article")
+    sizes = _lengths_by(content, "article", _length)
     undeclared = sizes.pop(0, 0)
     titled = {line.setting.article for line in content if _is_title(line)} - {0}
     largest = max(sizes.values(), default=0)
@@ -231,7 +277,12 @@ def _declared_articles(content: list[Line]) -> set[int]:
 
 
 def _length(line: Line) -> int:
-    """What a line adds to a window: its characters outside links, and nothing if it is navigation."""
+    """What a line adds to a window."""
+    return math.ceil(line.setting.weight * _plain_length(line))
+
+
+def _plain_length(line: Line) -> int:
+    """A line's characters outside links; none if it is navigation, and all if it is the title."""
     if _is_title(line):
         return len(line.text)
     return 0 if line.linked > LINK_SHARE * len(line.text) else len(line.text) - line.linked

@@ -1,6 +1,7 @@
 """Stripping the markup from a web page, which leaves one line for each block of text."""
 
 import html
+import math
 import re
 from collections import Counter
 from itertools import count
@@ -19,7 +20,7 @@ PARAGRAPHS = HEADINGS | frozenset(
     "address blockquote br caption dd dl dt figcaption figure hr li ol p pre tbody td tfoot th thead tr ul".split()
 )
 FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form head header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer head header menu nav object select svg template video".split()
 )
 # Open elements that end without an end tag when the given element starts.
 ENDED_BY = {
@@ -31,14 +32,23 @@ ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-# Words in a class, id or role that mark furniture, and those that mark the article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr
-    masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# The roles that declare furniture, and the tags, roles and properties that declare the article.
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner comment complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
 ARTICLE_WORDS = frozenset("main article articlebody".split())
+# What text weighs in a form, or in an element whose class or id is one of these words. Reader comments are prose
+# like the article, so that their length does little to dispel the doubt.
+DOUBTED = 0.25
+WORD_WEIGHTS = dict.fromkeys(
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs consent cookie cookies
+    dialog disclaimer footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice
+    pagination popup promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split(),
+    DOUBTED,
+) | dict.fromkeys("comment commentlist comments disqus replies reply respond".split(), 0.02)
+# Doubted text within a line is a mere label up to this weighted length.
+LABEL_CHARS = 20
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?""", re.DOTALL
@@ -52,6 +62,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Setting(NamedTuple):
     """Where text stands: in an element of this `name`, and in what the elements around it are.
 
+    Its text has the `weight` 1, or less if an element seems to be furniture, down to 0 if one certainly is.
     `furniture`, `article` and `container` are the numbers of the innermost such elements, or 0. An article is
     declared by its tag or role. Containers share a `pattern` if their classes are the same all the way up.
     To share a `shape`, they may also be alike in having no class. An article `is_region` if it is only declared
@@ -61,6 +72,7 @@ class Setting(NamedTuple):
     name: str
     heading: str | None = None
     is_byline: bool = False
+    weight: float = 1.0
     furniture: int = 0
     article: int = 0
     container: int = 0
@@ -70,9 +82,10 @@ class Setting(NamedTuple):
 
 
 class Line(NamedTuple):
-    """A block's `text`, how many of its characters are `linked`, and the `gap` of empty lines that lies before it."""
+    """A block's `text`, its `links`, how many characters are `linked`, and the `gap` of empty lines before it."""
 
     text: str
+    links: int
     linked: int
     gap: int
     setting: Setting
@@ -111,13 +124,15 @@ class _Reader:
         self.stack, self.open_count = [Setting("")], Counter()
         self.pieces: list[str] = []
         self.numbers = count(1)
-        self.linked = self.gap = 0
+        self.links = self.linked = self.gap = 0
         self.follows_furniture = False
         self._begin_block()
 
     def add_text(self, raw: str) -> None:
-        # Furniture within a line, such as a button, leaves no trace.
-        if raw and self.stack[-1].furniture == self.block.furniture:
+        # Furniture within a line, such as a button or a short label, leaves no trace.
+        own = self.stack[-1]
+        is_label = own.weight <= DOUBTED and own.weight * len(raw) <= LABEL_CHARS
+        if raw and not (is_label and own.furniture != self.block.furniture):
             self.pieces.append(text := html.unescape(raw))
             self.linked += len(text.strip()) if self.open_count["a"] else 0
 
@@ -125,9 +140,9 @@ class _Reader:
         if text := " ".join("".join(self.pieces).split()):
             if self.gap and self.lines:
                 self.gap += (self.block.name in PARAGRAPHS) != (self.lines[-1].setting.name in PARAGRAPHS)
-            self.lines.append(Line(text, self.linked, self.gap, self.block, self.follows_furniture))
+            self.lines.append(Line(text, self.links, self.linked, self.gap, self.block, self.follows_furniture))
             self.gap, self.follows_furniture = 0, False
-        self.pieces, self.linked = [], 0
+        self.pieces, self.links, self.linked = [], 0, 0
 
     def open(self, name: str, attributes: str) -> None:
         if name not in VOID:
@@ -141,6 +156,7 @@ class _Reader:
         if name not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self.stack.append(self._setting(name, attributes))
             self.open_count[name] += 1
+            self.links += name == "a"
         if name not in INLINE:
             self._begin_block()
 
@@ -171,17 +187,20 @@ class _Reader:
     def _setting(self, name: str, attributes: str) -> Setting:
         parent = self.stack[-1]
         values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-        marks = " ".join(values.get(key, "") for key in ("class", "id", "role")).strip()
-        words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", marks))) if marks else set()
         # The whole page is no furniture, and neither is a comment in highlighted source code.
-        if name in ("html", "body") or self.open_count["pre"] or self.open_count["code"]:
-            words = set()
+        is_exempt = name in ("html", "body") or self.open_count["pre"] or self.open_count["code"]
+        marks = _marks(name, values) if values and not is_exempt else []
+        words = {word for mark in marks for word in mark}
 
         is_header = name == "header" or "header" in words and name not in HEADINGS
         is_byline = is_header and (parent.article > 0 or not words.isdisjoint(("article", "entry", "post")))
         is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
         is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
-        is_furniture = (is_header or name in FURNITURE) and not is_byline or not FURNITURE_WORDS.isdisjoint(words)
+        if is_hidden or name in FURNITURE and not is_byline or values.get("role") in FURNITURE_ROLES:
+            weight = 0.0
+        else:
+            harmless = "header" if is_byline or name in HEADINGS else None
+            weight = min([DOUBTED if name == "form" else 1.0, *(_weight_of(mark, harmless) for mark in marks)])
         declared_as = ARTICLE_WORDS.intersection((name, values.get("role"), values.get("itemprop")))
         is_article = declared_as and not self.open_count["article"]
         number, is_container = next(self.numbers), name not in INLINE and name not in PARAGRAPHS
@@ -190,10 +209,26 @@ class _Reader:
             name,
             heading=name if name in HEADINGS else parent.heading,
             is_byline=parent.is_byline or is_byline,
-            furniture=number if is_furniture or is_hidden else parent.furniture,
+            weight=min(weight, parent.weight),
+            furniture=number if weight < 1 else parent.furniture,
             article=number if is_article else parent.article,
             container=number if is_container else parent.container,
             pattern=hash((parent.pattern, name, look)) if is_container else parent.pattern,
             shape=hash((parent.shape, name, values.get("class"))) if is_container else parent.shape,
             is_region=declared_as == {"main"} if is_article else parent.is_region,
         )
+
+
+def _marks(name: str, values: dict[str, str]) -> list[list[str]]:
+    """The words of each class of an element, and of its id unless that is the anchor of a topic."""
+    classes, ids = (
+        [words for mark in _DESCRIPTIVE.sub("", values.get(key, "")).split() if (words := re.findall("[a-z]+", mark))]
+        for key in ("class", "id")
+    )
+    is_anchor = name in HEADINGS or name == "section" and any(set(words) - WORD_WEIGHTS.keys() for words in ids)
+    return classes if is_anchor else classes + ids
+
+
+def _weight_of(mark: list[str], harmless: str | None) -> float:
+    """The geometric mean over the words of a class or id, so that `sidebar` weighs less than `content-sidebar-wrap`."""
+    return math.prod(WORD_WEIGHTS.get(word, 1.0) for word in mark if word != harmless) ** (1 / len(mark))

@@ -1,5 +1,6 @@
 """All pages are made up for the tests."""
 
+import random
 import time
 
 import pytest
@@ -7,13 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkvox.llm.html_extraction import extract_main_text, main_text, stretches
+from linkvox.llm.html_lines import WORD_WEIGHTS
 from tests.llm.corpus import prose
+from tests.llm.plain import line_block_text
 from tests.support.compare import plan_of, rows_of
 
 FIRST, SECOND, ASIDE, COMMENT = prose(1, 60), prose(2, 50), prose(3, 14), prose(4, 150)
 MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(30))
 BODY = f"<h1>Title</h1><p>{FIRST}<p>No.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\nNo.\n{SECOND}\nEnd."
+SHORT_MENU = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"
 THREAD = "<div>" + f"<div><b>Name</b><p>{FIRST}</p></div>" * 9 + "</div>"
 
 
@@ -66,12 +70,69 @@ def test_an_article_split_by_adverts_stays_whole(advert, parts, rest):
     assert extracted(page) == "\n".join([ARTICLE, *parts])
 
 
-@pytest.mark.parametrize("region", ["<main>{}</main>", "<div role=main>{}</div>"])
-@pytest.mark.parametrize("other", [f"<div><div>{ASIDE}</div></div>", "<div><div>Print</div></div>", THREAD], ids=len)
-def test_unlabelled_sidebars_and_comments_in_a_main_region_go(region, other):
+@pytest.mark.parametrize("region", ["<main>{}</main>", "<div role=main>{}</div>", "<article>{}</article>"])
+@pytest.mark.parametrize(
+    "other",
+    [f"<div><div>{ASIDE}</div></div>", "<div><div>Print</div></div>", THREAD, SHORT_MENU, "<p><a>Up</a> | <a>On</a>"],
+    ids=len,
+)
+def test_unlabelled_sidebars_menus_and_comments_in_a_declared_element_go(region, other):
     assert extracted(region.format(f"{other}<div>{BODY}</div>{other}")) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [
+        THREAD,
+        "<section><h2>Readers say</h2>" + f"<div><b>Name</b><p>{FIRST}.</p></div>" * 3,
+        "<div>" + f"<div class=c><p>Name, Monday</p><p>{ASIDE}.</p></div>" * 4,
+        f"<section id=comments><h2>Comments</h2><div class=comment><p>{COMMENT}.</p></div>",
+    ],
+    ids=len,
+)
+def test_comments_at_the_end_of_an_article_go(comments):
+    assert extracted(f"<article>{BODY}{comments}</article>") == ARTICLE
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("mark", ["id=related-work", "id=social-impact", "id=binary-search", "class=advertising"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_a_part_of_the_article_stays_although_its_name_suggests_furniture(around, mark, tag):
+    part = f"<{tag} {mark}><h2 id=search>Part</h2><p>{FIRST}</p></{tag}>"
+    assert extracted(around.format(f"{BODY}{part}")) == f"{ARTICLE}\nPart\n{FIRST}"
+
+
+def test_a_short_section_stays_whatever_its_anchor_says():
+    page = f"<article>{BODY}<section id=related-work><h2>Part</h2><p>A <i class=search-term>term</i></section>"
+    assert extracted(page) == f"{ARTICLE}\nPart\nA term"
+
+
+@pytest.mark.parametrize("layout", ["<{}><h2>Title</h2>", "<h1>Title</h1><{}>", "<article><h1>Title</h1><{}>"])
+def test_no_single_word_removes_the_article(layout):
+    names = ["content-sidebar-wrap", "layout-sidebar-right", *(f"{word}-layout" for word in WORD_WEIGHTS)]
+    for wrapper in ["form", "div id=sidebar", *(f"div class={name}" for name in names)]:
+        page = f"<nav>{MENU}</nav>{layout.format(wrapper)}<p>{FIRST}</p><div class=ad>{ASIDE}</div><p>{SECOND}</p>"
+        assert extracted(page) == f"Title\n{FIRST}\n{SECOND}", wrapper
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 5])
+@pytest.mark.parametrize("surge_chars", [1, 300, 10**9])
+def test_unlabelled_pages_are_cut_as_by_plain_line_blocks(window, surge_chars):
+    for seed in range(100):
+        pick, page = random.Random(seed), ""
+        for block in range(pick.randint(1, 8)):
+            sizes = [pick.choice([12, 15, 60]) for _ in range(pick.randint(1, 4))]
+            paragraphs = "".join(f"<p>{prose(pick.random(), size)}.</p>" for size in sizes)
+            depth, links = pick.randint(1, 3), pick.choice(["", "", SHORT_MENU])
+            page += f"<div class=b{block}>" * depth + paragraphs + "</div>" * depth + links
+        assert main_text(page, window, surge_chars) == line_block_text(page, window, surge_chars)
+
+
+def test_the_window_decides_inside_an_article_too():
+    page = f"<article><div>{BODY}</div><div><div>{ASIDE}</div></div></article>"
+    assert [main_text(page, window, 80) for window in (3, 6)] == [ARTICLE, f"{ARTICLE}\n{ASIDE}"]
+
+
 @pytest.mark.parametrize(("tag", "end"), [("main", []), ("article", ["End."])])
 def test_declared_text_in_unlike_containers_stays_whole(tag, end):
     parts = [FIRST, "No.", ASIDE, SECOND, *end]
