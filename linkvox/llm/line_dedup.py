@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import bounds_of, list_array, ranges, run_starts
-from linkvox.llm.batches import broadcast, map_slices
+from linkvox.llm.batches import broadcast, map_slices, with_computed
 from linkvox.llm.cuckoo import CuckooFilter
 from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
 from linkvox.operators import skew
@@ -24,6 +24,7 @@ from linkvox.storage.workspace import write_table
 
 # A line's key is known by the two halves of its 128-bit hash. `high` picks the shard, `low` goes into its filter.
 KEY = ["high", "low"]
+KEY_BYTES = 16
 _ENTRIES = f"{DOCUMENT}, keys array<struct<high: long, low: long>>"
 _LINES = f"{DOCUMENT}, line int, high long, low long"
 _COUNTS = "high long, low long, documents long"
@@ -91,19 +92,41 @@ class LineIndex:
         of any length are read whole. Repeated rows repeat, an empty table stays empty, and further columns
         pass through unless they have one of the two new names.
         """
-        key, dropped = unused_name(docs, "document"), unused_name(docs, "dropped")
-        confirmed = skew.lookup(self._suspects(keyed_texts(docs)), self.frequent_keys().select(KEY), KEY)
-        numbers = confirmed.groupBy(F.col("document").alias(key)).agg(
-            F.sort_array(F.collect_set("line")).alias(dropped)
-        )
+        dropped = unused_name(docs, "dropped")
+        is_small = self.frequent_keys().count() * KEY_BYTES <= skew.BROADCAST_BYTES
+        marked = self._marked_in_place(docs, dropped) if is_small else self._marked_by_join(docs, dropped)
         lines, numbered = F.split(text_or_empty(), "\n"), F.coalesce(dropped, F.array())
         changes = {
             "text": F.when(F.col(dropped).isNull(), text_or_empty()).otherwise(_without(lines, F.col(dropped))),
             "n_lines": F.size(lines).cast("long"),
             "n_dropped": F.size(numbered).cast("long"),
         }
-        joined = skew.lookup(docs.withColumn(key, row_key()), numbers, key, "left")
-        return joined.withColumns(changes).drop(key, dropped)
+        return marked.withColumns(changes).drop(dropped)
+
+    def _marked_in_place(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the numbers of a text's frequent lines, or null, in one pass with the filters and exact keys at hand."""
+        keys, shards = self.frequent_keys().select(KEY).toArrow(), self.shards
+        shared = broadcast(self.spark, (self._loaded_filters(), np.sort(_whole_keys(keys["high"], keys["low"]))))
+
+        def mark(part: pa.RecordBatch) -> dict:
+            (filters, frequent), (rows, numbers, hashes) = shared.value, _hashed_lines(part["text"])
+            hits = _probe_all({"row": rows, "line": numbers, **dict(zip(KEY, hashes.T))}, filters, shards)
+            suspects = _whole_keys(hits["high"], hits["low"])
+            is_frequent = frequent.take(np.searchsorted(frequent, suspects), mode="clip") == suspects
+            counts = np.bincount(hits["row"][is_frequent], minlength=part.num_rows)
+            return {name: pc.if_else(counts > 0, list_array(hits["line"][is_frequent], bounds_of(counts)), None)}
+
+        return with_computed(docs, lambda: mark, f"{name} array<int>")
+
+    def _marked_by_join(self, docs: DataFrame, name: str) -> DataFrame:
+        """The same for any number of frequent keys: the filters' hits are confirmed by a join, and joined back."""
+        key, lines = unused_name(docs, "document"), F.sort_array(F.collect_set("line"))
+        confirmed = skew.lookup(self._suspects(keyed_texts(docs)), self.frequent_keys().select(KEY), KEY)
+        numbers = confirmed.groupBy(F.col("document").alias(key)).agg(lines.alias(name))
+        return skew.lookup(docs.withColumn(key, row_key()), numbers, key, "left").drop(key)
+
+    def _loaded_filters(self) -> dict[int, CuckooFilter]:
+        return {shard: CuckooFilter.from_bytes(cuckoo) for shard, cuckoo in self.filters().collect()}
 
     @property
     def _log(self) -> CommitLog:
@@ -143,8 +166,7 @@ class LineIndex:
         """The lines that the filters take for frequent. Small filters go to the lines, otherwise lines go to them."""
         filters, shards = self.filters(), self.shards
         if (filters.agg(F.sum(F.octet_length("cuckoo"))).first()[0] or 0) <= skew.BROADCAST_BYTES:
-            loaded = {shard: CuckooFilter.from_bytes(cuckoo) for shard, cuckoo in filters.collect()}
-            shared = broadcast(self.spark, loaded)
+            shared = broadcast(self.spark, self._loaded_filters())
             return map_slices(keyed, lambda part: _probe_all(_lines(part), shared.value, shards), _LINES)
 
         # One line may be in a third of all documents, so each shard is probed in several tasks.
@@ -167,6 +189,10 @@ def _hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows[keyed], numbers[keyed], np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
+def _whole_keys(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return np.column_stack([high, low]).view(f"S{KEY_BYTES}")[:, 0]
+
+
 def _lines(part: pa.RecordBatch) -> dict:
     rows, numbers, keys = _hashed_lines(part["text"])
     return {"document": part["document"].take(rows), "line": numbers, "high": keys[:, 0], "low": keys[:, 1]}

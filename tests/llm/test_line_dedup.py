@@ -7,7 +7,7 @@ from linkvox.llm.cuckoo import CuckooFilter
 from linkvox.llm.line_dedup import LineIndex
 from tests.llm.corpus import DOCS, odd_rows
 from tests.llm.plain import without_shared_lines
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.failures import lose_first_attempts, stop_at_commit
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
@@ -71,8 +71,12 @@ def test_insertions_add_up_and_deletions_undo_them(spark, frame, tmp_path):
         LineIndex(spark, str(tmp_path), min_documents=4, shards=1)
 
 
-def test_the_exact_counts_overrule_a_filter_that_matches_everything(spark, frame, tmp_path, monkeypatch):
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_the_exact_counts_overrule_a_filter_that_matches_everything(spark, frame, tmp_path, monkeypatch, keys_fit):
+    if not keys_fit:
+        monkeypatch.setattr("linkvox.llm.line_dedup.KEY_BYTES", 1 << 30)
     monkeypatch.setattr(CuckooFilter, "contains", lambda self, sought: np.ones(len(sought), bool))
     docs = lose_first_attempts(frame(DOCS, ROWS).coalesce(2))
     index = LineIndex(spark, str(tmp_path), min_documents=3, shards=1).insert(docs)
     assert_same_rows(index.drop_lines(docs), without_shared_lines(ROWS, ROWS, 3))
+    assert ("Join" not in plan_of(index.drop_lines(docs))) == keys_fit
