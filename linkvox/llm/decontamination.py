@@ -1,7 +1,7 @@
-"""Finding benchmark items in documents, verbatim or reworded: a lossless filter, then checks word by word."""
+"""Finding benchmark items in documents: verbatim, reworded, or with their clauses reordered."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import warnings
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -11,67 +11,43 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import list_array
-from linkvox.llm.batches import broadcast, map_slices
-from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key, text_or_empty
+from linkvox.llm.batches import broadcast, map_slices, with_computed
+from linkvox.llm.documents import DOCUMENT, is_sampled, keyed_texts, row_key, text_or_empty
 from linkvox.llm.latent_space import LatentSpace, fit_latent_space
-from linkvox.llm.passage_filter import ANSWER_DISTANCE, PassageFilter
-from linkvox.llm.passages import (
-    PADDING,
-    PASSAGE_WORDS,
-    STRIDE,
-    Passages,
-    inverse_frequencies,
-    passage_frequencies,
-    vector_lengths,
-)
+from linkvox.llm.leak_index import LeakIndex, LeakRule
+from linkvox.llm.passages import PADDING, PASSAGE_WORDS, Passages, inverse_frequencies, passage_frequencies
 from linkvox.llm.words import term_words
 from linkvox.operators.skew import lookup
 from linkvox.storage.workspace import store, store_measuring
 
-# The benchmark is searched for in blocks of up to so many passages, which bounds what is broadcast to about 50 MB.
-PASSAGES_PER_BLOCK = 2048
+# The corpus is searched once for up to so many benchmark passages, which bounds what is broadcast to about 110 MB.
+PASSAGES_PER_BLOCK = 1 << 16
 COMMON_TERMS = 8192
+# A term in more benchmark passages than this tells none of them apart, and is left out of the latent space.
+STOP_PASSAGES = 32
 # How much the corpus passages weigh in the SVD, against those of the benchmark.
 CORPUS_WEIGHT = 0.25
 # An item without an answer is taken to end with it.
 CLOSING_WORDS = 4
 
-_EVIDENCE = ["item_id", "overlap", "has_answer", "cosine", "first_word"]
-_LEAKS = f"{DOCUMENT}, item_id long, overlap double, has_answer boolean, cosine double, first_word long"
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """When a document has leaked a passage of an item, and how the evidence is scored.
-
-    `overlap` is the share of the passage's words that a stretch of the document has in the same order. It must
-    reach `min_overlap`, or `min_overlap_with_answer` if the item's answer stands nearby. These must also be
-    `min_words` words, or all of a shorter item. An item of fewer than `min_item_words` proves nothing by itself:
-    it must stand there word for word, and an answer that the benchmark states for it must stand nearby.
-
-    Every pair of passages that meets this rule is found. Their `cosine` is evidence and rejects nothing.
-    Its latent space has `rank` dimensions. It is fitted on the benchmark and a sample of about
-    `fit_passages` passages of the corpus; all passages count for the IDF, and all are searched.
-    """
-
-    min_overlap: float = 0.6
-    min_overlap_with_answer: float = 0.4
-    min_words: int = 10
-    min_item_words: int = 6
-    rank: int = 128
-    fit_passages: int = 10_000
+_EVIDENCE = ["item_id", "in_order", "overlap", "has_answer", "cosine", "first_word"]
+_LEAKS = (
+    f"{DOCUMENT}, item_id long, in_order boolean, overlap double, has_answer boolean, cosine double, first_word long"
+)
+_SOUGHT = "item_id long, terms array<int>, words binary, answer binary, is_short boolean, has_own_answer boolean"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add `leaks`: for each item of `benchmark(item_id, text, optionally answer)` in `text`, the best evidence.
 
-    That is `(item_id, overlap, has_answer, cosine, first_word)`, by ascending id. Both sides are cut into
-    passages of 32 words, 16 apart, ignoring case and punctuation. Passages that may share enough words
-    are aligned by their longest common subsequence and judged by the `rule`, so a long item is found by any
-    of its parts, anywhere in a text of any length.
+    That is `(item_id, in_order, overlap, has_answer, cosine, first_word)`, by ascending id; of several matches,
+    the greatest by these fields. Both sides are cut into passages of 32 words, 16 apart, ignoring case and
+    punctuation. Passages that share rare words, or are close in a latent semantic space, are aligned by longest
+    common subsequences and judged by the `rule`. So a long item is found by any of its parts, anywhere in a text
+    of any length. If there are `unsearched_items`, a warning says how many.
 
     A null or empty text has no leaks, and neither has any text if the benchmark is empty. Items without a
-    text are ignored, repeated ones count once, and equal ones with different ids are all listed; null is an
+    word are ignored, repeated ones count once, and equal ones with different ids are all listed; null is an
     id like any other. Repeated rows repeat, an empty table stays empty, and a column `leaks` is replaced.
     """
     key, found = unused_name(docs, "document"), unused_name(docs, "found")
@@ -81,45 +57,45 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return joined.withColumn("leaks", F.coalesce(found, F.array())).drop(key, found)
 
 
-def common_subsequence(places: dict[int, int], length: int, words: Sequence[int]) -> int:
-    """The length of the longest common subsequence, by bit vectors (Hyyrö, 2004).
+def unsearched_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """`(item_id, text)` of the items that have no answer and so few words that finding them would prove nothing."""
 
-    One side has `length` words, and `places` has for each of them the bits of the places where it stands.
-    """
-    unmatched = everything = (1 << length) - 1
-    for bits in filter(None, map(places.get, words)):
-        matched = unmatched & bits
-        unmatched = (unmatched + matched | unmatched - matched) & everything
-    return length - unmatched.bit_count()
+    def judge(part: pa.RecordBatch) -> dict:
+        words, answer_words = term_words(part["text"]).counts, term_words(part["answer"]).counts
+        return {"is_unsearched": (words > 0) & (words < rule.min_quote_words) & (answer_words == 0)}
 
+    judged = with_computed(_items(benchmark), lambda: judge, "is_unsearched boolean", answer=F.col("answer"))
+    return judged.where("is_unsearched").select("item_id", "text")
 
-def word_places(words: Sequence[int]) -> dict[int, int]:
-    """For each word, a number with the bits of the places where it stands."""
-    places = {}
-    for place, word in enumerate(words):
-        places[word] = places.get(word, 0) | 1 << place
-    return places
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
+    return benchmark.select(
+        F.col("item_id").cast("long"), text_or_empty().alias("text"), F.coalesce(answer, F.lit("")).alias("answer")
+    )
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    texts = keyed_texts(docs)
-    matches = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    sought, count = _sought_passages(benchmark, rule)
+    texts, (sought, count) = keyed_texts(docs), _sought_passages(benchmark, rule)
     if not count:
-        return matches[0]
+        return docs.sparkSession.createDataFrame([], _LEAKS).limit(0)
+    space = _latent_space(texts, sought, count, rule)
+    indexes = (LeakIndex(block.toArrow().sort_by("hash"), space, rule) for block in _blocks(sought, count))
+    return reduce(DataFrame.union, (_searched(texts, index) for index in indexes))
+
+
+def _latent_space(texts: DataFrame, sought: DataFrame, count: int, rule: LeakRule) -> LatentSpace:
+    """One space for all `count` sought passages, over their telling terms and the common ones of the corpus."""
+    frequencies = passage_frequencies(texts)
+    common = np.argsort(-frequencies, kind="stable")[:COMMON_TERMS]
+    uses = sought.select("terms").distinct().select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    terms, is_stop = uses["term"].to_numpy(), uses["count"].to_numpy() > STOP_PASSAGES
+    vocabulary = np.setdiff1d(np.union1d(terms, common[frequencies[common] > 0]), [PADDING, *terms[is_stop]])
 
-    frequencies = passage_frequencies(docs)
-    idf, common = inverse_frequencies(frequencies), np.argsort(-frequencies, kind="stable")[:COMMON_TERMS]
     sample, sampled = _sampled_passages(texts, rule.fit_passages / max(frequencies[PADDING], 1))
-    for block in _blocks(sought, count):
-        passages = block.toArrow().sort_by("hash")
-        terms = passages["terms"].combine_chunks().flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-        weight = (CORPUS_WEIGHT * len(terms) / max(sampled, len(terms))) ** 0.5
-        rows = block.select("terms", F.lit(1.0).alias("weight")).union(sample.withColumn("weight", F.lit(weight)))
-        vocabulary = np.setdiff1d(np.union1d(terms, common[frequencies[common] > 0]), [PADDING])
-        index = _Index(passages, terms, idf, fit_latent_space(rows, vocabulary, idf, rule.rank), rule)
-        matches.append(_searched(texts, index))
-    return reduce(DataFrame.union, matches)
+    weight = (CORPUS_WEIGHT * count / max(sampled, count)) ** 0.5
+    rows = sought.select("terms", F.lit(1.0).alias("weight")).union(sample.withColumn("weight", F.lit(weight)))
+    return fit_latent_space(rows, vocabulary, inverse_frequencies(frequencies), rule.rank)
 
 
 def _blocks(passages: DataFrame, count: int, bit: int = 0) -> Iterator[DataFrame]:
@@ -132,7 +108,7 @@ def _blocks(passages: DataFrame, count: int, bit: int = 0) -> Iterator[DataFrame
         yield passages
 
 
-def _searched(texts: DataFrame, index: "_Index") -> DataFrame:
+def _searched(texts: DataFrame, index: LeakIndex) -> DataFrame:
     shared = broadcast(texts.sparkSession, index)
     matches = store(map_slices(texts, lambda part: shared.value.search(part), _LEAKS))
     shared.destroy()
@@ -144,30 +120,30 @@ def _term_lists(terms: np.ndarray) -> pa.Array:
 
 
 def _sought_passages(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, int]:
-    """The benchmark's distinct passages with a `hash`, and their number."""
+    """The distinct passages of the items to be searched for, with a `hash`, and their number."""
 
     def cut(part: pa.RecordBatch) -> dict:
         passages, given = Passages.of(part["text"]), term_words(part["answer"])
         items, stated = np.split(passages.words, passages.bounds[1:-1]), np.split(given.hashes(), given.bounds[1:-1])
         answers = [answer if len(answer) else item[-CLOSING_WORDS:] for item, answer in zip(items, stated)]
-        is_short = np.diff(passages.bounds) < rule.min_item_words
-        kept = np.flatnonzero((~is_short | (given.counts > 0))[passages.text])
+        item_words = np.diff(passages.bounds)[passages.text]
         return {
-            "item_id": part["item_id"].take(passages.text[kept]),
-            "terms": _term_lists(passages.terms()[kept]),
-            "words": [passages.around(passage).tobytes() for passage in kept],
-            "answer": [answers[item].tobytes() for item in passages.text[kept]],
-            "is_short": is_short[passages.text[kept]],
+            "item_id": part["item_id"].take(passages.text),
+            "terms": _term_lists(passages.terms()),
+            "words": [passages.around(passage).tobytes() for passage in range(len(passages.text))],
+            "answer": [answers[item].tobytes() for item in passages.text],
+            "is_short": item_words < rule.min_item_words,
+            "has_own_answer": given.counts[passages.text] > 0,
+            "item_words": item_words,
         }
 
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
-        F.col("item_id").cast("long"), text_or_empty().alias("text"), F.coalesce(answer, F.lit("")).alias("answer")
-    )
-    schema = "item_id long, terms array<int>, words binary, answer binary, is_short boolean"
-    passages = map_slices(items, cut, schema).distinct()
-    stored, measured = store_measuring(passages.withColumn("hash", F.xxhash64("*")), rows=F.count("*"))
-    return stored, measured["rows"]
+    passages = map_slices(_items(benchmark), cut, f"{_SOUGHT}, item_words long").distinct()
+    is_searched = F.col("has_own_answer") | (F.col("item_words") >= rule.min_quote_words)
+    counts = {"searched": F.count_if(is_searched), "unsearched": F.count_if(~is_searched)}
+    stored, measured = store_measuring(passages.withColumn("hash", F.xxhash64("*")), **counts)
+    if measured["unsearched"]:
+        warnings.warn(f"{measured['unsearched']} benchmark items are too short to search for; see unsearched_items")
+    return stored.where(is_searched), measured["searched"]
 
 
 def _sampled_passages(texts: DataFrame, share: float) -> tuple[DataFrame, int]:
@@ -176,76 +152,6 @@ def _sampled_passages(texts: DataFrame, share: float) -> tuple[DataFrame, int]:
     def cut(part: pa.RecordBatch) -> dict:
         return {"terms": _term_lists(Passages.of(part["text"]).terms())}
 
-    chosen = texts.where(F.pmod(F.xxhash64("document"), F.lit(1 << 48)) < float(share) * (1 << 48)).select("text")
-    terms = map_slices(chosen, cut, "terms array<int>")
+    terms = map_slices(texts.where(is_sampled(share, "document")).select("text"), cut, "terms array<int>")
     stored, measured = store_measuring(terms, rows=F.count("*"))
     return stored, measured["rows"]
-
-
-class _Index:
-    """A block of benchmark passages, ready to be looked for."""
-
-    def __init__(self, passages: pa.Table, terms: np.ndarray, idf: np.ndarray, space: LatentSpace, rule: LeakRule):
-        self.idf, self.space, self.rule = idf, space, rule
-        self.item_ids, self.answers = passages["item_id"].to_pylist(), passages["answer"].to_pylist()
-        self.words, self.is_short = passages["words"].to_pylist(), passages["is_short"].to_pylist()
-        words = [np.frombuffer(packed, np.uint64) for packed in self.words]
-        self.places, self.lengths = [word_places(some.tolist()) for some in words], list(map(len, words))
-        self.least, self.least_with_answer = (
-            [_least_words(length, overlap, rule.min_words) for length in self.lengths]
-            for overlap in (rule.min_overlap, rule.min_overlap_with_answer)
-        )
-        answers = [np.frombuffer(packed, np.uint64) for packed in self.answers]
-        self.filter = PassageFilter(words, answers, self.least, self.least_with_answer, idf)
-        # The space keeps only part of a passage's length. Dividing by that part twice gives a verbatim copy the
-        # cosine 1 all the same, while a passage that merely shares one rare word stays far below.
-        vectors = space.project(terms) / vector_lengths(terms, idf)[:, None]
-        self.vectors = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-
-    def search(self, part: pa.RecordBatch) -> dict:
-        """The evidence of each candidate that passes the checks."""
-        passages = Passages.of(part["text"])
-        passage, sought, words, has_answer = np.array(list(self.matches(passages)), np.int64).reshape(-1, 4).T
-        text = passages.text[passage]
-        return {
-            "document": part["document"].take(text),
-            "item_id": [self.item_ids[number] for number in sought],
-            "overlap": words / np.take(self.lengths, sought),
-            "has_answer": has_answer.astype(bool),
-            "cosine": self.cosines(passages, passage, sought),
-            "first_word": passages.start[passage] - passages.bounds[text],
-        }
-
-    def matches(self, passages: Passages) -> Iterator[tuple[int, int, int, bool]]:
-        """`(passage, sought passage, words in common, has_answer)` for the pairs that meet the rule."""
-        for passage, sought in self.filter.candidates(passages):
-            least, least_with_answer = self.least[sought], self.least_with_answer[sought]
-            stretch = passages.around(passage, STRIDE)
-            words = common_subsequence(self.places[sought], self.lengths[sought], stretch.tolist())
-            if words < min(least, least_with_answer):
-                continue
-            answer = self.answers[sought]
-            nearby = passages.around(passage, ANSWER_DISTANCE + len(answer) // 8).tobytes()
-            if self.is_short[sought] and not _is_answered_copy(self.words[sought], answer, stretch.tobytes(), nearby):
-                continue
-            has_answer = answer in nearby
-            if words >= (least_with_answer if has_answer else least):
-                yield passage, sought, words, has_answer
-
-    def cosines(self, passages: Passages, passage: np.ndarray, sought: np.ndarray) -> list[float]:
-        """How close each `passage` is to its `sought` one in the latent space."""
-        distinct, rows = np.unique(passage, return_inverse=True)
-        terms = passages.terms()[distinct]
-        vectors = self.space.project(terms) / vector_lengths(terms, self.idf)[:, None]
-        return [min(float(vectors[row] @ self.vectors[number]), 1.0) for row, number in zip(rows, sought)]
-
-
-def _is_answered_copy(item: bytes, answer: bytes, stretch: bytes, nearby: bytes) -> bool:
-    """Whether `stretch` has the item word for word, and `nearby` has its answer apart from the item's own words."""
-    return item in stretch and (answer in nearby.partition(item)[2] or answer in nearby.rpartition(item)[0])
-
-
-def _least_words(length: int, overlap: float, min_words: int) -> int:
-    """How many of a passage's `length` words make a match; one more than it has if no number does."""
-    counts = range(min(min_words, length), length + 1)
-    return next((words for words in counts if words / length >= overlap), length + 1)

@@ -9,28 +9,35 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from linkvox.llm.batches import broadcast, summed
-from linkvox.llm.passages import PASSAGE_WORDS, TERMS, vector_lengths
+from linkvox.llm.passages import PASSAGE_WORDS, TERMS, Passages, vector_lengths
 
 OVERSAMPLING = 8
 ROWS_AT_ONCE = 256
+# A larger vocabulary is folded into this many columns, which bounds the size of a space.
+MAX_COLUMNS = 1 << 15
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each occurrence of term `t` adds `loadings[row_of[t]]` to a passage. Row 0, of all other terms, is zero."""
+    """Each occurrence of term `t` adds `idf[t] * loadings[row_of[t]]` to a passage. Row 0, of other terms, is zero."""
 
     row_of: np.ndarray
+    idf: np.ndarray
     loadings: np.ndarray
     singular_values: np.ndarray
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The TF-IDF vector of each row of terms, along the singular vectors."""
-        vectors = np.zeros((len(terms), self.loadings.shape[1]), np.float32)
-        for start in range(0, len(terms), ROWS_AT_ONCE):
-            some = vectors[start : start + ROWS_AT_ONCE]
-            for rows in self.row_of.take(terms[start : start + ROWS_AT_ONCE].T):
-                some += self.loadings.take(rows, axis=0)
-        return vectors
+        vectors = np.empty((len(terms), 1, self.loadings.shape[1]), np.float32)
+        weights, rows = self.idf.take(terms)[:, None], self.row_of.take(terms)
+        for some in (slice(start, start + ROWS_AT_ONCE) for start in range(0, len(terms), ROWS_AT_ONCE)):
+            np.matmul(weights[some], self.loadings.take(rows[some], axis=0), out=vectors[some])
+        return vectors[:, 0]
+
+    def embed(self, passages: Passages) -> np.ndarray:
+        """Each passage's TF-IDF vector at length 1, projected. A block serves two passages and is projected once."""
+        blocks, lengths = self.project(passages.blocks), vector_lengths(passages.terms(), self.idf)
+        return (blocks[:-1] + blocks[1:])[passages.first] / lengths[:, None]
 
 
 def fit_latent_space(
@@ -43,20 +50,20 @@ def fit_latent_space(
     within their span. Each product is one pass over the passages, which stay where they are.
     """
     row_of = np.zeros(TERMS, np.int32)
-    row_of[vocabulary] = 1 + np.arange(len(vocabulary))
+    row_of[vocabulary] = 1 + np.arange(len(vocabulary)) % MAX_COLUMNS
     weighting = broadcast(passages.sparkSession, (row_of, idf))
 
     def product(directions: np.ndarray) -> np.ndarray:
         return _gram_product(passages, weighting, np.pad(directions, ((1, 0), (0, 0))))[1:]
 
-    random = np.random.default_rng(0).standard_normal((len(vocabulary), rank + OVERSAMPLING), np.float32)
+    random = np.random.default_rng(0).standard_normal((row_of.max(), rank + OVERSAMPLING), np.float32)
     basis = np.linalg.qr(random).Q
     for _ in range(power_iterations):
         basis = np.linalg.qr(product(basis)).Q
     squares, turn = np.linalg.eigh(basis.T @ product(basis))
     weighting.destroy()
-    loadings = idf[vocabulary, None] * (basis @ turn[:, ::-1][:, :rank])
-    return LatentSpace(row_of, np.pad(loadings, ((1, 0), (0, 0))), np.sqrt(np.maximum(squares[::-1][:rank], 0)))
+    loadings = np.pad(basis @ turn[:, ::-1][:, :rank], ((1, 0), (0, 0)))
+    return LatentSpace(row_of, idf, loadings, np.sqrt(np.maximum(squares[::-1][:rank], 0)))
 
 
 def _gram_product(passages: DataFrame, weighting: Broadcast, directions: np.ndarray) -> np.ndarray:

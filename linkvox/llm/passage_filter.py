@@ -1,91 +1,104 @@
 """Ruling out the pairs of passages that cannot have enough words in common, and no others."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from linkvox.llm.arrays import bounds_of, owners, ranges, window_hashes
+from linkvox.llm.arrays import bounds_of, owners, ranges, run_starts, window_hashes
 from linkvox.llm.passages import PASSAGE_WORDS, STRIDE, TERMS, Passages, terms_of
 
 # An answer may stand this far from a matched passage.
 ANSWER_DISTANCE = 64
+# A document's passage is compared together with a block on either side.
+WINDOW_BLOCKS = 4
 # These three only trade time and memory: no value of theirs loses a pair.
-LEAST_HITS = 4
+LEAST_HITS = 5
 ANSWER_KEY_WORDS = 4
-PASSAGES_AT_ONCE = 512
+HITS_AT_ONCE = 1 << 18
+
+_LOW_HALF = (1 << 32) - 1
 
 
 class PassageFilter:
     """A prefix filter for passages of `words` that need `least` of them, or `least_with_answer` near their answer.
 
     A match that may lack `n` of a passage's words has at least `k` of its `n + k` rarest, whichever were
-    reworded. Only those are indexed, and they are counted in a document's passage and a block on either side.
+    reworded. Only those are indexed. The longer prefixes for the second case are listed under word and answer
+    together, and looked up only around the occurrences of that answer. The work grows with the words that hit,
+    not with the number of pairs of passages.
     """
 
     def __init__(
         self,
         words: list[np.ndarray],
         answers: list[np.ndarray],
-        least: list[int],
-        least_with_answer: list[int],
+        least: np.ndarray,
+        least_with_answer: np.ndarray,
         idf: np.ndarray,
     ):
-        lengths, answer_lengths = np.array(list(map(len, words))), np.array(list(map(len, answers)))
-        spare, spare_with_answer = lengths - least, lengths - least_with_answer
-        # A short answer may stand nearly everywhere, so more words are indexed to tell its occurrences apart.
-        allowed = np.where(answer_lengths < ANSWER_KEY_WORDS, np.maximum(spare, spare_with_answer), spare)
-        indexed = np.minimum(allowed + LEAST_HITS, lengths)
-        rarest = [terms[np.argsort(-idf[terms])[:count]] for terms, count in zip(map(terms_of, words), indexed)]
-        self.words = _Postings(np.concatenate(rarest), owners(indexed))
-        self.least_hits = (indexed - spare).astype(np.int16)
-        self.least_hits_with_answer = (indexed - spare_with_answer).astype(np.int16)
-
         openings = [answer[:ANSWER_KEY_WORDS] for answer in answers]
         keys = np.concatenate([window_hashes(opening, len(opening)) for opening in openings])
-        self.keys, self.key_of = np.unique(keys, return_inverse=True)
+        self.keys, key_of = np.unique(keys, return_inverse=True)
         self.answers = _Postings(terms_of(self.keys), np.arange(len(self.keys)))
         self.widths = sorted(set(map(len, openings)))
         self.reach = np.zeros(len(self.keys), np.int64)
-        np.maximum.at(self.reach, self.key_of, ANSWER_DISTANCE + answer_lengths)
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        """`(passage, sought passage)` for every pair that may match."""
-        blocks = np.pad(passages.blocks, ((1, 1), (0, 0)))
-        key, begin, end = self._near_answers(passages)
-        for start in range(0, len(passages.first), PASSAGES_AT_ONCE):
-            first = passages.first[start : start + PASSAGES_AT_ONCE]
-            hits = self._hits(blocks[first[0] : first[-1] + 4])[first - first[0]]
-            is_possible = hits >= self.least_hits
-
-            here = np.flatnonzero((begin < start + len(first)) & (end > start))
-            low, high = np.maximum(begin[here] - start, 0), np.minimum(end[here] - start, len(first))
-            is_near = np.zeros((len(self.keys), len(first)), bool)
-            is_near[np.repeat(key[here], high - low), ranges(low, high - low)] = True
-            answered = np.flatnonzero(np.isin(self.key_of, key[here]))
-            has_enough = hits[:, answered] >= self.least_hits_with_answer[answered]
-            is_possible[:, answered] |= has_enough & is_near[self.key_of[answered]].T
-
-            passage, sought = np.divmod(np.flatnonzero(is_possible), len(self.key_of))
-            yield from zip((start + passage).tolist(), sought.tolist())
-
-    def _hits(self, blocks: np.ndarray) -> np.ndarray:
-        """For every four consecutive blocks, no less than the number of each sought passage's indexed words in them."""
-        place, sought = self.words.find(blocks.ravel())
-        hits = np.zeros((len(blocks), len(self.key_of)), np.int16)
-        np.add.at(hits.ravel(), place // STRIDE * len(self.key_of) + sought, np.int16(1))
-        pairs = hits[:-1] + hits[1:]
-        return pairs[:-2] + pairs[2:]
-
-    def _near_answers(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each occurrence of an answer's opening words: its key, and where the passages in reach begin and end."""
+        np.maximum.at(self.reach, key_of, ANSWER_DISTANCE + np.array(list(map(len, answers))))
+
+        lengths, terms = np.array(list(map(len, words))), terms_of(np.concatenate(words))
+        terms = terms[np.lexsort((-idf[terms], owners(lengths)))]
+        self.anywhere = _Prefixes(terms, lengths, least)
+        self.near_answer = _Prefixes(terms ^ np.repeat(terms_of(keys), lengths), lengths, least_with_answer)
+
+    def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and the sought passage of every pair that may match."""
+        block, key = self._blocks_near_answers(passages)
+        found = [
+            np.empty(0, np.int64),
+            *self.anywhere.windows(np.arange(len(passages.blocks)), passages.blocks),
+            *self.near_answer.windows(block, passages.blocks[block] ^ terms_of(self.keys[key])[:, None]),
+        ]
+        windows = np.unique(np.concatenate(found))
+        ending_at = np.full(len(passages.blocks) + WINDOW_BLOCKS, -1)
+        ending_at[passages.first + 2] = np.arange(len(passages.first))
+        passage = ending_at[windows & _LOW_HALF]
+        return passage[passage >= 0], windows[passage >= 0] >> 32
+
+    def _blocks_near_answers(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks, in order, of the windows that have an answer's opening words in reach, and that answer's key."""
         found = []
         for width in self.widths:
             hashes = window_hashes(passages.words, width)
-            place, key = self.answers.find(terms_of(hashes))
+            places, starts, counts = self.answers.locate(terms_of(hashes))
+            place, key = np.repeat(places, counts), self.answers.values[ranges(starts, counts)]
             found.append(np.stack([place, key])[:, hashes[place] == self.keys[key]])
         place, key = np.hstack(found)
         begin = np.searchsorted(passages.start, place - ANSWER_DISTANCE - PASSAGE_WORDS)
-        return key, begin, np.searchsorted(passages.start, place + self.reach[key], "right")
+        end = np.searchsorted(passages.start, place + self.reach[key], "right")
+        low, high = np.clip([passages.first[begin] - 1, passages.first[end - 1] + 3], 0, len(passages.blocks))
+        return np.divmod(np.unique(ranges(low, high - low) << 32 | np.repeat(key, high - low)), 1 << 32)
+
+
+class _Prefixes:
+    """The first `terms` of passages of these `lengths`: so many that `least` of a passage's words have some."""
+
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, least: np.ndarray):
+        indexed = np.minimum(lengths - least + LEAST_HITS, lengths)
+        self.postings = _Postings(terms[ranges(bounds_of(lengths)[:-1], indexed)], owners(indexed))
+        self.least_hits = indexed - (lengths - least)
+
+    def windows(self, block: np.ndarray, terms: np.ndarray) -> Iterator[np.ndarray]:
+        """`sought << 32 | last block` of the windows with enough hits, given a row of `terms` per ascending `block`."""
+        places, starts, counts = self.postings.locate(terms.ravel())
+        block = block[places // STRIDE]
+        for low, high in pairwise([*np.unique(block[run_starts(np.cumsum(counts) // HITS_AT_ONCE)]), _LOW_HALF]):
+            some = slice(*np.searchsorted(block, [low, high + WINDOW_BLOCKS - 1]))
+            sought = self.postings.values.take(ranges(starts[some], counts[some])).astype(np.int64)
+            hits = np.sort(sought << 32 | np.repeat(block[some], counts[some]))
+            completing = np.arange(-1, len(hits) - 1) + self.least_hits.take(hits >> 32)
+            lasts = np.append(hits, np.iinfo(np.int64).max).take(completing, mode="clip")
+            dense = np.flatnonzero(lasts - hits < WINDOW_BLOCKS)
+            yield np.unique(ranges(lasts[dense], WINDOW_BLOCKS - (lasts[dense] - hits[dense])))
 
 
 class _Postings:
@@ -94,11 +107,10 @@ class _Postings:
     def __init__(self, terms: np.ndarray, values: np.ndarray):
         counts = np.bincount(terms, minlength=TERMS)
         self.is_listed, self.bounds = counts > 0, bounds_of(counts).astype(np.int32)
-        self.values = values[np.argsort(terms)]
+        self.values = values[np.argsort(terms)].astype(np.int32)
 
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each value under any of `terms`: the place of that term, and the value."""
+    def locate(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of those `terms` that are listed, where their values start, and how many they have."""
         places = np.flatnonzero(self.is_listed.take(terms))
         starts = self.bounds.take(listed := terms.take(places))
-        counts = self.bounds.take(listed + 1) - starts
-        return np.repeat(places, counts), self.values.take(ranges(starts, counts))
+        return places, starts, self.bounds.take(listed + 1) - starts

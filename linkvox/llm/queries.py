@@ -16,7 +16,7 @@ from linkvox.llm.near_dedup import find_near_duplicates
 from linkvox.llm.quality import grade_documents, train_quality_model
 from linkvox.llm.resampling import draw_documents, fit_importance, weigh_documents
 from linkvox.llm.sentence_pieces import sample_pieces
-from linkvox.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table
+from linkvox.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_benchmark, read_corpus_table
 from linkvox.llm.token_counts import count_tokens
 from linkvox.session import spread_scan, task_count
 from linkvox.sources.tables import read_table, table_path
@@ -85,18 +85,22 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document has leaked benchmark items, which ones, and the largest overlap with any."""
-    checked = find_leaks(_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Whether each document has leaked benchmark items, which ones, and the largest overlap and cosine with any."""
+    checked = find_leaks(_documents(spark, sf_dir), read_benchmark(spark, sf_dir))
     return checked.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.col("leaks.item_id").alias("item_ids"),
         F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+        F.coalesce(F.round(F.array_max("leaks.cosine"), 2), F.lit(0.0)).alias("cosine"),
     )
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document the e-mail addresses, IP addresses, card and phone numbers counted and digested, and all spans."""
+    """Per document the e-mail addresses, IP addresses, card and phone numbers counted and digested, and all spans.
+
+    `scores` has the confidence in each span, as the words around it have adjusted it.
+    """
     kinds = [recognizer.kind for recognizer in (pii.EMAIL, pii.IP, pii.CARD, pii.PHONE)]
 
     def of_kinds(*wanted: str) -> Column:
@@ -107,6 +111,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         sha256(pii.format_spans(of_kinds(*kinds))).alias("base_sha256"),
         pii.format_spans(F.col("spans")).alias("spans"),
+        F.col("spans.score").alias("scores"),
     )
 
 

@@ -18,3 +18,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the corpus tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `benchmark` with all that it has, which may include an `answer` of any type."""
+    return spark.read.parquet(table_path(folder, "benchmark"), mergeSchema=True)

@@ -1,14 +1,20 @@
 import random
+from dataclasses import replace
+from itertools import combinations_with_replacement, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pytest import approx, mark
+from pytest import approx, mark, warns
 
 from linkvox.llm import decontamination
-from linkvox.llm.decontamination import LeakRule, common_subsequence, find_leaks, word_places
+from linkvox.llm.alignment import common_clauses, common_subsequence, word_places
+from linkvox.llm.cosine_index import CosineIndex
+from linkvox.llm.decontamination import find_leaks, unsearched_items
 from linkvox.llm.latent_space import fit_latent_space
+from linkvox.llm.leak_index import LeakRule
 from linkvox.llm.passages import PADDING, Passages, inverse_frequencies, passage_frequencies
 from tests.llm.corpus import DOCS, edited, odd_rows, prose, words
 from tests.support.compare import assert_same_rows, rows_of
@@ -31,6 +37,27 @@ def test_bit_vectors_give_the_longest_common_subsequence(one, other):
     assert common_subsequence(word_places(one), len(one), other) == table[-1, -1]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 6), min_size=1, max_size=9), st.lists(st.integers(0, 7), max_size=14))
+def test_clauses_are_cut_where_that_finds_the_most_words(passage, others):
+    def found(bounds: list[int]) -> int:
+        return sum(common_subsequence(word_places(passage[a:b]), b - a, others) for a, b in pairwise(bounds))
+
+    best = max(found([0, *cuts, len(passage)]) for cuts in combinations_with_replacement(range(len(passage)), 2))
+    shared = sum(min(passage.count(word), others.count(word)) for word in set(passage))
+    assert common_clauses(passage, others, clauses=3) == min(best, shared)
+
+
+@mark.parametrize(("count", "recall"), [(2_000, 1.0), (20_000, 0.9)])
+def test_the_cosine_index_finds_what_comparing_all_vectors_finds(count, recall):
+    generator = np.random.default_rng(0)
+    vectors = generator.standard_normal((count, 128), np.float32) / 128**0.5
+    queries = 0.7 * vectors[:1_000] + 0.7 * generator.standard_normal((1_000, 128), np.float32) / 128**0.5
+    expected = set(zip(*np.nonzero(queries @ vectors.T >= 0.5)))
+    found = {pair for close in CosineIndex(vectors).search(queries, 0.5) for pair in zip(*close)}
+    assert len(expected) > 900 and found <= expected and len(found) >= recall * len(expected)
+
+
 def test_frequencies_and_singular_vectors_are_those_of_the_whole_matrix(frame):
     pick = random.Random(0)
     texts = [" ".join(pick.choices(words(number % 5, 12), k=pick.randint(1, 90))) for number in range(200)]
@@ -50,6 +77,7 @@ def test_frequencies_and_singular_vectors_are_those_of_the_whole_matrix(frame):
     assert lengths[0] == approx(lengths[1], rel=0.01)
 
 
+@mark.filterwarnings("ignore:1 benchmark item")
 def test_leaks_are_told_from_lookalikes_among_odd_rows(frame, cluttered, as_if_huge, monkeypatch):
     monkeypatch.setattr(decontamination, "PASSAGES_PER_BLOCK", 16)
     question, essay, short = prose("question", 30), prose("essay", 300), prose("short", 8)
@@ -92,7 +120,47 @@ def test_retrieval_finds_what_checking_all_pairs_finds_in_a_benchmark_beyond_the
     rule = LeakRule(min_overlap_with_answer=0.6)
     found = find_leaks(frame(DOCS, enumerate(texts)), frame("item_id long, text string", enumerate(items)), rule)
     pairs = {(doc_id, item_id) for doc_id, ids in rows_of(found.select("doc_id", "leaks.item_id")) for item_id in ids}
-    assert len(expected) > 90 and pairs <= expected and len(pairs) >= 0.95 * len(expected)
+    assert len(expected) > 90 and pairs == expected
+
+
+def zipf_text(seed, count: int) -> str:
+    """Made-up words from a large vocabulary, with frequencies like those of a language."""
+    pick = random.Random(seed)
+    return " ".join(f"w{int(200_000 ** pick.random())}" for _ in range(count))
+
+
+def reordered(item: str) -> str:
+    """`item` with its four quarters in reverse order."""
+    return ", ".join(" ".join(clause) for clause in np.array_split(item.split(), 4)[::-1])
+
+
+def test_reordered_clauses_are_found_through_the_latent_space_alone(frame):
+    items = [(number, zipf_text(number, 28), "the answer" if number % 2 else None) for number in range(20)]
+    texts = [f"{zipf_text(f'a{number}', 50 + number)} {reordered(item)} and so on" for number, item, _ in items]
+    texts += [f"{edited(reordered(items[1][1]), 0, edits=7)}{answer}" for answer in ("? The answer!", "?")]
+    docs, benchmark = frame(DOCS, enumerate([*texts, items[0][1]])), frame(BENCHMARK, items)
+
+    leaks = find_leaks(docs, benchmark).selectExpr("doc_id", "inline(leaks)").collect()
+    expected = [(number, number, False) for number in range(20)] + [(20, 1, False), (22, 0, True)]
+    assert sorted(leak[:3] for leak in leaks) == expected and all(0.4 <= leak.cosine <= 1 for leak in leaks)
+
+    def without_loadings(*arguments):
+        space = fit_latent_space(*arguments)
+        return replace(space, loadings=0 * space.loadings)
+
+    with patch.object(decontamination, "fit_latent_space", without_loadings):
+        assert rows_of(find_leaks(docs, benchmark).where("size(leaks) > 0").select("doc_id")) == [(22,)]
+
+
+def test_twenty_thousand_passages_take_one_pass(frame):
+    items = [zipf_text(number, 20 + number % 13) for number in range(20_000)]
+    leaks = [edited(item, 0, edits=5) for item in items[:100]] + list(map(reordered, items[100:300])) + [""] * 200
+    texts = [f"{zipf_text(f'a{at}', 100 + at % 32)} {leak} {zipf_text(f'b{at}', 100)}" for at, leak in enumerate(leaks)]
+    with patch.object(decontamination, "_searched", wraps=decontamination._searched) as search:
+        found = find_leaks(frame(DOCS, enumerate(texts)), frame("item_id long, text string", enumerate(items)))
+    pairs = rows_of(found.selectExpr("doc_id", "explode(leaks.item_id)"))
+    assert search.call_count == 1 and all(doc_id == item_id < 300 for doc_id, item_id in pairs)
+    assert sum(doc_id < 100 for doc_id, _ in pairs) == 100 and len(pairs) >= 100 + 0.9 * 200
 
 
 def best_overlap(text: str, item: str, answer: str | None) -> float:
@@ -133,18 +201,20 @@ def test_items_with_their_rare_words_replaced_are_found_as_by_checking_all_pairs
     assert_same_rows(leaks.select("doc_id", "item_id", "overlap"), expected * 2)
 
 
-def test_a_short_item_is_found_word_for_word_beside_its_answer(frame):
+def test_a_short_item_is_found_word_for_word_and_beside_its_answer_if_it_has_one(frame):
     # The questions and answers are made up for the test.
     question, choice = "Who founded the Velmar guild?", "Tin or brass?"
-    items = [(1, question, "Orla Tesk"), (2, choice, "brass"), (3, question, None)]
+    items = [(1, question, "Orla Tesk"), (2, choice, "brass"), (3, question, None), (4, choice, None), (5, "?", None)]
     cases = [
-        (f"{question} Orla Tesk", [1]),
-        (planted(1, f"Orla Tesk. {prose('between', 50)} {question.upper()}"), [1]),
-        (planted(2, question), []),
-        (planted(3, f"{question} {prose('between', 150)} Orla Tesk"), []),
+        (f"{question} Orla Tesk", [1, 3]),
+        (planted(1, f"Orla Tesk. {prose('between', 50)} {question.upper()}"), [1, 3]),
+        (planted(2, question), [3]),
+        (planted(3, f"{question} {prose('between', 150)} Orla Tesk"), [3]),
         (planted(4, "Who founded the old Velmar guild? Orla Tesk"), []),
         (planted(5, choice), []),
         (planted(6, f"{choice} Brass."), [2]),
     ]
-    docs = frame(DOCS, [(7, text) for text, _ in cases])
-    assert_same_rows(find_leaks(docs, frame(BENCHMARK, items)).select("text", "leaks.item_id"), cases)
+    docs, benchmark = frame(DOCS, [(7, text) for text, _ in cases]), frame(BENCHMARK, items)
+    with warns(UserWarning, match="1 benchmark items are too short"):
+        assert_same_rows(find_leaks(docs, benchmark).select("text", "leaks.item_id"), cases)
+    assert rows_of(unsearched_items(benchmark)) == [(4, choice)]
