@@ -1,7 +1,8 @@
 """Comparing the sets of a team, however large it is, first by their signatures and then in full.
 
-Members are rows `(team, set_id, component, is_core)`. The core of a team need not be compared with itself, and
-neither need two members of one component. A team is cut into blocks, and a task compares two blocks at a time.
+Members are rows `(team, set_id, component, party)`. Two members of one component need no comparison. Neither do two
+of one party, so the largest party of a team, its *core*, is never even brought together. A team is cut into
+blocks, and a task compares two blocks at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,15 +27,16 @@ _MEETING = ["team", "left", "right"]
 
 
 def plausible_members(members: DataFrame, hasher: MinHasher) -> DataFrame:
-    """`(hub, set_id)` of the stored members whose `signature` comes close enough to one of another component."""
+    """`(hub, set_id, n_shingles, component)` of the stored members whose `signature` is close to a foreign one."""
+    schema = members.select("hub", "set_id", "n_shingles", "component").schema
 
     def screen(met: pa.RecordBatch) -> pa.RecordBatch:
         is_plausible = np.zeros(met.num_rows, bool)
         for one, others, _ in _plausible_partners(met, hasher, met["component"].to_numpy()):
             is_plausible[one] = is_plausible[others] = True
-        return met.select(["hub", "set_id"]).filter(is_plausible)
+        return met.select(schema.names).filter(is_plausible)
 
-    return _per_meeting(_seated(members, F.lit(1 / BLOCK_SETS)), screen, "hub long, set_id long")
+    return _per_meeting(_seated(members, F.lit(1 / BLOCK_SETS)), screen, schema.toDDL())
 
 
 def confirmed_links(members: DataFrame, shingles: DataFrame, hasher: MinHasher, threshold: Fraction) -> DataFrame:
@@ -63,17 +65,19 @@ def _seated(members: DataFrame, room: Column) -> DataFrame:
 
     The blocks outside the core come first. They meet all blocks, and those of the core meet only them.
     """
-    is_core, outer, inner = F.col("is_core"), F.col("outer"), F.col("inner")
-    sizes = members.groupBy("team").agg(
-        F.ceil(F.sum(F.when(is_core, 0).otherwise(room))).alias("outer"),
-        F.ceil(F.sum(F.when(is_core, room).otherwise(0))).alias("inner"),
+    parties = members.groupBy("team", "party").agg(F.sum(room).alias("room"))
+    teams = parties.groupBy("team").agg(
+        F.max_by("party", "room").alias("core"),
+        F.ceil(F.max("room")).alias("inner"),
+        F.ceil(F.sum("room") - F.max("room")).alias("outer"),
     )
+    is_core, outer, inner = F.col("party") == F.col("core"), F.col("outer"), F.col("inner")
     lot = F.xxhash64("team", "set_id")
     block = F.when(is_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     met = F.explode(F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1))
-    seated = lookup(members, sizes.where(outer > 0), "team").withColumn("block", block).withColumn("met", met)
+    seated = lookup(members, teams.where(outer > 0), "team").withColumn("block", block).withColumn("met", met)
     ends = {"left": F.least("block", "met"), "right": F.greatest("block", "met")}
-    return seated.withColumns(ends).drop("is_core", "outer", "inner", "met")
+    return seated.withColumns(ends).drop("party", "core", "outer", "inner", "met")
 
 
 def _per_meeting(seated: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@
 """
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
 from linkvox.llm.arrays import binary_array, list_array
-from linkvox.llm.batches import map_slices
+from linkvox.llm.batches import broadcast, map_slices
+from linkvox.llm.bloom import BloomFilter
 from linkvox.llm.documents import DOCUMENT, keyed_texts, row_key
 from linkvox.llm.minhash import MinHasher
 from linkvox.llm.minhash_teams import confirmed_links, plausible_members
@@ -51,8 +53,8 @@ def find_near_duplicates(
     sketches = store(map_slices(texts, lambda part: _sketch(part, width, hasher), _SKETCHES))
     classes = _classes(sketches)
     seats = _shared_seats(classes)
-    shingles = _full_sets(texts, classes.join(seats.select("set_id").distinct(), "set_id"), sketches, width)
-    components = _components(classes, seats, shingles, hasher, Fraction(threshold).limit_denominator(10**6))
+    shingles = _full_sets(texts, classes.join(seats.select("set_id").distinct(), "set_id"), width)
+    components = _components(seats, shingles, hasher, Fraction(threshold).limit_denominator(10**6))
 
     grouped = classes.join(components, "set_id", "left").where("rows > 1 or component is not null")
     grouped = store(grouped.select("digest", "first_id", "rows", F.coalesce("component", "set_id").alias("component")))
@@ -92,72 +94,60 @@ def _sketch(part: pa.RecordBatch, width: int, hasher: MinHasher) -> dict:
 def _classes(sketches: DataFrame) -> DataFrame:
     """Each distinct set with its sketch, a `set_id`, its `rows`, their `first_id` and one `document` that has it."""
     classes = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature", "buckets")
-    facts = [F.min("document").alias("document"), F.min("document.doc_id").alias("first_id"), F.count("*").alias("rows")]
-    return store_tidily(classes.agg(*facts).withColumn("set_id", F.monotonically_increasing_id()))
+    classes = classes.agg(
+        F.min("document").alias("document"), F.min("document.doc_id").alias("first_id"), F.count("*").alias("rows")
+    )
+    return store_tidily(classes.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _shared_seats(classes: DataFrame) -> DataFrame:
-    """`(bucket, set_id, hub, hub_popularity)` for the buckets that have several sets."""
-    seats = classes.select(F.explode("buckets").alias("bucket"), "set_id")
+    """`(bucket, set_id, n_shingles, hub)` for the buckets with several sets. Hubs compare by their popularity."""
+    seats = classes.select(F.explode("buckets").alias("bucket"), "set_id", "n_shingles")
     seats = lookup(seats, seats.groupBy("bucket").count().where("count > 1"), "bucket")
-    popularity = F.sum("count").over(Window.partitionBy("set_id")).alias("popularity")
-    seats = store_tidily(seats.select("bucket", "set_id", popularity))
-    hubs = seats.groupBy("bucket").agg(F.max(F.struct("popularity", "set_id")).alias("best"))
-    hubs = hubs.selectExpr("bucket", "best.set_id AS hub", "best.popularity AS hub_popularity")
-    return store(lookup(seats.drop("popularity"), hubs, "bucket"))
+    seats = store_tidily(seats.withColumn("popularity", F.sum("count").over(Window.partitionBy("set_id"))))
+    hubs = seats.groupBy("bucket").agg(F.max(F.struct("popularity", "set_id", "n_shingles")).alias("hub"))
+    return store(lookup(seats.drop("count", "popularity"), hubs, "bucket"))
 
 
-def _full_sets(texts: DataFrame, wanted: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """`(set_id, signature, shingles)` for the `wanted` classes, made anew from their texts."""
+def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """`(set_id, signature, shingles)` for the `wanted` classes, made anew from their texts.
 
-    def pack(part: pa.RecordBatch) -> dict:
-        shingles = ShingleSets.of_texts(part["text"], width).pack()
-        return {"set_id": part["set_id"], "signature": part["signature"], "shingles": shingles}
+    A Bloom filter drops nearly all other texts where they are read, so that only the wanted sets are shuffled.
+    """
 
-    chosen = lookup(texts, wanted.select("document", "set_id", "signature"), "document", skewed_like=sketches)
-    packed = map_slices(chosen, pack, "set_id long, signature binary, shingles binary")
-    return store_tidily(packed.dropDuplicates(["set_id"]))
+    def text_hashes(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["document"].field("text_hash").to_numpy().view(np.uint64)
 
+    def pack(part: pa.RecordBatch) -> dict:
+        chosen = part.filter(sieve.value.holds(text_hashes(part)))
+        return {"document": chosen["document"], "shingles": ShingleSets.of_texts(chosen["text"], width).pack()}
 
-def _components(
-    classes: DataFrame, seats: DataFrame, shingles: DataFrame, hasher: MinHasher, threshold: Fraction
-) -> DataFrame:
-    """`(set_id, component)` of the sets that link with a candidate."""
+    wanted, measured = store_measuring(wanted.select("document", "set_id", "signature"), rows=F.count("*"))
+    filled = BloomFilter.empty(measured["rows"]).including(wanted.select("document"), partial(map, text_hashes))
+    sieve = broadcast(texts.sparkSession, filled)
+    packed = map_slices(texts, pack, f"{DOCUMENT}, shingles binary").dropDuplicates(["document"])
+    return store_tidily(packed.join(wanted.hint("merge"), "document").drop("document"))
 
-    def links_within(members: DataFrame) -> DataFrame:
-        sized = store(members.join(classes.select("set_id", "n_shingles"), "set_id"))
-        return store_tidily(confirmed_links(sized, shingles, hasher, threshold))
 
-    links = links_within(_followings(seats))
+def _components(seats: DataFrame, shingles: DataFrame, hasher: MinHasher, threshold: Fraction) -> DataFrame:
+    """`(set_id, component)` of the sets that link with a candidate."""
+    links = store_tidily(confirmed_links(store(_followings(seats)), shingles, hasher, threshold))
     components = connected_components(links).toDF("set_id", "component")
-    unsettled = _unsettled(seats, components).join(classes.select("set_id", "signature"), "set_id")
-    plausible = plausible_members(store(unsettled), hasher).distinct().withColumnRenamed("hub", "team")
-    plausible, measured = store_measuring(_with_component(plausible, components), rows=F.count("*"))
+
+    known = shingles.select("set_id", "signature").join(components, "set_id", "left")
+    component = F.coalesce("component", "set_id")
+    roles = {"team": F.col("bucket"), "hub": F.col("hub.set_id"), "component": component, "party": component}
+    plausible = plausible_members(store(seats.join(known, "set_id").withColumns(roles)), hasher)
+    teams, measured = store_measuring(plausible.distinct().withColumnRenamed("hub", "team"), rows=F.count("*"))
     if not measured["rows"]:
         return components
-    return connected_components(links.union(links_within(_with_core(plausible)))).toDF("set_id", "component")
+    further = confirmed_links(teams.withColumn("party", F.col("component")), shingles, hasher, threshold)
+    return connected_components(links.union(store_tidily(further))).toDF("set_id", "component")
 
 
 def _followings(seats: DataFrame) -> DataFrame:
-    """A team for each hub, whose core are the sets that have no more popular one."""
-    best_hub = F.max(F.struct("hub_popularity", "hub"))["hub"].alias("team")
-    followers = seats.where("hub != set_id").groupBy("set_id").agg(best_hub)
-    members = followers.select("team", F.explode(F.array("set_id", "team")).alias("set_id")).distinct()
-    return members.withColumns({"component": F.col("set_id"), "is_core": F.col("set_id") != F.col("team")})
-
-
-def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """A team for each bucket whose sets lie in several components."""
-    return _with_core(store(_with_component(seats.selectExpr("bucket AS team", "set_id", "hub"), components)))
-
-
-def _with_component(members: DataFrame, components: DataFrame) -> DataFrame:
-    return members.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-
-
-def _with_core(members: DataFrame) -> DataFrame:
-    """The teams that have several components, with the largest of those as their core."""
-    sizes = members.groupBy("team", "component").count()
-    teams = sizes.groupBy("team").agg(F.max(F.struct("count", "component")).alias("core"), F.count("*").alias("parts"))
-    cores = teams.where("parts > 1").select("team", F.col("core.component").alias("core"))
-    return lookup(members, cores, "team").withColumn("is_core", F.col("component") == F.col("core")).drop("core")
+    """A team for each hub, in which it faces the party of the sets that have no more popular one."""
+    followers = seats.where("hub.set_id != set_id").groupBy("set_id", "n_shingles").agg(F.max("hub").alias("hub"))
+    both = F.array(F.struct("set_id", "n_shingles"), F.col("hub").dropFields("popularity"))
+    members = followers.select(F.col("hub.set_id").alias("team"), F.inline(both)).distinct()
+    return members.withColumns({"component": F.col("set_id"), "party": F.col("set_id") == F.col("team")})
