@@ -37,7 +37,9 @@ def train_quality_model(
 
     The fit takes a fixed pseudo-random sample of the rated documents: at most `max_examples`, with at most
     `max_bytes` of text together. Ratings with a null or without a document are ignored, and repeated rows
-    count once. A document with different grades is an example of each.
+    count once. A document with different grades is an example of each. A null text is the empty one, a text is
+    never cut but left out if it alone exceeds `max_bytes`, and without any example the model has no grades.
+    Further columns of either table are ignored, whatever their names.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     sizes = docs.select("doc_id", row_key().alias("document"), F.octet_length(text_or_empty()).alias("bytes"))
@@ -65,8 +67,9 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
 
     A probability of exactly `min_probability` selects. A null text is graded as the empty one, and neither is
     ever selected. A model that has seen one grade gives that to all; one that has seen none gives nulls and
-    selects nothing. Rows are treated one by one, without a shuffle, so repeated rows repeat and an empty table
-    stays empty; columns of the three names are replaced.
+    selects nothing. A very long text is graded by all its words, the last as much as the first. Rows are treated
+    one by one, without a shuffle, so repeated rows repeat and an empty table stays empty; columns of the three
+    names are replaced.
     """
     shared = broadcast(docs.sparkSession, model)
 

@@ -29,8 +29,9 @@ def sample_pieces(docs: DataFrame, model: str, samples: int = 2, alpha: float =
     - `round_trip`, whether decoding gives back the very text, as it does unless the model normalises it.
 
     Samples depend only on `seed`, `doc_id` and the text, so retries and repeated rows give the same ones; null
-    is an id like any other. A text with too few segmentations gets them all, with a score of 0, and a null or
-    empty one gets one without ids. There is no shuffle, an empty table stays empty, and `samples` is replaced.
+    is an id like any other. Segmentations that tie in probability have equal chances, and the seeded noise decides.
+    A text with too few segmentations gets them all, with a score of 0, and a null or empty one gets one without
+    ids. There is no shuffle, an empty table stays empty, and `samples` is replaced.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
@@ -49,6 +50,8 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", text: str = "te
     """Add or replace the column `text`: what `sentencepiece` decodes from the column `ids`.
 
     An empty list gives the empty text. A null list, or one with a null or an id outside the model, gives null.
+    A list of any length is decoded whole. Rows are treated one by one, without a shuffle, so repeated rows repeat,
+    an empty table stays empty, and all other columns pass through.
     """
     codec = broadcast(rows.sparkSession, _Codec(TokenizerFile.read(model).content))
 

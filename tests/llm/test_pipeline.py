@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 
-from corpus_pipeline import COLUMNS, STAGES, keep_known_languages
+from corpus_pipeline import COLUMNS, STAGES, keep_known_languages, run
+from linkvox.llm import queries
 from linkvox.llm.tables import SCHEMAS
 from tests.llm.corpus import edited, prose
 from tests.support.built_tables import arrow_table
@@ -35,3 +36,19 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, c
 def test_without_any_label_all_documents_with_a_letter_stay(spark, frame):
     rows = [document(1, "word", None), document(2, "123", None), document(3, None, None)]
     assert rows_of(keep_known_languages(spark, frame(SCHEMAS["documents"], rows), "")) == rows[:1]
+
+
+def test_a_text_that_two_languages_tie_for_goes(spark, frame):
+    rows = [document(1, "same left", "a"), document(2, "same right", "b"), document(3, "same", None)]
+    assert_same_rows(keep_known_languages(spark, frame(SCHEMAS["documents"], rows), ""), rows[:2])
+
+
+def test_the_answers_of_the_benchmark_table_count(spark, tmp_path):
+    # The question and its answer are made up for the test.
+    benchmark = arrow_table(f"{SCHEMAS['benchmark']}, answer int", [(1, "Velmar's age?", 412)])
+    rows = [document(1, f"{prose(1, 80)} Velmar's age? 412."), document(2, f"{prose(2, 80)} Velmar's age? Unknown.")]
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    pq.write_table(arrow_table(SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
+    checked = queries.decontamination(spark, str(tmp_path))
+    assert_same_rows(checked.select("doc_id", "contaminated"), [(1, True), (2, False)])
+    assert rows_of(run(spark, str(tmp_path)).select("doc_id")) == [(2,)]

@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +59,55 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert [*fitted.weights, *fitted.thresholds] == approx([*weights, *thresholds], abs=0.15)
 
 
+def plain_features(text: str) -> dict:
+    """The features of an ASCII text by their names, without any hashing."""
+    terms = re.findall("[a-z0-9]+", text.lower())
+    shapes = Counter(re.sub("[0-9]", "9", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text))).split())
+    pairs = list(pairwise(terms))
+    return {
+        **{("word", term): 1 for term in terms},
+        **{("shape", shape): (count / shapes.total()) ** 0.5 for shape, count in shapes.items()},
+        **{("repeats", step): 1 for step in range(10 * (len(pairs) - len(set(pairs))) // max(len(pairs), 1))},
+        **{("length", step): 1 for step in range(len(terms).bit_length())},
+    }
+
+
+def dense(rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """The slots in use, and a matrix with a column for each."""
+    slots, column = np.unique(rows.slots, return_inverse=True)
+    matrix = np.zeros((len(rows.bounds) - 1, len(slots)))
+    np.add.at(matrix, (np.repeat(range(len(matrix)), np.diff(rows.bounds)), column), rows.values)
+    return slots, matrix
+
+
+def test_hashed_features_have_the_products_of_the_named_ones():
+    texts = [rated_text(seed)[0][:150] for seed in range(12)] + ["", "One", "A1, b22; A1, b22; A1, b22!"]
+    named = list(map(plain_features, texts))
+    products = [[sum(value * other.get(name, 0) for name, value in one.items()) for other in named] for one in named]
+    _, matrix = dense(text_features(pa.array(texts)))
+    assert matrix @ matrix.T == approx(np.array(products), abs=1e-5)
+
+
+def test_grades_are_those_of_the_dense_model_and_likelier_than_without_weights(docs, model):
+    graded = grade_documents(docs.where("doc_id >= 400"), model, min_grade=2).collect()
+    slots, matrix = dense(text_features(pa.array([row.text for row in graded])))
+    at_most = 1 / (1 + np.exp((matrix @ model.weights[slots])[:, None] - [-np.inf, *model.thresholds, np.inf]))
+    chances = np.diff(at_most)
+    assert [row.expected_grade for row in graded] == approx(chances @ [1, 3, 5], abs=1e-5)
+    assert [row.tail_probability for row in graded] == approx(1 - chances[:, 0], abs=1e-5)
+    level = np.array([rated_text(row.doc_id)[1] // 2 for row in graded])
+    by_shares = np.log(np.bincount(level)[level] / len(level)).sum()
+    assert np.log(chances[np.arange(len(level)), level]).sum() > by_shares / 5
+
+
+def test_further_columns_do_not_change_the_fit(frame, cluttered):
+    rows = [(seed, rated_text(seed)[0]) for seed in range(40)]
+    ratings = frame(RATINGS, [(seed, rated_text(seed)[1]) for seed in range(40)])
+    plain = train_quality_model(frame(DOCS, rows), ratings, steps=20)
+    other = train_quality_model(cluttered(rows), ratings.selectExpr("*", "'x' text", "1 bytes", "2 document"), steps=20)
+    assert np.array_equal(plain.weights, other.weights) and plain.weights.any()
+
+
 def test_held_out_documents_are_graded_in_order(docs, model):
     graded = grade_documents(docs.where("doc_id >= 400"), model, min_grade=5).collect()
     assert model.grades.tolist() == [1, 3, 5]

@@ -118,3 +118,15 @@ def test_decoding_is_that_of_the_library(frame, model):
 def test_a_text_that_the_model_changes_is_no_round_trip(frame):
     sampled = sample_pieces(frame(DOCS, [(1, "a▁b")]), PIECE_MODEL, samples=1).select(F.inline("samples"))
     assert rows_of(decode_pieces(sampled, PIECE_MODEL).select("text", "round_trip")) == [("a b", False)]
+
+
+def test_tied_segmentations_have_equal_chances(model):
+    firsts = Counter(samples[0][0] for samples in draw(["▁in"] * 4_000, Vocabulary.of(model, alpha=0.0), count=1))
+    assert list(firsts.values()) == approx([1_000] * 4, rel=0.1)
+
+
+def test_repeated_long_and_no_rows_are_decoded_beside_other_columns(cluttered, model):
+    texts = ["twice", "twice", prose("long", 20_000)]
+    rows = cluttered([(model.encode(text), 7) for text in texts], "ids array<int>, text int")
+    assert rows_of(decode_pieces(rows, PIECE_MODEL).select("text", "samples")) == [(text, "mine") for text in texts]
+    assert decode_pieces(rows.limit(0), PIECE_MODEL).isEmpty()
