@@ -17,8 +17,8 @@ from linkvox.llm.html_lines import DOUBTED, Line, Setting, page_lines
 LINK_SHARE = 0.7
 # Stretches, and declared articles, with less than this share of the largest one's text are asides.
 MINOR_SHARE = 0.3
-# Seeming furniture around a title is the page itself if at most this share of its text lies outside it, and
-# if it holds a declared article or this many characters.
+# Seeming furniture at a heading is the page itself if less than this share of its text lies outside it, and if it
+# holds a declared article or this many characters, or the most text under a name that is only partly suspect.
 WRAPPED_SHARE = 0.1
 WRAPPED_CHARS = 200
 # So many like containers, each opened by a line that is short enough for a name or date, are a thread of posts.
@@ -69,6 +69,8 @@ def main_text(page: str, window: int, surge_chars: int) -> str:
     declared = [bool(line) and line.setting.article in articles for line in profile]
     inside = list(stretches([length * is_inside for length, is_inside in zip(lengths, declared)], window, surge_chars))
     outside = [span for span in stretches(lengths, window, surge_chars) if not any(declared[slice(*span)])]
+    if inside:
+        outside = [span for span in outside if any(line.setting.weight > DOUBTED for line in _lines(profile, span))]
     threads = {span for span in inside + outside if _opening(_lines(profile, span)) in names}
     kept = list(_declared_stretches(profile, inside, threads))
     least = sum(_length(line) for span in kept for line in _lines(profile, span)) / MINOR_SHARE
@@ -92,11 +94,15 @@ def stretches(lengths: list[int], window: int, surge_chars: int) -> Iterator[Spa
 
 def _unwrapped(lines: list[Line]) -> list[Line]:
     """Give full weight to seeming furniture that is the page itself, such as a form around it or a menu left open."""
-    sizes = _lengths_by(lines, "furniture", _plain_length)
-    for own in (line.setting for line in lines if _is_title(line) or line.setting.heading and line.setting.weight):
-        size = sizes[own.furniture]
-        if sizes[0] <= WRAPPED_SHARE * size and (size >= WRAPPED_CHARS or own.article > own.furniture):
-            return [_at_full_weight(line) if line.setting.furniture == own.furniture else line for line in lines]
+    sizes = _lengths_by([line for line in lines if not _is_title(line)], "furniture", _plain_length)
+    largest = max(sizes, key=sizes.get, default=0)
+    for above, line in pairwise(lines[:1] + lines):
+        own, size = line.setting, sizes[line.setting.furniture]
+        is_likely = own.weight > DOUBTED and own.furniture == largest
+        if own.furniture and (own.heading or _is_title(above) and is_likely):
+            share = WRAPPED_SHARE if _is_title(line) else min(WRAPPED_SHARE, own.weight)
+            if sizes[0] < share * size and (size >= WRAPPED_CHARS or own.article > own.furniture or is_likely):
+                return [_at_full_weight(one) if one.setting.furniture == own.furniture else one for one in lines]
     return lines
 
 
@@ -130,8 +136,8 @@ def _profile(content: list[Line], articles: set[int], names: set[Line], window:
     """The page line by line, with None for an empty one.
 
     Nothing lies between the lines of containers of the same pattern. In a declared element, the same holds for
-    containers of one shape that each just wrap a line, and a post stands one line further off. So does doubted
-    text anywhere, unless it is shaped like its declared neighbour.
+    containers of one shape that each just wrap a line, and a dive lies before each post. Doubted text stands one
+    line further off, unless it is shaped like its declared neighbour.
     """
     held = Counter(line.setting.container for line in content)
 
@@ -143,8 +149,9 @@ def _profile(content: list[Line], articles: set[int], names: set[Line], window:
         are_alike = is_declared and above.shape == below.shape
         if above.pattern == below.pattern or are_alike and held[above.container] == held[below.container] == 1:
             return 0
-        stands_off = is_declared and line in names or above.furniture != below.furniture and not are_alike
-        return min(line.gap + stands_off, window)
+        if is_declared and line in names:
+            return window
+        return min(line.gap + (above.furniture != below.furniture and not are_alike), window)
 
     profile = content[:1]
     for before, line in pairwise(content):

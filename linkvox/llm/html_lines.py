@@ -37,8 +37,8 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
 ARTICLE_WORDS = frozenset("main article articlebody".split())
-# What text weighs in a form, or in an element whose class or id is one of these words. Reader comments are prose
-# like the article, so that their length does little to dispel the doubt.
+# What text weighs in a form, in an article within another, or in an element whose class or id is one of these words.
+# Reader comments are prose like the article, so that their length does little to dispel the doubt.
 DOUBTED = 0.25
 WORD_WEIGHTS = dict.fromkeys(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs consent cookie cookies
@@ -200,7 +200,8 @@ class _Reader:
             weight = 0.0
         else:
             harmless = "header" if is_byline or name in HEADINGS else None
-            weight = min([DOUBTED if name == "form" else 1.0, *(_weight_of(mark, harmless) for mark in marks)])
+            is_suspect = name == "form" or name == "article" and self.open_count["article"]
+            weight = min([DOUBTED if is_suspect else 1.0, *(_weight_of(mark, harmless) for mark in marks)])
         declared_as = ARTICLE_WORDS.intersection((name, values.get("role"), values.get("itemprop")))
         is_article = declared_as and not self.open_count["article"]
         number, is_container = next(self.numbers), name not in INLINE and name not in PARAGRAPHS

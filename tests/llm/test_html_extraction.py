@@ -86,6 +86,8 @@ def test_unlabelled_sidebars_menus_and_comments_in_a_declared_element_go(region,
         THREAD,
         "<section><h2>Readers say</h2>" + f"<div><b>Name</b><p>{FIRST}.</p></div>" * 3,
         "<div>" + f"<div class=c><p>Name, Monday</p><p>{ASIDE}.</p></div>" * 4,
+        "<h3>Three replies</h3>" + f"<div><p>Name</p><p>{ASIDE}.</p></div>" * 3,
+        f"<article><header>Name</header><p>{ASIDE}.</p></article>" * 2,
         f"<section id=comments><h2>Comments</h2><div class=comment><p>{COMMENT}.</p></div>",
     ],
     ids=len,
@@ -156,6 +158,10 @@ def test_text_that_far_outweighs_the_declared_article_stays():
         (f"<div><div><h1>A</h1><p>{ASIDE}</div></div><div><div><p>{FIRST}", f"A\n{ASIDE}\n{FIRST}"),
         (f"<div class=masthead><h1>Site</h1>Motto</div><div><p>A</div><div id=comments>{COMMENT}", "A"),
         (f"<div><div>{ASIDE}</div></div><div><h1>A</h1><p>{prose(5, 6)}", f"A\n{prose(5, 6)}"),
+        (f"<h1>A</h1><div class=layout-sidebar-right><p>{ASIDE}</p></div>", f"A\n{ASIDE}"),
+        (f"<div><h1>A</h1><p>{ASIDE}</div><div id=comments><h3>Comments</h3><p>{COMMENT}<p>{FIRST}", f"A\n{ASIDE}"),
+        (f"<div class=ad>{COMMENT}</div><article><h1>A</h1><p>B</article>", "A\nB"),
+        (f"<form><div class=site-header><h2>Site</h2></div><div><h2>A</h2><p>{SECOND}</div></form>", f"A\n{SECOND}"),
         (f"<nav>{FIRST}</nav><ul>{MENU}</ul>", ""),
     ],
     ids=lambda value: value[:25],
