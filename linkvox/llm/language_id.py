@@ -9,15 +9,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.functions.names import unused_name
-from linkvox.llm.arrays import list_array, mix, owners, run_starts
+from linkvox.llm.arrays import mix, owners
 from linkvox.llm.batches import broadcast, map_slices, with_computed
-from linkvox.llm.documents import DOCUMENT, UNDETERMINED, keyed_texts, row_key
-from linkvox.llm.language_scores import GAIN_SCALE, Evidence, Scorer, distinct, grams, has_letters
+from linkvox.llm.documents import UNDETERMINED, row_key
+from linkvox.llm.language_scores import GAIN_SCALE, VERDICTS, GainTable, Scorer, distinct, grams, has_letters
+from linkvox.llm.language_tail import verdicts_with_tail
 from linkvox.llm.words import letter_words
 from linkvox.operators.skew import lookup
 from linkvox.storage.workspace import store, store_tidily
@@ -29,13 +29,10 @@ UNSEEN_COUNT = 0.1
 WHOLE_WORD = 0
 WORD_BYTES = 4 << 20
 
-_VERDICTS = "lang_pred string, score double"
-_BEGUN = f"{DOCUMENT}, batch long, gains array<long>, known long, words long, has_letter boolean, text string"
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `head`, and the stored `tail(feature, lang, gain)` of all other features; None if there are none."""
+    """The `head`, and the stored `tail(feature, language, gain)` of all other features; None if there are none."""
 
     head: Scorer
     tail: DataFrame | None
@@ -63,10 +60,11 @@ def train_language_model(docs: DataFrame, longest_gram: int = 5, head_entries: i
     sizes = dict(totals.groupBy("lang").agg(F.sum("entries")).collect())
     unseen = F.least(F.lit(UNSEEN_FREQUENCY), UNSEEN_COUNT / F.max("total").over(Window.partitionBy("length")))
     gain = F.round(GAIN_SCALE * F.log(F.col("count") / F.col("total") / F.col("unseen"))).cast("int")
-    entries = lookup(counts, totals.withColumn("unseen", unseen), ["lang", "length"])
-    entries = entries.select("feature", "lang", gain.alias("gain"))
+    number = F.array_position(F.lit(sorted(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    entries = lookup(counts, totals.withColumns({"unseen": unseen, "language": number}), ["lang", "length"])
+    entries = entries.select("feature", "language", gain.alias("gain"))
     head, tail = _divided(entries, head_entries) if sum(sizes.values()) > head_entries else (entries, None)
-    return LanguageModel(Scorer(sorted(sizes), longest_gram).including(head.toArrow()), tail)
+    return LanguageModel(Scorer(sorted(sizes), longest_gram, (GainTable.of(head.toArrow()),)), tail)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,15 +77,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by all its words, like any other. Repeated rows repeat, an empty table stays empty, and columns of the two
     names are replaced. Nothing is shuffled unless the model has a tail.
     """
-    head = broadcast(docs.sparkSession, model.head)
-
-    def judge(part: pa.RecordBatch) -> dict:
-        return head.value.verdicts(head.value.evidence(part["text"]), has_letters(part["text"]))
-
     if model.tail is None:
-        return with_computed(docs, lambda: judge, _VERDICTS)
+        return _identified_in_place(docs, model.head)
     key, found = unused_name(docs, "document"), unused_name(docs, "found")
-    verdicts = _verdicts(docs, head, model.tail).select("document", F.struct("lang_pred", "score")).toDF(key, found)
+    verdicts = verdicts_with_tail(docs, model.head, model.tail)
+    verdicts = verdicts.select("document", F.struct("lang_pred", "score")).toDF(key, found)
     judged = lookup(docs.withColumn(key, row_key()), verdicts.distinct(), key, skewed_like=verdicts)
     judged = judged.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")})
     return judged.drop(key, found)
@@ -99,14 +93,23 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) ->
     Only the keys of the rejected rows are joined back, so the texts stay where they are as long as those are few.
     """
     if model.tail is None:
-        scored = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+        scored = _identified_in_place(docs.select("text", F.struct("*").alias("row")), model.head)
         return scored.where(F.col("score") >= min_score).select("row.*")
-    key, head = unused_name(docs, "document"), broadcast(docs.sparkSession, model.head)
-    verdicts = _verdicts(docs, head, model.tail).withColumnRenamed("document", key)
+    key = unused_name(docs, "document")
+    verdicts = verdicts_with_tail(docs, model.head, model.tail).withColumnRenamed("document", key)
     rejected = verdicts.where(F.col("score") < min_score).select(key).distinct()
     return lookup(docs.withColumn(key, row_key()), rejected, key, "left_anti", skewed_like=verdicts).drop(key)
 
 
+def _identified_in_place(docs: DataFrame, scorer: Scorer) -> DataFrame:
+    shared = broadcast(docs.sparkSession, scorer)
+
+    def judge(part: pa.RecordBatch) -> dict:
+        return shared.value.verdicts(shared.value.evidence(part["text"]), has_letters(part["text"]))
+
+    return with_computed(docs, lambda: judge, VERDICTS)
+
+
 def _divided(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The features in as many of the highest frequency bands as have at most `limit` entries, and all others."""
     band = F.floor(16 / GAIN_SCALE * F.max("gain").over(Window.partitionBy("feature")))
@@ -116,43 +119,6 @@ def _divided(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     return banded.where(in_head).drop("band"), banded.where(~in_head).drop("band")
 
 
-def _verdicts(docs: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
-    """`(document, lang_pred, score)` for each row, by the head and then, for the words that it lacks, by the tail.
-
-    Only those words leave the task that read the text. They travel in batches of bounded size, and a batch asks
-    for a feature once, so no feature is hot in the join.
-    """
-
-    def begin(part: pa.RecordBatch) -> dict:
-        (gains, known, words), rests = head.value.first_evidence(part["text"])
-        return {
-            "document": part["document"],
-            "batch": pa.repeat(part["row"][0], part.num_rows),
-            "gains": list_array(gains.ravel(), gains.shape[1] * np.arange(part.num_rows + 1)),
-            "known": known,
-            "words": words,
-            "has_letter": has_letters(part["text"]),
-            "text": rests,
-        }
-
-    def ask(part: pa.RecordBatch) -> dict:
-        bounds = np.append(run_starts(batch := part["batch"].to_numpy()), part.num_rows)
-        wanted = [head.value.missing_features(part["text"][start:stop]) for start, stop in zip(bounds, bounds[1:])]
-        return {"batch": np.repeat(batch[bounds[:-1]], list(map(len, wanted))), "feature": np.concatenate(wanted)}
-
-    def finish(begun: pa.Table, fetched: pa.Table) -> pa.Table:
-        rest = head.value.including(fetched).evidence(begun["text"].combine_chunks())
-        gains = begun["gains"].combine_chunks().flatten().to_numpy().reshape(rest.gains.shape)
-        whole = Evidence(gains + rest.gains, begun["known"].to_numpy() + rest.known, begun["words"].to_numpy())
-        return pa.table({"document": begun["document"], **head.value.verdicts(whole, begun["has_letter"].to_numpy())})
-
-    texts = keyed_texts(docs).withColumn("row", F.monotonically_increasing_id())
-    begun = store(map_slices(texts, begin, _BEGUN, WORD_BYTES))
-    wanted = map_slices(begun.select("batch", "text"), ask, "batch long, feature long")
-    batches = begun.groupBy("batch").cogroup(wanted.join(tail.hint("merge"), "feature").groupBy("batch"))
-    return store_tidily(batches.applyInArrow(finish, f"{DOCUMENT}, {_VERDICTS}"))
-
-
 def _count_words(part: pa.RecordBatch) -> dict:
     words, labels = letter_words(part["text"]), part["lang"].dictionary_encode()
     label = np.repeat(labels.indices.to_numpy(), words.counts)

@@ -14,6 +14,7 @@ from linkvox.llm.words import Words, letter_words
 
 # Gains are whole numbers of millionths, so their sums are the same in whatever order they are taken.
 GAIN_SCALE = 1_000_000
+VERDICTS = "lang_pred string, score double"
 
 
 class GainTable(NamedTuple):
@@ -28,6 +29,22 @@ class GainTable(NamedTuple):
     language: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def of(cls, entries: pa.Table) -> "GainTable":
+        """The table of `entries(feature, language, gain)`."""
+        features, language, gain = (entries[name].to_numpy() for name in ("feature", "language", "gain"))
+        starts = run_starts(features[order := np.argsort(features)])
+        index = pd.Index(features[order[starts]].view(np.uint64))
+        return cls(index, np.append(starts, len(order)), language[order], gain[order])
+
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry of any of `features`: the place of that feature among them, and the number of the entry."""
+        numbers = self.features.get_indexer(features)
+        places = np.flatnonzero(numbers >= 0)
+        starts = self.bounds[numbers[places]]
+        sizes = self.bounds[numbers[places] + 1] - starts
+        return np.repeat(places, sizes), ranges(starts, sizes)
+
 
 class Evidence(NamedTuple):
     """Per text a row with the `gains` of each language, and how many of its `words` anything is `known` of."""
@@ -43,15 +60,9 @@ class Scorer:
 
     languages: list[str]
     longest_gram: int
-    tables: tuple[GainTable, ...] = ()
-
-    def including(self, entries: pa.Table) -> "Scorer":
-        """A scorer that also knows the `entries(feature, lang, gain)` of further features."""
-        entries = entries.sort_by("feature")
-        features = entries["feature"].to_numpy().view(np.uint64)
-        starts, language = run_starts(features), pc.index_in(entries["lang"], pa.array(self.languages, pa.string()))
-        bounds = np.append(starts, len(features))
-        table = GainTable(pd.Index(features[starts]), bounds, language.to_numpy(), entries["gain"].to_numpy())
+    tables: tuple[GainTable, ...]
+
+    def including(self, table: GainTable) -> "Scorer":
         return Scorer(self.languages, self.longest_gram, (*self.tables, table))
 
     def evidence(self, texts: pa.Array) -> Evidence:
@@ -100,13 +111,10 @@ class Scorer:
         """Per language and word the sum of the gains of the word's features, and per word how many are known."""
         sums, hits = np.zeros((max(len(self.languages), 1), words), np.int64), np.zeros(words, np.int64)
         for table in self.tables:
-            feature = table.features.get_indexer(features)
-            owner, feature = word[feature >= 0], feature[feature >= 0]
-            sizes = table.bounds[feature + 1] - table.bounds[feature]
-            entries = ranges(table.bounds[feature], sizes)
-            cells = table.language[entries] * np.int64(words) + np.repeat(owner, sizes)
+            place, entries = table.find(features)
+            cells = table.language[entries] * np.int64(words) + word[place]
             np.add.at(sums.ravel(), cells, table.gain[entries].astype(np.int64))
-            hits += np.bincount(owner, minlength=words)
+            hits += np.bincount(word[place[run_starts(place)]], minlength=words)
         return sums, hits
 
 

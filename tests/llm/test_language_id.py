@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from linkvox.llm import language_id
+from linkvox.llm import language_id, language_tail
 from linkvox.llm.language_id import identify_languages, keep_identified, train_language_model
 from linkvox.llm.language_scores import has_letters
 from tests.llm.corpus import DOCS, SYLLABLES, odd_rows, prose
@@ -57,7 +57,8 @@ def test_a_tie_goes_to_the_first_language(frame):
 def test_every_entry_counts_as_in_plain_dictionaries_however_few_are_broadcast(
     examples, cluttered, model, monkeypatch, head_entries
 ):
-    monkeypatch.setattr(language_id, "WORD_BYTES", 500)
+    for name, value in {"BATCH_BYTES": 500, "SHARD_ENTRIES": 2_000, "ASKING_BYTES": 10_000}.items():
+        monkeypatch.setattr(language_tail, name, value)
     mixed = [f"{prose(seed, 2, 'north')} {prose(seed, 2, 'south')}" for seed in range(100, 160)]
     docs = cluttered([*enumerate(RARE_WORDS + mixed), *odd_rows()])
     divided, judge = train_language_model(examples, head_entries=head_entries), language_judge(EXAMPLES)
