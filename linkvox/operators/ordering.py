@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
+from linkvox.session import in_session, sibling_session
 from linkvox.storage.workspace import checkpoint, store
 
 Order = Sequence[Column | str]
 
-# Up to this length, Spark applies a limit per group ahead of the shuffle.
-SHORT_LIST_ROWS = 1_000
+# Spark applies a limit per group ahead of the shuffle up to the first length, and is asked to up to the second.
+DEFAULT_LIMIT_ROWS = 1_000
+SHORT_LIST_ROWS = 5_000
 # Spark numbers its output files with five digits, so only this many follow each other by name.
 MAX_SLICES = 100_000
 
@@ -34,7 +36,11 @@ def top_rows(rows: DataFrame, order: Order, count: int, within: Sequence[str] =
     if not within:
         rows = rows.orderBy(*order).limit(count)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    best = rows.withColumn("position", position).where(F.col("position") <= count)
+    if count <= DEFAULT_LIMIT_ROWS:
+        return best
+    limiting = sibling_session(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)})
+    return in_session(rows.sparkSession, store(in_session(limiting, best)))
 
 
 def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:

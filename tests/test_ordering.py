@@ -1,10 +1,12 @@
 import random
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from linkvox.operators import ordering
 from linkvox.operators.ordering import number_slices, sort_into_slices, top_rows, with_position, with_running_share
 from linkvox.operators.skew import lookup
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -62,9 +64,16 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 
 def test_short_and_long_top_lists_have_the_same_columns(skewed):
-    short, long = (top_rows(skewed.select("value", "key"), ["value"], count, ["key"]) for count in (1_000, 1_001))
-    assert short.dtypes == long.dtypes
-    assert_same_rows(short, long)
+    short, *longer = (top_rows(skewed.select("value", "key"), ["value"], n, ["key"]) for n in (1_000, 1_001, 5_001))
+    for long in longer:
+        assert short.dtypes == long.dtypes and long.sparkSession is skewed.sparkSession
+        assert_same_rows(short, long)
+
+
+def test_a_list_beyond_the_default_limit_is_cut_before_the_shuffle_too(skewed):
+    with patch.object(ordering, "store", wraps=ordering.store) as store:
+        top_rows(skewed, ["value"], 2_000, within=["key"])
+    assert "WindowGroupLimit" in plan_of(store.call_args.args[0]).split("Exchange")[-1]
 
 
 def test_rows_are_computed_once_and_sorted_into_a_bounded_number_of_slices(spark, many_tasks, monkeypatch):
