@@ -67,17 +67,20 @@ WINDOW same AS (PARTITION BY plain)
 
 PHRASE_COLLOCATIONS = rf"""
 WITH pieces AS MATERIALIZED (
-    SELECT lang, regexp_extract_all(piece, '[^\t ]+') AS words
+    SELECT row_number() OVER () AS number, lang, regexp_extract_all(piece, '[^\t ]+') AS words
     FROM (SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex({_LOWER}, '[.,;:!?\n-\r]')) AS piece
           FROM documents)
 ),
 totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+runs AS (
+    SELECT lang, [word, lead(word) OVER later, lead(word, 2) OVER later, lead(word, 3) OVER later,
+                  lead(word, 4) OVER later] AS run
+    FROM (SELECT number, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces)
+    WINDOW later AS (PARTITION BY number ORDER BY place)
+),
 frequent AS MATERIALIZED (
-    SELECT lang, phrase, size, count(*) AS f
-    FROM (SELECT lang, size, unnest(list_transform(range(1, len(words) + 2 - size),
-                                                   lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
-          FROM pieces, range(1, 6) AS sizes(size))
-    GROUP BY ALL HAVING count(*) >= 100
+    SELECT lang, array_to_string(run[:size], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, unnest(range(1, list_count(run) + 1)) AS size FROM runs) GROUP BY ALL HAVING count(*) >= 100
 ),
 cuts AS (
     SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM frequent own

@@ -19,6 +19,7 @@ import corpus_pipeline
 from linkvox.llm import queries, queries_sql
 from linkvox.llm.__main__ import main
 from linkvox.llm.encoders import TokenizerFile
+from linkvox.llm.html_extraction import main_text
 from linkvox.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, SCHEMAS
 from tests.llm.corpus import odd_rows, prose
 from tests.llm.plain import base_spans
@@ -30,7 +31,8 @@ _SAMPLES = "array<struct<ids:array<int>,log_probability:double,inclusion_score:d
 COLUMNS = {
     corpus_pipeline.run: f"doc_id bigint, lang string, source string, n_chars bigint, samples {_SAMPLES}",
     queries.jaccard_groups: "doc_id bigint, n_shingles bigint, component_id bigint, group_size bigint",
-    queries.decontamination: "doc_id bigint, contaminated boolean, item_ids array<bigint>, overlap double",
+    queries.decontamination: "doc_id bigint, contaminated boolean, item_ids array<bigint>, overlap double, "
+    "cosine double",
     queries.exact_dedup: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
     queries.line_dedup: "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string",
     queries.language_id: "doc_id bigint, held_out boolean, lang_pred string, score double",
@@ -40,7 +42,11 @@ COLUMNS = {
     queries.quality_grades: "doc_id bigint, selected boolean, expected_grade double, tail_probability double, "
     "held_out boolean",
     queries.personal_data: "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
-    "base_sha256 string, spans string",
+    "base_sha256 string, spans string, scores array<double>",
+    queries.phrase_collocations: "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, "
+    "score bigint",
+    queries.minhash_groups: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean, group_size bigint",
+    queries.importance_resampling: "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint",
 }
 
 
@@ -87,9 +93,11 @@ def texts(folder: Path) -> list[tuple[int, str]]:
     return [(doc_id, text or "") for doc_id, text, *_ in table(folder, "documents")]
 
 
-@pytest.mark.parametrize("name", ["line_dedup", "jaccard_groups", "exact_dedup"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name[0].isupper()])
 def test_results_are_those_of_the_sql(result, folder, name):
-    database = duckdb.connect().register("documents", pq.read_table(folder / "documents.parquet"))
+    database = duckdb.connect()
+    for table_name in ("documents", "benchmark"):
+        database.register(table_name, pq.read_table(folder / f"{table_name}.parquet"))
     assert_same_rows(result(getattr(queries, name)), database.sql(getattr(queries_sql, name.upper())).fetchall())
 
 
@@ -128,6 +136,8 @@ def test_extracted_texts_are_the_articles(result, folder):
 
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in table(folder, "pages")]
     assert_same_rows(result(queries.html_extraction), expected)
+    for *_, page in table(folder, "pages"):
+        assert main_text((page or "").replace("article>", "div>"), window=3, surge_chars=80) == article(page)
 
 
 def test_token_counts_are_those_of_the_library(result, folder):
@@ -140,7 +150,8 @@ def test_exactly_the_documents_with_an_item_are_contaminated(result, folder):
     items = sorted(row for row in table(folder, "benchmark") if row[1])
     verbatim = [(doc_id, [item_id for item_id, item in items if item in text]) for doc_id, text in texts(folder)]
     expected = [(doc_id, bool(ids), ids, float(bool(ids))) for doc_id, ids in verbatim]
-    assert_same_rows(result(queries.decontamination), expected)
+    assert_same_rows([row[:-1] for row in result(queries.decontamination)], expected)
+    assert all((cosine > 0.4) == is_contaminated for _, is_contaminated, *_, cosine in result(queries.decontamination))
 
 
 def test_personal_data_is_that_of_the_plain_patterns(result, folder):
@@ -150,7 +161,10 @@ def test_personal_data_is_that_of_the_plain_patterns(result, folder):
         counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
         return *counts, hashlib.sha256(joined.encode()).hexdigest(), joined
 
-    assert_same_rows(result(queries.personal_data), [(doc_id, *summary(text)) for doc_id, text in texts(folder)])
+    rows = result(queries.personal_data)
+    assert_same_rows([row[:-1] for row in rows], [(doc_id, *summary(text)) for doc_id, text in texts(folder)])
+    for *_, spans, scores in rows:
+        assert 2 * len(scores) == spans.count(":") and all(0 < score <= 1 for score in scores)
 
 
 def test_the_pipeline_keeps_most_documents_but_no_copies_or_leaks(result, folder):
