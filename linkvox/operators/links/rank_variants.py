@@ -48,22 +48,21 @@ def converged_pagerank(
         raise ValueError("convergence needs a positive tolerance, and a damping and a neglected share below 1")
     fanout, followed, error = graph.forward(), damping * F.col("visits"), tolerance / (1 + tolerance)
 
-    def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column) -> DataFrame:
+    def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column, negligible: float = 0.0) -> DataFrame:
         for _ in range(steps):
-            sums = sum_contributions(fanout, state.where("visits > negligible"), ["visits"])
+            sums = sum_contributions(fanout, state.where(F.col("visits") > negligible), ["visits"])
             state = complete_contributions(nodes, sums, ["visits"]).withColumn("visits", visits)
         return state
 
-    nodes = in_session(graph.session, graph.nodes.drop("page")).withColumn("negligible", F.lit(0.0))
+    nodes = in_session(graph.session, graph.nodes.drop("page"))
     periods = [checkpoint(walk(nodes, nodes.withColumn("visits", F.lit(1.0)), PERIOD - 1, 1 + followed))]
     nodes, largest_share = periods[0].withColumnRenamed("visits", "first"), 1.0
-    nodes = nodes.withColumn("negligible", F.lit(neglected_share * error / PERIOD))
     while largest_share > (1 - neglected_share) * error:
         # Halved in every period, what a page withholds stays within its allowance however many there are.
-        period = walk(nodes.withColumn("negligible", F.col("negligible") / 2), periods[-1], PERIOD, followed)
+        period = walk(nodes, periods[-1], PERIOD, followed, neglected_share * error / PERIOD * 0.5 ** len(periods))
         period, measured = checkpoint_measuring(period, share=F.max(F.col("visits") / F.col("first")))
         periods.append(period.drop("first"))
-        nodes, largest_share = period.drop("visits"), measured["share"] or 0.0
+        largest_share = measured["share"] or 0.0
 
     visits = reduce(DataFrame.unionByName, periods).groupBy("id").agg(F.sum("visits").alias("visits"))
     visits, measured = checkpoint_measuring(visits, total=F.sum("visits"))
