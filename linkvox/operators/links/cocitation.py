@@ -79,25 +79,28 @@ def page_profiles(entries: DataFrame) -> DataFrame:
 
 
 def formed_pairs(entries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`(low, high, weight, in_profiles)` for two pages on a short list, or on a long one if either is popular."""
-    marked = profiles.withColumn("is_popular", F.isnull("profile"))
-    members = lookup(entries, marked, "id", "left").select(
-        "list",
-        "weight",
-        _blocks_for(F.col("size")).alias("blocks"),
+    """`(low, high, weight, in_profiles)` for two pages on a short list, or on a long one if either is popular.
+
+    These rows are the bulk of the work, so they are kept within generated code. A profile comes as one array of
+    lists for each binary digit of the weights, and with a `mask` that shows most pairs to have no list in common.
+    """
+    digits = range((profiles.agg(F.max(F.array_max("profile.weight"))).first()[0] or 1).bit_length())
+    marked = profiles.select(
         "id",
-        "profile",
-        ((F.col("size") <= SHORT_LIST_LINKS) | F.col("is_popular").eqNullSafe(True)).alias("leads"),
+        F.isnull("profile").alias("is_popular"),
+        F.array(*(F.expr(f"filter(profile, it -> bit_get(it.weight, {at}) = 1).list") for at in digits)).alias("lists"),
+        F.expr("aggregate(profile.list, 0L, (mask, list) -> mask | shiftleft(1L, int(list % 64))) AS mask"),
     )
-    one = F.struct("id", "profile").alias("one")
+    leads = (F.col("size") <= SHORT_LIST_LINKS) | F.col("is_popular").eqNullSafe(True)
+    members = lookup(entries, marked, "id", "left").withColumns({"blocks": _blocks_for(F.col("size")), "leads": leads})
+    one = F.struct("id", "lists", "mask").alias("one")
     leaders = members.where("leads").select("list", _every_block().alias("block"), one)
     dealt = members.withColumn("block", _own_block()).repartition(task_count(entries.sparkSession), "list", "block")
     pairs = dealt.join(leaders.hint("merge"), ["list", "block"]).where("one.id < id OR NOT leads")
-    in_profiles = F.when(
-        F.arrays_overlap("one.profile.list", "profile.list"), _weight_of(F.array_intersect("one.profile", "profile"))
-    )
+    common = sum(F.expr(f"size(array_intersect(one.lists[{at}], lists[{at}])) * {1 << at}L") for at in digits)
+    in_profiles = F.when(F.expr("(one.mask & mask) != 0"), common).otherwise(0).alias("in_profiles")
     ends = [F.least("one.id", "id").alias("low"), F.greatest("one.id", "id").alias("high")]
-    return pairs.select(*ends, "weight", in_profiles.otherwise(0).alias("in_profiles"))
+    return pairs.select(*ends, "weight", in_profiles)
 
 
 def _best_of(graph: IndexedGraph, partners: DataFrame, count: int) -> DataFrame:
