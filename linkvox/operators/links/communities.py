@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import comparable
+from linkvox.operators import skew
 from linkvox.operators.links.fanout import Fanout, graph_session, reverse
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.skew import lookup, lookup_ends
 from linkvox.session import in_session, task_count
-from linkvox.storage.workspace import checkpoint, store, store_measuring
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring, store, store_measuring
 
 # Not all nodes move in a sweep, or neighbours would swap places for ever. Whole communities clash more often.
 MOVING_PAGES = 0.8
@@ -23,6 +24,9 @@ KEPT_PROMISES = 1 / 3
 GAIN_DECIMALS = 12
 # Smaller changes of modularity may be rounding errors.
 NEGLIGIBLE = 1e-11
+# The optimizer's size estimate of a checkpoint is squared by every sweep, and only a stored table resets it.
+SWEEPS_PER_TABLE = 8
+VOLUME_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -77,8 +81,8 @@ def name_communities(ranks: DataFrame, membership: DataFrame) -> DataFrame:
 def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple[DataFrame, float, float]:
     """`(id, community)` for the nodes of the symmetric `ties(src, dst, weight)`, and modularity before and after.
 
-    After a sweep that did harm, half as many nodes move. The one with the most to gain always does, and if it
-    moves alone, modularity must rise.
+    After a sweep that did harm, half as many nodes move. The one with the most to gain is then always among
+    them, and if it moves alone, modularity must rise.
     """
     is_loop = F.col("src") == F.col("dst")
     degrees = ties.groupBy(F.col("src").alias("id")).agg(
@@ -87,7 +91,12 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
         F.count("*").alias("ties"),
     )
     degrees, totals = store_measuring(
-        degrees, weight=F.sum("degree"), loops=F.sum("loop"), ties=F.sum("ties"), widest=F.max("ties")
+        degrees,
+        nodes=F.count("*"),
+        weight=F.sum("degree"),
+        loops=F.sum("loop"),
+        ties=F.sum("ties"),
+        widest=F.max("ties"),
     )
     if not totals["ties"]:
         return degrees.selectExpr("id", "id AS community"), 0.0, 0.0
@@ -100,19 +109,21 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
     )
     fanout = Fanout(session, pulls, totals["widest"] + 1)
     alone = in_session(session, degrees).selectExpr("id", "degree", "id AS community")
-    first = current = _assess(fanout, alone, totals["weight"])
-    share = moving_share
-    for sweep in count():
+    first = current = _assess(fanout, alone, totals["weight"], totals["nodes"])
+    share, kept = moving_share, 0
+    for sweep in count(1):
         if max(current.top_gain, share * current.total_gain) <= 2 * NEGLIGIBLE:
             break
-        lot = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(1 << 40)) + 1
-        moves = (lot <= share * (1 << 40)) | (F.col("id") == current.keenest)
-        moved = current.nodes.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
-        proposed = _assess(fanout, moved.select("id", "degree", "community"), totals["weight"])
+        # Unlike a number, a string is no part of the generated code, so ordinary sweeps compile nothing new.
+        moves = f"pmod(xxhash64(id, '{sweep}'), {1 << 40}) < {int(share * (1 << 40))}"
+        moves += f" OR id = {current.keenest}" if share < moving_share else ""
+        moved = current.nodes.selectExpr("id", "degree", f"if({moves}, best, community) AS community")
+        moved = moved if (kept + 1) % SWEEPS_PER_TABLE else store(moved)
+        proposed = _assess(fanout, moved, totals["weight"], totals["nodes"])
         if proposed.modularity <= current.modularity + NEGLIGIBLE:
             share /= 2
             continue
-        current, share = proposed, min(2 * share, moving_share)
+        current, share, kept = proposed, min(2 * share, moving_share), kept + 1
         if KEPT_PROMISES * current.total_gain <= min_rise:
             break
     within_nodes = (totals["loops"] or 0) / totals["weight"]
@@ -131,30 +142,38 @@ class _Assessment:
     keenest: int
 
 
-def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int) -> _Assessment:
-    """Judge `nodes(id, degree, community)` in one job.
+def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int, node_count: int) -> _Assessment:
+    """Judge `nodes(id, degree, community)`, which stay partitioned like their ties.
 
     A community is worth to a node the share of the node's weight that leads into it, less the share of
     all weight that the community holds without the node. The latter correction is a tie of each node to
-    itself, marked by a negative sign. So choosing is two aggregations of messages, and neither the neighbours
-    of a hub nor the members of a large community ever meet in one task.
+    itself, marked by a negative sign, which also brings its degree and community along. So choosing is two hash
+    aggregations of messages, and the neighbours of a hub never meet in one task.
     """
-    salted = nodes.withColumn("salt", F.pmod("id", F.lit(task_count(nodes.sparkSession))))
-    volumes = salted.groupBy("community", "salt").agg(F.sum(F.sum("degree")).over(Window.partitionBy("community")))
-    members = salted.join(volumes.toDF("community", "salt", "volume").hint("shuffle_hash"), ["community", "salt"])
-    worth = F.sum(F.abs("weight")) - F.max("volume") / total_weight
-    offers = fanout.send(members.select("id", "community", "volume")).groupBy("id", "community")
-    offers = offers.agg(F.rint(worth * 10**GAIN_DECIMALS).alias("worth"), (F.min("weight") < 0).alias("is_own"))
-    choices = offers.groupBy("id").agg(
-        F.max(F.struct("worth", "is_own", "community")).alias("best"), F.expr("max(if(is_own, worth, null)) AS worth")
+    messages = fanout.send(_with_volumes(nodes, node_count).select("id", "community", "volume"))
+    offers = messages.groupBy("id", "community").agg(
+        F.expr(f"bigint(rint((sum(abs(weight)) - max(volume) / {total_weight}) * 1e{GAIN_DECIMALS})) AS worth"),
+        F.expr("min(weight) AS own"),
     )
-
-    # Each node adds what its own community is worth to it, less its tie with itself.
-    share, scale = F.col("degree") / total_weight, 10.0**-GAIN_DECIMALS
-    gain = 2 * share * scale * (F.col("best.worth") - F.col("worth"))
-    judged = choices.join(nodes.hint("shuffle_hash"), "id").withColumns(
-        {"part": share * (scale * F.col("worth") - share), "gain": gain, "best": F.col("best.community")}
+    # Of equal offers, the node's own community wins, and otherwise a hash decides.
+    preference = f"worth * {1 << 22} + if(own < 0, {1 << 21}, pmod(xxhash64(community), {1 << 21}))"
+    choices = offers.groupBy("id").agg(
+        F.expr(f"bigint(rint(-min(own) * {total_weight})) AS degree"),
+        F.expr("min_by(community, own) AS community"),
+        F.expr(f"max_by(community, {preference}) AS best"),
+        F.expr(f"-2 * min(own) * (max(worth) - min_by(worth, own)) / 1e{GAIN_DECIMALS} AS gain"),
+        # Each node adds what its own community is worth to it, less its tie with itself.
+        F.expr(f"-min(own) * (min_by(worth, own) / 1e{GAIN_DECIMALS} + min(own)) AS part"),
     )
-    gains = {"total_gain": F.sum("gain"), "top_gain": F.max("gain"), "keenest": F.max(F.struct("gain", "id"))["id"]}
-    stored, measured = store_measuring(judged, modularity=F.sum("part"), **gains)
+    gains = {"total_gain": F.sum("gain"), "top_gain": F.max("gain"), "keenest": F.expr("max(struct(gain, id)).id")}
+    stored, measured = checkpoint_measuring(choices, modularity=F.sum("part"), **gains)
     return _Assessment(stored, **measured)
+
+
+def _with_volumes(nodes: DataFrame, node_count: int) -> DataFrame:
+    """Add the `volume` of each node's community, without the members of a large one ever meeting in one task."""
+    if node_count * VOLUME_BYTES <= skew.BROADCAST_BYTES:
+        return nodes.join(F.broadcast(nodes.groupBy("community").agg(F.sum("degree").alias("volume"))), "community")
+    salted = nodes.withColumn("salt", F.pmod("id", F.lit(task_count(nodes.sparkSession))))
+    volumes = salted.groupBy("community", "salt").agg(F.sum(F.sum("degree")).over(Window.partitionBy("community")))
+    return salted.join(volumes.toDF("community", "salt", "volume").hint("shuffle_hash"), ["community", "salt"])

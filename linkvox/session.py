@@ -1,7 +1,9 @@
 """Spark sessions and the degree of parallelism that jobs derive from them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -31,6 +33,12 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent loops at once, so that each uses the cores which the other leaves idle between its stages."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [run.result() for run in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, so that a job never changes its caller's configuration."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
