@@ -126,8 +126,11 @@ def test_blocks_that_cannot_beat_the_cheap_partners_are_skipped(frame, monkeypat
     assert rows_sent_to_meetings(frame, halves + neighbourhoods) < rows_sent_to_meetings(frame, halves) / 10
 
 
-def test_core_numbers_with_bands_split_into_many_blocks(frame, as_if_huge, monkeypatch):
+def test_core_numbers_with_bands_split_into_many_blocks(frame, monkeypatch):
+    monkeypatch.setattr("linkvox.operators.skew.BROADCAST_BYTES", 2_000)
+    monkeypatch.setattr("linkvox.operators.skew.HOT_KEY_ROWS", 5)
     monkeypatch.setattr(cores, "BLOCK_WEIGHT", 150)
+    monkeypatch.setattr(cores, "FEW_FALLS", 0.2)
     links = tangled_links(chain=16) + list(combinations([f"k{page}" for page in range(12)], 2)) + [("k0", "hub")]
     assert_same_rows(cores.core_numbers(index_graph(frame("page_links", links))), Graph(links).cores())
 
@@ -157,7 +160,11 @@ def test_the_communities_of_a_sample_crawl_are_fully_merged(spark, data_dir):
     assert last.modularity >= 0.551
 
 
-def test_planted_communities_are_found(frame):
+@pytest.mark.parametrize("volumes_fit", [True, False])
+def test_planted_communities_are_found(frame, monkeypatch, volumes_fit):
+    if not volumes_fit:
+        monkeypatch.setattr("linkvox.operators.links.communities.VOLUME_BYTES", 1 << 30)
+        monkeypatch.setattr("linkvox.operators.links.fanout.LINKS_PER_LIST", 15)
     pick = random.Random(3)
     links = [(f"{topic}{link // 8}", f"{topic}{pick.randrange(25)}") for topic in "abcd" for link in range(25 * 8)]
     links += [(f"{pick.choice('ab')}{page}", f"{pick.choice('cd')}{page}") for page in range(25)]
