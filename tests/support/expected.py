@@ -225,10 +225,6 @@ def stack_catalog(tables: Tables):
         yield volume_id, *names, *((None,) * 3 if image is None else image.shape), status
 
 
-def pair_stacks(tables: Tables):
-    return [row[:3] for row in stack_catalog(tables) if all(row[:3])]
-
-
 def axon_components(tables: Tables):
     for first, members in plain_voxels.regions({key for key, value in tables.distances.items() if value <= 1}).items():
         yield *first, len(members), *(np.ptp(members, axis=0)[1:] + 1).tolist()

@@ -70,9 +70,9 @@ def test_short_and_long_top_lists_have_the_same_columns(skewed):
         assert_same_rows(short, long)
 
 
-def test_a_list_beyond_the_default_limit_is_cut_before_the_shuffle_too(skewed):
+def test_a_list_beyond_the_default_limit_is_cut_before_the_shuffle_too(spark):
     with patch.object(ordering, "store", wraps=ordering.store) as store:
-        top_rows(skewed, ["value"], 2_000, within=["key"])
+        top_rows(spark.range(10_000).selectExpr("id", "id % 2 AS key"), ["id"], 2_000, within=["key"])
     assert "WindowGroupLimit" in plan_of(store.call_args.args[0]).split("Exchange")[-1]
 
 
