@@ -1,6 +1,5 @@
 """b-bit MinHash (Li and König, 2010): sketches of shingle sets, and the similarity that two sketches suggest."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np

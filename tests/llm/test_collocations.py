@@ -1,7 +1,6 @@
 import random
 from unittest.mock import patch
 
-import numpy as np
 import pyarrow as pa
 import pytest
 

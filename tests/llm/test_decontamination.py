@@ -218,3 +218,9 @@ def test_a_short_item_is_found_word_for_word_and_beside_its_answer_if_it_has_one
     with warns(UserWarning, match="1 benchmark items are too short"):
         assert_same_rows(find_leaks(docs, benchmark).select("text", "leaks.item_id"), cases)
     assert rows_of(unsearched_items(benchmark)) == [(4, choice)]
+
+
+def test_a_benchmark_without_any_telling_term_is_still_searched(frame):
+    items = [" ".join(random.Random(seed).choices("abc", k=5)) for seed in range(200)]
+    found = find_leaks(frame(DOCS, [(1, items[0])]), frame("item_id long, text string", enumerate(items)))
+    assert rows_of(found.select("leaks.item_id")) == [([at for at, item in enumerate(items) if item == items[0]],)]

@@ -37,7 +37,7 @@ def test_only_features_outside_the_learnt_head_are_computed(frame):
     assert [call.args[0] for call in crc32.call_args_list] == [b"new", b" new"]
 
 
-@pytest.mark.parametrize(("longest", "target"), [(2, [prose("target", 500, "south"), None]), (3, [])], ids=["", "empty"])
+@pytest.mark.parametrize(("longest", "target"), [(2, [prose("target", 500, "south"), None]), (3, [])])
 def test_odd_rows_are_drawn_as_by_plain_counting(frame, cluttered, many_tasks, as_if_huge, longest, target):
     rows = [(seed, prose(seed, seed, ["north", "south"][seed % 2])) for seed in range(100)] + odd_rows()
     docs, hasher = cluttered(rows), learn_hasher(frame(DOCS, rows), longest, buckets=500, sample_share=0.5)
