@@ -232,7 +232,7 @@ def _opening(stretch: list[Line]) -> Line | None:
 
 
 def _is_name(line: Line) -> bool:
-    return len(line.text) <= NAME_CHARS and not line.setting.heading and line.text[-1] not in ".!?"
+    return len(line.text) <= NAME_CHARS and not line.setting.heading and not _is_sentence(line)
 
 
 def _lines(profile: Profile, span: Span) -> list[Line]:
@@ -252,7 +252,13 @@ def _lengths_by(lines: list[Line], field: str, length: Callable[[Line], int]) ->
 
 
 def _has_only_links(line: Line) -> bool:
-    return line.linked > 0 and not line.setting.heading and line.linked >= sum(map(str.isalnum, line.text))
+    """A heading or a sentence is no entry of a menu, however much of it is linked."""
+    is_linked = line.linked > 0 and line.linked >= sum(map(str.isalnum, line.text))
+    return is_linked and not line.setting.heading and not _is_sentence(line)
+
+
+def _is_sentence(line: Line) -> bool:
+    return _SENTENCE_END.search(line.text[-2:]) is not None
 
 
 def _is_title(line: Line) -> bool:
@@ -262,7 +268,7 @@ def _is_title(line: Line) -> bool:
 def _is_article_sentence(line: Line) -> bool:
     own = line.setting
     is_paragraph = own.name == "p" and own.article > 0 and not own.is_region and not own.furniture
-    return is_paragraph and _length(line) > 0 and _SENTENCE_END.search(line.text[-2:]) is not None
+    return is_paragraph and _length(line) > 0 and _is_sentence(line)
 
 
 def _is_surge(line: Line, articles: set[int]) -> bool:

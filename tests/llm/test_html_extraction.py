@@ -162,6 +162,7 @@ def test_text_that_far_outweighs_the_declared_article_stays():
         (f"<div><h1>A</h1><p>{ASIDE}</div><div id=comments><h3>Comments</h3><p>{COMMENT}<p>{FIRST}", f"A\n{ASIDE}"),
         (f"<div class=ad>{COMMENT}</div><article><h1>A</h1><p>B</article>", "A\nB"),
         (f"<form><div class=site-header><h2>Site</h2></div><div><h2>A</h2><p>{SECOND}</div></form>", f"A\n{SECOND}"),
+        ("<h1>A</h1><p><a>It is so</a>, or <a>it is not</a>.<p>B", "A\nIt is so, or it is not.\nB"),
         (f"<nav>{FIRST}</nav><ul>{MENU}</ul>", ""),
     ],
     ids=lambda value: value[:25],
