@@ -17,9 +17,11 @@ def read_text_folder(spark: SparkSession, folder: str, suffix: str = "") -> Data
     lists everything, and deeper files are pruned by their paths without being opened. It also skips names that
     begin with `_` or `.` without a word, so such a file is an error here.
     """
-    for name in matching_names(spark, folder, "[_.]*") if is_folder(spark, folder) else folder.split("/")[-1:]:
-        if name.endswith(suffix) and not name.startswith(_MARKER_PREFIXES) and not name.endswith(_CHECKSUM_SUFFIX):
-            raise ValueError(f"Spark cannot read files whose names begin with _ or a dot, such as {folder}/{name}")
+    names = matching_names(spark, folder, "[_.]*") if is_folder(spark, folder) else folder.split("/")[-1:]
+    for name in names:
+        is_leftover = name.startswith(_MARKER_PREFIXES) or name.endswith(_CHECKSUM_SUFFIX)
+        if name.startswith(("_", ".")) and name.endswith(suffix) and not is_leftover:
+            raise ValueError(f"Spark cannot read files whose names begin with _ or a dot, such as {name} in {folder}")
     text = spark.read.text(literal_path(folder), recursiveFileLookup=True, pathGlobFilter=f"*{literal_path(suffix)}")
     name, depth = F.col("_metadata.file_name"), _depth(F.col("_metadata.file_path"))
     is_wanted = (depth <= _depth(F.lit(qualified(spark, folder))) + 1) & ~name.endswith(_CHECKSUM_SUFFIX)
