@@ -11,9 +11,8 @@ from linkvox.storage.workspace import checkpoint, store
 
 Order = Sequence[Column | str]
 
-# Spark applies a limit per group ahead of the shuffle up to the first length, and is asked to up to the second.
-DEFAULT_LIMIT_ROWS = 1_000
-SHORT_LIST_ROWS = 5_000
+# Up to this length, Spark applies a limit per group ahead of the shuffle without being asked.
+SHORT_LIST_ROWS = 1_000
 # Spark numbers its output files with five digits, so only this many follow each other by name.
 MAX_SLICES = 100_000
 
@@ -28,19 +27,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def top_rows(rows: DataFrame, order: Order, count: int, within: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows in `order`, overall or per group, with their `position` from 1.
 
-    For a short list, every task cuts its own rows down to `count` per group before anything is shuffled.
+    Every task cuts its own rows down to `count` per group before anything is shuffled. What remains of a short
+    list is merged in one task, and that of a long one by a range sort.
     """
     if count > SHORT_LIST_ROWS:
-        best = with_position(rows, order, within).where(F.col("position") <= count)
+        best = with_position(_best_of_each_task(rows, order, count, within), order, within)
+        best = best.where(F.col("position") <= count)
         return best.select(*rows.drop("position").columns, F.col("position").cast("int"))
     if not within:
         rows = rows.orderBy(*order).limit(count)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    best = rows.withColumn("position", position).where(F.col("position") <= count)
-    if count <= DEFAULT_LIMIT_ROWS:
-        return best
-    limiting = sibling_session(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)})
-    return in_session(rows.sparkSession, store(in_session(limiting, best)))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def _best_of_each_task(rows: DataFrame, order: Order, count: int, within: Sequence[str]) -> DataFrame:
+    limit = min(count, 2**31 - 1)
+    limiting = sibling_session(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(limit)})
+    place = F.row_number().over(Window.partitionBy("_task", *within).orderBy(*order))
+    placed = in_session(limiting, rows).withColumn("_task", F.spark_partition_id()).withColumn("_place", place)
+    return in_session(rows.sparkSession, store(placed.where(F.col("_place") <= limit).drop("_task", "_place")))
 
 
 def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -64,16 +64,16 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 
 def test_short_and_long_top_lists_have_the_same_columns(skewed):
-    short, *longer = (top_rows(skewed.select("value", "key"), ["value"], n, ["key"]) for n in (1_000, 1_001, 5_001))
-    for long in longer:
-        assert short.dtypes == long.dtypes and long.sparkSession is skewed.sparkSession
-        assert_same_rows(short, long)
+    short, long = (top_rows(skewed.select("value", "key"), ["value"], count, ["key"]) for count in (1_000, 1_001))
+    assert short.dtypes == long.dtypes and long.sparkSession is skewed.sparkSession
+    assert_same_rows(short, long)
 
 
-def test_a_list_beyond_the_default_limit_is_cut_before_the_shuffle_too(spark):
+def test_a_long_list_is_cut_before_the_shuffle_too(spark):
     with patch.object(ordering, "store", wraps=ordering.store) as store:
-        top_rows(spark.range(10_000).selectExpr("id", "id % 2 AS key"), ["id"], 2_000, within=["key"])
-    assert "WindowGroupLimit" in plan_of(store.call_args.args[0]).split("Exchange")[-1]
+        best = top_rows(spark.range(0, 30_000, 1, 3).selectExpr("id", "id % 2 AS key"), ["id"], 2_000, within=["key"])
+    assert "WindowGroupLimit" in plan_of(store.call_args_list[0].args[0]).split("Exchange")[-1]
+    assert_same_rows(best, [(number, number % 2, number // 2 + 1) for number in range(4_000)])
 
 
 def test_rows_are_computed_once_and_sorted_into_a_bounded_number_of_slices(spark, many_tasks, monkeypatch):
