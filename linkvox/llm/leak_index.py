@@ -10,10 +10,10 @@ import pyarrow as pa
 from linkvox.llm.alignment import common_clauses, common_subsequence, word_places
 from linkvox.llm.cosine_index import CosineIndex
 from linkvox.llm.latent_space import LatentSpace
-from linkvox.llm.passage_filter import ANSWER_DISTANCE, WINDOW_BLOCKS, PassageFilter
+from linkvox.llm.passage_filter import ANSWER_DISTANCE, PassageFilter
 from linkvox.llm.passages import PASSAGE_WORDS, STRIDE, Passages, terms_of, vector_lengths
 
-PAIRS_AT_ONCE = 4096
+PAIRS_AT_ONCE = 1024
 
 # A passage, a sought passage, their words in common, whether the answer is near, and whether the order is the same.
 Match = tuple[int, int, int, bool, bool]
@@ -64,6 +64,8 @@ class LeakIndex:
         self.lengths = np.array(list(map(len, words)))
         self.terms = np.full((len(words), PASSAGE_WORDS), -1, np.int32)
         self.terms[np.arange(PASSAGE_WORDS) < self.lengths[:, None]] = terms_of(np.concatenate(words))
+        # How often each term has come before in its passage.
+        self.repeats = np.tril(self.terms[:, :, None] == self.terms[:, None], -1).sum(axis=2, dtype=np.uint8)
         # The words that each passage needs without its answer, and with it.
         self.least = self._least_words(rule.min_overlap, rule.min_overlap_with_answer)
         self.least_reordered = self._least_words(rule.min_reordered_overlap, rule.min_reordered_overlap_with_answer)
@@ -119,9 +121,10 @@ class LeakIndex:
         """Those of the pairs that have enough terms in common in any order, which is cheaper to tell than to align."""
         for start in range(0, len(passage), PAIRS_AT_ONCE):
             one, other = passage[start : start + PAIRS_AT_ONCE], sought[start : start + PAIRS_AT_ONCE]
-            blocks = passages.first[one, None] - 1 + np.arange(WINDOW_BLOCKS)
-            window = passages.blocks.take(blocks, axis=0, mode="clip").reshape(len(one), 1, -1)
-            is_enough = (self.terms[other, :, None] == window).any(axis=2).sum(axis=1) >= least[other].min(axis=1)
+            places = passages.start[one] + np.arange(-STRIDE, PASSAGE_WORDS + STRIDE)[:, None, None]
+            is_equal = terms_of(passages.words.take(places, mode="clip")) == self.terms[other].T.copy()
+            in_stretch = is_equal.view(np.uint8).sum(axis=0, dtype=np.uint8)
+            is_enough = (in_stretch.T > self.repeats[other]).sum(axis=1) >= least[other].min(axis=1)
             yield from zip(one[is_enough].tolist(), other[is_enough].tolist())
 
     def _is_quoted(self, sought: int, stretch: bytes, nearby: bytes) -> bool:
