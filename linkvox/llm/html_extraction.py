@@ -1,7 +1,6 @@
 """The main text of web pages, found by the distribution of text over their lines."""
 
 import math
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate, groupby, pairwise
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from linkvox.llm.batches import with_computed
 from linkvox.llm.documents import text_or_empty
 from linkvox.llm.html_lines import DOUBTED, Line, Setting, page_lines
+from linkvox.llm.html_threads import announced_comments, post_names
 
 # A line with more than this share of link text is navigation, and adds nothing to a window.
 LINK_SHARE = 0.7
@@ -21,14 +21,9 @@ MINOR_SHARE = 0.3
 # holds a declared article or this many characters, or the most text under a name that is only partly suspect.
 WRAPPED_SHARE = 0.1
 WRAPPED_CHARS = 200
-# So many like containers, each opened by a line that is short enough for a name or date, are a thread of posts.
-THREAD_POSTS = 3
-NAME_CHARS = 40
 # So many links in a row, with no word between them, are a menu.
 MENU_LINKS = 2
 
-_SENTENCE_END = re.compile(r"""[.!?。！？]["'”’»)]?\Z""")
-
 Profile = list[Line | None]
 Span = tuple[int, int]
 
@@ -41,11 +36,12 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
     remains for a surge. Weighted lengths are summed over each `window` lines. A stretch begins where that sum
     surges to `surge_chars`, or to the page's peak if that is lower, and ends where it dives to nothing. Stretches
     that are small beside the one with the title, or beside the largest, are asides. One after the title must
-    outweigh the titled one, unless only furniture parts it from the article.
+    outweigh the titled one, unless only furniture parts it from the article or it goes on in the same container.
 
     An `article` or `main` element is a hint: a dive lies at its edges, and a stretch outside must far outweigh those
     within. Within it, stretches surge and dive as anywhere, and small ones and threads of posts around the text go.
-    But no stretch of an `article` is too small if it has a full sentence.
+    But no stretch of an `article` is too small if it has a full sentence, a listing or a headed table. Posts under
+    a heading such as "2 comments" go on any page.
 
     Null, empty and textless pages give the empty text; broken markup is read as far as it goes, and pages
     of any length whole. Stretches of equal size all stay. Rows are treated one by one, without a shuffle,
@@ -63,7 +59,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
 def main_text(page: str, window: int, surge_chars: int) -> str:
     """The main text of one page."""
     content = _content(_unwrapped(page_lines(page)), surge_chars)
-    articles, names = _declared_articles(content), _post_names(content)
+    articles, names = _declared_articles(content), post_names(content)
     profile = _profile(content, articles, names, window)
     lengths = [_length(line) + surge_chars * _is_surge(line, articles) if line else 0 for line in profile]
     declared = [bool(line) and line.setting.article in articles for line in profile]
@@ -111,7 +107,8 @@ def _at_full_weight(line: Line) -> Line:
 
 
 def _content(lines: list[Line], surge_chars: int) -> list[Line]:
-    """The lines outside menus, and outside furniture and bylines too light for a surge. Those become gaps."""
+    """The lines outside menus, announced comments, and furniture or bylines too light to surge. Those become gaps."""
+    comments = announced_comments(lines)
     furniture = _lengths_by([line for line in lines if line.setting.furniture], "furniture", _length)
     bylines = _lengths_by([line for line in lines if line.setting.is_byline], "container", _length)
 
@@ -119,16 +116,17 @@ def _content(lines: list[Line], surge_chars: int) -> list[Line]:
         is_byline = own.is_byline and not own.heading and DOUBTED * bylines[own.container] < surge_chars
         return is_byline or own.furniture > 0 and furniture[own.furniture] < max(surge_chars, 1)
 
-    content, gap = [], 0
+    content, gap, depth = [], 0, math.inf
     for are_links, group in groupby(lines, _has_only_links):
         run = list(group)
         is_menu = are_links and sum(line.links for line in run) >= MENU_LINKS
         for line in run:
-            if is_menu or is_light(line.setting):
+            depth = min(depth, line.depth)
+            if is_menu or is_light(line.setting) or comments and line in comments:
                 gap += line.gap + 1
             else:
-                content.append(line._replace(gap=gap + line.gap) if gap else line)
-                gap = 0
+                content.append(line._replace(gap=gap + line.gap, depth=depth) if gap else line)
+                gap, depth = 0, math.inf
     return content
 
 
@@ -166,7 +164,9 @@ def _declared_stretches(profile: Profile, spans: list[Span], threads: set[Span])
         within = list(group)
         lengths = {span: sum(map(_length, found[span])) for span in within if span not in threads}
         least = MINOR_SHARE * max(lengths.values(), default=0)
-        weighty = [span for span in lengths if lengths[span] >= least or any(map(_is_article_sentence, found[span]))]
+        weighty = [span for span in lengths if lengths[span] >= least or any(map(_is_article_content, found[span]))]
+        home = {container for span in weighty for container in _paragraph_containers(found[span])}
+        weighty += [span for span in lengths if home & _paragraph_containers(found[span])]
         # What looks like a thread is the text itself if there is nothing but headings besides.
         if not any(_opening(found[span]) for span in weighty):
             weighty = within
@@ -193,11 +193,11 @@ def _main_stretches(profile: Profile, spans: list[Span], threads: set[Span]) ->
         return [span for span in spans if sizes[span] >= least]
 
     length = sum(map(_length, found[titled]))
-    least, is_sequel = max(length, least), True
+    least, is_sequel, home = max(length, least), True, _paragraph_containers(found[titled])
     kept = [*(span for span in spans if span < titled and MINOR_SHARE * sizes[span] >= least), titled]
     for before, span in pairwise(spans[spans.index(titled) :]):
         is_sequel = is_sequel and _only_furniture_parts(profile, before, span) and span not in threads
-        if is_sequel and sizes[span] >= MINOR_SHARE * length:
+        if is_sequel and sizes[span] >= MINOR_SHARE * length or home & _paragraph_containers(found[span]):
             kept += [*_text_between(profile, kept[-1], span), span]
         elif sizes[span] >= least:
             kept.append(span)
@@ -205,6 +205,11 @@ def _main_stretches(profile: Profile, spans: list[Span], threads: set[Span]) ->
     return kept
 
 
+def _paragraph_containers(stretch: list[Line]) -> set[int]:
+    """The containers, other than the page itself, in which a stretch has paragraphs of full sentences."""
+    return {line.setting.container for line in stretch if _is_prose(line) and line.setting.container_name != "body"}
+
+
 def _only_furniture_parts(profile: Profile, before: Span, after: Span) -> bool:
     """Whether furniture stood in every gap between two stretches, and there is such a gap."""
     resuming = [line for above, line in pairwise(profile[before[1] - 1 : after[0] + 1]) if line and not above]
@@ -216,25 +221,11 @@ def _text_between(profile: Profile, before: Span, after: Span) -> list[Span]:
     return [(at, at + 1) for at in range(before[1], after[0]) if profile[at] and _length(profile[at])]
 
 
-def _post_names(content: list[Line]) -> set[Line]:
-    """The names or dates with which several like containers of the page begin. They open the posts of a thread."""
-    openers = {line.setting.container: line for line in reversed(content)}.values()
-    names = {line for line in openers if _is_name(line)}
-    posts = Counter(line.setting.shape for line in names)
-    # Containers that always come after furniture are rather the parts of an article between its adverts.
-    shapes = {line.setting.shape for line in names if not line.follows_furniture}
-    return {line for line in names if line.setting.shape in shapes and posts[line.setting.shape] >= THREAD_POSTS}
-
-
 def _opening(stretch: list[Line]) -> Line | None:
     """The first line that is no heading."""
     return next((line for line in stretch if not line.setting.heading), None)
 
 
-def _is_name(line: Line) -> bool:
-    return len(line.text) <= NAME_CHARS and not line.setting.heading and not _is_sentence(line)
-
-
 def _lines(profile: Profile, span: Span) -> list[Line]:
     return list(filter(None, profile[slice(*span)]))
 
@@ -254,27 +245,28 @@ def _lengths_by(lines: list[Line], field: str, length: Callable[[Line], int]) ->
 def _has_only_links(line: Line) -> bool:
     """A heading or a sentence is no entry of a menu, however much of it is linked."""
     is_linked = line.linked > 0 and line.linked >= sum(map(str.isalnum, line.text))
-    return is_linked and not line.setting.heading and not _is_sentence(line)
-
-
-def _is_sentence(line: Line) -> bool:
-    return _SENTENCE_END.search(line.text[-2:]) is not None
+    return is_linked and not line.setting.heading and not line.is_sentence
 
 
 def _is_title(line: Line) -> bool:
     return line.setting.heading == "h1"
 
 
-def _is_article_sentence(line: Line) -> bool:
+def _is_prose(line: Line) -> bool:
+    return line.setting.name == "p" and not line.setting.furniture and _length(line) > 0 and line.is_sentence
+
+
+def _is_article_content(line: Line) -> bool:
+    """Whether a line is a sentence, a listing or the head of a table within an `article`."""
     own = line.setting
-    is_paragraph = own.name == "p" and own.article > 0 and not own.is_region and not own.furniture
-    return is_paragraph and _length(line) > 0 and _is_sentence(line)
+    is_exhibit = own.name in ("pre", "th") and not own.furniture and _length(line) > 0
+    return own.article > 0 and not own.is_region and (is_exhibit or _is_prose(line))
 
 
 def _is_surge(line: Line, articles: set[int]) -> bool:
-    """A sentence of the article is a surge by itself. So is a title, unless it is a link, as a site's name is."""
+    """Certain content of the article is a surge by itself. So is a title, unless it is a link, as a site's name is."""
     is_declared = line.setting.article in articles
-    return is_declared and _is_article_sentence(line) or _is_title(line) and (is_declared or not line.linked)
+    return is_declared and _is_article_content(line) or _is_title(line) and (is_declared or not line.linked)
 
 
 def _declared_articles(content: list[Line]) -> set[int]:

@@ -17,7 +17,8 @@ INLINE = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset(
-    "address blockquote br caption dd dl dt figcaption figure hr li ol p pre tbody td tfoot th thead tr ul".split()
+    """address blockquote br caption dd details dl dt figcaption figure hr li ol p pre summary tbody td tfoot th thead
+    tr ul""".split()
 )
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer head header menu nav object select svg template video".split()
@@ -57,6 +58,7 @@ _ATTRIBUTE = re.compile(r"""([^\s="'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments[-_](?:open|closed)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_SENTENCE_END = re.compile(r"""[.!?。！？]["'”’»)]?\Z""")
 
 
 class Setting(NamedTuple):
@@ -76,13 +78,17 @@ class Setting(NamedTuple):
     furniture: int = 0
     article: int = 0
     container: int = 0
+    container_name: str = "body"
     pattern: int = 0
     shape: int = 0
     is_region: bool = False
 
 
 class Line(NamedTuple):
-    """A block's `text`, its `links`, how many characters are `linked`, and the `gap` of empty lines before it."""
+    """A block's `text`, its `links`, how many characters are `linked`, and the `gap` of empty lines before it.
+
+    Its `depth` is the number of elements that hold both it and the line before.
+    """
 
     text: str
     links: int
@@ -90,6 +96,11 @@ class Line(NamedTuple):
     gap: int
     setting: Setting
     follows_furniture: bool
+    depth: int
+
+    @property
+    def is_sentence(self) -> bool:
+        return _SENTENCE_END.search(self.text[-2:]) is not None
 
 
 def page_lines(page: str) -> list[Line]:
@@ -124,7 +135,7 @@ class _Reader:
         self.stack, self.open_count = [Setting("")], Counter()
         self.pieces: list[str] = []
         self.numbers = count(1)
-        self.links = self.linked = self.gap = 0
+        self.links = self.linked = self.gap = self.depth = 0
         self.follows_furniture = False
         self._begin_block()
 
@@ -140,8 +151,9 @@ class _Reader:
         if text := " ".join("".join(self.pieces).split()):
             if self.gap and self.lines:
                 self.gap += (self.block.name in PARAGRAPHS) != (self.lines[-1].setting.name in PARAGRAPHS)
-            self.lines.append(Line(text, self.links, self.linked, self.gap, self.block, self.follows_furniture))
-            self.gap, self.follows_furniture = 0, False
+            line = Line(text, self.links, self.linked, self.gap, self.block, self.follows_furniture, self.depth)
+            self.lines.append(line)
+            self.gap, self.follows_furniture, self.depth = 0, False, self.block_depth - 1
         self.pieces, self.links, self.linked = [], 0, 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -178,6 +190,7 @@ class _Reader:
             ended = self.stack.pop()
             self.open_count[ended.name] -= 1
             if ends_block:
+                self.depth = min(self.depth, len(self.stack) - 1)
                 self.follows_furniture |= ended.furniture != self.stack[-1].furniture
                 self._begin_block()
 
@@ -214,6 +227,7 @@ class _Reader:
             furniture=number if weight < 1 else parent.furniture,
             article=number if is_article else parent.article,
             container=number if is_container else parent.container,
+            container_name=name if is_container else parent.container_name,
             pattern=hash((parent.pattern, name, look)) if is_container else parent.pattern,
             shape=hash((parent.shape, name, values.get("class"))) if is_container else parent.shape,
             is_region=declared_as == {"main"} if is_article else parent.is_region,

@@ -96,6 +96,72 @@ def test_comments_at_the_end_of_an_article_go(comments):
     assert extracted(f"<article>{BODY}{comments}</article>") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    ("box", "label"),
+    [
+        ("<div class=step><b>{}</b><p>{}</p></div>", "Step {}"),
+        ("<div class=item><span>{}</span><p>{}</p></div>", "{}."),
+        ("<div class=term><b>{}</b><p>{}</p></div>", "Speed {}:"),
+        ("<section><p><b>{}</b></p><p>{}</p></section>", "Topic {}"),
+        ("<div class=row><figure><img src=x><figcaption>{}</figcaption></figure><p>{}</p></div>", "Harbour {}"),
+        ("<details><summary>{}</summary><p>{}</p></details>", "Shipping {}"),
+        ("<div class=highlight><pre>{}</pre></div><p>{}</p>", "x = {}"),
+        ("<div><div><div><pre>{}</pre></div></div></div><p>{}</p>", "x = {}"),
+        ("<div class=picture><img src=x><p>{}</p></div><p>{}</p>", "Photo {}"),
+        ("<div class=subhead>{}</div><p>{}</p>", "Topic {}"),
+        ("<div class=subhead><p>{}</div><div class=text><p>{}</p></div>", "Topic {}"),
+        ("<ul><li><b>{}</b><p>{}</p></li></ul>", "Topic {}"),
+    ],
+)
+def test_labelled_boxes_of_an_article_are_no_thread(tag, box, label):
+    parts = [(label.format(number), f"{prose(10 + number, 30)}.") for number in (1, 2, 3)]
+    page = f"<{tag}>{BODY}{''.join(box.format(*part) for part in parts)}</{tag}>"
+    assert extracted(page) == "\n".join([ARTICLE, *map("\n".join, parts)])
+
+
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>"])
+def test_boxes_are_no_thread_if_the_article_goes_on_behind_them(around):
+    cards = around.format(f"<div><b>Name</b><p>{ASIDE}.</p></div>" * 3)
+    page = f"<article>{BODY}{cards}<p>{SECOND}.</p></article>"
+    assert extracted(page) == "\n".join([ARTICLE, *["Name", f"{ASIDE}."] * 3, f"{SECOND}."])
+
+
+@pytest.mark.parametrize("exhibit", ["<div><pre>a<br>1</pre></div>", "<table><tr><th>a<td>1</table>"])
+def test_listings_and_tables_at_the_end_of_an_article_stay(exhibit):
+    assert extracted(f"<article>{BODY}{f'<div><div>{exhibit}</div></div>' * 3}</article>") == ARTICLE + "\na\n1" * 3
+
+
+def test_stanzas_are_no_thread():
+    page = f"<article>{BODY}{'<div class=stanza>A short verse<br>and another</div>' * 3}</article>"
+    assert extracted(page) == ARTICLE + "\nA short verse\nand another" * 3
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "comments",
+    [
+        "<h3>3 comments</h3><ol>" + f"<li><b>Name</b><p>{ASIDE}.</p></li>" * 3 + "</ol>",
+        "<section><h2>Comments (2)</h2>" + f"<div><p>Name says:</p><p>{FIRST}.</p></div>" * 2 + "</section>",
+        f"<h2>One Reply</h2><div><div><p>Name</p><p>Monday</p></div><p>{COMMENT}.</p></div>",
+    ],
+    ids=len,
+)
+def test_announced_comments_go_however_few_they_are(tag, comments):
+    assert extracted(f"<{tag}>{BODY}{comments}</{tag}>") == ARTICLE
+
+
+def test_announced_comments_end_with_their_section():
+    page = f"<article>{BODY}<h2>Comments</h2><div><b>Name</b><p>{ASIDE}.</p></div><h2>Update</h2><p>{SECOND}.</p>"
+    assert extracted(page) == f"{ARTICLE}\nUpdate\n{SECOND}."
+
+
+@pytest.mark.parametrize("opening", ["<p>Use them.</p>", "<pre># why</pre>", "<ul><li>short</li></ul>"])
+def test_a_section_about_comments_stays(opening):
+    lines = extracted(f"<article>{BODY}<h2>Comments</h2>{opening}<p>{SECOND}.</p></article>").split("\n")
+    assert len(lines) == 8 and lines[5::2] == ["Comments", f"{SECOND}."]
+
+
 @pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>"])
 @pytest.mark.parametrize("mark", ["id=related-work", "id=social-impact", "id=binary-search", "class=advertising"])
 @pytest.mark.parametrize("tag", ["section", "div"])
@@ -185,6 +251,15 @@ def test_hostile_markup_takes_linear_time(unit):
     assert time.process_time() - start < 5
 
 
+def test_a_long_thread_takes_linear_time():
+    def seconds(posts: int) -> float:
+        start = time.process_time()
+        assert extracted(f"<article>{BODY}{'<div>Name<p>Well said.</div>' * posts}") == ARTICLE
+        return time.process_time() - start
+
+    assert seconds(20_000) < 40 * seconds(2_000)
+
+
 def test_odd_pages_are_extracted_without_a_shuffle(cluttered):
     rows = [(1, None), (2, ""), (None, BODY), (None, BODY), (3, BODY * 2_000)]
     result = extract_main_text(cluttered(rows, "page_id long, html string").withColumnRenamed("spans", "text"))
