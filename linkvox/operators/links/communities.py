@@ -2,10 +2,9 @@
 
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import comparable
@@ -21,6 +20,8 @@ MOVING_PAGES = 0.8
 MOVING_COMMUNITIES = 0.5
 # About this share of what nodes would gain by moving alone comes true in a sweep.
 KEPT_PROMISES = 1 / 3
+# A community is small for a node while its size costs the node less than this share of what it is worth.
+SMALL_COST = 0.02
 GAIN_DECIMALS = 12
 # Smaller changes of modularity may be rounding errors.
 NEGLIGIBLE = 1e-11
@@ -31,10 +32,11 @@ VOLUME_BYTES = 24
 
 @dataclass(frozen=True)
 class Level:
-    """The `membership(id, community)` of every page with a link, and its `modularity`."""
+    """The `membership(id, community)` of every page with a link, its `modularity`, and the `sweeps` that it took."""
 
     membership: DataFrame
     modularity: float
+    sweeps: int
 
 
 def find_communities(graph: IndexedGraph, min_rise: float = 0.001) -> DataFrame:
@@ -53,14 +55,15 @@ def community_levels(graph: IndexedGraph, min_rise: float = 0.001) -> Iterator[L
     ties = store(graph.links.union(reverse(graph.links)).groupBy("src", "dst").agg(F.count("*").alias("weight")))
     membership = None
     while True:
-        joined, before, after = _local_moves(ties, MOVING_PAGES if membership is None else MOVING_COMMUNITIES, min_rise)
+        level, rise = _local_moves(ties, MOVING_PAGES if membership is None else MOVING_COMMUNITIES, min_rise)
+        joined = level.membership
         if membership is None:
             membership = joined
         else:
             merged = lookup(membership.toDF("id", "node"), joined.toDF("node", "community"), "node")
             membership = store(merged.drop("node"))
-        yield Level(membership, after)
-        if after - before <= min_rise:
+        yield replace(level, membership=membership)
+        if rise <= min_rise:
             return
         between = lookup_ends(ties, joined).groupBy("src_community", "dst_community").agg(F.sum("weight"))
         ties = store(between.toDF("src", "dst", "weight"))
@@ -78,11 +81,14 @@ def name_communities(ranks: DataFrame, membership: DataFrame) -> DataFrame:
     return described.select("page", F.col("name").alias("community"), "community_size", "community_rank", "rank")
 
 
-def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple[DataFrame, float, float]:
-    """`(id, community)` for the nodes of the symmetric `ties(src, dst, weight)`, and modularity before and after.
+def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple[Level, float]:
+    """Communities of the nodes of the symmetric `ties(src, dst, weight)`, and by how much they raise modularity.
 
-    After a sweep that did harm, half as many nodes move. The one with the most to gain is then always among
-    them, and if it moves alone, modularity must rise.
+    Among equally close communities, modularity favours the smallest, so fragments would take many sweeps to grow.
+    Nodes therefore gather in the largest of the small ones, for as long as that raises modularity.
+
+    After a sweep that did harm, half as many nodes move, each to its best community. The one with the most to
+    gain is then always among them, and if it moves alone, modularity must rise.
     """
     is_loop = F.col("src") == F.col("dst")
     degrees = ties.groupBy(F.col("src").alias("id")).agg(
@@ -99,7 +105,7 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
         widest=F.max("ties"),
     )
     if not totals["ties"]:
-        return degrees.selectExpr("id", "id AS community"), 0.0, 0.0
+        return Level(degrees.selectExpr("id", "id AS community"), 0.0, 0), 0.0
 
     session = graph_session(ties.sparkSession, totals["ties"])
     pulls = (
@@ -110,30 +116,29 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
     fanout = Fanout(session, pulls, totals["widest"] + 1)
     alone = in_session(session, degrees).selectExpr("id", "degree", "id AS community")
     first = current = _assess(fanout, alone, totals["weight"], totals["nodes"])
-    share, kept = moving_share, 0
-    for sweep in count(1):
-        if max(current.top_gain, share * current.total_gain) <= 2 * NEGLIGIBLE:
-            break
+    share, sweep, kept, goal = moving_share, 0, 0, "gathering"
+    while max(current.top_gain, share * current.total_gain) > 2 * NEGLIGIBLE:
+        sweep += 1
         # Unlike a number, a string is no part of the generated code, so ordinary sweeps compile nothing new.
         moves = f"pmod(xxhash64(id, '{sweep}'), {1 << 40}) < {int(share * (1 << 40))}"
         moves += f" OR id = {current.keenest}" if share < moving_share else ""
-        moved = current.nodes.selectExpr("id", "degree", f"if({moves}, best, community) AS community")
+        moved = current.nodes.selectExpr("id", "degree", f"if({moves}, {goal}, community) AS community")
         moved = moved if (kept + 1) % SWEEPS_PER_TABLE else store(moved)
         proposed = _assess(fanout, moved, totals["weight"], totals["nodes"])
         if proposed.modularity <= current.modularity + NEGLIGIBLE:
-            share /= 2
+            share, goal = share / 2, "best"
             continue
         current, share, kept = proposed, min(2 * share, moving_share), kept + 1
         if KEPT_PROMISES * current.total_gain <= min_rise:
             break
     within_nodes = (totals["loops"] or 0) / totals["weight"]
     membership = in_session(ties.sparkSession, current.nodes.select("id", "community"))
-    return membership, within_nodes + first.modularity, within_nodes + current.modularity
+    return Level(membership, within_nodes + current.modularity, sweep), current.modularity - first.modularity
 
 
 @dataclass(frozen=True)
 class _Assessment:
-    """`nodes` with their `community` and the `best` one for them, and what each would gain by moving alone."""
+    """`nodes` with their `community`, the `best` one, that for `gathering`, and the gains of moving alone."""
 
     nodes: DataFrame
     modularity: float
@@ -153,14 +158,14 @@ def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int, node_count: int
     messages = fanout.send(_with_volumes(nodes, node_count).select("id", "community", "volume"))
     offers = messages.groupBy("id", "community").agg(
         F.expr(f"bigint(rint((sum(abs(weight)) - max(volume) / {total_weight}) * 1e{GAIN_DECIMALS})) AS worth"),
+        F.expr(f"bigint(rint((max(volume) / {total_weight} + least(min(weight), 0)) * 1e{GAIN_DECIMALS})) AS cost"),
         F.expr("min(weight) AS own"),
     )
-    # Of equal offers, the node's own community wins, and otherwise a hash decides.
-    preference = f"worth * {1 << 22} + if(own < 0, {1 << 21}, pmod(xxhash64(community), {1 << 21}))"
     choices = offers.groupBy("id").agg(
         F.expr(f"bigint(rint(-min(own) * {total_weight})) AS degree"),
         F.expr("min_by(community, own) AS community"),
-        F.expr(f"max_by(community, {preference}) AS best"),
+        _preferred("worth").alias("best"),
+        _preferred(f"worth + if(cost < {SMALL_COST}D * worth, 2 * cost, 0)").alias("gathering"),
         F.expr(f"-2 * min(own) * (max(worth) - min_by(worth, own)) / 1e{GAIN_DECIMALS} AS gain"),
         # Each node adds what its own community is worth to it, less its tie with itself.
         F.expr(f"-min(own) * (min_by(worth, own) / 1e{GAIN_DECIMALS} + min(own)) AS part"),
@@ -170,6 +175,12 @@ def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int, node_count: int
     return _Assessment(stored, **measured)
 
 
+def _preferred(value: str) -> Column:
+    """The community of the offer with the highest SQL `value`. Of equal ones the node's own wins, or else a hash."""
+    tiebreak = f"if(own < 0, {1 << 21}, pmod(xxhash64(community), {1 << 21}))"
+    return F.expr(f"max_by(community, ({value}) * {1 << 22} + {tiebreak})")
+
+
 def _with_volumes(nodes: DataFrame, node_count: int) -> DataFrame:
     """Add the `volume` of each node's community, without the members of a large one ever meeting in one task."""
     if node_count * VOLUME_BYTES <= skew.BROADCAST_BYTES:

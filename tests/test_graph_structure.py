@@ -155,9 +155,10 @@ def test_communities_take_as_many_levels_as_raise_modularity(frame):
     assert measured[2] > measured[1] + 0.01 and measured[-1] > 0.91
 
 
-def test_the_communities_of_a_sample_crawl_are_fully_merged(spark, data_dir):
-    *_, last = community_levels(crawled_graph(spark, str(data_dir / "sf0.1")))
-    assert last.modularity >= 0.551
+def test_the_communities_of_a_sample_crawl_are_fully_merged_after_few_sweeps_over_its_links(spark, data_dir):
+    first, *_, last = community_levels(crawled_graph(spark, str(data_dir / "sf0.1")))
+    assert first.sweeps <= 10 and first.modularity >= 0.547
+    assert last.modularity >= 0.553
 
 
 @pytest.mark.parametrize("volumes_fit", [True, False])
