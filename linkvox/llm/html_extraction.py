@@ -135,9 +135,9 @@ def _profile(content: list[Line], articles: set[int], names: set[Line], window:
 
     Nothing lies between the lines of containers of the same pattern. In a declared element, the same holds for
     containers of one shape that each just wrap a line, and a dive lies before each post. Doubted text stands one
-    line further off, unless it is shaped like its declared neighbour.
+    line further off, unless it is shaped like its declared neighbour. No gap parts the like sections under a title.
     """
-    held = Counter(line.setting.container for line in content)
+    held, sections = Counter(line.setting.container for line in content), set(_further_sections(content))
 
     def empty_lines(before: Line, line: Line) -> int:
         above, below = before.setting, line.setting
@@ -147,6 +147,8 @@ def _profile(content: list[Line], articles: set[int], names: set[Line], window:
         are_alike = is_declared and above.shape == below.shape
         if above.pattern == below.pattern or are_alike and held[above.container] == held[below.container] == 1:
             return 0
+        if line in sections:
+            return 0
         if is_declared and line in names:
             return window
         return min(line.gap + (above.furniture != below.furniture and not are_alike), window)
@@ -157,6 +159,21 @@ def _profile(content: list[Line], articles: set[int], names: set[Line], window:
     return profile
 
 
+def _further_sections(content: list[Line]) -> Iterator[Line]:
+    """The headings that repeat the rank and shape of an earlier one, within the container of a title and its text."""
+    seen, depth = set(), math.inf
+    for above, line in pairwise(content):
+        own = line.setting
+        if _is_title(above) and own.container == above.setting.container and own.container_name != "body":
+            seen, depth = set(), line.depth
+        if line.depth < depth:
+            depth = math.inf
+        elif own.heading:
+            if (own.heading, own.shape) in seen:
+                yield line
+            seen.add((own.heading, own.shape))
+
+
 def _declared_stretches(profile: Profile, spans: list[Span], threads: set[Span]) -> Iterator[Span]:
     """For each declared element its text from the first to the last stretch of weight."""
     found = {span: _lines(profile, span) for span in spans}

@@ -206,7 +206,8 @@ class _Reader:
         words = {word for mark in marks for word in mark}
 
         is_header = name == "header" or "header" in words and name not in HEADINGS
-        is_byline = is_header and (parent.article > 0 or not words.isdisjoint(("article", "entry", "post")))
+        is_in_text = parent.article > 0 or parent.name == "section"
+        is_byline = is_header and (is_in_text or not words.isdisjoint(("article", "entry", "post")))
         is_invisible = _INVISIBLE.search(values.get("style", "")) is not None
         is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
         if is_hidden or name in FURNITURE and not is_byline or values.get("role") in FURNITURE_ROLES:

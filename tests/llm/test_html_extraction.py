@@ -112,6 +112,9 @@ def test_comments_at_the_end_of_an_article_go(comments):
         ("<div class=subhead>{}</div><p>{}</p>", "Topic {}"),
         ("<div class=subhead><p>{}</div><div class=text><p>{}</p></div>", "Topic {}"),
         ("<ul><li><b>{}</b><p>{}</p></li></ul>", "Topic {}"),
+        ("<section><h2>{}</h2><div><p>{}</p></div></section>", "Topic {}"),
+        ("<section><header><h2>{}</h2></header><p>{}</p></section>", "Topic {}"),
+        ("<div><div><h2>{}</h2><p>{}</p></div></div>", "Topic {}"),
     ],
 )
 def test_labelled_boxes_of_an_article_are_no_thread(tag, box, label):
@@ -132,6 +135,11 @@ def test_listings_and_tables_at_the_end_of_an_article_stay(exhibit):
     assert extracted(f"<article>{BODY}{f'<div><div>{exhibit}</div></div>' * 3}</article>") == ARTICLE + "\na\n1" * 3
 
 
+def test_a_box_outside_the_titled_container_is_no_section_although_it_is_headed_alike():
+    part, box = (f"<div><div><h2>Part</h2><p>{text}.</p></div></div>" for text in (SECOND, ASIDE))
+    assert extracted(f"<div>{BODY}{part}</div><div>{box}</div>") == f"{ARTICLE}\nPart\n{SECOND}."
+
+
 def test_stanzas_are_no_thread():
     page = f"<article>{BODY}{'<div class=stanza>A short verse<br>and another</div>' * 3}</article>"
     assert extracted(page) == ARTICLE + "\nA short verse\nand another" * 3
