@@ -3,14 +3,19 @@
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import comparable
 from linkvox.operators import skew
-from linkvox.operators.links.fanout import Fanout, graph_session, reverse
+from linkvox.operators.links.blocks import Arrays
+from linkvox.operators.links.fanout import graph_session, reverse
 from linkvox.operators.links.indexed_graph import IndexedGraph
+from linkvox.operators.links.inlinks import Inlinks
 from linkvox.operators.skew import lookup, lookup_ends
 from linkvox.session import in_session, task_count
 from linkvox.storage.workspace import checkpoint, checkpoint_measuring, store, store_measuring
@@ -29,6 +34,8 @@ NEGLIGIBLE = 1e-11
 SWEEPS_PER_TABLE = 8
 VOLUME_BYTES = 24
 
+_OFFERS = "id long, community long, volume long, share double, own double"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -102,20 +109,15 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
         weight=F.sum("degree"),
         loops=F.sum("loop"),
         ties=F.sum("ties"),
-        widest=F.max("ties"),
     )
     if not totals["ties"]:
         return Level(degrees.selectExpr("id", "id AS community"), 0.0, 0), 0.0
 
     session = graph_session(ties.sparkSession, totals["ties"])
-    pulls = (
-        lookup(ties.where(~is_loop), degrees.selectExpr("id AS dst", "degree"), "dst")
-        .select("src", "dst", (F.col("weight") / F.col("degree")).alias("weight"))
-        .union(degrees.select("id", "id", -F.col("degree") / totals["weight"]))
-    )
-    fanout = Fanout(session, pulls, totals["widest"] + 1)
+    nodes = degrees.selectExpr("id", "degree", "ties AS inlinks")
+    neighbors = Inlinks(nodes, ties.where(~is_loop), totals["nodes"] + totals["ties"])
     alone = in_session(session, degrees).selectExpr("id", "degree", "id AS community")
-    first = current = _assess(fanout, alone, totals["weight"], totals["nodes"])
+    first = current = _assess(neighbors, alone, totals["weight"], totals["nodes"])
     share, sweep, kept, goal = moving_share, 0, 0, "gathering"
     while max(current.top_gain, share * current.total_gain) > 2 * NEGLIGIBLE:
         sweep += 1
@@ -124,7 +126,7 @@ def _local_moves(ties: DataFrame, moving_share: float, min_rise: float) -> tuple
         moves += f" OR id = {current.keenest}" if share < moving_share else ""
         moved = current.nodes.selectExpr("id", "degree", f"if({moves}, {goal}, community) AS community")
         moved = moved if (kept + 1) % SWEEPS_PER_TABLE else store(moved)
-        proposed = _assess(fanout, moved, totals["weight"], totals["nodes"])
+        proposed = _assess(neighbors, moved, totals["weight"], totals["nodes"])
         if proposed.modularity <= current.modularity + NEGLIGIBLE:
             share, goal = share / 2, "best"
             continue
@@ -147,19 +149,20 @@ class _Assessment:
     keenest: int
 
 
-def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int, node_count: int) -> _Assessment:
-    """Judge `nodes(id, degree, community)`, which stay partitioned like their ties.
+def _assess(neighbors: Inlinks, nodes: DataFrame, total_weight: int, node_count: int) -> _Assessment:
+    """Judge `nodes(id, degree, community)`.
 
     A community is worth to a node the share of the node's weight that leads into it, less the share of
-    all weight that the community holds without the node. The latter correction is a tie of each node to
-    itself, marked by a negative sign, which also brings its degree and community along. So choosing is two hash
-    aggregations of messages, and the neighbours of a hub never meet in one task.
+    all weight that the community holds without the node. The latter correction is `own`, negative in the offer of
+    a node's own community and else 0, which also brings its degree along. Only a shortlist of offers is shuffled.
+    Choosing among them is two hash aggregations, so the neighbours of a hub never meet in one task.
     """
-    messages = fanout.send(_with_volumes(nodes, node_count).select("id", "community", "volume"))
-    offers = messages.groupBy("id", "community").agg(
-        F.expr(f"bigint(rint((sum(abs(weight)) - max(volume) / {total_weight}) * 1e{GAIN_DECIMALS})) AS worth"),
-        F.expr(f"bigint(rint((max(volume) / {total_weight} + least(min(weight), 0)) * 1e{GAIN_DECIMALS})) AS cost"),
-        F.expr("min(weight) AS own"),
+    members = _with_volumes(nodes, node_count).select("id", "community", "volume")
+    shortlist = neighbors.visit(members, partial(_shortlist, total_weight), _OFFERS)
+    offers = shortlist.groupBy("id", "community").agg(
+        F.expr(f"bigint(rint((sum(share) - max(volume) / {total_weight}) * 1e{GAIN_DECIMALS})) AS worth"),
+        F.expr(f"bigint(rint((max(volume) / {total_weight} + min(own)) * 1e{GAIN_DECIMALS})) AS cost"),
+        F.expr("min(own) AS own"),
     )
     choices = offers.groupBy("id").agg(
         F.expr(f"bigint(rint(-min(own) * {total_weight})) AS degree"),
@@ -175,6 +178,27 @@ def _assess(fanout: Fanout, nodes: DataFrame, total_weight: int, node_count: int
     return _Assessment(stored, **measured)
 
 
+def _shortlist(total_weight: int, nodes: Arrays, ties: Arrays) -> Arrays:
+    """A block's offers that can be chosen: each node's own, its best, those for gathering, and all to a hub."""
+    home = np.flatnonzero(nodes["is_home"])
+    selves = {"node": home, "weight": 0 * home, "community": nodes["community"][home], "volume": nodes["volume"][home]}
+    pulls = pa.table({name: np.concatenate([ties[name], column]) for name, column in selves.items()})
+    offers = pulls.group_by(["node", "community"], use_threads=False).aggregate([("weight", "sum"), ("volume", "max")])
+    node, community, volume = (offers[name].to_numpy() for name in ("node", "community", "volume_max"))
+
+    is_own, degree = (community == nodes["community"][node]) & nodes["is_home"][node], nodes["degree"][node]
+    own = np.where(is_own, -degree / total_weight, 0.0)
+    share = offers["weight_sum"].to_numpy() / degree - own
+    worth = np.rint((share - volume / total_weight) * 10.0**GAIN_DECIMALS)
+    cost = np.rint((volume / total_weight + own) * 10.0**GAIN_DECIMALS)
+    listed = is_own | nodes["is_hub"][node]
+    for value in (worth, worth + np.where(cost < SMALL_COST * worth, 2 * cost, 0)):
+        np.maximum.at(highest := np.full(len(nodes["id"]), -np.inf), node, value)
+        listed |= value == highest[node]
+    columns = {"id": nodes["id"][node], "community": community, "volume": volume, "share": share, "own": own}
+    return {name: column[listed] for name, column in columns.items()}
+
+
 def _preferred(value: str) -> Column:
     """The community of the offer with the highest SQL `value`. Of equal ones the node's own wins, or else a hash."""
     tiebreak = f"if(own < 0, {1 << 21}, pmod(xxhash64(community), {1 << 21}))"
