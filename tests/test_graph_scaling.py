@@ -1,10 +1,14 @@
 """Graph jobs stay right across many blocks, and what they shuffle, store and hold stays small."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
-from linkvox.operators.links import blocks, communities
+from linkvox.operators.links import blocks, communities, cores
+from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
+from tests.support.compare import assert_same_rows
+from tests.support.plain_links import Graph
 
 PICK = random.Random(7)
 LINKS = [(f"p{PICK.randrange(100)}", f"p{PICK.randrange(120)}") for _ in range(400)] + [("alone", None)]
@@ -25,3 +29,18 @@ def test_a_sweep_shuffles_a_few_offers_per_page_however_many_ties_it_has(frame,
     ties += [(dst, src, weight) for src, dst, weight in ties]
     _, rise = communities._local_moves(frame("src long, dst long, weight long", ties), 0.5, min_rise=1)
     assert rise > 0 and shortlists[0].count() <= 3 * 40
+
+
+def test_a_cascade_among_too_many_pages_for_one_block_takes_few_passes(frame, monkeypatch):
+    monkeypatch.setattr(cores, "BLOCK_WEIGHT", 100)
+    links = list(pairwise(f"chain{step}" for step in range(250)))
+    links += [(f"{src}{group}", f"{dst}{group}") for group in range(100) for src, dst in "ab ac ad bc bd ce de".split()]
+    with patch.object(cores, "_lowered", wraps=cores._lowered) as lower:
+        assert_same_rows(cores.core_numbers(index_graph(frame("page_links", links))), Graph(links).cores())
+    assert lower.call_count <= 5
+
+
+def test_hubs_whose_ties_lie_in_many_blocks_get_their_core_numbers(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 500)
+    monkeypatch.setattr("linkvox.operators.links.fanout.LINKS_PER_LIST", 10)
+    assert_same_rows(cores.core_numbers(index_graph(frame("page_links", LINKS))), Graph(LINKS).cores())
