@@ -2,14 +2,18 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.operators.links.indexed_graph import IndexedGraph
-from linkvox.storage.workspace import checkpoint
+from linkvox.storage.workspace import store
 
 MERGE_GROUPS = 256
+# Sketches travel in waves of about this size at most. Each wave reads them all, so the waves of a huge graph grow.
+WAVE_BYTES = 1 << 30
+MAX_WAVES = 8
 
 
 def estimate_inlinks(link_list: DataFrame, precision: int = 12) -> DataFrame:
@@ -49,16 +53,20 @@ def estimate_reach(graph: IndexedGraph, clicks: int = 3, precision: int = 10) ->
     """`(page, out_degree, reach)`: about how many pages lie at most `clicks` links ahead, the page included.
 
     A page's sketch of distinct pages is the union of its own and those of its targets one click earlier
-    (Boldi, Rosa and Vigna, 2011).
+    (Boldi, Rosa and Vigna, 2011). A sketch for every link is far more than the graph itself, so the pages receive
+    theirs in waves, and the shuffle files of one wave are freed before the next begins.
     """
     if clicks < 1:
         raise ValueError("reach needs at least one click")
     one_click = graph.nodes.select("id", F.col("id").alias("ahead")).union(graph.links.select("src", "dst"))
-    sketches = one_click.groupBy("id").agg(F.hll_sketch_agg("ahead", precision).alias("sketch"))
-    backward = graph.backward()
+    waves = [one_click.groupBy("id").agg(F.hll_sketch_agg("ahead", precision).alias("sketch"))]
+    backward, merged = graph.backward(), F.hll_union_agg("sketch").alias("sketch")
+    count = min((graph.link_count << precision) // WAVE_BYTES + 1, MAX_WAVES)
     for _ in range(clicks - 1):
-        sketches = backward.relay(sketches).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
-    reach = checkpoint(sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach")))
+        sketches = reduce(DataFrame.union, map(store, waves)) if len(waves) > 1 else waves[0]
+        waves = [messages.groupBy("id").agg(merged) for messages in backward.relay_in_waves(sketches, count)]
+    estimate = F.hll_sketch_estimate("sketch").alias("reach")
+    reach = reduce(DataFrame.union, (store(wave.select("id", estimate)) for wave in waves))
     return graph.nodes.join(reach, "id").drop("id")
 
 

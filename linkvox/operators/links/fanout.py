@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkvox.operators.skew import lookup
 from linkvox.session import in_session, iteration_session, task_count
-from linkvox.storage.workspace import checkpoint, checkpoint_measuring
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring, store
 
 LINKS_PER_LIST = 100_000
 MIN_PARTITION_ROWS = 25_000
@@ -59,10 +59,22 @@ class Fanout:
 
         `sent` tells the two apart. `values` is read only once, so several steps can form a single plan.
         """
-        payload = [name for name in values.columns if name != "id"]
+        return self._relayed(self._with_targets(values), values.columns, active)
+
+    def relay_in_waves(self, values: DataFrame, waves: int) -> list[DataFrame]:
+        """The messages of `relay`, divided by receiver into so many frames. `values` is computed only once."""
+        if waves == 1:
+            return [self.relay(values)]
+        messages = self._relayed(store(self._with_targets(values)), values.columns)
+        return [messages.where(F.pmod(F.xxhash64("id"), F.lit(waves)) == wave) for wave in range(waves)]
+
+    def _with_targets(self, values: DataFrame) -> DataFrame:
+        return self._lists.join(self._per_shard(values), self._keys, "right")
+
+    def _relayed(self, joined: DataFrame, columns: list[str], active: str = "true") -> DataFrame:
+        payload = [name for name in columns if name != "id"]
         own, fields = ("struct(id, 0 AS weight)", "receiver.*") if self.weighted else ("id", "receiver AS id")
         receivers = f"concat(array({own}), if({active} AND targets IS NOT NULL, targets, array()))"
-        joined = self._lists.join(self._per_shard(values), self._keys, "right")
         messages = joined.selectExpr(f"posexplode({receivers}) AS (index, receiver)", *payload)
         return messages.selectExpr(fields, *payload, "index > 0 AS sent")
 

@@ -1,10 +1,13 @@
 """Graph jobs stay right across many blocks, and what they shuffle, store and hold stays small."""
 
 import random
+import time
 from itertools import combinations, pairwise
+from pathlib import Path
 from unittest.mock import patch
 
-from linkvox.operators.links import blocks, communities, cores
+from linkvox.operators.links import blocks, communities, cores, estimates
+from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
 from tests.support.compare import assert_same_rows
@@ -44,3 +47,16 @@ def test_hubs_whose_ties_lie_in_many_blocks_get_their_core_numbers(frame, monkey
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 500)
     monkeypatch.setattr("linkvox.operators.links.fanout.LINKS_PER_LIST", 10)
     assert_same_rows(cores.core_numbers(index_graph(frame("page_links", LINKS))), Graph(LINKS).cores())
+
+
+def test_sketches_travel_in_waves_that_leave_no_shuffle_files(spark, frame, as_if_huge, monkeypatch):
+    monkeypatch.setattr(estimates, "WAVE_BYTES", 20 << 10)
+    links = [*pairwise(f"p{page}" for page in range(30)), *((f"p{page}", "hub") for page in range(30))]
+    graph, relays = index_graph(frame("page_links", links)), results_of(monkeypatch, Fanout, "relay_in_waves")
+    (local_folder,) = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    before = set(Path(local_folder).rglob("shuffle_*"))
+    reach = estimates.estimate_reach(graph)
+    assert any(set(Path(local_folder).rglob("shuffle_*")) <= before or time.sleep(0.1) for _ in range(50))
+    assert list(map(len, relays)) == [3, 3]
+    expected = [(f"p{page}", min(30 - page, 4) + 1) for page in range(30)]
+    assert_same_rows(reach.select("page", "reach"), [*expected, ("hub", 1)])
