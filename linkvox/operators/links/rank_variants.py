@@ -1,27 +1,27 @@
 """PageRank with other starts, other teleports, other dampings and other stopping rules."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
+from linkvox.operators.links.blocks import Arrays
 from linkvox.operators.links.indexed_graph import IndexedGraph
+from linkvox.operators.links.matrix import LinkMatrix, Step, figure
 from linkvox.operators.links.pagerank import (
     DAMPING,
     ITERATIONS,
     Surfer,
-    complete_contributions,
     iterate,
     stored_ranking,
-    sum_contributions,
     uniform_ranking,
     uniform_share,
 )
 from linkvox.operators.ordering import top_rows, with_position
 from linkvox.operators.skew import lookup
-from linkvox.session import in_session
 from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 PERIOD = 6
@@ -46,28 +46,35 @@ def converged_pagerank(
     """
     if not (tolerance > 0 and 0 <= damping < 1 and 0 <= neglected_share < 1):
         raise ValueError("convergence needs a positive tolerance, and a damping and a neglected share below 1")
-    fanout, followed, error = graph.forward(), damping * F.col("visits"), tolerance / (1 + tolerance)
-
-    def walk(nodes: DataFrame, state: DataFrame, steps: int, visits: Column, negligible: float = 0.0) -> DataFrame:
-        for _ in range(steps):
-            sums = sum_contributions(fanout, state.where(F.col("visits") > negligible), ["visits"])
-            state = complete_contributions(nodes, sums, ["visits"]).withColumn("visits", visits)
-        return state
-
-    nodes = in_session(graph.session, graph.nodes.drop("page"))
-    periods = [checkpoint(walk(nodes, nodes.withColumn("visits", F.lit(1.0)), PERIOD - 1, 1 + followed))]
-    nodes, largest_share = periods[0].withColumnRenamed("visits", "first"), 1.0
+    matrix, error = LinkMatrix(graph), tolerance / (1 + tolerance)
+    stored, steps, largest_share = None, 0, 1.0
     while largest_share > (1 - neglected_share) * error:
-        # Halved in every period, what a page withholds stays within its allowance however many there are.
-        period = walk(nodes, periods[-1], PERIOD, followed, neglected_share * error / PERIOD * 0.5 ** len(periods))
-        period, measured = checkpoint_measuring(period, share=F.max(F.col("visits") / F.col("first")))
-        periods.append(period.drop("first"))
+        state, steps = stored, steps + PERIOD
+        for step in range(steps - PERIOD, steps):
+            # The visits of earlier periods are needed in a period's last step only.
+            recalled = stored if step == steps - 2 else None
+            state = matrix.step(state, partial(_walked, step, damping, neglected_share * error), recalled=recalled)
+        stored, measured = checkpoint_measuring(state, share=F.max(figure(0)), total=F.sum(figure(1)))
         largest_share = measured["share"] or 0.0
 
-    visits = reduce(DataFrame.unionByName, periods).groupBy("id").agg(F.sum("visits").alias("visits"))
-    visits, measured = checkpoint_measuring(visits, total=F.sum("visits"))
-    rank = F.col("visits") / (measured["total"] or 1.0)
-    return graph.named(visits).select("page", rank.alias("rank"), F.lit(len(periods) * PERIOD - 1).alias("iterations"))
+    visits, rank = checkpoint(matrix.rows(stored, ["id", "visits"])), F.col("visits") / (measured["total"] or 1.0)
+    return graph.named(visits).select("page", rank.alias("rank"), F.lit(steps - 1).alias("iterations"))
+
+
+def _walked(step: int, damping: float, allowance: float, nodes: Arrays, sums: Arrays) -> Step:
+    """Let the surfers follow one more link. New ones start in each step of the first period.
+
+    A period ends by keeping the `visits` so far and those of the `first` period. Its figures are the largest
+    share of the latter that it brought, and the sum of the former.
+    """
+    arrivals, (next_period, next_step) = (step < PERIOD) + damping * sums["arrivals"], divmod(step + 1, PERIOD)
+    # Halved in every period, what a page withholds stays within its allowance however many there are.
+    negligible = allowance / PERIOD * 0.5**next_period if next_period else 0.0
+    sent = {"arrivals": np.where(arrivals > negligible, arrivals / np.maximum(nodes["out_degree"], 1), 0.0)}
+    if next_step:
+        return Step({}, sent)
+    first, visits = nodes.get("first", arrivals), nodes.get("visits", 0.0) + arrivals
+    return Step({"first": first, "visits": visits}, sent, [(arrivals / first).max(), visits.sum()])
 
 
 def estimate_top_pages(graph: IndexedGraph, count: int, tolerance: float = 0.1, damping: float = DAMPING) -> DataFrame:

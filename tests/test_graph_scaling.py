@@ -6,11 +6,16 @@ from itertools import combinations, pairwise
 from pathlib import Path
 from unittest.mock import patch
 
-from linkvox.operators.links import blocks, communities, cores, estimates
+import pytest
+from pyspark.sql import DataFrame
+
+from linkvox.operators.links import blocks, communities, cores, estimates, rank_variants
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
-from tests.support.compare import assert_same_rows
+from linkvox.storage import workspace
+from tests.support import plain_links
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_links import Graph
 
 PICK = random.Random(7)
@@ -60,3 +65,25 @@ def test_sketches_travel_in_waves_that_leave_no_shuffle_files(spark, frame, as_i
     assert list(map(len, relays)) == [3, 3]
     expected = [(f"p{page}", min(30 - page, 4) + 1) for page in range(30)]
     assert_same_rows(reach.select("page", "reach"), [*expected, ("hub", 1)])
+
+
+@pytest.fixture
+def states(monkeypatch) -> list[DataFrame]:
+    """Cuts LINKS into three blocks, and gathers what is stored with measurements, as the state of a loop is."""
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 250)
+    return results_of(monkeypatch, workspace, "checkpoint")
+
+
+def is_packed(state: DataFrame) -> bool:
+    """Whether a state has just a row for each block and each tile, rather than for each page."""
+    return state.count() <= 3 + 3 * 3
+
+
+def plain_ranks(**options) -> dict[str, float]:
+    return plain_links.pagerank(Graph(LINKS).nodes, Graph(LINKS).links, **options)
+
+
+def test_ranks_converge_in_packed_blocks(frame, states):
+    ranks = rank_variants.converged_pagerank(index_graph(frame("page_links", LINKS)), damping=0.5)
+    assert dict(rows_of(ranks.drop("iterations"))) == pytest.approx(plain_ranks(iterations=60, damping=0.5), rel=0.001)
+    assert is_packed(states[-1])
