@@ -224,3 +224,22 @@ def test_a_benchmark_without_any_telling_term_is_still_searched(frame):
     items = [" ".join(random.Random(seed).choices("abc", k=5)) for seed in range(200)]
     found = find_leaks(frame(DOCS, [(1, items[0])]), frame("item_id long, text string", enumerate(items)))
     assert rows_of(found.select("leaks.item_id")) == [([at for at, item in enumerate(items) if item == items[0]],)]
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(frame):
+    rare = [f"rare{word}" for word in words(0, 40)]
+    docs = frame(DOCS, enumerate(["the same few words"] * 40_000 + rare))
+    with patch.object(decontamination, "_searched", wraps=decontamination._searched) as search:
+        find_leaks(docs, frame(BENCHMARK, [(1, prose("item", 20), None)]))
+    vectors = search.call_args.args[1].space.embed(Passages.of(pa.array(rare)))
+    assert np.linalg.norm(vectors, axis=1) == approx(1, abs=0.01)
+    assert (search.call_args.args[1].space.singular_values > 0.0015).sum() == len(set(rare)) + 2
+
+
+def test_texts_give_the_same_space_as_their_passages(frame):
+    texts = [zipf_text(number, 3 * number) for number in range(1, 120)] + [""]
+    terms, idf = Passages.of(pa.array(texts)).terms(), inverse_frequencies(np.ones(1 << 20, np.int64))
+    passages = frame("terms array<int>, weight double", [(row, 0.5) for row in terms.tolist()])
+    vocabulary, weighted = np.setdiff1d(terms, [PADDING]), frame("text string, weight double", zip(texts, [0.5] * 120))
+    of_texts = fit_latent_space(passages.limit(0), vocabulary, idf, 5, weighted)
+    assert of_texts.singular_values == approx(fit_latent_space(passages, vocabulary, idf, 5).singular_values, rel=1e-3)
