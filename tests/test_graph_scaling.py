@@ -2,13 +2,17 @@
 
 import random
 import time
+import tracemalloc
 from itertools import combinations, pairwise
 from pathlib import Path
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from linkvox.operators import components
 from linkvox.operators.links import blocks, communities, cores, estimates, rank_variants
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.indexed_graph import index_graph
@@ -87,3 +91,14 @@ def test_ranks_converge_in_packed_blocks(frame, states):
     ranks = rank_variants.converged_pagerank(index_graph(frame("page_links", LINKS)), damping=0.5)
     assert dict(rows_of(ranks.drop("iterations"))) == pytest.approx(plain_ranks(iterations=60, damping=0.5), rel=0.001)
     assert is_packed(states[-1])
+
+
+def test_contracting_edges_takes_bounded_memory_however_many_a_task_has():
+    generator, at_once = np.random.default_rng(0), 50_000
+    batches = (pa.record_batch(list(generator.integers(10**5, size=(2, 10_000))), ["src", "dst"]) for _ in range(50))
+    tracemalloc.start()
+    try:
+        assert len([roots.num_rows for roots in components._contraction(at_once)(batches)]) == 5
+        assert tracemalloc.get_traced_memory()[1] < 80 * 2 * at_once
+    finally:
+        tracemalloc.stop()
