@@ -102,3 +102,9 @@ def test_contracting_edges_takes_bounded_memory_however_many_a_task_has():
         assert tracemalloc.get_traced_memory()[1] < 80 * 2 * at_once
     finally:
         tracemalloc.stop()
+
+
+def test_the_top_pages_are_estimated_in_packed_blocks(frame, states):
+    top = rank_variants.estimate_top_pages(index_graph(frame("page_links", LINKS)), count=1, damping=0.5)
+    assert rows_of(top) == [("hub", 1, pytest.approx(plain_ranks(iterations=60, damping=0.5)["hub"], rel=0.1))]
+    assert is_packed(states[-1])
