@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 
 from linkvox.storage.workspace import write_table
 
-# A writer keeps its open row group on the heap, where Spark's memory manager can neither see nor spill it.
-WRITE_OPTIONS = {"parquet.block.size": 16 << 20}
+WRITE_OPTIONS = {
+    # A writer keeps its open row group on the heap, where Spark's memory manager can neither see nor spill it.
+    "parquet.block.size": 16 << 20,
+    # The vectors of nearby voxels overlap, mostly further apart than the 64 KB that Snappy looks back.
+    "compression": "zstd",
+}
 
 
 def write_vectors(records: DataFrame, path: str, by_volume: bool = True) -> DataFrame:

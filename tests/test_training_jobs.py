@@ -1,11 +1,12 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkvox.box import SMALL_BOX
+from linkvox.box import FULL_BOX, QUARTER_TURNS, SMALL_BOX
 from linkvox.operators.voxels.neighborhoods import training_records, voxel_records
 from linkvox.operators.voxels.stacks import catalog_volumes, pair_tiles
 from linkvox.operators.voxels.vectors import unpacked
-from linkvox.plans.training import build_from_stacks, export_legacy_text, export_text
+from linkvox.plans.training import build_from_stacks, build_from_voxels, export_legacy_text, export_text
 from linkvox.plans.training_store import TrainingStore
 from linkvox.sources.stacks import list_files
 from tests.support import plain_voxels
@@ -93,3 +94,13 @@ def test_legacy_text_has_a_folder_per_volume_in_text_order(frame, many_tasks, tm
         records = sorted(rows_of(of_volume.select("position", "coordinate", "line")))
         assert [coordinate for _, coordinate, _ in records[:45:15]] == ["1,1,1", "10,1,1", "2,1,1"]
         assert sum(text_parts(tmp_path / "text" / f"volume_id={volume_id}"), []) == [line for *_, line in records]
+
+
+def test_the_overlap_of_turned_vectors_is_compressed_away(frame, tmp_path):
+    volume = noisy_pair(1, (36, 52, 7))[0]
+    voxels = [(1, *place, int(value)) for place, value in np.ndenumerate(volume)]
+    image = frame("volume_id long, x int, y int, z int, value smallint", voxels)
+    distances = image.withColumn("value", F.lit(0).cast("smallint"))
+    records = build_from_voxels(image, distances, str(tmp_path), FULL_BOX, packed=True, turns=QUARTER_TURNS)
+    assert records.count() == 16 * 32 * 4
+    assert sum(path.stat().st_size for path in snapshot(tmp_path)) < 0.1 * records.count() * FULL_BOX.size
