@@ -1,24 +1,25 @@
 """PageRank by power iteration.
 
-An iteration is one Spark job with one shuffle: links and ranks stay partitioned by node id, only the
-partial sums of contributions move, and the dangling mass is measured while these sums are stored. Only
-if some source has so many links that it is cut into shards are the ranks shuffled as well.
+An iteration is one Spark job with one shuffle. Links stay where they are, in the blocks of a sparse matrix.
+Only packed ranks and partial sums of contributions move, and the dangling mass is measured while they are stored.
 """
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first, comparable, rank_update
+from linkvox.operators.links.blocks import Arrays
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.indexed_graph import IndexedGraph
+from linkvox.operators.links.matrix import LinkMatrix, Step, figure
 from linkvox.operators.ordering import top_rows
 from linkvox.session import in_session
-from linkvox.storage.workspace import checkpoint_measuring
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -44,11 +45,21 @@ class Surfer:
 
 @dataclass(frozen=True)
 class Ranking:
-    """`ranks` has `id`, `out_degree` and the columns of the surfers; `dangling` their rank on dead ends."""
+    """`rows` has `id`, `out_degree` and the columns of the surfers; `dangling` their rank on dead ends.
+
+    After an iteration, `movement` has each surfer's total change, highest rank and sum of ranks, and the `rows`
+    are unpacked whenever they are read.
+    """
 
     surfers: Sequence[Surfer]
-    ranks: DataFrame
+    rows: DataFrame
     dangling: dict[str, float]
+    movement: dict[str, Sequence[float]] | None = None
+
+    @cached_property
+    def ranks(self) -> DataFrame:
+        """The `rows`, stored and partitioned like the nodes."""
+        return self.rows if self.movement is None else checkpoint(self.rows.repartition("id"))
 
 
 def dangling_mass(rank: Column) -> Column:
@@ -90,37 +101,48 @@ def complete_contributions(nodes: DataFrame, sums: DataFrame, columns: Sequence[
     return nodes.join(sums.hint("shuffle_hash"), "id", "left").fillna(0.0, list(columns))
 
 
-def power_iterations(graph: IndexedGraph, start: Ranking, iterations: int) -> Iterator[Ranking]:
-    """Yield the ranking after each of `iterations` simultaneous updates.
-
-    What is stored are the sums that arrive over links, and ranks are derived from them on reading. That
-    keeps the changing dangling mass out of the heavy stages, whose code is thus compiled only once.
-    """
+def power_iterations(graph: IndexedGraph, start: Ranking, iterations: int, each: bool = True) -> Iterator[Ranking]:
+    """Yield the ranking after `each` of `iterations` simultaneous updates, or only after the last, which moves less."""
     if iterations < 0:
         raise ValueError(f"the number of iterations must not be negative, not {iterations}")
     if iterations == 0:
         return
-    surfers, ranking = start.surfers, start
-    columns = [surfer.rank for surfer in surfers]
-    teleports = {one.rank: F.col(one.teleport) if one.teleport else F.lit(uniform_share(graph)) for one in surfers}
-    to_dead_ends = {name: F.array(dangling_mass(F.col(name)), dangling_mass(teleports[name])) for name in columns}
-    nodes, fanout = start.ranks.drop(*columns), graph.forward()
-    for _ in range(iterations):
-        incoming = complete_contributions(nodes, sum_contributions(fanout, ranking.ranks, columns), columns)
-        incoming, measured = checkpoint_measuring(incoming, **to_dead_ends)
-        ranks, dangling = {}, {}
-        for name, surfer in zip(columns, surfers):
-            update = partial(rank_update, dangling_mass=ranking.dangling[name], damping=surfer.damping)
-            ranks[name], dangling[name] = update(F.col(name), teleports[name]), update(*measured[name])
-        ranking = Ranking(surfers, incoming.withColumns(ranks), dangling)
-        yield ranking
+    surfers, dangling, columns = start.surfers, start.dangling, [surfer.rank for surfer in start.surfers]
+    aggregates = (F.sum, F.sum, F.max, F.sum)
+    totals = {
+        name: F.array(*(total(figure(at)) for at, total in enumerate(aggregates, start=number * len(aggregates))))
+        for number, name in enumerate(columns)
+    }
+    matrix = LinkMatrix(graph, start.ranks)
+    state = matrix.step(None, lambda nodes, _: Step({}, _passed_on(nodes, columns)))
+    for remaining in reversed(range(iterations)):
+        update = partial(_updated, surfers, dangling, uniform_share(graph), each or remaining <= 1, remaining > 0)
+        state, measured = checkpoint_measuring(matrix.step(state, update), **totals)
+        dangling = {name: measured[name][0] or 0.0 for name in columns}
+        if each or not remaining:
+            rows = in_session(graph.session, matrix.rows(state, start.ranks.columns))
+            yield Ranking(surfers, rows, dangling, {name: measured[name][1:] for name in columns})
+
+
+def _passed_on(nodes: Arrays, columns: Sequence[str]) -> Arrays:
+    return {name: nodes[name] / np.maximum(nodes["out_degree"], 1) for name in columns}
+
+
+def _updated(
+    surfers: Sequence[Surfer], dangling: dict, share: float, keeps: bool, sends: bool, nodes: Arrays, sums: Arrays
+) -> Step:
+    """A block's new ranks. The figures are each surfer's dangling mass, total change, highest rank and sum of ranks."""
+    ranks, figures = {}, []
+    for surfer in surfers:
+        name, teleport = surfer.rank, nodes[surfer.teleport] if surfer.teleport else share
+        rank = ranks[name] = rank_update(sums[name], teleport, dangling_mass=dangling[name], damping=surfer.damping)
+        figures += [rank[nodes["out_degree"] == 0].sum(), np.abs(rank - nodes[name]).sum(), rank.max(), rank.sum()]
+    return Step(ranks if keeps else {}, _passed_on(nodes | ranks, list(ranks)) if sends else {}, figures)
 
 
 def iterate(graph: IndexedGraph, start: Ranking, iterations: int = ITERATIONS) -> DataFrame:
     """The ranks after the last of `iterations` updates."""
-    latest = deque([start], maxlen=1)
-    latest.extend(power_iterations(graph, start, iterations))
-    return latest[0].ranks
+    return next(power_iterations(graph, start, iterations, each=False), start).ranks
 
 
 def pagerank(graph: IndexedGraph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

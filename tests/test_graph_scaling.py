@@ -17,6 +17,7 @@ from linkvox.operators.links import blocks, communities, cores, estimates, rank_
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
+from linkvox.operators.links.pagerank import pagerank
 from linkvox.storage import workspace
 from tests.support import plain_links
 from tests.support.compare import assert_same_rows, rows_of
@@ -108,3 +109,9 @@ def test_the_top_pages_are_estimated_in_packed_blocks(frame, states):
     top = rank_variants.estimate_top_pages(index_graph(frame("page_links", LINKS)), count=1, damping=0.5)
     assert rows_of(top) == [("hub", 1, pytest.approx(plain_ranks(iterations=60, damping=0.5)["hub"], rel=0.1))]
     assert is_packed(states[-1])
+
+
+def test_ranks_are_iterated_in_packed_blocks(frame, states):
+    ranks = pagerank(index_graph(frame("page_links", LINKS)), iterations=3)
+    assert_same_rows(ranks.select("page", "rank"), plain_ranks(iterations=3).items())
+    assert is_packed(states[-1])
