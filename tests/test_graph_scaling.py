@@ -115,3 +115,10 @@ def test_ranks_are_iterated_in_packed_blocks(frame, states):
     ranks = pagerank(index_graph(frame("page_links", LINKS)), iterations=3)
     assert_same_rows(ranks.select("page", "rank"), plain_ranks(iterations=3).items())
     assert is_packed(states[-1])
+
+
+def test_several_dampings_share_their_parcels(frame, states):
+    ranks = rank_variants.pagerank_per_damping(index_graph(frame("page_links", LINKS)), [50, 95], iterations=2)
+    plain = {percent: plain_ranks(iterations=2, damping=percent / 100) for percent in (50, 95)}
+    assert_same_rows(ranks, [(percent, *row) for percent in plain for row in plain[percent].items()])
+    assert is_packed(states[-2])
