@@ -1,11 +1,15 @@
 """Hub and authority scores (Kleinberg, 1999)."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkvox.operators.links.fanout import Fanout
+from linkvox.operators.links.blocks import Arrays
 from linkvox.operators.links.indexed_graph import IndexedGraph
-from linkvox.storage.workspace import checkpoint_measuring
+from linkvox.operators.links.matrix import LinkMatrix, Step, figure
+from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 
 def hub_and_authority_scores(graph: IndexedGraph, iterations: int = 10) -> DataFrame:
@@ -15,20 +19,23 @@ def hub_and_authority_scores(graph: IndexedGraph, iterations: int = 10) -> DataF
     """
     if iterations < 1:
         raise ValueError("hub and authority scores need at least one iteration")
-    hubs = graph.nodes.select("id", F.lit(1.0).alias("score"))
-    forward, backward = graph.forward(), graph.backward()
-    for _ in range(iterations - 1):
-        hubs = _scaled(_received(backward, _received(forward, hubs)))
-    authorities = _scaled(_received(forward, hubs))
-    hubs = _scaled(_received(backward, authorities))
-    scores = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
-    return graph.named(scores).fillna(0.0, ["hub", "authority"]).drop("id")
-
-
-def _received(fanout: Fanout, scores: DataFrame) -> DataFrame:
-    return fanout.send(scores).groupBy("id").agg(F.sum("score").alias("score"))
-
-
-def _scaled(scores: DataFrame) -> DataFrame:
-    stored, measured = checkpoint_measuring(scores, total=F.sum("score"))
-    return stored.withColumn("score", F.col("score") / (measured["total"] or 1.0))
+    matrix, totals = LinkMatrix(graph), {"hub": 1.0}
+    state = matrix.step(None, lambda nodes, _: Step({}, {"hub": np.ones(len(nodes["id"]))}))
+    for remaining in reversed(range(iterations)):
+        state = matrix.step(state, partial(_authorities, totals["hub"] or 1.0, remaining == 0), backward=True)
+        state = matrix.step(state, partial(_hubs, remaining == 0))
+        state, totals = checkpoint_measuring(state, hub=F.sum(figure(0)), authority=F.sum(figure(1)))
+    scores = graph.named(checkpoint(matrix.rows(state, ["id", "hub", "authority"])))
+    return scores.select("page", *((F.col(name) / (totals[name] or 1.0)).alias(name) for name in ("hub", "authority")))
+
+
+def _authorities(hub_total: float, is_last: bool, _: Arrays, sums: Arrays) -> Step:
+    scores = {"authority": sums["hub"] / hub_total}
+    return Step(scores if is_last else {}, scores)
+
+
+def _hubs(is_last: bool, nodes: Arrays, sums: Arrays) -> Step:
+    hub = sums["authority"]
+    if is_last:
+        return Step({"hub": hub, "authority": nodes["authority"]}, {}, [hub.sum(), nodes["authority"].sum()])
+    return Step({}, {"hub": hub}, [hub.sum()])

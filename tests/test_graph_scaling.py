@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from linkvox.operators import components
 from linkvox.operators.links import blocks, communities, cores, estimates, rank_variants
 from linkvox.operators.links.fanout import Fanout
+from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
 from linkvox.operators.links.pagerank import pagerank
@@ -122,3 +123,12 @@ def test_several_dampings_share_their_parcels(frame, states):
     plain = {percent: plain_ranks(iterations=2, damping=percent / 100) for percent in (50, 95)}
     assert_same_rows(ranks, [(percent, *row) for percent in plain for row in plain[percent].items()])
     assert is_packed(states[-2])
+
+
+def test_hubs_and_authorities_use_the_same_blocks_both_ways(frame, states):
+    pages, links = sorted(Graph(LINKS).nodes), set(Graph(LINKS).links)
+    matrix = np.array([[(src, dst) in links for dst in pages] for src in pages], float)
+    authority = matrix.T @ matrix @ matrix.sum(axis=0)
+    expected = zip(pages, matrix @ authority / (matrix @ authority).sum(), authority / authority.sum())
+    assert_same_rows(hub_and_authority_scores(index_graph(frame("page_links", LINKS)), iterations=2), expected)
+    assert is_packed(states[-2])
