@@ -1,7 +1,6 @@
 """Reports that explain ranks and compare ranking runs."""
 
-from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,29 +10,15 @@ from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.links.pagerank import ITERATIONS, TOP_COUNT, power_iterations, shares_per_link, uniform_ranking
 from linkvox.operators.ordering import number_slices, sort_into_slices, top_rows, with_position, with_running_share
 from linkvox.operators.skew import lookup
-from linkvox.session import in_session
 
 
 def iteration_trace(graph: IndexedGraph, iterations: int = ITERATIONS) -> DataFrame:
     """Per `iteration`, the `dangling_mass` it used and the `total_change`, `max_rank` and `rank_sum` it gave."""
     start = uniform_ranking(graph)
-    rankings = [start, *power_iterations(graph, start, iterations)]
-    steps = [
-        after.ranks.join(before.ranks.select("id", F.col("rank").alias("previous")).hint("shuffle_hash"), "id")
-        .withColumn("iteration", F.lit(number))
-        .withColumn("mass", F.lit(before.dangling["rank"]))
-        for number, (before, after) in enumerate(pairwise(rankings), start=1)
-    ]
-    return (
-        in_session(graph.nodes.sparkSession, reduce(DataFrame.union, steps))
-        .groupBy("iteration")
-        .agg(
-            F.max("mass").alias("dangling_mass"),
-            F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("total_change"),
-            F.max("rank").alias("max_rank"),
-            F.sum("rank").alias("rank_sum"),
-        )
-    )
+    steps = enumerate(pairwise(chain([start], power_iterations(graph, start, iterations))), start=1)
+    trace = [(number, before.dangling["rank"], *after.movement["rank"]) for number, (before, after) in steps]
+    schema = "iteration int, dangling_mass double, total_change double, max_rank double, rank_sum double"
+    return graph.nodes.sparkSession.createDataFrame(trace if graph.node_count else [], schema)
 
 
 def link_contributions(graph: IndexedGraph, ranks: DataFrame) -> DataFrame:

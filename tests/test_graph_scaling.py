@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from linkvox.operators import components
-from linkvox.operators.links import blocks, communities, cores, estimates, rank_variants
+from linkvox.operators.links import blocks, communities, cores, estimates, rank_reports, rank_variants
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
@@ -21,7 +21,7 @@ from linkvox.operators.links.inlinks import Inlinks
 from linkvox.operators.links.pagerank import pagerank
 from linkvox.storage import workspace
 from tests.support import plain_links
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.plain_links import Graph
 
 PICK = random.Random(7)
@@ -132,3 +132,11 @@ def test_hubs_and_authorities_use_the_same_blocks_both_ways(frame, states):
     expected = zip(pages, matrix @ authority / (matrix @ authority).sum(), authority / authority.sum())
     assert_same_rows(hub_and_authority_scores(index_graph(frame("page_links", LINKS)), iterations=2), expected)
     assert is_packed(states[-2])
+
+
+def test_the_trace_is_measured_during_the_iterations(frame, states):
+    trace = rank_reports.iteration_trace(index_graph(frame("page_links", LINKS)), iterations=2)
+    ranks = [plain_ranks(iterations=number) for number in range(3)]
+    moves = [(sum(abs(new[page] - old[page]) for page in new), max(new.values())) for old, new in pairwise(ranks)]
+    assert_same_rows(trace.drop("dangling_mass"), [(1, *moves[0], 1.0), (2, *moves[1], 1.0)])
+    assert "Join" not in plan_of(trace)
