@@ -140,3 +140,11 @@ def test_the_trace_is_measured_during_the_iterations(frame, states):
     moves = [(sum(abs(new[page] - old[page]) for page in new), max(new.values())) for old, new in pairwise(ranks)]
     assert_same_rows(trace.drop("dangling_mass"), [(1, *moves[0], 1.0), (2, *moves[1], 1.0)])
     assert "Join" not in plan_of(trace)
+
+
+def test_topics_share_their_parcels(frame, states):
+    topics = frame("topic_pages", [("all", page) for page in Graph(LINKS).nodes] + [("one", "alone")])
+    ranks = rank_variants.topic_pagerank(index_graph(frame("page_links", LINKS)), topics, iterations=2)
+    expected = [("all", *row) for row in plain_ranks(iterations=2).items()] + [("one", "alone", 1.0)]
+    assert_same_rows(ranks.where("rank > 0"), expected)
+    assert is_packed(states[-3])
