@@ -13,14 +13,18 @@ def count_triangles(graph: IndexedGraph) -> DataFrame:
 
     Each page lists only its neighbours of higher degree (Chiba and Nishizeki, 1985). Of m links, no list then has
     more than the root of 2m, however large a hub is, and each triangle is found once, in two lists' intersection.
+    Lists ascend by degree, and each neighbour is sent only the rest of the list, as it can list no earlier one.
     """
     ties = store(graph.links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
     degrees = store(ties.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count().toDF("id", "neighbors"))
     is_upward = F.col("src_neighbors") <= F.col("dst_neighbors")
-    ends = F.when(is_upward, F.array("src", "dst")).otherwise(F.array("dst", "src"))
-    lists = store(lookup_ends(ties, degrees).groupBy(ends[0].alias("id")).agg(F.collect_list(ends[1]).alias("above")))
+    src, dst = (F.expr(f"struct({end}_neighbors AS neighbors, {end} AS id)") for end in ("src", "dst"))
+    lower, upper = F.when(is_upward, F.col("src")).otherwise(F.col("dst")), F.when(is_upward, dst).otherwise(src)
+    upward = lookup_ends(ties, degrees).select(lower.alias("id"), upper.alias("upper")).repartition("id")
+    lists = store(upward.groupBy("id").agg(F.sort_array(F.collect_list("upper"))["id"].alias("above")))
 
-    wedges = lists.where(F.size("above") > 1).withColumn("middle", F.explode("above"))
+    middles = lists.selectExpr("id", "above", "posexplode(slice(above, 1, size(above) - 1)) AS (place, middle)")
+    wedges = middles.selectExpr("id", "middle", "slice(above, place + 2, size(above)) AS above")
     closed = lookup(wedges, lists.toDF("middle", "further"), "middle")
     corners = closed.select("id", "middle", F.explode(F.array_intersect("above", "further")).alias("top"))
     counts = corners.selectExpr("explode(array(id, middle, top)) AS id").groupBy("id").count().toDF("id", "triangles")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from linkvox.operators import components
-from linkvox.operators.links import blocks, communities, cores, estimates, rank_reports, rank_variants
+from linkvox.operators.links import blocks, communities, cores, estimates, rank_reports, rank_variants, triangles
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
@@ -148,3 +148,10 @@ def test_topics_share_their_parcels(frame, states):
     expected = [("all", *row) for row in plain_ranks(iterations=2).items()] + [("one", "alone", 1.0)]
     assert_same_rows(ranks.where("rank > 0"), expected)
     assert is_packed(states[-3])
+
+
+def test_each_pair_of_higher_neighbours_is_shuffled_once_to_close_a_triangle(frame):
+    graph = index_graph(frame("page_links", list(combinations("abcdefgh", 2))))
+    with patch.object(triangles, "lookup", wraps=triangles.lookup) as close:
+        assert_same_rows(triangles.count_triangles(graph), [(page, 7, 21, 1.0) for page in "abcdefgh"])
+    assert rows_of(close.call_args.args[0].selectExpr("sum(size(above))")) == [(56,)]
