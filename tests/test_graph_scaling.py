@@ -155,3 +155,11 @@ def test_each_pair_of_higher_neighbours_is_shuffled_once_to_close_a_triangle(fra
     with patch.object(triangles, "lookup", wraps=triangles.lookup) as close:
         assert_same_rows(triangles.count_triangles(graph), [(page, 7, 21, 1.0) for page in "abcdefgh"])
     assert rows_of(close.call_args.args[0].selectExpr("sum(size(above))")) == [(56,)]
+
+
+def test_a_warm_start_is_iterated_in_packed_blocks(frame, states):
+    start, end = plain_ranks(iterations=3), plain_ranks(iterations=5)
+    listing = frame("page string, rank double", start.items())
+    ranks = rank_variants.warm_pagerank(index_graph(frame("page_links", LINKS)), listing, iterations=2)
+    assert_same_rows(ranks, [(page, start[page], end[page]) for page in end])
+    assert is_packed(states[-2])
