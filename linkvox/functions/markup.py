@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # The id of the div that holds a page's own text, as opposed to its menus.
 CONTENT_ID = "bodyContent"
+PAGES_AT_ONCE = 64
 
 
 def _hrefs_in_container(document: str, container_id: str, text: list[str] | None = None) -> list[str] | None:
@@ -53,6 +54,12 @@ def _gather_text(parser: "expat.XMLParserType", inside: list[bool], text: list[s
     parser.CommentHandler = parser.ProcessingInstructionHandler = spaced()
 
 
+def _parsed(documents: pa.Array, parse: Callable[[str | None], object], kind: pa.DataType) -> pa.Array:
+    """What `parse` makes of each document. Only a few are Python objects at a time, which take far more memory."""
+    parts = (documents.slice(start, PAGES_AT_ONCE) for start in range(0, max(len(documents), 1), PAGES_AT_ONCE))
+    return pa.concat_arrays([pa.array([parse(document.as_py()) for document in part], kind) for part in parts])
+
+
 def content_hrefs(xml: Column, container_id: str = CONTENT_ID) -> Column:
     """The href of each anchor inside the content div, in document order; null for malformed XML.
 
@@ -62,8 +69,7 @@ def content_hrefs(xml: Column, container_id: str = CONTENT_ID) -> Column:
 
     @F.arrow_udf("array<string>")
     def parse_anchors(documents: pa.Array) -> pa.Array:
-        found = [None if text is None else _hrefs_in_container(text, wanted) for text in documents.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+        return _parsed(documents, lambda text: _hrefs_in_container(text or "", wanted), pa.list_(pa.string()))
 
     # Without this mark the optimizer would copy the call into filters and parse every page twice.
     return parse_anchors.asNondeterministic()(xml)
@@ -76,12 +82,11 @@ def content_hrefs_and_text(xml: Column, container_id: str = CONTENT_ID) -> Colum
     """
     wanted = container_id.lower()
 
+    def parse(document: str | None) -> tuple[list[str] | None, str]:
+        return _hrefs_in_container(document or "", wanted, pieces := []), "".join(pieces)
+
     @F.arrow_udf("struct<hrefs array<string>, text string>")
     def parse_content(documents: pa.Array) -> pa.Array:
-        found = []
-        for document in documents.to_pylist():
-            hrefs = _hrefs_in_container(document or "", wanted, pieces := [])
-            found.append((hrefs, "".join(pieces)))
-        return pa.array(found, pa.struct({"hrefs": pa.list_(pa.string()), "text": pa.string()}))
+        return _parsed(documents, parse, pa.struct({"hrefs": pa.list_(pa.string()), "text": pa.string()}))
 
     return parse_content.asNondeterministic()(xml)

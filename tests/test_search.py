@@ -1,7 +1,11 @@
 """All pages are made up for the tests."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
+from linkvox.functions import markup
 from linkvox.operators.links.search import find_pages, page_contents
 from linkvox.plans.search_index import build_index
 from tests.support import plain_links
@@ -44,3 +48,13 @@ def test_pages_are_listed_and_found_in_the_order_of_their_ranks(wiki):
     assert "EqualTo(word,all)" in plan_of(best)
     assert_same_rows(find_pages(index, "odd even"), [(1, "p2", ranks["p2"])])
     assert find_pages(index, "all absent").isEmpty() and find_pages(index, "?").isEmpty()
+
+
+def test_only_a_few_pages_of_a_batch_are_python_objects_at_a_time():
+    documents = pa.array(["word " * 400] * 5_000)
+    tracemalloc.start()
+    try:
+        assert markup._parsed(documents, str.lower, pa.string()).equals(documents)
+        assert tracemalloc.get_traced_memory()[1] < documents.nbytes / 10
+    finally:
+        tracemalloc.stop()
