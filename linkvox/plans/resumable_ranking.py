@@ -41,7 +41,7 @@ def run_ranking(
 
     latest = found
     for number, latest in enumerate(power_iterations(graph, found, iterations - finished), start=finished + 1):
-        log.write(number, latest.ranks)
+        log.write(number, latest.rows)
 
     ranks = graph.named(latest.ranks).join(found.ranks.select("id", F.col("rank").alias("saved_rank")), "id")
     return ranks.select("page", "saved_rank", "rank", F.lit(finished).alias("resumed_after"))

@@ -19,6 +19,7 @@ from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
 from linkvox.operators.links.pagerank import pagerank
+from linkvox.plans.resumable_ranking import run_ranking
 from linkvox.storage import workspace
 from tests.support import plain_links
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -163,3 +164,10 @@ def test_a_warm_start_is_iterated_in_packed_blocks(frame, states):
     ranks = rank_variants.warm_pagerank(index_graph(frame("page_links", LINKS)), listing, iterations=2)
     assert_same_rows(ranks, [(page, start[page], end[page]) for page in end])
     assert is_packed(states[-2])
+
+
+def test_iterations_are_saved_straight_from_their_blocks(spark, frame, states, tmp_path):
+    with patch("linkvox.operators.links.pagerank.checkpoint", wraps=workspace.checkpoint) as unpack:
+        ranks = run_ranking(spark, str(tmp_path), frame("page_links", LINKS), iterations=3)
+    assert_same_rows(ranks.select("page", "rank"), plain_ranks(iterations=3).items())
+    assert unpack.call_count == 1
