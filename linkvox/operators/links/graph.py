@@ -1,8 +1,12 @@
 """Nodes, links and degrees of a link list, by page name."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def to_link_list(adjacency: DataFrame) -> DataFrame:
     """Flatten `(page, links)` into a link list. A page without links keeps one row with a null `dst`."""
@@ -50,13 +54,13 @@ def adjacency_lists(link_list: DataFrame) -> DataFrame:
     """`(page, links, out_degree)` for every node, with its distinct targets in code point order.
 
     This is a format for export, as each list has to fit in one row. Repeats are removed before
-    anything is gathered, so a group is never larger than its row.
+    anything is gathered, so a group is never larger than its row. Names take far more memory than they do in
+    a file, so the rows are counted first, and dealt to tasks of bounded size before they are compared.
     """
-    entries = F.array(
-        F.struct(F.col("src").alias("page"), F.col("dst").alias("target")),
-        F.struct(F.col("dst").alias("page"), F.lit(None).cast("string").alias("target")),
-    )
-    rows = drop_self_links(link_list).select(F.inline(entries)).where(F.col("page").isNotNull()).distinct()
+    tasks = max(link_list.sparkSession.sparkContext.defaultParallelism, math.ceil(link_list.count() / ROWS_PER_TASK))
+    links = drop_self_links(link_list).repartition(tasks, "src", "dst").distinct().toDF("page", "target")
+    targets = link_list.select(F.col("dst").alias("page")).dropna().distinct()
+    rows = links.unionByName(targets, allowMissingColumns=True).repartition(tasks, "page")
     return rows.groupBy("page").agg(
         F.sort_array(F.collect_list("target")).alias("links"), F.count("target").alias("out_degree")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from linkvox.operators import components
 from linkvox.operators.links import blocks, communities, cores, estimates, rank_reports, rank_variants, triangles
 from linkvox.operators.links.fanout import Fanout
+from linkvox.operators.links.graph import adjacency_lists
 from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
@@ -171,3 +172,10 @@ def test_iterations_are_saved_straight_from_their_blocks(spark, frame, states, t
         ranks = run_ranking(spark, str(tmp_path), frame("page_links", LINKS), iterations=3)
     assert_same_rows(ranks.select("page", "rank"), plain_ranks(iterations=3).items())
     assert unpack.call_count == 1
+
+
+def test_more_links_are_gathered_into_lists_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("linkvox.operators.links.graph.ROWS_PER_TASK", 100)
+    links = spark.range(4_000, numPartitions=1).selectExpr("string(id % 1000) AS src", "string(id % 7) AS dst")
+    per_task = adjacency_lists(links).selectExpr("spark_partition_id() AS task", "out_degree").groupBy("task").sum()
+    assert max(row[-1] for row in rows_of(per_task)) < 200
