@@ -20,10 +20,11 @@ from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
 from linkvox.operators.links.pagerank import pagerank
+from linkvox.plans.ranking import export_adjacency
 from linkvox.plans.resumable_ranking import run_ranking
 from linkvox.storage import workspace
 from tests.support import plain_links
-from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of, text_parts
 from tests.support.plain_links import Graph
 
 PICK = random.Random(7)
@@ -179,3 +180,10 @@ def test_more_links_are_gathered_into_lists_by_more_tasks(spark, monkeypatch):
     links = spark.range(4_000, numPartitions=1).selectExpr("string(id % 1000) AS src", "string(id % 7) AS dst")
     per_task = adjacency_lists(links).selectExpr("spark_partition_id() AS task", "out_degree").groupBy("task").sum()
     assert max(row[-1] for row in rows_of(per_task)) < 200
+
+
+def test_adjacency_text_is_written_by_tasks_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("linkvox.operators.links.graph.ROWS_PER_TASK", 50)
+    export_adjacency(spark.range(1_000, numPartitions=1).selectExpr("string(id) AS src", "'hub' AS dst"), str(tmp_path))
+    parts = text_parts(tmp_path / "adjacency")
+    assert sum(map(len, parts)) == 1_001 and max(map(len, parts)) < 100
