@@ -127,7 +127,8 @@ def link_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each link passes on in the first iteration."""
     crawl = crawled_graph(spark, sf_dir)
     passed = rank_reports.link_contributions(crawl, pagerank.pagerank(crawl, iterations=0))
-    return lookup(passed, crawl.nodes, "id").select("src", F.col("page").alias("dst"), "contribution")
+    named = lookup(passed, crawl.nodes.select("id", "page"), "id", skewed_like=crawl.links.selectExpr("dst AS id"))
+    return named.select("src", F.col("page").alias("dst"), "contribution")
 
 
 def sum_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from linkvox.operators.links.inlinks import Inlinks
 from linkvox.operators.links.pagerank import pagerank
 from linkvox.plans.ranking import export_adjacency
 from linkvox.plans.resumable_ranking import run_ranking
+from linkvox.queries.link_steps import link_contributions
 from linkvox.storage import workspace
 from tests.support import plain_links
 from tests.support.compare import assert_same_rows, plan_of, rows_of, text_parts
@@ -187,3 +188,12 @@ def test_adjacency_text_is_written_by_tasks_of_bounded_size(spark, monkeypatch,
     export_adjacency(spark.range(1_000, numPartitions=1).selectExpr("string(id) AS src", "'hub' AS dst"), str(tmp_path))
     parts = text_parts(tmp_path / "adjacency")
     assert sum(map(len, parts)) == 1_001 and max(map(len, parts)) < 100
+
+
+def test_hot_targets_of_contributions_are_found_without_joining_the_links(spark, frame, as_if_huge):
+    graph = index_graph(frame("page_links", [("a", "c"), ("a", "d"), ("b", "c")]))
+    with patch("linkvox.queries.link_steps.crawled_graph", return_value=graph):
+        with patch("linkvox.operators.skew._heaviest", return_value=[]) as search:
+            passed = link_contributions(spark, "")
+    assert_same_rows(passed, [("a", "c", 0.125), ("a", "d", 0.125), ("b", "c", 0.25)])
+    assert ["Join" in plan_of(call.args[0]) for call in search.call_args_list] == [False, False]
