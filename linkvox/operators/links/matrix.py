@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkvox.functions.packing import deflated, inflated
 from linkvox.operators.links.blocks import KEPT, Arrays, Block, Blocks, opened, parcel_table
 from linkvox.operators.links.indexed_graph import IndexedGraph
 
@@ -30,12 +31,13 @@ class LinkMatrix:
     """The links of a graph, with numeric columns for all its `nodes`, by default `id` and `out_degree`.
 
     A link lies with whichever end has fewer links in its tile, so those of a hub are spread over all tasks.
+    Values travel between blocks in the given `precision`, and are always added up as doubles.
     """
 
-    def __init__(self, graph: IndexedGraph, nodes: DataFrame | None = None):
+    def __init__(self, graph: IndexedGraph, nodes: DataFrame | None = None, precision: type = np.float64):
         nodes = graph.nodes.drop("page") if nodes is None else nodes
         self._blocks = Blocks(nodes, graph.links, graph.node_count + graph.link_count, pooled=True)
-        self._types = dict(nodes.dtypes)
+        self._types, self._precision = dict(nodes.dtypes), precision
 
     def step(
         self,
@@ -49,11 +51,13 @@ class LinkMatrix:
         `nodes` has their columns and what they kept in `state`. `sums` has, by name, the weighted sums of what was
         sent to them, or zeros. What they kept in an earlier, `recalled` state is added to the new one.
         """
+        precision = self._precision
 
         def run(block: Block, parcels: pa.Table) -> pa.Table:
             kept, contents = opened(parcels)
             step = update(block.nodes | kept, _received(block, contents))
-            return parcel_table([(block.number, KEPT, step.kept), *_sent(block, step.sent, backward)], step.figures)
+            sent = _sent(block, step.sent, backward, precision)
+            return parcel_table([(block.number, KEPT, step.kept), *sent], step.figures)
 
         parcels = self._blocks.apply(state, run)
         return self._blocks.routed(parcels if recalled is None else parcels.union(_kept(recalled)))
@@ -72,18 +76,18 @@ def _kept(state: DataFrame) -> DataFrame:
     return state.where(F.col("origin") == KEPT)
 
 
-def _sent(block: Block, values: Arrays, backward: bool) -> list[tuple]:
+def _sent(block: Block, values: Arrays, backward: bool, precision: type) -> list[tuple]:
     if not values:
         return []
     side = block.inward if backward else block.outward
     slots, contents = side.slots(), [{} for _ in side.peers]
     for name, array in values.items():
         for content, piece in zip(contents, np.split(np.bincount(slots, array[side.node] * side.weight), side.ends)):
-            content[name] = piece
+            content[name] = deflated(piece.astype(precision, copy=False))
     return [(peer, block.number, (backward, content)) for peer, content in zip(side.peers, contents)]
 
 
-def _received(block: Block, contents: list[tuple[bool, Arrays]]) -> Arrays:
+def _received(block: Block, contents: list[tuple]) -> Arrays:
     size = len(block.nodes["id"])
     sums = defaultdict(lambda: np.zeros(size))
     if contents:
@@ -91,6 +95,6 @@ def _received(block: Block, contents: list[tuple[bool, Arrays]]) -> Arrays:
         side = block.outward if backward else block.inward
         slots = side.slots()
         for name in names:
-            inbox = np.concatenate([values[name] for _, values in contents])
+            inbox = np.concatenate([inflated(values[name]) for _, values in contents])
             sums[name] = np.bincount(side.node, inbox[slots] * side.weight, size)
     return sums

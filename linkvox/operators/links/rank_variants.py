@@ -28,6 +28,8 @@ PERIOD = 6
 TOPICS_PER_PASS = 16
 # The share of its permitted error that an estimate spends on visits too small to be worth passing on.
 NEGLECTED_SHARE = 0.2
+# Above so many links, the bytes that single precision saves are worth its rounding.
+SINGLE_PRECISION_LINKS = 1_000_000
 
 
 def converged_pagerank(
@@ -43,12 +45,17 @@ def converged_pagerank(
 
     Likewise, if no page ever withholds more than w visits in all, no page loses more than the share w of its total.
     The `neglected_share` of the error is spent on that, which lets most pages fall silent in the later periods.
+    On a large graph, visits travel in single precision if the tolerance leaves ample room, and the bound includes that.
     """
     if not (tolerance > 0 and 0 <= damping < 1 and 0 <= neglected_share < 1):
         raise ValueError("convergence needs a positive tolerance, and a damping and a neglected share below 1")
-    matrix, error = LinkMatrix(graph), tolerance / (1 + tolerance)
+    error, rounding = tolerance / (1 + tolerance), float(np.finfo(np.float32).eps)
+    settled_share = (1 - neglected_share) * error
+    # Visits die out long before 1000 / (1 - damping) steps, so rounding can never use up the error.
+    is_rounded = graph.link_count > SINGLE_PRECISION_LINKS and 1000 / (1 - damping) * rounding < settled_share
+    matrix = LinkMatrix(graph, precision=np.float32 if is_rounded else np.float64)
     stored, steps, largest_share = None, 0, 1.0
-    while largest_share > (1 - neglected_share) * error:
+    while largest_share + is_rounded * steps * rounding > settled_share:
         state, steps = stored, steps + PERIOD
         for step in range(steps - PERIOD, steps):
             # The visits of earlier periods are needed in a period's last step only.

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from linkvox.functions.packing import deflated, inflated
 from linkvox.operators import components
 from linkvox.operators.links import blocks, communities, cores, estimates, rank_reports, rank_variants, triangles
 from linkvox.operators.links.fanout import Fanout
@@ -197,3 +198,26 @@ def test_hot_targets_of_contributions_are_found_without_joining_the_links(spark,
             passed = link_contributions(spark, "")
     assert_same_rows(passed, [("a", "c", 0.125), ("a", "d", 0.125), ("b", "c", 0.25)])
     assert ["Join" in plan_of(call.args[0]) for call in search.call_args_list] == [False, False]
+
+
+def random_links(pages: int, links: int) -> list[tuple[str, str]]:
+    return [(f"p{src}", f"p{dst}") for src, dst in np.random.default_rng(0).integers(pages, size=(links, 2))]
+
+
+def sent_bytes(state: DataFrame) -> int:
+    return state.where(f"origin != {blocks.KEPT}").selectExpr("sum(length(data))").first()[0] or 0
+
+
+@pytest.mark.parametrize("values", [[], [0.0] * 9, [1.5, 0.0, -2e-300, np.inf], [0, 7, 2**62], np.float32([0.1, 0])])
+def test_packed_numbers_come_back_as_they_were(values):
+    np.testing.assert_array_equal(inflated(deflated(np.array(values))), np.array(values), strict=True)
+
+
+def test_the_estimate_of_a_large_graph_sends_half_the_bytes_for_the_same_list(frame, monkeypatch):
+    graph = index_graph(frame("page_links", random_links(5_000, 30_000)))
+    stored = results_of(monkeypatch, workspace, "checkpoint")
+    unrounded, first = rows_of(rank_variants.estimate_top_pages(graph, count=10, damping=0.5)), len(stored)
+    monkeypatch.setattr(rank_variants, "SINGLE_PRECISION_LINKS", 0)
+    top = rank_variants.estimate_top_pages(graph, count=10, damping=0.5)
+    assert rows_of(top) == [(page, place, pytest.approx(estimate, rel=1e-6)) for page, place, estimate in unrounded]
+    assert sent_bytes(stored[first]) < 0.5 * sent_bytes(stored[0])
