@@ -1,6 +1,8 @@
 """Pages that are often linked together.
 
-A source with n links supports n²/2 pairs of pages, so long lists would cost more than all the rest. Only
+A source with n links supports n²/2 pairs of pages. Those of a list that fits in one block are counted in packed
+form, with pages numbered in the order of their names. That settles every pair unless both pages are on *huge* lists,
+whose pairs would cost more than all the rest. So the links to such pages are taken apart, and among them only
 short lists have their pairs formed and counted. A page instead carries its *profile*, the long lists that
 name it, and what two pages share among those lists is the intersection of their profiles. The exception is a
 *popular* page, whose profile would be too long: it is paired up in long lists too.
@@ -13,6 +15,9 @@ out just the best few. Two things keep a very long list from needing all pairs o
 - Each page first gets a *bar* from its cheap partners, and looks only into blocks that could beat it.
 """
 
+import math
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,10 +25,11 @@ from pyspark.sql import functions as F
 
 from linkvox.functions.ranks import best_first
 from linkvox.operators.links.indexed_graph import IndexedGraph
+from linkvox.operators.links.pair_counts import frequent_pairs
 from linkvox.operators.ordering import top_rows, with_position
 from linkvox.operators.skew import lookup
 from linkvox.session import task_count
-from linkvox.storage.workspace import store, store_measuring
+from linkvox.storage.workspace import checkpoint, store, store_measuring
 
 MIN_SHARED = 2
 SHORT_LIST_LINKS = 32
@@ -31,6 +37,7 @@ PROFILE_LISTS = 128
 BLOCK_MEMBERS = 512
 BLOCK_DELEGATES = 2048
 LISTS_AT_ONCE = 2048
+LINKS_PER_TASK = 2_000_000
 
 
 def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
@@ -38,11 +45,58 @@ def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
 
     Partners share at least two sources. The result is exact; no source or partner is left out.
     """
+    on_huge_lists, links = graph.links.limit(0), graph.links.select("src", "dst")
+    if has_huge_lists := graph.max_out_degree > BLOCK_DELEGATES:
+        huge = graph.nodes.where(F.col("out_degree") > BLOCK_DELEGATES).select(F.col("id").alias("src"))
+        on_huge_lists, links = lookup(links, huge, "src"), lookup(links, huge, "src", "left_anti")
+    pages = _numbered(graph, on_huge_lists)
+    partners = _both_ways(_packed_pairs(graph, links, pages))
+    if has_huge_lists:
+        partners = partners.union(_best_by_profiles(_marked_part(graph, pages), count).select(partners.columns))
+
+    best = checkpoint(top_rows(partners, best_first("shared", "partner"), count, within=["id"]))
+    names = pages.select("number", "page")
+    named = lookup(best, names.toDF("partner", "related"), "partner")
+    return named.join(names.toDF("id", "page").hint("merge"), "id").select("page", "position", "related", "shared")
+
+
+def _numbered(graph: IndexedGraph, links: DataFrame) -> DataFrame:
+    """`(id, page, number, is_marked)`: all pages numbered in the order of names, with the targets of `links` marked."""
+    marked = links.select(F.col("dst").alias("id"), F.lit(True).alias("is_marked")).distinct()
+    return checkpoint(with_position(graph.named(marked).fillna(False), ["page"], name="number"))
+
+
+def _packed_pairs(graph: IndexedGraph, links: DataFrame, pages: DataFrame) -> DataFrame:
+    """`(low, high, shared)` by number for the partners that are not both marked, from the `links` of no huge list."""
+    member = 2 * F.col("number") + F.col("is_marked").cast("long")
+    members = lookup(links, pages.select(F.col("id").alias("dst"), member.alias("member")), "dst")
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(graph.link_count / LINKS_PER_TASK))
+    by_source = members.select("src", "member").repartition(tasks, "src").groupBy("src")
+    lists = by_source.agg(F.sort_array(F.collect_list("member")).alias("members")).drop("src")
+    degree = F.col("out_degree")
+    pair_count = graph.nodes.where(degree <= BLOCK_DELEGATES).agg(F.sum(degree * (degree - 1))).first()[0] or 0
+    return frequent_pairs(lists, graph.node_count + 1, pair_count // 2, MIN_SHARED)
+
+
+def _marked_part(graph: IndexedGraph, pages: DataFrame) -> IndexedGraph:
+    """The marked `pages`, with their numbers as ids, and the links to them."""
+    marked = store(pages.where("is_marked"))
+    links = lookup(graph.links, marked.select(F.col("id").alias("dst"), "number"), "dst")
+    nodes = marked.select(F.col("number").alias("id"), "page")
+    return replace(graph, nodes=nodes, links=store(links.select("src", F.col("number").alias("dst"))))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("id", "partner"), "shared")
+
+
+def _best_by_profiles(graph: IndexedGraph, count: int) -> DataFrame:
+    """`id`, `partner` and `shared` for each page's `count` best partners, without forming the pairs of long lists."""
     entries = list_entries(graph)
     profiles = page_profiles(entries)
     pairs = formed_pairs(entries, profiles).groupBy("low", "high")
     counted = pairs.agg((F.sum("weight") + F.max("in_profiles")).alias("shared")).where(F.col("shared") >= MIN_SHARED)
-    partners = counted.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("id", "partner"), "shared")
+    partners = _both_ways(counted)
 
     tails = _tails(graph, profiles)
     delegates = top_rows(tails, [F.desc("page")], count + 1, within=["kind"])
@@ -57,7 +111,7 @@ def cocited_pages(graph: IndexedGraph, count: int = 5) -> DataFrame:
         best = store(best)
         further = _partners_in(_promising_meetings(crowded, _bars(tails, best, count)), tails, count)
         best = _best_of(graph, best.select(partners.columns).union(further), count)
-    return graph.nodes.join(best, "id").select("page", "position", "related", "shared")
+    return best
 
 
 def list_entries(graph: IndexedGraph) -> DataFrame:

@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame
 
 from linkvox.functions.packing import deflated, inflated
 from linkvox.operators import components
-from linkvox.operators.links import blocks, communities, cores, estimates, rank_reports, rank_variants, triangles
+from linkvox.operators.links import (
+    blocks,
+    cocitation,
+    communities,
+    cores,
+    estimates,
+    pair_counts,
+    rank_reports,
+    rank_variants,
+    triangles,
+)
 from linkvox.operators.links.fanout import Fanout
 from linkvox.operators.links.graph import adjacency_lists
 from linkvox.operators.links.hits import hub_and_authority_scores
@@ -221,3 +231,25 @@ def test_the_estimate_of_a_large_graph_sends_half_the_bytes_for_the_same_list(fr
     top = rank_variants.estimate_top_pages(graph, count=10, damping=0.5)
     assert rows_of(top) == [(page, place, pytest.approx(estimate, rel=1e-6)) for page, place, estimate in unrounded]
     assert sent_bytes(stored[first]) < 0.5 * sent_bytes(stored[0])
+
+
+@pytest.mark.parametrize("parallel_links", [False, True])
+def test_only_pages_on_huge_lists_have_their_pairs_formed_as_rows(frame, monkeypatch, parallel_links):
+    monkeypatch.setattr(cocitation, "BLOCK_DELEGATES", 40)
+    monkeypatch.setattr(pair_counts, "PAIRS_PER_TASK", 2_000)
+    links = random_links(200, 2_500) + [(f"index{step}", f"p{page}") for step in (0, 5) for page in range(step, 50)]
+    links, formed = [link for link in links if link[0] != link[1]], results_of(monkeypatch, cocitation, "formed_pairs")
+    related = cocitation.cocited_pages(index_graph(frame("page_links", links), parallel_links))
+    assert_same_rows(related, Graph(links).related())
+    assert formed[0].count() < len(links)
+
+
+def test_a_packed_pair_takes_a_few_bytes(monkeypatch):
+    monkeypatch.setattr(pair_counts, "PAIRS_AT_ONCE", 20_000)
+    pick, bound = random.Random(3), 10_000
+    lists = [sorted(pick.sample(range(bound), size)) for size in [1, 300, *[20] * 200]]
+    formed = list(pair_counts._formed(pa.array([[2 * page for page in pages] for pages in lists]), bound))
+    parcels = pa.Table.from_batches(pair_counts._parcels(pairs, bound, tasks=1) for pairs in formed)
+    expected = sorted(low * bound + high for pages in lists for low, high in combinations(pages, 2))
+    assert np.repeat(*pair_counts._added_up(parcels)).tolist() == expected
+    assert max(map(len, formed)) <= 20_300 and parcels.nbytes < 2 * len(expected)
