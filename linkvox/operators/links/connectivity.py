@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.operators.components import connected_components
+from linkvox.operators.links.contraction import contract_bulk
 from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.links.propagation import least_labels
 from linkvox.operators.skew import lookup, lookup_ends
@@ -22,9 +23,13 @@ def strongly_connected(graph: IndexedGraph) -> DataFrame:
 
     Its smallest page names it. A trap has several pages and no link that leaves it, so rank piles up there.
     """
-    members = _members(graph, _strong_components(graph))
+    pivot, bulk, cycle_links, outlinks = contract_bulk(graph)
+    found = _strong_components(*_stored(cycle_links))
+    of_pivot = found.where(F.col("id") == pivot).first()
+    bulk = bulk.withColumn("component", F.lit(of_pivot["component"] if of_pivot else pivot).cast("long"))
+    members = _members(graph, found.union(bulk))
     exits = (
-        lookup_ends(graph.links, members.select("id", "component"))
+        lookup_ends(outlinks, members.select("id", "component"))
         .where(F.col("src_component") != F.col("dst_component"))
         .groupBy(F.col("src_component").alias("component"))
         .agg(F.count("*").alias("exits"))
@@ -41,7 +46,7 @@ def _members(graph: IndexedGraph, components: DataFrame) -> DataFrame:
     return checkpoint(graph.named(components).withColumn("component", F.coalesce("component", "id")))
 
 
-def _strong_components(graph: IndexedGraph) -> DataFrame:
+def _strong_components(links: DataFrame, count: int) -> DataFrame:
     """`(id, component)`, at least for the nodes on a cycle, by the steps of Slota, Rajamanickam and Madduri (2014).
 
     Each pass labels every node with the least seed that reaches it, `ancestor`, and the least that it
@@ -49,8 +54,7 @@ def _strong_components(graph: IndexedGraph) -> DataFrame:
     component agree in both, so other links can go, and then the loose ends that this leaves. The first pass has
     a single seed, which settles most of a wiki. In later ones every node is a seed.
     """
-    links, count, seeds_of = graph.links.select("src", "dst"), graph.link_count, _best_connected
-    found = links.toDF("id", "component").limit(0)
+    found, seeds_of = links.toDF("id", "component").limit(0), _best_connected
     while count:
         seeds = seeds_of(links).selectExpr("explode(array(label, ~label)) AS id", "label")
         node, label = F.col("id"), F.col("label")

@@ -27,6 +27,11 @@ def figure(index: int) -> Column:
     return F.get("figures", index)
 
 
+def pooled_blocks(graph: IndexedGraph, nodes: DataFrame) -> Blocks:
+    """The links of a graph in pooled blocks, with numeric columns for all its `nodes`."""
+    return Blocks(nodes, graph.links, graph.node_count + graph.link_count, pooled=True)
+
+
 class LinkMatrix:
     """The links of a graph, with numeric columns for all its `nodes`, by default `id` and `out_degree`.
 
@@ -36,7 +41,7 @@ class LinkMatrix:
 
     def __init__(self, graph: IndexedGraph, nodes: DataFrame | None = None, precision: type = np.float64):
         nodes = graph.nodes.drop("page") if nodes is None else nodes
-        self._blocks = Blocks(nodes, graph.links, graph.node_count + graph.link_count, pooled=True)
+        self._blocks = pooled_blocks(graph, nodes)
         self._types, self._precision = dict(nodes.dtypes), precision
 
     def step(

@@ -18,6 +18,8 @@ from linkvox.operators.links import (
     blocks,
     cocitation,
     communities,
+    connectivity,
+    contraction,
     cores,
     estimates,
     pair_counts,
@@ -253,3 +255,22 @@ def test_a_packed_pair_takes_a_few_bytes(monkeypatch):
     expected = sorted(low * bound + high for pages in lists for low, high in combinations(pages, 2))
     assert np.repeat(*pair_counts._added_up(parcels)).tolist() == expected
     assert max(map(len, formed)) <= 20_300 and parcels.nbytes < 2 * len(expected)
+
+
+def test_the_search_for_strong_components_gets_only_the_links_outside_the_bulk(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 1_000)
+    links = random_links(500, 2_000) + [("p1", "trap"), ("trap", "door"), ("door", "trap")]
+    with patch.object(connectivity, "least_labels", wraps=connectivity.least_labels) as search:
+        found = connectivity.strongly_connected(index_graph(frame("page_links", links)))
+    assert_same_rows(found, Graph(links).strong_components())
+    assert max(call.args[1] for call in search.call_args_list) < 50
+
+
+@pytest.mark.parametrize("way_out", [[], [("loop4", "end")], [("a", "end")]], ids=["trap", "far exit", "near exit"])
+def test_a_component_that_outgrows_its_bulk_stays_whole(frame, monkeypatch, way_out):
+    monkeypatch.setattr(contraction, "HOPS_PER_JOB", 3)
+    monkeypatch.setattr(contraction, "MAX_JOBS", 1)
+    links = [(src, dst) for src in "abcde" for dst in "abcde"] + [("start", "a"), *way_out]
+    links += pairwise(["a", *(f"loop{step}" for step in range(9)), "b"])
+    found = connectivity.strongly_connected(index_graph(frame("page_links", links)))
+    assert_same_rows(found, Graph(links).strong_components())
