@@ -4,8 +4,8 @@ An iteration is one Spark job with one shuffle. Links stay where they are, in th
 Only packed ranks and partial sums of contributions move, and the dangling mass is measured while they are stored.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 import numpy as np
@@ -32,11 +32,13 @@ class Surfer:
 
     `rank` names the surfer's column, and `damping` is the probability of following a link. `teleport`
     names a column with the probability of jumping to each node; by default all nodes are equally likely.
+    `tallies` names columns to which every iteration adds its ranks, with a weight for each iteration.
     """
 
     rank: str = "rank"
     damping: float = DAMPING
     teleport: str | None = None
+    tallies: Mapping[str, Sequence[float]] = field(default_factory=dict, hash=False)
 
     def __post_init__(self):
         if not 0 <= self.damping <= 1:
@@ -115,8 +117,8 @@ def power_iterations(graph: IndexedGraph, start: Ranking, iterations: int, each:
     }
     matrix = LinkMatrix(graph, start.ranks)
     state = matrix.step(None, lambda nodes, _: Step({}, _passed_on(nodes, columns)))
-    for remaining in reversed(range(iterations)):
-        update = partial(_updated, surfers, dangling, uniform_share(graph), each or remaining <= 1, remaining > 0)
+    for done, remaining in enumerate(reversed(range(iterations))):
+        update = partial(_updated, surfers, dangling, uniform_share(graph), done, each or remaining <= 1, remaining > 0)
         state, measured = checkpoint_measuring(matrix.step(state, update), **totals)
         dangling = {name: measured[name][0] or 0.0 for name in columns}
         if each or not remaining:
@@ -129,15 +131,23 @@ def _passed_on(nodes: Arrays, columns: Sequence[str]) -> Arrays:
 
 
 def _updated(
-    surfers: Sequence[Surfer], dangling: dict, share: float, keeps: bool, sends: bool, nodes: Arrays, sums: Arrays
+    surfers: Sequence[Surfer],
+    dangling: dict,
+    share: float,
+    done: int,
+    keeps: bool,
+    sends: bool,
+    nodes: Arrays,
+    sums: Arrays,
 ) -> Step:
     """A block's new ranks. The figures are each surfer's dangling mass, total change, highest rank and sum of ranks."""
-    ranks, figures = {}, []
+    ranks, tallies, figures = {}, {}, []
     for surfer in surfers:
         name, teleport = surfer.rank, nodes[surfer.teleport] if surfer.teleport else share
         rank = ranks[name] = rank_update(sums[name], teleport, dangling_mass=dangling[name], damping=surfer.damping)
+        tallies |= {tally: nodes[tally] + weights[done] * rank for tally, weights in surfer.tallies.items()}
         figures += [rank[nodes["out_degree"] == 0].sum(), np.abs(rank - nodes[name]).sum(), rank.max(), rank.sum()]
-    return Step(ranks if keeps else {}, _passed_on(nodes | ranks, list(ranks)) if sends else {}, figures)
+    return Step(tallies | ranks if keeps else tallies, _passed_on(nodes | ranks, list(ranks)) if sends else {}, figures)
 
 
 def iterate(graph: IndexedGraph, start: Ranking, iterations: int = ITERATIONS) -> DataFrame:

@@ -17,7 +17,6 @@ from linkvox.operators.links.pagerank import (
     Surfer,
     iterate,
     stored_ranking,
-    uniform_ranking,
     uniform_share,
 )
 from linkvox.operators.ordering import top_rows, with_position
@@ -110,10 +109,19 @@ def warm_pagerank(graph: IndexedGraph, listing: DataFrame, iterations: int = ITE
 
 
 def pagerank_per_damping(graph: IndexedGraph, percents: Sequence[int], iterations: int = ITERATIONS) -> DataFrame:
-    """`(damping_percent, page, rank)` for several dampings, which share every pass over the links."""
+    """`(damping_percent, page, rank)` for several dampings, for which a single ranking passes over the links.
+
+    After n iterations with damping d, the last jump lies k < n links back with probability (1 - d) * d ** k. So the
+    ranks are a weighted sum of those that a surfer with a damping of 1 has after 0 to n iterations.
+    """
     surfers = {percent: Surfer(f"rank_{percent}", percent / 100) for percent in percents}
-    ranks = graph.named(iterate(graph, uniform_ranking(graph, list(surfers.values())), iterations))
-    return _one_row_per_surfer(ranks, surfers, "damping_percent")
+    share, tallies = uniform_share(graph), {}
+    columns = {"rank": F.lit(share)}
+    for one in surfers.values():
+        weights = [(1 - one.damping) * one.damping**links for links in range(iterations)] + [one.damping**iterations]
+        columns[one.rank], tallies[one.rank] = F.lit(weights[0] * share), weights[1:]
+    start = stored_ranking(graph, graph.nodes.drop("page").withColumns(columns), [Surfer(damping=1.0, tallies=tallies)])
+    return _one_row_per_surfer(graph.named(iterate(graph, start, iterations)), surfers, "damping_percent")
 
 
 def topic_pagerank(graph: IndexedGraph, topic_pages: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

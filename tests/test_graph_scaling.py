@@ -32,6 +32,7 @@ from linkvox.operators.links.graph import adjacency_lists
 from linkvox.operators.links.hits import hub_and_authority_scores
 from linkvox.operators.links.indexed_graph import index_graph
 from linkvox.operators.links.inlinks import Inlinks
+from linkvox.operators.links.matrix import LinkMatrix
 from linkvox.operators.links.pagerank import pagerank
 from linkvox.plans.ranking import export_adjacency
 from linkvox.plans.resumable_ranking import run_ranking
@@ -274,3 +275,13 @@ def test_a_component_that_outgrows_its_bulk_stays_whole(frame, monkeypatch, way_
     links += pairwise(["a", *(f"loop{step}" for step in range(9)), "b"])
     found = connectivity.strongly_connected(index_graph(frame("page_links", links)))
     assert_same_rows(found, Graph(links).strong_components())
+
+
+def test_many_dampings_send_no_more_than_one(frame, monkeypatch):
+    graph, steps = index_graph(frame("page_links", LINKS)), results_of(monkeypatch, LinkMatrix, "step")
+    pagerank(graph, iterations=3)
+    first, percents = len(steps), (0, 50, 85, 100)
+    ranks = rank_variants.pagerank_per_damping(graph, percents, iterations=3)
+    plain = {percent: plain_ranks(iterations=3, damping=percent / 100) for percent in percents}
+    assert_same_rows(ranks, [(percent, *row) for percent in plain for row in plain[percent].items()])
+    assert sent_bytes(steps[first + 1]) < 1.2 * sent_bytes(steps[1])
