@@ -13,6 +13,8 @@ from linkvox.operators.voxels.vectors import map_vectors
 
 SEED_ROUNDS = 4
 DRAWS_PER_CLUSTER = 4
+# About this share of the records has a shorter waiting time, before any distance divides it.
+SHORT_WAIT = 0.02
 
 
 def principal_components(records: DataFrame, count: int = 8) -> DataFrame:
@@ -91,6 +93,7 @@ def _draw_distant(records: DataFrame, means: np.ndarray, count: int) -> np.ndarr
     """The different vectors among `count` records, drawn in proportion to their squared distance from `means`.
 
     Each record has an exponential waiting time, made from its hash, which the distance divides. The first ones win.
+    No distance exceeds that of black from white, so among many records it is needed only for those with a short wait.
     """
 
     @F.arrow_udf("double")
@@ -99,8 +102,16 @@ def _draw_distant(records: DataFrame, means: np.ndarray, count: int) -> np.ndarr
 
     lot = (F.shiftrightunsigned(F.xxhash64(F.lit(len(means)), *records.columns), 11) + 1) / 2**53
     rate = distance.asNondeterministic()("features") if len(means) else F.lit(1)
-    waiting = records.select("features", F.try_divide(-F.log(lot), rate).alias("time")).dropna()
-    vectors = waiting.orderBy("time", "features").limit(count).toArrow()["features"].unique()
+
+    def first_of(rows: DataFrame) -> pa.Table:
+        waiting = rows.select("features", F.try_divide(-F.log(lot), rate).alias("time")).dropna()
+        return waiting.orderBy("time", "features").limit(count).toArrow()
+
+    highest_rate = means.shape[1] * 255**2 if len(means) else 1
+    winners = first_of(records.where(-F.log(lot) <= SHORT_WAIT))
+    if len(winners) < count or winners["time"][-1].as_py() >= SHORT_WAIT / highest_rate:
+        winners = first_of(records)
+    vectors = winners["features"].unique()
     return to_matrix(vectors).astype(float) if len(vectors) else means[:0]
 
 
@@ -111,18 +122,23 @@ def _squared_distances(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
 
 
 def _nearest(vectors: np.ndarray, means: np.ndarray) -> np.ndarray:
-    return _squared_distances(vectors, means).argmin(axis=1)
+    """The mean with the least of the `_squared_distances`, whose common term is left out."""
+    means = np.rint(means * 1024) / 1024
+    distances = vectors.astype(float, copy=False) @ (-2 * means.T)
+    distances += (means**2).sum(axis=1)
+    return distances.argmin(axis=1)
 
 
 def _cluster_sums(means: np.ndarray, previous: np.ndarray):
     """Per cluster: its size, how many of its vectors were in another one before, and the sum of its vectors."""
 
     def sums(vectors: np.ndarray, _: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        nearest = _nearest(vectors, means)
-        moved = nearest != _nearest(vectors, previous)
-        for cluster in np.unique(nearest):
-            members = nearest == cluster
-            counts = [members.sum(), moved[members].sum()]
-            yield cluster, np.concatenate([counts, vectors[members].sum(axis=0, dtype=float)])
+        widened = vectors.astype(float)
+        nearest = _nearest(widened, means)
+        moved = np.bincount(nearest, nearest != _nearest(widened, previous))
+        sizes, order = np.bincount(nearest), np.argsort(nearest.astype(np.min_scalar_type(len(means))), kind="stable")
+        for cluster, members in enumerate(np.split(vectors.take(order, axis=0), np.cumsum(sizes))):
+            if len(members):
+                yield cluster, np.concatenate([[len(members), moved[cluster]], members.sum(axis=0, dtype=np.uint32)])
 
     return sums

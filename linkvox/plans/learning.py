@@ -12,7 +12,8 @@ from linkvox.operators.learning.patterns import assign_clusters, cluster_means,
 from linkvox.operators.learning.studies import is_held_out
 from linkvox.operators.voxels.neighborhoods import neighborhoods, stack_records, tiles_for, training_records
 from linkvox.operators.voxels.stacks import catalog_volumes
-from linkvox.storage.workspace import write_table
+from linkvox.sources.vector_tables import write_vectors
+from linkvox.storage.workspace import work_folder, write_table
 
 
 def train_on_stacks(files: DataFrame, output_folder: str, box: Box = FULL_BOX) -> DataFrame:
@@ -34,8 +35,12 @@ def segment(image: DataFrame, distances: DataFrame, output_folder: str, box: Box
 
 
 def cluster_textures(image: DataFrame, output_folder: str, box: Box = COMPACT_BOX, count: int = 8) -> DataFrame:
-    """Save the `means` of `count` clusters of neighbourhoods, and return each voxel's `value` and `cluster`."""
-    vectors = neighborhoods(tiles_for(box, image).checkpointed(), box, packed=True)
+    """Save the `means` of `count` clusters of neighbourhoods, and return each voxel's `value` and `cluster`.
+
+    The vectors are cut once and stored, since clustering passes over them many times.
+    """
+    vectors = neighborhoods(tiles_for(box, image), box, packed=True)
+    vectors = write_vectors(vectors, work_folder(image.sparkSession, "vectors"), by_volume=False)
     means = cluster_means(vectors, count)
     write_table(image.sparkSession.createDataFrame(means_table(means)), f"{output_folder}/means")
     return assign_clusters(vectors.withColumn("value", packed_value(F.col("features"), box.size // 2)), means)
