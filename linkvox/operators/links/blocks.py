@@ -58,13 +58,22 @@ class Blocks:
 
     A weight is a positive integer. A slot stands for a source or, if links are `pooled`, for whichever end has more
     links in the tile. The `hubs` are nodes of every block, and a link to one stays in the block of its source.
+    Without hubs and without huge sources, links may be gathered `by_source`, which shuffles less.
     """
 
-    def __init__(self, nodes: DataFrame, links: DataFrame, rows: int, pooled: bool = False, hubs: Sequence[int] = ()):
+    def __init__(
+        self,
+        nodes: DataFrame,
+        links: DataFrame,
+        rows: int,
+        pooled: bool = False,
+        hubs: Sequence[int] = (),
+        by_source: bool = False,
+    ):
         busy_cores = min(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / MIN_BLOCK_ROWS))
         self.count, self.hubs = max(2, busy_cores, math.ceil(rows / MAX_BLOCK_ROWS)), list(hubs)
         self.session = iteration_session(nodes.sparkSession, self.count)
-        halves = self.routed(self._halved(in_session(self.session, links), pooled)).groupBy("_block")
+        halves = self.routed(self._halved(in_session(self.session, links), pooled, by_source)).groupBy("_block")
         blocks = self.dealt(nodes).groupBy("_block").cogroup(halves).applyInArrow(_assembled, PARCELS)
         self._stored = checkpoint(self.routed(blocks).sortWithinPartitions("_block"))
 
@@ -96,26 +105,31 @@ class Blocks:
             return blocks.applyInArrow(run_alone, schema)
         return blocks.cogroup(routed.groupBy("_block")).applyInArrow(run, schema)
 
-    def _halved(self, links: DataFrame, pooled: bool) -> DataFrame:
-        """Both halves of every tile. A task gets one tile from each block and one to each, packed on the way."""
+    def _halved(self, links: DataFrame, pooled: bool, by_source: bool) -> DataFrame:
+        """Both halves of every tile. A task gets one tile from each block and one to each, packed on the way.
+
+        `by_source`, it gets all tiles from one block, so that the links of a source stay side by side.
+        """
         count = self.count
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _gathered(batches):
                 # In order, equal targets follow each other and compress well.
-                parts = _grouped(arrays_of(table.take(np.argsort(table["dst"].to_numpy()))), "task")
+                ordered = table if by_source else table.take(np.argsort(table["dst"].to_numpy()))
+                parts = _grouped(arrays_of(ordered), "task")
                 yield from parcel_table((task, 0, part) for task, part in parts).to_batches()
 
         def halve(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-            parts, halves = opened(parcels)[1], []
+            task, parts, halves = key[0].as_py(), opened(parcels)[1], []
             tiles = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
-            for source, tile in _grouped({**tiles, "source": tiles["src"] % count}, "source"):
-                ends = source, (key[0].as_py() - source) % count
+            for block, tile in _grouped({**tiles, "block": tiles["dst" if by_source else "src"] % count}, "block"):
+                ends = (task, block) if by_source else (block, (task - block) % count)
                 halves += zip(ends, ends[::-1], _halves(tile, pooled))
             return parcel_table(halves)
 
         target = F.when(F.col("dst").isin(self.hubs), self._home("src")).otherwise(self._home("dst"))
-        packed = links.withColumn("task", (self._home("src") + target) % count).mapInArrow(pack, PARCELS)
+        receiver = self._home("src") if by_source else (self._home("src") + target) % count
+        packed = links.withColumn("task", receiver).mapInArrow(pack, PARCELS)
         return self.routed(packed).groupBy("_block").applyInArrow(halve, PARCELS)
 
     def _home(self, name: str) -> Column:

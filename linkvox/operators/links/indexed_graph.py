@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkvox.operators.links.fanout import Fanout, graph_session, reverse
 from linkvox.operators.links.graph import all_nodes
+from linkvox.operators.skew import distinct_by
 from linkvox.session import in_session
 from linkvox.storage.workspace import checkpoint_measuring, store_measuring
 
@@ -48,7 +49,7 @@ class IndexedGraph:
 
 
 def index_graph(link_list: DataFrame, parallel_links: bool = False) -> IndexedGraph:
-    """Build the graph of a link list, which is read twice and so should be stored rather than computed.
+    """Build the graph of a link list, which is read repeatedly and so should be stored rather than computed.
 
     Self-links and repeats are dropped, unless `parallel_links` lets every row count.
 
@@ -92,7 +93,7 @@ def _store_by_id(
     if parallel_links:
         links = link_list.dropna(subset=["src", "dst"]).groupBy(*ends).agg(F.count("*").alias("weight"))
     else:
-        links = link_list.where(src != dst).select(*ends).distinct()
+        links = distinct_by(link_list.where(src != dst).select(*ends), "src")
     names = all_nodes(link_list).select(_node_id(page, clashes).alias("id"), page)
 
     stored, measured = store_measuring(names.unionByName(links, allowMissingColumns=True), rows=F.count("*"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkvox.functions.packing import deflated, inflated
+from linkvox.operators.links import fanout
 from linkvox.operators.links.blocks import KEPT, Arrays, Block, Blocks, opened, parcel_table
 from linkvox.operators.links.indexed_graph import IndexedGraph
 
@@ -29,7 +30,8 @@ def figure(index: int) -> Column:
 
 def pooled_blocks(graph: IndexedGraph, nodes: DataFrame) -> Blocks:
     """The links of a graph in pooled blocks, with numeric columns for all its `nodes`."""
-    return Blocks(nodes, graph.links, graph.node_count + graph.link_count, pooled=True)
+    by_source = graph.max_out_degree <= fanout.LINKS_PER_LIST
+    return Blocks(nodes, graph.links, graph.node_count + graph.link_count, pooled=True, by_source=by_source)
 
 
 class LinkMatrix:

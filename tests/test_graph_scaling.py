@@ -3,7 +3,7 @@
 import random
 import time
 import tracemalloc
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from pathlib import Path
 from unittest.mock import patch
 
@@ -285,3 +285,14 @@ def test_many_dampings_send_no_more_than_one(frame, monkeypatch):
     plain = {percent: plain_ranks(iterations=3, damping=percent / 100) for percent in percents}
     assert_same_rows(ranks, [(percent, *row) for percent in plain for row in plain[percent].items()])
     assert sent_bytes(steps[first + 1]) < 1.2 * sent_bytes(steps[1])
+
+
+def test_the_links_of_a_source_are_stored_side_by_side(frame, many_tasks):
+    sources = [src for src, _ in rows_of(index_graph(frame("page_links", LINKS)).links)]
+    assert len(sources) == len(Graph(LINKS).links) and len(list(groupby(sources))) == len(set(sources))
+
+
+def test_the_links_of_a_huge_source_are_stored_by_many_tasks(frame, many_tasks, as_if_huge):
+    links = index_graph(frame("page_links", [("index", f"p{page % 200}") for page in range(400)] + [("a", "b")])).links
+    files = rows_of(links.groupBy("_metadata.file_name").count())
+    assert sum(rows for _, rows in files) == 201 and max(rows for _, rows in files) < 100
