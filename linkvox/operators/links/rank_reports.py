@@ -1,5 +1,6 @@
 """Reports that explain ranks and compare ranking runs."""
 
+import math
 from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,10 @@ from linkvox.operators.links.indexed_graph import IndexedGraph
 from linkvox.operators.links.pagerank import ITERATIONS, TOP_COUNT, power_iterations, shares_per_link, uniform_ranking
 from linkvox.operators.ordering import number_slices, sort_into_slices, top_rows, with_position, with_running_share
 from linkvox.operators.skew import lookup
+from linkvox.session import in_session, iteration_session
+from linkvox.storage.workspace import checkpoint
+
+LINKS_PER_TASK = 1_000_000
 
 
 def iteration_trace(graph: IndexedGraph, iterations: int = ITERATIONS) -> DataFrame:
@@ -30,13 +35,19 @@ def link_contributions(graph: IndexedGraph, ranks: DataFrame) -> DataFrame:
 
 
 def top_contributors(graph: IndexedGraph, ranks: DataFrame, count: int = 3) -> DataFrame:
-    """Per page, the `count` inlinks that pass it the most rank, each with its `share` of all that arrives."""
-    contribution = F.col("contribution")
+    """Per page, the `count` inlinks that pass it the most rank, each with its `share` of all that arrives.
+
+    With the name of its source, a link takes many times its shuffled size. So tasks are sized by the number of
+    links rather than by bytes, which lets them sort in memory.
+    """
+    spark, contribution = graph.links.sparkSession, F.col("contribution")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(graph.link_count / LINKS_PER_TASK))
     links = link_contributions(graph, ranks)
     totals = links.groupBy("id").agg(F.sum(contribution).alias("total"))
     best = top_rows(links, best_first(comparable(contribution), "src"), count, within=["id"])
     share = F.try_divide(contribution, F.col("total")).alias("share")
-    return best.join(graph.named(totals), "id").select("page", "position", "src", "contribution", share)
+    named = best.join(graph.named(totals), "id").select("page", "position", "src", "contribution", share)
+    return in_session(spark, checkpoint(in_session(iteration_session(spark, tasks), named)))
 
 
 def most_linked(graph: IndexedGraph, ranks: DataFrame, count: int = TOP_COUNT) -> DataFrame:

@@ -296,3 +296,13 @@ def test_the_links_of_a_huge_source_are_stored_by_many_tasks(frame, many_tasks,
     links = index_graph(frame("page_links", [("index", f"p{page % 200}") for page in range(400)] + [("a", "b")])).links
     files = rows_of(links.groupBy("_metadata.file_name").count())
     assert sum(rows for _, rows in files) == 201 and max(rows for _, rows in files) < 100
+
+
+def test_the_contributors_of_more_links_are_sorted_by_more_tasks(frame, monkeypatch):
+    graph = index_graph(frame("page_links", LINKS))
+    ranks = pagerank(graph, iterations=1)
+    expected = rows_of(rank_reports.top_contributors(graph, ranks))
+    monkeypatch.setattr(rank_reports, "LINKS_PER_TASK", 20)
+    found = rank_reports.top_contributors(graph, ranks)
+    assert_same_rows(found, expected)
+    assert found.rdd.getNumPartitions() >= graph.link_count / 20
