@@ -90,9 +90,11 @@ class Blocks:
     def apply(
         self, routed: DataFrame | None, function: Callable[[Block, pa.Table], pa.Table], schema: str = PARCELS
     ) -> DataFrame:
-        """The rows that `function` makes of each block and the rows that were `routed` to it."""
+        """The rows that `function` makes of each block and the rows that were `routed` to it, if it has any nodes."""
 
         def run(stored: pa.Table, rows: pa.Table) -> pa.Table:
+            if not stored.num_rows:
+                return pa.table({})
             number, nodes, *sides = pickle.loads(stored["data"][0].as_buffer())
             return function(Block(number, nodes, *(Side(*side) for side in sides)), rows)
 

@@ -16,11 +16,15 @@ from linkvox.operators.links.indexed_graph import IndexedGraph
 
 
 class Step(NamedTuple):
-    """The doubles that a block's nodes have `kept` for the next step or `sent` over each link, and its `figures`."""
+    """The doubles that a block's nodes have `kept` for the next step or `sent` over each link, and its `figures`.
+
+    With what it sends, a block can tell all blocks some numbers, which they get as `totals` among their sums.
+    """
 
     kept: Arrays
     sent: Arrays
     figures: Sequence[float] = ()
+    totals: dict[str, float] | None = None
 
 
 def figure(index: int) -> Column:
@@ -58,12 +62,14 @@ class LinkMatrix:
         `nodes` has their columns and what they kept in `state`. `sums` has, by name, the weighted sums of what was
         sent to them, or zeros. What they kept in an earlier, `recalled` state is added to the new one.
         """
-        precision = self._precision
+        precision, count = self._precision, self._blocks.count
 
         def run(block: Block, parcels: pa.Table) -> pa.Table:
             kept, contents = opened(parcels)
             step = update(block.nodes | kept, _received(block, contents))
-            sent = _sent(block, step.sent, backward, precision)
+            tiles = _sent(block, step.sent, backward, precision)
+            peers = range(count) if step.totals else tiles
+            sent = [(peer, block.number, (backward, tiles.get(peer), step.totals)) for peer in peers]
             return parcel_table([(block.number, KEPT, step.kept), *sent], step.figures)
 
         parcels = self._blocks.apply(state, run)
@@ -83,25 +89,27 @@ def _kept(state: DataFrame) -> DataFrame:
     return state.where(F.col("origin") == KEPT)
 
 
-def _sent(block: Block, values: Arrays, backward: bool, precision: type) -> list[tuple]:
+def _sent(block: Block, values: Arrays, backward: bool, precision: type) -> dict[int, dict]:
     if not values:
-        return []
+        return {}
     side = block.inward if backward else block.outward
     slots, contents = side.slots(), [{} for _ in side.peers]
     for name, array in values.items():
         for content, piece in zip(contents, np.split(np.bincount(slots, array[side.node] * side.weight), side.ends)):
             content[name] = deflated(piece.astype(precision, copy=False))
-    return [(peer, block.number, (backward, content)) for peer, content in zip(side.peers, contents)]
+    return dict(zip(side.peers, contents))
 
 
 def _received(block: Block, contents: list[tuple]) -> Arrays:
     size = len(block.nodes["id"])
     sums = defaultdict(lambda: np.zeros(size))
-    if contents:
-        backward, names = contents[0]
+    if told := [totals for _, _, totals in contents if totals]:
+        sums.update({name: sum(totals[name] for totals in told) for name in told[0]})
+    if tiles := [(backward, values) for backward, values, _ in contents if values]:
+        backward, names = tiles[0]
         side = block.outward if backward else block.inward
         slots = side.slots()
         for name in names:
-            inbox = np.concatenate([inflated(values[name]) for _, values in contents])
+            inbox = np.concatenate([inflated(values[name]) for _, values in tiles])
             sums[name] = np.bincount(side.node, inbox[slots] * side.weight, size)
     return sums

@@ -1,7 +1,7 @@
 """PageRank by power iteration.
 
-An iteration is one Spark job with one shuffle. Links stay where they are, in the blocks of a sparse matrix.
-Only packed ranks and partial sums of contributions move, and the dangling mass is measured while they are stored.
+An iteration is one shuffle. Links stay where they are, in the blocks of a sparse matrix. Only packed ranks and partial
+sums of contributions move. The dangling mass travels with them, so several iterations can run as one Spark job.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -23,6 +23,7 @@ from linkvox.storage.workspace import checkpoint, checkpoint_measuring
 
 DAMPING = 0.85
 ITERATIONS = 10
+ITERATIONS_PER_JOB = 5
 TOP_COUNT = 100
 
 
@@ -104,50 +105,57 @@ def complete_contributions(nodes: DataFrame, sums: DataFrame, columns: Sequence[
 
 
 def power_iterations(graph: IndexedGraph, start: Ranking, iterations: int, each: bool = True) -> Iterator[Ranking]:
-    """Yield the ranking after `each` of `iterations` simultaneous updates, or only after the last, which moves less."""
+    """Yield the ranking after `each` of `iterations` simultaneous updates, or only after the last, which moves less.
+
+    In that case only the ranks are stored, every few iterations and before the last, whose movement is measured.
+    """
     if iterations < 0:
         raise ValueError(f"the number of iterations must not be negative, not {iterations}")
     if iterations == 0:
         return
-    surfers, dangling, columns = start.surfers, start.dangling, [surfer.rank for surfer in start.surfers]
+    surfers, columns = start.surfers, [surfer.rank for surfer in start.surfers]
+    tallies = [name for surfer in surfers for name in surfer.tallies]
     aggregates = (F.sum, F.sum, F.max, F.sum)
     totals = {
         name: F.array(*(total(figure(at)) for at, total in enumerate(aggregates, start=number * len(aggregates))))
         for number, name in enumerate(columns)
     }
-    matrix = LinkMatrix(graph, start.ranks)
-    state = matrix.step(None, lambda nodes, _: Step({}, _passed_on(nodes, columns)))
+    matrix, state, is_sent = LinkMatrix(graph, start.ranks), None, False
     for done, remaining in enumerate(reversed(range(iterations))):
-        update = partial(_updated, surfers, dangling, uniform_share(graph), done, each or remaining <= 1, remaining > 0)
-        state, measured = checkpoint_measuring(matrix.step(state, update), **totals)
-        dangling = {name: measured[name][0] or 0.0 for name in columns}
+        if not is_sent:
+            state = matrix.step(state, partial(_resumed, columns, tallies if remaining else tallies + columns))
+        is_stored = each or not remaining or (remaining - 1) % ITERATIONS_PER_JOB == 0
+        is_sent = remaining > 0 and (each or not is_stored)
+        state = matrix.step(state, partial(_updated, surfers, uniform_share(graph), done, is_stored, is_sent))
+        if is_stored:
+            state, measured = checkpoint_measuring(state, **totals)
         if each or not remaining:
             rows = in_session(graph.session, matrix.rows(state, start.ranks.columns))
+            dangling = {name: measured[name][0] or 0.0 for name in columns}
             yield Ranking(surfers, rows, dangling, {name: measured[name][1:] for name in columns})
 
 
-def _passed_on(nodes: Arrays, columns: Sequence[str]) -> Arrays:
-    return {name: nodes[name] / np.maximum(nodes["out_degree"], 1) for name in columns}
+def _passed_on(nodes: Arrays, columns: Sequence[str], kept: Arrays, figures: Sequence[float] = ()) -> Step:
+    shares = {name: nodes[name] / np.maximum(nodes["out_degree"], 1) for name in columns}
+    masses = {f"dangling {name}": nodes[name][nodes["out_degree"] == 0].sum() for name in columns}
+    return Step(kept, shares, figures, masses)
+
+
+def _resumed(columns: Sequence[str], kept: Sequence[str], nodes: Arrays, _: Arrays) -> Step:
+    return _passed_on(nodes, columns, {name: nodes[name] for name in kept})
 
 
 def _updated(
-    surfers: Sequence[Surfer],
-    dangling: dict,
-    share: float,
-    done: int,
-    keeps: bool,
-    sends: bool,
-    nodes: Arrays,
-    sums: Arrays,
+    surfers: Sequence[Surfer], share: float, done: int, keeps: bool, sends: bool, nodes: Arrays, sums: Arrays
 ) -> Step:
     """A block's new ranks. The figures are each surfer's dangling mass, total change, highest rank and sum of ranks."""
     ranks, tallies, figures = {}, {}, []
     for surfer in surfers:
         name, teleport = surfer.rank, nodes[surfer.teleport] if surfer.teleport else share
-        rank = ranks[name] = rank_update(sums[name], teleport, dangling_mass=dangling[name], damping=surfer.damping)
+        rank = ranks[name] = rank_update(sums[name], teleport, sums[f"dangling {name}"], surfer.damping)
         tallies |= {tally: nodes[tally] + weights[done] * rank for tally, weights in surfer.tallies.items()}
         figures += [rank[nodes["out_degree"] == 0].sum(), np.abs(rank - nodes[name]).sum(), rank.max(), rank.sum()]
-    return Step(tallies | ranks if keeps else tallies, _passed_on(nodes | ranks, list(ranks)) if sends else {}, figures)
+    return _passed_on(nodes | ranks, list(ranks) if sends else [], tallies | ranks if keeps else tallies, figures)
 
 
 def iterate(graph: IndexedGraph, start: Ranking, iterations: int = ITERATIONS) -> DataFrame:

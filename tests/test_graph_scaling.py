@@ -306,3 +306,11 @@ def test_the_contributors_of_more_links_are_sorted_by_more_tasks(frame, monkeypa
     found = rank_reports.top_contributors(graph, ranks)
     assert_same_rows(found, expected)
     assert found.rdd.getNumPartitions() >= graph.link_count / 20
+
+
+def test_a_warm_start_stores_its_ranks_a_few_times_and_never_what_they_send(frame, states):
+    start, end = plain_ranks(iterations=1), plain_ranks(iterations=11)
+    listing = frame("page string, rank double", start.items())
+    ranks = rank_variants.warm_pagerank(index_graph(frame("page_links", LINKS)), listing)
+    assert_same_rows(ranks, [(page, start[page], end[page]) for page in end])
+    assert [sent_bytes(state) for state in states if "origin" in state.columns] == [0, 0, 0]
