@@ -5,6 +5,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkvox.session import in_session, iteration_session
+from linkvox.storage.workspace import checkpoint
+
 ROWS_PER_TASK = 500_000
 
 
@@ -55,15 +58,18 @@ def adjacency_lists(link_list: DataFrame) -> DataFrame:
 
     This is a format for export, as each list has to fit in one row. Repeats are removed before
     anything is gathered, so a group is never larger than its row. Names take far more memory than they do in
-    a file, so the rows are counted first, and dealt to tasks of bounded size before they are compared.
+    a file, so the rows are counted first, and dealt to tasks of bounded size before they are compared. That
+    goes for the names of the targets too. The lists are stored, so that no later plan can merge those tasks.
     """
-    tasks = max(link_list.sparkSession.sparkContext.defaultParallelism, math.ceil(link_list.count() / ROWS_PER_TASK))
-    links = drop_self_links(link_list).repartition(tasks, "src", "dst").distinct().toDF("page", "target")
-    targets = link_list.select(F.col("dst").alias("page")).dropna().distinct()
-    rows = links.unionByName(targets, allowMissingColumns=True).repartition(tasks, "page")
-    return rows.groupBy("page").agg(
+    spark = link_list.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(link_list.count() / ROWS_PER_TASK))
+    dealt = drop_self_links(in_session(iteration_session(spark, tasks), link_list)).repartition("src", "dst")
+    targets = dealt.select(F.coalesce("dst", "src").alias("page")).distinct()
+    rows = dealt.distinct().toDF("page", "target").unionByName(targets, allowMissingColumns=True).repartition("page")
+    lists = rows.groupBy("page").agg(
         F.sort_array(F.collect_list("target")).alias("links"), F.count("target").alias("out_degree")
     )
+    return in_session(spark, checkpoint(lists))
 
 
 def summarize_graph(link_list: DataFrame) -> DataFrame:

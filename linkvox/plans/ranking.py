@@ -93,7 +93,7 @@ def rank_adjacency(
 
 def export_adjacency(link_list: DataFrame, output_folder: str) -> DataFrame:
     """Write one line for every page of a raw link list to the text folder `adjacency`."""
-    lines = checkpoint(format_adjacency_lines(adjacency_lists(link_list)))
+    lines = format_adjacency_lines(adjacency_lists(link_list))
     write_adjacency_files(lines, f"{output_folder}/adjacency")
     return lines
 

@@ -314,3 +314,12 @@ def test_a_warm_start_stores_its_ranks_a_few_times_and_never_what_they_send(fram
     ranks = rank_variants.warm_pagerank(index_graph(frame("page_links", LINKS)), listing)
     assert_same_rows(ranks, [(page, start[page], end[page]) for page in end])
     assert [sent_bytes(state) for state in states if "origin" in state.columns] == [0, 0, 0]
+
+
+def test_no_task_that_scans_links_gathers_the_names_of_their_targets(spark):
+    links = spark.range(100, numPartitions=2).selectExpr("string(id % 10) AS src", "string(id + 10) AS dst")
+    with patch("linkvox.operators.links.graph.checkpoint", lambda lists: lists, create=True):
+        lists = adjacency_lists(links)
+    *branches, _ = plan_of(lists).split("Range (")
+    assert branches and not any("Aggregate" in branch.rsplit("Exchange", 1)[-1] for branch in branches)
+    assert lists.count() == 110
