@@ -12,6 +12,7 @@ from linkvox.operators.voxels.vectors import checksummed
 from linkvox.sources.stacks import list_files
 from linkvox.sources.vector_tables import WRITE_OPTIONS
 from linkvox.storage.commits import CommitLog
+from linkvox.storage.files import matching_names
 from linkvox.storage.workspace import checkpoint_measuring
 
 VOXELS_PER_WAVE = 10**9
@@ -26,6 +27,9 @@ class TrainingStore:
 
     Volumes are built in waves, each of which commits its records and its ledger rows together. A stop
     loses at most one wave, whose leftovers no reader ever sees. Each box size has a set of its own.
+
+    A task writes one file, in the order of its volumes. A folder per volume would cost a sort of all vectors,
+    and files to create, commit and open again for every volume.
     """
 
     def __init__(self, spark: SparkSession, folder: str, box: Box = FULL_BOX):
@@ -48,15 +52,21 @@ class TrainingStore:
         for wave in range(waves):
             volumes = pending.where(F.pmod(F.xxhash64("volume_id"), F.lit(waves)) == wave)
             records = stack_records(volumes, self._box, packed=True)
-            writer = records.write.options(**WRITE_OPTIONS).partitionBy("volume_id")
+            writer = records.write.options(**WRITE_OPTIONS)
             ledger = volumes.select("volume_id", F.lit(start).alias("built_in"))
             with self._log.attempt(start * WAVES_PER_START + wave) as name:
                 writer.parquet(self._log.path(name, "records"))
                 ledger.write.parquet(self._log.path(name, "volumes"))
 
     def records(self) -> DataFrame:
-        """The voxel key, `label` and packed `features` of the records of all finished volumes."""
-        return self._log.read(_RECORDS, "records", divided=True)
+        """The voxel key, `label` and packed `features` of the records of all finished volumes.
+
+        Waves that were written with a folder per volume are read as well.
+        """
+        log, commits = self._log, self._log.commits()
+        flat = [wave for wave in commits if matching_names(log.spark, log.path(commits[wave], "records"), "part-*")]
+        divided = sorted(commits.keys() - flat)
+        return log.read(_RECORDS, "records", flat).union(log.read(_RECORDS, "records", divided, divided=True))
 
     def volumes(self) -> DataFrame:
         """`volume_id` of each finished volume, and `built_in`, the number of the start that built it."""

@@ -4,7 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkvox.box import FULL_BOX
+from linkvox.plans.training_store import TrainingStore
 from linkvox.sources.tables import SCHEMAS
+from linkvox.storage.commits import CommitLog
 from linkvox.streaming import links, scans
 from linkvox.streaming.feeds import read_feed, replay_table
 from tests.support.built_tables import arrow_table, awkward_rows
@@ -76,3 +79,15 @@ def test_a_replay_delivers_all_rows_in_several_batches(spark, tmp_path, files):
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
     assert len(batches) == 4 and sorted(sum(batches, [])) == list(zip(range(100)))
+
+
+def test_training_records_get_no_folder_per_volume_but_are_still_read_from_one(spark, feed, tmp_path):
+    records = scans.extend_training_set(feed("stack_files", 3), f"{tmp_path}/job").catch_up()
+    assert not records.isEmpty() and not any(tmp_path.rglob("volume_id=*"))
+
+    log = CommitLog(spark, f"{tmp_path}/job/training_set/box-{FULL_BOX}")
+    further = records.withColumn("volume_id", records.volume_id % 1_000 + 5_000)
+    with log.attempt(log.last_number() + 1) as name:
+        further.write.partitionBy("volume_id").parquet(log.path(name, "records"))
+    stored = TrainingStore(spark, f"{tmp_path}/job/training_set").records()
+    assert_same_rows(stored, rows_of(records) + rows_of(further))
